@@ -78,7 +78,11 @@ def fit(
         split = settle_in_passes(large_points, models.where(is_large), settings, tasks, f"{progress_dir}/passes")
         finished.write(split, SPLIT_GROUPS)
 
-    return finished.read().select(
+    results = finished.read()
+    if settings.grow_to:
+        # A run that found no further point to add only repeats the run before it.
+        results = results.where(f"run = 1 OR size(clusters) = {settings.k} + run - 1")
+    return results.select(
         F.col("key").alias(key),
         "run",
         "iterations",

@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from vitrine.session import BROADCAST_BYTES, ROWS_PER_TASK
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support.awkward import write_awkward_tables
+from tests.support.brute_force import Tables
+from tests.support.running import TIGHT_LIMITS
 
 
 def pytest_addoption(parser):
@@ -60,12 +60,14 @@ def configure(spark):
 
 @pytest.fixture
 def tight_limits(configure):
-    """Limits under which a few dozen rows take the paths meant for large data."""
-    configure(
-        {
-            BROADCAST_BYTES: 0,
-            ROWS_PER_TASK: 24,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
-        }
-    )
+    configure(TIGHT_LIMITS)
+
+
+@pytest.fixture(params=["default_limits", "tight_limits"])
+def either_limits(request, configure):
+    configure(TIGHT_LIMITS if request.param == "tight_limits" else {})
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory, request) -> Tables:
+    return Tables(write_awkward_tables(tmp_path_factory.mktemp("awkward"), request.config.getoption("--seed")))

@@ -46,7 +46,7 @@ URLS = [
 ]
 ODD_LINES = [
     *("", " ", ";", "x y", "1", "1 2 3", "1  2", "1,5 2", "1d 2", "0x1p1 2", "NaN 1", "1 Infinity", "1e999 1"),
-    *(". 1", "1e 2", "+-1 2", "5. .5", "+1E1 -2e-1", " 1 2 ; tag ;more", "﻿1\x00 2\t;\r", "1\t2", "١ ٢"),
+    *(". 1", "1e 2", "+-1 2", "5. .5", "+1E1 -2e-1", " 1 2 ; tag ;more", "\ufeff1\x00 2\t;\r", "1\t2", "١ ٢"),
 ]
 
 
@@ -114,7 +114,7 @@ class _Maker:
 
     def status(self, number: int) -> tuple:
         rng = self.rng
-        spellings = ["{}", "#{}", "{}_fan", "{}ish", "{}́x", "🙂{}…"]
+        spellings = ["{}", "#{}", "{}_fan", "{}ish", "{}\u0301x", "🙂{}…"]
         words = [rng.choice(spellings).format(rng.choice([str, str.title])(self.keyword())) for _ in range(3)]
 
         def media():

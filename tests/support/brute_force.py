@@ -14,6 +14,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 
 from tests.support.building import predict
 from vitrine.schemas import TABLES
@@ -133,11 +134,11 @@ class Tables:
             path = Path(folder) / f"{name}.parquet"
             self.database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
 
-    def query(self, sql: str) -> list[dict]:
-        return self.database.sql(sql).to_arrow_table().to_pylist()
+    def query(self, sql: str) -> pa.Table:
+        return self.database.cursor().sql(sql).to_arrow_table()
 
     def rows(self, name: str) -> list[tuple]:
-        return [tuple(row.values()) for row in self.query(f"FROM {name}")]
+        return [tuple(row.values()) for row in self.query(f"FROM {name}").to_pylist()]
 
     @cached_property
     def vectors(self) -> dict:

@@ -12,7 +12,7 @@ from vitrine.statements import STATEMENT_FILES, statement
 def check(job: str, result: DataFrame, tables: brute_force.Tables) -> None:
     rows = rows_of(result)
     if job in STATEMENT_FILES:
-        expected = tables.database.sql(statement(job)).to_arrow_table()
+        expected = tables.query(statement(job))
         assert result.columns == expected.column_names
         assert_same_rows([row.values() for row in rows], [row.values() for row in expected.to_pylist()])
     elif hasattr(brute_force, job):

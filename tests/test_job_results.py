@@ -1,44 +1,34 @@
-"""Every job's result, on the sample tables, on awkward ones under tight limits, and on empty ones."""
+"""Every job's result: on the sample tables, on empty ones, and on awkward ones with every key split."""
 
 import pytest
 
-from tests.support.awkward import write_awkward_tables
 from tests.support.brute_force import Tables
 from tests.support.building import add_rows
 from tests.support.checking import check
+from tests.support.running import TIGHT_LIMITS, file_by_file, started_ahead
 from vitrine.cli import all_jobs
 from vitrine.schemas import TABLES
-from vitrine.streaming.runner import Pace
 
 JOBS = all_jobs()
 
 
 @pytest.fixture(scope="module")
-def sample(sample_dir):
-    return Tables(sample_dir)
+def outcomes(request, spark, sample_dir, awkward, tmp_path_factory):
+    tight = spark.newSession()
+    for setting, value in TIGHT_LIMITS.items():
+        tight.conf.set(setting, value)
+    empty = Tables(add_rows(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, [])))
+    cases = {"sample": (spark, Tables(sample_dir)), "awkward": (tight, awkward), "empty": (spark, empty)}
 
+    def run(case: str, name: str) -> None:
+        session, tables = cases[case]
+        check(name, JOBS[name](session, tables.folder, **file_by_file(JOBS[name])), tables)
 
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory, request):
-    return Tables(write_awkward_tables(tmp_path_factory.mktemp("awkward"), request.config.getoption("--seed")))
-
-
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return add_rows(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []))
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_sample_tables(spark, sample, name):
-    check(name, JOBS[name](spark, sample.folder), sample)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_awkward_tables_with_split_keys_and_no_broadcast(spark, awkward, tight_limits, name):
-    one_file_at_a_time = {"pace": Pace(files_per_batch=1)} if "pace" in JOBS[name].__annotations__ else {}
-    check(name, JOBS[name](spark, awkward.folder, **one_file_at_a_time), awkward)
+    with started_ahead(request, run) as started:
+        yield started
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty, name):
-    assert JOBS[name](spark, empty).collect() == []
+@pytest.mark.parametrize("case", ["sample", "awkward", "empty"])
+def test_result(request, outcomes, case, name):
+    outcomes[request.node.name].result()

@@ -36,9 +36,8 @@ def index_of_least(values: Column | str) -> Column:
 @F.arrow_udf(DOUBLE)
 def squared_distance(left: pa.Array, right: pa.Array) -> pa.Array:
     """Between two packed vectors or arrays; null if either is. Agrees to the bit with the operators."""
-    both = pc.and_(left.is_valid(), right.is_valid())
-    known = both.to_numpy(zero_copy_only=False)
+    known = pc.and_(left.is_valid(), right.is_valid()).to_numpy(zero_copy_only=False)
+    rows = np.flatnonzero(known)
     squared = np.zeros(len(left))
-    if known.any():
-        squared[known] = between_pairs(left.filter(both), right.filter(both))
+    squared[rows] = between_pairs(left, rows, right, rows)
     return pa.array(squared, mask=~known)

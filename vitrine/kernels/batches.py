@@ -4,7 +4,7 @@ A vector column is either *packed* (binary, consecutive big-endian doubles) or a
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,9 @@ def flatten(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         vectors = vectors.combine_chunks()
     if pa.types.is_list(vectors.type):
         bounds = vectors.offsets.to_numpy()
-        return vectors.flatten().to_numpy(zero_copy_only=False), bounds - bounds[0]
-    vectors = vectors.cast(pa.binary())
+        return np.asarray(vectors.flatten(), np.float64), bounds - bounds[0]
+    if pa.types.is_large_binary(vectors.type):
+        vectors = vectors.cast(pa.binary())
     _, offsets, data = vectors.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(vectors) + 1, 4 * vectors.offset)
     values = np.frombuffer(data or b"", PACKED, (bounds[-1] - bounds[0]) // 8, bounds[0])
@@ -62,8 +63,26 @@ def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def key_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """Cut batches that are sorted by ``keys`` into slices of one key each. A key may span several."""
-    for batch in batches:
-        for start, end in pairwise([*group_starts(batch, keys), batch.num_rows]):
-            yield tuple(batch[key][start].as_py() for key in keys), batch.slice(start, end - start)
+def key_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Regroup batches that are sorted by ``keys``: for each key, the slices that hold its rows."""
+
+    def slices() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (batch[start:end] for start, end in pairwise([*group_starts(batch, keys), len(batch)]))
+
+    return (group for _, group in groupby(slices(), key=lambda rows: [rows[key][0].as_py() for key in keys]))
+
+
+def compress_block(ids: pa.Array, points: np.ndarray) -> bytes:
+    """Points and their ids as one value. Descriptors are mostly zeros, and shrink about tenfold."""
+    block = pa.record_batch({"id": ids, "point": pa.FixedSizeListArray.from_arrays(points.ravel(), points.shape[1])})
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+        writer.write_batch(block)
+    return sink.getvalue().to_pybytes()
+
+
+def expand_block(compressed: pa.Buffer) -> tuple[pa.Array, np.ndarray]:
+    block = pa.ipc.open_stream(compressed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+    return block["id"], block["point"].flatten().to_numpy().reshape(len(block), -1)

@@ -6,47 +6,54 @@ the same bits wherever it is measured. Tie rules and "strictly nearer" tests dep
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from vitrine.kernels.batches import flatten, to_lists
 
-# Rows handled at once, so that the temporaries stay in the processor's cache.
+# Numbers and queries handled at once, so that the temporaries stay in the processor's cache.
+CHUNK_VALUES = 1 << 15
 CHUNK_ROWS = 256
 
 
 def row_norms(differences: np.ndarray) -> np.ndarray:
-    """The squared length of each row. Overwrites its argument."""
-    squares = np.square(differences, out=differences).ravel()
-    return np.add.reduceat(squares, np.arange(0, squares.size, differences.shape[-1]))
+    """The squared length of each vector along the last axis."""
+    rows = differences.reshape(-1, differences.shape[-1])
+    return np.einsum("ij,ij->i", rows, rows).reshape(differences.shape[:-1])
 
 
 def to_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """A matrix with one row per point and one column per centre."""
-    step = max(1, 65_536 // centres.size)
-    parts = [row_norms(points[at : at + step, None] - centres) for at in range(0, len(points), step)]
-    return np.concatenate(parts).reshape(len(points), len(centres))
+    """A matrix with one row per centre and one column per point."""
+    step = max(1, CHUNK_VALUES // centres.size)
+    parts = [row_norms(points[at : at + step] - centres[:, None]) for at in range(0, len(points), step)]
+    return np.concatenate(parts, axis=1)
 
 
-def between_pairs(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Row by row between two columns of non-null vectors, whose length may vary from row to row."""
-    left_values, bounds = flatten(left)
+def between_pairs(left: pa.Array, left_rows: np.ndarray, right: pa.Array, right_rows: np.ndarray) -> np.ndarray:
+    """Between the listed rows of two vector columns. The length of the vectors may vary from pair to pair."""
+    left_values, left_bounds = flatten(left)
     right_values, right_bounds = flatten(right)
-    if not np.array_equal(bounds, right_bounds):
+    left_starts, right_starts = left_bounds[left_rows], right_bounds[right_rows]
+    lengths = left_bounds[left_rows + 1] - left_starts
+    if not np.array_equal(lengths, right_bounds[right_rows + 1] - right_starts):
         raise ValueError("a vector and its centre differ in length")
-    differences = np.subtract(left_values, right_values, dtype=np.float64)
-    return np.add.reduceat(np.square(differences, out=differences), bounds[:-1])
-
-
-def to_own_centres(vectors: pa.Array, centre_lists: pa.ListArray) -> pa.Array:
-    """For each row, the list of distances from its vector to each of the centres beside it."""
-    bounds = centre_lists.offsets.to_numpy()
-    owners = np.repeat(np.arange(len(vectors)), np.diff(bounds))
-    centres = centre_lists.flatten()
-    parts = [
-        between_pairs(pc.take(vectors, owners[at : at + CHUNK_ROWS]), centres.slice(at, CHUNK_ROWS))
-        for at in range(0, len(centres), CHUNK_ROWS)
-    ]
-    return to_lists(np.concatenate(parts), bounds - bounds[0])
+    squared = np.empty(len(lengths))
+    for length in np.unique(lengths):
+        # The window at a vector's first value is that vector, so rows are gathered without copying the rest.
+        lefts, rights = sliding_window_view(left_values, length), sliding_window_view(right_values, length)
+        pairs = np.flatnonzero(lengths == length)
+        for chunk in np.array_split(pairs, min(len(pairs), 1 + len(pairs) * int(length) // CHUNK_VALUES)):
+            squared[chunk] = row_norms(lefts[left_starts[chunk]] - rights[right_starts[chunk]])
+    return squared
+
+
+def to_listed_centres(vectors: pa.Array, centre_lists: pa.ListArray, list_rows: np.ndarray) -> pa.Array:
+    """For each vector, the list of its distances to the centres in its row of ``centre_lists``."""
+    offsets = centre_lists.offsets.to_numpy()
+    counts = offsets[list_rows + 1] - offsets[list_rows]
+    bounds = np.append(0, counts.cumsum())
+    centre_rows = np.arange(bounds[-1]) + (offsets[list_rows] - bounds[:-1]).repeat(counts)
+    vector_rows = np.arange(len(vectors)).repeat(counts)
+    return to_lists(between_pairs(vectors, vector_rows, centre_lists.values, centre_rows), bounds)
 
 
 def closest(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

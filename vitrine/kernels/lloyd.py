@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from vitrine.kernels.batches import PACKED
-from vitrine.kernels.distances import to_centres
+from vitrine.kernels.distances import row_norms, to_centres
 
 TOLERANCE = 0.001
 # Where repeatable draws fall, as shares of the total weight: a refill, and the second and third seed.
@@ -36,6 +36,8 @@ class KMeans:
         runs: Independent starts per group, which share the passes over its points.
         grow_to: After settling, go on as the next run with one more centre, up to this many.
         min_gain: Also stop once an iteration would lower the cost by no more than this share.
+        head_start: Let a group that is split over tasks first settle on a sample of its points,
+            which saves the passes of its draws and of its first iterations.
         apply_last_move: Report the centres after the last, small move and not before it.
             Cardinalities always count the points nearest the centres before it.
     """
@@ -48,6 +50,7 @@ class KMeans:
     runs: int = 1
     grow_to: int = 0
     min_gain: float = 0.0
+    head_start: bool = False
     apply_last_move: bool = False
 
     def __post_init__(self):
@@ -61,7 +64,10 @@ class KMeans:
 
 @dataclass
 class Tally:
-    """What some of a group's points say about each centre. Every field has one entry per centre."""
+    """What some of a group's points say about each centre. Every field has one entry per centre.
+
+    ``lows`` and ``highs`` bound a centre's members. They are tight where the members may all be one point.
+    """
 
     counts: np.ndarray
     costs: np.ndarray
@@ -74,15 +80,16 @@ class Tally:
     def of(cls, ids: pa.Array, points: np.ndarray, centres: np.ndarray) -> "Tally":
         """Tally a block whose points are in id order."""
         squared = to_centres(points, centres)
-        labels = squared.argmin(axis=1)
-        counts = np.bincount(labels, minlength=len(centres))
-        costs = np.bincount(labels, squared.min(axis=1), len(centres))
-        sums, lows, highs = (np.full(centres.shape, start) for start in (0.0, np.inf, -np.inf))
-        for label in np.flatnonzero(counts):
-            members = points[labels == label]
-            sums[label], lows[label], highs[label] = members.sum(0), members.min(0), members.max(0)
-        nearest = [(float(squared[row, at]), ids[row].as_py()) for at, row in enumerate(squared.argmin(axis=0))]
-        return cls(counts, costs, sums, lows, highs, nearest)
+        own = squared.min(axis=0)
+        is_member = squared.argmin(axis=0) == np.arange(len(centres))[:, None]
+        lows, highs = np.full(centres.shape, -np.inf), np.full(centres.shape, np.inf)
+        are_unlike = (is_member & (own != own[is_member.argmax(axis=1), None])).any(axis=1)
+        for at in np.flatnonzero(~are_unlike):
+            members = points[is_member[at]]
+            lows[at], highs[at] = members.min(axis=0, initial=np.inf), members.max(axis=0, initial=-np.inf)
+        nearest = [(float(squared[at, row]), ids[row].as_py()) for at, row in enumerate(squared.argmin(axis=1))]
+        costs = np.where(is_member, own, 0).sum(axis=1)
+        return cls(is_member.sum(axis=1), costs, is_member.astype(float) @ points, lows, highs, nearest)
 
     def __add__(self, other: "Tally") -> "Tally":
         return Tally(
@@ -94,9 +101,9 @@ class Tally:
             list(map(min, self.nearest, other.nearest)),
         )
 
-    def mean(self, at: int) -> np.ndarray:
-        """Clipped to the members' range, so that the mean of equal points is exactly that point."""
-        return np.clip(self.sums[at] / self.counts[at], self.lows[at], self.highs[at])
+    def means(self) -> np.ndarray:
+        """Clipped to the bounds, so that the mean of equal points is exactly that point and leaves no weight."""
+        return np.clip(self.sums / np.maximum(self.counts, 1)[:, None], self.lows, self.highs)
 
 
 @dataclass
@@ -142,7 +149,7 @@ class Model:
         """The running sum of the points' squared distances to their nearest centre."""
         if not self.placed():
             return np.ones(len(points))
-        return to_centres(points, self.centres()).min(axis=1).cumsum()
+        return to_centres(points, self.centres()).min(axis=0).cumsum()
 
     def factor(self, settings: KMeans) -> float:
         """The share of the total weight at which the next draw falls. The first centre is the first point."""
@@ -181,16 +188,16 @@ class Model:
         if self.previous and tally.costs.sum() >= (1 - settings.min_gain) * sum(c.cost for c in self.previous):
             self.clusters, self.previous, self.step = self.previous, [], DONE
             return
-        means = {at: tally.mean(at) for at in np.flatnonzero(tally.counts)}
-        full = len(means) == len(self.clusters)
-        settled = full and all(np.linalg.norm(mean - centres[at]) < settings.tolerance for at, mean in means.items())
+        means = tally.means()
+        full = np.count_nonzero(tally.counts) == len(self.clusters)
+        settled = full and row_norms(means - centres).max() ** 0.5 < settings.tolerance
         if settled and not settings.apply_last_move:
             self.step = DONE
             return
 
         self.previous = [replace(cluster) for cluster in placed] if settings.min_gain and full else []
         for at, cluster in enumerate(placed):
-            cluster.centre = means[at].astype(PACKED).tobytes() if at in means else None
+            cluster.centre = means[at].astype(PACKED).tobytes() if tally.counts[at] else None
         self._choose_step(settings, settled)
 
     def successors(self, settings: KMeans) -> list["Model"]:

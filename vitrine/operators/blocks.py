@@ -1,195 +1,181 @@
 """K-means for groups too large for one task: each step is one Spark pass over blocks of points.
 
-The points are sorted by id, cut into small compressed blocks, spread over the cluster and cached.
-They never move again: a pass sends the models to the blocks, and shuffles only per-task sums back.
-The models are saved after every pass, which cuts their lineage and lets a stopped run resume.
+The points are range-partitioned by key and id into *parts*, packed into compressed blocks and cached.
+They never move again. A pass sends each model to the parts that hold its group, and shuffles back one
+small *report* per part. The models are saved every few passes, which cuts their lineage and lets a
+stopped run resume.
+
+A move takes one pass. A draw takes two: one weighs the parts, the next searches the part that was hit.
 """
 
 import operator
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import chain
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from vitrine.kernels.batches import key_runs, to_matrix, with_vectors
-from vitrine.kernels.lloyd import DONE, DRAW, MOVE, SCORE, KMeans, Model, Tally
-from vitrine.operators.joins import lookup
-from vitrine.operators.ranking import running_sum
+from vitrine.kernels.batches import compress_block, expand_block, group_starts, to_matrix, with_vectors
+from vitrine.kernels.lloyd import DONE, DRAW, KMeans, Model, Tally
 from vitrine.schemas import BINARY, DOUBLE, INT, record
 from vitrine.sinks.commits import CommitLog
 
 # Numbers per block: two megabytes before compression.
 BLOCK_VALUES = 1 << 18
-ROWS_PER_SHARD = 1000
-
+BLOCK_ORDER = ("part", "key", "first_id")
 
-def settle_in_passes(points: DataFrame, models: DataFrame, settings: KMeans, tasks: int, folder: str) -> DataFrame:
-    """Advance starting ``models`` (with their group's row ``count``) until all are done, and return them."""
-    shards = F.least(F.ceil(F.col("count") / ROWS_PER_SHARD), F.lit(16 * tasks)).cast("int")
-    model = F.struct(*models.drop("count").columns)
-    saved = CommitLog(points.sparkSession, folder)
-    first = saved.write(models.select("key", shards.alias("shards"), model.alias("model")), 0)
-    saved.schema = first.schema
+# Where a draw fell: the part, the weight to pass within it, and the total weight of the group.
+HIT = record(part=INT, rest=DOUBLE, total=DOUBLE)
 
-    to_draw, to_move = F.col("model.step") == DRAW, F.col("model.step").isin(MOVE, SCORE)
-    counts = {"to_draw": F.count_if(to_draw), "to_move": F.count_if(to_move)}
-    number = saved.next_number() - 1
-    state, waiting = saved.write_and_count(first, number, **counts)
 
-    blocks = Blocks(points, first.select("key", "shards").distinct(), settings, tasks)
+def settle_in_passes(
+    points: DataFrame, models: DataFrame, settings: KMeans, parts: int, folder: str, passes_per_save: int
+) -> DataFrame:
+    """Advance the models, or those saved in ``folder``, until all are done, and return them."""
+    blocks = cut_into_blocks(points, parts).persist()
     try:
-        while waiting["to_draw"] or waiting["to_move"]:
-            advanced = []
-            if waiting["to_draw"]:
-                advanced.append(blocks.draw(state.where(to_draw)))
-            if waiting["to_move"]:
-                advanced.append(blocks.move(state.where(to_move)))
-            number += 1
-            state, waiting = saved.write_and_count(reduce(DataFrame.union, advanced), number, **counts)
+        state = locate_models(models.select(F.struct("*").alias("model")), blocks)
+        saved = CommitLog(points.sparkSession, folder, state.schema)
+        is_unfinished = F.col("model.step") != DONE
+        if saved.commits():
+            state = locate_models(saved.read_latest().where(is_unfinished), blocks)
+        while True:
+            for _ in range(passes_per_save):
+                state = run_pass(state, blocks, settings, parts)
+            state, figures = saved.write_and_count(state, unfinished=F.count_if(is_unfinished))
+            if not figures["unfinished"]:
+                return saved.read().where(~is_unfinished).select("model.*")
+            state = state.where(is_unfinished)
     finally:
-        blocks.release()
-    return saved.read().where(F.col("model.step") == DONE).select("model.*")
-
-
-class Blocks:
-    """The cached blocks, and the two passes that advance a *state*: rows of ``key``, ``shards`` and ``model``."""
-
-    def __init__(self, points: DataFrame, shards: DataFrame, settings: KMeans, tasks: int):
-        self.settings = settings
-        self.tasks = tasks
-        self.key_type, self.id_type = points.schema["key"].dataType, points.schema["id"].dataType
-        blocks = (
-            points.repartitionByRange(tasks, "key", "id")
-            .sortWithinPartitions("key", "id")
-            .mapInArrow(_cut_blocks, record(key=self.key_type, first_id=self.id_type, block=BINARY))
-        )
-        self.rows = (
-            lookup(blocks, shards, ["key"], spread_by=["first_id"])
-            .select("key", F.pmod(F.xxhash64("first_id"), "shards").cast("int").alias("shard"), "first_id", "block")
-            .repartition(tasks, "key", "shard")
-            .persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        )
-
-    def release(self) -> None:
-        self.rows.unpersist()
-
-    def move(self, state: DataFrame) -> DataFrame:
-        """One Lloyd iteration: tally the blocks in each task, then add up each model's tallies."""
-        tallies = self._map(self._beside(_to_every_shard(state)), _tally, record(state=state.schema, tally=BINARY))
-        settings, schema = self.settings, to_arrow_schema(state.schema)
-
-        def move_model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.RecordBatch.from_pylist(_move(batches, settings), schema)
-
-        by_model = tallies.groupBy(F.col("state.key"), F.col("state.model.run"))
-        return by_model.applyInArrow(move_model, state.schema)
-
-    def draw(self, state: DataFrame) -> DataFrame:
-        """One weighted draw: weigh all blocks, then search only the block in which the draw falls."""
-        weight = record(key=self.key_type, run=INT, shard=INT, first_id=self.id_type, weight=DOUBLE, factor=DOUBLE)
-        weights = self._map(self._beside(_to_every_shard(state)), _weigh, weight)
-        target = F.col("factor") * F.col("overall")
-        hits = (
-            running_sum(weights, ["key", "run"], ["first_id"], F.col("weight"))
-            .where((F.col("through") >= target) & (F.isnull("before") | (F.col("before") < target)))
-            .withColumn("rest", target - F.coalesce("before", F.lit(0.0)))
-        )
-        states = state.select("key", "model.run", F.struct(*state.columns).alias("state"))
-        requests = hits.join(states.hint("merge"), ["key", "run"])
-        hit_blocks = self._beside(requests.select("key", "shard", "state", "first_id", "rest", "overall"))
-        return self._map(hit_blocks.where("array_contains(requests.first_id, first_id)"), _pick, state.schema)
-
-    def _beside(self, requests: DataFrame) -> DataFrame:
-        """Each block with the ``requests`` for its shard, one per run. Only the requests are shuffled."""
-        request = F.struct(*requests.drop("key", "shard").columns)
-        by_shard = requests.repartition(self.tasks, "key", "shard").groupBy("key", "shard")
-        lists = by_shard.agg(F.collect_list(request).alias("requests"))
-        return self.rows.join(lists.hint("shuffle_hash"), ["key", "shard"])
-
-    def _map(self, blocks: DataFrame, step, schema: StructType) -> DataFrame:
-        run = partial(_run_step, step=step, settings=self.settings, schema=to_arrow_schema(schema))
-        return blocks.mapInArrow(run, schema)
-
-
-def _to_every_shard(state: DataFrame) -> DataFrame:
-    return state.selectExpr("key", "explode(sequence(0, shards - 1)) AS shard", "struct(key, shards, model) AS state")
-
-
-def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks.unpersist()
+
+
+def cut_into_blocks(points: DataFrame, parts: int) -> DataFrame:
+    """Rows of ``part``, ``key``, ``first_id`` and ``block``, partitioned by part and sorted."""
+    schema = record(key=points.schema["key"].dataType, first_id=points.schema["id"].dataType, block=BINARY)
+    return (
+        points.repartitionByRange(parts, "key", "id")
+        .sortWithinPartitions("key", "id")
+        .mapInArrow(_cut, schema)
+        .withColumn("part", F.spark_partition_id())
+        .repartitionById(parts, "part")
+        .sortWithinPartitions(*BLOCK_ORDER)
+    )
+
+
+def locate_models(models: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The *state*: each ``model`` with the first and last part of its group, and the ``hit`` of its draw."""
+    spans = blocks.groupBy("key").agg(F.min("part").alias("first_part"), F.max("part").alias("last_part"))
+    located = models.select("model.key", "model").join(spans.hint("merge"), "key")
+    # A model without centres takes its group's first point, which needs no weighing.
+    hit = F.expr("if(forall(model.clusters.centre, centre -> centre IS NULL), struct(first_part, 0, 1), null)")
+    return located.select("model", "first_part", "last_part", hit.cast(HIT).alias("hit"))
+
+
+def run_pass(state: DataFrame, blocks: DataFrame, settings: KMeans, parts: int) -> DataFrame:
+    """The state after one more step of each model. A model that is done passes through one part untouched."""
+    first = "coalesce(hit.part, first_part)"
+    last = f"coalesce(hit.part, if(model.step = '{DONE}', first_part, last_part))"
+    visits = (
+        state.selectExpr(f"explode(sequence({first}, {last})) AS part", "model.key", "struct(*) AS state")
+        .repartitionById(parts, "part")
+        .groupBy("part", "key")
+        .agg(F.expr("collect_list(state) AS states"))
+    )
+    report = record(state=state.schema, part=INT, report=BINARY)
+    reports = (
+        blocks.join(visits.hint("shuffle_hash"), ["part", "key"])
+        .sortWithinPartitions(*BLOCK_ORDER)
+        .mapInArrow(partial(_report_on_part, schema=to_arrow_schema(report)), report)
+    )
+    schema = to_arrow_schema(state.schema)
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pylist(_advance(batches, settings), schema)
+
+    return reports.groupBy("state.model.key", "state.model.run").applyInArrow(advance, state.schema)
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in with_vectors(batches):
-        firsts, blocks, done = [], [], 0
-        for _, rows in key_runs([batch], ["key"]):
-            points = to_matrix(rows["vector"])
-            for part in np.array_split(points, min(len(points), -(-points.size // BLOCK_VALUES))):
-                firsts.append(done)
-                blocks.append(_compress(batch["id"].slice(done, len(part)), part))
-                done += len(part)
-        yield pa.record_batch({"key": batch["key"].take(firsts), "first_id": batch["id"].take(firsts), "block": blocks})
-
-
-def _compress(ids: pa.Array, points: np.ndarray) -> bytes:
-    block = pa.record_batch({"id": ids, "point": pa.FixedSizeListArray.from_arrays(points.ravel(), points.shape[1])})
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
-    with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
-        writer.write_batch(block)
-    return sink.getvalue().to_pybytes()
-
-
-def _expand(compressed: bytes) -> tuple[pa.Array, np.ndarray]:
-    block = pa.ipc.open_stream(compressed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
-    return block["id"], block["point"].flatten().to_numpy().reshape(len(block), -1)
-
-
-def _run_step(batches: Iterator[pa.RecordBatch], *, step, settings: KMeans, schema: pa.Schema):
-    """Hand ``step`` every pair of a block and a request in this task, and emit the rows it yields."""
-
-    def pairs():
-        for block in chain.from_iterable(batch.to_pylist() for batch in batches):
-            ids, points = _expand(block["block"])
-            for request in block["requests"]:
-                yield block, request, Model.from_row(request["state"]["model"]), ids, points
-
-    yield pa.RecordBatch.from_pylist(list(step(pairs(), settings)), schema)
-
-
-def _tally(pairs, settings: KMeans) -> Iterator[dict]:
-    states, tallies = {}, {}
-    for _, request, model, ids, points in pairs:
-        name, tally = (model.key, model.run), Tally.of(ids, points, model.centres())
-        states[name] = request["state"]
-        tallies[name] = tallies[name] + tally if name in tallies else tally
-    for name, tally in tallies.items():
-        yield {"state": states[name], "tally": pickle.dumps(vars(tally))}
-
-
-def _move(batches: Iterator[pa.RecordBatch], settings: KMeans) -> list[dict]:
+        firsts, blocks = [], []
+        for start, end in pairwise([*group_starts(batch, ["key"]), len(batch)]):
+            ids, points = batch["id"][start:end], to_matrix(batch["vector"][start:end])
+            size = max(1, BLOCK_VALUES // points.shape[1])
+            for at in range(0, len(ids), size):
+                firsts.append(start + at)
+                blocks.append(compress_block(ids[at : at + size], points[at : at + size]))
+        first_rows = batch.select(["key", "id"]).take(firsts)
+        yield pa.record_batch([*first_rows.columns, pa.array(blocks)], ["key", "first_id", "block"])
+
+
+class _Visit:
+    """One model's look at the blocks of one part. Its ``report`` is a tally, a weight or a drawn point."""
+
+    def __init__(self, state: dict):
+        self.state = state
+        self.model = Model.from_row(state["model"])
+        self.weight = 0.0
+        self.report = None
+
+    def look(self, ids: pa.Array, points: np.ndarray) -> None:
+        if self.model.step != DRAW:
+            tally = Tally.of(ids, points, self.model.centres())
+            self.report = vars(Tally(**self.report) + tally if self.report else tally)
+            return
+        running = self.weight + self.model.running_weights(points)
+        self.weight, hit = running[-1], self.state["hit"]
+        if hit is None:
+            self.report = self.weight
+        elif self.report is None and self.weight >= hit["rest"]:
+            at = running.searchsorted(hit["rest"])
+            self.report = ids[at].as_py(), points[at]
+
+
+def _report_on_part(batches: Iterator[pa.RecordBatch], *, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    reports = []
+    rows = chain.from_iterable(batch.to_struct_array() for batch in batches)
+    for _, blocks in groupby(rows, key=lambda row: row["key"].as_py()):
+        first = next(blocks)
+        visits = [_Visit(state) for state in first["states"].as_py()]
+        active = [visit for visit in visits if visit.model.step != DONE]
+        for row in chain([first], blocks) if active else ():
+            block = expand_block(row["block"].as_buffer())
+            for visit in active:
+                visit.look(*block)
+        reports += [{"state": v.state, "part": first["part"].as_py(), "report": pickle.dumps(v.report)} for v in visits]
+    yield pa.RecordBatch.from_pylist(reports, schema)
+
+
+def _advance(batches: Iterator[pa.RecordBatch], settings: KMeans) -> list[dict]:
+    """A model's next states, from the reports of its parts."""
     first = next(batches)
     state = first["state"][0].as_py()
-    parts = chain.from_iterable(batch["tally"].to_pylist() for batch in chain([first], batches))
-    model = Model.from_row(state["model"])
-    model.move(reduce(operator.add, (Tally(**pickle.loads(part)) for part in parts)), settings)
-    return [state | {"model": result.to_row()} for result in (model, *model.successors(settings))]
-
-
-def _weigh(pairs, settings: KMeans) -> Iterator[dict]:
-    for block, _, model, _, points in pairs:
-        place = {"key": model.key, "run": model.run, "shard": block["shard"], "first_id": block["first_id"]}
-        yield place | {"weight": model.running_weights(points)[-1], "factor": model.factor(settings)}
-
-
-def _pick(pairs, settings: KMeans) -> Iterator[dict]:
-    for block, request, model, ids, points in pairs:
-        if request["first_id"] == block["first_id"]:
-            running = model.running_weights(points)
-            at = running.searchsorted(min(request["rest"], running[-1]))
-            model.place(ids[at].as_py(), points[at], request["overall"], settings)
-            yield request["state"] | {"model": model.to_row()}
+    model, hit = Model.from_row(state["model"]), None
+    if model.step == DONE:
+        return [state]
+    reports = (
+        (part, pickle.loads(report))
+        for batch in chain([first], batches)
+        for part, report in zip(batch["part"].to_pylist(), batch["report"].to_pylist())
+    )
+    if model.step != DRAW:
+        model.move(reduce(operator.add, (Tally(**tally) for _, tally in reports)), settings)
+    elif state["hit"] is None:
+        hit = _find_hit(reports, model.factor(settings))
+    else:
+        model.place(*next(reports)[1], state["hit"]["total"], settings)
+    return [state | {"model": result.to_row(), "hit": hit} for result in (model, *model.successors(settings))]
+
+
+def _find_hit(weighed_parts: Iterable[tuple[int, float]], factor: float) -> dict:
+    parts, weights = zip(*sorted(weighed_parts))
+    running = np.cumsum(weights)
+    target = factor * running[-1]
+    at = running.searchsorted(target)
+    return {"part": parts[at], "rest": min(target - (running[at - 1] if at else 0), weights[at]), "total": running[-1]}

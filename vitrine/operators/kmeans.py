@@ -12,19 +12,25 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from vitrine.kernels.batches import to_matrix
+from vitrine.kernels.batches import key_groups, to_matrix
 from vitrine.kernels.lloyd import DONE, DRAW, MOVE, KMeans, Model, Tally
 from vitrine.operators.blocks import settle_in_passes
-from vitrine.operators.joins import lookup
-from vitrine.operators.staging import measure
+from vitrine.operators.joins import lookup, restrict
+from vitrine.operators.ranking import lot
+from vitrine.operators.staging import stage
 from vitrine.schemas import BINARY, DOUBLE, INT, LONG, STRING, record
 from vitrine.session import new_folder, rows_per_task, task_count
 from vitrine.sinks.commits import CommitLog
 
+# The numbers of the two commits that make up a result.
 WHOLE_GROUPS, SPLIT_GROUPS = 0, 1
 
+HEAD_START_ROWS = 10_000
+MODELS_PER_BATCH = 500
+
 
 def fit(
     points: DataFrame,
@@ -33,6 +39,7 @@ def fit(
     start: DataFrame | None = None,
     progress_dir: str | None = None,
     split_above: int | None = None,
+    passes_per_save: int = 3,
 ) -> DataFrame:
     """Cluster each group's points, and return one model per group and run.
 
@@ -40,9 +47,10 @@ def fit(
         points: A non-null ``key``, an ``id`` that orders a group's points, and ``vector``.
         start: Rows of ``key``, ``cluster_id`` and a packed ``centre`` to go on from; a null centre is a
             vacancy. Only these groups are then clustered. Without it every group draws ``settings.k``.
-        progress_dir: Where finished groups, and the centres of split groups after each pass, are saved.
+        progress_dir: Where finished groups, and the centres of split groups as they go, are saved.
             Calling again with the same folder continues from there.
-        split_above: Overrides the session's row limit. With 0 every iteration is a saved pass.
+        split_above: Overrides the session's row limit. With 0 every group is clustered in passes.
+        passes_per_save: How many passes a stop may lose.
 
     Returns:
         ``key``, ``run``, ``iterations``, ``point_count``, the total ``cost`` and the array ``clusters``.
@@ -53,30 +61,31 @@ def fit(
     points = points.select(F.col(key).alias("key"), "id", "vector")
     schema = _model_schema(points.schema["key"].dataType, points.schema["id"].dataType)
 
-    is_large = F.col("count") > limit
-    sizes, rows = CommitLog(spark, f"{progress_dir}/sizes").write_and_count(
-        points.groupBy("key").count(),
+    is_large, is_wanted = F.col("count") > limit, F.col("slots").isNotNull()
+    groups, rows = CommitLog(spark, f"{progress_dir}/groups").write_and_count(
+        _count_groups(points, start.withColumnRenamed(key, "key") if start else None, settings.k),
         0,
-        small=F.sum(F.when(~is_large, F.col("count"))),
+        whole=F.sum(F.when(~is_large & is_wanted, F.col("count"))),
+        split=F.sum(F.when(is_large & is_wanted, F.col("count"))),
         large=F.sum(F.when(is_large, F.col("count"))),
+        total=F.sum("count"),
     )
-    models = _starting_models(sizes, start.withColumnRenamed(key, "key") if start else None, settings, schema)
-
-    small_points = large_points = points
-    if rows["small"] and rows["large"]:
-        large_keys = measure(sizes.where(is_large).select("key"))
-        small_points = lookup(points, large_keys, ["key"], "left_anti", spread_by=["id"])
-        large_points = lookup(points, large_keys, ["key"], "left_semi", spread_by=["id"])
 
     finished = CommitLog(spark, f"{progress_dir}/finished", schema)
-    if rows["small"]:
-        tasks = task_count(spark, rows["small"])
-        whole = _settle_in_tasks(small_points, models.where(~is_large).drop("count"), settings, tasks)
-        finished.write(whole, WHOLE_GROUPS)
-    if rows["large"] and not finished.find(SPLIT_GROUPS):
-        tasks = task_count(spark, rows["large"])
-        split = settle_in_passes(large_points, models.where(is_large), settings, tasks, f"{progress_dir}/passes")
-        finished.write(split, SPLIT_GROUPS)
+    if rows["whole"] and not finished.find(WHOLE_GROUPS):
+        large_keys = groups.where(is_large).select("key")
+        own = lookup(points, large_keys, ["key"], "left_anti", spread_by=["id"]) if rows["large"] else points
+        models = _starting_models(groups.where(~is_large & is_wanted), settings, schema)
+        tasks = task_count(spark, rows["total"] - (rows["large"] or 0))
+        finished.write(_settle_in_tasks(own, models, settings, tasks), WHOLE_GROUPS)
+    if rows["split"] and not finished.find(SPLIT_GROUPS):
+        split = groups.where(is_large & is_wanted)
+        own = points if rows["split"] == rows["total"] else restrict(points, split, ["key"])
+        if settings.head_start:
+            split = _fit_on_samples(points, split, settings, schema, task_count(spark, rows["split"] // 10))
+        models, parts = _starting_models(split, settings, schema), task_count(spark, rows["split"])
+        settled = settle_in_passes(own, models, settings, parts, f"{progress_dir}/passes", passes_per_save)
+        finished.write(settled, SPLIT_GROUPS)
 
     results = finished.read()
     if settings.grow_to:
@@ -133,15 +142,17 @@ def _model_schema(key: DataType, point_id: DataType) -> StructType:
     return record(key=key, run=INT, step=STRING, clusters=clusters, previous=clusters, iterations=INT, draws=INT)
 
 
-def _starting_models(sizes: DataFrame, start: DataFrame | None, settings: KMeans, schema: StructType) -> DataFrame:
-    """A model for each run on each group to be clustered, with the group's row ``count``."""
+def _count_groups(points: DataFrame, start: DataFrame | None, k: int) -> DataFrame:
+    """Each group's row ``count``, and its starting ``slots`` unless it is not to be clustered."""
+    sizes = points.groupBy("key").count()
     if start is None:
-        slots = f"transform(sequence(1, {settings.k}), n -> struct(n AS cluster_id, binary(null) AS centre))"
-        groups = sizes.withColumn("slots", F.expr(slots))
-    else:
-        slots = F.sort_array(F.collect_list(F.struct("cluster_id", "centre")))
-        groups = sizes.join(start.groupBy("key").agg(slots.alias("slots")).hint("merge"), "key")
+        vacancy = "struct(n AS cluster_id, binary(null) AS centre)"
+        return sizes.withColumn("slots", F.expr(f"transform(sequence(1, {k}), n -> {vacancy})"))
+    slots = F.sort_array(F.collect_list(F.struct("cluster_id", "centre")))
+    return sizes.join(start.groupBy("key").agg(slots.alias("slots")).hint("merge"), "key", "left")
 
+
+def _starting_models(groups: DataFrame, settings: KMeans, schema: StructType) -> DataFrame:
     step = (
         F.when(F.expr("exists(slots, slot -> slot.centre IS NOT NULL)") & (settings.max_iterations > 0), MOVE)
         .when(F.expr("exists(slots, slot -> slot.centre IS NULL)"), DRAW)
@@ -157,19 +168,45 @@ def _starting_models(sizes: DataFrame, start: DataFrame | None, settings: KMeans
         F.array().cast(clusters).alias("previous"),
         F.lit(0).alias("iterations"),
         F.lit(0).alias("draws"),
-        "count",
     )
 
 
+def _fit_on_samples(points: DataFrame, groups: DataFrame, settings: KMeans, schema: StructType, tasks: int) -> DataFrame:
+    """The groups with their slots filled by centres that have settled on a sample. What it lacks stays vacant."""
+    size = min(HEAD_START_ROWS, rows_per_task(points.sparkSession) // 2)
+    sized = lookup(points, groups.select("key", "count"), ["key"], spread_by=["id"])
+    sample = sized.where(lot("id", settings.seed) * F.col("count") < size).drop("count")
+    fitted = _settle_in_tasks(sample, _starting_models(groups, settings, schema), settings, tasks)
+    centre = "get(filter(clusters, fitted -> fitted.cluster_id = slot.cluster_id), 0).centre"
+    slots = F.expr(f"transform(slots, slot -> struct(slot.cluster_id AS cluster_id, {centre} AS centre))")
+    return groups.join(stage(fitted).hint("merge"), "key", "left").select("key", slots.alias("slots"))
+
+
 def _settle_in_tasks(points: DataFrame, models: DataFrame, settings: KMeans, tasks: int) -> DataFrame:
-    groups, starts = (side.repartition(tasks, "key").groupBy("key") for side in (points, models))
-    return groups.cogroup(starts).applyInArrow(partial(_settle_group, settings=settings), models.schema)
+    """Bring each group's models and points together, in that order, and settle one group after another.
+
+    Sorting the union lets many small groups share an Arrow batch, where a cogroup would set one up for each.
+    """
+    return (
+        points.unionByName(models.select("key", F.struct("*").alias("model")), allowMissingColumns=True)
+        .repartition(tasks, "key")
+        .sortWithinPartitions("key", F.asc_nulls_first("id"))
+        .mapInArrow(partial(_settle_groups, settings=settings, schema=to_arrow_schema(models.schema)), models.schema)
+    )
 
 
-def _settle_group(group: pa.Table, starts: pa.Table, *, settings: KMeans) -> pa.Table:
-    group = group.filter(group["vector"].is_valid()).sort_by("id")
-    finished = _settle(group, map(Model.from_row, starts.to_pylist()), settings) if len(group) else []
-    return pa.Table.from_pylist([model.to_row() for model in finished], starts.schema)
+def _settle_groups(batches: Iterator[pa.RecordBatch], *, settings: KMeans, schema: pa.Schema):
+    finished = []
+    for runs in key_groups(batches, ["key"]):
+        group = pa.Table.from_batches(runs)
+        models = map(Model.from_row, group["model"][: group["id"].null_count].to_pylist())
+        points = group.select(["id", "vector"]).filter(group["vector"].is_valid())
+        if len(points):
+            finished += [model.to_row() for model in _settle(points, models, settings)]
+        if len(finished) >= MODELS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(finished, schema)
+            finished = []
+    yield pa.RecordBatch.from_pylist(finished, schema)
 
 
 def _settle(group: pa.Table, models: Iterator[Model], settings: KMeans) -> Iterator[Model]:

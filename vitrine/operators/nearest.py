@@ -7,6 +7,7 @@ null are skipped by every operator, so counting a key's points never needs the v
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from pyspark.sql.types import StructField, StructType
 
 from vitrine.functions.vectors import index_of_least
 from vitrine.kernels.batches import with_vectors
-from vitrine.kernels.distances import to_own_centres
+from vitrine.kernels.distances import to_listed_centres
 from vitrine.operators.joins import lookup
-from vitrine.operators.staging import Measured
+from vitrine.operators.staging import measure
 from vitrine.schemas import VECTOR
 
 BY_KEYWORD = ("keyword",)
@@ -29,19 +30,33 @@ def centre_lists(centres: DataFrame, keys: Sequence[str] = BY_KEYWORD) -> DataFr
 
 
 def with_distances(
-    points: DataFrame, lists: DataFrame | Measured, keys: Sequence[str] = BY_KEYWORD, keep_vector: bool = False
+    points: DataFrame, lists: DataFrame, keys: Sequence[str] = BY_KEYWORD, keep_vector: bool = False
 ) -> DataFrame:
     """Join points with ``centre_lists`` and put ``squared_distances`` in the place of the centres.
 
-    A point stays one row, so choosing its nearest centre needs no second shuffle.
+    A point stays one row, so choosing its nearest centre needs no shuffle. While the lists are within the
+    broadcast limit, each Python worker gets the centres once and a point only carries its list's number.
+    Beyond it the centres are joined to the points, with busy keys salted.
     """
-    joined = lookup(points, lists, keys, spread_by=["id"])
-    kept = [column for column in joined.schema if column.name != "centres" and (keep_vector or column.name != "vector")]
-    names = [column.name for column in kept]
+    measured = measure(lists.withColumn("list_no", F.monotonically_increasing_id()))
+    if measured.broadcastable:
+        numbered = measured.rows.select("list_no", "centres").toArrow().sort_by("list_no")
+        context = points.sparkSession.sparkContext
+        shared = context.broadcast((numbered["list_no"].to_numpy(), numbered["centres"].combine_chunks()))
+        joined = points.join(F.broadcast(measured.rows.drop("centres")), list(keys))
+    else:
+        shared, joined = None, lookup(points, measured, keys, spread_by=["id"])
+    kept = joined.drop("list_no", "centres", *([] if keep_vector else ["vector"])).schema
+    names = kept.names
 
     def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in with_vectors(batches):
-            squared = to_own_centres(batch["vector"], batch["centres"])
+            if shared:
+                numbers, centres = shared.value
+                rows = numbers.searchsorted(batch["list_no"].to_numpy())
+            else:
+                centres, rows = batch["centres"], np.arange(len(batch))
+            squared = to_listed_centres(batch["vector"], centres, rows)
             yield batch.select(names).append_column("squared_distances", squared)
 
     return joined.mapInArrow(measure_batches, StructType([*kept, StructField("squared_distances", VECTOR)]))

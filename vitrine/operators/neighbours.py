@@ -7,14 +7,13 @@ narrowest beam that reaches the wanted accuracy is used, up to one that visits e
 """
 
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.kernels.batches import key_runs, to_matrix, with_vectors
+from vitrine.kernels.batches import key_groups, to_matrix, with_vectors
 from vitrine.kernels.distances import closest
 from vitrine.kernels.lloyd import KMeans
 from vitrine.operators import kmeans
@@ -146,8 +145,8 @@ def _closest_in_cell(queries: DataFrame, targets: DataFrame, count: int | None =
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in groupby(key_runs(with_vectors(batches), ["cell", SHARD]), key=lambda run: run[0]):
-            yield from _search_cell((batch for _, batch in runs), count)
+        for cell in key_groups(with_vectors(batches), ["cell", SHARD]):
+            yield from _search_cell(cell, count)
 
     return rows.mapInArrow(search, MATCHES)
 

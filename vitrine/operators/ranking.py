@@ -35,9 +35,14 @@ def highest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataF
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def lot(row_id: Column | str, seed: int = 0) -> Column:
+    """A number between 0 and 1 that is as good as random, but the same for an id in every run."""
+    return F.xxhash64(F.lit(seed), row_id) / 2.0**64 + 0.5
+
+
 def sample_per_key(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
     """A uniform sample without replacement of ``size`` rows per key, fixed by ``id`` and seed."""
-    order = [F.xxhash64(F.lit(seed), "id"), "id"]
+    order = [lot("id", seed), "id"]
     spread = rows.withColumn("_share", F.spark_partition_id() % SAMPLE_FAN_IN)
     candidates = top_per_key(spread, [key, "_share"], order, size)
     return top_per_key(candidates, [key], order, size).drop("_share", "place")

@@ -54,9 +54,9 @@ def measure(rows: DataFrame, **figures: Column) -> Measured:
 def with_column_once(rows: DataFrame, name: str, column: Column) -> DataFrame:
     """``withColumn`` for a costly expression that is filtered on afterwards.
 
-    The optimiser copies an ordinary column's expression into each filter that uses it, but not a generator's.
+    The optimiser copies a column's expression into each filter that uses it, unless a generator stands between.
     """
-    return rows.withColumn(name, F.explode(F.array(column)))
+    return rows.withColumn(name, column).withColumn(name, F.explode(F.array(name)))
 
 
 def _bytes_of(value: str, kind: DataType) -> str:

@@ -80,7 +80,8 @@ def recluster_changed_keywords(
     ]
     changed = altered.select(F.explode(F.array(*usable_under)).alias("keyword"))
 
-    clusters = run_batch(restrict(image_points(store.images.read()), changed, ["keyword"]), store, KMeans(k=k))
+    points = restrict(image_points(store.images.read()), changed, ["keyword"])
+    clusters = run_batch(points, store, KMeans(k=k, head_start=True))
     return clusters.select("keyword", "cluster_id", "image_count", "cardinality", "cluster_center", "nearest_point")
 
 
@@ -107,7 +108,7 @@ def rebuild_from_image_files(
 
     paths = pictures.selectExpr("id AS nearest_point", "file_path AS nearest_path")
     return (
-        run_batch(pictures, store, KMeans(k=k))
+        run_batch(pictures, store, KMeans(k=k, head_start=True))
         .join(paths, "nearest_point")
         .select("keyword", "cluster_id", "image_count", "cardinality", "cluster_center", "nearest_path")
     )

@@ -123,6 +123,7 @@ def resume_point_file_clustering(
         KMeans(k=k, factors=(factor,), apply_last_move=True),
         start=kmeans.fill_up(stored.withColumn("cluster_id", F.col("id").cast("int")), "file_name", k),
         split_above=0,
+        passes_per_save=1,
     )
     return _with_xy(clusters, "point").selectExpr("file_name", "cluster_id AS centre_no", "x", "y", "cardinality")
 

@@ -1,7 +1,5 @@
 """Other ways to cluster: trying several k or starts, sampling, one model for everything, other vectors."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +22,6 @@ __all__ = [
     "cluster_embeddings_by_label",
 ]
 
-# Images from which the starting centres of the whole collection are fitted.
-STARTING_SAMPLE = 4096
-
 
 def cluster_count_sweep(spark: SparkSession, source: Source, max_k: int = 6) -> DataFrame:
     """Fit 1 to ``max_k`` centres per keyword and report each cost, to help choose the number of clusters.
@@ -82,14 +77,10 @@ def cluster_whole_collection(
     Centres fitted on a sample are the start. Iterations over all images then run until one more would
     lower the cost by no more than the share ``min_gain``.
     """
-    store, settings = Store(spark, out_dir), KMeans(k=k, min_gain=min_gain, tolerance=0.0)
-    images = read_table(spark, source, "images").where(F.col("keyword").isNotNull())
-    sample = stage(sample_per_key(as_one_group(described_images(images)), "group", STARTING_SAMPLE))
-    first_guess = kmeans.cluster_rows(kmeans.fit(sample, "group", replace(settings, min_gain=min_gain / 10)))
-
-    points, start = as_one_group(image_points(images)), kmeans.fill_up(first_guess, "group", k)
+    store, settings = Store(spark, out_dir), KMeans(k=k, min_gain=min_gain, tolerance=0.0, head_start=True)
+    points = as_one_group(image_points(read_table(spark, source, "images")))
     progress_dir = store.progress_dir(store.log("themes"), settings)
-    clusters = kmeans.cluster_rows(kmeans.fit(points, "group", settings, start, progress_dir, split_above=0))
+    clusters = kmeans.cluster_rows(kmeans.fit(points, "group", settings, None, progress_dir, split_above=0))
 
     assigned = store.publish("image_themes", assign(points, clusters, ["group"]).select("id", "keyword", "cluster_id"))
     keywords = assigned.groupBy("cluster_id").agg(F.count_distinct("keyword").alias("keyword_count"))
@@ -110,7 +101,7 @@ def cluster_embeddings_by_label(spark: SparkSession, source: Source, k: int = 3)
     vectors = embedding_points(read_table(spark, source, "embeddings").where(F.col("label").isNotNull()))
     dimensions = vectors.groupBy("label").agg(F.min_by(F.array_size("vector"), "id").alias("dimension"))
     points = lookup(vectors, dimensions, ["label"], spread_by=["id"]).where("array_size(vector) = dimension")
-    return kmeans.cluster_rows(kmeans.fit(points, "label", KMeans(k=k))).select(
+    return kmeans.cluster_rows(kmeans.fit(points, "label", KMeans(k=k, head_start=True))).select(
         "label",
         "cluster_id",
         F.expr("int(octet_length(centre) / 8) AS dimension"),

@@ -7,9 +7,14 @@ from vitrine.operators.joins import lookup, spread
 from vitrine.schemas import STRING, record
 from vitrine.sinks.commits import CommitLog
 
+# The sets are spread over this many folders, which keeps each short and lets one task list it.
+SHELVES = 64
+# On a local disk Hadoop puts a checksum beside each file, which would make a file edited by hand unreadable.
+NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class PointFiles:
-    """A folder ``set=<folder>`` of text files for each name. Every write replaces the one before.
+    """A folder ``shelf=<n>/set=<folder>`` of text files for each name. Every write replaces the one before.
 
     A name may be any text, so its folder is a readable stem plus a digest, which is safe on file systems
     that fold case or limit length and alphabet. A small table of names leads back from the folders.
@@ -28,14 +33,16 @@ class PointFiles:
             spread(rows, [name], [order])
             .select(_folder(name).alias("set"), order, F.explode(F.array(line)).alias("value"))
             .where(F.col("value").isNotNull())
-            .sortWithinPartitions("set", order)
+            .withColumn("shelf", F.pmod(F.hash("set"), F.lit(SHELVES)))
+            .sortWithinPartitions("shelf", "set", order)
+            .drop(order)
         )
-        self.lines.save(lines.select("set", "value").write.partitionBy("set").format("text"), number)
+        self.lines.save(lines.write.partitionBy("shelf", "set").options(**NO_LOCAL_CHECKSUMS).format("text"), number)
 
     def read(self) -> DataFrame:
         """The ``name`` and ``line`` of everything in the last write."""
         latest = self.lines.commits()[-1]
-        lines = self.spark.read.schema(record(value=STRING, set=STRING)).text(latest.path)
+        lines = self.spark.read.schema(record(value=STRING, shelf=STRING, set=STRING)).text(latest.path)
         named = lookup(lines, self.names.read([self.names.find(latest.number)]), ["set"])
         return named.select("name", F.col("value").alias("line"))
 

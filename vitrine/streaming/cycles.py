@@ -33,7 +33,7 @@ def batch_speed_serve_cycle(
     """
     store, images = Store(spark, out_dir), read_table(spark, source, "images")
     if store.clusters.is_empty():
-        run_batch(image_points(images), store, KMeans(k=k))
+        run_batch(image_points(images), store, KMeans(k=k, head_start=True))
     state = SpeedLayer(store, with_tables(source, batch_clusters=store.clusters.read)).follow_events(source, pace)
 
     sizes = current_clusters(store.clusters.read()).groupBy("keyword").agg(F.sum("cardinality").alias("image_count"))
@@ -64,7 +64,7 @@ def cold_start_gallery(
     store, pace = Store(spark, out_dir), Pace(files_per_batch)
     intake = Intake(source, store, downloader, extractor)
     run_stream("intake", pace.read(spark, source, "statuses"), intake, store, pace)
-    clusters = run_batch(image_points(store.images.read()), store, KMeans(k=k))
+    clusters = run_batch(image_points(store.images.read()), store, KMeans(k=k, head_start=True))
     store.speed.load_due_batches(store.clusters.read(), store.images.read())
     sizes = clusters.selectExpr("keyword", "cluster_id - 1 AS cluster_index", "cardinality", "image_count")
     return serve_gallery(spark, store.tables(), store.root).join(sizes, KEY)

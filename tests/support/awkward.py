@@ -205,4 +205,5 @@ class _Maker:
         rng = self.rng
         label = rng.choice([0, 0, 0, 1, 2, -3])
         vector = [rng.choice([-0.0, 0.1, 0.5, -2.7]) for _ in range(abs(label) + 2)]
-        return rng.choice([vector] * 20 + [vector[1:], None, [], [nan, 1.0], [None, 1.0], [inf, 1.0]]), self.maybe(label)
+        unsound = [vector[1:], None, [], [nan, 1.0], [None, 1.0], [inf, 1.0]]
+        return rng.choice([vector] * 20 + unsound), self.maybe(label)

@@ -193,8 +193,8 @@ class Tables:
 
     def latest_cells(self, qualifier: str) -> dict:
         """For each row key, the time and the value of its newest cell."""
-        cells = sorted(row for row in self.rows("image_cells") if row[1:3] == ("data", qualifier) and row[4] is not None)
-        return {row_key: (written_at, value) for row_key, _, _, written_at, value in cells}
+        cells = [row for row in self.rows("image_cells") if row[1:3] == ("data", qualifier) and row[4] is not None]
+        return {row_key: (written_at, value) for row_key, _, _, written_at, value in sorted(cells)}
 
     def batched_keywords(self):
         return ((key, self.images[key], dict(centres)) for key, centres in self.centres.items() if key in self.images)

@@ -92,10 +92,11 @@ def recluster_changed_keywords(rows, tables: Tables):
     merged = {}
     for column, at in (("keyword", 1), ("features", 3)):
         values = {row[0]: (row[4], row[at]) for row in tables.rows("images") if row[at] is not None}
-        newer = {i: cell for i, cell in tables.latest_cells(column).items() if i not in values or cell[0] >= values[i][0]}
-        merged[column] = {i: value for i, (_, value) in (values | newer).items()}
-    after = grouped((keyword, i, read_descriptor(merged["features"].get(i))) for i, keyword in merged["keyword"].items())
-    assert_clustering(rows, {keyword: points for keyword, points in after.items() if points != tables.images.get(keyword)})
+        for i, cell in tables.latest_cells(column).items():
+            values[i] = cell if i not in values or cell[0] >= values[i][0] else values[i]
+        merged[column] = {i: value for i, (_, value) in values.items()}
+    after = grouped((key, i, read_descriptor(merged["features"].get(i))) for i, key in merged["keyword"].items())
+    assert_clustering(rows, {key: points for key, points in after.items() if points != tables.images.get(key)})
 
 
 def rebuild_from_image_files(rows, tables: Tables):

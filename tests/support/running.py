@@ -27,7 +27,7 @@ class Stopped(Exception):
 @contextmanager
 def stopping(after_write: Callable[[str], bool]) -> Iterator[None]:
     """Stop a job right after it has written to a table for whose path ``after_write`` is true."""
-    save = CommitLog.save
+    save = CommitLog._save
 
     def save_and_stop(log: CommitLog, *arguments) -> str:
         path = save(log, *arguments)
@@ -35,7 +35,7 @@ def stopping(after_write: Callable[[str], bool]) -> Iterator[None]:
             raise Stopped(f"stopped after {path}")
         return path
 
-    with patch.object(CommitLog, "save", save_and_stop):
+    with patch.object(CommitLog, "_save", save_and_stop):
         yield
 
 

@@ -43,7 +43,11 @@ def source(tmp_path):
         ],
         image_files=[("/images/cat/red", at(0), RED), ("/images/cat/broken", at(0), RED[:40])],
         image_cells=[cell("d", "features", 1, encoded(descriptor(6))), cell("c0", "image_path", 1, "/moved")],
-        batch_clusters=[cluster("cat", 1, 0, "c0", 0.5), cluster("cat", 2, 0, "c10", 9), cluster("owl", 1, FAR_FUTURE, "o")],
+        batch_clusters=[
+            cluster("cat", 1, 0, "c0", 0.5),
+            cluster("cat", 2, 0, "c10", 9),
+            cluster("owl", 1, FAR_FUTURE, "o"),
+        ],
         speed_writes=[speed_write("cat", 0, 0, 0, [], [], "c0"), speed_write("cat", 1, 0, 0, [], [], "gone")],
         image_requests=[(1, at(0), "cat", 0), (2, at(0), "cat", 1)],
     )
@@ -196,7 +200,7 @@ def test_a_resumed_run_saves_the_centres_of_every_iteration(spark, tmp_path, sto
     lines = [("f", number, f"{x} 0") for number, x in enumerate([0, 4, 6, 20], 1)]
     source = add_rows(tmp_path, centroid_lines=[("f", 1, "0 0;"), ("f", 2, "1 0;")], point_lines=lines)
     point_files.resume_point_file_clustering(spark, source, store.root, k=2)
-    saved = spark.read.parquet(store.path("progress/centres/*/*/passes/*"))
+    saved = spark.read.parquet(store.path("progress/*/*/passes/*"))
     moves = tuples_of(saved.where("model.step != 'done'"), "model.iterations", "model.clusters[1].centre")
     assert moves == [(n, packed([x, 0])) for n, x in enumerate([10, 13, 20, 20], 1)]
     assert lines_of(store, "centres")[0] == ("f", "20.0 0.0;")

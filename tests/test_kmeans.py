@@ -108,7 +108,7 @@ def test_losing_the_cached_blocks_changes_nothing(spark, monkeypatch):
 
 def test_a_large_group_is_spread_evenly(spark):
     points = spark.range(4000).selectExpr("'hot' AS key", "id", "array(double(id)) AS vector")
-    firsts = [first_id for (first_id,) in tuples_of(blocks.cut_into_blocks(points, 8), "first_id")]
+    firsts = [first_id for (first_id,) in tuples_of(blocks.cut_into_blocks(points, 4000, 8), "first_id")]
     assert len(firsts) == 8 and np.diff([*firsts, 4000]).max() < 700
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.building import frame, packed, rows_of, tuples_of
+from tests.support.building import frame, packed, tuples_of
 from tests.support.running import plan_of
 from vitrine.operators.joins import SHARD, lookup, salt
 from vitrine.operators.nearest import assign
@@ -106,17 +106,15 @@ def test_neighbours_stay_accurate_in_a_large_group_without_structure(spark, conf
     rng = np.random.default_rng(1)
     targets, queries = rng.normal(size=(3000, 12)), rng.normal(size=(600, 12))
     targets[:1000] = queries[:50] = targets[0]
-    sides = (
-        frame(spark, [("k", f"{n:04}", packed(row)) for n, row in enumerate(side)], "key string, id string, vector binary")
-        for side in (queries, targets)
-    )
-    matches = rows_of(nearest_neighbours(*sides, "key", 3))
+    schema = "key string, id string, vector binary"
+    sides = ([("k", str(number), packed(row)) for number, row in enumerate(side)] for side in (queries, targets))
+    found = nearest_neighbours(*(frame(spark, side, schema) for side in sides), "key", 3)
+    query, target, place, reported = zip(*tuples_of(found, "int(id)", "int(match_id)", "place - 1", "squared_distance"))
 
     squared = np.square(queries[:, None] - targets).sum(axis=2)
-    truth = np.sort(squared, axis=1)
-    assert len({(row["id"], row["match_id"]) for row in matches}) == len(matches) == 3 * len(queries)
-    assert all(row["squared_distance"] == pytest.approx(squared[int(row["id"]), int(row["match_id"])]) for row in matches)
-    assert np.mean([row["squared_distance"] <= 1.21 * truth[int(row["id"]), row["place"] - 1] for row in matches]) > 0.93
+    assert len(set(zip(query, target))) == len(reported) == 3 * len(queries)
+    assert np.allclose(reported, squared[query, target])
+    assert np.mean(reported <= 1.21 * np.sort(squared, axis=1)[query, place]) > 0.93
 
 
 def test_a_cluster_must_name_its_shared_folder():

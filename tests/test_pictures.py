@@ -13,7 +13,7 @@ from tests.support.building import add_rows, at, chunk, plain_png, png, tuples_o
 from vitrine.kernels.block_colours import block_colour_histogram
 from vitrine.kernels.edge_colours import edge_colour_histogram
 from vitrine.kernels.png import SIGNATURE, inflate, to_rgb
-from vitrine.plans.features import extract_colour_descriptors, scan_picture_folder
+from vitrine.plans.features import describe_picture_folder, extract_colour_descriptors, scan_picture_folder
 from vitrine.sinks.store import Store
 
 PIXELS = [[(1, 2, 3), (4, 5, 6)], [(7, 8, 9), (250, 251, 252)]]
@@ -123,3 +123,12 @@ def test_a_folder_of_picture_files_can_be_scanned(spark, tmp_path):
     (tmp_path / "broken.png").write_bytes(png(PIXELS)[:-20])
     scanned = tuples_of(scan_picture_folder(spark, str(tmp_path)), "file_path", "decodable", "width")
     assert scanned == [("/images/broken.png", False, None), ("/images/cat/a%20b +c.txt", True, 2)]
+
+
+def test_a_folder_of_other_formats_can_be_described(spark, tmp_path):
+    headers = struct.pack("<2sIII", b"BM", 58, 0, 54) + struct.pack("<IiiHH", 40, 1, 1, 1, 24) + bytes(24)
+    (tmp_path / "one.bmp").write_bytes(headers + bytes([3, 2, 1, 0]))
+    (tmp_path / "two.png").write_bytes(plain_png(9, 8, 7, 255))
+    (tmp_path / "page.png").write_bytes(b"<html>")
+    described = describe_picture_folder(spark, str(tmp_path), lambda pictures: pictures.mean(axis=(1, 2)))
+    assert tuples_of(described) == [("/images/one.bmp", [1, 2, 3]), ("/images/two.png", [9, 8, 7])]

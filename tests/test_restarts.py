@@ -1,12 +1,17 @@
-"""Jobs that are stopped again and again, each time after a different write, still end with the right result."""
+"""Jobs that are stopped again and again, each time after a different write, still end with the right result.
+
+The tables compact themselves at every chance, so that compactions are stopped halfway too.
+"""
 
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 
 from tests.support.checking import check
 from tests.support.running import file_by_file, started_ahead, stopping
 from vitrine.cli import all_jobs
+from vitrine.sinks.upserts import UpsertTable
 
 JOBS = all_jobs()
 RESTARTABLE = [name for name, job in JOBS.items() if ".streaming." in job.__module__] + [
@@ -38,7 +43,7 @@ def outcomes(request, spark, awkward, tmp_path_factory):
                 assert allowed > 0
                 return check(name, result, awkward)
 
-    with stopping(is_last_write), started_ahead(request, run) as started:
+    with stopping(is_last_write), patch.object(UpsertTable, "compact_after", 2), started_ahead(request, run) as started:
         yield started
 
 

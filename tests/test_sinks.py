@@ -21,7 +21,8 @@ def test_a_failed_write_leaves_the_earlier_version(spark, out):
 
 def test_a_commit_without_its_marker_is_not_read(spark, out):
     log = CommitLog(spark, out, spark.range(0).schema)
-    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{out}/00000000-x")
+    unmarked = spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(f"{out}/00000000-0-x")
     assert list(Path(out).glob("*/*.parquet")) and log.read().count() == 0
 
 

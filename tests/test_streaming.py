@@ -46,7 +46,7 @@ def source(tmp_path):
         tracked_keywords=[("cat",)],
         remote_media=MEDIA,
         images=[image("first", "cat", 5), image("second", "cat", 50)],
-        batch_clusters=[cluster("cat", 1, 0, "first", 0), cluster("cat", 2, 0, "second", 50), cluster("owl", 1, 0, "x")],
+        batch_clusters=[cluster("cat", 1, 0, "first"), cluster("cat", 2, 0, "second", 50), cluster("owl", 1, 0, "x")],
     )
 
 
@@ -55,7 +55,7 @@ def test_the_intake_stores_files_images_and_failures(spark, source, store):
     ingest.stream_photo_ingest(spark, source, store.root)
     paths = ["/images/cat/page", "/images/cat/white"]
     assert tuples_of(store.files.read(), "file_path", "content") == list(zip(paths, [b"<html>", WHITE]))
-    assert tuples_of(store.images.read(), "keyword", "image_path", "features") == [("cat", path, None) for path in paths]
+    assert tuples_of(store.images.read().drop("id", "updated_at")) == [("cat", path, None) for path in paths]
     reasons = [reason for (reason,) in tuples_of(store.rejected("downloads").read(), "reason")]
     assert reasons == ["http_404", "no_content", "timeout", "unreachable"]
 
@@ -116,7 +116,8 @@ def test_a_following_stream_picks_up_a_batch_while_it_runs(spark, source, store)
     def feed_then_stop(path: str) -> bool:
         speed_writes.extend([path] * path.endswith("/speed"))
         if path.endswith("/speed") and len(speed_writes) == 2:
-            add_rows(source, batch_clusters=[cluster("cat", 1, 9, "first", 0)], feature_events=[event("e", "cat", 9, 3)])
+            add_rows(source, batch_clusters=[cluster("cat", 1, 9, "first", 0)])
+            add_rows(source, feature_events=[event("e", "cat", 9, 3)])
         return len(speed_writes) == 4
 
     with stopping(feed_then_stop), pytest.raises(Exception, match="stopped after"):
@@ -136,8 +137,8 @@ def test_a_late_event_rewrites_the_change_feed(spark, source, store):
 
 def test_a_late_batch_takes_over_the_events_of_its_time(spark, source, store):
     def run():
-        states = history.stream_snapshot_override(spark, source, store.root)
-        return tuples_of(states.where("keyword = 'cat' AND cluster_index = 0"), "is_current", "event_count", "member_id")
+        states = history.stream_snapshot_override(spark, source, store.root).where("keyword = 'cat'")
+        return tuples_of(states.where("cluster_index = 0"), "is_current", "event_count", "member_id")
 
     add_rows(source, feature_events=[event("before", "cat", 1, 3), event("at the instant", "cat", 5, 1)])
     assert run() == [(True, 2, "at the instant")]

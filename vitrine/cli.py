@@ -109,6 +109,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         if isinstance(default, Pace):
             command.add_argument("--files-per-batch", type=int, help="the most input files in a micro-batch")
             command.add_argument("--follow", metavar="INTERVAL", help='keep running, e.g. every "30 seconds"')
+            command.add_argument("--repeats-within", metavar="INTERVAL", help='forget ids after, e.g., "3 days"')
         elif name in SPECIAL_OPTIONS:
             command.add_argument(flag, **SPECIAL_OPTIONS[name])
         elif isinstance(default, bool):
@@ -139,7 +140,7 @@ def _parameters(job: Callable, options: argparse.Namespace) -> dict:
     if "out_dir" in names:
         given["out_dir"] = options.out
     if "pace" in names:
-        given["pace"] = Pace(options.files_per_batch, options.follow)
+        given["pace"] = Pace(options.files_per_batch, options.follow, options.repeats_within)
     return given
 
 

@@ -6,7 +6,12 @@ from pyspark.sql import SparkSession
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern."""
     path, files = _open(spark, pattern)
-    return [found.getPath().toString() for found in files.globStatus(path) or ()]
+    found = files.globStatus(path)
+    if not found:
+        return []
+    # Joined in the JVM, as fetching the paths one by one takes several calls for each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def qualified(spark: SparkSession, location: str) -> str:

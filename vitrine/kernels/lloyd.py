@@ -22,6 +22,8 @@ SEEDING_FACTORS = (0.37, 0.73)
 # What a model needs next. Scoring finds each centre's nearest point after a last move.
 DRAW, MOVE, SCORE, DONE = "draw", "move", "score", "done"
 
+LARGEST = np.finfo(np.float64).max
+
 
 @dataclass(frozen=True)
 class KMeans:
@@ -82,15 +84,24 @@ class Tally:
         squared = to_centres(points, centres)
         own = squared.min(axis=0)
         is_member = squared.argmin(axis=0) == np.arange(len(centres))[:, None]
-        lows, highs = np.full(centres.shape, -np.inf), np.full(centres.shape, np.inf)
+        lows, highs = np.full(centres.shape, -LARGEST), np.full(centres.shape, LARGEST)
         are_unlike = (is_member & (own != own[is_member.argmax(axis=1), None])).any(axis=1)
         for at in np.flatnonzero(~are_unlike):
             members = points[is_member[at]]
-            lows[at], highs[at] = members.min(axis=0, initial=np.inf), members.max(axis=0, initial=-np.inf)
+            lows[at], highs[at] = members.min(axis=0, initial=LARGEST), members.max(axis=0, initial=-LARGEST)
         nearest = [(float(squared[at, row]), ids[row].as_py()) for at, row in enumerate(squared.argmin(axis=1))]
         costs = np.where(is_member, own, 0).sum(axis=1)
         return cls(is_member.sum(axis=1), costs, is_member.astype(float) @ points, lows, highs, nearest)
 
+    @classmethod
+    def from_row(cls, row: dict) -> "Tally":
+        matrices = (np.frombuffer(row[name]).reshape(len(row["counts"]), -1) for name in ("sums", "lows", "highs"))
+        nearest = [(point["squared"], point["id"]) for point in row["nearest"]]
+        return cls(np.array(row["counts"]), np.array(row["costs"]), *matrices, nearest)
+
+    def to_row(self) -> dict:
+        return vars(self) | {name: getattr(self, name).tobytes() for name in ("sums", "lows", "highs")}
+
     def __add__(self, other: "Tally") -> "Tally":
         return Tally(
             self.counts + other.counts,
@@ -102,8 +113,8 @@ class Tally:
         )
 
     def means(self) -> np.ndarray:
-        """Clipped to the bounds, so that the mean of equal points is exactly that point and leaves no weight."""
-        return np.clip(self.sums / np.maximum(self.counts, 1)[:, None], self.lows, self.highs)
+        """Clipped to the bounds: the mean of equal points is exactly that point, and an overflow stays finite."""
+        return np.fmin(np.fmax(self.sums / np.maximum(self.counts, 1)[:, None], self.lows), self.highs)
 
 
 @dataclass

@@ -9,7 +9,6 @@ A move takes one pass. A draw takes two: one weighs the parts, the next searches
 """
 
 import operator
-import pickle
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import chain, groupby, pairwise
@@ -19,10 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from vitrine.kernels.batches import compress_block, expand_block, group_starts, to_matrix, with_vectors
 from vitrine.kernels.lloyd import DONE, DRAW, KMeans, Model, Tally
-from vitrine.schemas import BINARY, DOUBLE, INT, record
+from vitrine.operators.ranking import with_range
+from vitrine.operators.staging import stage
+from vitrine.schemas import BINARY, DOUBLE, INT, LONG, VECTOR, record
+from vitrine.session import task_count
 from vitrine.sinks.commits import CommitLog
 
 # Numbers per block: two megabytes before compression.
@@ -34,10 +37,11 @@ HIT = record(part=INT, rest=DOUBLE, total=DOUBLE)
 
 
 def settle_in_passes(
-    points: DataFrame, models: DataFrame, settings: KMeans, parts: int, folder: str, passes_per_save: int
+    points: DataFrame, count: int, models: DataFrame, settings: KMeans, folder: str, passes_per_save: int
 ) -> DataFrame:
-    """Advance the models, or those saved in ``folder``, until all are done, and return them."""
-    blocks = cut_into_blocks(points, parts).persist()
+    """Advance the models of ``count`` points, or those saved in ``folder``, until all are done, and return them."""
+    parts = task_count(points.sparkSession, count)
+    blocks = cut_into_blocks(points, count, parts).persist()
     try:
         state = locate_models(models.select(F.struct("*").alias("model")), blocks)
         saved = CommitLog(points.sparkSession, folder, state.schema)
@@ -55,17 +59,15 @@ def settle_in_passes(
         blocks.unpersist()
 
 
-def cut_into_blocks(points: DataFrame, parts: int) -> DataFrame:
-    """Rows of ``part``, ``key``, ``first_id`` and ``block``, partitioned by part and sorted."""
-    schema = record(key=points.schema["key"].dataType, first_id=points.schema["id"].dataType, block=BINARY)
-    return (
-        points.repartitionByRange(parts, "key", "id")
-        .sortWithinPartitions("key", "id")
-        .mapInArrow(_cut, schema)
-        .withColumn("part", F.spark_partition_id())
-        .repartitionById(parts, "part")
-        .sortWithinPartitions(*BLOCK_ORDER)
-    )
+def cut_into_blocks(points: DataFrame, count: int, parts: int) -> DataFrame:
+    """The ``count`` points as rows of ``part``, ``key``, ``first_id`` and ``block``, partitioned by part and sorted.
+
+    The blocks are staged, so a lost executor costs a read of its blocks and not another sort of the points.
+    """
+    schema = record(part=INT, key=points.schema["key"].dataType, first_id=points.schema["id"].dataType, block=BINARY)
+    parted = with_range(points, "part", ["key", "id"], count, parts)
+    blocks = parted.repartitionById(parts, "part").sortWithinPartitions("key", "id").mapInArrow(_cut, schema)
+    return stage(blocks).repartitionById(parts, "part").sortWithinPartitions(*BLOCK_ORDER)
 
 
 def locate_models(models: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -87,18 +89,15 @@ def run_pass(state: DataFrame, blocks: DataFrame, settings: KMeans, parts: int)
         .groupBy("part", "key")
         .agg(F.expr("collect_list(state) AS states"))
     )
-    report = record(state=state.schema, part=INT, report=BINARY)
-    reports = (
+    report = _report_schema(state.schema, blocks.schema["key"].dataType, blocks.schema["first_id"].dataType)
+    return (
         blocks.join(visits.hint("shuffle_hash"), ["part", "key"])
         .sortWithinPartitions(*BLOCK_ORDER)
         .mapInArrow(partial(_report_on_part, schema=to_arrow_schema(report)), report)
+        .repartition("key", "run")
+        .sortWithinPartitions("key", "run", "part")
+        .mapInArrow(partial(_advance_all, settings=settings, schema=to_arrow_schema(state.schema)), state.schema)
     )
-    schema = to_arrow_schema(state.schema)
-
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pylist(_advance(batches, settings), schema)
-
-    return reports.groupBy("state.model.key", "state.model.run").applyInArrow(advance, state.schema)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,71 +109,82 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at in range(0, len(ids), size):
                 firsts.append(start + at)
                 blocks.append(compress_block(ids[at : at + size], points[at : at + size]))
-        first_rows = batch.select(["key", "id"]).take(firsts)
-        yield pa.record_batch([*first_rows.columns, pa.array(blocks)], ["key", "first_id", "block"])
+        first_rows = batch.select(["part", "key", "id"]).take(firsts)
+        yield pa.record_batch([*first_rows.columns, pa.array(blocks)], [*BLOCK_ORDER, "block"])
 
 
 class _Visit:
-    """One model's look at the blocks of one part. Its ``report`` is a tally, a weight or a drawn point."""
+    """One model's look at the blocks of one part: a tally for a move, or the weight and the hit point for a draw."""
 
     def __init__(self, state: dict):
         self.state = state
         self.model = Model.from_row(state["model"])
+        self.tally: Tally | None = None
         self.weight = 0.0
-        self.report = None
+        self.drawn: dict | None = None
 
     def look(self, ids: pa.Array, points: np.ndarray) -> None:
         if self.model.step != DRAW:
             tally = Tally.of(ids, points, self.model.centres())
-            self.report = vars(Tally(**self.report) + tally if self.report else tally)
+            self.tally = self.tally + tally if self.tally else tally
             return
         running = self.weight + self.model.running_weights(points)
         self.weight, hit = running[-1], self.state["hit"]
-        if hit is None:
-            self.report = self.weight
-        elif self.report is None and self.weight >= hit["rest"]:
+        if hit and not self.drawn and self.weight >= hit["rest"]:
             at = running.searchsorted(hit["rest"])
-            self.report = ids[at].as_py(), points[at]
+            self.drawn = {"id": ids[at].as_py(), "vector": points[at]}
+
+    def report(self, part: int) -> dict:
+        sender = {"key": self.model.key, "run": self.model.run, "part": part, "state": self.state}
+        return sender | {"tally": self.tally and self.tally.to_row(), "weight": self.weight, "drawn": self.drawn}
+
+
+def _report_schema(state: StructType, key: DataType, point_id: DataType) -> StructType:
+    nearest = ArrayType(record(squared=DOUBLE, id=point_id))
+    tally = record(counts=ArrayType(LONG), costs=VECTOR, sums=BINARY, lows=BINARY, highs=BINARY, nearest=nearest)
+    drawn = record(id=point_id, vector=VECTOR)
+    return record(key=key, run=INT, part=INT, state=state, tally=tally, weight=DOUBLE, drawn=drawn)
 
 
 def _report_on_part(batches: Iterator[pa.RecordBatch], *, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     reports = []
     rows = chain.from_iterable(batch.to_struct_array() for batch in batches)
-    for _, blocks in groupby(rows, key=lambda row: row["key"].as_py()):
+    for (part, _), blocks in groupby(rows, key=lambda row: (row["part"].as_py(), row["key"].as_py())):
         first = next(blocks)
         visits = [_Visit(state) for state in first["states"].as_py()]
-        active = [visit for visit in visits if visit.model.step != DONE]
-        for row in chain([first], blocks) if active else ():
-            block = expand_block(row["block"].as_buffer())
-            for visit in active:
-                visit.look(*block)
-        reports += [{"state": v.state, "part": first["part"].as_py(), "report": pickle.dumps(v.report)} for v in visits]
+        if active := [visit for visit in visits if visit.model.step != DONE]:
+            for row in chain([first], blocks):
+                block = expand_block(row["block"].as_buffer())
+                for visit in active:
+                    visit.look(*block)
+        reports += [visit.report(part) for visit in visits]
     yield pa.RecordBatch.from_pylist(reports, schema)
 
 
-def _advance(batches: Iterator[pa.RecordBatch], settings: KMeans) -> list[dict]:
-    """A model's next states, from the reports of its parts."""
-    first = next(batches)
-    state = first["state"][0].as_py()
+def _advance_all(batches: Iterator[pa.RecordBatch], *, settings: KMeans, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    by_model = groupby(chain.from_iterable(batch.to_pylist() for batch in batches), operator.itemgetter("key", "run"))
+    states = [state for _, reports in by_model for state in _advance(reports, settings)]
+    yield pa.RecordBatch.from_pylist(states, schema)
+
+
+def _advance(reports: Iterator[dict], settings: KMeans) -> list[dict]:
+    """A model's next states, from the reports of its parts in order."""
+    first = next(reports)
+    state, reports = first["state"], chain([first], reports)
     model, hit = Model.from_row(state["model"]), None
     if model.step == DONE:
         return [state]
-    reports = (
-        (part, pickle.loads(report))
-        for batch in chain([first], batches)
-        for part, report in zip(batch["part"].to_pylist(), batch["report"].to_pylist())
-    )
     if model.step != DRAW:
-        model.move(reduce(operator.add, (Tally(**tally) for _, tally in reports)), settings)
+        model.move(reduce(operator.add, (Tally.from_row(report["tally"]) for report in reports)), settings)
     elif state["hit"] is None:
-        hit = _find_hit(reports, model.factor(settings))
+        hit = _find_hit(map(operator.itemgetter("part", "weight"), reports), model.factor(settings))
     else:
-        model.place(*next(reports)[1], state["hit"]["total"], settings)
+        model.place(first["drawn"]["id"], np.array(first["drawn"]["vector"]), state["hit"]["total"], settings)
     return [state | {"model": result.to_row(), "hit": hit} for result in (model, *model.successors(settings))]
 
 
 def _find_hit(weighed_parts: Iterable[tuple[int, float]], factor: float) -> dict:
-    parts, weights = zip(*sorted(weighed_parts))
+    parts, weights = zip(*weighed_parts)
     running = np.cumsum(weights)
     target = factor * running[-1]
     at = running.searchsorted(target)

@@ -76,10 +76,10 @@ def salt(
     return _choose_shard(facts, spread_by), copies
 
 
-def spread(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] | None = None) -> DataFrame:
+def spread(rows: DataFrame, tasks: int, keys: Sequence[str], spread_by: Sequence[str] | None = None) -> DataFrame:
     """Repartition so that an ordinary key's rows share a task and a busy key's are split over several."""
     sharded = _choose_shard(_with_shard_count(rows, keys, _busy_keys(rows, keys)), spread_by)
-    return sharded.repartition(shuffle_partitions(rows.sparkSession), *keys, SHARD).drop(SHARD)
+    return sharded.repartition(tasks, *keys, SHARD).drop(SHARD)
 
 
 def _busy_keys(facts: DataFrame, keys: Sequence[str]) -> Measured:
@@ -99,5 +99,6 @@ def _with_shard_count(rows: DataFrame, keys: Sequence[str], busy: Measured) -> D
 
 
 def _choose_shard(rows: DataFrame, spread_by: Sequence[str] | None) -> DataFrame:
-    """The shard is a hash of the row, never a random number, so a retried task routes rows the same way."""
-    return rows.withColumn(SHARD, F.pmod(F.xxhash64(*(spread_by or rows.columns)), SHARD).cast("int"))
+    """Hash the row and its partition. That parts even exact copies, and a retried task routes them the same way."""
+    row_hash = F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns))
+    return rows.withColumn(SHARD, F.pmod(row_hash, SHARD).cast("int"))

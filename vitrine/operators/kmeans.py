@@ -2,7 +2,8 @@
 
 Groups are counted first. One that fits the per-task row limit is shuffled once and settled inside a
 task. A larger one is cut into blocks that are spread over the cluster, and each of its steps is a
-Spark pass (see ``blocks``). Both follow the same rules, so the limit does not change the result.
+Spark pass (see ``blocks``). Both follow the same rules, so the limit does not change the result,
+unless large groups are given a head start.
 """
 
 from collections.abc import Iterator
@@ -62,29 +63,28 @@ def fit(
     schema = _model_schema(points.schema["key"].dataType, points.schema["id"].dataType)
 
     is_large, is_wanted = F.col("count") > limit, F.col("slots").isNotNull()
+    is_whole, is_split = is_wanted & ~is_large, is_wanted & is_large
     groups, rows = CommitLog(spark, f"{progress_dir}/groups").write_and_count(
-        _count_groups(points, start.withColumnRenamed(key, "key") if start else None, settings.k),
+        _count_groups(points, start.withColumnRenamed(key, "key") if start else None, settings),
         0,
-        whole=F.sum(F.when(~is_large & is_wanted, F.col("count"))),
-        split=F.sum(F.when(is_large & is_wanted, F.col("count"))),
-        large=F.sum(F.when(is_large, F.col("count"))),
+        whole=F.sum(F.when(is_whole, F.col("count"))),
+        split=F.sum(F.when(is_split, F.col("count"))),
         total=F.sum("count"),
     )
 
     finished = CommitLog(spark, f"{progress_dir}/finished", schema)
     if rows["whole"] and not finished.find(WHOLE_GROUPS):
-        large_keys = groups.where(is_large).select("key")
-        own = lookup(points, large_keys, ["key"], "left_anti", spread_by=["id"]) if rows["large"] else points
-        models = _starting_models(groups.where(~is_large & is_wanted), settings, schema)
-        tasks = task_count(spark, rows["total"] - (rows["large"] or 0))
-        finished.write(_settle_in_tasks(own, models, settings, tasks), WHOLE_GROUPS)
+        others = groups.where(~is_whole).select("key")
+        own = points if rows["whole"] == rows["total"] else lookup(points, others, ["key"], "left_anti", ["id"])
+        models = _starting_models(groups.where(is_whole), settings, schema)
+        finished.write(_settle_in_tasks(own, models, settings, task_count(spark, rows["whole"])), WHOLE_GROUPS)
     if rows["split"] and not finished.find(SPLIT_GROUPS):
-        split = groups.where(is_large & is_wanted)
+        split = groups.where(is_split)
         own = points if rows["split"] == rows["total"] else restrict(points, split, ["key"])
         if settings.head_start:
             split = _fit_on_samples(points, split, settings, schema, task_count(spark, rows["split"] // 10))
-        models, parts = _starting_models(split, settings, schema), task_count(spark, rows["split"])
-        settled = settle_in_passes(own, models, settings, parts, f"{progress_dir}/passes", passes_per_save)
+        models = _starting_models(split, settings, schema)
+        settled = settle_in_passes(own, rows["split"], models, settings, f"{progress_dir}/passes", passes_per_save)
         finished.write(settled, SPLIT_GROUPS)
 
     results = finished.read()
@@ -104,9 +104,10 @@ def fit(
 def draw_centres(points: DataFrame, key: str, settings: KMeans, start: DataFrame | None = None) -> DataFrame:
     """Seeding only: fill each group's vacancies by weighted draws and move nothing.
 
-    Returns ``cluster_rows``; drawn centres have their point's ``seed_id`` and the draw's ``seed_weight``.
+    Returns the drawn centres as ``cluster_rows``, with their point's ``seed_id`` and the draw's ``seed_weight``.
     """
-    return cluster_rows(fit(points, key, replace(settings, max_iterations=0), start))
+    clusters = cluster_rows(fit(points, key, replace(settings, max_iterations=0), start))
+    return clusters.where(F.col("seed_id").isNotNull())
 
 
 def cluster_rows(models: DataFrame) -> DataFrame:
@@ -142,22 +143,22 @@ def _model_schema(key: DataType, point_id: DataType) -> StructType:
     return record(key=key, run=INT, step=STRING, clusters=clusters, previous=clusters, iterations=INT, draws=INT)
 
 
-def _count_groups(points: DataFrame, start: DataFrame | None, k: int) -> DataFrame:
-    """Each group's row ``count``, and its starting ``slots`` unless it is not to be clustered."""
+def _count_groups(points: DataFrame, start: DataFrame | None, settings: KMeans) -> DataFrame:
+    """Each group's row ``count``, and its starting ``slots`` if there is anything to do for it."""
     sizes = points.groupBy("key").count()
     if start is None:
         vacancy = "struct(n AS cluster_id, binary(null) AS centre)"
-        return sizes.withColumn("slots", F.expr(f"transform(sequence(1, {k}), n -> {vacancy})"))
-    slots = F.sort_array(F.collect_list(F.struct("cluster_id", "centre")))
-    return sizes.join(start.groupBy("key").agg(slots.alias("slots")).hint("merge"), "key", "left")
+        return sizes.withColumn("slots", F.expr(f"transform(sequence(1, {settings.k}), n -> {vacancy})"))
+    slots = start.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("cluster_id", "centre"))).alias("slots"))
+    if not settings.max_iterations:
+        slots = slots.where("exists(slots, slot -> slot.centre IS NULL)")
+    return sizes.join(slots.hint("merge"), "key", "left")
 
 
 def _starting_models(groups: DataFrame, settings: KMeans, schema: StructType) -> DataFrame:
-    step = (
-        F.when(F.expr("exists(slots, slot -> slot.centre IS NOT NULL)") & (settings.max_iterations > 0), MOVE)
-        .when(F.expr("exists(slots, slot -> slot.centre IS NULL)"), DRAW)
-        .otherwise(DONE)
-    )
+    """A model for each group and run. Given centres move first; their vacancies are then refilled like emptied ones."""
+    has_centres = F.expr("exists(slots, slot -> slot.centre IS NOT NULL)")
+    step = F.when(has_centres & (settings.max_iterations > 0), MOVE).otherwise(DRAW)
     unscored = "transform(slots, slot -> struct(slot.cluster_id, slot.centre, 0, null, null, null, null, null))"
     clusters = schema["clusters"].dataType
     return groups.select(
@@ -171,7 +172,9 @@ def _starting_models(groups: DataFrame, settings: KMeans, schema: StructType) ->
     )
 
 
-def _fit_on_samples(points: DataFrame, groups: DataFrame, settings: KMeans, schema: StructType, tasks: int) -> DataFrame:
+def _fit_on_samples(
+    points: DataFrame, groups: DataFrame, settings: KMeans, schema: StructType, tasks: int
+) -> DataFrame:
     """The groups with their slots filled by centres that have settled on a sample. What it lacks stays vacant."""
     size = min(HEAD_START_ROWS, rows_per_task(points.sparkSession) // 2)
     sized = lookup(points, groups.select("key", "count"), ["key"], spread_by=["id"])
@@ -197,8 +200,12 @@ def _settle_in_tasks(points: DataFrame, models: DataFrame, settings: KMeans, tas
 
 def _settle_groups(batches: Iterator[pa.RecordBatch], *, settings: KMeans, schema: pa.Schema):
     finished = []
-    for runs in key_groups(batches, ["key"]):
-        group = pa.Table.from_batches(runs)
+    for slices in key_groups(batches, ["key"]):
+        first = next(slices)
+        # A key that has appeared since the groups were counted has no model, and no known size.
+        if not first["id"].null_count:
+            continue
+        group = pa.Table.from_batches([first, *slices])
         models = map(Model.from_row, group["model"][: group["id"].null_count].to_pylist())
         points = group.select(["id", "vector"]).filter(group["vector"].is_valid())
         if len(points):

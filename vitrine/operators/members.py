@@ -14,7 +14,7 @@ from vitrine.functions.vectors import squared_distance
 from vitrine.operators.nearest import assign
 from vitrine.operators.ranking import first_per_key, running_min
 
-BY_CLUSTER = ["keyword", "batch_version", "cluster_index"]
+STATE_KEY = ["keyword", "batch_version", "cluster_index"]
 CANDIDATE = ["squared_distance", "emitted_at", "id"]
 
 
@@ -27,14 +27,14 @@ def label_events(events: DataFrame, state: DataFrame) -> DataFrame:
 
 def take_nearer_members(state: DataFrame, labelled: DataFrame) -> DataFrame:
     """The state after each cluster's best labelled event has been offered to it."""
-    best = first_per_key(labelled, BY_CLUSTER, CANDIDATE)
+    best = first_per_key(labelled, STATE_KEY, CANDIDATE)
     holder = F.struct(
         squared_distance("member", "centre").alias("squared_distance"),
         F.col("member_emitted_at").alias("emitted_at"),
         F.col("member_id").alias("id"),
     )
     wins = F.col("id").isNotNull() & (F.isnull("member") | (F.struct(*CANDIDATE) < holder))
-    offered = state.join(best, BY_CLUSTER, "left").withColumn("_wins", wins)
+    offered = state.join(best, STATE_KEY, "left").withColumn("_wins", wins)
     taken = {"member_id": F.col("id"), "member": pack("vector"), "member_emitted_at": F.col("emitted_at")}
     columns = {name: F.when(F.col("_wins"), new).otherwise(F.col(name)) for name, new in taken.items()}
     return offered.withColumns(columns).select(state.columns)
@@ -53,7 +53,7 @@ def with_member_distance(state: DataFrame) -> DataFrame:
 def as_candidates(state: DataFrame) -> DataFrame:
     """The state's members in the form of labelled events."""
     return state.where(F.col("member").isNotNull()).select(
-        *BY_CLUSTER,
+        *STATE_KEY,
         squared_distance("member", "centre").alias("squared_distance"),
         F.col("member_emitted_at").alias("emitted_at"),
         F.col("member_id").alias("id"),
@@ -65,7 +65,7 @@ def successive_members(candidates: DataFrame) -> DataFrame:
 
     One that fails this fails it for good, so the result can stand in for all candidates seen so far.
     """
-    candidates = candidates.select(*BY_CLUSTER, *CANDIDATE).distinct()
-    ranked = running_min(candidates, BY_CLUSTER, ["emitted_at", "id"], F.struct(*CANDIDATE))
+    candidates = candidates.select(*STATE_KEY, *CANDIDATE).distinct()
+    ranked = running_min(candidates, STATE_KEY, ["emitted_at", "id"], F.struct(*CANDIDATE))
     nearer = ranked.where("before IS NULL OR squared_distance < before.squared_distance")
-    return nearer.select(*BY_CLUSTER, *CANDIDATE, F.col("before.id").alias("previous_id"))
+    return nearer.select(*STATE_KEY, *CANDIDATE, F.col("before.id").alias("previous_id"))

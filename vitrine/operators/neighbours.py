@@ -46,7 +46,8 @@ def nearest_neighbours(
         The query's ``id``, ``place`` from 1, the target's ``match_id`` and the true ``squared_distance``.
     """
     limit = min(CELL_ROWS, rows_per_task(queries.sparkSession))
-    queries, targets = (side.select(F.concat(F.lit("/"), key).alias("cell"), "id", "vector") for side in (queries, targets))
+    root = F.concat(F.lit("/"), key).alias("cell")
+    queries, targets = (side.select(root, "id", "vector") for side in (queries, targets))
     columns = ["id", "place", "match_id", "squared_distance"]
 
     large = _oversized(targets, limit)

@@ -80,7 +80,7 @@ def download(
         F.when(reason.isNull(), F.col("content")).alias("content"),
     )
     answered = lookup(photos, examine(responses), ["image_url"], "left")
-    return answered.withColumn("reason", F.when(F.col("reached"), F.col("reason")).otherwise("unreachable")).drop("reached")
+    return answered.withColumn("reason", F.expr("if(reached, reason, 'unreachable')")).drop("reached")
 
 
 def _is_photo(entry: Column) -> Column:

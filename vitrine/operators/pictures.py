@@ -45,8 +45,22 @@ def describe_stored(images: DataFrame, files: DataFrame, extractor: Extractor =
     return described.withColumn("reason", reason).drop("is_stored")
 
 
+def describe_decoded(pictures: DataFrame, extractor: Extractor = block_colour_histogram) -> DataFrame:
+    """Replace the ``image`` of Spark's image source by its packed descriptor ``vector``."""
+
+    def convert(images: list[dict]) -> list[bytes]:
+        return [np.asarray(extractor(_from_bgr(image)), PACKED).tobytes() for image in images]
+
+    return _map_content(pictures.withColumnRenamed("image", "content"), StructField("vector", BINARY), convert)
+
+
+def _from_bgr(image: dict) -> np.ndarray:
+    pixels = np.frombuffer(image["data"], np.uint8).reshape(1, image["height"], image["width"], -1)
+    return pixels.repeat(3, axis=3) if image["nChannels"] == 1 else pixels[..., 2::-1]
+
+
 def _map_content(
-    files: DataFrame, result: StructField, convert: Callable[[list[bytes]], list], keep_content: bool = False
+    files: DataFrame, result: StructField, convert: Callable[[list], list], keep_content: bool = False
 ) -> DataFrame:
     kept = (files if keep_content else files.drop("content")).schema
     names, field = kept.names, pa.field(result.name, to_arrow_type(result.dataType))

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.joins import lookup
 from vitrine.operators.staging import measure, stage
-from vitrine.session import rows_per_task
+from vitrine.session import rows_per_task, task_count
 
 Order = Sequence[Column | str]
 
 # Tasks that share the first cut of a sample, so that no single one hears from every partition.
 SAMPLE_FAN_IN = 256
+SAMPLES_PER_RANGE = 64
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
@@ -48,6 +49,26 @@ def sample_per_key(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataF
     return top_per_key(candidates, [key], order, size).drop("_share", "place")
 
 
+def with_range(rows: DataFrame, name: str, order: Sequence[str], count: int, ranges: int) -> DataFrame:
+    """Number the ``count`` rows by which of about equal ``ranges`` of the order they fall into, from 0.
+
+    Unlike ``repartitionByRange`` this samples only the ordering columns, and cuts alike in every run.
+    """
+    position = F.struct(*order)
+    fences = (
+        rows.where(lot(position) * count < SAMPLES_PER_RANGE * ranges)
+        .agg(F.sort_array(F.collect_list(position)).alias("sample"))
+        .selectExpr(f"transform(sequence(1L, {ranges}), n -> get(sample, int(n * size(sample) div {ranges})))")
+    )
+
+    def bisect(passed: Column, stride: Column) -> Column:
+        return F.when(F.get("_fences", passed + stride - 1) <= position, passed + stride).otherwise(passed)
+
+    strides = F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))])
+    fenced = rows.withColumn("_fences", fences.scalar())
+    return fenced.withColumn(name, F.aggregate(strides, F.lit(0), bisect)).drop("_fences")
+
+
 def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
     """Add the sums of ``value`` over a key's rows ``before`` and ``through`` this one, and ``overall``."""
     return _running(rows, keys, order, value, F.sum, operator.add)
@@ -80,12 +101,12 @@ def _running(
             name: aggregate(of).over(window.rowsBetween(Window.unboundedPreceding, end)) for name, end in ends.items()
         }
 
-    # Staging also keeps range partitioning, which reads its input twice, from computing it twice.
     measured = measure(rows)
     if measured.count <= rows_per_task(rows.sparkSession):
         return measured.rows.withColumns(frames(value, keys, order))
 
-    ranged = measured.rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranges = 4 * task_count(rows.sparkSession, measured.count)
+    ranged = with_range(measured.rows, "_range", [*keys, *order], measured.count, ranges)
     local = stage(ranged.withColumns(frames(value, [*keys, "_range"], order)).drop("overall"))
     across = frames("last", keys, ["_range"])
     carries = (

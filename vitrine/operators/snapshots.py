@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from vitrine.functions.codec import decode_descriptor
 from vitrine.operators.joins import fetch, lookup
 from vitrine.operators.ranking import highest_per_key
-from vitrine.operators.staging import measure
 
 BY_BATCH = ("keyword", "batch_version")
+DAY_MILLIS = 86_400_000
 
 
 def current_clusters(batches: DataFrame) -> DataFrame:
@@ -71,13 +71,19 @@ def due_keywords(batches: DataFrame, speed_rows: DataFrame) -> DataFrame:
 def with_batch_in_force(events: DataFrame, batches: DataFrame) -> DataFrame:
     """As-of join: add the highest ``batch_version`` of the event's keyword at or before ``emitted_at``, or null.
 
-    Each keyword's versions form one short list: those since the earliest event, and the last one before.
+    It is an equi-join on keyword and day, so an event meets only that day's versions and the last one before.
     """
-    events = measure(events, earliest=F.min(F.unix_millis("emitted_at")))
-    version = F.col("batch_version")
-    is_recent = version > (events.figures["earliest"] or 0)
-    versions = F.array_append(F.collect_set(F.when(is_recent, version)), F.max(F.when(~is_recent, version)))
-    timelines = batches.groupBy("keyword").agg(versions.alias("versions"))
+    events = events.withColumn("day", F.floor(F.unix_millis("emitted_at") / DAY_MILLIS))
+    starts = batches.select(*BY_BATCH, F.floor(F.col("batch_version") / DAY_MILLIS).alias("day"))
+    earlier_days = Window.partitionBy("keyword").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    calendar = (
+        starts.unionByName(events.selectExpr("keyword", "day", "true AS has_events"), allowMissingColumns=True)
+        .distinct()
+        .groupBy("keyword", "day")
+        .agg(F.collect_list("batch_version").alias("versions"), F.max("has_events").alias("has_events"))
+        .withColumn("versions", F.array_append("versions", F.max(F.array_max("versions")).over(earlier_days)))
+        .where("has_events")
+    )
     in_force = F.array_max(F.filter("versions", lambda start: start <= F.unix_millis("emitted_at")))
-    dated = lookup(events.rows, timelines, ["keyword"], "left", spread_by=["id"])
-    return dated.withColumn("batch_version", in_force).drop("versions")
+    dated = lookup(events, calendar.drop("has_events"), ["keyword", "day"], "left", spread_by=["id"])
+    return dated.withColumn("batch_version", in_force).drop("day", "versions")

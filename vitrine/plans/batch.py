@@ -15,8 +15,9 @@ from vitrine.operators.nearest import assign
 from vitrine.operators.pictures import Extractor, describe
 from vitrine.operators.points import check_images, image_points
 from vitrine.operators.snapshots import current_centres
-from vitrine.operators.staging import measure, stage
-from vitrine.sinks.image_table import overlay, stamp_cells, stamp_images, unstamp
+from vitrine.operators.staging import stage
+from vitrine.session import together
+from vitrine.sinks.image_table import effects, overlay, stamp_cells, stamp_images
 from vitrine.sinks.store import Store
 from vitrine.sources.tables import Source, read_table
 
@@ -40,8 +41,10 @@ def batch_cluster_images(
     """
     store, images = Store(spark, out_dir), read_table(spark, source, "images")
     faulty = check_images(images.where(F.col("features").isNotNull())).where(F.col("reason").isNotNull())
-    store.set_aside("images", faulty.drop("packed"))
-    clusters = run_batch(image_points(images), store, KMeans(k=k, seed=seed), with_assignments=True)
+    clusters, _ = together(
+        lambda: run_batch(image_points(images), store, KMeans(k=k, seed=seed), with_assignments=True),
+        lambda: store.set_aside("images", faulty.drop("packed")),
+    )
     return clusters.select("keyword", "cluster_id", "cluster_center", "nearest_point", "cardinality", "image_count")
 
 
@@ -69,12 +72,10 @@ def recluster_changed_keywords(
 ) -> DataFrame:
     """Apply the pending cells, then cluster again only the keywords that gained, lost or changed an image."""
     store, images = Store(spark, out_dir), read_table(spark, source, "images")
-    writes = measure(stamp_cells(read_table(spark, source, "image_cells")))
-    store.images.upsert_merged(overlay(stamp_images(images), writes.rows))
+    writes = stage(stamp_cells(read_table(spark, source, "image_cells")))
+    store.images.upsert_merged(overlay(stamp_images(images), writes))
 
-    # Only rows that a cell touches can differ, so only those are compared.
-    touched = unstamp(overlay(stamp_images(restrict(images, writes, ["id"])), writes.rows))
-    altered = touched.where("NOT (keyword <=> before.keyword AND features <=> before.features)")
+    altered = effects(images, writes).where("NOT (keyword <=> before.keyword AND features <=> before.features)")
     usable_under = [
         F.when(decode_descriptor(f"{row}features").isNotNull(), F.col(f"{row}keyword")) for row in ("before.", "")
     ]

@@ -8,12 +8,13 @@ from vitrine.functions.vectors import divide
 from vitrine.kernels.block_colours import block_colour_histogram
 from vitrine.kernels.edge_colours import edge_colour_histogram
 from vitrine.operators.nearest import assign
-from vitrine.operators.pictures import Extractor, describe, describe_stored, with_shape
+from vitrine.operators.pictures import Extractor, describe, describe_decoded, describe_stored, with_shape
 from vitrine.operators.points import check_images, embedding_points, image_points
 from vitrine.operators.staging import stage, with_column_once
 from vitrine.operators.vector_sums import sum_vectors
+from vitrine.session import together
 from vitrine.sinks.store import Store
-from vitrine.sources.files import read_picture_folder
+from vitrine.sources.files import read_decoded_pictures, read_picture_folder
 from vitrine.sources.tables import Source, read_table
 
 __all__ = [
@@ -59,6 +60,12 @@ def extract_edge_colour_descriptors(spark: SparkSession, source: Source, out_dir
     return extract_colour_descriptors(spark, source, out_dir, edge_colour_histogram)
 
 
+def describe_picture_folder(spark: SparkSession, path: str, extractor: Extractor = block_colour_histogram) -> DataFrame:
+    """Describe a folder of pictures in any format that Spark's image source decodes, JPEG included."""
+    described = describe_decoded(read_decoded_pictures(spark, path), extractor)
+    return described.select("file_path", unpack("vector").alias("features"))
+
+
 def backfill_missing_features(
     spark: SparkSession, source: Source, out_dir: str | None = None, extractor: Extractor = block_colour_histogram
 ) -> DataFrame:
@@ -88,7 +95,9 @@ def import_feature_vectors(spark: SparkSession, source: Source, out_dir: str | N
     columns = ["id", "keyword", "outcome", "dimension"]
     accepted = checked.where(F.isnull("reason")).select(*columns, unpack("packed").alias("features"))
     refused = checked.where(F.col("reason").isNotNull()).select(*columns, F.col("features").alias("encoded"))
-    typed, quarantined = store.publish("features", accepted), store.set_aside("features", refused)
+    typed, quarantined = together(
+        lambda: store.publish("features", accepted), lambda: store.set_aside("features", refused)
+    )
     return typed.unionByName(quarantined.drop("encoded"), allowMissingColumns=True)
 
 

@@ -12,6 +12,7 @@ from vitrine.operators.nearest import assign
 from vitrine.operators.points import image_points, line_points
 from vitrine.operators.ranking import running_sum
 from vitrine.operators.staging import stage
+from vitrine.session import together
 from vitrine.sinks.store import Store
 from vitrine.sources.files import read_point_folder
 from vitrine.sources.tables import Source, read_table
@@ -80,9 +81,8 @@ def seed_and_allocate_point_files(
     points = _parse_points(read_table(spark, source, "point_lines"), store)
     seeds = kmeans.draw_centres(points, "file_name", KMeans(k=k, factors=factors))
     chosen = seeds.selectExpr("file_name", "seed_id AS id", "true AS is_centre")
-    tagged = lookup(_write_tagged(points, seeds, store), chosen, ["file_name", "id"], "left")
-    _write_centres(seeds, store)
-    return _with_xy(tagged, "vector").selectExpr(
+    tagged, _ = together(lambda: _write_tagged(points, seeds, store), lambda: _write_centres(seeds, store))
+    return _with_xy(lookup(tagged, chosen, ["file_name", "id"], "left"), "vector").selectExpr(
         "file_name", "id AS line_no", "x", "y", "cluster_index", "is_centre IS NOT NULL AS is_centre"
     )
 
@@ -101,7 +101,7 @@ def repair_centroid_files(
     slots = centroid_lines.select("file_name").distinct().selectExpr("*", f"explode(sequence(1, {k})) AS cluster_id")
     start = slots.join(kept, ["file_name", "cluster_id"], "left")
     points = line_points(read_table(spark, source, "point_lines"))
-    drawn = kmeans.draw_centres(points, "file_name", KMeans(factors=(factor,)), start).where("seed_id IS NOT NULL")
+    drawn = kmeans.draw_centres(points, "file_name", KMeans(factors=(factor,)), start)
 
     columns = ["file_name", "cluster_id", "centre"]
     mended = kept.select(columns).unionByName(drawn.select(*columns, "seed_id"), allowMissingColumns=True)
@@ -137,10 +137,11 @@ def export_keyword_point_files(spark: SparkSession, source: Source, out_dir: str
 
 def _cluster_lines(lines: DataFrame, store: Store, settings: KMeans, dimension: int = 2, **fitting) -> DataFrame:
     points = _parse_points(lines, store, dimension)
-    progress_dir = store.progress_dir(store.point_files("centres").lines, settings)
+    progress_dir = store.progress_dir(store.log("cluster_sizes"), settings)
     clusters = kmeans.cluster_rows(kmeans.fit(points, "file_name", settings, progress_dir=progress_dir, **fitting))
-    _write_tagged(points, clusters, store)
-    return _write_centres(clusters, store)
+    _, centres = together(lambda: _write_tagged(points, clusters, store), lambda: _write_centres(clusters, store))
+    sizes = centres.select("file_name", "cluster_id", "cluster_index", "point", "cardinality", "point_count")
+    return store.publish("cluster_sizes", sizes)
 
 
 def _parse_points(lines: DataFrame, store: Store, dimension: int = 2) -> DataFrame:

@@ -142,7 +142,8 @@ def repair_empty_clusters(spark: SparkSession, source: Source, k: int = 3, facto
     """Keep the centres that have images, and draw an image for each id of 1..k that is then lacking."""
     points, centres = read_points_and_centres(spark, source)
     kept = stage(centres.join(_occupied(points, centres), BY_CLUSTER, "left_semi"))
-    repaired = kmeans.draw_centres(points, "keyword", KMeans(factors=(factor,)), kmeans.fill_up(kept, "keyword", k))
+    drawn = kmeans.draw_centres(points, "keyword", KMeans(factors=(factor,)), kmeans.fill_up(kept, "keyword", k))
+    repaired = kept.unionByName(drawn, allowMissingColumns=True)
     return repaired.select(*BY_CLUSTER, unpack("centre").alias("cluster_center"), "seed_id")
 
 
@@ -150,8 +151,8 @@ def _occupied(points: DataFrame, centres: DataFrame) -> DataFrame:
     return assign(points, centres).select(BY_CLUSTER).distinct()
 
 
-def _drawn(clusters: DataFrame) -> DataFrame:
-    return clusters.where(F.col("seed_id").isNotNull()).select(
+def _drawn(seeds: DataFrame) -> DataFrame:
+    return seeds.select(
         *BY_CLUSTER,
         F.col("seed_id").alias("id"),
         unpack("centre").alias("cluster_center"),

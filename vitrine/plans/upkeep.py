@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from vitrine.functions.codec import unpack, unpack_each
 from vitrine.operators.joins import lookup
 from vitrine.operators.snapshots import BY_BATCH, current_clusters, due_keywords, with_representative
-from vitrine.sinks.image_table import COLUMNS, data_cells, stamp_cells
+from vitrine.operators.staging import measure, stage
+from vitrine.session import together
+from vitrine.sinks.image_table import COLUMNS, data_cells, effects, stamp_cells
 from vitrine.sinks.store import Store
 from vitrine.sources.tables import Source, read_table
 
@@ -32,11 +34,17 @@ def latest_image_cells(spark: SparkSession, source: Source) -> DataFrame:
 
 def merge_image_cells(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Merge pending cells into the store's copy of the image table, and tell what each row underwent."""
-    table = Store(spark, out_dir).images
-    table.start_from(read_table(spark, source, "images"))
-    table.upsert_merged(stamp_cells(read_table(spark, source, "image_cells")))
+    table, images = Store(spark, out_dir).images, read_table(spark, source, "images")
+    writes = stage(stamp_cells(read_table(spark, source, "image_cells")))
     action = F.when(F.isnull("before"), "inserted").when(F.col("before") != F.struct(*COLUMNS), "updated")
-    return table.read_with_before().select("id", *COLUMNS, "updated_at", action.otherwise("unchanged").alias("action"))
+
+    def merge() -> DataFrame:
+        table.start_from(images)
+        table.upsert_merged(writes)
+        return table.read()
+
+    merged, changes = together(merge, lambda: measure(effects(images, writes).select("id", action.alias("action"))))
+    return lookup(merged, changes, ["id"], "left", spread_by=["id"]).fillna({"action": "unchanged"})
 
 
 def upsert_speed_table(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:

@@ -3,8 +3,10 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.vitrine.broadcastBytes"
@@ -14,6 +16,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,7 +48,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession, rows: int) -> int:
     """Partitions for compute-heavy work on ``rows`` rows: all cores, and more once tasks grow large."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / 200_000))
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(cores, math.ceil(rows / 200_000)), max(8 * cores, shuffle_partitions(spark)))
+
+
+def together(*actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time. Returns their results once all have ended."""
+    inherit = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inherit(action)) for action in actions]
+    return [action.result() for action in started]
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -6,11 +6,10 @@ holds on object stores.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine.folders import matching, touch
@@ -20,7 +19,10 @@ SUPERSEDED = "_SUPERSEDED"
 
 
 class Commit(NamedTuple):
+    """A folder ``<number>-<level>-<unique suffix>``. The level counts the compactions behind it."""
+
     number: int
+    level: int
     path: str
 
 
@@ -34,7 +36,7 @@ class CommitLog:
 
     def commits(self) -> list[Commit]:
         """The commits that hold the data, oldest first."""
-        superseded = self.superseded()
+        superseded = set(self.superseded())
         return [commit for commit in self._marked(FINISHED) if commit not in superseded]
 
     def superseded(self) -> list[Commit]:
@@ -48,23 +50,20 @@ class CommitLog:
         return max((commit.number + 1 for commit in self._marked(FINISHED)), default=0)
 
     def save(self, writer: DataFrameWriter, number: int | None = None) -> str:
-        """Run a writer as a commit and return its folder. A number that is already taken is not written
-        again, which makes a replayed micro-batch or a resumed step a no-op."""
+        """Run a writer as a commit and return its folder.
+
+        A number that is taken is not written again, so a replayed micro-batch or a resumed step is a no-op.
+        """
         if number is None:
-            number = self.next_number()
-        elif done := self.find(number):
-            return done.path
-        path = f"{self.path}/{number:08}-{uuid.uuid4().hex[:12]}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-        return path
+            return self._save(writer, self.next_number(), 0)
+        done = self.find(number)
+        return done.path if done else self._save(writer, number, 0)
 
     def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Commit rows as Parquet and return them as stored."""
         return self.spark.read.schema(rows.schema).parquet(self.save(rows.write.format("parquet"), number))
 
-    def write_and_count(
-        self, rows: DataFrame, number: int | None = None, **figures: Column
-    ) -> tuple[DataFrame, dict]:
+    def write_and_count(self, rows: DataFrame, number: int | None = None, **figures: Column) -> tuple[DataFrame, dict]:
         """``write`` that also returns the given aggregates of the rows, taken during the same pass."""
         aggregates = [figure.alias(name) for name, figure in figures.items()]
         if number is not None and self.find(number):
@@ -73,75 +72,33 @@ class CommitLog:
         observation = Observation()
         return self.write(rows.observe(observation, *aggregates), number), observation.get
 
+    def replace(self, commits: Sequence[Commit], rows: DataFrame) -> None:
+        """Commit rows that stand for the given commits, and then mark those as superseded."""
+        self._save(rows.write.format("parquet"), commits[-1].number, 1 + max(commit.level for commit in commits))
+        for commit in commits:
+            touch(self.spark, f"{commit.path}/{SUPERSEDED}")
+
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given commits, or of all. Reading none needs the log's schema."""
         paths = [commit.path for commit in (self.commits() if commits is None else commits)]
         if self.schema is None:
             return self.spark.read.parquet(*paths)
-        if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(1).select(nulls).where(F.lit(False))
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def read_before(self, number: int) -> DataFrame:
-        return self.read([commit for commit in self.commits() if commit.number < number])
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        # The optimiser removes joins with a frame that it knows to be empty.
+        return rows if paths else rows.where("false")
 
     def read_latest(self) -> DataFrame:
         return self.read(self.commits()[-1:])
 
-    def supersede(self, commits: Sequence[Commit]) -> None:
-        for commit in commits:
-            touch(self.spark, f"{commit.path}/{SUPERSEDED}")
+    def _save(self, writer: DataFrameWriter, number: int, level: int) -> str:
+        path = f"{self.path}/{number:08}-{level}-{uuid.uuid4().hex[:12]}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        return path
 
     def _marked(self, marker: str, folders: str = "*") -> list[Commit]:
-        paths = [found.rpartition("/")[0] for found in matching(self.spark, f"{self.path}/{folders}/{marker}")]
-        return sorted(Commit(int(path.rpartition("/")[2].partition("-")[0]), path) for path in paths)
-
-
-class UpsertTable:
-    """A keyed table whose upserts cost only their own rows: they are appended, and merged when read.
-
-    ``merge`` reduces any rows to the current ones. It must give the same result in any order and
-    when rows repeat; replays, concurrent writers and a stopped compaction are then harmless.
-    With ``compact_after`` the table compacts itself whenever it holds that many commits.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        merge: Callable[[DataFrame], DataFrame],
-        compact_after: int | None = 32,
-    ):
-        self.log = CommitLog(spark, path, schema)
-        self.merge = merge
-        self.compact_after = compact_after
-
-    def is_empty(self) -> bool:
-        return not self.log.commits()
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Apply all the rows, or none if the write is stopped."""
-        self.upsert_merged(self.merge(rows.to(self.log.schema)))
-
-    def upsert_merged(self, rows: DataFrame) -> None:
-        """``upsert`` without a shuffle, for rows that ``merge`` would leave as they are."""
-        self.log.save(rows.to(self.log.schema).write.format("parquet"))
-        if self.compact_after and len(self.log.commits()) >= self.compact_after:
-            self.compact()
-
-    def merged(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        commits = self.log.commits() if commits is None else commits
-        rows = self.log.read(commits)
-        return self.merge(rows) if len(commits) > 1 else rows
-
-    def read(self) -> DataFrame:
-        return self.merged()
-
-    def compact(self) -> None:
-        """Rewrite the table as one commit, which is then read without a shuffle."""
-        commits = self.log.commits()
-        if len(commits) > 1:
-            self.log.save(self.merged(commits).write.format("parquet"))
-            self.log.supersede(commits)
+        commits = []
+        for found in matching(self.spark, f"{self.path}/{folders}/{marker}"):
+            path = found.removesuffix(f"/{marker}")
+            number, level, _ = path.rpartition("/")[2].split("-")
+            commits.append(Commit(int(number), int(level), path))
+        return sorted(commits)

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from vitrine.operators.joins import lookup, restrict
+from vitrine.operators.staging import measure
 from vitrine.schemas import STRING, TABLES, TIMESTAMP, record
-from vitrine.sinks.commits import UpsertTable
+from vitrine.sinks.upserts import UpsertTable
 
 DATA_FAMILY = "data"
 COLUMNS = ("keyword", "image_path", "features")
@@ -74,11 +76,14 @@ def unstamp(stamped: DataFrame) -> DataFrame:
     return stamped.withColumns({name: F.col(f"{name}.value") for name in COLUMNS})
 
 
-class ImageTable(UpsertTable):
-    """Too large to rewrite in passing, so it is compacted only on request."""
+def effects(images: DataFrame, writes: DataFrame) -> DataFrame:
+    """The plain rows that stamped writes leave of those they touch, each with what it held ``before``."""
+    return unstamp(overlay(stamp_images(restrict(images, writes, ["id"])), writes))
+
 
+class ImageTable(UpsertTable):
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, STAMPED, newest_stamps, compact_after=None)
+        super().__init__(spark, path, STAMPED, newest_stamps)
 
     def start_from(self, images: DataFrame) -> None:
         """Fill the table with a copy of an existing one, unless it holds rows already."""
@@ -90,9 +95,14 @@ class ImageTable(UpsertTable):
         self.upsert_merged(stamp_rows(rows, at))
 
     def read(self) -> DataFrame:
-        return self.read_with_before().select(TABLES["images"].names)
-
-    def read_with_before(self) -> DataFrame:
-        """The rows, each with what it held ``before``: when the table was filled or last compacted."""
+        """The plain rows. The oldest commit holds most of them, and is not shuffled while later writes are few."""
         commits = self.log.commits()
-        return unstamp(overlay(self.merged(commits[:1]), self.merged(commits[1:])))
+        rows = self.log.read(commits[:1])
+        if later := commits[1:]:
+            touched = measure(self.log.read(later).select("id").distinct())
+            if touched.broadcastable:
+                merged = overlay(restrict(rows, touched, ["id"]), self.merged(later))
+                rows = lookup(rows, touched, ["id"], "left_anti").unionByName(merged.drop("before"))
+            else:
+                rows = overlay(rows, self.merged(later))
+        return unstamp(rows).select(TABLES["images"].names)

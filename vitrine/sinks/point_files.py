@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.joins import lookup, spread
 from vitrine.schemas import STRING, record
+from vitrine.session import rows_per_task, task_count
 from vitrine.sinks.commits import CommitLog
 
 # The sets are spread over this many folders, which keeps each short and lets one task list it.
@@ -28,9 +29,12 @@ class PointFiles:
     def write(self, rows: DataFrame, name: str, line: Column, order: str) -> None:
         """Write the non-null lines under their name. A very large set gets several files, each in order."""
         number = self.names.next_number()
-        self.names.write(rows.select(F.col(name).alias("name")).distinct().withColumn("set", _folder("name")), number)
+        names = rows.groupBy(F.col(name).alias("name")).count().withColumn("set", _folder("name"))
+        _, sizes = self.names.write_and_count(names, number, largest=F.max("count"), total=F.sum("count"))
+        tasks = task_count(self.spark, sizes["total"] or 0)
+        is_skewed = (sizes["largest"] or 0) > rows_per_task(self.spark)
         lines = (
-            spread(rows, [name], [order])
+            (spread(rows, tasks, [name], [order]) if is_skewed else rows.repartition(tasks, name))
             .select(_folder(name).alias("set"), order, F.explode(F.array(line)).alias("value"))
             .where(F.col("value").isNotNull())
             .withColumn("shelf", F.pmod(F.hash("set"), F.lit(SHELVES)))

@@ -10,7 +10,7 @@ from vitrine.operators.ranking import first_per_key
 from vitrine.operators.snapshots import BY_BATCH, due_keywords, snapshot_state
 from vitrine.operators.staging import Measured, measure
 from vitrine.schemas import TABLES, TIMESTAMP
-from vitrine.sinks.commits import UpsertTable
+from vitrine.sinks.upserts import UpsertTable
 
 KEY = ["keyword", "cluster_index"]
 SPEED_ROWS = StructType([*TABLES["speed_writes"], StructField("member_emitted_at", TIMESTAMP)])
@@ -35,11 +35,11 @@ class SpeedTable(UpsertTable):
         super().__init__(spark, path, SPEED_ROWS, latest_speed_rows)
 
     def read(self) -> DataFrame:
-        return self.merged().where(F.col("cluster_centroid").isNotNull())
+        return super().read().where(F.col("cluster_centroid").isNotNull())
 
     def state(self, keywords: DataFrame | Measured | None = None) -> DataFrame:
         """The decoded rows of the given keywords, or of all."""
-        rows = self.merged() if keywords is None else self._rows_of(keywords)
+        rows = self.read() if keywords is None else self.read_matching(keywords, ["keyword"])
         return decode_state(rows.where(F.col("cluster_centroid").isNotNull()))
 
     def write_state(self, state: DataFrame) -> None:
@@ -54,7 +54,7 @@ class SpeedTable(UpsertTable):
 
     def replace_keywords(self, state: DataFrame) -> None:
         """Replace all rows of the state's keywords in one commit, which also removes their surplus indexes."""
-        earlier = self.log.read() if self.is_empty() else self._rows_of(state)
+        earlier = self.read_matching(state, ["keyword"])
         self.write_state(state.join(earlier.select(*KEY, "written_at"), KEY, "full"))
 
     def load_due_batches(self, batches: DataFrame, images: DataFrame) -> Measured:
@@ -63,6 +63,3 @@ class SpeedTable(UpsertTable):
         if due.count:
             self.replace_keywords(snapshot_state(restrict(batches, due, BY_BATCH), images))
         return due
-
-    def _rows_of(self, keywords: DataFrame | Measured) -> DataFrame:
-        return self.merge(restrict(self.log.read(), keywords, ["keyword"]))

@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from vitrine.operators.ranking import first_per_key
 from vitrine.schemas import TABLES
 from vitrine.session import new_folder
 from vitrine.sinks.cluster_table import ClusterTable
-from vitrine.sinks.commits import CommitLog, UpsertTable
+from vitrine.sinks.commits import CommitLog
 from vitrine.sinks.image_table import ImageTable
 from vitrine.sinks.point_files import PointFiles
 from vitrine.sinks.speed_table import SpeedTable
+from vitrine.sinks.upserts import StreamTable, UpsertTable
 from vitrine.sources.tables import Location
 
 logger = logging.getLogger(__name__)
@@ -27,7 +29,7 @@ class Store:
         self.spark = spark
         self.root = root or new_folder(spark)
         self.images = ImageTable(spark, self.path("images"))
-        self.files = UpsertTable(spark, self.path("image_files"), TABLES["image_files"], _latest_files, None)
+        self.files = UpsertTable(spark, self.path("image_files"), TABLES["image_files"], _latest_files)
         self.clusters = ClusterTable(spark, self.path("clusters"))
         self.speed = SpeedTable(spark, self.path("speed"))
 
@@ -47,6 +49,11 @@ class Store:
     def log(self, name: str, schema: StructType | None = None) -> CommitLog:
         return CommitLog(self.spark, self.path(name), schema)
 
+    def stream_table(
+        self, name: str, schema: StructType, keys: Sequence[str], replace_by: Sequence[str] = ()
+    ) -> StreamTable:
+        return StreamTable(self.spark, self.path(name), schema, keys, replace_by)
+
     def point_files(self, name: str) -> PointFiles:
         return PointFiles(self.spark, self.path(name))
 

@@ -15,10 +15,9 @@ def read_point_folder(spark: SparkSession, path: str) -> DataFrame:
     A large file is read in splits. Lines are numbered within their split and then moved up by the
     line counts of the splits before it, so no task sees a whole file.
     """
-    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     lines = stage(
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            _relative(spark, file_path, path).alias("file_name"),
+            _relative(spark, path).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
@@ -35,17 +34,27 @@ def read_point_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_picture_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path``, ``modified_at`` and ``content`` of all files under a folder that stands for ``/images``."""
+    """The ``file_path``, ``modified_at`` and ``content`` of the files under a folder that stands for ``/images``.
+
+    Spark's file sources pass over empty files, and over names that begin with '.' or '_'.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select(
-        F.concat(F.lit(IMAGE_ROOT), _relative(spark, F.col("path"), path)).alias("file_path"),
+        F.concat(F.lit(IMAGE_ROOT), _relative(spark, path)).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         "content",
     )
 
 
-def _relative(spark: SparkSession, file_path: Column, folder: str) -> Column:
-    """The path below the folder, or just the file's name if ``folder`` is the file itself."""
+def read_decoded_pictures(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` and decoded ``image`` of the files that Spark can read: JPEG, GIF, BMP and PNG."""
+    pictures = spark.read.format("image").options(dropInvalid=True, recursiveFileLookup=True).load(path)
+    return pictures.select(F.concat(F.lit(IMAGE_ROOT), _relative(spark, path)).alias("file_path"), "image")
+
+
+def _relative(spark: SparkSession, folder: str) -> Column:
+    """The path of a row's file below the folder, or just its name if ``folder`` is the file itself."""
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     prefix = qualified(spark, folder) + "/"
     below = F.when(file_path.startswith(prefix), F.substr(file_path, F.lit(len(prefix) + 1)))
     return below.when(file_path == prefix[:-1], F.substring_index(file_path, "/", -1)).otherwise(file_path)

@@ -64,6 +64,7 @@ def cold_start_gallery(
     store, pace = Store(spark, out_dir), Pace(files_per_batch)
     intake = Intake(source, store, downloader, extractor)
     run_stream("intake", pace.read(spark, source, "statuses"), intake, store, pace)
+    store.images.compact()
     clusters = run_batch(image_points(store.images.read()), store, KMeans(k=k, head_start=True))
     store.speed.load_due_batches(store.clusters.read(), store.images.read())
     sizes = clusters.selectExpr("keyword", "cluster_id - 1 AS cluster_index", "cardinality", "image_count")

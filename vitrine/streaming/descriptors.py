@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.codec import encode, pack, unpack
 from vitrine.kernels.block_colours import block_colour_histogram
-from vitrine.operators.joins import restrict
 from vitrine.operators.pictures import Extractor, describe_stored
 from vitrine.operators.points import feature_fault
-from vitrine.operators.ranking import first_per_key
-from vitrine.operators.staging import measure
 from vitrine.schemas import BINARY, STRING, TIMESTAMP, record
-from vitrine.sinks.commits import UpsertTable
+from vitrine.session import together
 from vitrine.sinks.image_table import latest_paths, stamp_cells, stamp_rows
 from vitrine.sinks.store import Store
 from vitrine.sources.tables import Source, read_table
@@ -34,20 +31,19 @@ def stream_describe_downloads(
     A cell no newer than the one already handled is passed over. Missing and broken files are set aside.
     """
     store = Store(spark, out_dir)
-    handled = UpsertTable(spark, store.path("descriptions"), DESCRIPTIONS, _newest_descriptions)
+    handled = store.stream_table("descriptions", DESCRIPTIONS, ["id"])
 
     def describe_batch(cells: DataFrame, batch_id: int) -> None:
         paths = latest_paths(cells)
-        if not handled.is_empty():
-            arrived = measure(paths)
-            known = restrict(handled.log.read().drop("vector"), arrived, ["id"])
-            is_stale = "new.id = old.id AND (new.written_at, new.image_path) <= (old.written_at, old.image_path)"
-            paths = arrived.rows.alias("new").join(known.alias("old"), F.expr(is_stale), "left_anti")
-        described = describe_stored(paths, read_table(spark, source, "image_files"), extractor)
-        store.set_aside("descriptions", described.select("id", "image_path", "reason").dropna(), batch_id)
+        known = handled.read_matching(paths, ["id"]).selectExpr("id", "struct(written_at, image_path) AS known")
+        newer = paths.join(known, "id", "left").where("known IS NULL OR known < struct(written_at, image_path)")
+        described = describe_stored(newer.drop("known"), read_table(spark, source, "image_files"), extractor)
         features = described.where(F.isnull("reason")).select("id", encode("vector").alias("features"))
-        store.images.set_columns(features, F.current_timestamp())
-        handled.upsert_merged(described)
+        together(
+            lambda: store.set_aside("descriptions", described.select("id", "image_path", "reason").dropna(), batch_id),
+            lambda: store.images.set_columns(features, F.current_timestamp()),
+        )
+        handled.revise(described, batch_id)
 
     run_stream("descriptions", pace.read(spark, source, "image_cells"), describe_batch, store, pace)
     pictures = handled.read().where(F.col("vector").isNotNull())
@@ -75,7 +71,3 @@ def stream_feature_writer(
     }
     run_streams(streams, store, pace)
     return store.images.read().drop("updated_at")
-
-
-def _newest_descriptions(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows, ["id"], [F.desc("written_at"), F.desc("image_path")])

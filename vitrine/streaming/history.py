@@ -1,17 +1,17 @@
-"""Streams that judge each event by the batch that was in force when the event was emitted."""
+"""Streams that match each event with the batch that was in force when the event was emitted."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.codec import pack
 from vitrine.operators.joins import lookup, restrict
-from vitrine.operators.members import BY_CLUSTER, label_events, take_nearer_members, with_member_distance
+from vitrine.operators.members import STATE_KEY, label_events, take_nearer_members, with_member_distance
 from vitrine.operators.nearest import assign
 from vitrine.operators.points import event_fault, event_points
-from vitrine.operators.ranking import first_per_key
 from vitrine.operators.snapshots import BY_BATCH, centres_of, current_clusters, snapshot_state, with_batch_in_force
 from vitrine.operators.staging import measure, stage
 from vitrine.schemas import BINARY, DOUBLE, INT, LONG, STRING, TABLES, TIMESTAMP, record
+from vitrine.session import together
 from vitrine.sinks.store import Store
 from vitrine.sources.tables import Source, read_table
 from vitrine.streaming.runner import Pace, drop_repeats, run_stream
@@ -29,7 +29,6 @@ STATES = record(
     member=BINARY,
     member_emitted_at=TIMESTAMP,
     event_count=LONG,
-    revision=LONG,
 )
 
 
@@ -43,15 +42,15 @@ def stream_assign_events(
     def assign_batch(events: DataFrame, batch_id: int) -> None:
         batches = read_table(spark, source, "batch_clusters")
         outcome = F.when(F.col("reason").isNotNull(), "invalid").when(F.isnull("batch_version"), "no_snapshot")
-        judged = with_batch_in_force(events, batches).withColumn("outcome", outcome.otherwise("assigned"))
-        skipped = judged.where("outcome != 'assigned'").select("id", "keyword", "emitted_at", "outcome", "reason")
+        dated = with_batch_in_force(stage(events), batches).withColumn("outcome", outcome.otherwise("assigned"))
+        skipped = dated.where("outcome != 'assigned'").select("id", "keyword", "emitted_at", "outcome", "reason")
         store.set_aside("event_assignments", skipped, batch_id)
-        points = judged.where("outcome = 'assigned'").withColumnRenamed("features", "vector")
+        points = dated.where("outcome = 'assigned'").withColumnRenamed("features", "vector")
         assigned = assign(points, centres_of(restrict(batches, points, BY_BATCH)), BY_BATCH)
         assignments.write(assigned.withColumn("distance", F.sqrt("squared_distance")).to(OUTCOMES), batch_id)
 
     events = pace.read(spark, source, "feature_events").withColumn("reason", event_fault())
-    run_stream("event_assignments", drop_repeats(events, "id"), assign_batch, store, pace)
+    run_stream("event_assignments", drop_repeats(events, "id", "emitted_at", pace), assign_batch, store, pace)
     return assignments.read().union(store.rejected("event_assignments", OUTCOMES).read())
 
 
@@ -65,12 +64,14 @@ def stream_snapshot_override(
     store = Store(spark, out_dir)
     history = BatchHistory(source, store)
     events = event_points(pace.read(spark, source, "feature_events")).withColumn("vector", pack("vector"))
-    feed = drop_repeats(events, "id").unionByName(pace.read(spark, source, "batch_clusters"), allowMissingColumns=True)
+    feed = drop_repeats(events, "id", "emitted_at", pace).unionByName(
+        pace.read(spark, source, "batch_clusters"), allowMissingColumns=True
+    )
     run_stream("batch_history", feed, history, store, pace)
 
-    newest = history.batches.read().groupBy("keyword").agg(F.max("batch_version").alias("newest"))
-    return lookup(with_member_distance(_last_revisions(history.states.read())), newest, ["keyword"]).selectExpr(
-        *BY_CLUSTER, "event_count", "member_id", "distance", "batch_version = newest AS is_current"
+    newest = history.batches.log.read().groupBy("keyword").agg(F.max("batch_version").alias("newest"))
+    return lookup(with_member_distance(history.states.read()), newest, ["keyword"], spread_by=STATE_KEY).selectExpr(
+        *STATE_KEY, "event_count", "member_id", "distance", "batch_version = newest AS is_current"
     )
 
 
@@ -84,32 +85,32 @@ class BatchHistory:
     def __init__(self, source: Source, store: Store):
         self.source = source
         self.store = store
-        self.batches = store.log("batch_history/batches", TABLES["batch_clusters"])
-        self.events = store.log("batch_history/events", EVENTS)
-        self.states = store.log("batch_history/states", STATES)
+        self.batches = store.stream_table("history/batches", TABLES["batch_clusters"], [*BY_BATCH, "cluster_id"])
+        self.events = store.stream_table("history/events", EVENTS, ["id"])
+        self.states = store.stream_table("history/states", STATES, STATE_KEY)
 
     def __call__(self, arrivals: DataFrame, batch_id: int) -> None:
-        arrivals = stage(arrivals)
-        events = self.events.write(arrivals.where("id IS NOT NULL").select(EVENTS.names), batch_id)
-        clusters, arrived = self.batches.write_and_count(
-            arrivals.where("id IS NULL").select(self.batches.schema.names), batch_id, clusters=F.count("*")
-        )
-        state = self.states.read_before(batch_id)
-        if batch_id:
-            state = restrict(state, arrivals, ["keyword"])
-        if arrived["clusters"]:
+        arrived = measure(arrivals, clusters=F.count("cluster_id"))
+        if self.states.has(batch_id):
+            return
+        events = arrived.rows.where("id IS NOT NULL").select(EVENTS.names)
+        clusters = arrived.rows.where("id IS NULL").select(TABLES["batch_clusters"].names).distinct()
+        together(lambda: self.events.revise(events, batch_id), lambda: self.batches.revise(clusters, batch_id))
+
+        state = self.states.read_matching(arrived.rows, ["keyword"])
+        if arrived.figures["clusters"]:
             fresh, replayed = self._start_over(clusters, batch_id)
-            state, events = state.unionByName(fresh), events.unionByName(replayed)
-        state = stage(_last_revisions(state))
+            state, events = self.states.merge(state.unionByName(fresh)), events.unionByName(replayed)
+        state = stage(state)
 
         labelled = stage(label_events(with_batch_in_force(events, state), state))
-        counted = (
+        revised = stage(
             take_nearer_members(state, labelled)
-            .join(labelled.groupBy(*BY_CLUSTER).count(), BY_CLUSTER, "left")
-            .withColumns({"event_count": F.expr("event_count + coalesce(count, 0)"), "revision": F.lit(batch_id)})
+            .join(labelled.groupBy(*STATE_KEY).count(), STATE_KEY, "left")
+            .withColumn("event_count", F.expr("event_count + coalesce(count, 0)"))
         )
-        revised = self.states.write(counted.to(STATES), batch_id)
         self.store.speed.replace_keywords(current_clusters(revised))
+        self.states.revise(revised, batch_id)
 
     def _start_over(self, clusters: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The first state of the batches that new cluster rows affect, and the logged events from their time."""
@@ -121,14 +122,10 @@ class BatchHistory:
             .groupBy("keyword")
             .agg(F.coalesce(cut_short, F.min("first_new")).alias("since"))
         )
-        affected = lookup(known, since, ["keyword"]).where("batch_version >= since").distinct()
+        affected = lookup(known, since, ["keyword"]).where("batch_version >= since")
         fresh = snapshot_state(affected, read_table(self.store.spark, self.source, "images"))
-        logged = lookup(self.events.read_before(batch_id), since, ["keyword"], spread_by=["id"])
+        logged = lookup(self.events.log.read().where(f"revision < {batch_id}"), since, ["keyword"], spread_by=["id"])
         return (
             fresh.withColumns({"event_count": F.lit(0), "revision": F.lit(batch_id)}),
-            logged.where("unix_millis(emitted_at) >= since").drop("since"),
+            self.events.merge(logged.where("unix_millis(emitted_at) >= since")).select(EVENTS.names),
         )
-
-
-def _last_revisions(states: DataFrame) -> DataFrame:
-    return first_per_key(states, BY_CLUSTER, [F.desc("revision")])

@@ -1,7 +1,5 @@
 """The intake: from statuses to stored pictures and rows of the image table."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -13,9 +11,10 @@ from vitrine.operators.photos import Downloader, download, keyword_photos, recor
 from vitrine.operators.pictures import Extractor, describe
 from vitrine.operators.staging import measure, stage
 from vitrine.schemas import LONG, STRING, record
+from vitrine.session import together
 from vitrine.sinks.store import Store
 from vitrine.sources.tables import Source, read_table
-from vitrine.streaming.runner import Pace, run_stream
+from vitrine.streaming.runner import Handler, Pace, run_stream
 
 __all__ = ["stream_photo_ingest"]
 
@@ -40,17 +39,17 @@ class Intake:
         store: Store,
         downloader: Downloader | None = None,
         extractor: Extractor | None = None,
-        on_described: Callable[[DataFrame], None] = lambda events: None,
+        on_described: Handler = lambda events, batch_id: None,
     ):
         self.source = source
         self.store = store
         self.downloader = downloader
         self.extractor = extractor
         self.on_described = on_described
-        self.ledger = store.log("downloads", LEDGER)
+        self.ledger = store.stream_table("downloads", LEDGER, ["id"])
 
     def __call__(self, statuses: DataFrame, batch_id: int) -> None:
-        if self.ledger.find(batch_id):
+        if self.ledger.has(batch_id):
             return
         downloader = self.downloader or recorded_downloads(read_table(self.store.spark, self.source, "remote_media"))
         attempts = download(self._new_photos(statuses), downloader, self._describe)
@@ -59,13 +58,16 @@ class Intake:
 
         reason = F.coalesce("reason", F.when(F.isnull("vector") & bool(self.extractor), "undecodable"))
         failed = attempts.select("keyword", "image_url", reason.alias("reason")).dropna()
-        self.store.set_aside("downloads", failed, batch_id)
-        self.store.files.upsert(stored.selectExpr("image_path AS file_path", "emitted_at AS modified_at", "content"))
-        self.store.images.set_columns(stored.withColumn("features", encode("vector")), "emitted_at")
-        self.on_described(stored.select("keyword", "id", "emitted_at", "vector").dropna())
+        files = stored.selectExpr("image_path AS file_path", "emitted_at AS modified_at", "content")
+        together(
+            lambda: self.store.set_aside("downloads", failed, batch_id),
+            lambda: self.store.files.upsert(files),
+            lambda: self.store.images.set_columns(stored.withColumn("features", encode("vector")), "emitted_at"),
+            lambda: self.on_described(stored.select("keyword", "id", "emitted_at", "vector").dropna(), batch_id),
+        )
 
         entries = {"size_bytes": F.octet_length("content"), "is_described": F.col("vector").isNotNull()}
-        self.ledger.write(stored.withColumns(entries).to(LEDGER), batch_id)
+        self.ledger.revise(stored.withColumns(entries), batch_id)
 
     def _new_photos(self, statuses: DataFrame) -> DataFrame:
         photos = (
@@ -74,10 +76,10 @@ class Intake:
             .agg(F.min("created_at").alias("emitted_at"))
             .withColumn("id", image_id("keyword", "image_url"))
         )
-        if not self.ledger.commits():
+        if self.ledger.is_empty():
             return photos
         wanted = measure(photos)
-        return wanted.rows.join(restrict(self.ledger.read().select("id"), wanted, ["id"]), "id", "left_anti")
+        return wanted.rows.join(restrict(self.ledger.log.read().select("id"), wanted, ["id"]), "id", "left_anti")
 
     def _describe(self, responses: DataFrame) -> DataFrame:
         if self.extractor is None:
@@ -99,4 +101,4 @@ def stream_photo_ingest(
     store = Store(spark, out_dir)
     intake = Intake(source, store, downloader)
     run_stream("intake", pace.read(spark, source, "statuses"), intake, store, pace)
-    return intake.ledger.read().drop("is_described")
+    return intake.ledger.read().drop("is_described", "revision")

@@ -9,20 +9,16 @@ from vitrine.functions.vectors import distance, divide
 from vitrine.operators.nearest import assign
 from vitrine.operators.photos import keyword_photos, match_keywords, photo_urls
 from vitrine.operators.points import event_points
-from vitrine.operators.ranking import first_per_key
-from vitrine.operators.snapshots import current_centres
+from vitrine.operators.snapshots import BY_BATCH, current_centres
 from vitrine.operators.staging import stage
 from vitrine.operators.vector_sums import sum_vectors
-from vitrine.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, VECTOR, record
-from vitrine.sinks.commits import UpsertTable
+from vitrine.schemas import DOUBLE, INT, LONG, STRING, VECTOR, record
 from vitrine.sinks.store import Store
 from vitrine.sources.tables import Source, read_table
-from vitrine.streaming.runner import Pace, drop_repeats, run_stream
+from vitrine.streaming.runner import Pace, drop_repeats, keep_aggregate, run_stream
 
 __all__ = ["stream_hourly_photo_counts", "stream_approx_distinct_photos", "stream_cluster_drift"]
 
-HOURLY_COUNTS = record(keyword=STRING, hour_start=TIMESTAMP, status_count=LONG, photo_statuses=LONG, photo_count=LONG)
-ESTIMATES = record(keyword=STRING, distinct_photos=LONG, last_seen=TIMESTAMP, revision=LONG)
 EVENT_SUMS = record(
     keyword=STRING, batch_version=LONG, cluster_id=INT, event_count=LONG, distances=DOUBLE, vector=VECTOR
 )
@@ -31,54 +27,36 @@ EVENT_SUMS = record(
 def stream_hourly_photo_counts(
     spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Count matching statuses and their photos per keyword and UTC hour, however late they come.
-
-    Each micro-batch adds its own counts to ``hourly_counts`` exactly once, so no hour is held in memory.
-    """
-    store = Store(spark, out_dir)
-    counts = store.log("hourly_counts", HOURLY_COUNTS)
-
-    def count_batch(statuses: DataFrame, batch_id: int) -> None:
-        matches = match_keywords(stage(statuses), read_table(spark, source, "tracked_keywords"))
-        hourly = matches.groupBy("keyword", "hour_start").agg(
+    """Count matching statuses and their photos per keyword and UTC hour, in the table ``hourly_counts``."""
+    photos = F.array_size(F.array_distinct(photo_urls()))
+    statuses = pace.read(spark, source, "statuses").select("status_id", "created_at", "text", photos.alias("photos"))
+    keywords = read_table(spark, source, "tracked_keywords")
+    counts = (
+        match_keywords(drop_repeats(statuses, "status_id", "created_at", pace), keywords)
+        .groupBy("keyword", utc_hour("created_at").alias("hour_start"))
+        .agg(
             F.count("*").alias("status_count"),
             F.count_if(F.col("photos") > 0).alias("photo_statuses"),
             F.sum("photos").alias("photo_count"),
         )
-        counts.write(hourly, batch_id)
-
-    statuses = pace.read(spark, source, "statuses").select(
-        "status_id",
-        "text",
-        utc_hour("created_at").alias("hour_start"),
-        F.array_size(F.array_distinct(photo_urls())).alias("photos"),
     )
-    run_stream("hourly_counts", drop_repeats(statuses, "status_id"), count_batch, store, pace)
-    totals = (F.sum(name).alias(name) for name in ("status_count", "photo_statuses", "photo_count"))
-    return counts.read().groupBy("keyword", "hour_start").agg(*totals)
+    return keep_aggregate("hourly_counts", counts, ["keyword", "hour_start"], Store(spark, out_dir), pace)
 
 
 def stream_approx_distinct_photos(
     spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = Pace(), precision: int = 12
 ) -> DataFrame:
-    """Estimate how many different photos each keyword has drawn.
+    """Estimate how many different photos each keyword has drawn, in the table ``distinct_photos``.
 
     The state of a keyword is one HyperLogLog sketch of 2 ** ``precision`` bytes; 12 errs by about 1.6%.
     """
-    store = Store(spark, out_dir)
-    table = UpsertTable(spark, store.path("distinct_photos"), ESTIMATES, _last_estimates)
     photos = keyword_photos(pace.read(spark, source, "statuses"), read_table(spark, source, "tracked_keywords"))
     # The urls are hashed first, because the sketch would pass over an empty one.
     sketch = F.hll_sketch_agg(F.xxhash64("image_url"), precision)
     estimates = photos.groupBy("keyword").agg(
         F.hll_sketch_estimate(sketch).alias("distinct_photos"), F.max("created_at").alias("last_seen")
     )
-
-    def store_batch(changed: DataFrame, batch_id: int) -> None:
-        table.upsert_merged(changed.withColumn("revision", F.lit(batch_id)))
-
-    run_stream("distinct_photos", estimates, store_batch, store, pace, output_mode="update")
-    return table.read().drop("revision")
+    return keep_aggregate("distinct_photos", estimates, ["keyword"], Store(spark, out_dir), pace)
 
 
 def stream_cluster_drift(
@@ -88,22 +66,24 @@ def stream_cluster_drift(
 
     A large drift calls for a new batch run. Once that batch is published, its figures start from zero.
     """
-    store = Store(spark, out_dir)
-    sums, keys = store.log("event_sums", EVENT_SUMS), ["keyword", "batch_version", "cluster_id"]
+    store, keys = Store(spark, out_dir), [*BY_BATCH, "cluster_id"]
+    sums = store.stream_table("event_sums", EVENT_SUMS, keys)
 
     def sum_batch(events: DataFrame, batch_id: int) -> None:
         current = current_centres(read_table(spark, source, "batch_clusters"))
         centres = current.withColumn("cluster_id", F.struct("batch_version", "cluster_id"))
-        assigned = assign(stage(events), centres, keep_vector=True).selectExpr(
+        events = stage(events)
+        assigned = assign(events, centres, keep_vector=True).selectExpr(
             "keyword", "cluster_id.*", "1L AS event_count", "sqrt(squared_distance) AS distances", "vector"
         )
-        sums.write(sum_vectors(assigned, keys), batch_id)
+        so_far = sums.read_matching(events, ["keyword"]).drop("revision")
+        sums.revise(sum_vectors(assigned.unionByName(so_far), keys), batch_id)
 
-    events = event_points(pace.read(spark, source, "feature_events")).drop("emitted_at")
-    run_stream("event_sums", drop_repeats(events, "id"), sum_batch, store, pace)
+    events = event_points(pace.read(spark, source, "feature_events"))
+    run_stream("event_sums", drop_repeats(events, "id", "emitted_at", pace), sum_batch, store, pace)
     return (
         current_centres(read_table(spark, source, "batch_clusters"))
-        .join(sum_vectors(sums.read(), keys), keys, "left")
+        .join(sums.read(), keys, "left")
         .withColumn("stream_mean", divide("vector", F.col("event_count")))
         .select(
             "keyword",
@@ -114,7 +94,3 @@ def stream_cluster_drift(
             (F.col("distances") / F.col("event_count")).alias("mean_distance"),
         )
     )
-
-
-def _last_estimates(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows, ["keyword"], [F.desc("revision")])

@@ -1,6 +1,6 @@
 """Starting streams, and dropping their repeated rows."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.operators.staging import stage
+from vitrine.schemas import record
 from vitrine.session import shared_folder
 from vitrine.sinks.store import Store
 from vitrine.sources.tables import Source, stream_table
@@ -24,19 +26,20 @@ class Pace:
         files_per_batch: The most input files in one micro-batch.
         follow: A trigger interval such as "30 seconds", to run until stopped. Without it the stream
             ends when the input that is there at its start is done.
+        repeats_within: How far apart, and how late, rows can be, such as "3 days". Jobs that count rows
+            then forget older ids, and drop later rows. Without it they remember every id and drop nothing.
     """
 
     files_per_batch: int | None = None
     follow: str | None = None
+    repeats_within: str | None = None
 
     def read(self, spark: SparkSession, source: Source, name: str) -> DataFrame:
         return stream_table(spark, source, name, self.files_per_batch)
 
 
-def run_stream(
-    name: str, stream: DataFrame, handle: Handler, store: Store, pace: Pace, output_mode: str = "append"
-) -> None:
-    run_streams({name: (stream, handle)}, store, pace, output_mode)
+def run_stream(name: str, stream: DataFrame, handle: Handler, store: Store, pace: Pace) -> None:
+    run_streams({name: (stream, handle)}, store, pace)
 
 
 def run_streams(
@@ -57,12 +60,27 @@ def run_streams(
             query.stop()
 
 
-def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
-    """Pass each key once, however late it comes again. The state store keeps only the keys.
+def keep_aggregate(name: str, aggregate: DataFrame, keys: Sequence[str], store: Store, pace: Pace) -> DataFrame:
+    """Run a streaming aggregation, upsert its changed rows into the table ``name``, and return that table."""
+    table = store.stream_table(name, record(**{field.name: field.dataType for field in aggregate.schema}), keys)
+
+    def store_batch(changed: DataFrame, batch_id: int) -> None:
+        # Staged, so that Spark's state advances even when the table holds this micro-batch already.
+        table.revise(stage(changed), batch_id)
+
+    run_streams({name: (aggregate, store_batch)}, store, pace, output_mode="update")
+    return table.read().drop("revision")
+
+
+def drop_repeats(stream: DataFrame, key: str, event_time: str, pace: Pace) -> DataFrame:
+    """Pass each key once. The state store keeps only the keys.
 
     Spark shuffles every copy to the key's state partition, so copies are first thinned out in each task.
     """
-    return stream.mapInArrow(partial(_first_of_each, key=key), stream.schema).dropDuplicates([key])
+    thinned = stream.mapInArrow(partial(_first_of_each, key=key), stream.schema)
+    if pace.repeats_within is None:
+        return thinned.dropDuplicates([key])
+    return thinned.withWatermark(event_time, pace.repeats_within).dropDuplicatesWithinWatermark([key])
 
 
 def _first_of_each(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

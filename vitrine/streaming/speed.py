@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.codec import unpack
 from vitrine.kernels.block_colours import block_colour_histogram
-from vitrine.operators.joins import restrict
 from vitrine.operators.members import (
+    STATE_KEY,
     as_candidates,
     label_events,
     successive_members,
@@ -20,9 +20,9 @@ from vitrine.operators.pictures import Extractor
 from vitrine.operators.points import event_points, faulty_events
 from vitrine.operators.ranking import highest_per_key
 from vitrine.operators.snapshots import BY_BATCH, current_clusters, with_cluster_index
-from vitrine.operators.staging import measure
+from vitrine.operators.staging import measure, stage
 from vitrine.schemas import DOUBLE, INT, LONG, STRING, TABLES, TIMESTAMP, record
-from vitrine.sinks.commits import UpsertTable
+from vitrine.session import together
 from vitrine.sinks.speed_table import KEY, latest_speed_rows
 from vitrine.sinks.store import Store
 from vitrine.sources.tables import Source, read_table, with_tables
@@ -44,22 +44,23 @@ MEMBER_CHANGES = record(
     emitted_at=TIMESTAMP,
     id=STRING,
     previous_id=STRING,
-    revision=LONG,
 )
 
-# Takes the state of the keywords that some events touch, and those events labelled with their cluster.
-Observer = Callable[[DataFrame, DataFrame], None]
+# Takes the state of the keywords that a micro-batch touches, its labelled events, and its number.
+Observer = Callable[[DataFrame, DataFrame, int], None]
 
 
 class SpeedLayer:
     """Keeps the store's speed table current. That table is its only state, so it can stop at any time.
 
-    With a ``source``, newer batches in it are loaded before each lot of events.
+    With a ``source``, newer batches in it are loaded before each micro-batch. An observer sees each
+    micro-batch before the table changes.
     """
 
-    def __init__(self, store: Store, source: Source | None):
+    def __init__(self, store: Store, source: Source | None, observe: Observer | None = None):
         self.store = store
         self.source = source
+        self.observe = observe
         self._has_loaded = False
 
     def run(self, name: str, stream: DataFrame, handle: Handler, pace: Pace) -> None:
@@ -74,22 +75,25 @@ class SpeedLayer:
             self.store.speed.load_due_batches(batches, images)
         self._has_loaded = True
 
-    def absorb(self, events: DataFrame, observe: Observer | None = None) -> None:
+    def absorb(self, events: DataFrame, batch_id: int) -> None:
         """Offer event points to their clusters, and write all clusters of the keywords that they touch."""
         self.load_batches()
         state = measure(self.store.speed.state(events))
         if state.count:
             labelled = label_events(events, state.rows)
-            if observe:
-                observe(state.rows, labelled)
+            if self.observe:
+                labelled = stage(labelled)
+                self.observe(state.rows, labelled, batch_id)
             self.store.speed.write_state(take_nearer_members(state.rows, labelled))
 
-    def follow_events(self, source: Source, pace: Pace, observe: Observer | None = None) -> DataFrame:
+    def follow_events(self, source: Source, pace: Pace) -> DataFrame:
         """Absorb the stream of feature events, and return the resulting state with its distances."""
 
         def absorb_batch(events: DataFrame, batch_id: int) -> None:
-            self.store.set_aside("events", faulty_events(events), batch_id)
-            self.absorb(event_points(events), observe)
+            together(
+                lambda: self.store.set_aside("events", faulty_events(events), batch_id),
+                lambda: self.absorb(event_points(events), batch_id),
+            )
 
         self.run("speed", pace.read(self.store.spark, source, "feature_events"), absorb_batch, pace)
         return with_member_distance(self.store.speed.state())
@@ -125,16 +129,14 @@ def stream_member_changes(
     They begin with the batch's own members, which are left out of the result.
     """
     store = Store(spark, out_dir)
-    feed = UpsertTable(spark, store.path("member_changes"), MEMBER_CHANGES, _last_revisions)
+    feed = store.stream_table("member_changes", MEMBER_CHANGES, [*STATE_KEY, "emitted_at", "id"], replace_by=BY_BATCH)
 
-    def revise_feed(state: DataFrame, labelled: DataFrame) -> None:
-        candidates = as_candidates(state).unionByName(labelled.drop("vector"))
-        if not feed.is_empty():
-            earlier = _last_revisions(restrict(feed.log.read(), state, BY_BATCH))
-            candidates = candidates.unionByName(earlier.select(candidates.columns))
-        feed.upsert_merged(successive_members(candidates).withColumn("revision", F.lit(feed.log.next_number())))
+    def revise_feed(state: DataFrame, labelled: DataFrame, batch_id: int) -> None:
+        earlier = feed.read_matching(state, BY_BATCH).drop("previous_id", "revision")
+        candidates = as_candidates(state).unionByName(earlier).unionByName(labelled.drop("vector"))
+        feed.revise(successive_members(candidates), batch_id)
 
-    SpeedLayer(store, source).follow_events(source, pace, revise_feed)
+    SpeedLayer(store, source, revise_feed).follow_events(source, pace)
     changes = feed.read().where(F.col("emitted_at").isNotNull())
     return changes.selectExpr("id", *KEY, "emitted_at", "sqrt(squared_distance) AS distance", "previous_id")
 
@@ -180,7 +182,3 @@ def speed_layer_end_to_end(
         .withColumn("member_ids", F.coalesce("member_ids", F.array()))
         .selectExpr("keyword", "images_added", "images_described", "array_size(member_ids) AS speed_rows", "member_ids")
     )
-
-
-def _last_revisions(entries: DataFrame) -> DataFrame:
-    return highest_per_key(entries, BY_BATCH, "revision").distinct()

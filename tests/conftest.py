@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         # A zone off the full hour shows up any job that confuses local time with UTC.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

@@ -18,6 +18,7 @@ from tests.support.building import (
     version,
 )
 from tests.support.running import stopping
+from vitrine.schemas import TABLES
 from vitrine.sinks.store import Store
 from vitrine.sources.tables import with_tables
 from vitrine.streaming import cycles, descriptors, history, ingest, monitors, speed
@@ -78,8 +79,7 @@ def test_the_streaming_layer_takes_over_from_a_cold_start(spark, source, store):
     assert tuples_of(cycles.cold_start_gallery(spark, source, store.root), "image_path") == [("/images/cat/black",)]
 
     add_rows(source, statuses=[status(2, 1, "cat dog", "http://a/white", "http://a/page")])
-    own_tables = with_tables(source, **store.tables())
-    summary = speed.speed_layer_end_to_end(spark, own_tables, store.root, keywords=["cat", "dog"])
+    summary = speed.speed_layer_end_to_end(spark, store.as_source(source), store.root, keywords=["cat", "dog"])
     assert tuples_of(summary.drop("member_ids")) == [("cat", 3, 2, 1), ("dog", 2, 1, 0)]
     assert store.images.read().where("features IS NOT NULL").count() == 3
     assert tuples_of(store.rejected("downloads").read(), "reason") == [("undecodable",)] * 2
@@ -153,3 +153,17 @@ def test_the_distinct_estimate_holds_for_many_urls(spark, source, store):
         add_rows(source, statuses=[status(start + n, 0, "cat", *urls[n::200]) for n in range(200)])
         estimate = monitors.stream_approx_distinct_photos(spark, source, store.root).first().distinct_photos
     assert estimate == pytest.approx(30_000, rel=0.05)
+
+
+def test_a_bound_on_repeats_still_drops_those_within_it(spark, source, store):
+    add_rows(source, statuses=[status(1, 0, "cat"), status(2, 30, "cat")])
+    add_rows(source, statuses=[status(1, 0, "cat"), status(3, 0.5, "cat")])
+    counts = monitors.stream_hourly_photo_counts(spark, source, store.root, Pace(1, repeats_within="2 days"))
+    assert tuples_of(counts, "hour_start", "status_count") == [(at(0), 2), (at(30), 1)]
+
+
+def test_any_stream_can_stand_for_a_table(spark, source, store, tmp_path):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "1.json").write_text('{"status_id": 1, "created_at": "2025-03-22T00:10:00Z", "text": "#Cat"}')
+    feed = with_tables(source, statuses=lambda: spark.readStream.json(str(tmp_path / "feed"), TABLES["statuses"]))
+    assert tuples_of(monitors.stream_hourly_photo_counts(spark, feed, store.root)) == [("cat", at(0), 1, 0, 0)]

@@ -119,8 +119,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
-    locations = Store(spark, options.store).tables(skip_empty=True) if options.store else {}
-    locations.update(options.table)
+    locations = dict(options.table)
     folders = {
         "point_lines": (read_point_folder, options.point_folder),
         "centroid_lines": (read_point_folder, options.centroid_folder),
@@ -129,7 +128,8 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     locations |= {name: partial(read, spark, path) for name, (read, path) in folders.items() if path}
     if unknown := locations.keys() - TABLES.keys():
         raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
-    return with_tables(options.data or {}, **locations)
+    source = Store(spark, options.store).as_source(options.data) if options.store else options.data
+    return with_tables(source or {}, **locations)
 
 
 def _parameters(job: Callable, options: argparse.Namespace) -> dict:

@@ -15,8 +15,12 @@ ROWS_PER_TASK = "spark.vitrine.rowsPerTask"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Rows hold vectors and pictures, so batches of the usual row counts would be very large.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A task whose link to its Python worker has stalled fails and is retried, instead of waiting for ever.
+    "spark.python.worker.idleTimeoutSeconds": "900",
+    "spark.python.worker.killOnIdleTimeout": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (

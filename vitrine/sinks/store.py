@@ -3,6 +3,7 @@
 import hashlib
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from vitrine.sinks.image_table import ImageTable
 from vitrine.sinks.point_files import PointFiles
 from vitrine.sinks.speed_table import SpeedTable
 from vitrine.sinks.upserts import StreamTable, UpsertTable
-from vitrine.sources.tables import Location
+from vitrine.sources.tables import Source, read_table, with_tables
 
 logger = logging.getLogger(__name__)
 
@@ -36,15 +37,22 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def tables(self, skip_empty: bool = False) -> dict[str, Location]:
-        """The stored tables under the names of the inputs they stand for, to be read by further jobs."""
-        tables = {
+    def as_source(self, others: Source | None = None) -> Source:
+        """The stored tables as the input of further jobs. ``others`` gives the rest, and those that are still empty."""
+        stored = {
             "images": self.images,
             "image_files": self.files,
             "batch_clusters": self.clusters,
             "speed_writes": self.speed,
         }
-        return {name: table.read for name, table in tables.items() if not (skip_empty and table.is_empty())}
+        fallback = with_tables(others or {})
+
+        def read(name: str) -> DataFrame:
+            if name in fallback and stored[name].is_empty():
+                return read_table(self.spark, fallback, name)
+            return stored[name].read()
+
+        return with_tables(fallback, **{name: partial(read, name) for name in stored})
 
     def log(self, name: str, schema: StructType | None = None) -> CommitLog:
         return CommitLog(self.spark, self.path(name), schema)

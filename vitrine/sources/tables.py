@@ -13,7 +13,11 @@ Source = str | Mapping[str, Location]
 
 
 def locate(source: Source, name: str) -> Location:
-    return source[name] if isinstance(source, Mapping) else f"{source}/{name}.parquet"
+    if not isinstance(source, Mapping):
+        return f"{source}/{name}.parquet"
+    if name not in source:
+        raise LookupError(f"no location was given for the table {name}")
+    return source[name]
 
 
 def with_tables(source: Source, **locations: Location) -> Source:
@@ -36,7 +40,10 @@ def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch
     """
     location = locate(source, name)
     if callable(location):
-        return location().to(TABLES[name])
+        stream = location().to(TABLES[name])
+        if not stream.isStreaming:
+            raise ValueError(f"the table {name} is read as a stream, but its location gives a batch")
+        return stream
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -68,4 +68,4 @@ def cold_start_gallery(
     clusters = run_batch(image_points(store.images.read()), store, KMeans(k=k, head_start=True))
     store.speed.load_due_batches(store.clusters.read(), store.images.read())
     sizes = clusters.selectExpr("keyword", "cluster_id - 1 AS cluster_index", "cardinality", "image_count")
-    return serve_gallery(spark, store.tables(), store.root).join(sizes, KEY)
+    return serve_gallery(spark, store.as_source(), store.root).join(sizes, KEY)

@@ -38,6 +38,18 @@ def test_splitting_a_group_or_reordering_its_rows_changes_nothing(spark):
     assert_same_rows(clusters_of(kmeans.fit(points, "key", settings, split_above=0)), whole)
 
 
+def test_a_split_group_gives_the_same_bits_in_every_run(spark):
+    points, start = points_of(spark, BLOBS), start_at(spark, *BLOBS[:3])
+    first, second = (kmeans.fit(rows, "key", start=start, split_above=0) for rows in (points, points.repartition(3)))
+    assert clusters_of(first) == clusters_of(second)
+
+
+def test_values_that_overflow_still_settle(spark):
+    points = points_of(spark, [[0], [1], [1.7e308], [1.6e308], [1.7e308], [-1.7e308], [-1e200]])
+    model = kmeans.fit(points, "key", KMeans(max_iterations=50)).first()
+    assert model.iterations < 50 and model.point_count == 7
+
+
 def test_agrees_with_mllib_from_the_same_start(spark):
     start = BLOBS[[0, 3, 6]]
     ours = kmeans.fit(points_of(spark, BLOBS), "key", KMeans(apply_last_move=True), start_at(spark, *start))

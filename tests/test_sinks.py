@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support.building import add_rows, at, cell, cluster, frame, image, speed_write, tuples_of, version
 from vitrine.plans import upkeep
-from vitrine.schemas import TABLES
+from vitrine.schemas import LONG, TABLES, record
 from vitrine.sinks.commits import CommitLog
 from vitrine.sinks.image_table import stamp_cells
 from vitrine.sinks.store import Store
@@ -68,6 +68,16 @@ def test_a_table_compacts_itself(spark, out):
     assert tuples_of(table.state(), "cluster_index", "member_id") == [(0, "2"), (1, "3")]
 
 
+def test_a_stream_table_stays_compact_and_ignores_replays(spark, out):
+    table = Store(spark, out).stream_table("totals", record(key=LONG, total=LONG), ["key"])
+    table.compact_after = 2
+    for batch_id in range(7):
+        for total in (batch_id, -1):
+            table.revise(frame(spark, [(batch_id % 2, total)], "key long, total long"), batch_id)
+    assert [commit.level for commit in table.log.commits()] == [2, 1, 0]
+    assert tuples_of(table.read(), "key", "total") == [(0, 6), (1, 5)]
+
+
 def test_a_refresh_removes_surplus_indexes_once(spark, tmp_path, out):
     far_future = 10**6
     source = add_rows(

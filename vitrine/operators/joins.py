@@ -18,6 +18,9 @@ SHARD = "_shard"
 # beyond them is still joined in full, and holds under a 100,000th of the rows.
 BUSIEST_KEYS = 100_000
 
+# Shards reach tasks by their hash, so it takes several per task for the load to even out.
+SHARDS_PER_TASK = 12
+
 # A stream cannot be counted ahead, so each of its keys is spread this far.
 STREAM_SHARDS = 32
 
@@ -86,7 +89,8 @@ def _busy_keys(facts: DataFrame, keys: Sequence[str]) -> Measured:
     """The hashes of the keys too large for one task, with the number of shards each needs."""
     spark = facts.sparkSession
     limit = rows_per_task(spark)
-    shards = F.least(F.ceil(4 * F.col("count") / limit), F.lit(4 * shuffle_partitions(spark))).cast("int")
+    tasks = F.least(F.ceil(F.col("count") / limit), F.lit(shuffle_partitions(spark)))
+    shards = (SHARDS_PER_TASK * tasks).cast("int")
     counts = facts.groupBy(F.xxhash64(*keys).alias("_key")).count().where(F.col("count") > limit)
     return measure(counts.orderBy(F.desc("count")).limit(BUSIEST_KEYS).select("_key", shards.alias(SHARD)))
 

@@ -212,6 +212,19 @@ def test_an_export_replaces_the_one_before(spark, source, tmp_path, out):
     assert tuples_of(point_files.export_keyword_point_files(spark, other, out)) == [("Cat", descriptor(1))]
 
 
+def test_exported_files_can_be_clustered_on_their_own(spark, source, store):
+    point_files.export_keyword_point_files(spark, source, store.root)
+    (folder,) = Path(store.path("keyword_points")).rglob("set=cat-*")
+    clusters = point_files.cluster_point_folder(spark, "cat", str(folder), dimension=144, pooled=True)
+    assert tuples_of(clusters, "centre[0]", "cardinality") == [(0.5, 2), (10, 1), (20, 1)]
+
+
+def test_the_whole_collection_writes_themes_and_each_images_theme(spark, source, store):
+    variants.cluster_whole_collection(spark, source, store.root)
+    written = store.log("image_themes").read().join(store.log("themes").read(), "cluster_id")
+    assert tuples_of(written, "id", "cluster_center[0]") == [("c0", 0), ("c1", 1), ("c10", 10), ("c20", 20), ("d", 5)]
+
+
 def test_the_command_line_chains_jobs_and_reports_failure(spark, source, store, tmp_path, capsys):
     assert main(["batch_cluster_images", "--data", source, "--out", store.root, "--k", "1"]) == 0
     assert main(["refresh_speed_table", "--data", source, "--store", store.root, "--out", store.root]) == 0

@@ -126,6 +126,20 @@ def test_a_following_stream_picks_up_a_batch_while_it_runs(spark, source, store)
     assert not spark.streams.active
 
 
+def test_events_that_cannot_be_used_are_set_aside_with_a_reason(spark, source, store):
+    events = [event("good", "cat", 1), event("early", "cat", -1), event("unnamed", None, 1), ("bad", "cat", [], at(1))]
+    add_rows(source, feature_events=events, image_cells=[])
+    history.stream_assign_events(spark, source, store.root)
+    assert tuples_of(store.log("event_assignments").read(), "id") == [("good",)]
+    assert tuples_of(store.rejected("event_assignments").read(), "id", "outcome", "reason") == [
+        ("bad", "invalid", "wrong_dimension"),
+        ("early", "no_snapshot", None),
+        ("unnamed", "invalid", "no_keyword"),
+    ]
+    descriptors.stream_feature_writer(spark, source, store.root)
+    assert tuples_of(store.rejected("feature_writes").read(), "id", "reason") == [("bad", "wrong_dimension")]
+
+
 def test_a_late_event_rewrites_the_change_feed(spark, source, store):
     def feed(*events):
         add_rows(source, feature_events=events)

@@ -1,7 +1,8 @@
 """The colour and edge directivity descriptor (CEDD) of Chatzichristofis and Boutalis, ICVS 2008.
 
 A picture is cut into up to 40x40 blocks. Each block votes for the textures and the fuzzy colours that
-it shows, and the 6x24 shares of the votes are quantised to three bits each.
+it shows, and the 6x24 shares of the votes are quantised to three bits each. Implementations differ in
+how they cut blocks, so do not mix these vectors with those of another one.
 """
 
 import numpy as np

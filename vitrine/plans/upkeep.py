@@ -97,7 +97,7 @@ def refresh_speed_table(spark: SparkSession, source: Source, out_dir: str | None
     """Replace the speed rows of keywords that have a newer batch by that batch, and keep all others."""
     table = Store(spark, out_dir).speed
     table.upsert(read_table(spark, source, "speed_writes"))
-    due = table.load_due_batches(read_table(spark, source, "batch_clusters"), read_table(spark, source, "images"))
+    due = table.load_due_batches(source)
     rows = table.read().withColumnRenamed("batch_version", "version")
     return lookup(rows, due, ["keyword"], "left").selectExpr(
         "keyword",

@@ -11,6 +11,7 @@ from vitrine.operators.snapshots import BY_BATCH, due_keywords, snapshot_state
 from vitrine.operators.staging import Measured, measure
 from vitrine.schemas import TABLES, TIMESTAMP
 from vitrine.sinks.upserts import UpsertTable
+from vitrine.sources.tables import Source, read_table
 
 KEY = ["keyword", "cluster_index"]
 SPEED_ROWS = StructType([*TABLES["speed_writes"], StructField("member_emitted_at", TIMESTAMP)])
@@ -57,9 +58,14 @@ class SpeedTable(UpsertTable):
         earlier = self.read_matching(state, ["keyword"])
         self.write_state(state.join(earlier.select(*KEY, "written_at"), KEY, "full"))
 
-    def load_due_batches(self, batches: DataFrame, images: DataFrame) -> Measured:
-        """Let newer batches override the table, and return the keywords that were due."""
+    def load_due_batches(self, source: Source) -> Measured:
+        """Let the source's newer batches override the table, and return the keywords that were due.
+
+        The image table is opened only if a batch is due, so this is cheap enough to call often.
+        """
+        batches = read_table(self.log.spark, source, "batch_clusters")
         due = measure(due_keywords(batches, self.read()).select(*BY_BATCH))
         if due.count:
+            images = read_table(self.log.spark, source, "images")
             self.replace_keywords(snapshot_state(restrict(batches, due, BY_BATCH), images))
         return due

@@ -66,6 +66,6 @@ def cold_start_gallery(
     run_stream("intake", pace.read(spark, source, "statuses"), intake, store, pace)
     store.images.compact()
     clusters = run_batch(image_points(store.images.read()), store, KMeans(k=k, head_start=True))
-    store.speed.load_due_batches(store.clusters.read(), store.images.read())
+    store.speed.load_due_batches(store.as_source())
     sizes = clusters.selectExpr("keyword", "cluster_id - 1 AS cluster_index", "cardinality", "image_count")
     return serve_gallery(spark, store.as_source(), store.root).join(sizes, KEY)

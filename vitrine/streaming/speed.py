@@ -71,8 +71,7 @@ class SpeedLayer:
 
     def load_batches(self) -> None:
         if self.source is not None:
-            batches, images = (read_table(self.store.spark, self.source, name) for name in ("batch_clusters", "images"))
-            self.store.speed.load_due_batches(batches, images)
+            self.store.speed.load_due_batches(self.source)
         self._has_loaded = True
 
     def absorb(self, events: DataFrame, batch_id: int) -> None:

@@ -5,15 +5,15 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.codec import unpack
+from vitrine.functions.codec import pack, unpack
 from vitrine.functions.times import utc_day
-from vitrine.functions.vectors import distance, divide
+from vitrine.functions.vectors import divide, squared_distance
 from vitrine.operators.nearest import assign
 from vitrine.operators.points import event_points
 from vitrine.operators.snapshots import current_centres
 from vitrine.operators.staging import measure
 from vitrine.operators.vector_sums import sum_vectors
-from vitrine.schemas import INT, LONG, STRING, VECTOR, record
+from vitrine.schemas import BINARY, INT, LONG, STRING, record
 from vitrine.session import new_folder
 from vitrine.sinks.store import Store
 from vitrine.sources.tables import Source, read_table
@@ -22,7 +22,7 @@ __all__ = ["incremental_centre_updates"]
 
 BY_CLUSTER = ["keyword", "cluster_id"]
 # ``vector`` is the sum of the starting centre and the cluster's events, so that no division error carries over.
-SAVED_DAY = record(keyword=STRING, cluster_id=INT, event_count=LONG, vector=VECTOR, centre=VECTOR)
+SAVED_DAY = record(keyword=STRING, cluster_id=INT, event_count=LONG, vector=BINARY, centre=BINARY)
 
 
 def incremental_centre_updates(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
@@ -32,9 +32,8 @@ def incremental_centre_updates(spark: SparkSession, source: Source, out_dir: str
     reuses the saved days, and redoes only those from the first day that has gained a late event.
     """
     store = Store(spark, out_dir)
-    current = current_centres(read_table(spark, source, "batch_clusters"))
-    start = measure(current.withColumn("start", unpack("centre")).drop("centre"), digest=F.expr("bit_xor(xxhash64(*))"))
-    state = start.rows.selectExpr(*BY_CLUSTER, "0L AS event_count", "start AS vector", "start AS centre")
+    start = measure(current_centres(read_table(spark, source, "batch_clusters")), digest=F.expr("bit_xor(xxhash64(*))"))
+    state = start.rows.selectExpr(*BY_CLUSTER, "0L AS event_count", "centre AS vector", "centre")
 
     events = _filed_by_day(event_points(read_table(spark, source, "feature_events")))
     calendar = events.groupBy("day").agg(F.expr("bit_xor(xxhash64(id))")).collect()
@@ -46,20 +45,21 @@ def incremental_centre_updates(spark: SparkSession, source: Source, out_dir: str
             saved.write(_learn(state, events.where(F.col("day") == day)))
         state = saved.read_latest()
 
-    return state.join(start.rows, BY_CLUSTER).select(
-        *BY_CLUSTER, "event_count", F.col("centre").alias("cluster_center"), distance("centre", "start").alias("shift")
+    shift = F.sqrt(squared_distance("centre", "start"))
+    return state.join(start.rows.withColumnRenamed("centre", "start"), BY_CLUSTER).select(
+        *BY_CLUSTER, "event_count", unpack("centre").alias("cluster_center"), shift.alias("shift")
     )
 
 
 def _filed_by_day(events: DataFrame) -> DataFrame:
     """The distinct events in a table partitioned by day, so that each day's pass reads only its own."""
     spark, folder = events.sparkSession, new_folder(events.sparkSession)
-    dated = events.select("keyword", "id", "vector", utc_day("emitted_at").alias("day")).dropDuplicates(["id"])
-    dated.write.partitionBy("day").parquet(folder)
+    dated = events.select("keyword", "id", pack("vector").alias("vector"), utc_day("emitted_at").alias("day"))
+    dated.distinct().write.partitionBy("day").parquet(folder)
     return spark.read.schema(dated.schema).parquet(folder)
 
 
 def _learn(state: DataFrame, events: DataFrame) -> DataFrame:
     drawn = assign(events, state, keep_vector=True).selectExpr(*BY_CLUSTER, "1L AS event_count", "vector")
     sums = sum_vectors(state.drop("centre").unionByName(drawn), BY_CLUSTER)
-    return sums.withColumn("centre", divide("vector", F.col("event_count") + 1))
+    return sums.withColumns({"vector": pack("vector"), "centre": pack(divide("vector", F.col("event_count") + 1))})

@@ -12,7 +12,7 @@ from tests.support.building import frame, packed, tuples_of
 from tests.support.running import plan_of
 from vitrine.operators.joins import SHARD, lookup, salt
 from vitrine.operators.nearest import assign
-from vitrine.operators.neighbours import nearest_neighbours
+from vitrine.operators.neighbours import Search, nearest_neighbours
 from vitrine.operators.ranking import running_sum, sample_per_key, top_per_key
 from vitrine.operators.staging import measure
 from vitrine.operators.vector_sums import sum_vectors
@@ -101,14 +101,26 @@ def test_a_tie_goes_to_the_lowest_id_and_groups_may_differ_in_dimension(spark, e
     assert tuples_of(assigned, "id", "cluster_id", "cluster_index", "squared_distance") == expected
 
 
-def test_neighbours_stay_accurate_in_a_large_group_without_structure(spark, configure):
-    configure({ROWS_PER_TASK: 100})
+def test_the_queries_of_one_small_group_are_shared_by_all_tasks(spark, facts):
+    points = facts.select(F.lit("all").alias("key"), F.col("id").cast("string"), F.lit(packed([0])).alias("vector"))
+    found = nearest_neighbours(points, points.limit(3), "key", 1)
+    shares = Counter(tuples_of(found, "spark_partition_id()"))
+    assert sum(shares.values()) == len(SKEWED) and max(shares.values()) < len(SKEWED) / 3
+
+
+def test_vectors_that_cannot_be_told_apart_end_the_splitting(spark):
+    rows = [("k", str(number), packed([number * 1e-200])) for number in range(20)]
+    points = frame(spark, rows, "key string, id string, vector binary")
+    assert nearest_neighbours(points, points, "key", 1, Search(cell_rows=8)).count() == 20
+
+
+def test_neighbours_stay_accurate_in_a_large_group_without_structure(spark):
     rng = np.random.default_rng(1)
     targets, queries = rng.normal(size=(3000, 12)), rng.normal(size=(600, 12))
     targets[:1000] = queries[:50] = targets[0]
     schema = "key string, id string, vector binary"
     sides = ([("k", str(number), packed(row)) for number, row in enumerate(side)] for side in (queries, targets))
-    found = nearest_neighbours(*(frame(spark, side, schema) for side in sides), "key", 3)
+    found = nearest_neighbours(*(frame(spark, side, schema) for side in sides), "key", 3, Search(cell_rows=100))
     query, target, place, reported = zip(*tuples_of(found, "int(id)", "int(match_id)", "place - 1", "squared_distance"))
 
     squared = np.square(queries[:, None] - targets).sum(axis=2)

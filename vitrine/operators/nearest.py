@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from vitrine.functions.vectors import index_of_least
-from vitrine.kernels.batches import with_vectors
+from vitrine.kernels.batches import group_starts, with_vectors
 from vitrine.kernels.distances import to_listed_centres
-from vitrine.operators.joins import lookup
+from vitrine.operators.joins import SHARD, salt
 from vitrine.operators.staging import measure
 from vitrine.schemas import VECTOR
 
@@ -36,30 +36,57 @@ def with_distances(
 
     A point stays one row, so choosing its nearest centre needs no shuffle. While the lists are within the
     broadcast limit, each Python worker gets the centres once and a point only carries its list's number.
-    Beyond it the centres are joined to the points, with busy keys salted.
+    Beyond it the points are shuffled by key, with busy keys salted, and each list goes once ahead of its points.
     """
     measured = measure(lists.withColumn("list_no", F.monotonically_increasing_id()))
+    carried = [name for name in points.columns if name not in keys and (keep_vector or name != "vector")]
+    listed = [name for name in lists.columns if name not in (*keys, "centres")]
+    fields = [*(points.schema[name] for name in (*keys, *carried)), *(lists.schema[name] for name in listed)]
+    schema = StructType([*fields, StructField("squared_distances", VECTOR)])
+    names = schema.names
+
     if measured.broadcastable:
         numbered = measured.rows.select("list_no", "centres").toArrow().sort_by("list_no")
         context = points.sparkSession.sparkContext
         shared = context.broadcast((numbered["list_no"].to_numpy(), numbered["centres"].combine_chunks()))
-        joined = points.join(F.broadcast(measured.rows.drop("centres")), list(keys))
-    else:
-        shared, joined = None, lookup(points, measured, keys, spread_by=["id"])
-    kept = joined.drop("list_no", "centres", *([] if keep_vector else ["vector"])).schema
-    names = kept.names
-
-    def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in with_vectors(batches):
-            if shared:
-                numbers, centres = shared.value
+
+        def measure_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            numbers, centres = shared.value
+            for batch in with_vectors(batches):
                 rows = numbers.searchsorted(batch["list_no"].to_numpy())
-            else:
-                centres, rows = batch["centres"], np.arange(len(batch))
-            squared = to_listed_centres(batch["vector"], centres, rows)
-            yield batch.select(names).append_column("squared_distances", squared)
+                squared = to_listed_centres(batch["vector"], centres, rows)
+                yield batch.select(names[:-1]).append_column("squared_distances", squared)
+
+        return points.join(F.broadcast(measured.rows.drop("centres")), list(keys)).mapInArrow(measure_joined, schema)
+
+    def measure_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, at, list_at in _behind_their_lists(batches, [*keys, SHARD]):
+            squared = to_listed_centres(batch["vector"].take(at), batch["centres"], list_at)
+            own = [batch[name].take(list_at if name in listed else at) for name in names[:-1]]
+            yield pa.record_batch([*own, squared], names)
+
+    salted, copies = salt(points.dropna(subset=list(keys)), measured.rows.dropna(subset=list(keys)), keys, ["id"])
+    return (
+        salted.unionByName(copies, allowMissingColumns=True)
+        .repartition(*keys, SHARD)
+        .sortWithinPartitions(*keys, SHARD, F.isnull("list_no"))
+        .mapInArrow(measure_sorted, schema)
+    )
+
 
-    return joined.mapInArrow(measure_batches, StructType([*kept, StructField("squared_distances", VECTOR)]))
+def _behind_their_lists(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """For batches in which a key's list precedes its points: each batch, its points' rows and their lists' rows."""
+    last_list = []
+    for batch in batches:
+        batch = pa.concat_batches([*last_list, batch])
+        is_list, has_vector = (np.asarray(batch[name].is_valid()) for name in ("list_no", "vector"))
+        starts = group_starts(batch, keys)
+        first = starts.repeat(np.diff(starts, append=len(batch)))
+        last_list = [batch.take(first[-1:])] if len(batch) and is_list[first[-1]] else []
+        if len(at := np.flatnonzero(is_list[first] & has_vector)):
+            yield batch, at, first[at]
 
 
 def choose_nearest(measured: DataFrame) -> DataFrame:

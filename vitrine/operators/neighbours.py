@@ -1,82 +1,90 @@
 """Nearest neighbours within groups, without comparing all pairs of a large group.
 
-Targets are kept in *cells* of bounded size. A small group is a single cell and is searched exactly.
-A large one is split by k-means, level by level, and a query descends into its nearest few cells. How
-many is measured for each group: a sample of its queries is also searched exhaustively, and the
-narrowest beam that reaches the wanted accuracy is used, up to one that visits every cell.
+Each group's targets form a tree of *cells*: a cell is split by k-means for as long as it holds too many. A query
+descends from its group's root into its nearest few cells. How many is measured for each group: a sample of its
+queries is also searched exhaustively, and the narrowest beam that reaches the wanted accuracy is used. A group
+whose root needs no split is thereby searched exactly. The result depends on ``Search`` and on no session limit.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.codec import fingerprint
 from vitrine.kernels.batches import key_groups, to_matrix, with_vectors
 from vitrine.kernels.distances import closest
 from vitrine.kernels.lloyd import KMeans
 from vitrine.operators import kmeans
-from vitrine.operators.joins import SHARD, lookup, restrict, salt
-from vitrine.operators.ranking import sample_per_key, top_per_key
+from vitrine.operators.joins import SHARD, lookup, restrict
+from vitrine.operators.ranking import lot, sample_per_key, top_per_key
 from vitrine.operators.staging import Measured, measure, stage
 from vitrine.schemas import BINARY, DOUBLE, INT, STRING, record
 from vitrine.session import rows_per_task, shuffle_partitions
 
-CELL_ROWS = 8192
-MOST_CHILDREN = 256
-# 256 ** 8 cells are more than any table needs; only vectors that cannot be told apart get this deep.
-MOST_LEVELS = 8
-TRIAL_QUERIES = 256
 # Result rows that a task builds at a time.
 MATCHES_PER_BATCH = 20_000
+# Queries are dealt out in at least this many shards for each task, as shards reach tasks by their hash.
+SHARDS_PER_TASK = 4
 
 MATCHES = record(id=STRING, width=INT, place=INT, match_id=STRING, squared_distance=DOUBLE, vector=BINARY)
 
 
+@dataclass(frozen=True)
+class Search:
+    """Settings of a neighbour search.
+
+    Attributes:
+        slack, recall: About the share ``recall`` of the results lie within ``slack`` times the true distance.
+        cell_rows: A cell with more targets is split, on a uniform sample of about this many.
+        fan_out: The most children of a cell.
+        trial_queries: The queries of a group that are searched exhaustively, to measure the recall.
+    """
+
+    slack: float = 1.1
+    recall: float = 0.97
+    cell_rows: int = 8192
+    fan_out: int = 256
+    trial_queries: int = 256
+
+
 def nearest_neighbours(
-    queries: DataFrame, targets: DataFrame, key: str, count: int, slack: float = 1.1, recall: float = 0.97
+    queries: DataFrame, targets: DataFrame, key: str, count: int, settings: Search = Search()
 ) -> DataFrame:
-    """For each query, the ``count`` nearest targets with the same ``key``, or all if there are fewer.
+    """For each query, about the ``count`` nearest targets with the same ``key``, or all if there are fewer.
 
-    Both sides are points with string keys, unique string ids and packed vectors. In a large group,
-    about the share ``recall`` of the results lie within ``slack`` times the true distance of their place.
+    Both sides are points with string keys, unique string ids and packed vectors.
 
     Returns:
         The query's ``id``, ``place`` from 1, the target's ``match_id`` and the true ``squared_distance``.
     """
-    limit = min(CELL_ROWS, rows_per_task(queries.sparkSession))
     root = F.concat(F.lit("/"), key).alias("cell")
     queries, targets = (side.select(root, "id", "vector") for side in (queries, targets))
-    columns = ["id", "place", "match_id", "squared_distance"]
-
-    large = _oversized(targets, limit)
-    if not large.count:
-        return _closest_in_cell(queries.withColumn("width", F.lit(1)), targets, count).select(columns)
-
-    small_queries, small_targets = (lookup(side, large, ["cell"], "left_anti", ["id"]) for side in (queries, targets))
-    exact = _closest_in_cell(small_queries.withColumn("width", F.lit(1)), small_targets, count)
-
-    tree = CellTree(stage(restrict(targets, large, ["cell"])).dropna(), count, limit)
-    queries = stage(restrict(queries, large, ["cell"])).dropna()
-    widths = tree.sufficient_widths(queries, slack, recall)
-    return exact.select(columns).union(tree.search(lookup(queries, widths, ["cell"], spread_by=["id"])).select(columns))
+    tree = CellTree(targets, count, settings)
+    return tree.search(tree.with_widths(queries)).select("id", "place", "match_id", "squared_distance")
 
 
 class CellTree:
-    """Large groups cut into cells. A root is named ``/<key>``, and a child ``<number>.<parent>``."""
+    """Groups of targets cut into cells. A root is named ``/<key>``, and a child ``<number>.<parent>``."""
 
-    def __init__(self, targets: DataFrame, count: int, limit: int):
-        self.count = count
+    def __init__(self, targets: DataFrame, count: int, settings: Search):
+        self.count, self.settings = count, settings
         # For each level, the cells that it splits and their children's centres.
         self.levels: list[tuple[Measured, DataFrame]] = []
-        # No result can use more copies of a vector than this, and no split could part them.
-        pending = stage(top_per_key(targets, ["cell", "vector"], ["id"], count).drop("place"))
-        self.leaves = pending.limit(0)
-        while len(self.levels) < MOST_LEVELS and (split := _oversized(pending, limit)).count:
+        pending, self.leaves, before = targets, targets.limit(0), None
+        # A level that parts nothing leaves only cells of vectors too close to be told apart.
+        while (split := _oversized(pending, settings.cell_rows)).count and (split.count, split.figures) != before:
             self.leaves = self.leaves.unionByName(lookup(pending, split, ["cell"], "left_anti", ["id"]))
-            pending = restrict(pending, split, ["cell"])
-            children = _fit_children(pending, split, limit)
+            pending, before = restrict(pending, split, ["cell"]), (split.count, split.figures)
+            if not self.levels:
+                # No result can use more copies of a vector than this, and no split could part them.
+                copies = stage(pending).dropna().withColumn("digest", fingerprint("vector"))
+                pending = stage(top_per_key(copies, ["cell", "digest"], ["id"], count).drop("digest", "place"))
+            children = _fit_children(pending, settings)
             routed = _closest_in_cell(pending.withColumn("width", F.lit(1)), children)
             pending = stage(routed.select(F.col("match_id").alias("cell"), "id", "vector"))
             filled = pending.select(F.col("cell").alias("id"))
@@ -95,50 +103,76 @@ class CellTree:
                 beam = beam.withColumn("place", place).where("place <= width").drop("place")
             beam = stage(beam)
         matches = _closest_in_cell(beam, self.leaves, self.count).drop("vector")
+        if not self.levels:
+            return matches
         return top_per_key(matches, ["id", "width"], ["squared_distance", "match_id"], self.count)
 
-    def sufficient_widths(self, queries: DataFrame, slack: float, recall: float) -> DataFrame:
-        """For each root ``cell``, the least ``width`` at which its trial queries reach the recall."""
+    def with_widths(self, queries: DataFrame) -> DataFrame:
+        """Give each query the least ``width`` at which the trial queries of its root ``cell`` reach the recall."""
+        if not self.levels:
+            return queries.withColumn("width", F.lit(1))
         root = F.regexp_extract("cell", "(?s)/.*", 0).alias("cell")
         # Widths double from ``count``, as each cell yields a match, until they cover all the root's leaves.
         doublings = f"sequence(0, greatest(0, ceil(log2(count / {self.count}))))"
         ladder = F.expr(f"transform({doublings}, step -> int({self.count} * pow(2, step)))")
-        ladders = self.leaves.select("cell").distinct().groupBy(root).count().select("cell", ladder.alias("widths"))
-        trials = stage(lookup(sample_per_key(queries, "cell", TRIAL_QUERIES), ladders, ["cell"]))
+        leaf_counts = self.leaves.select("cell").distinct().groupBy(root).count().where("count > 1")
+        ladders = leaf_counts.select("cell", ladder.alias("widths"))
+        branched = lookup(queries.dropna(), ladders, ["cell"], spread_by=["id"])
+        trials = stage(sample_per_key(branched, "cell", self.settings.trial_queries))
         found = self.search(trials.withColumn("width", F.explode("widths")).drop("widths"))
         truth = F.min("squared_distance").over(Window.partitionBy("id", "place"))
-        return (
-            found.withColumn("is_close", F.col("squared_distance") <= slack**2 * truth)
+        sufficient = F.min(F.when(F.col("recall") >= self.settings.recall, F.col("width")))
+        widths = (
+            found.withColumn("is_close", F.col("squared_distance") <= self.settings.slack**2 * truth)
             .join(trials.select("id", "cell"), "id")
             .groupBy("cell", "width")
             .agg(F.avg(F.col("is_close").cast("int")).alias("recall"))
             .groupBy("cell")
-            .agg(F.coalesce(F.min(F.when(F.col("recall") >= recall, F.col("width"))), F.max("width")).alias("width"))
+            .agg(F.coalesce(sufficient, F.max("width")).alias("width"))
         )
+        return lookup(queries, widths, ["cell"], "left", ["id"]).fillna({"width": 1})
 
 
 def _oversized(targets: DataFrame, limit: int) -> Measured:
-    return measure(targets.groupBy("cell").count().where(F.col("count") > limit))
+    return measure(targets.groupBy("cell").count().where(F.col("count") > limit), targets=F.sum("count"))
+
 
+def _fit_children(targets: DataFrame, settings: Search) -> DataFrame:
+    """Centres that cut each cell into parts of about a quarter of the limit, as targets within that cell.
 
-def _fit_children(targets: DataFrame, sizes: Measured, limit: int) -> DataFrame:
-    """Centres that cut each cell into parts of about a quarter of the limit, as targets within that cell."""
-    sample = stage(sample_per_key(targets, "cell", limit))
+    The sample is drawn where the targets lie, so only it is ever shuffled by cell.
+    """
+    sized = lookup(targets, targets.groupBy("cell").count(), ["cell"], spread_by=["id"])
+    sample = stage(sized.where(lot(F.struct("cell", "id")) * F.col("count") <= settings.cell_rows))
     start = (
-        lookup(top_per_key(sample, ["cell"], [F.xxhash64("id")], MOST_CHILDREN), sizes, ["cell"])
-        .where(F.col("place") <= F.ceil(4 * F.col("count") / limit))
+        top_per_key(sample, ["cell"], [F.xxhash64("id")], settings.fan_out)
+        .where(F.col("place") <= F.ceil(4 * F.col("count") / settings.cell_rows))
         .select("cell", F.col("place").alias("cluster_id"), F.col("vector").alias("centre"))
     )
     clusters = kmeans.cluster_rows(kmeans.fit(sample, "cell", KMeans(max_iterations=3), start))
     return clusters.select("cell", F.concat_ws(".", "cluster_id", "cell").alias("id"), F.col("centre").alias("vector"))
 
 
+def _sharded(queries: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the queries of busy cells so that all tasks get a share, and copy the cell's targets to each shard."""
+    spark = queries.sparkSession
+    counts = measure(queries.groupBy("cell").count(), queries=F.sum("count"))
+    fair_share = math.ceil((counts.figures["queries"] or 1) / (SHARDS_PER_TASK * shuffle_partitions(spark)))
+    shards = F.ceil(F.col("count") / min(fair_share, rows_per_task(spark))).cast("int").alias(SHARD)
+    busy = measure(counts.rows.select("cell", shards).where(F.col(SHARD) > 1))
+    queries, targets = (lookup(side, busy, ["cell"], "left", ["id"]).fillna({SHARD: 1}) for side in (queries, targets))
+    return (
+        queries.withColumn(SHARD, F.pmod(F.xxhash64("id"), SHARD).cast("int")),
+        targets.withColumn(SHARD, F.explode(F.sequence(F.lit(0), F.col(SHARD) - 1))),
+    )
+
+
 def _closest_in_cell(queries: DataFrame, targets: DataFrame, count: int | None = None) -> DataFrame:
     """Each query's ``count`` nearest targets in its cell; without a count, its ``width`` nearest, with its vector.
 
-    A task holds one cell's targets at a time and streams the queries past them. Busy cells are salted.
+    A task holds one cell's targets at a time and streams the queries past them.
     """
-    queries, targets = salt(queries.select("cell", "id", "width", "vector"), targets, ["cell"], ["id"])
+    queries, targets = _sharded(queries.select("cell", "id", "width", "vector"), targets)
     rows = (
         queries.unionByName(targets, allowMissingColumns=True)
         .repartition(shuffle_partitions(queries.sparkSession), "cell", SHARD)

@@ -20,7 +20,8 @@ SAMPLES_PER_RANGE = 64
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``place``.
 
-    Spark applies such a limit inside every input partition before it shuffles.
+    Spark applies a limit of up to 1,000 inside every input partition before it shuffles. Keep to that, or a
+    busy key goes whole to one task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
@@ -84,6 +85,18 @@ def running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     return _running(rows, keys, order, value, F.max, F.greatest)
 
 
+def as_of(questions: DataFrame, changes: DataFrame, keys: Sequence[str], question_id: str) -> DataFrame:
+    """Give each question the other columns of its key's last change whose ``time`` is not after its own.
+
+    They are null if there is none. A key may have only one change at a time, and a busy key is split like any other.
+    """
+    values = [name for name in changes.columns if name not in (*keys, "time")]
+    timed = changes.dropna(subset=list(keys)).select(*keys, "time", F.struct("time", *values).alias("_change"))
+    line = questions.unionByName(timed, allowMissingColumns=True).withColumn("_line", F.struct(*keys))
+    latest = running_max(line, ["_line"], ["time", question_id], F.col("_change")).where(F.isnull("_change"))
+    return latest.select(*questions.columns, *(f"through.{name}" for name in values))
+
+
 def _running(
     rows: DataFrame,
     keys: Sequence[str],

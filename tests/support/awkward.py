@@ -10,6 +10,8 @@ from tests.support.building import add_rows, at, descriptor, encoded, packed, pn
 
 BUSY = "busy"
 KEYWORDS = [BUSY, "a", "a1", "Word", "word", "größe", "ねこ", "", "two words", "a/b=%c", "k" * 300]
+MOMENTS = [-0.25, 0, 0.25, 0.5, 1, 10, 20, 23.9, 24, 50]
+INDEXES = [-1, 0, 0, 1, 2, 11]
 SOUND = encoded(descriptor(1, 2))
 UNSOUND_FEATURES = [
     None,
@@ -82,12 +84,13 @@ class _Maker:
             "batch_clusters": self.clusters(),
             "speed_writes": self.repeated(self.speed_writes()),
             "image_requests": [
-                (number, at(0), self.maybe(self.keyword()), self.maybe(rng.choice([-1, 0, 0, 1, 2, 11])))
+                (number, at(MOMENTS[number % 10]), self.maybe(self.keyword()), self.maybe(rng.choice(INDEXES)))
                 for number in range(120)
             ],
             "point_lines": self.point_lines(),
             "centroid_lines": self.centroid_lines(),
             "embeddings": [(number, *self.embedding()) for number in range(110)],
+            "photo_files": [(path, at(0), self.picture()) for path in stored_paths],
         }
 
     def maybe(self, value):
@@ -103,7 +106,7 @@ class _Maker:
         return descriptor(*(self.rng.choice([0, -0.0, 1, 2, 3, 7]) for _ in range(3)))
 
     def moment(self):
-        return at(self.rng.choice([-0.25, 0, 0.25, 0.5, 1, 10, 20, 23.9, 24, 50]))
+        return at(self.rng.choice(MOMENTS))
 
     def picture(self) -> bytes:
         rng = self.rng

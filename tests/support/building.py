@@ -95,6 +95,25 @@ def plain_png(*colour: int, side: int = 6) -> bytes:
     return png([[colour] * side] * side)
 
 
+def palette_png(*colour: int) -> bytes:
+    """One pixel of the only colour of a palette."""
+    header, data = struct.pack(">IIBBBBB", 1, 1, 8, 3, 0, 0, 0), zlib.compress(bytes(2))
+    chunks = {b"IHDR": header, b"PLTE": bytes(colour), b"IDAT": data, b"IEND": b""}
+    return b"\x89PNG\r\n\x1a\n" + b"".join(chunk(*part) for part in chunks.items())
+
+
+def bmp(red: int, green: int, blue: int) -> bytes:
+    """One pixel."""
+    headers = struct.pack("<2sIII", b"BM", 58, 0, 54) + struct.pack("<IiiHH", 40, 1, 1, 1, 24) + bytes(24)
+    return headers + bytes([blue, green, red, 0])
+
+
+def gif(*colour: int) -> bytes:
+    """One pixel."""
+    screen, frame_header = struct.pack("<HHBBB", 1, 1, 0x80, 0, 0), struct.pack("<cHHHHB", b",", 0, 0, 1, 1, 0)
+    return b"GIF89a" + screen + bytes(colour) + bytes(3) + frame_header + b"\x02\x02\x44\x01\x00;"
+
+
 def to_table(rows, schema: StructType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
 

@@ -14,6 +14,7 @@ from tests.support.brute_force import (
     colour_descriptor,
     grouped,
     members_of,
+    nearest,
     read_descriptor,
     settle,
     squared,
@@ -69,6 +70,23 @@ def downloaded_images(tables: Tables, keyword: str) -> dict:
     return {str(uuid.UUID(hashlib.sha256(f"{prefix}{u}".encode()).hexdigest()[:32])): tables.downloads[u] for u in urls}
 
 
+def import_photo_folder(rows, tables: Tables):
+    contents = {path: content for path, _, content in tables.rows("photo_files")}
+    marks = {"jpeg": (b"\xff\xd8", b"\xff\xd9"), "gif": (b"GIF", b"\0;"), "png": (b"\x89PNG", b"IEND\xaeB`\x82")}
+    assert sorted(row["file_path"] for row in rows) == sorted(contents)
+    for row in rows:
+        content, (root, folder, keyword, *below) = contents[row["file_path"]], [*row["file_path"].split("/"), ""]
+        assert row["keyword"] == (keyword if (root, folder) == ("", "images") and keyword and len(below) > 1 else None)
+        marks["bmp"] = b"BM" + len(content).to_bytes(4, "little"), b""
+        whole = [name for name, (first, last) in marks.items() if content.startswith(first) and content.endswith(last)]
+        assert [row["format"]] == (whole or [None])
+        assert {row[name] is None for name in ("width", "height", "features")} == {not whole}
+        if whole == ["png"] and content[24] == 8 and content[25] in (0, 2, 6) and not content[28]:
+            assert tuple(row["features"]) == colour_descriptor(content)
+        centres = tables.centres.get(row["keyword"]) if whole else None
+        assert row["cluster_id"] == (centres and nearest(row["features"], centres))
+
+
 def batch_cluster_images(rows, tables: Tables):
     assert_clustering(rows, tables.images)
     for row in rows:

@@ -105,6 +105,14 @@ def test_the_best_restart_is_published(spark, source, store):
     assert tuples_of(store.clusters.read(), "keyword", "cluster_center") == sorted(best)
 
 
+def test_a_sample_that_fits_badly_is_reported_and_fitted_further(spark, tmp_path, store):
+    images = [image("a", "cat", 0), image("b", "cat", 6), image("d", "dog", 5)]
+    fits = variants.approx_sampled_clustering(spark, add_rows(tmp_path, images=images), store.root, sample_size=1)
+    expected = [("cat", 1, 3, [2], 18), ("dog", 1, 5, [1], 0)]
+    assert tuples_of(fits, "keyword", "sample_size", "centres[0][0]", "cardinalities", "cost") == expected
+    assert tuples_of(store.log("poor_samples").read()) == [("cat", 36, 18)]
+
+
 def test_one_iteration_writes_both_outputs_and_reports_convergence(spark, source, store, caplog):
     with caplog.at_level(logging.INFO, "vitrine"):
         steps.kmeans_single_round(spark, source, store.root)
@@ -158,6 +166,7 @@ def test_learning_by_day_redoes_only_the_days_from_a_late_event_on(spark, source
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 100, "spark.sql.files.openCostInBytes": 1})
     files = {"a b+%.txt": [f"{n} {n}\r;x" * (n % 3) for n in range(200)], "deep/a": ["1 2", ""], "z": ["3 4"]}
+    files = {"_b": ["5 6\r", "", "7 8"], **files}
     (tmp_path / "deep").mkdir()
     for name, lines in files.items():
         (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())

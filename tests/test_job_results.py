@@ -3,13 +3,25 @@
 import pytest
 
 from tests.support.brute_force import Tables
-from tests.support.building import add_rows
-from tests.support.checking import check
+from tests.support.building import add_rows, rows_of
+from tests.support.checking import assert_same_rows, check
 from tests.support.running import TIGHT_LIMITS, file_by_file, started_ahead
 from vitrine.cli import all_jobs
 from vitrine.schemas import TABLES
 
 JOBS = all_jobs()
+# Jobs that more than one result would satisfy. The size limits must still not change which they give.
+OPEN_RESULTS = [
+    "approx_keyword_suggestions",
+    "approx_similar_images",
+    "batch_cluster_images",
+    "batch_speed_serve_cycle",
+    "cluster_embeddings_by_label",
+    "cluster_whole_collection",
+    "cold_start_gallery",
+    "rebuild_from_image_files",
+    "recluster_changed_keywords",
+]
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +34,11 @@ def outcomes(request, spark, sample_dir, awkward, tmp_path_factory):
 
     def run(case: str, name: str) -> None:
         session, tables = cases[case]
-        check(name, JOBS[name](session, tables.folder, **file_by_file(JOBS[name])), tables)
+        result = JOBS[name](session, tables.folder, **file_by_file(JOBS[name]))
+        check(name, result, tables)
+        if session is tight and name in OPEN_RESULTS:
+            results = result, JOBS[name](spark, tables.folder)
+            assert_same_rows(*([row.values() for row in rows_of(rows)] for rows in results))
 
     with started_ahead(request, run) as started:
         yield started

@@ -12,6 +12,7 @@ from tests.support.running import Stopped, stopping
 from vitrine.functions.codec import unpack
 from vitrine.kernels.lloyd import KMeans
 from vitrine.operators import blocks, kmeans
+from vitrine.sinks.commits import CommitLog
 
 BLOBS = np.random.default_rng(0).normal(size=(240, 2)) + np.tile([[0, 0], [7, 0], [0, 7]], (80, 1))
 FIGURES = ["run", "cluster_id", "cardinality", "nearest_id", "seed_id", "iterations", "cost", "point"]
@@ -85,10 +86,34 @@ def test_a_group_without_vectors_gives_no_model(spark, split_above):
     assert kmeans.fit(points_of(spark, [None, None]), "key", split_above=split_above).count() == 0
 
 
-def test_a_head_start_still_finds_points_that_its_sample_missed(spark, tight_limits):
+def test_rare_points_of_a_split_group_are_found(spark, tight_limits):
     points = points_of(spark, [[0]] * 300 + [[5], [9]])
-    models = kmeans.fit(points, "key", KMeans(head_start=True))
-    assert clusters_of(models, "point", "cardinality") == [([0], 300), ([5], 1), ([9], 1)]
+    assert clusters_of(kmeans.fit(points, "key"), "point", "cardinality") == [([0], 300), ([5], 1), ([9], 1)]
+
+
+def test_finished_buckets_of_small_groups_survive_a_stop(spark, out, tight_limits, monkeypatch):
+    rows = 3 * 24 * spark.sparkContext.defaultParallelism
+    points = spark.range(rows).selectExpr("id div 4 AS key", "id", "array(double(id)) AS vector")
+    monkeypatch.setattr(kmeans, "TASKS_PER_BUCKET", 1)
+    with stopping(lambda path: True), pytest.raises(Stopped):
+        kmeans.fit(points, "key", progress_dir=out)
+    finished = CommitLog(spark, f"{out}/finished")
+    assert 0 < finished.read().count() < rows / 4
+    assert clusters_of(kmeans.fit(points, "key", progress_dir=out)) == clusters_of(kmeans.fit(points, "key"))
+    assert finished.read().count() == rows / 4
+
+
+@pytest.mark.parametrize("split_above", [None, 0])
+def test_a_changed_group_goes_on_from_its_centres_unless_its_start_is_given(spark, out, split_above):
+    before, after = points_of(spark, [[0], [10]]), points_of(spark, [[11], [9], [1]])
+
+    def resumed(folder: str, start=None):
+        for points in (before, after):
+            models = kmeans.fit(points, "key", KMeans(k=2), start, f"{out}/{folder}", split_above)
+        return clusters_of(models, "cluster_id", "point", "cardinality")
+
+    assert resumed("open") == [(1, [1], 1), (2, [10], 2)]
+    assert resumed("given", start_at(spark, [12], [2])) == [(1, [10], 2), (2, [1], 1)]
 
 
 def test_a_stopped_run_goes_on_from_its_saved_centres(spark, out, monkeypatch):

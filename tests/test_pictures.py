@@ -9,10 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from tests.support.building import add_rows, at, chunk, plain_png, png, tuples_of
+from tests.support.building import add_rows, at, bmp, chunk, gif, palette_png, plain_png, png, tuples_of
 from vitrine.kernels.block_colours import block_colour_histogram
 from vitrine.kernels.edge_colours import edge_colour_histogram
+from vitrine.kernels.picture_formats import picture_format
 from vitrine.kernels.png import SIGNATURE, inflate, to_rgb
+from vitrine.plans.batch import rebuild_from_image_files
 from vitrine.plans.features import describe_picture_folder, extract_colour_descriptors, scan_picture_folder
 from vitrine.sinks.store import Store
 
@@ -109,6 +111,25 @@ def test_edge_directions(tile, texture):
     assert filled_bins(np.tile(np.array(tile)[..., None], (4, 4, 3))) == {(texture, 1)}
 
 
+@pytest.mark.parametrize(
+    "blocks, levels",
+    [
+        # Shares of 0.62, 0.25, 0.11 and 0.02 lie nearest the flat levels 0.555, 0.261, 0.114 and 0.024.
+        ({"white": 62, "black": 25, "red": 11, "blue": 2}, {(0, 0): 7, (0, 2): 5, (0, 4): 3, (0, 19): 1}),
+        # An edge's share of 0.03 is level 4 of the straight edges (0.027), and 0.06 level 2 of the rough ones.
+        ({"black": 91, "stripe": 3, "chequer": 6}, {(0, 2): 7, (2, 1): 4, (1, 1): 2}),
+        # A light grey is both white and grey, so 22 such blocks give each 22 of 122 votes, or 0.18.
+        ({"black": 78, "light grey": 22}, {(0, 2): 7, (0, 0): 4, (0, 1): 4}),
+    ],
+)
+def test_levels_of_mixed_pictures(blocks, levels):
+    plain = {"white": 255, "black": 0, "light grey": 200, "red": (255, 0, 0), "blue": (0, 0, 255)}
+    tiles = plain | {"stripe": [[[255]], [[0]]], "chequer": [[[255], [0]], [[0], [255]]]}
+    laid = np.array([np.broadcast_to(tiles[name], (2, 2, 3)) for name, count in blocks.items() for _ in range(count)])
+    picture = laid.reshape(10, 10, 2, 2, 3).swapaxes(1, 2).reshape(1, 20, 20, 3).astype(np.uint8)
+    assert {divmod(bin, 24): level for bin, level in enumerate(edge_colour_histogram(picture)[0]) if level} == levels
+
+
 def test_a_custom_extractor_is_used_and_broken_files_are_set_aside(spark, tmp_path, out):
     files = [("/a", at(0), plain_png(9, 8, 7, 0)), ("/b", at(0), plain_png(5)), ("/c", at(0), b"<html>")]
     source = add_rows(tmp_path, image_files=files)
@@ -117,18 +138,35 @@ def test_a_custom_extractor_is_used_and_broken_files_are_set_aside(spark, tmp_pa
     assert tuples_of(Store(spark, out).rejected("pictures").read()) == [("/c", "undecodable")]
 
 
-def test_a_folder_of_picture_files_can_be_scanned(spark, tmp_path):
-    (tmp_path / "cat").mkdir()
-    (tmp_path / "cat" / "a%20b +c.txt").write_bytes(png(PIXELS))
-    (tmp_path / "broken.png").write_bytes(png(PIXELS)[:-20])
-    scanned = tuples_of(scan_picture_folder(spark, str(tmp_path)), "file_path", "decodable", "width")
-    assert scanned == [("/images/broken.png", False, None), ("/images/cat/a%20b +c.txt", True, 2)]
-
-
-def test_a_folder_of_other_formats_can_be_described(spark, tmp_path):
-    headers = struct.pack("<2sIII", b"BM", 58, 0, 54) + struct.pack("<IiiHH", 40, 1, 1, 1, 24) + bytes(24)
-    (tmp_path / "one.bmp").write_bytes(headers + bytes([3, 2, 1, 0]))
-    (tmp_path / "two.png").write_bytes(plain_png(9, 8, 7, 255))
-    (tmp_path / "page.png").write_bytes(b"<html>")
-    described = describe_picture_folder(spark, str(tmp_path), lambda pictures: pictures.mean(axis=(1, 2)))
-    assert tuples_of(described) == [("/images/one.bmp", [1, 2, 3]), ("/images/two.png", [9, 8, 7])]
+def test_every_file_of_a_folder_is_scanned(spark, tmp_path):
+    files = {"cat/a%20b +c.txt": png(PIXELS), "broken.png": png(PIXELS)[:-20], "empty.png": b""}
+    files |= {"_Ab3 %41.png": png(PIXELS), ".hidden/deep/é.png": png(PIXELS), "cat/.a": b""}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    scanned = tuples_of(scan_picture_folder(spark, str(tmp_path)), "file_path", "size_bytes", "decodable")
+    assert scanned == sorted((f"/images/{name}", len(data), data == png(PIXELS)) for name, data in files.items())
+
+
+def test_a_folder_of_other_formats_can_be_described(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("vitrine.operators.pictures.FILES_PER_FOLDER", 2)
+    files = {"a": bmp(1, 2, 3), "b": bmp(1, 2, 3), "c": gif(4, 5, 6), "d": palette_png(7, 8, 9), "e": plain_png(9, 8, 7, 255)}
+    for name, content in (files | {"page": b"<html>", "sham": b"BM" + bytes(60)}).items():
+        (tmp_path / name).write_bytes(content)
+    described = describe_picture_folder(spark, str(tmp_path), lambda stack: stack.mean(axis=(1, 2)))
+    expected = [[1, 2, 3], [1, 2, 3], [4, 5, 6], [7, 8, 9], [9, 8, 7]]
+    assert tuples_of(described) == [(f"/images/{name}", colour) for name, colour in zip(files, expected)]
+
+
+def test_a_jpeg_is_described_and_no_cut_off_picture_is(spark, tmp_path, out):
+    written = spark._jvm.java.io.ByteArrayOutputStream()
+    original = spark._jvm.javax.imageio.ImageIO.read(spark._jvm.java.io.ByteArrayInputStream(plain_png(200, 100, 30)))
+    spark._jvm.javax.imageio.ImageIO.write(original, "jpeg", written)
+    whole = {"jpeg": written.toByteArray(), "gif": gif(1, 2, 3), "bmp": bmp(1, 2, 3), "png": palette_png(1, 2, 3)}
+    for name, content in whole.items():
+        assert picture_format(content) == name
+        assert {picture_format(content[:end]) for end in range(len(content))} == {None}
+
+    source = add_rows(tmp_path, image_files=[("/images/cat/a", at(0), whole["jpeg"])])
+    rebuilt = rebuild_from_image_files(spark, source, out, formats=["jpeg"])
+    assert tuples_of(rebuilt, "cluster_center") == [([7.0 * (bin % 16 == 10) for bin in range(144)],)]

@@ -1,15 +1,26 @@
 """Properties of the physical plans that the jobs' speed at scale depends on."""
 
 import re
+from unittest.mock import Mock
 
+import pytest
+
+from tests.support.building import at, frame, image, speed_write
 from tests.support.running import plan_of
 from vitrine.operators.nearest import assign
 from vitrine.operators.points import described_images, image_points
-from vitrine.plans.serving import serve_keyword_index
+from vitrine.plans import serving
+from vitrine.plans.batch import batch_cluster_images
+from vitrine.plans.features import import_feature_vectors
+from vitrine.plans.serving import cluster_picture, serve_keyword_index
 from vitrine.plans.steps import read_points_and_centres
+from vitrine.schemas import TABLES
+from vitrine.session import BROADCAST_BYTES
+from vitrine.sinks import upserts
+from vitrine.sinks.image_table import stamp_images
 from vitrine.sinks.speed_table import latest_speed_rows
 from vitrine.sinks.store import Store
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import find_rows, read_table
 
 
 def test_assigning_needs_no_shuffle_and_one_python_step(spark, sample_dir):
@@ -40,5 +51,57 @@ def test_a_single_cluster_is_looked_up_in_the_scan(spark, sample_dir):
 
 def test_a_compact_image_table_is_read_without_a_shuffle(spark, sample_dir, out):
     table = Store(spark, out).images
-    table.start_from(read_table(spark, sample_dir, "images"))
+    table.take_in(read_table(spark, sample_dir, "images"))
     assert "Exchange" not in plan_of(table.read())
+
+
+def test_centres_beyond_the_broadcast_limit_are_not_joined_to_each_point(spark, sample_dir, configure):
+    configure({BROADCAST_BYTES: 0})
+    assert "Join" not in plan_of(assign(*read_points_and_centres(spark, sample_dir)))
+
+
+@pytest.mark.parametrize("job", [batch_cluster_images, import_feature_vectors])
+def test_the_image_table_is_read_once(spark, sample_dir, job):
+    images, rows_read = read_table(spark, sample_dir, "images"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    job(spark, {"images": lambda: images.mapInArrow(counted, images.schema)}).collect()
+    assert rows_read.value == images.count()
+
+
+@pytest.fixture
+def used_store(spark, out):
+    """A store whose tables each have a compacted commit and a later one."""
+    store = Store(spark, out)
+    for hours in range(3):
+        written = {
+            store.files: frame(spark, [(f"/{n}", at(hours), bytes([n, hours])) for n in range(9)], TABLES["image_files"]),
+            store.images: stamp_images(frame(spark, [image("a", "cat", path="/1", hours=hours)], TABLES["images"])),
+            store.speed: frame(spark, [speed_write("cat", 0, hours, 0, [], [], "a")], TABLES["speed_writes"]),
+        }
+        for table, rows in written.items():
+            table.compact()
+            table.upsert(rows)
+    return store
+
+
+def test_pictures_are_filtered_by_key_before_any_shuffle(spark, used_store, monkeypatch):
+    wanted = frame(spark, [("/1",), ("/2",), (None,)], "file_path string")
+    for pushed_keys, sign in ((5000, "In(file_path"), (1, "LeftSemi")):
+        monkeypatch.setattr(upserts, "PUSHED_KEYS", pushed_keys)
+        found = find_rows(spark, used_store.as_source(), "image_files", wanted)
+        above, below = re.split(r"\bExchange", plan_of(found))
+        assert sign in below and "Join" not in above
+        assert sorted(row.content for row in found.collect()) == [bytes([1, 2]), bytes([2, 2])]
+
+
+def test_one_picture_is_found_by_partition_and_key_in_each_table(spark, used_store, monkeypatch):
+    monkeypatch.setattr(serving, "first_value", watched := Mock(wraps=serving.first_value))
+    assert cluster_picture(spark, used_store.as_source(), "cat", 0) == bytes([1, 2])
+    for call, key in zip(watched.call_args_list, ["keyword", "id", "file_path"], strict=True):
+        plan = plan_of(call.args[0])
+        assert re.search(r"PartitionFilters: \[[^\]]*bucket", plan) and plan.count(f"EqualTo({key},") == 2

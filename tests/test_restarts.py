@@ -20,6 +20,7 @@ RESTARTABLE = [name for name, job in JOBS.items() if ".streaming." in job.__modu
     "merge_image_cells",
     "resume_point_file_clustering",
     "incremental_centre_updates",
+    "import_photo_folder",
 ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support.building import add_rows, at, cell, cluster, frame, image, speed_write, tuples_of, version
 from vitrine.plans import upkeep
 from vitrine.schemas import LONG, TABLES, record
+from vitrine.session import RETENTION_SECONDS
 from vitrine.sinks.commits import CommitLog
 from vitrine.sinks.image_table import stamp_cells
 from vitrine.sinks.store import Store
@@ -78,6 +79,19 @@ def test_a_stream_table_stays_compact_and_ignores_replays(spark, out):
     assert tuples_of(table.read(), "key", "total") == [(0, 6), (1, 5)]
 
 
+def test_a_writer_deletes_only_its_own_superseded_commits_after_the_retention_time(spark, out, configure):
+    earlier, table = (Store(spark, out).stream_table("totals", record(key=LONG), ["key"]) for _ in range(2))
+    table.compact_after = 2
+    for batch_id, writer in enumerate([earlier, table, table]):
+        writer.revise(frame(spark, [(batch_id,)], "key long"), batch_id)
+    assert len(table.log.superseded()) == 2
+    configure({RETENTION_SECONDS: 0})
+    table.compact()
+    assert [commit[:2] for commit in table.log.superseded()] == [(0, 0)]
+    assert tuples_of(table.read(), "key") == [(0,), (1,), (2,)] and table.has(2)
+    assert tuples_of(table.read_matching([1, 7]), "key") == [(1,)]
+
+
 def test_a_refresh_removes_surplus_indexes_once(spark, tmp_path, out):
     far_future = 10**6
     source = add_rows(

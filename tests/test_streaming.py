@@ -1,23 +1,27 @@
 """What the streaming jobs store, and how they go on when more input arrives. The statuses are made up."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.building import (
     add_rows,
     at,
+    bmp,
     cell,
     cluster,
     descriptor,
     encoded,
     event,
     image,
+    palette_png,
     plain_png,
     status,
     tuples_of,
     version,
 )
-from tests.support.running import stopping
+from tests.support.running import Stopped, stopping
 from vitrine.schemas import TABLES
 from vitrine.sinks.store import Store
 from vitrine.sources.tables import with_tables
@@ -32,6 +36,7 @@ MEDIA = [
     ("http://a/gone", 404, BLACK),
     ("http://a/slow", None, None),
     ("http://a/void", 200, None),
+    ("a/no-scheme", 200, BLACK),
 ]
 
 
@@ -58,7 +63,7 @@ def test_the_intake_stores_files_images_and_failures(spark, source, store):
     assert tuples_of(store.files.read(), "file_path", "content") == list(zip(paths, [b"<html>", WHITE]))
     assert tuples_of(store.images.read().drop("id", "updated_at")) == [("cat", path, None) for path in paths]
     reasons = [reason for (reason,) in tuples_of(store.rejected("downloads").read(), "reason")]
-    assert reasons == ["http_404", "no_content", "timeout", "unreachable"]
+    assert reasons == ["http_404", "malformed_url", "no_content", "timeout", "unreachable"]
 
 
 def test_a_photo_is_downloaded_once(spark, source, store):
@@ -126,6 +131,27 @@ def test_a_following_stream_picks_up_a_batch_while_it_runs(spark, source, store)
     assert not spark.streams.active
 
 
+def test_an_idle_stream_picks_up_a_batch(spark, source, store):
+    (Path(source) / "statuses.parquet").mkdir()
+    arrivals = [[cluster("cat", 2, 9, "second")], [cluster("cat", 1, 9, "first"), cluster("cat", 1, 5, "older")]]
+
+    def publish_then_stop(path: str) -> bool:
+        return not (arrivals and add_rows(source, batch_clusters=arrivals.pop(0)))
+
+    with stopping(publish_then_stop), pytest.raises(Stopped):
+        speed.speed_layer_end_to_end(spark, source, store.root, Pace(follow="100 milliseconds"))
+    state = store.speed.state(["cat"])
+    assert tuples_of(state, "batch_version", "member_id") == [(version(9), "first"), (version(9), "second")]
+    assert not spark.streams.active
+
+
+@pytest.mark.parametrize("formats, described", [({}, 2), ({"formats": ["png", "bmp"]}, 3)])
+def test_the_streaming_layer_describes_any_png_and_other_formats_on_request(spark, source, formats, described):
+    add_rows(source, remote_media=[("http://a/palette", 200, palette_png(1, 2, 3)), ("http://a/bmp", 200, bmp(1, 2, 3))])
+    add_rows(source, statuses=[status(1, 0, "cat", "http://a/palette", "http://a/bmp", "http://a/black")])
+    assert speed.speed_layer_end_to_end(spark, source, **formats).first().images_described == described
+
+
 def test_events_that_cannot_be_used_are_set_aside_with_a_reason(spark, source, store):
     events = [event("good", "cat", 1), event("early", "cat", -1), event("unnamed", None, 1), ("bad", "cat", [], at(1))]
     add_rows(source, feature_events=events, image_cells=[])
@@ -169,11 +195,11 @@ def test_the_distinct_estimate_holds_for_many_urls(spark, source, store):
     assert estimate == pytest.approx(30_000, rel=0.05)
 
 
-def test_a_bound_on_repeats_still_drops_those_within_it(spark, source, store):
-    add_rows(source, statuses=[status(1, 0, "cat"), status(2, 30, "cat")])
-    add_rows(source, statuses=[status(1, 0, "cat"), status(3, 0.5, "cat")])
-    counts = monitors.stream_hourly_photo_counts(spark, source, store.root, Pace(1, repeats_within="2 days"))
-    assert tuples_of(counts, "hour_start", "status_count") == [(at(0), 2), (at(30), 1)]
+def test_rows_count_once_however_late_they_are(spark, source, store):
+    for statuses in ([status(1, 0, "cat"), status(2, 9000, "cat")], [], [status(1, 0, "cat"), status(3, 0.5, "cat")]):
+        add_rows(source, statuses=statuses)
+    counts = monitors.stream_hourly_photo_counts(spark, source, store.root, Pace(1))
+    assert tuples_of(counts, "hour_start", "status_count") == [(at(0), 2), (at(9000), 1)]
 
 
 def test_any_stream_can_stand_for_a_table(spark, source, store, tmp_path):

@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -14,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine import plans, streaming
 from vitrine.kernels.block_colours import block_colour_histogram
 from vitrine.kernels.edge_colours import edge_colour_histogram
+from vitrine.kernels.picture_formats import FORMATS
 from vitrine.plans.point_files import cluster_point_folder
+from vitrine.plans.replay import picture_shown_at
 from vitrine.plans.serving import cluster_picture
 from vitrine.schemas import TABLES
 from vitrine.session import build_session
@@ -32,6 +35,7 @@ SPECIAL_OPTIONS = {
     "extractor": {"choices": EXTRACTORS},
     "factors": {"type": float, "nargs": "+"},
     "files_per_batch": {"type": int},
+    "formats": {"choices": FORMATS, "nargs": "+"},
     "keywords": {"nargs": "+"},
 }
 
@@ -87,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("keyword")
     command.add_argument("index", type=int)
     command.add_argument("file", type=Path)
+    command.add_argument("--at", type=datetime.fromisoformat, help="an instant in the serving history of --store")
     _add_inputs(command)
 
     add_command("compact", _compact, _compact).add_argument("store")
@@ -101,6 +106,7 @@ def _add_inputs(command: argparse.ArgumentParser) -> None:
     inputs.add_argument("--point-folder", help="text point files, read as point_lines")
     inputs.add_argument("--centroid-folder", help="text centroid files, read as centroid_lines")
     inputs.add_argument("--picture-folder", help="picture files, read as image_files")
+    inputs.add_argument("--photo-folder", help="picture files, read as photo_files")
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
@@ -109,7 +115,6 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         if isinstance(default, Pace):
             command.add_argument("--files-per-batch", type=int, help="the most input files in a micro-batch")
             command.add_argument("--follow", metavar="INTERVAL", help='keep running, e.g. every "30 seconds"')
-            command.add_argument("--repeats-within", metavar="INTERVAL", help='forget ids after, e.g., "3 days"')
         elif name in SPECIAL_OPTIONS:
             command.add_argument(flag, **SPECIAL_OPTIONS[name])
         elif isinstance(default, bool):
@@ -124,6 +129,7 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
         "point_lines": (read_point_folder, options.point_folder),
         "centroid_lines": (read_point_folder, options.centroid_folder),
         "image_files": (read_picture_folder, options.picture_folder),
+        "photo_files": (read_picture_folder, options.photo_folder),
     }
     locations |= {name: partial(read, spark, path) for name, (read, path) in folders.items() if path}
     if unknown := locations.keys() - TABLES.keys():
@@ -140,7 +146,7 @@ def _parameters(job: Callable, options: argparse.Namespace) -> dict:
     if "out_dir" in names:
         given["out_dir"] = options.out
     if "pace" in names:
-        given["pace"] = Pace(options.files_per_batch, options.follow, options.repeats_within)
+        given["pace"] = Pace(options.files_per_batch, options.follow)
     return given
 
 
@@ -156,8 +162,11 @@ def _run_point_folder(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _save_picture(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Save the picture now shown for one keyword and cluster index as a new local file."""
-    content = cluster_picture(spark, _source(spark, options), options.keyword, options.index)
+    """Save the picture shown for one keyword and cluster index, now or at an earlier instant, as a new local file."""
+    if options.at:
+        content = picture_shown_at(spark, options.store, options.keyword, options.index, options.at)
+    else:
+        content = cluster_picture(spark, _source(spark, options), options.keyword, options.index)
     if content is None:
         raise LookupError(f"no picture for cluster {options.index} of {options.keyword!r}")
     with options.file.open("xb") as file:

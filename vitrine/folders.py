@@ -1,5 +1,8 @@
 """The few file system calls that Spark's readers and writers do not offer. They work on any Hadoop URI."""
 
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +29,30 @@ def touch(spark: SparkSession, location: str) -> None:
     files.createNewFile(path)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    path, files = _open(spark, location)
+    return files.exists(path)
+
+
+def move(spark: SparkSession, location: str, target: str) -> None:
+    """Give a folder a name that nothing has yet."""
+    (path, files), (new_path, _) = _open(spark, location), _open(spark, target)
+    if files.exists(new_path) or not files.rename(path, new_path):
+        raise OSError(f"could not move {location} to {target}")
+
+
+def remove_own(spark: SparkSession, location: str) -> None:
+    """Delete what the caller itself has made, under a unique name, in this run."""
+    path, files = _open(spark, location)
+    files.delete(path, True)
+
+
+def in_task(location: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for an absolute path or a ``qualified`` location. Tasks have no Hadoop client."""
+    uri = f"file:{location}" if location.startswith("/") else location.replace("s3a://", "s3://", 1)
+    return FileSystem.from_uri(quote(uri, safe=":/@"))
+
+
 def _open(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

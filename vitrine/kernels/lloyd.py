@@ -38,8 +38,6 @@ class KMeans:
         runs: Independent starts per group, which share the passes over its points.
         grow_to: After settling, go on as the next run with one more centre, up to this many.
         min_gain: Also stop once an iteration would lower the cost by no more than this share.
-        head_start: Let a group that is split over tasks first settle on a sample of its points,
-            which saves the passes of its draws and of its first iterations.
         apply_last_move: Report the centres after the last, small move and not before it.
             Cardinalities always count the points nearest the centres before it.
     """
@@ -52,7 +50,6 @@ class KMeans:
     runs: int = 1
     grow_to: int = 0
     min_gain: float = 0.0
-    head_start: bool = False
     apply_last_move: bool = False
 
     def __post_init__(self):
@@ -133,7 +130,7 @@ class Cluster:
 
 @dataclass
 class Model:
-    """The state of one run on one group."""
+    """The state of one run on one group. The ``digest`` tells which points and start it belongs to."""
 
     key: Any
     run: int
@@ -142,6 +139,7 @@ class Model:
     previous: list[Cluster] = field(default_factory=list)
     iterations: int = 0
     draws: int = 0
+    digest: int = 0
 
     @classmethod
     def from_row(cls, row: dict) -> "Model":

@@ -42,6 +42,14 @@ def inflate(content: bytes | None) -> tuple[Shape, bytes] | None:
     return Shape(width, height, CHANNELS[colour_type]), rows
 
 
+def is_whole(content: bytes) -> bool:
+    """Whether a PNG file of any kind has all its chunks, each with the right checksum."""
+    try:
+        return any([kind == b"IDAT" for kind, _ in _chunks(content)])
+    except (ValueError, struct.error):
+        return False
+
+
 def to_rgb(shape: Shape, pictures: Sequence[bytes]) -> np.ndarray:
     """Inflated pictures of one shape as bytes indexed by picture, y, x and red/green/blue. Alpha is dropped."""
     rows = np.frombuffer(b"".join(pictures), np.uint8).reshape(len(pictures), shape.height, -1)

@@ -39,21 +39,19 @@ HIT = record(part=INT, rest=DOUBLE, total=DOUBLE)
 def settle_in_passes(
     points: DataFrame, count: int, models: DataFrame, settings: KMeans, folder: str, passes_per_save: int
 ) -> DataFrame:
-    """Advance the models of ``count`` points, or those saved in ``folder``, until all are done, and return them."""
+    """Advance the models of ``count`` points until all are done, saving them in ``folder``, and return them."""
     parts = task_count(points.sparkSession, count)
     blocks = cut_into_blocks(points, count, parts).persist()
     try:
         state = locate_models(models.select(F.struct("*").alias("model")), blocks)
         saved = CommitLog(points.sparkSession, folder, state.schema)
-        is_unfinished = F.col("model.step") != DONE
-        if saved.commits():
-            state = locate_models(saved.read_latest().where(is_unfinished), blocks)
+        is_unfinished, earlier = F.col("model.step") != DONE, len(saved.commits())
         while True:
             for _ in range(passes_per_save):
                 state = run_pass(state, blocks, settings, parts)
             state, figures = saved.write_and_count(state, unfinished=F.count_if(is_unfinished))
             if not figures["unfinished"]:
-                return saved.read().where(~is_unfinished).select("model.*")
+                return saved.read(saved.commits()[earlier:]).where(~is_unfinished).select("model.*")
             state = state.where(is_unfinished)
     finally:
         blocks.unpersist()

@@ -2,10 +2,14 @@
 
 Groups are counted first. One that fits the per-task row limit is shuffled once and settled inside a
 task. A larger one is cut into blocks that are spread over the cluster, and each of its steps is a
-Spark pass (see ``blocks``). Both follow the same rules, so the limit does not change the result,
-unless large groups are given a head start.
+Spark pass (see ``blocks``). Both follow the same rules and weigh every point, so the limit does not
+change the result.
+
+Every model is saved with a digest of its group's points. A stopped run keeps the models whose digest
+still holds, so it may be resumed after its input has changed.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
@@ -20,16 +24,15 @@ from vitrine.kernels.batches import key_groups, to_matrix
 from vitrine.kernels.lloyd import DONE, DRAW, MOVE, KMeans, Model, Tally
 from vitrine.operators.blocks import settle_in_passes
 from vitrine.operators.joins import lookup, restrict
-from vitrine.operators.ranking import lot
-from vitrine.operators.staging import stage
+from vitrine.operators.ranking import first_per_key
+from vitrine.operators.staging import measure
 from vitrine.schemas import BINARY, DOUBLE, INT, LONG, STRING, record
 from vitrine.session import new_folder, rows_per_task, task_count
 from vitrine.sinks.commits import CommitLog
 
-# The numbers of the two commits that make up a result.
-WHOLE_GROUPS, SPLIT_GROUPS = 0, 1
-
-HEAD_START_ROWS = 10_000
+# Groups that settle inside a task are saved in buckets of about this many times the row limit for each core.
+TASKS_PER_BUCKET = 4
+MOST_BUCKETS = 64
 MODELS_PER_BATCH = 500
 
 
@@ -49,7 +52,8 @@ def fit(
         start: Rows of ``key``, ``cluster_id`` and a packed ``centre`` to go on from; a null centre is a
             vacancy. Only these groups are then clustered. Without it every group draws ``settings.k``.
         progress_dir: Where finished groups, and the centres of split groups as they go, are saved.
-            Calling again with the same folder continues from there.
+            Calling again with the same folder and settings keeps the work on unchanged groups and fits
+            new ones. A changed group goes on from its saved centres, unless ``start`` or ``factors`` fix its start.
         split_above: Overrides the session's row limit. With 0 every group is clustered in passes.
         passes_per_save: How many passes a stop may lose.
 
@@ -57,37 +61,39 @@ def fit(
         ``key``, ``run``, ``iterations``, ``point_count``, the total ``cost`` and the array ``clusters``.
     """
     spark = points.sparkSession
-    progress_dir = progress_dir or new_folder(spark)
+    folder = progress_dir or new_folder(spark)
     limit = rows_per_task(spark) if split_above is None else split_above
     points = points.select(F.col(key).alias("key"), "id", "vector")
     schema = _model_schema(points.schema["key"].dataType, points.schema["id"].dataType)
+    finished = CommitLog(spark, f"{folder}/finished", schema)
+    passes = CommitLog(spark, f"{folder}/passes", record(model=schema))
+
+    groups = _count_groups(points, start.withColumnRenamed(key, "key") if start else None, settings, bool(progress_dir))
+    saved = None
+    if progress_dir and (finished.commits() or passes.commits()):
+        saved = finished.read().unionByName(passes.read().select("model.*"))
+        done = finished.read().select("key", "digest", F.lit(True).alias("is_done")).distinct()
+        groups = groups.join(done, ["key", "digest"], "left").withColumn("slots", F.expr("if(is_done, null, slots)"))
 
     is_large, is_wanted = F.col("count") > limit, F.col("slots").isNotNull()
     is_whole, is_split = is_wanted & ~is_large, is_wanted & is_large
-    groups, rows = CommitLog(spark, f"{progress_dir}/groups").write_and_count(
-        _count_groups(points, start.withColumnRenamed(key, "key") if start else None, settings),
-        0,
-        whole=F.sum(F.when(is_whole, F.col("count"))),
-        split=F.sum(F.when(is_split, F.col("count"))),
-        total=F.sum("count"),
-    )
+    kinds = {"whole": is_whole, "split": is_split, "all": F.lit(True)}
+    counted = measure(groups, **{kind: F.sum(F.when(chosen, F.col("count"))) for kind, chosen in kinds.items()})
+    groups, rows = counted.rows, counted.figures
+    models_of = partial(_models, saved=saved, settings=settings, schema=schema, is_open=not (start or settings.factors))
 
-    finished = CommitLog(spark, f"{progress_dir}/finished", schema)
-    if rows["whole"] and not finished.find(WHOLE_GROUPS):
+    if rows["whole"]:
         others = groups.where(~is_whole).select("key")
-        own = points if rows["whole"] == rows["total"] else lookup(points, others, ["key"], "left_anti", ["id"])
-        models = _starting_models(groups.where(is_whole), settings, schema)
-        finished.write(_settle_in_tasks(own, models, settings, task_count(spark, rows["whole"])), WHOLE_GROUPS)
-    if rows["split"] and not finished.find(SPLIT_GROUPS):
+        own = points if rows["whole"] == rows["all"] else lookup(points, others, ["key"], "left_anti", ["id"])
+        for bucket, in_bucket, size in _buckets(own, rows["whole"]):
+            models = models_of(groups.where(is_whole & in_bucket))
+            finished.write(_settle_in_tasks(bucket, models, settings, task_count(spark, size)))
+    if rows["split"]:
         split = groups.where(is_split)
-        own = points if rows["split"] == rows["total"] else restrict(points, split, ["key"])
-        if settings.head_start:
-            split = _fit_on_samples(points, split, settings, schema, task_count(spark, rows["split"] // 10))
-        models = _starting_models(split, settings, schema)
-        settled = settle_in_passes(own, rows["split"], models, settings, f"{progress_dir}/passes", passes_per_save)
-        finished.write(settled, SPLIT_GROUPS)
-
-    results = finished.read()
+        own = points if rows["split"] == rows["all"] else restrict(points, split, ["key"])
+        finished.write(settle_in_passes(own, rows["split"], models_of(split), settings, passes.path, passes_per_save))
+
+    results = finished.read() if saved is None else finished.read().join(groups, ["key", "digest"], "left_semi")
     if settings.grow_to:
         # A run that found no further point to add only repeats the run before it.
         results = results.where(f"run = 1 OR size(clusters) = {settings.k} + run - 1")
@@ -140,51 +146,80 @@ def _model_schema(key: DataType, point_id: DataType) -> StructType:
         seed_weight=DOUBLE,
     )
     clusters = ArrayType(cluster)
-    return record(key=key, run=INT, step=STRING, clusters=clusters, previous=clusters, iterations=INT, draws=INT)
+    return record(
+        key=key, run=INT, step=STRING, clusters=clusters, previous=clusters, iterations=INT, draws=INT, digest=LONG
+    )
 
 
-def _count_groups(points: DataFrame, start: DataFrame | None, settings: KMeans) -> DataFrame:
-    """Each group's row ``count``, and its starting ``slots`` if there is anything to do for it."""
-    sizes = points.groupBy("key").count()
+def _count_groups(points: DataFrame, start: DataFrame | None, settings: KMeans, with_digest: bool) -> DataFrame:
+    """Each group's row ``count`` and ``digest``, and its starting ``slots`` if there is anything to do for it."""
+    content = F.bit_xor(F.xxhash64("id", "vector")) if with_digest else F.lit(0)
+    groups = points.groupBy("key").agg(F.count("*").alias("count"), content.alias("digest"))
     if start is None:
         vacancy = "struct(n AS cluster_id, binary(null) AS centre)"
-        return sizes.withColumn("slots", F.expr(f"transform(sequence(1, {settings.k}), n -> {vacancy})"))
-    slots = start.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("cluster_id", "centre"))).alias("slots"))
-    if not settings.max_iterations:
-        slots = slots.where("exists(slots, slot -> slot.centre IS NULL)")
-    return sizes.join(slots.hint("merge"), "key", "left")
+        groups = groups.withColumn("slots", F.expr(f"transform(sequence(1, {settings.k}), n -> {vacancy})"))
+    else:
+        slots = start.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("cluster_id", "centre"))).alias("slots"))
+        if not settings.max_iterations:
+            slots = slots.where("exists(slots, slot -> slot.centre IS NULL)")
+        groups = groups.join(slots.hint("merge"), "key", "left")
+    return groups.withColumn("digest", F.xxhash64("digest", "count", "slots"))
+
 
+def _buckets(points: DataFrame, count: int) -> Iterator[tuple[DataFrame, Column, int]]:
+    """The points by hash of key: those of each bucket, the condition that its keys meet, and about their number.
 
-def _starting_models(groups: DataFrame, settings: KMeans, schema: StructType) -> DataFrame:
-    """A model for each group and run. Given centres move first; their vacancies are then refilled like emptied ones."""
+    The points are filed by bucket first, so that each bucket reads only its own.
+    """
+    spark = points.sparkSession
+    rows = TASKS_PER_BUCKET * spark.sparkContext.defaultParallelism * rows_per_task(spark)
+    if (buckets := min(MOST_BUCKETS, math.ceil(count / rows))) == 1:
+        yield points, F.lit(True), count
+        return
+    bucket, folder = F.pmod(F.xxhash64("key"), F.lit(buckets)), new_folder(spark)
+    numbered = points.withColumn("bucket", bucket)
+    numbered.write.partitionBy("bucket").parquet(folder)
+    filed = spark.read.schema(numbered.schema).parquet(folder)
+    for number in range(buckets):
+        yield filed.where(F.col("bucket") == number).drop("bucket"), bucket == number, count // buckets
+
+
+def _models(
+    groups: DataFrame, *, saved: DataFrame | None, settings: KMeans, schema: StructType, is_open: bool
+) -> DataFrame:
+    """A model for each group and run: the furthest saved one if the group is unchanged, else a starting one."""
+    runs = groups.withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(settings.runs))))
+    if saved is None:
+        return _starting_models(runs, settings, schema)
+    furthest = [F.col("step") != DONE, F.desc("iterations"), F.desc("draws"), F.xxhash64("step", "clusters")]
+    unchanged = first_per_key(saved.join(groups, ["key", "digest"], "left_semi"), ["key", "run"], furthest)
+    runs = runs.join(unchanged, "key", "left_anti")
+    if is_open:
+        centre = "get(filter(clusters, kept -> kept.cluster_id = slot.cluster_id), 0).centre"
+        slots = F.expr(f"transform(slots, slot -> struct(slot.cluster_id AS cluster_id, {centre} AS centre))")
+        outdated = first_per_key(saved, ["key", "run"], furthest).select("key", "run", "clusters")
+        runs = runs.join(outdated, ["key", "run"], "left").withColumn("slots", slots)
+    return _starting_models(runs, settings, schema).unionByName(unchanged)
+
+
+def _starting_models(runs: DataFrame, settings: KMeans, schema: StructType) -> DataFrame:
+    """Given centres move first; their vacancies are then refilled like emptied ones."""
     has_centres = F.expr("exists(slots, slot -> slot.centre IS NOT NULL)")
     step = F.when(has_centres & (settings.max_iterations > 0), MOVE).otherwise(DRAW)
     unscored = "transform(slots, slot -> struct(slot.cluster_id, slot.centre, 0, null, null, null, null, null))"
     clusters = schema["clusters"].dataType
-    return groups.select(
+    return runs.select(
         "key",
-        F.explode(F.sequence(F.lit(1), F.lit(settings.runs))).alias("run"),
+        "run",
         step.alias("step"),
         F.expr(unscored).cast(clusters).alias("clusters"),
         F.array().cast(clusters).alias("previous"),
         F.lit(0).alias("iterations"),
         F.lit(0).alias("draws"),
+        "digest",
     )
 
 
-def _fit_on_samples(
-    points: DataFrame, groups: DataFrame, settings: KMeans, schema: StructType, tasks: int
-) -> DataFrame:
-    """The groups with their slots filled by centres that have settled on a sample. What it lacks stays vacant."""
-    size = min(HEAD_START_ROWS, rows_per_task(points.sparkSession) // 2)
-    sized = lookup(points, groups.select("key", "count"), ["key"], spread_by=["id"])
-    sample = sized.where(lot("id", settings.seed) * F.col("count") < size).drop("count")
-    fitted = _settle_in_tasks(sample, _starting_models(groups, settings, schema), settings, tasks)
-    centre = "get(filter(clusters, fitted -> fitted.cluster_id = slot.cluster_id), 0).centre"
-    slots = F.expr(f"transform(slots, slot -> struct(slot.cluster_id AS cluster_id, {centre} AS centre))")
-    return groups.join(stage(fitted).hint("merge"), "key", "left").select("key", slots.alias("slots"))
-
-
 def _settle_in_tasks(points: DataFrame, models: DataFrame, settings: KMeans, tasks: int) -> DataFrame:
     """Bring each group's models and points together, in that order, and settle one group after another.
 
@@ -202,9 +237,8 @@ def _settle_groups(batches: Iterator[pa.RecordBatch], *, settings: KMeans, schem
     finished = []
     for slices in key_groups(batches, ["key"]):
         first = next(slices)
-        # A key that has appeared since the groups were counted has no model, and no known size.
         if not first["id"].null_count:
-            continue
+            raise RuntimeError(f"the group {first['key'][0]} has appeared since the points were counted; stage them")
         group = pa.Table.from_batches([first, *slices])
         models = map(Model.from_row, group["model"][: group["id"].null_count].to_pylist())
         points = group.select(["id", "vector"]).filter(group["vector"].is_valid())

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.text import is_token, tokens
 from vitrine.operators.joins import lookup, restrict
-from vitrine.operators.staging import stage
 
 MEDIA_LISTS = ("extended_media", "media")
 PHOTO = "photo"
@@ -59,27 +58,24 @@ def recorded_downloads(remote_media: DataFrame) -> Downloader:
     return lambda urls: restrict(remote_media, urls, ["url"])
 
 
-def download(
-    photos: DataFrame, downloader: Downloader, examine: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataFrame:
-    """Add each photo's ``content``, or the ``reason`` why there is none. A url is asked for only once.
-
-    ``examine`` runs on the responses, once per url, before they are copied to the photos.
-    """
-    photos = stage(photos)
+def responses_to(photos: DataFrame, downloader: Downloader) -> DataFrame:
+    """Each ``image_url`` that was reached, asked for once, with its ``content`` or the ``reason`` why there is none."""
     status = F.col("http_status")
     reason = (
         F.when(status.isNull(), "timeout")
         .when(status != 200, F.concat(F.lit("http_"), status))
         .when(F.isnull("content"), "no_content")
     )
-    responses = downloader(photos.select(F.col("image_url").alias("url")).distinct()).select(
+    return downloader(photos.select(F.col("image_url").alias("url")).distinct()).select(
         F.col("url").alias("image_url"),
-        F.lit(True).alias("reached"),
         reason.alias("reason"),
         F.when(reason.isNull(), F.col("content")).alias("content"),
     )
-    answered = lookup(photos, examine(responses), ["image_url"], "left")
+
+
+def with_response(photos: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add each photo's response. One without a response has the ``reason`` that it was unreachable."""
+    answered = lookup(photos, responses.withColumn("reached", F.lit(True)), ["image_url"], "left")
     return answered.withColumn("reason", F.expr("if(reached, reason, 'unreachable')")).drop("reached")
 
 

@@ -1,8 +1,9 @@
 """Checking and describing pictures in bulk. A broken file gives nulls and never fails a task."""
 
+import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,17 +12,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from vitrine.folders import in_task, qualified, remove_own
 from vitrine.kernels.batches import PACKED
 from vitrine.kernels.block_colours import block_colour_histogram
+from vitrine.kernels.picture_formats import FORMATS, picture_format
 from vitrine.kernels.png import inflate, to_rgb
-from vitrine.operators.joins import fetch
-from vitrine.schemas import BINARY, INT, record
+from vitrine.operators.joins import lookup
+from vitrine.operators.ranking import first_per_key
+from vitrine.operators.staging import measure, stage
+from vitrine.schemas import BINARY, INT, STRING, record
+from vitrine.session import new_folder
+from vitrine.sources.tables import Source, follow
 
 # Takes pictures of one size, as bytes indexed by picture, y, x and channel; returns a row of numbers for each.
 Extractor = Callable[[np.ndarray], np.ndarray]
 
 # Decoded bytes that a task gathers before it runs the extractor.
 GATHERED_BYTES = 8 << 20
+# Spark lists a folder in one place before it reads it, so pictures are decoded in folders of at most about this many.
+FILES_PER_FOLDER = 200_000
+
+PHOTO = record(format=STRING, width=INT, height=INT, vector=BINARY)
 
 
 def with_shape(files: DataFrame) -> DataFrame:
@@ -29,29 +40,81 @@ def with_shape(files: DataFrame) -> DataFrame:
     return _map_content(files, StructField("shape", record(width=INT, height=INT, channels=INT)), _shapes)
 
 
-def describe(files: DataFrame, extractor: Extractor = block_colour_histogram, keep_content: bool = False) -> DataFrame:
-    """Replace ``content`` by its packed descriptor ``vector``, null if it is no picture."""
-    return _map_content(files, StructField("vector", BINARY), partial(_descriptors, extractor=extractor), keep_content)
+def describe(files: DataFrame, extractor: Extractor = block_colour_histogram) -> DataFrame:
+    """Replace ``content`` by its packed descriptor ``vector``, null unless it is a plain 8-bit PNG."""
+    return _map_content(files, StructField("vector", BINARY), partial(_descriptors, extractor=extractor))
 
 
-def describe_stored(images: DataFrame, files: DataFrame, extractor: Extractor = block_colour_histogram) -> DataFrame:
+def describe_stored(images: DataFrame, source: Source, extractor: Extractor = block_colour_histogram) -> DataFrame:
     """Add the ``vector`` of the file at each row's ``image_path``, or the ``reason`` why there is none.
 
     A file is decoded once, however many rows name it.
     """
-    stored = files.select(F.col("file_path").alias("image_path"), F.lit(True).alias("is_stored"), "content")
-    described = fetch(images, stored, "image_path", partial(describe, extractor=extractor))
+
+    def prepare(files: DataFrame) -> DataFrame:
+        return describe(files.select("image_path", F.lit(True).alias("is_stored"), "content"), extractor)
+
     reason = F.when(F.isnull("is_stored"), "no_file").when(F.isnull("vector"), "undecodable")
-    return described.withColumn("reason", reason).drop("is_stored")
+    return follow(images, "image_path", source, "image_files", prepare).withColumn("reason", reason).drop("is_stored")
 
 
-def describe_decoded(pictures: DataFrame, extractor: Extractor = block_colour_histogram) -> DataFrame:
-    """Replace the ``image`` of Spark's image source by its packed descriptor ``vector``."""
+def describe_photos(
+    files: DataFrame, extractor: Extractor = block_colour_histogram, formats: Sequence[str] = FORMATS
+) -> DataFrame:
+    """The staged rows with the ``PHOTO`` columns, which are null unless the content is whole and of a given format.
 
-    def convert(images: list[dict]) -> list[bytes]:
-        return [np.asarray(extractor(_from_bgr(image)), PACKED).tobytes() for image in images]
+    Plain PNGs are decoded where they lie. All other pictures go through Spark's image source, which reads only
+    files, so each different one is put into the shared folder for the time being.
+    """
 
-    return _map_content(pictures.withColumnRenamed("image", "content"), StructField("vector", BINARY), convert)
+    def examine(contents: list[bytes]) -> list[dict | None]:
+        photos = [{"format": kind} if (kind := picture_format(content)) in formats else None for content in contents]
+        for rows, pixels in _stacks([content if photo else None for content, photo in zip(contents, photos)]):
+            for row, vector in zip(rows, np.asarray(extractor(pixels), PACKED), strict=True):
+                photos[row] |= {"height": pixels.shape[1], "width": pixels.shape[2], "vector": vector.tobytes()}
+        return photos
+
+    is_pending = F.col("photo").isNotNull() & F.isnull("photo.vector")
+    examined = _map_content(files, StructField("photo", PHOTO), examine, keep_content=True)
+    digest = F.when(is_pending, F.sha2("content", 256))
+    staged = measure(examined.withColumn("digest", digest), pending=F.count("digest"))
+    rows = staged.rows
+    if staged.figures["pending"]:
+        decoded = _decode_as_files(rows.dropna(subset="digest"), staged.figures["pending"], extractor)
+        completed = F.when(F.col("decoded").isNotNull(), F.col("decoded").withField("format", F.col("photo.format")))
+        rows = lookup(rows, decoded, ["digest"], "left", spread_by=files.drop("content").columns)
+        rows = rows.withColumn("photo", F.when(is_pending, completed).otherwise(F.col("photo")))
+    return rows.select(*files.columns, "photo.*")
+
+
+def _decode_as_files(pending: DataFrame, count: int, extractor: Extractor) -> DataFrame:
+    """The ``digest`` and the ``decoded`` photo of each content that Spark's image source can read."""
+    spark = pending.sparkSession
+    folder, shelves = qualified(spark, new_folder(spark)), math.ceil(count / FILES_PER_FOLDER)
+
+    def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = in_task(folder)
+        for batch in batches:
+            for shelf in set(batch["shelf"].to_pylist()):
+                files.create_dir(f"{path}/{shelf}")
+            for shelf, digest, content in zip(*batch.to_pydict().values()):
+                with files.open_output_stream(f"{path}/{shelf}/{digest}") as file:
+                    file.write(content)
+            yield batch.select(["shelf"])
+
+    def convert(images: list[dict]) -> list[dict]:
+        return [image | {"vector": np.asarray(extractor(_from_bgr(image)), PACKED).tobytes()} for image in images]
+
+    shelved = pending.select(F.pmod(F.xxhash64("digest"), F.lit(shelves)).alias("shelf"), "digest", "content")
+    written, decoded = first_per_key(shelved, ["digest"], ["shelf"]).mapInArrow(put, "shelf long"), []
+    try:
+        for (shelf,) in written.distinct().collect():
+            images = spark.read.format("image").option("dropInvalid", True).load(f"{folder}/{shelf}")
+            named = images.select(F.col("_metadata.file_name").alias("digest"), F.col("image").alias("content"))
+            decoded.append(stage(_map_content(named, StructField("decoded", PHOTO), convert)))
+        return reduce(DataFrame.union, decoded)
+    finally:
+        remove_own(spark, folder)
 
 
 def _from_bgr(image: dict) -> np.ndarray:

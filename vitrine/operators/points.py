@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.codec import decode, decode_descriptor, descriptor_fault
 from vitrine.functions.point_lines import parse_point, printable
 from vitrine.functions.vectors import all_finite
-from vitrine.operators.staging import with_column_once
+from vitrine.operators.staging import stage, with_column_once
 from vitrine.schemas import DESCRIPTOR_LENGTH, VECTOR
 
 
@@ -28,6 +28,11 @@ def check_images(images: DataFrame) -> DataFrame:
     return with_column_once(with_column_once(images, "packed", decode("features")), "reason", reason)
 
 
+def decode_images(images: DataFrame) -> DataFrame:
+    """``check_images``, staged so that the table is decoded only once. Only faulty rows keep their ``features``."""
+    return stage(check_images(images).withColumn("features", F.when(F.col("reason").isNotNull(), F.col("features"))))
+
+
 def feature_fault() -> Column:
     """Why an event's features are no descriptor; null if they are one."""
     return (

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.codec import decode_descriptor
-from vitrine.operators.joins import fetch, lookup
+from vitrine.operators.joins import lookup
 from vitrine.operators.ranking import highest_per_key
+from vitrine.sources.tables import Source, follow
 
 BY_BATCH = ("keyword", "batch_version")
 DAY_MILLIS = 86_400_000
@@ -31,22 +32,23 @@ def with_cluster_index(clusters: DataFrame) -> DataFrame:
     return clusters.withColumn("cluster_index", F.row_number().over(by_id) - 1)
 
 
-def with_representative(clusters: DataFrame, images: DataFrame) -> DataFrame:
+def with_representative(clusters: DataFrame, source: Source) -> DataFrame:
     """Add the packed vector ``member`` and the ``member_keyword`` of each cluster's ``nearest_point``.
 
     The vector is null if that image is gone or has no sound descriptor.
     """
-    stored = images.select(F.col("id").alias("nearest_point"), F.col("keyword").alias("member_keyword"), "features")
+    added = F.col("keyword").alias("member_keyword"), decode_descriptor("features").alias("member")
+    return follow(clusters, "nearest_point", source, "images", lambda found: found.select("nearest_point", *added))
 
-    def decode(found: DataFrame) -> DataFrame:
-        return found.withColumn("member", decode_descriptor("features")).drop("features")
 
-    return fetch(clusters, stored, "nearest_point", decode)
+def snapshot_state(clusters: DataFrame, source: Source) -> DataFrame:
+    """Batch clusters as the state that the speed layer starts from (see ``members``)."""
+    return as_state(with_representative(with_cluster_index(clusters), source))
 
 
-def snapshot_state(clusters: DataFrame, images: DataFrame) -> DataFrame:
-    """Batch clusters as the state that the speed layer starts from (see ``members``)."""
-    return with_representative(with_cluster_index(clusters), images).select(
+def as_state(clusters: DataFrame) -> DataFrame:
+    """``snapshot_state`` of clusters that have their index and representative already."""
+    return clusters.select(
         *BY_BATCH,
         "cluster_index",
         F.col("cluster_center").alias("centre"),

@@ -1,6 +1,7 @@
 """The batch layer: cluster each keyword's images and publish the centres with their nearest real images."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,12 @@ from vitrine.kernels.lloyd import DEFAULT_FACTOR, KMeans
 from vitrine.operators import kmeans
 from vitrine.operators.joins import restrict
 from vitrine.operators.nearest import assign
-from vitrine.operators.pictures import Extractor, describe
-from vitrine.operators.points import check_images, image_points
+from vitrine.operators.pictures import Extractor, describe, describe_photos
+from vitrine.operators.points import decode_images, image_points
 from vitrine.operators.snapshots import current_centres
 from vitrine.operators.staging import stage
 from vitrine.session import together
-from vitrine.sinks.image_table import effects, overlay, stamp_cells, stamp_images
+from vitrine.sinks.image_table import effects, stamp_cells, stamp_rows
 from vitrine.sinks.store import Store
 from vitrine.sources.tables import Source, read_table
 
@@ -40,10 +41,11 @@ def batch_cluster_images(
     each image's cluster goes to ``assignments``. Run again after a stop, it continues from its saved centres.
     """
     store, images = Store(spark, out_dir), read_table(spark, source, "images")
-    faulty = check_images(images.where(F.col("features").isNotNull())).where(F.col("reason").isNotNull())
+    checked = decode_images(images.where(F.col("features").isNotNull()))
+    points = checked.where(F.isnull("reason")).selectExpr("keyword", "id", "packed AS vector")
     clusters, _ = together(
-        lambda: run_batch(image_points(images), store, KMeans(k=k, seed=seed), with_assignments=True),
-        lambda: store.set_aside("images", faulty.drop("packed")),
+        lambda: run_batch(points, store, KMeans(k=k, seed=seed), with_assignments=True),
+        lambda: store.set_aside("images", checked.where(F.col("reason").isNotNull()).drop("packed")),
     )
     return clusters.select("keyword", "cluster_id", "cluster_center", "nearest_point", "cardinality", "image_count")
 
@@ -54,11 +56,11 @@ def batch_recluster_warm_start(
     """Refine each keyword's last centres on today's images and publish them as a new batch.
 
     Cluster ids keep their meaning. An emptied cluster is refilled by a draw at ``factor`` of the total
-    weight. The store's clusters table starts as a copy of the source's, so keywords without usable
+    weight. The store's clusters table first takes in the source's batches, so keywords without usable
     images keep their last batch.
     """
     store = Store(spark, out_dir)
-    store.clusters.start_from(read_table(spark, source, "batch_clusters"))
+    store.clusters.take_in(read_table(spark, source, "batch_clusters"))
     return run_batch(
         image_points(read_table(spark, source, "images")),
         store,
@@ -73,7 +75,8 @@ def recluster_changed_keywords(
     """Apply the pending cells, then cluster again only the keywords that gained, lost or changed an image."""
     store, images = Store(spark, out_dir), read_table(spark, source, "images")
     writes = stage(stamp_cells(read_table(spark, source, "image_cells")))
-    store.images.upsert_merged(overlay(stamp_images(images), writes))
+    store.images.take_in(images)
+    store.images.upsert_merged(writes)
 
     altered = effects(images, writes).where("NOT (keyword <=> before.keyword AND features <=> before.features)")
     usable_under = [
@@ -82,7 +85,7 @@ def recluster_changed_keywords(
     changed = altered.select(F.explode(F.array(*usable_under)).alias("keyword"))
 
     points = restrict(image_points(store.images.read()), changed, ["keyword"])
-    clusters = run_batch(points, store, KMeans(k=k, head_start=True))
+    clusters = run_batch(points, store, KMeans(k=k))
     return clusters.select("keyword", "cluster_id", "image_count", "cardinality", "cluster_center", "nearest_point")
 
 
@@ -92,24 +95,27 @@ def rebuild_from_image_files(
     out_dir: str | None = None,
     k: int = 3,
     extractor: Extractor = block_colour_histogram,
+    formats: Sequence[str] | None = None,
 ) -> DataFrame:
     """Make a new image table and a new batch from the picture folder alone.
 
-    For use after losing the tables or changing the extractor. A picture's keyword is its folder's name.
+    For use after losing the tables or changing the extractor, so the new table replaces all the store's images.
+    A picture's keyword is its folder's name. Only plain 8-bit PNGs count, unless ``formats`` are named.
     """
     store = Store(spark, out_dir)
     files = read_table(spark, source, "image_files").withColumn("keyword", path_keyword("file_path"))
     files = files.where(F.col("keyword").isNotNull()).withColumn("id", image_id("keyword", "file_path"))
-    described = stage(describe(files, extractor))
+    described = describe_photos(files, extractor, formats) if formats else describe(files, extractor)
+    described = stage(described.drop("content"))
     store.set_aside("pictures", described.where(F.isnull("vector")).selectExpr("file_path", "'undecodable' AS reason"))
 
     pictures = described.where(F.col("vector").isNotNull())
     rows = pictures.withColumns({"image_path": F.col("file_path"), "features": encode("vector")})
-    store.images.set_columns(rows, F.current_timestamp())
+    store.images.replace_all(stamp_rows(rows, F.current_timestamp()))
 
     paths = pictures.selectExpr("id AS nearest_point", "file_path AS nearest_path")
     return (
-        run_batch(pictures, store, KMeans(k=k, head_start=True))
+        run_batch(pictures, store, KMeans(k=k))
         .join(paths, "nearest_point")
         .select("keyword", "cluster_id", "image_count", "cardinality", "cluster_center", "nearest_path")
     )

@@ -8,13 +8,13 @@ from vitrine.functions.vectors import divide
 from vitrine.kernels.block_colours import block_colour_histogram
 from vitrine.kernels.edge_colours import edge_colour_histogram
 from vitrine.operators.nearest import assign
-from vitrine.operators.pictures import Extractor, describe, describe_decoded, describe_stored, with_shape
-from vitrine.operators.points import check_images, embedding_points, image_points
+from vitrine.operators.pictures import Extractor, describe, describe_photos, describe_stored, with_shape
+from vitrine.operators.points import decode_images, embedding_points, image_points
 from vitrine.operators.staging import stage, with_column_once
 from vitrine.operators.vector_sums import sum_vectors
 from vitrine.session import together
 from vitrine.sinks.store import Store
-from vitrine.sources.files import read_decoded_pictures, read_picture_folder
+from vitrine.sources.files import read_picture_folder
 from vitrine.sources.tables import Source, read_table
 
 __all__ = [
@@ -61,8 +61,8 @@ def extract_edge_colour_descriptors(spark: SparkSession, source: Source, out_dir
 
 
 def describe_picture_folder(spark: SparkSession, path: str, extractor: Extractor = block_colour_histogram) -> DataFrame:
-    """Describe a folder of pictures in any format that Spark's image source decodes, JPEG included."""
-    described = describe_decoded(read_decoded_pictures(spark, path), extractor)
+    """Describe the JPEG, GIF, BMP and PNG pictures of a folder, without storing anything."""
+    described = describe_photos(read_picture_folder(spark, path), extractor).dropna(subset="vector")
     return described.select("file_path", unpack("vector").alias("features"))
 
 
@@ -71,14 +71,14 @@ def backfill_missing_features(
 ) -> DataFrame:
     """Describe the files of images without a sound descriptor, and set only those images' features.
 
-    The store's image table starts as a copy of the source's.
+    The store's image table first takes in the source's rows.
     """
     store, images = Store(spark, out_dir), read_table(spark, source, "images")
     checked = with_column_once(images, "is_sound", decode_descriptor("features").isNotNull())
     lacking = checked.where(~F.col("is_sound")).select("id", "image_path", "updated_at")
-    described = describe_stored(lacking, read_table(spark, source, "image_files"), extractor)
+    described = describe_stored(lacking, source, extractor)
 
-    store.images.start_from(images)
+    store.images.take_in(images)
     filled = described.where(F.isnull("reason")).select("id", "updated_at", encode("vector").alias("features"))
     store.images.set_columns(filled, F.greatest(F.current_timestamp(), F.col("updated_at")))
     outcome = F.coalesce("reason", F.lit("filled"))
@@ -89,7 +89,7 @@ def import_feature_vectors(spark: SparkSession, source: Source, out_dir: str | N
     """Decode the image table into the typed table ``features``; quarantine each other row with its outcome."""
     store = Store(spark, out_dir)
     size = F.octet_length("packed")
-    checked = check_images(read_table(spark, source, "images")).withColumns(
+    checked = decode_images(read_table(spark, source, "images")).withColumns(
         {"outcome": F.coalesce("reason", F.lit("ok")), "dimension": F.when(size % 8 == 0, (size / 8).cast("int"))}
     )
     columns = ["id", "keyword", "outcome", "dimension"]

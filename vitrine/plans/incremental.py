@@ -35,14 +35,15 @@ def incremental_centre_updates(spark: SparkSession, source: Source, out_dir: str
     start = measure(current_centres(read_table(spark, source, "batch_clusters")), digest=F.expr("bit_xor(xxhash64(*))"))
     state = start.rows.selectExpr(*BY_CLUSTER, "0L AS event_count", "centre AS vector", "centre")
 
-    events = _filed_by_day(event_points(read_table(spark, source, "feature_events")))
-    calendar = events.groupBy("day").agg(F.expr("bit_xor(xxhash64(id))")).collect()
-    history = hashlib.sha256(str(start.figures["digest"]).encode())
+    events = event_points(read_table(spark, source, "feature_events")).withColumn("day", utc_day("emitted_at"))
+    calendar = events.groupBy("day").agg(F.expr("bit_xor(DISTINCT xxhash64(id))")).collect()
+    history, filed = hashlib.sha256(str(start.figures["digest"]).encode()), None
     for day, digest in sorted(calendar):
         history.update(f"{day} {digest}".encode())
         saved = store.log(f"daily_centres/{day}-{history.hexdigest()[:12]}", SAVED_DAY)
         if not saved.commits():
-            saved.write(_learn(state, events.where(F.col("day") == day)))
+            filed = filed or _filed_by_day(events.where(F.col("day") >= day))
+            saved.write(_learn(state, filed.where(F.col("day") == day)))
         state = saved.read_latest()
 
     shift = F.sqrt(squared_distance("centre", "start"))
@@ -54,7 +55,7 @@ def incremental_centre_updates(spark: SparkSession, source: Source, out_dir: str
 def _filed_by_day(events: DataFrame) -> DataFrame:
     """The distinct events in a table partitioned by day, so that each day's pass reads only its own."""
     spark, folder = events.sparkSession, new_folder(events.sparkSession)
-    dated = events.select("keyword", "id", pack("vector").alias("vector"), utc_day("emitted_at").alias("day"))
+    dated = events.select("keyword", "id", pack("vector").alias("vector"), "day")
     dated.distinct().write.partitionBy("day").parquet(folder)
     return spark.read.schema(dated.schema).parquet(folder)
 

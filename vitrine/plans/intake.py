@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from vitrine.functions.text import image_path, is_well_formed
 from vitrine.operators.joins import lookup
 from vitrine.operators.photos import (
-    download,
     keyword_photos,
     keyword_statuses,
     match_keywords,
     photo_entries,
     recorded_downloads,
+    responses_to,
+    with_response,
 )
 from vitrine.operators.pictures import with_shape
 from vitrine.operators.ranking import top_per_key
@@ -60,8 +61,9 @@ def ingest_funnel(spark: SparkSession, source: Source) -> DataFrame:
         F.count_if(F.array_size("photos") > 0).alias("photo_statuses"),
         F.sum(F.array_size("photos")).alias("photo_entries"),
     )
-    photos = matches.select("keyword", F.explode("photos").alias("image_url")).distinct()
-    downloads = download(photos, recorded_downloads(read_table(spark, source, "remote_media")), with_shape)
+    photos = stage(matches.select("keyword", F.explode("photos").alias("image_url")).distinct())
+    responses = responses_to(photos, recorded_downloads(read_table(spark, source, "remote_media")))
+    downloads = with_response(photos, with_shape(responses))
     fetched = downloads.groupBy("keyword").agg(
         F.count("*").alias("distinct_urls"),
         F.count_if(F.isnull("reason")).alias("downloaded"),

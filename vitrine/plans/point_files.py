@@ -160,9 +160,9 @@ def _stored_centres(centroid_lines: DataFrame) -> DataFrame:
 
 def _write_tagged(points: DataFrame, clusters: DataFrame, store: Store) -> DataFrame:
     """Write each point as a line tagged with its cluster index, and return the tagged points."""
-    tagged = stage(assign(points, clusters, ["file_name"], keep_vector=True))
+    tagged = assign(points, clusters, ["file_name"], keep_vector=True)
     line = format_point(F.col("vector"), F.col("cluster_index"))
-    store.point_files("tagged_points").write(tagged, "file_name", line, "id")
+    store.point_files("tagged_points").write(tagged, "file_name", line, "id", counted=points)
     return tagged
 
 

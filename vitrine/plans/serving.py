@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import fetch, lookup
+from vitrine.operators.joins import lookup
 from vitrine.operators.snapshots import BY_BATCH
 from vitrine.sinks.speed_table import KEY, latest_speed_rows
 from vitrine.sinks.store import Store
-from vitrine.sources.tables import Source, read_table
+from vitrine.sources.tables import Source, find_rows, follow, read_table
 
 __all__ = ["serve_keyword_index", "serve_gallery", "serve_image_requests"]
 
@@ -47,18 +47,16 @@ def serve_image_requests(spark: SparkSession, source: Source, out_dir: str | Non
 
 
 def cluster_picture(spark: SparkSession, source: Source, keyword: str, cluster_index: int) -> bytes | None:
-    """The bytes of one cluster's picture, or None. Each of the three lookups is pushed down to its table."""
+    """The bytes of one cluster's picture, or None. Each of the three tables is searched by its key."""
+    clusters = latest_speed_rows(find_rows(spark, source, "speed_writes", [keyword]))
+    member_id = first_value(clusters.where(F.col("cluster_index") == cluster_index), "cluster_nearest_member_id")
+    path = first_value(find_rows(spark, source, "images", [member_id]), "image_path")
+    return first_value(find_rows(spark, source, "image_files", [path]), "content")
 
-    def value(rows: DataFrame, column: str, **key):
-        for name, wanted in key.items():
-            rows = rows.where(F.col(name) == wanted)
-        row = rows.select(column).first()
-        return row[0] if row else None
 
-    member_id = value(_members(spark, source), "member_id", keyword=keyword, cluster_index=cluster_index)
-    path = value(read_table(spark, source, "images"), "image_path", id=member_id)
-    content = value(read_table(spark, source, "image_files"), "content", file_path=path)
-    return None if content is None else bytes(content)
+def first_value(rows: DataFrame, column: str) -> object:
+    """A column of the first row, or None without one."""
+    return next((row[0] for row in rows.select(column).take(1)), None)
 
 
 def _members(spark: SparkSession, source: Source) -> DataFrame:
@@ -68,8 +66,7 @@ def _members(spark: SparkSession, source: Source) -> DataFrame:
 
 def _with_pictures(members: DataFrame, source: Source) -> DataFrame:
     """Follow ``member_id`` to its image row and on to its file. What is not found stays null."""
-    spark = members.sparkSession
-    paths = read_table(spark, source, "images").selectExpr("id AS member_id", "image_path")
-    files = read_table(spark, source, "image_files").selectExpr("file_path AS image_path", "content")
+    paths = follow(members, "member_id", source, "images", lambda found: found.select("member_id", "image_path"))
     digests = {"size_bytes": F.octet_length("content").cast("long"), "sha256": F.sha2("content", 256)}
-    return fetch(fetch(members, paths, "member_id"), files, "image_path", lambda found: found.withColumns(digests))
+    pictures = follow(paths, "image_path", source, "image_files", lambda found: found.withColumns(digests))
+    return pictures.drop("modified_at")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.codec import fingerprint, pack
 from vitrine.operators.joins import lookup
 from vitrine.operators.nearest import assign, to_every_centre
-from vitrine.operators.neighbours import nearest_neighbours
+from vitrine.operators.neighbours import Search, nearest_neighbours
 from vitrine.operators.points import as_one_group, described_images, event_points, image_points
 from vitrine.operators.ranking import top_per_key
 from vitrine.operators.snapshots import current_centres, current_clusters, with_representative
@@ -43,7 +43,7 @@ def similar_images_to_representatives(spark: SparkSession, source: Source, count
     images = read_table(spark, source, "images")
     clusters = current_clusters(read_table(spark, source, "batch_clusters")).drop("cluster_center")
     examples = (
-        with_representative(clusters, images)
+        with_representative(clusters, source)
         .where("member IS NOT NULL AND member_keyword = keyword")
         .selectExpr("keyword", "struct(cluster_id, nearest_point) AS cluster_id", "member AS centre")
     )
@@ -52,17 +52,17 @@ def similar_images_to_representatives(spark: SparkSession, source: Source, count
     return ranked.selectExpr(*BY_CLUSTER, "place", "id", DISTANCE)
 
 
-def approx_similar_images(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
+def approx_similar_images(spark: SparkSession, source: Source, count: int = 3, search: Search = Search()) -> DataFrame:
     """Retrieval by example: about the nearest stored images of the same keyword for each feature event."""
     usable = event_points(read_table(spark, source, "feature_events"))
     events = stage(usable.select("keyword", "id", pack("vector").alias("vector")).distinct())
-    matches = nearest_neighbours(events, image_points(read_table(spark, source, "images")), "keyword", count)
+    matches = nearest_neighbours(events, image_points(read_table(spark, source, "images")), "keyword", count, search)
     return matches.join(events.select("id", "keyword"), "id").selectExpr(
         "id AS event_id", "place", "keyword", "match_id AS image_id", DISTANCE
     )
 
 
-def approx_keyword_suggestions(spark: SparkSession, source: Source) -> DataFrame:
+def approx_keyword_suggestions(spark: SparkSession, source: Source, search: Search = Search()) -> DataFrame:
     """Suggest a keyword for each image without one: that of about the nearest centre of any keyword."""
     unnamed = described_images(read_table(spark, source, "images").where(F.isnull("keyword")))
     images = stage(unnamed.select("id", "vector", fingerprint("vector").alias("digest")))
@@ -70,7 +70,7 @@ def approx_keyword_suggestions(spark: SparkSession, source: Source) -> DataFrame
     centres = current_centres(read_table(spark, source, "batch_clusters")).selectExpr(
         "concat(cluster_id, ':', keyword) AS id", "centre AS vector"
     )
-    suggestions = nearest_neighbours(as_one_group(vectors), as_one_group(centres), "group", 1).selectExpr(
+    suggestions = nearest_neighbours(as_one_group(vectors), as_one_group(centres), "group", 1, search).selectExpr(
         "id AS digest",
         "split(match_id, ':', 2)[1] AS suggested_keyword",
         "int(split(match_id, ':', 2)[0]) AS cluster_id",

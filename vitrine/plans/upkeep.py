@@ -39,7 +39,7 @@ def merge_image_cells(spark: SparkSession, source: Source, out_dir: str | None =
     action = F.when(F.isnull("before"), "inserted").when(F.col("before") != F.struct(*COLUMNS), "updated")
 
     def merge() -> DataFrame:
-        table.start_from(images)
+        table.take_in(images)
         table.upsert_merged(writes)
         return table.read()
 
@@ -68,7 +68,7 @@ def build_cluster_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     clusters = current_clusters(read_table(spark, source, "batch_clusters"))
     entries = F.sort_array(F.collect_list(F.struct("cluster_id", "cluster_center", "nearest_point", "member")))
     return (
-        with_representative(clusters, read_table(spark, source, "images"))
+        with_representative(clusters, source)
         .groupBy(*BY_BATCH)
         .agg(entries.alias("entries"))
         .select(

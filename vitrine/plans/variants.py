@@ -1,16 +1,20 @@
 """Other ways to cluster: trying several k or starts, sampling, one model for everything, other vectors."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.codec import unpack, unpack_each
+from vitrine.functions.vectors import divide, squared_distance
 from vitrine.kernels.lloyd import KMeans
 from vitrine.operators import kmeans
-from vitrine.operators.joins import lookup
+from vitrine.operators.joins import lookup, restrict
 from vitrine.operators.nearest import assign
 from vitrine.operators.points import as_one_group, described_images, embedding_points, image_points
 from vitrine.operators.ranking import sample_per_key
-from vitrine.operators.staging import stage
+from vitrine.operators.staging import measure, stage
+from vitrine.operators.vector_sums import sum_vectors
 from vitrine.sinks.store import Store
 from vitrine.sources.tables import Source, read_table
 
@@ -22,6 +26,11 @@ __all__ = [
     "cluster_embeddings_by_label",
 ]
 
+logger = logging.getLogger(__name__)
+
+# A sampled fit may cost this many times, plus this much, what its clusters would cost around their own means.
+SAMPLE_COST_RATIO, SAMPLE_COST_MARGIN = 1.2, 0.01
+
 
 def cluster_count_sweep(spark: SparkSession, source: Source, max_k: int = 6) -> DataFrame:
     """Fit 1 to ``max_k`` centres per keyword and report each cost, to help choose the number of clusters.
@@ -48,24 +57,28 @@ def best_of_restarts(
 
 
 def approx_sampled_clustering(
-    spark: SparkSession, source: Source, k: int = 3, sample_size: int = 128, seed: int = 0
+    spark: SparkSession, source: Source, out_dir: str | None = None, k: int = 3, sample_size: int = 128, seed: int = 0
 ) -> DataFrame:
-    """A quick batch: fit each keyword's centres on a uniform sample, then score them on all its images."""
+    """A quick batch: fit each keyword's centres on a uniform sample, then score them on all its images.
+
+    Where a fit costs over 1.2 times what its clusters would cost around their means, fitting goes on with all
+    the keyword's images. Those keywords are listed with both costs in the table ``poor_samples``.
+    """
     images = read_table(spark, source, "images").where(F.col("keyword").isNotNull())
     sample = stage(sample_per_key(described_images(images), "keyword", sample_size, seed))
     models = kmeans.fit(sample, "keyword", KMeans(k=k, seed=seed))
-    return (
-        assign(image_points(images), kmeans.cluster_rows(models))
-        .groupBy("keyword", "cluster_id")
-        .agg(F.count("*").alias("images"), F.sum("squared_distance").alias("cost"))
-        .groupBy("keyword")
-        .agg(
-            F.sum("images").alias("image_count"),
-            F.sort_array(F.collect_list(F.struct("cluster_id", "images")))["images"].alias("cardinalities"),
-            F.sum("cost").alias("cost"),
-        )
-        .join(_summarise(models).selectExpr("keyword", "int(image_count) AS sample_size", "centres"), "keyword")
-        .select("keyword", "image_count", "sample_size", "centres", "cardinalities", "cost")
+    is_poor = F.col("cost") > SAMPLE_COST_RATIO * F.col("cost_at_means") + SAMPLE_COST_MARGIN
+    scored = measure(_scored(image_points(images), models), poor=F.count_if(is_poor))
+    fits, report = scored.rows, scored.rows.where(is_poor).select("keyword", "cost", "cost_at_means")
+    poor = Store(spark, out_dir).publish("poor_samples", report)
+    if scored.figures["poor"]:
+        logger.warning("the samples of %d keywords were not enough", scored.figures["poor"])
+        points = restrict(image_points(images), poor, ["keyword"])
+        settings = KMeans(k=k, seed=seed, apply_last_move=True)
+        refitted = kmeans.fit(points, "keyword", settings, kmeans.cluster_rows(models))
+        fits = fits.where(~is_poor).unionByName(_scored(points, refitted))
+    return fits.join(models.selectExpr("keyword", "int(point_count) AS sample_size"), "keyword").select(
+        "keyword", "image_count", "sample_size", unpack_each("centres").alias("centres"), "cardinalities", "cost"
     )
 
 
@@ -74,10 +87,10 @@ def cluster_whole_collection(
 ) -> DataFrame:
     """Find k visual themes across all keywords; write them and each image's theme.
 
-    Centres fitted on a sample are the start. Iterations over all images then run until one more would
-    lower the cost by no more than the share ``min_gain``.
+    The centres are drawn from all images. Iterations then run until one more would lower the cost by no
+    more than the share ``min_gain``.
     """
-    store, settings = Store(spark, out_dir), KMeans(k=k, min_gain=min_gain, tolerance=0.0, head_start=True)
+    store, settings = Store(spark, out_dir), KMeans(k=k, min_gain=min_gain, tolerance=0.0)
     points = as_one_group(image_points(read_table(spark, source, "images")))
     progress_dir = store.progress_dir(store.log("themes"), settings)
     clusters = kmeans.cluster_rows(kmeans.fit(points, "group", settings, None, progress_dir, split_above=0))
@@ -101,7 +114,7 @@ def cluster_embeddings_by_label(spark: SparkSession, source: Source, k: int = 3)
     vectors = embedding_points(read_table(spark, source, "embeddings").where(F.col("label").isNotNull()))
     dimensions = vectors.groupBy("label").agg(F.min_by(F.array_size("vector"), "id").alias("dimension"))
     points = lookup(vectors, dimensions, ["label"], spread_by=["id"]).where("array_size(vector) = dimension")
-    return kmeans.cluster_rows(kmeans.fit(points, "label", KMeans(k=k, head_start=True))).select(
+    return kmeans.cluster_rows(kmeans.fit(points, "label", KMeans(k=k))).select(
         "label",
         "cluster_id",
         F.expr("int(octet_length(centre) / 8) AS dimension"),
@@ -112,5 +125,28 @@ def cluster_embeddings_by_label(spark: SparkSession, source: Source, k: int = 3)
     )
 
 
+def _scored(points: DataFrame, models: DataFrame) -> DataFrame:
+    """Each keyword's centres on all its points: their ``cardinalities``, ``cost`` and ``cost_at_means``."""
+    keys = ["keyword", "cluster_id"]
+    clusters = kmeans.cluster_rows(models).select(*keys, "centre")
+    assigned = assign(points, clusters, keep_vector=True)
+    sums = sum_vectors(assigned.selectExpr(*keys, "1L AS images", "squared_distance AS cost", "vector"), keys)
+    # A cluster costs as much more than around its mean as if all its images lay at that mean.
+    excess = F.col("images") * squared_distance(divide("vector", F.col("images")), "centre")
+    ordered = F.sort_array(F.collect_list(F.struct("cluster_id", "images", "centre")))
+    return (
+        sums.join(clusters, keys)
+        .withColumn("excess", excess)
+        .groupBy("keyword")
+        .agg(
+            F.sum("images").alias("image_count"),
+            ordered["centre"].alias("centres"),
+            ordered["images"].alias("cardinalities"),
+            F.sum("cost").alias("cost"),
+            F.sum(F.greatest(F.col("cost") - F.col("excess"), F.lit(0.0))).alias("cost_at_means"),
+        )
+    )
+
+
 def _summarise(models: DataFrame) -> DataFrame:
     return models.withColumnRenamed("point_count", "image_count").withColumn("centres", unpack_each("clusters.centre"))

@@ -38,6 +38,7 @@ TABLES = {
     ),
     "remote_media": record(url=STRING, http_status=INT, content=BINARY),
     "image_files": record(file_path=STRING, modified_at=TIMESTAMP, content=BINARY),
+    "photo_files": record(file_path=STRING, modified_at=TIMESTAMP, content=BINARY),
     "images": record(id=STRING, keyword=STRING, image_path=STRING, features=STRING, updated_at=TIMESTAMP),
     "image_cells": record(
         row_key=STRING, column_family=STRING, qualifier=STRING, written_at=TIMESTAMP, cell_value=STRING

@@ -1,4 +1,4 @@
-"""Session defaults, the two size limits that steer the operators, and the shared scratch folder."""
+"""Session defaults, the limits that steer the operators, and the shared scratch folder."""
 
 import math
 import tempfile
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.vitrine.broadcastBytes"
 ROWS_PER_TASK = "spark.vitrine.rowsPerTask"
+RETENTION_SECONDS = "spark.vitrine.retentionSeconds"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -46,6 +47,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "50000"))
 
 
+def retention_seconds(spark: SparkSession) -> float:
+    """How long a compacted commit stays for the jobs that may still be reading it."""
+    return float(spark.conf.get(RETENTION_SECONDS, str(6 * 3600)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1 +1 @@
-"""The tables that jobs write: plain Parquet folders that are only ever added to."""
+"""The tables that jobs write: plain Parquet and text folders whose files are never changed."""

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from vitrine.operators.staging import measure
 from vitrine.schemas import LONG, TABLES
 from vitrine.sinks.commits import CommitLog
+from vitrine.sources.tables import Wanted, matching_rows
 
 CLUSTER_ROWS = StructType([*TABLES["batch_clusters"], StructField("cardinality", LONG)])
 
@@ -24,10 +26,20 @@ class ClusterTable:
     def read(self) -> DataFrame:
         return self.log.read()
 
-    def start_from(self, batches: DataFrame) -> None:
-        """Fill the table with a copy of earlier batches, unless it holds some already."""
-        if self.is_empty():
-            self.log.write(batches.to(CLUSTER_ROWS))
+    def read_matching(self, wanted: Wanted) -> DataFrame:
+        return matching_rows(self.read(), wanted, "keyword")
+
+    def added_files(self) -> str:
+        return f"{self.log.path}/*"
+
+    def take_in(self, batches: DataFrame) -> None:
+        """Add the rows of another clusters table that this one lacks."""
+        if not self.is_empty():
+            lacking = measure(batches.join(self.read(), ["keyword", "cluster_id", "batch_version"], "left_anti"))
+            if not lacking.count:
+                return
+            batches = lacking.rows
+        self.log.write(batches.to(CLUSTER_ROWS))
 
     def next_version(self) -> int:
         """The time in epoch milliseconds, or the first number above all stored versions if that is greater."""

@@ -1,10 +1,11 @@
 """Crash-safe outputs on plain files.
 
 Each write goes to a new sub-folder, a *commit*, which counts once Spark has put ``_SUCCESS`` into it.
-A stopped write is never read and a finished one is never changed, renamed or deleted, so this also
-holds on object stores.
+A stopped write is never read and a finished one is never changed or renamed, so this also holds on
+object stores.
 """
 
+import time
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -12,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from vitrine.folders import matching, touch
+from vitrine.folders import matching, remove_own, touch
+from vitrine.session import retention_seconds
 
 FINISHED = "_SUCCESS"
 SUPERSEDED = "_SUPERSEDED"
@@ -33,6 +35,8 @@ class CommitLog:
         self.spark = spark
         self.path = path
         self.schema = schema
+        # The folders that this object has written, by name, each with the time at which it was superseded.
+        self._own: dict[str, float | None] = {}
 
     def commits(self) -> list[Commit]:
         """The commits that hold the data, oldest first."""
@@ -72,11 +76,22 @@ class CommitLog:
         observation = Observation()
         return self.write(rows.observe(observation, *aggregates), number), observation.get
 
-    def replace(self, commits: Sequence[Commit], rows: DataFrame) -> None:
-        """Commit rows that stand for the given commits, and then mark those as superseded."""
-        self._save(rows.write.format("parquet"), commits[-1].number, 1 + max(commit.level for commit in commits))
+    def replace(self, commits: Sequence[Commit], writer: DataFrameWriter) -> None:
+        """Run a writer as a commit that stands for the given ones, and then mark those as superseded.
+
+        Superseded commits that this object wrote are deleted once readers have had the retention time to
+        finish. That keeps the listing short however long a stream runs.
+        """
+        self._save(writer, commits[-1].number, 1 + max(commit.level for commit in commits))
         for commit in commits:
             touch(self.spark, f"{commit.path}/{SUPERSEDED}")
+            if (name := commit.path.rpartition("/")[2]) in self._own:
+                self._own[name] = time.monotonic()
+        expired = time.monotonic() - retention_seconds(self.spark)
+        for name in [name for name, since in self._own.items() if since is not None and since <= expired]:
+            remove_own(self.spark, f"{self.path}/{name}/{FINISHED}")
+            remove_own(self.spark, f"{self.path}/{name}")
+            del self._own[name]
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given commits, or of all. Reading none needs the log's schema."""
@@ -93,6 +108,7 @@ class CommitLog:
     def _save(self, writer: DataFrameWriter, number: int, level: int) -> str:
         path = f"{self.path}/{number:08}-{level}-{uuid.uuid4().hex[:12]}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        self._own[path.rpartition("/")[2]] = None
         return path
 
     def _marked(self, marker: str, folders: str = "*") -> list[Commit]:

@@ -85,24 +85,39 @@ class ImageTable(UpsertTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STAMPED, newest_stamps)
 
-    def start_from(self, images: DataFrame) -> None:
-        """Fill the table with a copy of an existing one, unless it holds rows already."""
-        if self.is_empty():
-            self.upsert_merged(stamp_images(images))
+    def take_in(self, images: DataFrame) -> None:
+        """Upsert the rows of another image table, but for those that are stored as they are already."""
+        stamped, commits = stamp_images(images), self.log.commits()
+        if commits:
+            digest = F.xxhash64(*COLUMNS, "updated_at").alias("digest")
+            lacking = measure(stamped.select("id", digest).subtract(self.unmerged(commits).select("id", digest)))
+            if not lacking.count:
+                return
+            stamped = restrict(stamped, lacking, ["id"])
+        self.upsert_merged(stamped)
 
     def set_columns(self, rows: DataFrame, at: Column | str) -> None:
         """Write the columns that the rows have, as of ``at``. Ids must not repeat."""
         self.upsert_merged(stamp_rows(rows, at))
 
+    def set_features(self, rows: DataFrame, at: Column) -> None:
+        """Write ``features`` as of ``at``. Here a null withdraws earlier features, but does not make an image."""
+        stamp = F.struct(at, F.lit(True), "features").cast(STAMP)
+        self.upsert_merged(rows.select("id", stamp.alias("features"), at.alias("updated_at")))
+
     def read(self) -> DataFrame:
         """The plain rows. The oldest commit holds most of them, and is not shuffled while later writes are few."""
         commits = self.log.commits()
-        rows = self.log.read(commits[:1])
+        rows = self.unmerged(commits[:1])
         if later := commits[1:]:
-            touched = measure(self.log.read(later).select("id").distinct())
+            touched = measure(self.unmerged(later).select("id").distinct())
             if touched.broadcastable:
                 merged = overlay(restrict(rows, touched, ["id"]), self.merged(later))
                 rows = lookup(rows, touched, ["id"], "left_anti").unionByName(merged.drop("before"))
             else:
                 rows = overlay(rows, self.merged(later))
-        return unstamp(rows).select(TABLES["images"].names)
+        return self.present(rows)
+
+    def present(self, merged: DataFrame) -> DataFrame:
+        only_withdrawn = "keyword IS NULL AND image_path IS NULL AND features IS NOT NULL AND features.value IS NULL"
+        return unstamp(merged.where(f"NOT ({only_withdrawn})")).select(TABLES["images"].names)

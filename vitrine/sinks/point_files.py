@@ -1,12 +1,14 @@
 """Text point files, kept apart by name."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.folders import exists, move
 from vitrine.operators.joins import lookup, spread
 from vitrine.schemas import STRING, record
 from vitrine.session import rows_per_task, task_count
-from vitrine.sinks.commits import CommitLog
 
 # The sets are spread over this many folders, which keeps each short and lets one task list it.
 SHELVES = 64
@@ -15,24 +17,29 @@ NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 
 
 class PointFiles:
-    """A folder ``shelf=<n>/set=<folder>`` of text files for each name. Every write replaces the one before.
+    """A folder ``lines/shelf=<n>/set=<folder>`` of text files for each name, which holds only the last write.
 
+    A write is made beside the path and then takes its place. What it replaces is moved to ``<path>.earlier``.
     A name may be any text, so its folder is a readable stem plus a digest, which is safe on file systems
-    that fold case or limit length and alphabet. A small table of names leads back from the folders.
+    that fold case or limit length and alphabet. The small table ``names`` leads back from the folders.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.names = CommitLog(spark, f"{path}/names", record(set=STRING, name=STRING))
-        self.lines = CommitLog(spark, f"{path}/lines")
-
-    def write(self, rows: DataFrame, name: str, line: Column, order: str) -> None:
-        """Write the non-null lines under their name. A very large set gets several files, each in order."""
-        number = self.names.next_number()
-        names = rows.groupBy(F.col(name).alias("name")).count().withColumn("set", _folder("name"))
-        _, sizes = self.names.write_and_count(names, number, largest=F.max("count"), total=F.sum("count"))
-        tasks = task_count(self.spark, sizes["total"] or 0)
-        is_skewed = (sizes["largest"] or 0) > rows_per_task(self.spark)
+        self.path = path
+
+    def write(self, rows: DataFrame, name: str, line: Column, order: str, counted: DataFrame | None = None) -> None:
+        """Write the non-null lines under their name. A very large set gets several files, each in order.
+
+        ``counted`` may give the same names as the rows at less cost, as they are read once more to size the sets.
+        """
+        draft = f"{self.path}.earlier/{uuid.uuid4().hex}"
+        names = (counted or rows).groupBy(F.col(name).alias("name")).count().withColumn("set", _folder("name"))
+        sizes = Observation()
+        figures = F.max("count").alias("largest"), F.sum("count").alias("total")
+        names.observe(sizes, *figures).write.parquet(f"{draft}/names")
+        tasks = task_count(self.spark, sizes.get["total"] or 0)
+        is_skewed = (sizes.get["largest"] or 0) > rows_per_task(self.spark)
         lines = (
             (spread(rows, tasks, [name], [order]) if is_skewed else rows.repartition(tasks, name))
             .select(_folder(name).alias("set"), order, F.explode(F.array(line)).alias("value"))
@@ -41,14 +48,16 @@ class PointFiles:
             .sortWithinPartitions("shelf", "set", order)
             .drop(order)
         )
-        self.lines.save(lines.write.partitionBy("shelf", "set").options(**NO_LOCAL_CHECKSUMS).format("text"), number)
+        lines.write.partitionBy("shelf", "set").options(**NO_LOCAL_CHECKSUMS).text(f"{draft}/lines")
+        if exists(self.spark, self.path):
+            move(self.spark, self.path, f"{draft}-replaced")
+        move(self.spark, draft, self.path)
 
     def read(self) -> DataFrame:
         """The ``name`` and ``line`` of everything in the last write."""
-        latest = self.lines.commits()[-1]
-        lines = self.spark.read.schema(record(value=STRING, shelf=STRING, set=STRING)).text(latest.path)
-        named = lookup(lines, self.names.read([self.names.find(latest.number)]), ["set"])
-        return named.select("name", F.col("value").alias("line"))
+        lines = self.spark.read.schema(record(value=STRING, shelf=STRING, set=STRING)).text(f"{self.path}/lines")
+        names = self.spark.read.schema(record(set=STRING, name=STRING)).parquet(f"{self.path}/names")
+        return lookup(lines, names, ["set"]).select("name", F.col("value").alias("line"))
 
 
 def _folder(name: str) -> Column:

@@ -7,11 +7,11 @@ from pyspark.sql.types import StructField, StructType
 from vitrine.functions.codec import encode
 from vitrine.operators.joins import restrict
 from vitrine.operators.ranking import first_per_key
-from vitrine.operators.snapshots import BY_BATCH, due_keywords, snapshot_state
+from vitrine.operators.snapshots import BY_BATCH, current_clusters, due_keywords, snapshot_state
 from vitrine.operators.staging import Measured, measure
 from vitrine.schemas import TABLES, TIMESTAMP
 from vitrine.sinks.upserts import UpsertTable
-from vitrine.sources.tables import Source, read_table
+from vitrine.sources.tables import Source, Wanted, read_table
 
 KEY = ["keyword", "cluster_index"]
 SPEED_ROWS = StructType([*TABLES["speed_writes"], StructField("member_emitted_at", TIMESTAMP)])
@@ -35,13 +35,12 @@ class SpeedTable(UpsertTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, SPEED_ROWS, latest_speed_rows)
 
-    def read(self) -> DataFrame:
-        return super().read().where(F.col("cluster_centroid").isNotNull())
+    def present(self, merged: DataFrame) -> DataFrame:
+        return merged.where(F.col("cluster_centroid").isNotNull())
 
-    def state(self, keywords: DataFrame | Measured | None = None) -> DataFrame:
+    def state(self, keywords: Wanted | None = None) -> DataFrame:
         """The decoded rows of the given keywords, or of all."""
-        rows = self.read() if keywords is None else self.read_matching(keywords, ["keyword"])
-        return decode_state(rows.where(F.col("cluster_centroid").isNotNull()))
+        return decode_state(self.read() if keywords is None else self.read_matching(keywords))
 
     def write_state(self, state: DataFrame) -> None:
         """Store changed rows of ``state()``, dated later than the rows they replace whatever the clock says."""
@@ -55,17 +54,24 @@ class SpeedTable(UpsertTable):
 
     def replace_keywords(self, state: DataFrame) -> None:
         """Replace all rows of the state's keywords in one commit, which also removes their surplus indexes."""
-        earlier = self.read_matching(state, ["keyword"])
+        earlier = self.merged(self.log.commits(), state)
         self.write_state(state.join(earlier.select(*KEY, "written_at"), KEY, "full"))
 
-    def load_due_batches(self, source: Source) -> Measured:
+    def not_outdated(self, clusters: DataFrame) -> DataFrame:
+        """The rows of each keyword's newest batch among the given, unless the table has a still newer one."""
+        loaded = self.read_matching(clusters).groupBy("keyword").agg(F.max("batch_version").alias("loaded"))
+        newest = current_clusters(clusters).join(loaded, "keyword", "left")
+        return newest.where("loaded IS NULL OR batch_version >= loaded").drop("loaded")
+
+    def load_due_batches(self, source: Source, arrived: DataFrame | None = None) -> Measured:
         """Let the source's newer batches override the table, and return the keywords that were due.
 
-        The image table is opened only if a batch is due, so this is cheap enough to call often.
+        Given the cluster rows that have ``arrived`` since the last time, only their keywords and versions are read.
         """
         batches = read_table(self.log.spark, source, "batch_clusters")
-        due = measure(due_keywords(batches, self.read()).select(*BY_BATCH))
+        due = due_keywords(batches, self.read()) if arrived is None else self.not_outdated(arrived)
+        due = measure(due.select(*BY_BATCH).distinct(), oldest=F.min("batch_version"))
         if due.count:
-            images = read_table(self.log.spark, source, "images")
-            self.replace_keywords(snapshot_state(restrict(batches, due, BY_BATCH), images))
+            recent = batches.where(F.col("batch_version") >= due.figures["oldest"])
+            self.replace_keywords(snapshot_state(restrict(recent, due, BY_BATCH), source))
         return due

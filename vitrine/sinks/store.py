@@ -3,7 +3,6 @@
 import hashlib
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from vitrine.sinks.image_table import ImageTable
 from vitrine.sinks.point_files import PointFiles
 from vitrine.sinks.speed_table import SpeedTable
 from vitrine.sinks.upserts import StreamTable, UpsertTable
-from vitrine.sources.tables import Source, read_table, with_tables
+from vitrine.sources.tables import Source, UnlessEmpty, with_tables
 
 logger = logging.getLogger(__name__)
 
@@ -45,14 +44,8 @@ class Store:
             "batch_clusters": self.clusters,
             "speed_writes": self.speed,
         }
-        fallback = with_tables(others or {})
-
-        def read(name: str) -> DataFrame:
-            if name in fallback and stored[name].is_empty():
-                return read_table(self.spark, fallback, name)
-            return stored[name].read()
-
-        return with_tables(fallback, **{name: partial(read, name) for name in stored})
+        given = with_tables(others or {})
+        return given | stored | {name: UnlessEmpty(stored[name], given[name]) for name in stored.keys() & given.keys()}
 
     def log(self, name: str, schema: StructType | None = None) -> CommitLog:
         return CommitLog(self.spark, self.path(name), schema)
@@ -88,4 +81,4 @@ class Store:
 
 
 def _latest_files(files: DataFrame) -> DataFrame:
-    return first_per_key(files, ["file_path"], [F.desc("modified_at"), "content"])
+    return first_per_key(files, ["file_path"], [F.desc("modified_at"), F.xxhash64("content")])

@@ -1,21 +1,34 @@
-"""Keyed tables whose upserts cost only their own rows: they are appended as commits, and merged when read."""
+"""Keyed tables whose upserts and lookups cost only their own rows.
 
+An upsert is appended as a commit, sorted by key, and commits are merged when read. A compaction also partitions
+its rows by a hash bucket of the key and gives each file a range of keys. A lookup hands its keys to the Parquet
+scan, which then skips the other buckets, files and pages, and merges only the rows that were found.
+"""
+
+import zlib
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from vitrine.operators.joins import restrict
 from vitrine.operators.ranking import first_per_key, highest_per_key
 from vitrine.operators.staging import Measured
-from vitrine.schemas import LONG
+from vitrine.schemas import INT, LONG
 from vitrine.sinks.commits import Commit, CommitLog
+from vitrine.sources.tables import Wanted
+
+BUCKETS = 16
+# The rows of a Parquet page, which is the least that a lookup reads for a key.
+PAGE_ROWS = 1024
+# More keys than this would touch most pages anyway, and are joined with the table instead.
+PUSHED_KEYS = 5000
 
 
 class UpsertTable:
-    """A table of commits, which ``merge`` reduces to the current rows.
+    """A table of commits, which ``merge`` reduces to one row per key. Its first column leads the key.
 
     ``merge`` must give the same result in any order and when rows repeat. Replays, concurrent writers
     and a stopped compaction are then harmless.
@@ -28,6 +41,7 @@ class UpsertTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]):
         self.log = CommitLog(spark, path, schema)
         self.merge = merge
+        self.key = schema.names[0]
 
     def is_empty(self) -> bool:
         return not self.log.next_number()
@@ -38,31 +52,72 @@ class UpsertTable:
 
     def upsert_merged(self, rows: DataFrame, number: int | None = None) -> None:
         """``upsert`` without a shuffle, for rows that ``merge`` would leave as they are."""
-        self.log.save(rows.to(self.log.schema).write.format("parquet"), number)
+        self.log.save(_paged(rows.to(self.log.schema).sortWithinPartitions(self.key)), number)
         commits = self.log.commits()
         for level in {commit.level for commit in commits}:
             peers = [commit for commit in commits if commit.level == level]
             if len(peers) >= self.compact_after:
-                self.log.replace(peers, self.merged(peers))
+                self._replace(peers, self.merged(peers))
 
-    def read(self) -> DataFrame:
-        return self.merged(self.log.commits())
-
-    def read_matching(self, wanted: DataFrame | Measured, keys: Sequence[str]) -> DataFrame:
-        """The merged rows whose ``keys``, a part of the table's key, occur in ``wanted``. Only they are shuffled."""
-        commits = self.log.commits()
-        rows = restrict(self.log.read(commits), wanted, keys) if commits else self.log.read(commits)
-        return self.merge(rows) if len(commits) > 1 else rows
-
-    def merged(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self.log.read(commits)
-        return self.merge(rows) if len(commits) > 1 else rows
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make merged rows the whole table. If this is stopped, earlier rows may show until it is done again."""
+        if commits := self.log.commits():
+            self._replace(commits, rows.to(self.log.schema))
+        else:
+            self.upsert_merged(rows)
 
     def compact(self) -> None:
         """Rewrite the table as one commit, which is then read without a shuffle."""
         commits = self.log.commits()
         if len(commits) > 1:
-            self.log.replace(commits, self.merged(commits))
+            self._replace(commits, self.merged(commits))
+
+    def read(self) -> DataFrame:
+        return self.present(self.merged(self.log.commits()))
+
+    def read_matching(self, wanted: Wanted) -> DataFrame:
+        """The rows whose leading key is wanted."""
+        return self.present(self.merged(self.log.commits(), wanted))
+
+    def added_files(self) -> str:
+        raise ValueError(f"{self.log.path} is changed by upserts, and cannot be read as a stream")
+
+    def present(self, merged: DataFrame) -> DataFrame:
+        """Merged rows as readers see them."""
+        return merged
+
+    def merged(self, commits: Sequence[Commit], wanted: Wanted | None = None) -> DataFrame:
+        rows = self.unmerged(commits, wanted)
+        return self.merge(rows) if len(commits) > 1 else rows
+
+    def unmerged(self, commits: Sequence[Commit], wanted: Wanted | None = None) -> DataFrame:
+        """The rows of the commits as they were written: those with a wanted key, or all."""
+        if wanted is None or not commits:
+            return self._scan(commits)
+        values = wanted if isinstance(wanted, Sequence) else self._some_keys(wanted)
+        if len(values) > PUSHED_KEYS and values is not wanted:
+            return restrict(self._scan(commits), wanted, [self.key])
+        spelt = [str(value).encode() for value in values if value is not None]
+        listed = ", ".join(f"string(X'{value.hex()}')" for value in spelt)
+        rows = self._scan(commits, {zlib.crc32(value) % BUCKETS for value in spelt})
+        return rows.where(f"{self.key} IN ({listed})" if spelt else "false")
+
+    def _some_keys(self, wanted: DataFrame | Measured) -> list:
+        """All the wanted keys, or one more than may be pushed down."""
+        rows = wanted.rows if isinstance(wanted, Measured) else wanted
+        return [value for (value,) in rows.select(self.key).distinct().limit(PUSHED_KEYS + 1).collect()]
+
+    def _scan(self, commits: Sequence[Commit], buckets: set[int] | None = None) -> DataFrame:
+        parts = [self.log.read([commit for commit in commits if not commit.level])]
+        reader = self.log.spark.read.schema(StructType([*self.log.schema, StructField("bucket", INT)]))
+        for rows in (reader.parquet(commit.path) for commit in commits if commit.level):
+            parts.append((rows if buckets is None else rows.where(F.col("bucket").isin(buckets))).drop("bucket"))
+        return reduce(DataFrame.union, parts)
+
+    def _replace(self, commits: Sequence[Commit], rows: DataFrame) -> None:
+        bucketed = rows.withColumn("bucket", F.crc32(F.col(self.key).cast("string")) % BUCKETS)
+        ordered = bucketed.repartitionByRange("bucket", self.key).sortWithinPartitions("bucket", self.key)
+        self.log.replace(commits, _paged(ordered).partitionBy("bucket"))
 
 
 class StreamTable(UpsertTable):
@@ -85,6 +140,10 @@ class StreamTable(UpsertTable):
         self.upsert_merged(rows.withColumn("revision", F.lit(batch_id)), batch_id)
 
 
+def _paged(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("parquet").option("parquet.page.row.count.limit", PAGE_ROWS)
+
+
 def _last_revisions(rows: DataFrame, keys: Sequence[str], replace_by: Sequence[str]) -> DataFrame:
     if replace_by:
         rows = highest_per_key(rows, replace_by, "revision")

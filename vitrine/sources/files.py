@@ -1,12 +1,30 @@
-"""Folders of text point files and of pictures, read into the shape of their tables."""
+"""Folders of text point files and of pictures, read into the shape of their tables.
 
+Spark's file sources pass over empty files, and over names that begin with '.' or '_'. So the folder is also
+listed, by tasks, and the files that Spark has not delivered are read by tasks too.
+"""
+
+import io
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import islice
+
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from vitrine.folders import qualified
+from vitrine.folders import in_task, qualified
 from vitrine.functions.text import IMAGE_ROOT
 from vitrine.operators.joins import lookup
-from vitrine.operators.staging import stage
+from vitrine.operators.staging import measure, stage
+from vitrine.schemas import LONG, STRING, TABLES, TIMESTAMP, record
+from vitrine.session import task_count
+
+# An entry's path below the folder and its location. Folders have no size.
+ENTRIES = record(name=STRING, location=STRING, size=LONG, modified_at=TIMESTAMP)
+LINES_PER_BATCH = 10_000
 
 
 def read_point_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -30,26 +48,76 @@ def read_point_folder(spark: SparkSession, path: str) -> DataFrame:
         .select("file_name", "split", (lines_through - F.col("last")).alias("shift"))
     )
     numbered = lookup(lines, shifts, ["file_name", "split"], spread_by=["position"])
-    return numbered.select("file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line")
+    delivered = numbered.select("file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line")
+    others = _other_files(spark, path, shifts.selectExpr("file_name AS name"))
+    return delivered.unionByName(others.mapInArrow(_read_lines, TABLES["point_lines"]))
 
 
 def read_picture_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path``, ``modified_at`` and ``content`` of the files under a folder that stands for ``/images``.
-
-    Spark's file sources pass over empty files, and over names that begin with '.' or '_'.
-    """
+    """The ``file_path``, ``modified_at`` and ``content`` of every file under a folder that stands for ``/images``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select(
-        F.concat(F.lit(IMAGE_ROOT), _relative(spark, path)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+    name = _relative(spark, path).alias("name")
+    delivered = files.select(name, F.col("modificationTime").alias("modified_at"), "content")
+    others = _other_files(spark, path, delivered.select("name")).mapInArrow(_read_contents, delivered.schema)
+    file_path = F.concat(F.lit(IMAGE_ROOT), "name").alias("file_path")
+    return delivered.unionByName(others).select(file_path, "modified_at", "content")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``ENTRIES`` of the files under a folder, without Hadoop's checksums. Each level is listed in parallel."""
+    top = F.lit("").alias("name"), F.lit(qualified(spark, path)).alias("location")
+    folders, levels = spark.range(1, numPartitions=1).select(*top), []
+    while True:
+        level = measure(folders.mapInArrow(_list_folders, ENTRIES), folders=F.count_if(F.isnull("size")))
+        levels.append(level.rows.where("size IS NOT NULL"))
+        if not level.figures["folders"]:
+            return reduce(DataFrame.union, levels)
+        folders = level.rows.where("size IS NULL").select("name", "location").repartition(task_count(spark, 0), "name")
+
+
+def _other_files(spark: SparkSession, path: str, delivered: DataFrame) -> DataFrame:
+    return list_files(spark, path).join(delivered, "name", "left_anti").repartition(task_count(spark, 0), "name")
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entry(info: FileInfo, name: str, location: str) -> dict:
+        return {"name": name, "location": location, "size": info.size, "modified_at": info.mtime}
+
+    for folder in _rows(batches):
+        files, path = in_task(folder["location"])
+        if (own := files.get_file_info(path)).type == FileType.File:
+            entries = [entry(own, own.base_name, folder["location"])]
+        else:
+            found = {info.base_name: info for info in files.get_file_info(FileSelector(path, allow_not_found=True))}
+            checksums = {f".{name}.crc" for name in found}
+            entries = [
+                entry(info, f"{folder['name']}/{name}".removeprefix("/"), f"{folder['location']}/{name}")
+                for name, info in found.items()
+                if name not in checksums and info.type in (FileType.File, FileType.Directory)
+            ]
+        yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(ENTRIES))
+
+
+def _read_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entry in _rows(batches):
+        files, path = in_task(entry["location"])
+        with files.open_input_file(path) as file:
+            content = file.read()
+        yield pa.record_batch({"name": [entry["name"]], "modified_at": [entry["modified_at"]], "content": [content]})
 
 
-def read_decoded_pictures(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path`` and decoded ``image`` of the files that Spark can read: JPEG, GIF, BMP and PNG."""
-    pictures = spark.read.format("image").options(dropInvalid=True, recursiveFileLookup=True).load(path)
-    return pictures.select(F.concat(F.lit(IMAGE_ROOT), _relative(spark, path)).alias("file_path"), "image")
+def _read_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entry in _rows(batches):
+        files, path = in_task(entry["location"])
+        with io.BufferedReader(files.open_input_stream(path)) as file:
+            numbered = enumerate((line.removesuffix(b"\n").decode(errors="replace") for line in file), 1)
+            while lines := dict(islice(numbered, LINES_PER_BATCH)):
+                columns = [[entry["name"]] * len(lines), list(lines), list(lines.values())]
+                yield pa.record_batch(columns, TABLES["point_lines"].names)
 
 
 def _relative(spark: SparkSession, folder: str) -> Column:

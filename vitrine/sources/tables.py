@@ -1,13 +1,39 @@
-"""The input tables, as batches and as streams."""
+"""The input tables: as batches, as streams, and searched by key."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vitrine.operators.joins import lookup, restrict
+from vitrine.operators.staging import Measured, measure
 from vitrine.schemas import TABLES
 
-# A Parquet file or folder, or a function that reads the table from somewhere else.
-Location = str | Callable[[], DataFrame]
+# The keys to look for: a frame that has their column, or a few values.
+Wanted = DataFrame | Measured | Sequence[str]
+
+
+class StoredTable(Protocol):
+    """A table of a store, which can find keys without merging, or even reading, all its rows."""
+
+    def is_empty(self) -> bool: ...
+
+    def read(self) -> DataFrame: ...
+
+    def read_matching(self, wanted: Wanted) -> DataFrame: ...
+
+    def added_files(self) -> str:
+        """A pattern for the folders in which new rows appear."""
+
+
+class UnlessEmpty(NamedTuple):
+    table: StoredTable
+    otherwise: "Location"
+
+
+# A Parquet file or folder, a function that reads the table from somewhere else, or a stored table.
+Location = str | Callable[[], DataFrame] | StoredTable | UnlessEmpty
 # A folder that holds each table as <name>.parquet, or a location for each table name.
 Source = str | Mapping[str, Location]
 
@@ -17,7 +43,10 @@ def locate(source: Source, name: str) -> Location:
         return f"{source}/{name}.parquet"
     if name not in source:
         raise LookupError(f"no location was given for the table {name}")
-    return source[name]
+    location = source[name]
+    while isinstance(location, UnlessEmpty):
+        location = location.otherwise if location.table.is_empty() else location.table
+    return location
 
 
 def with_tables(source: Source, **locations: Location) -> Source:
@@ -28,9 +57,34 @@ def with_tables(source: Source, **locations: Location) -> Source:
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     location = locate(source, name)
-    if callable(location):
-        return location().to(TABLES[name])
-    return spark.read.schema(TABLES[name]).parquet(location)
+    if isinstance(location, str):
+        return spark.read.schema(TABLES[name]).parquet(location)
+    return (location() if callable(location) else location.read()).to(TABLES[name])
+
+
+def find_rows(spark: SparkSession, source: Source, name: str, wanted: Wanted) -> DataFrame:
+    """The rows of a table whose first column, its key, is wanted."""
+    location, key = locate(source, name), TABLES[name].names[0]
+    if not isinstance(location, str) and not callable(location):
+        return location.read_matching(wanted).to(TABLES[name])
+    return matching_rows(read_table(spark, source, name), wanted, key)
+
+
+def matching_rows(rows: DataFrame, wanted: Wanted, key: str) -> DataFrame:
+    return rows.where(F.col(key).isin(*wanted)) if isinstance(wanted, Sequence) else restrict(rows, wanted, [key])
+
+
+def follow(
+    requests: DataFrame, column: str, source: Source, name: str, prepare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Left join a column with the key of a large table, of which only the rows that are asked for are read.
+
+    ``prepare`` gets each such row once, with its key under the column's name, and picks what is added.
+    """
+    key, asked = TABLES[name].names[0], measure(requests)
+    wanted = Measured(asked.rows.select(F.col(column).alias(key)), asked.count, asked.size_bytes)
+    found = find_rows(requests.sparkSession, source, name, wanted).withColumnRenamed(key, column)
+    return lookup(asked.rows, prepare(found), [column], "left")
 
 
 def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,6 +101,8 @@ def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not isinstance(location, str):
+        return reader.parquet(location.added_files())
     # A file stream refuses the path of a single file, but takes a pattern that matches only that file.
     parent, slash, leaf = location.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{leaf}}}")

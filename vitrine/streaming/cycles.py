@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.folders import matching, touch
 from vitrine.functions.codec import unpack
 from vitrine.kernels.block_colours import block_colour_histogram
 from vitrine.kernels.lloyd import KMeans
@@ -10,9 +11,9 @@ from vitrine.operators.joins import fetch
 from vitrine.operators.photos import Downloader
 from vitrine.operators.pictures import Extractor
 from vitrine.operators.points import image_points
-from vitrine.operators.snapshots import current_clusters
 from vitrine.plans.batch import run_batch
 from vitrine.plans.serving import serve_gallery
+from vitrine.schemas import LONG, STRING, record
 from vitrine.sinks.image_table import latest_paths
 from vitrine.sinks.speed_table import KEY
 from vitrine.sinks.store import Store
@@ -29,14 +30,20 @@ def batch_speed_serve_cycle(
 ) -> DataFrame:
     """Cluster the stored images, improve the members from the feature stream, and list what is shown.
 
-    Each layer reads what the one before has written, and a restart skips a batch that is published already.
+    Each layer reads what the one before has written. Every cycle publishes a new batch and offers it all the
+    events; only a cycle that was stopped goes on with the batch that it had published.
     """
     store, images = Store(spark, out_dir), read_table(spark, source, "images")
-    if store.clusters.is_empty():
-        run_batch(image_points(images), store, KMeans(k=k, head_start=True))
-    state = SpeedLayer(store, with_tables(source, batch_clusters=store.clusters.read)).follow_events(source, pace)
+    cycle = len(matching(spark, store.path("cycles/finished-*")))
+    batches = store.log("cycles/batches", record(keyword=STRING, image_count=LONG))
+    if not batches.find(cycle):
+        clusters = run_batch(image_points(images), store, KMeans(k=k))
+        batches.write(clusters.select("keyword", "image_count").distinct(), cycle)
+    layer = SpeedLayer(store, with_tables(source, batch_clusters=store.clusters))
+    state = layer.follow_events(source, pace, reading=f"-cycle-{cycle}")
+    touch(spark, store.path(f"cycles/finished-{cycle}"))
 
-    sizes = current_clusters(store.clusters.read()).groupBy("keyword").agg(F.sum("cardinality").alias("image_count"))
+    sizes = batches.read_latest()
     pending = latest_paths(read_table(spark, source, "image_cells"))
     return (
         fetch(state.drop("member"), images.selectExpr("id AS member_id", "image_path"), "member_id")
@@ -58,14 +65,14 @@ def cold_start_gallery(
 ) -> DataFrame:
     """Set up the system from an archive of statuses: store and describe the photos, cluster, publish the gallery.
 
-    Returns the gallery with each cluster's size. It leaves all four tables and the intake's checkpoint in
-    ``out_dir``, so the streaming layer can take over there without reading the archive again.
+    Photos may be JPEG, GIF, BMP or PNG. Returns the gallery with each cluster's size. It leaves all four tables and
+    the intake's checkpoint in ``out_dir``, so the streaming layer can take over without reading the archive again.
     """
     store, pace = Store(spark, out_dir), Pace(files_per_batch)
     intake = Intake(source, store, downloader, extractor)
     run_stream("intake", pace.read(spark, source, "statuses"), intake, store, pace)
     store.images.compact()
-    clusters = run_batch(image_points(store.images.read()), store, KMeans(k=k, head_start=True))
+    clusters = run_batch(image_points(store.images.read()), store, KMeans(k=k))
     store.speed.load_due_batches(store.as_source())
     sizes = clusters.selectExpr("keyword", "cluster_id - 1 AS cluster_index", "cardinality", "image_count")
     return serve_gallery(spark, store.as_source(), store.root).join(sizes, KEY)

@@ -11,7 +11,7 @@ from vitrine.schemas import BINARY, STRING, TIMESTAMP, record
 from vitrine.session import together
 from vitrine.sinks.image_table import latest_paths, stamp_cells, stamp_rows
 from vitrine.sinks.store import Store
-from vitrine.sources.tables import Source, read_table
+from vitrine.sources.tables import Source
 from vitrine.streaming.runner import Pace, run_stream, run_streams
 
 __all__ = ["stream_describe_downloads", "stream_feature_writer"]
@@ -28,20 +28,21 @@ def stream_describe_downloads(
 ) -> DataFrame:
     """As path cells arrive, describe each image's file and set its features in the image table.
 
-    A cell no newer than the one already handled is passed over. Missing and broken files are set aside.
+    A cell no newer than the one already handled is passed over. Missing and broken files are set aside,
+    and leave their image without features, whatever an earlier path gave.
     """
     store = Store(spark, out_dir)
     handled = store.stream_table("descriptions", DESCRIPTIONS, ["id"])
 
     def describe_batch(cells: DataFrame, batch_id: int) -> None:
         paths = latest_paths(cells)
-        known = handled.read_matching(paths, ["id"]).selectExpr("id", "struct(written_at, image_path) AS known")
+        known = handled.read_matching(paths).selectExpr("id", "struct(written_at, image_path) AS known")
         newer = paths.join(known, "id", "left").where("known IS NULL OR known < struct(written_at, image_path)")
-        described = describe_stored(newer.drop("known"), read_table(spark, source, "image_files"), extractor)
-        features = described.where(F.isnull("reason")).select("id", encode("vector").alias("features"))
+        described = describe_stored(newer.drop("known"), source, extractor)
+        features = described.select("id", encode("vector").alias("features"))
         together(
             lambda: store.set_aside("descriptions", described.select("id", "image_path", "reason").dropna(), batch_id),
-            lambda: store.images.set_columns(features, F.current_timestamp()),
+            lambda: store.images.set_features(features, F.current_timestamp()),
         )
         handled.revise(described, batch_id)
 

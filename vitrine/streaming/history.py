@@ -50,7 +50,7 @@ def stream_assign_events(
         assignments.write(assigned.withColumn("distance", F.sqrt("squared_distance")).to(OUTCOMES), batch_id)
 
     events = pace.read(spark, source, "feature_events").withColumn("reason", event_fault())
-    run_stream("event_assignments", drop_repeats(events, "id", "emitted_at", pace), assign_batch, store, pace)
+    run_stream("event_assignments", drop_repeats(events, "id"), assign_batch, store, pace)
     return assignments.read().union(store.rejected("event_assignments", OUTCOMES).read())
 
 
@@ -64,12 +64,10 @@ def stream_snapshot_override(
     store = Store(spark, out_dir)
     history = BatchHistory(source, store)
     events = event_points(pace.read(spark, source, "feature_events")).withColumn("vector", pack("vector"))
-    feed = drop_repeats(events, "id", "emitted_at", pace).unionByName(
-        pace.read(spark, source, "batch_clusters"), allowMissingColumns=True
-    )
+    feed = drop_repeats(events, "id").unionByName(pace.read(spark, source, "batch_clusters"), allowMissingColumns=True)
     run_stream("batch_history", feed, history, store, pace)
 
-    newest = history.batches.log.read().groupBy("keyword").agg(F.max("batch_version").alias("newest"))
+    newest = history.batches.read().groupBy("keyword").agg(F.max("batch_version").alias("newest"))
     return lookup(with_member_distance(history.states.read()), newest, ["keyword"], spread_by=STATE_KEY).selectExpr(
         *STATE_KEY, "event_count", "member_id", "distance", "batch_version = newest AS is_current"
     )
@@ -97,7 +95,7 @@ class BatchHistory:
         clusters = arrived.rows.where("id IS NULL").select(TABLES["batch_clusters"].names).distinct()
         together(lambda: self.events.revise(events, batch_id), lambda: self.batches.revise(clusters, batch_id))
 
-        state = self.states.read_matching(arrived.rows, ["keyword"])
+        state = self.states.read_matching(arrived.rows)
         if arrived.figures["clusters"]:
             fresh, replayed = self._start_over(clusters, batch_id)
             state, events = self.states.merge(state.unionByName(fresh)), events.unionByName(replayed)
@@ -114,7 +112,7 @@ class BatchHistory:
 
     def _start_over(self, clusters: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The first state of the batches that new cluster rows affect, and the logged events from their time."""
-        known = self.batches.read()
+        known = self.batches.read_matching(clusters)
         first_new = clusters.groupBy("keyword").agg(F.min("batch_version").alias("first_new"))
         cut_short = F.max(F.when(F.col("batch_version") < F.col("first_new"), F.col("batch_version")))
         since = measure(
@@ -123,8 +121,9 @@ class BatchHistory:
             .agg(F.coalesce(cut_short, F.min("first_new")).alias("since"))
         )
         affected = lookup(known, since, ["keyword"]).where("batch_version >= since")
-        fresh = snapshot_state(affected, read_table(self.store.spark, self.source, "images"))
-        logged = lookup(self.events.log.read().where(f"revision < {batch_id}"), since, ["keyword"], spread_by=["id"])
+        fresh = snapshot_state(affected, self.source)
+        earlier = self.events.unmerged(self.events.log.commits(), since).where(f"revision < {batch_id}")
+        logged = lookup(earlier, since, ["keyword"], spread_by=["id"])
         return (
             fresh.withColumns({"event_count": F.lit(0), "revision": F.lit(batch_id)}),
             self.events.merge(logged.where("unix_millis(emitted_at) >= since")).select(EVENTS.names),

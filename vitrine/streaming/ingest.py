@@ -1,14 +1,19 @@
 """The intake: from statuses to stored pictures and rows of the image table."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from vitrine.functions.codec import encode
-from vitrine.functions.text import image_id, image_path
-from vitrine.operators.joins import restrict
-from vitrine.operators.photos import Downloader, download, keyword_photos, recorded_downloads
-from vitrine.operators.pictures import Extractor, describe
+from vitrine.functions.text import image_id, image_path, is_well_formed
+from vitrine.kernels.picture_formats import FORMATS
+from vitrine.operators.joins import lookup
+from vitrine.operators.photos import Downloader, keyword_photos, recorded_downloads, responses_to, with_response
+from vitrine.operators.pictures import Extractor, describe_photos
+from vitrine.operators.ranking import first_per_key
 from vitrine.operators.staging import measure, stage
 from vitrine.schemas import LONG, STRING, record
 from vitrine.session import together
@@ -19,10 +24,11 @@ from vitrine.streaming.runner import Handler, Pace, run_stream
 __all__ = ["stream_photo_ingest"]
 
 LEDGER = record(
-    keyword=STRING, image_url=STRING, id=STRING, image_path=STRING, size_bytes=LONG, is_described=BooleanType()
+    id=STRING, keyword=STRING, image_url=STRING, image_path=STRING, size_bytes=LONG, is_described=BooleanType()
 )
 
 
+@dataclass
 class Intake:
     """Takes in batches of statuses. Each keyword and url becomes one image, whose id depends on them alone.
 
@@ -30,61 +36,67 @@ class Intake:
     a batch that is stopped halfway is simply done again, and one that is in the ledger is skipped.
     The tracked keywords are read anew for each batch, and a failed url is tried again when it recurs.
 
-    With an ``extractor`` the pictures are also described, and ``on_described`` gets them as event points.
+    Attributes:
+        extractor: If given, pictures of the ``formats`` are described, and go to ``on_described`` as event points.
+        asks_for_malformed: Whether the downloader also gets the urls that lack a web scheme or a host.
     """
 
-    def __init__(
-        self,
-        source: Source,
-        store: Store,
-        downloader: Downloader | None = None,
-        extractor: Extractor | None = None,
-        on_described: Handler = lambda events, batch_id: None,
-    ):
-        self.source = source
-        self.store = store
-        self.downloader = downloader
-        self.extractor = extractor
-        self.on_described = on_described
-        self.ledger = store.stream_table("downloads", LEDGER, ["id"])
+    source: Source
+    store: Store
+    downloader: Downloader | None = None
+    extractor: Extractor | None = None
+    formats: Sequence[str] = FORMATS
+    on_described: Handler = field(default=lambda events, batch_id: None)
+    asks_for_malformed: bool = True
+
+    def __post_init__(self):
+        self.ledger = self.store.stream_table("downloads", LEDGER, ["id"])
 
     def __call__(self, statuses: DataFrame, batch_id: int) -> None:
         if self.ledger.has(batch_id):
             return
         downloader = self.downloader or recorded_downloads(read_table(self.store.spark, self.source, "remote_media"))
-        attempts = download(self._new_photos(statuses), downloader, self._describe)
-        attempts = stage(attempts.withColumn("image_path", image_path("keyword", "image_url")))
+        photos = stage(self._new_photos(statuses))
+        is_asked = is_well_formed("image_url") | self.asks_for_malformed
+        # The bytes are staged here, once. Only the file table reads them again; all else needs just their number.
+        responses = self._staged(responses_to(photos.where(is_asked), downloader))
+        attempts = with_response(photos, responses.drop("content"))
         stored = attempts.where(F.isnull("reason"))
 
-        reason = F.coalesce("reason", F.when(F.isnull("vector") & bool(self.extractor), "undecodable"))
+        undecodable = F.when(F.isnull("vector") & bool(self.extractor), "undecodable")
+        reason = F.coalesce(F.when(~is_asked, "malformed_url"), "reason", undecodable)
         failed = attempts.select("keyword", "image_url", reason.alias("reason")).dropna()
-        files = stored.selectExpr("image_path AS file_path", "emitted_at AS modified_at", "content")
         together(
             lambda: self.store.set_aside("downloads", failed, batch_id),
-            lambda: self.store.files.upsert(files),
+            lambda: self._store_files(stored, responses),
             lambda: self.store.images.set_columns(stored.withColumn("features", encode("vector")), "emitted_at"),
             lambda: self.on_described(stored.select("keyword", "id", "emitted_at", "vector").dropna(), batch_id),
         )
-
-        entries = {"size_bytes": F.octet_length("content"), "is_described": F.col("vector").isNotNull()}
-        self.ledger.revise(stored.withColumns(entries), batch_id)
+        self.ledger.revise(stored.withColumn("is_described", F.col("vector").isNotNull()), batch_id)
 
     def _new_photos(self, statuses: DataFrame) -> DataFrame:
         photos = (
             keyword_photos(statuses, read_table(self.store.spark, self.source, "tracked_keywords"))
             .groupBy("keyword", "image_url")
             .agg(F.min("created_at").alias("emitted_at"))
-            .withColumn("id", image_id("keyword", "image_url"))
+            .withColumns({"id": image_id("keyword", "image_url"), "image_path": image_path("keyword", "image_url")})
         )
-        if self.ledger.is_empty():
+        if not (commits := self.ledger.log.commits()):
             return photos
         wanted = measure(photos)
-        return wanted.rows.join(restrict(self.ledger.log.read().select("id"), wanted, ["id"]), "id", "left_anti")
+        return wanted.rows.join(self.ledger.unmerged(commits, wanted).select("id"), "id", "left_anti")
 
-    def _describe(self, responses: DataFrame) -> DataFrame:
+    def _staged(self, responses: DataFrame) -> DataFrame:
+        sized = responses.withColumn("size_bytes", F.octet_length("content"))
         if self.extractor is None:
-            return responses.withColumn("vector", F.lit(None).cast("binary"))
-        return describe(responses, self.extractor, keep_content=True)
+            return stage(sized.withColumn("vector", F.lit(None).cast("binary")))
+        return describe_photos(sized, self.extractor, self.formats)
+
+    def _store_files(self, stored: DataFrame, responses: DataFrame) -> None:
+        """Of the urls that share a path, the latest is chosen before any bytes are moved."""
+        latest = first_per_key(stored, ["image_path"], [F.desc("emitted_at"), "image_url"])
+        paths = latest.selectExpr("image_url", "image_path AS file_path", "emitted_at AS modified_at")
+        self.store.files.upsert_merged(lookup(responses.select("image_url", "content"), paths, ["image_url"]))
 
 
 def stream_photo_ingest(
@@ -96,9 +108,9 @@ def stream_photo_ingest(
 ) -> DataFrame:
     """Follow the tracked keywords in the status stream, store their photos and register them as images.
 
-    Downloads are answered from ``remote_media`` unless another downloader is given.
+    Downloads are answered from ``remote_media`` unless another downloader is given. Malformed urls are set aside.
     """
     store = Store(spark, out_dir)
-    intake = Intake(source, store, downloader)
+    intake = Intake(source, store, downloader, asks_for_malformed=False)
     run_stream("intake", pace.read(spark, source, "statuses"), intake, store, pace)
-    return intake.ledger.read().drop("is_described", "revision")
+    return intake.ledger.read().select("keyword", "image_url", "id", "image_path", "size_bytes")

@@ -30,9 +30,10 @@ def stream_hourly_photo_counts(
     """Count matching statuses and their photos per keyword and UTC hour, in the table ``hourly_counts``."""
     photos = F.array_size(F.array_distinct(photo_urls()))
     statuses = pace.read(spark, source, "statuses").select("status_id", "created_at", "text", photos.alias("photos"))
-    keywords = read_table(spark, source, "tracked_keywords")
+    matches = match_keywords(statuses, read_table(spark, source, "tracked_keywords"))
+    # Matching comes first, so that no text is shuffled and only matches are remembered.
     counts = (
-        match_keywords(drop_repeats(statuses, "status_id", "created_at", pace), keywords)
+        drop_repeats(matches.withColumn("mention", F.concat_ws(" ", "status_id", "keyword")), "mention")
         .groupBy("keyword", utc_hour("created_at").alias("hour_start"))
         .agg(
             F.count("*").alias("status_count"),
@@ -76,11 +77,11 @@ def stream_cluster_drift(
         assigned = assign(events, centres, keep_vector=True).selectExpr(
             "keyword", "cluster_id.*", "1L AS event_count", "sqrt(squared_distance) AS distances", "vector"
         )
-        so_far = sums.read_matching(events, ["keyword"]).drop("revision")
+        so_far = sums.read_matching(events).drop("revision")
         sums.revise(sum_vectors(assigned.unionByName(so_far), keys), batch_id)
 
     events = event_points(pace.read(spark, source, "feature_events"))
-    run_stream("event_sums", drop_repeats(events, "id", "emitted_at", pace), sum_batch, store, pace)
+    run_stream("event_sums", drop_repeats(events, "id"), sum_batch, store, pace)
     return (
         current_centres(read_table(spark, source, "batch_clusters"))
         .join(sums.read(), keys, "left")

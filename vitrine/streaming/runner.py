@@ -1,5 +1,6 @@
 """Starting streams, and dropping their repeated rows."""
 
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -7,6 +8,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators.staging import stage
 from vitrine.schemas import record
@@ -26,13 +28,10 @@ class Pace:
         files_per_batch: The most input files in one micro-batch.
         follow: A trigger interval such as "30 seconds", to run until stopped. Without it the stream
             ends when the input that is there at its start is done.
-        repeats_within: How far apart, and how late, rows can be, such as "3 days". Jobs that count rows
-            then forget older ids, and drop later rows. Without it they remember every id and drop nothing.
     """
 
     files_per_batch: int | None = None
     follow: str | None = None
-    repeats_within: str | None = None
 
     def read(self, spark: SparkSession, source: Source, name: str) -> DataFrame:
         return stream_table(spark, source, name, self.files_per_batch)
@@ -43,18 +42,28 @@ def run_stream(name: str, stream: DataFrame, handle: Handler, store: Store, pace
 
 
 def run_streams(
-    streams: Mapping[str, tuple[DataFrame, Handler]], store: Store, pace: Pace, output_mode: str = "append"
+    streams: Mapping[str, tuple[DataFrame, Handler]],
+    store: Store,
+    pace: Pace,
+    output_mode: str = "append",
+    each_interval: Callable[[], None] | None = None,
 ) -> None:
-    """Run streams side by side, each with a checkpoint under its name. If one fails, all are stopped."""
+    """Run streams side by side, each with a checkpoint under its name. If one fails, all are stopped.
+
+    While they are followed, ``each_interval`` is called once per trigger interval, whether or not input arrives.
+    """
     shared_folder(store.spark)
     trigger = {"processingTime": pace.follow} if pace.follow else {"availableNow": True}
-    running = []
+    interval = _seconds(store.spark, pace.follow) if pace.follow and each_interval else None
+    running, last_call = [], time.monotonic()
     try:
         for name, (stream, handle) in streams.items():
             writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
             running.append(writer.option("checkpointLocation", store.path(f"streams/{name}")).start())
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while running := [query for query in running if not query.awaitTermination(1)]:
+            if interval is not None and time.monotonic() - last_call >= interval:
+                each_interval()
+                last_call = time.monotonic()
     finally:
         for query in running:
             query.stop()
@@ -72,15 +81,17 @@ def keep_aggregate(name: str, aggregate: DataFrame, keys: Sequence[str], store:
     return table.read().drop("revision")
 
 
-def drop_repeats(stream: DataFrame, key: str, event_time: str, pace: Pace) -> DataFrame:
-    """Pass each key once. The state store keeps only the keys.
+def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """Pass each key once, however late it comes. The state store keeps only the keys.
 
     Spark shuffles every copy to the key's state partition, so copies are first thinned out in each task.
     """
-    thinned = stream.mapInArrow(partial(_first_of_each, key=key), stream.schema)
-    if pace.repeats_within is None:
-        return thinned.dropDuplicates([key])
-    return thinned.withWatermark(event_time, pace.repeats_within).dropDuplicatesWithinWatermark([key])
+    return stream.mapInArrow(partial(_first_of_each, key=key), stream.schema).dropDuplicates([key])
+
+
+def _seconds(spark: SparkSession, interval: str) -> float:
+    end = F.timestamp_millis(F.lit(0)) + F.lit(interval).cast("interval")
+    return spark.range(1).select(F.unix_millis(end)).first()[0] / 1000
 
 
 def _first_of_each(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

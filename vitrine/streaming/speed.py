@@ -1,12 +1,15 @@
 """The speed layer: between batch runs, a streamed image replaces a cluster's member when it is nearer."""
 
+import threading
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.codec import unpack
 from vitrine.kernels.block_colours import block_colour_histogram
+from vitrine.operators.joins import restrict
 from vitrine.operators.members import (
     STATE_KEY,
     as_candidates,
@@ -25,9 +28,9 @@ from vitrine.schemas import DOUBLE, INT, LONG, STRING, TABLES, TIMESTAMP, record
 from vitrine.session import together
 from vitrine.sinks.speed_table import KEY, latest_speed_rows
 from vitrine.sinks.store import Store
-from vitrine.sources.tables import Source, read_table, with_tables
+from vitrine.sources.tables import Source, locate, read_table, with_tables
 from vitrine.streaming.ingest import Intake
-from vitrine.streaming.runner import Handler, Pace, run_stream
+from vitrine.streaming.runner import Handler, Pace, run_streams
 
 __all__ = [
     "stream_speed_clusters",
@@ -53,7 +56,8 @@ Observer = Callable[[DataFrame, DataFrame, int], None]
 class SpeedLayer:
     """Keeps the store's speed table current. That table is its only state, so it can stop at any time.
 
-    With a ``source``, newer batches in it are loaded before each micro-batch. An observer sees each
+    With a ``source``, newer batches in it are loaded before each micro-batch, and also while no input arrives.
+    After the first time only the files that are new to its clusters table are read. An observer sees each
     micro-batch before the table changes.
     """
 
@@ -61,40 +65,55 @@ class SpeedLayer:
         self.store = store
         self.source = source
         self.observe = observe
-        self._has_loaded = False
+        self._seen_files: set[str] | None = None
+        self._writing = threading.RLock()
 
     def run(self, name: str, stream: DataFrame, handle: Handler, pace: Pace) -> None:
-        """Run a stream whose handler calls ``absorb``. New batches are loaded even if no input is waiting."""
-        run_stream(name, stream, handle, self.store, pace)
-        if not self._has_loaded:
+        """Run a stream whose handler calls ``absorb``."""
+        run_streams({name: (stream, handle)}, self.store, pace, each_interval=self.load_batches)
+        if self._seen_files is None:
             self.load_batches()
 
     def load_batches(self) -> None:
-        if self.source is not None:
-            self.store.speed.load_due_batches(self.source)
-        self._has_loaded = True
+        if self.source is None:
+            return
+        with self._writing:
+            spark, files = self.store.spark, set()
+            # Only the caller knows what a function makes of its files, so its table is checked whole each time.
+            if not callable(locate(self.source, "batch_clusters")):
+                files = set(read_table(spark, self.source, "batch_clusters").inputFiles())
+            if not self._seen_files:
+                self.store.speed.load_due_batches(self.source)
+            elif new := files - self._seen_files:
+                arrived = spark.read.schema(TABLES["batch_clusters"]).parquet(*map(unquote, new))
+                self.store.speed.load_due_batches(self.source, arrived)
+            self._seen_files = files
 
     def absorb(self, events: DataFrame, batch_id: int) -> None:
         """Offer event points to their clusters, and write all clusters of the keywords that they touch."""
-        self.load_batches()
-        state = measure(self.store.speed.state(events))
-        if state.count:
-            labelled = label_events(events, state.rows)
-            if self.observe:
-                labelled = stage(labelled)
-                self.observe(state.rows, labelled, batch_id)
-            self.store.speed.write_state(take_nearer_members(state.rows, labelled))
-
-    def follow_events(self, source: Source, pace: Pace) -> DataFrame:
-        """Absorb the stream of feature events, and return the resulting state with its distances."""
+        with self._writing:
+            self.load_batches()
+            state = measure(self.store.speed.state(events))
+            if state.count:
+                labelled = label_events(events, state.rows)
+                if self.observe:
+                    labelled = stage(labelled)
+                    self.observe(state.rows, labelled, batch_id)
+                self.store.speed.write_state(take_nearer_members(state.rows, labelled))
+
+    def follow_events(self, source: Source, pace: Pace, reading: str = "") -> DataFrame:
+        """Absorb the stream of feature events, and return the resulting state with its distances.
+
+        A ``reading`` of a new name begins with the first event again.
+        """
 
         def absorb_batch(events: DataFrame, batch_id: int) -> None:
             together(
-                lambda: self.store.set_aside("events", faulty_events(events), batch_id),
+                lambda: self.store.set_aside(f"events{reading}", faulty_events(events), batch_id),
                 lambda: self.absorb(event_points(events), batch_id),
             )
 
-        self.run("speed", pace.read(self.store.spark, source, "feature_events"), absorb_batch, pace)
+        self.run(f"speed{reading}", pace.read(self.store.spark, source, "feature_events"), absorb_batch, pace)
         return with_member_distance(self.store.speed.state())
 
 
@@ -131,7 +150,7 @@ def stream_member_changes(
     feed = store.stream_table("member_changes", MEMBER_CHANGES, [*STATE_KEY, "emitted_at", "id"], replace_by=BY_BATCH)
 
     def revise_feed(state: DataFrame, labelled: DataFrame, batch_id: int) -> None:
-        earlier = feed.read_matching(state, BY_BATCH).drop("previous_id", "revision")
+        earlier = restrict(feed.read_matching(state), state, BY_BATCH).drop("previous_id", "revision")
         candidates = as_candidates(state).unionByName(earlier).unionByName(labelled.drop("vector"))
         feed.revise(successive_members(candidates), batch_id)
 
@@ -148,17 +167,19 @@ def speed_layer_end_to_end(
     keywords: Sequence[str] | None = None,
     extractor: Extractor = block_colour_histogram,
     downloader: Downloader | None = None,
+    formats: Sequence[str] = ("png",),
 ) -> DataFrame:
     """Run the whole streaming layer, from statuses to the speed table, and sum it up per keyword.
 
-    ``keywords`` takes the place of the source's table of tracked keywords.
+    ``keywords`` takes the place of the source's table of tracked keywords. Pictures of the ``formats`` are
+    described; name jpeg, gif and bmp as well for a feed of ordinary photos.
     """
     if keywords is not None:
         listed = spark.createDataFrame([(keyword,) for keyword in set(keywords)], TABLES["tracked_keywords"])
         source = with_tables(source, tracked_keywords=lambda: listed)
     store = Store(spark, out_dir)
     layer = SpeedLayer(store, source)
-    intake = Intake(source, store, downloader, extractor, layer.absorb)
+    intake = Intake(source, store, downloader, extractor, formats, layer.absorb)
     layer.run("intake", pace.read(spark, source, "statuses"), intake, pace)
 
     added = (

@@ -49,7 +49,7 @@ BLANK = " " * 64
 SENSITIVE_REACH = 48
 CONTEXT_CHARS = 512
 # Long strings compress somewhat by their narrow alphabet alone, so none must cost more than one of this length.
-FULL_KEY_CHARS = 64
+FULL_KEY_CHARS = 40
 LEVEL = 13
 REDACTION = "[REDACTED]"
 SPANS = "array<struct<kind: string, start: long, end: long>>"

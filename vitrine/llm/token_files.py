@@ -16,17 +16,15 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vitrine.folders import qualified
+from vitrine.folders import in_task, qualified
 from vitrine.llm.arrays import id_strings
 from vitrine.llm.corpus import texts
 from vitrine.llm.elias_fano import EliasFano
@@ -91,7 +89,7 @@ class TokenFile:
     """Random access to the documents of one file. Only the coded boundaries and document ids are held in memory."""
 
     def __init__(self, location: str):
-        files, path = _resolve(location)
+        files, path = in_task(location)
         self.source = files.open_input_file(path)
         trailer = self.source.read_at(TRAILER_BYTES, max(0, self.source.size() - TRAILER_BYTES))
         if len(trailer) < TRAILER_BYTES or not trailer.endswith(FORMAT_MARK):
@@ -124,15 +122,9 @@ class TokenFile:
         return pa.concat_arrays([pa.nulls(len(indexes) - len(named), pa.int64()), named])
 
 
-def _resolve(location: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for an absolute path or a Hadoop location."""
-    uri = f"file:{location}" if location.startswith("/") else location.replace("s3a://", "s3://", 1)
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
-
-
 def _write_file(folder: str, name: str, encoded: Iterator[tuple], width: int, file_tokens: int) -> tuple[int, int]:
     """Take encoded slices until the file is full or they run out. Returns its documents and tokens."""
-    files, path = _resolve(folder)
+    files, path = in_task(folder)
     files.create_dir(path)
     boundaries, names, tokens = [np.zeros(1, np.int64)], [], 0
     with files.open_output_stream(f"{path}/{name}") as sink:

@@ -77,16 +77,16 @@ def with_distances(
 def _behind_their_lists(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """For batches in which a key's list precedes its points: each batch, its points' rows and their lists' rows."""
-    last_list = []
-    for batch in batches:
-        batch = pa.concat_batches([*last_list, batch])
+    """For batches in which a key's lists precede its points: each batch, and the rows of each point and list pair."""
+    last_lists = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*last_lists, batch])
         is_list, has_vector = (np.asarray(batch[name].is_valid()) for name in ("list_no", "vector"))
         starts = group_starts(batch, keys)
-        first = starts.repeat(np.diff(starts, append=len(batch)))
-        last_list = [batch.take(first[-1:])] if len(batch) and is_list[first[-1]] else []
-        if len(at := np.flatnonzero(is_list[first] & has_vector)):
-            yield batch, at, first[at]
+        list_counts, sizes = np.add.reduceat(is_list.astype(int), starts), np.diff(starts, append=len(batch))
+        last_lists = [batch[starts[-1] : starts[-1] + list_counts[-1]]]
+        if len(at := np.arange(len(batch)).repeat(list_counts.repeat(sizes) * has_vector)):
+            yield batch, at, starts.repeat(sizes)[at] + np.arange(len(at)) - at.searchsorted(at)
 
 
 def choose_nearest(measured: DataFrame) -> DataFrame:

@@ -158,12 +158,13 @@ def _sharded(queries: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFra
     spark = queries.sparkSession
     counts = measure(queries.groupBy("cell").count(), queries=F.sum("count"))
     fair_share = math.ceil((counts.figures["queries"] or 1) / (SHARDS_PER_TASK * shuffle_partitions(spark)))
-    shards = F.ceil(F.col("count") / min(fair_share, rows_per_task(spark))).cast("int").alias(SHARD)
-    busy = measure(counts.rows.select("cell", shards).where(F.col(SHARD) > 1))
-    queries, targets = (lookup(side, busy, ["cell"], "left", ["id"]).fillna({SHARD: 1}) for side in (queries, targets))
+    needed = F.ceil(F.col("count") / min(fair_share, rows_per_task(spark))).alias("shards")
+    busy = measure(counts.rows.select("cell", needed).where("shards > 1"))
+    queries, targets = (lookup(side, busy, ["cell"], "left", ["id"]) for side in (queries, targets))
+    shards = F.coalesce("shards", F.lit(1))
     return (
-        queries.withColumn(SHARD, F.pmod(F.xxhash64("id"), SHARD).cast("int")),
-        targets.withColumn(SHARD, F.explode(F.sequence(F.lit(0), F.col(SHARD) - 1))),
+        queries.withColumn(SHARD, F.pmod(F.xxhash64("id"), shards)).drop("shards"),
+        targets.withColumn(SHARD, F.explode(F.sequence(F.lit(0), shards - 1))).drop("shards"),
     )
 
 

@@ -24,6 +24,8 @@ SITES = {
         <div class="i">{comments}</div></div><div class="o">{notice}</div>""",
     "tabled": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td><div>{advert}</div>
         <tr><td>{notice}</table></form>""",
+    "flat": """<div class="k">{notice}</div><div class="l"><h2>{title}</h2>{body}<div>{comments}</div></div>
+        <div class="m"><p>{advert} {advert} {advert} {advert} {advert} {advert}</p></div>""",
     "split": """<div>{menu}</div><div class="a"><h1>{title}</h1></div><div class="b">{body}</div><div>{advert}</div>""",
 }
 
@@ -40,11 +42,11 @@ def made_up_page(site: str, number: int) -> tuple[str, str]:
         menu="<ul>" + "".join(f'<li><a href="/{n}">{prose(number + n, 2)}</a></li>' for n in range(4)) + "</ul>",
         notice=prose(5000, 120),
         advert=prose(6000 + number, 12),
-        title=prose(7000 + number, 6),
+        title=(title := prose(7000 + number, 6)),
         body=body,
         comments="".join(comment.format(prose(number + n, 1), prose(8000 + number + n, 30)) for n in range(number % 5)),
     )
-    return f"<title>{number}</title>{source}", "\n\n".join([prose(7000 + number, 6), *blocks])
+    return f"<title>{title} - Site</title>{source}", "\n\n".join([title, *blocks])
 
 
 def pages(spark, rows):
@@ -62,11 +64,17 @@ def test_sample_pages_give_the_blocks_of_their_article(spark, sample_dir):
 
 
 def test_articles_are_found_on_sites_of_all_kinds(spark, either_limits):
-    made = [(number, f"https://{site}.example/{number}", *made_up_page(site, number)) for site in SITES for number in range(24)]
+    made = [(n, f"https://{site}.example/{n}", *made_up_page(site, n)) for site in SITES for n in range(24)]
     found = extract_main_text(pages(spark, (row[:3] for row in made)))
     assert unordered(found) == unordered((number, url, text) for number, url, _, text in made)
 
 
+@pytest.mark.parametrize("site", ["named", "tabled", "flat", "split"])
+def test_a_hosts_only_page_is_judged_by_itself(spark, site):
+    source, text = made_up_page(site, 3)
+    assert extract_main_text(pages(spark, [(1, "//only.example", source)])).first().text == text
+
+
 def test_a_full_wrapper_loses_no_article(spark, monkeypatch):
     monkeypatch.setattr(page_text, "WRAPPER_NODES", 1)
     made = [(number, "//named.example", *made_up_page("named", number)) for number in range(12)]
@@ -90,6 +98,7 @@ def test_mismatches_become_optional_and_repeated_groups(spark):
     "source, blocks",
     [
         ("<p>a<b>b</b>\n c&amp;lt;&nbsp;&#x1F600;<br>d</p>", ["ab c&lt; 😀 d"]),
+        ("a<br> <BR/>b&#" + "9" * 5000 + ";&#0065;", ["a", "b\ufffdA"]),
         ("<P title='a > b'>1 < 2<p>next</div></p>last", ["1 < 2", "next", "last"]),
         ("<script>let p = '</p>'</script><style>p {}</style><!-- <p>no</p> --><svg/>yes<!-- never closed", ["yes"]),
         ("<p>a <span class='ad'>b <span>c</span> d</span>e <button>f</button></p>", ["a e"]),

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from functools import reduce
+from itertools import pairwise
 
 SLOT, LINK_SLOT = "#text", "#links"
 FURNITURE_MARK = "!"
@@ -47,6 +48,8 @@ MARKUP = re.compile(
     r"|[!?][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# Python refuses numbers of thousands of digits, and no character has more than seven.
+LONG_NUMBER = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
 ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_WORD = re.compile(r"\b(?:has|no|with|without)[-_]\S*|([A-Z]+(?![a-z])|[A-Z]?[a-z]+)")
 
@@ -94,7 +97,7 @@ def read_page(source: str) -> tuple[Node, list[tuple[str, int]], str]:
     """A page's expression, its blocks of text with their characters inside links, and its title.
 
     Each slot holds the numbers of its blocks. Missing end tags are supplied, stray ones are passed over, and
-    tags without text are left out.
+    tags without text are left out. Two line breaks end a block. A heading that repeats the title counts as ``h1``.
     """
     stack, blocks, pieces, title = [Node("page")], [], [], ""
     linked, in_link, muted, muted_depth = 0, False, None, 0
@@ -111,17 +114,22 @@ def read_page(source: str) -> tuple[Node, list[tuple[str, int]], str]:
     def close(depth: int) -> None:
         while len(stack) > depth:
             if (node := stack.pop()).children:
+                if node.tag in HEADINGS and blocks[-1][0] in title and 2 * len(blocks[-1][0]) > len(title):
+                    node.label = "h1" + node.label[2:]
                 node.children = _folded(node.children)
                 stack[-1].children.append(node)
 
     parts = MARKUP.split(source) + [None] * 5
-    for text, raw_tag, raw_text, closing, tag, attributes in zip(*[iter(parts)] * 6):
+    tags = [tag and tag.lower() for tag in parts[4::6]]
+    for at, (last_tag, tag) in enumerate(pairwise([None, *tags])):
+        text, raw_tag, raw_text, closing, _, attributes = parts[6 * at : 6 * at + 6]
         if text and not muted:
-            pieces.append(html.unescape(text))
+            pieces.append(_decoded(text))
             linked += in_link * len(pieces[-1].strip())
         if not tag:
-            title = title or (raw_text if raw_tag and raw_tag.lower() == "title" else "")
-        elif (tag := tag.lower()) in BLOCK_TAGS:
+            if not title and raw_tag and raw_tag.lower() == "title":
+                title = " ".join(_decoded(raw_text).split())
+        elif tag in BLOCK_TAGS:
             end_block()
             muted = None
             if closing:
@@ -132,7 +140,7 @@ def read_page(source: str) -> tuple[Node, list[tuple[str, int]], str]:
                 close(len(stack) - 1)
             if len(stack) < MOST_DEPTH:
                 stack.append(Node(_label(tag, attributes)))
-        elif tag == "hr":
+        elif tag == "hr" or tag == "br" and last_tag == "br" and not text.strip():
             end_block()
         elif tag == "br":
             pieces.append(" ")
@@ -233,6 +241,10 @@ def _outline(node: Node) -> tuple:
     return node.label, frozenset(_labels(node.children))
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(LONG_NUMBER.sub(r"\1", text) if "&#" in text else text)
+
+
 def _label(tag: str, attributes: str) -> str:
     """The tag with its first class or id, less any digits, and a mark if its names or style give it away."""
     if not attributes:

@@ -9,6 +9,7 @@
 """
 
 import json
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import groupby, islice
@@ -21,7 +22,16 @@ from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from vitrine.llm.arrays import sliced
 from vitrine.llm.corpus import sound_text
-from vitrine.llm.page_patterns import FURNITURE_MARK, FURNITURE_TAGS, HEADINGS, Node, aligned, merge, read_page
+from vitrine.llm.page_patterns import (
+    FURNITURE_MARK,
+    FURNITURE_TAGS,
+    HEADINGS,
+    PROSE_TAGS,
+    Node,
+    aligned,
+    merge,
+    read_page,
+)
 from vitrine.operators.joins import lookup
 from vitrine.operators.staging import stage
 
@@ -33,11 +43,14 @@ WRAPPER_NODES = 4096
 # Text is part of the template once it has stayed the same on this many pages that tell different stories.
 TEMPLATE_PAGES = 3
 ROWS_PER_BATCH = 256
+# A slot with this share of its text in links is a menu.
 LINK_SHARE = 0.8
-MAIN_SHARE = 0.6
+# The share of the prose that makes a part the article, and the share if it has the headline and paragraphs.
+MAIN_SHARE, TITLED_SHARE = 0.6, 0.3
 # How much more or less prose counts under a headline or landmark, and in repeated records such as comments.
 LANDMARK_WEIGHT, RECORD_WEIGHT = 4.0, 0.25
 CONTAINERS = {"article", "center", "div", "form", "main", "section", "table", "td", "tr"}
+RECORDS = {"article", "div"}
 
 
 class Figures(NamedTuple):
@@ -76,8 +89,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "wrapper"):
-            pairs = zip(batch["pattern"].to_pylist(), batch["wrapper"].to_pylist())
-            kept = [article_slots(_loaded(pattern), _loaded(wrapper)) for pattern, wrapper in pairs]
+            distinct = batch["wrapper"].dictionary_encode()
+            loaded = list(map(_loaded, distinct.dictionary.to_pylist()))
+            pairs = zip(batch["pattern"].to_pylist(), distinct.indices.to_pylist())
+            kept = [article_slots(_loaded(pattern), loaded[number]) for pattern, number in pairs]
             yield pa.record_batch({"layout": batch["layout"], "kept": pa.array(kept, pa.list_(pa.bool_()))})
 
     wrappers = _wrappers(layouts).withColumnRenamed("pattern", "wrapper")
@@ -106,7 +121,8 @@ def article_slots(layout: Node, wrapper: Node) -> list[bool]:
     while main.tag != "article" and main.children and not any(map(_starts_article, main.children)):
         weights = list(map(_weight, main.children))
         heaviest = main.children[weights.index(max(weights))]
-        if heaviest.tag not in CONTAINERS or max(weights) <= MAIN_SHARE * sum(weights):
+        is_titled = any(_headlines(heaviest)) and any(part.tag == "p" and part.repeated for part in heaviest.walk())
+        if heaviest.tag not in CONTAINERS or max(weights) <= (TITLED_SHARE if is_titled else MAIN_SHARE) * sum(weights):
             break
         main = heaviest
     prose = set(map(id, _prose(layout)))
@@ -239,13 +255,20 @@ def _is_prose(slot: Node, parent: Node) -> bool:
 
 
 def _prose(node: Node) -> Iterator[Node]:
-    for child in node.children:
+    """The slots of prose under a node. A thread of records that follows its paragraphs is the readers' comments."""
+    last_paragraph = max((at for at, child in enumerate(node.children) if child.tag == "p"), default=math.inf)
+    for at, child in enumerate(node.children):
         if child.content is not None:
             yield from [child] * _is_prose(child, node)
-        elif not _is_furniture(child):
+        elif not (_is_furniture(child) or at > last_paragraph and any(map(_is_record, child.walk()))):
             yield from _prose(child)
 
 
+def _is_record(node: Node) -> bool:
+    """Whether a part repeats and opens with a bare line, such as a name and date, before its text."""
+    return node.repeated and node.tag in RECORDS and len(node.children) > 1 and node.children[0].tag not in PROSE_TAGS
+
+
 def _headlines(node: Node) -> Iterator[Node]:
     """The slots of first-rank headings that are not the same on every page, also within a header."""
     for child in node.children:

@@ -10,6 +10,7 @@ is thus measured with a dictionary made from itself, and the probabilities hold
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -69,7 +70,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 800
             yield folded.append_column("chunks", chunks)
 
     excerpts = examples.mapInArrow(excerpt, "doc_id long, quality int, fold long, chunks array<binary>")
-    excerpts = excerpts.withColumn("lot", lot("doc_id")).toArrow().sort_by("lot").to_pylist()
+    excerpts = _without_shared_lines(excerpts.withColumn("lot", lot("doc_id")).toArrow().sort_by("lot").to_pylist())
     dictionaries = [_dictionaries([row for row in excerpts if row["fold"] != fold]) for fold in range(FOLDS)]
 
     @F.arrow_udf("array<double>")
@@ -119,6 +120,17 @@ def _fold(text: bytes) -> int:
     return xxh3_64_intdigest(text) % FOLDS
 
 
+def _without_shared_lines(examples: list[dict]) -> list[dict]:
+    """A dictionary would learn boilerplate first, and then claim every short text that has it."""
+    own_lines = ({line for chunk in row["chunks"] for line in chunk.split(b"\n")} for row in examples)
+    holders = Counter(line for lines in own_lines for line in lines)
+
+    def unshared(chunk: bytes) -> bytes:
+        return b"\n".join(line for line in chunk.split(b"\n") if holders[line] == 1)
+
+    return [row | {"chunks": list(filter(None, map(unshared, row["chunks"])))} for row in examples]
+
+
 def _dictionaries(examples: list[dict]) -> tuple[bytes, bytes]:
     def build(quality: int) -> bytes:
         chunks = list(dict.fromkeys(chunk for row in examples if row["quality"] == quality for chunk in row["chunks"]))

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -45,7 +44,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, folder, out):
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
-    docs = documents(spark, odd_documents()).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")})
+    docs = documents(spark, odd_documents()).selectExpr("*", "string(null) AS lang", "bigint(null) AS n_chars")
     result = stage(spark, docs, folder)
     assert {906, 907, 908, None} <= {row.doc_id for row in result.select("doc_id").collect()}
     assert result.dtypes == docs.dtypes or stage is corpus_pipeline.pack_sequences

@@ -6,10 +6,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import documents, odd_documents, prose, unordered
+from vitrine.llm.__main__ import main
 from vitrine.llm.corpus import read
 from vitrine.llm.license_scan import GAP, MATCH, MISMATCH, Fingerprinted, TemplateIndex, align, scan_licenses
 from vitrine.llm.license_templates import MIT, TEMPLATES, Template
-from vitrine.llm.queries import license_matches
 
 STATEMENTS = {
     "gnu general public license, version 3": "GPL-3.0",
@@ -26,13 +26,14 @@ def find():
     return lambda text: index.find(pa.array([prose(0, 9), text, ""]), 0.75)[1]
 
 
-def test_sample_documents_have_the_licenses_that_they_state(spark, sample_dir):
+def test_sample_documents_have_the_licenses_that_they_state(spark, sample_dir, out):
+    main(["license_matches", "--data", sample_dir, "--out", out])
     expected = [
         (row.doc_id, sorted(name for words, name in STATEMENTS.items() if words in (row.text or "").lower()))
         for row in read(spark, sample_dir, "documents").collect()
     ]
     assert any(names for _, names in expected)
-    assert unordered(license_matches(spark, sample_dir).select("doc_id", "licenses")) == unordered(expected)
+    assert unordered(spark.read.parquet(out).select("doc_id", "licenses")) == unordered(expected)
 
 
 def test_every_template_is_found_whole_and_told_from_its_relatives(find):
@@ -43,7 +44,7 @@ def test_every_template_is_found_whole_and_told_from_its_relatives(find):
 
 
 def test_a_reworded_and_commented_license_keeps_its_span(find):
-    edited = MIT.replace("AUTHORS OR COPYRIGHT HOLDERS", "MAKERS OF THIS MADE-UP PRODUCT").replace('"AS IS"', "“AS IS”")
+    edited = MIT.replace("AUTHORS OR COPYRIGHT HOLDERS", "MAKERS OF THIS MADE-UP PRODUCT").replace('"', "”")
     text = textwrap.indent(textwrap.fill(edited.strip().replace("merge, publish, ", ""), 50), " * ")
     [(name, coverage, start, end)] = find(text)
     assert (name, start, end) == ("MIT", 3, len(text) - 1) and 0.95 < coverage < 0.98

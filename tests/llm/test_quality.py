@@ -42,7 +42,8 @@ def test_held_out_sample_documents_are_classified_well(spark, sample_dir):
 def test_held_out_labels_and_other_columns_do_not_touch_the_scores(spark, sample_dir, out):
     flipped = F.when(held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     read(spark, sample_dir, "labels").withColumn("quality", flipped).write.parquet(f"{out}/labels.parquet")
-    read(spark, sample_dir, "documents").select("doc_id", "text").repartition(5).write.parquet(f"{out}/documents.parquet")
+    bare = read(spark, sample_dir, "documents").select("doc_id", "text")
+    bare.repartition(5).write.parquet(f"{out}/documents.parquet")
     assert unordered(quality_scores(spark, out)) == unordered(quality_scores(spark, sample_dir))
 
 
@@ -62,7 +63,9 @@ def test_odd_rows_are_scored_by_their_whole_text(spark, model):
     assert score_quality(documents(spark, []), model).isEmpty()
 
 
-@pytest.mark.parametrize("given, score", [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0)], 1 / 3), ([(1, 0), (2, 1)], 0.5)])
+@pytest.mark.parametrize(
+    "given, score", [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0)], 1 / 3), ([(1, 0), (2, 1)], 0.5)]
+)
 def test_too_few_labels_give_their_plain_share(spark, given, score):
     docs = documents(spark, [(1, None), (2, "")])
     found = score_quality(docs, fit_quality_model(docs, labels(spark, given)))

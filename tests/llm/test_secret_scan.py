@@ -46,7 +46,8 @@ def test_sample_documents_match_plain_patterns(spark, sample_dir):
 
 
 def test_pattern_spans_stay_whatever_is_added(scanner):
-    parts = ["ToKeN", "api_key", "ſecret", "toKen", "passwd", " ", "=", ":", '"', "\n", "é😀", "AKIA", "ABCD1234", "a1" * 8, "x"]
+    parts = ["ToKeN", "api_key", "ſecret", "toKen", "passwd", " ", "=", ":", '"', "\n", "é😀"]
+    parts += ["AKIA", "ABCD1234", "a1" * 8, "x"]
 
     @given(st.lists(st.sampled_from(parts), max_size=30).map("".join))
     @settings(deadline=None, max_examples=500)
@@ -88,7 +89,8 @@ def test_every_line_of_a_key_block_is_found(scanner):
 def test_the_corpus_teaches_its_own_identifiers_but_not_a_pasted_key(spark):
     key = "vexQuorbThulmZyxWap"
     pasted = f"key = {random_key(3, 24)}"
-    lessons = [f"key {stem}_{word}" for stem in ("get", "set", "has") for word in ("vexquorb", "thulm", "quorb", "zyxwap")]
+    words = ["vexquorb", "thulm", "quorb", "zyxwap"]
+    lessons = [f"key {stem}_{word}" for stem in ("get", "set", "has") for word in words]
     rows = [(1, "key = VexquorbThulmZyxwapQuorb"), *enumerate([pasted] * 9, 10), *enumerate([f"key {key}"] * 9, 20)]
 
     def flagged(corpus):

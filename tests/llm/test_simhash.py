@@ -10,7 +10,15 @@ from tests.llm.support import documents, odd_documents, prose, unordered
 from vitrine.llm.components import connected_components
 from vitrine.llm.corpus import read
 from vitrine.llm.queries import simhash_components
-from vitrine.llm.simhash import ALL_BITS, budgets, drop_near_duplicates, key_masks, near_duplicate_classes, near_links, rings
+from vitrine.llm.simhash import (
+    ALL_BITS,
+    budgets,
+    drop_near_duplicates,
+    key_masks,
+    near_duplicate_classes,
+    near_links,
+    rings,
+)
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -52,18 +60,19 @@ def test_odd_rows_and_near_copies_match_brute_force(spark):
     original = prose(1, 1500)
     rows = [*odd_documents(), (1, original.upper()), *((10 + n, f"{original} {prose(n, n)}") for n in range(30))]
     found = near_duplicate_classes(documents(spark, rows)).collect()
-    assert unordered((doc_id, value & ALL_BITS, first) for doc_id, value, first in found) == unordered(plain_classes(rows))
+    unsigned = ((doc_id, value & ALL_BITS, first) for doc_id, value, first in found)
+    assert unordered(unsigned) == unordered(plain_classes(rows))
     assert len({row.fingerprint for row in found if row.component_id == 10}) > 1
 
 
 @pytest.mark.parametrize("distance", range(8))
 def test_every_near_pair_has_a_start_whose_chains_hold_and_whose_key_agrees(distance):
     draw = random.Random(distance)
-    keys, all_rings = list(key_masks(ALL_BITS, distance)), rings(ALL_BITS, distance)
+    keys, all_rings, allowed = list(key_masks(ALL_BITS, distance)), rings(ALL_BITS, distance), budgets(distance)
     for _ in range(2000):
         differing = sum(1 << bit for bit in draw.sample(range(64), distance))
         assert any(
-            all((differing & sum(all_rings[start][:n])).bit_count() <= most for n, most in enumerate(budgets(distance), 1))
+            all((differing & sum(all_rings[start][:n])).bit_count() <= most for n, most in enumerate(allowed, 1))
             for start, mask in keys
             if not differing & mask
         )

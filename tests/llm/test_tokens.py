@@ -99,7 +99,7 @@ def test_odd_documents_come_back_from_their_sequences(spark, plain_ids):
     assert len({row.sequence_id >> 32 for row in placed}) > 1
     joined = {row.sequence_id: bytes(row.ids) for row in sequences(packed).collect()}
     assert unordered(
-        (row.doc_id, row.start, joined[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]) for row in placed
+        (row.doc_id, row.start, joined[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in placed
     ) == unordered(
         (doc_id, start, as_bytes(ids[start : start + 64]))
         for doc_id, ids in ((doc_id, plain_ids(text)) for doc_id, text in rows)

@@ -21,6 +21,19 @@ from vitrine.llm.substrings import remove_repeats
 from vitrine.llm.token_files import read_token_files, write_token_files
 from vitrine.session import new_folder
 
+__all__ = [
+    "simhash_components",
+    "embedding_neighbours",
+    "packed_pieces",
+    "license_matches",
+    "secret_findings",
+    "token_file_round_trip",
+    "page_main_text",
+    "repeated_passages",
+    "benchmark_contamination",
+    "quality_scores",
+]
+
 TOKENIZER_NAME = "word_bpe_49k.json"
 
 # DuckDB statements that give the results of the queries of the same name by brute force.

@@ -150,7 +150,8 @@ def test_every_file_of_a_folder_is_scanned(spark, tmp_path):
 
 def test_a_folder_of_other_formats_can_be_described(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("vitrine.operators.pictures.FILES_PER_FOLDER", 2)
-    files = {"a": bmp(1, 2, 3), "b": bmp(1, 2, 3), "c": gif(4, 5, 6), "d": palette_png(7, 8, 9), "e": plain_png(9, 8, 7, 255)}
+    files = {"a": bmp(1, 2, 3), "b": bmp(1, 2, 3), "c": gif(4, 5, 6), "d": palette_png(7, 8, 9)}
+    files["e"] = plain_png(9, 8, 7, 255)
     for name, content in (files | {"page": b"<html>", "sham": b"BM" + bytes(60)}).items():
         (tmp_path / name).write_bytes(content)
     described = describe_picture_folder(spark, str(tmp_path), lambda stack: stack.mean(axis=(1, 2)))

@@ -78,8 +78,9 @@ def used_store(spark, out):
     """A store whose tables each have a compacted commit and a later one."""
     store = Store(spark, out)
     for hours in range(3):
+        files = [(f"/{number}", at(hours), bytes([number, hours])) for number in range(9)]
         written = {
-            store.files: frame(spark, [(f"/{n}", at(hours), bytes([n, hours])) for n in range(9)], TABLES["image_files"]),
+            store.files: frame(spark, files, TABLES["image_files"]),
             store.images: stamp_images(frame(spark, [image("a", "cat", path="/1", hours=hours)], TABLES["images"])),
             store.speed: frame(spark, [speed_write("cat", 0, hours, 0, [], [], "a")], TABLES["speed_writes"]),
         }

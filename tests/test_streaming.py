@@ -147,8 +147,8 @@ def test_an_idle_stream_picks_up_a_batch(spark, source, store):
 
 @pytest.mark.parametrize("formats, described", [({}, 2), ({"formats": ["png", "bmp"]}, 3)])
 def test_the_streaming_layer_describes_any_png_and_other_formats_on_request(spark, source, formats, described):
-    add_rows(source, remote_media=[("http://a/palette", 200, palette_png(1, 2, 3)), ("http://a/bmp", 200, bmp(1, 2, 3))])
-    add_rows(source, statuses=[status(1, 0, "cat", "http://a/palette", "http://a/bmp", "http://a/black")])
+    media = [("http://a/palette", 200, palette_png(1, 2, 3)), ("http://a/bmp", 200, bmp(1, 2, 3))]
+    add_rows(source, remote_media=media, statuses=[status(1, 0, "cat", "http://a/black", *(url for url, *_ in media))])
     assert speed.speed_layer_end_to_end(spark, source, **formats).first().images_described == described
 
 

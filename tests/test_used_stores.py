@@ -52,9 +52,9 @@ def test_a_stopped_batch_is_resumed_on_the_images_of_today(spark, tmp_path, stor
 def test_a_rebuild_replaces_the_image_table(spark, tmp_path, store):
     urls = {"http://a/black": BLACK, "http://a/white": WHITE}
     media = [(url, 200, content) for url, content in urls.items()]
-    source = add_rows(tmp_path / "in", tracked_keywords=[("cat",)], statuses=[status(1, 0, "cat", *urls)], remote_media=media)
-    cycles.cold_start_gallery(spark, source, store.root)
-    batch.rebuild_from_image_files(spark, store.as_source(), store.root, extractor=lambda pictures: pictures[:, 0, 0, :1])
+    source = add_rows(tmp_path / "in", tracked_keywords=[("cat",)], remote_media=media)
+    cycles.cold_start_gallery(spark, add_rows(source, statuses=[status(1, 0, "cat", *urls)]), store.root)
+    batch.rebuild_from_image_files(spark, store.as_source(), store.root, extractor=lambda stack: stack[:, 0, 0, :1])
     expected = [("/images/cat/black", encoded([0])), ("/images/cat/white", encoded([255]))]
     assert tuples_of(store.images.read(), "image_path", "features") == expected
 

@@ -174,7 +174,8 @@ EXAMPLES = {
     "latest_image_cells": (
         {
             "image_cells": [
-                *(cell("r", "note", hours, value) for hours, value in [(0, "z"), (1, "a"), (1, "a"), (1, "B"), (2, None)]),
+                *(cell("r", "note", hours, value) for hours, value in [(0, "z"), (1, "a"), (1, "a"), (1, "B")]),
+                cell("r", "note", 2, None),
                 cell("r", "note", 3, "elsewhere", family="meta"),
             ]
         },
@@ -222,9 +223,10 @@ EXAMPLES = {
     "flatten_photo_urls": (
         {
             "statuses": [
-                *[(1, at(0), None, media(None, ("photo", "u"), ("Photo", "v")), media(("photo", "u"), ("photo", "")))] * 2,
+                (1, at(0), None, media(None, ("photo", "u"), ("Photo", "v")), media(("photo", "u"), ("photo", ""))),
                 (2, at(0), "", None, media(("photo", None), ("video", "w"))),
             ]
+            * 2
         },
         [(1, "extended_media", 1, "u"), (1, "media", 0, "u"), (1, "media", 1, "")],
     ),
@@ -243,7 +245,7 @@ EXAMPLES = {
     "most_shared_photos": (
         {
             "tracked_keywords": KEYWORDS,
-            "statuses": [*[status(1, 0, "cafe", "z", "c", "c")] * 2, status(2, 0, "cafe", *"zab"), status(3, 0, "cafe")],
+            "statuses": [*[status(1, 0, "cafe", *"zcc")] * 2, status(2, 0, "cafe", *"zab"), status(3, 0, "cafe")],
         },
         [("cafe", 1, "z", 2, 1.0), ("cafe", 2, "a", 1, 0.5), ("cafe", 3, "b", 1, 0.5)],
     ),

@@ -30,7 +30,8 @@ def recall_of(found, ids: np.ndarray, vectors: np.ndarray, query_ids) -> float:
 
 
 def test_recall_on_the_sample_embeddings(spark, sample_dir):
-    ids, vectors = map(np.array, zip(*read(spark, sample_dir, "embeddings").select("vec_id", "embedding").collect()))
+    rows = read(spark, sample_dir, "embeddings").select("vec_id", "embedding").dropna()
+    ids, vectors = map(np.array, zip(*rows.collect()))
     found = embedding_neighbours(spark, sample_dir)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert recall_of(found.collect(), ids, vectors, ids[ids % 50 == 0].tolist()) >= 0.9

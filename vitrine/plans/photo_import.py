@@ -30,7 +30,8 @@ def import_photo_folder(
 
     Returns every file of ``photo_files``. Its format is told from its content, and its keyword from its folder.
     Files that cannot be decoded or have no keyword are set aside. The others' clusters are merged into
-    ``assignments``. A later run decodes and stores only the files that are new or have changed.
+    ``assignments``. A later run decodes and stores only the files that are new or have changed, so give it the
+    same extractor.
     """
     store = Store(spark, out_dir)
     ledger = store.stream_table("imported_photos", IMPORTED, ["file_path"])

@@ -1,6 +1,6 @@
 """The speed table: for each keyword and cluster index, the centre and the image now shown."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -8,7 +8,7 @@ from vitrine.functions.codec import encode
 from vitrine.operators.joins import restrict
 from vitrine.operators.ranking import first_per_key
 from vitrine.operators.snapshots import BY_BATCH, current_clusters, due_keywords, snapshot_state
-from vitrine.operators.staging import Measured, measure
+from vitrine.operators.staging import Measured, measure, stage
 from vitrine.schemas import TABLES, TIMESTAMP
 from vitrine.sinks.upserts import UpsertTable
 from vitrine.sources.tables import Source, Wanted, read_table
@@ -57,21 +57,26 @@ class SpeedTable(UpsertTable):
         earlier = self.merged(self.log.commits(), state)
         self.write_state(state.join(earlier.select(*KEY, "written_at"), KEY, "full"))
 
-    def not_outdated(self, clusters: DataFrame) -> DataFrame:
-        """The rows of each keyword's newest batch among the given, unless the table has a still newer one."""
-        loaded = self.read_matching(clusters).groupBy("keyword").agg(F.max("batch_version").alias("loaded"))
-        newest = current_clusters(clusters).join(loaded, "keyword", "left")
-        return newest.where("loaded IS NULL OR batch_version >= loaded").drop("loaded")
+    def ahead_of_table(self, clusters: DataFrame) -> DataFrame:
+        """The rows of each keyword's newest given batch, if the table has an older batch or fewer rows of this one."""
+        reach = F.struct(F.max("batch_version").alias("version"), F.count("*").alias("size"))
+        loaded = self.read_matching(clusters).groupBy("keyword").agg(reach.alias("loaded"))
+        size = F.count("*").over(Window.partitionBy("keyword"))
+        newest = current_clusters(clusters).withColumn("size", size).join(loaded, "keyword", "left")
+        return newest.where("loaded IS NULL OR struct(batch_version AS version, size) > loaded").drop("loaded", "size")
 
-    def load_due_batches(self, source: Source, arrived: DataFrame | None = None) -> Measured:
-        """Let the source's newer batches override the table, and return the keywords that were due.
-
-        Given the cluster rows that have ``arrived`` since the last time, only their keywords and versions are read.
-        """
+    def load_due_batches(self, source: Source) -> Measured:
+        """Let the source's newer batches override the table, and return the keywords that were due."""
         batches = read_table(self.log.spark, source, "batch_clusters")
-        due = due_keywords(batches, self.read()) if arrived is None else self.not_outdated(arrived)
-        due = measure(due.select(*BY_BATCH).distinct(), oldest=F.min("batch_version"))
+        due = measure(due_keywords(batches, self.read()).select(*BY_BATCH))
         if due.count:
-            recent = batches.where(F.col("batch_version") >= due.figures["oldest"])
-            self.replace_keywords(snapshot_state(restrict(recent, due, BY_BATCH), source))
+            self.replace_keywords(snapshot_state(restrict(batches, due, BY_BATCH), source))
         return due
+
+    def load_arrivals(self, source: Source, arrived: DataFrame) -> None:
+        """Load the batches that some new rows of the source belong to. No earlier batch or other keyword is read."""
+        newest = arrived.groupBy("keyword").agg(F.max("batch_version").alias("batch_version"))
+        newest = measure(newest, oldest=F.min("batch_version"))
+        is_recent = F.col("batch_version") >= newest.figures["oldest"]
+        recent = read_table(self.log.spark, source, "batch_clusters").where(is_recent)
+        self.replace_keywords(snapshot_state(self.ahead_of_table(stage(restrict(recent, newest, BY_BATCH))), source))

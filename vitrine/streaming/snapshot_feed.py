@@ -43,7 +43,7 @@ def stream_snapshot_feed(
         earlier = stage(restrict(recent, arrived, BY_BATCH).drop("revision", "cluster_index"))
         added = with_representative(arrived.rows.join(earlier, BY_CLUSTER, "left_anti"), source).drop("member_keyword")
         batches = stage(with_cluster_index(added.unionByName(earlier.join(added, list(BY_BATCH), "left_semi"))))
-        store.speed.replace_keywords(stage(as_state(store.speed.not_outdated(batches))))
+        store.speed.replace_keywords(stage(as_state(store.speed.ahead_of_table(batches))))
         feed.revise(batches, batch_id)
 
     run_stream("snapshot_feed", pace.read(spark, source, "batch_clusters"), pass_on, store, pace)

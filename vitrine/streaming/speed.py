@@ -86,7 +86,7 @@ class SpeedLayer:
                 self.store.speed.load_due_batches(self.source)
             elif new := files - self._seen_files:
                 arrived = spark.read.schema(TABLES["batch_clusters"]).parquet(*map(unquote, new))
-                self.store.speed.load_due_batches(self.source, arrived)
+                self.store.speed.load_arrivals(self.source, arrived)
             self._seen_files = files
 
     def absorb(self, events: DataFrame, batch_id: int) -> None:

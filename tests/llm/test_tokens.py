@@ -1,6 +1,7 @@
 """Encoding, packing and token files."""
 
 import random
+import string
 import zlib
 from collections import defaultdict
 from itertools import accumulate
@@ -50,8 +51,9 @@ def test_remembering_words_changes_no_id(name, by_word):
     encoder, tokenizer = tokenizing.Encoder(file.read_text("utf-8"), memory_bytes=2000), Tokenizer.from_file(str(file))
     assert encoder.by_word == by_word
     awkward = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\x85", "́", "'s", "Σ", "word", "12", "<|endoftext|>"])
+    plain = st.text(tokenizing.LETTERS, max_size=6) | st.text(string.punctuation + " ", max_size=3)
 
-    @given(st.lists(st.lists(awkward | st.text(max_size=4)).map("".join), min_size=1))
+    @given(st.lists(st.lists(awkward | plain | st.text(max_size=4)).map("".join), min_size=1))
     @settings(deadline=None, max_examples=200)
     def check(texts):
         ids, bounds = encoder.encode(pa.array(texts))

@@ -1,8 +1,10 @@
 """Token ids for whole texts, from a file of the ``tokenizers`` library."""
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, cycle
 from pathlib import Path
+from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +14,18 @@ from tokenizers import Tokenizer
 
 from vitrine.llm.arrays import bounds_of, ranges, sliced, split_words, text_slices
 
+# The ids of some texts end to end, and the bounds between the texts.
+Ragged = tuple[np.ndarray, np.ndarray]
 # From batches with a non-null ``text``: slices of their rows, each with its ids and the bounds between its rows.
 Encode = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]]
 
 SLICE_BYTES = 6 << 20
 CALL_BYTES = 64 << 10
-MEMORY_BYTES = 96 << 20
+MEMORY_BYTES = 64 << 20
 
-# A tokenizer that gives this text the ids of its words, one by one, pays no heed to white space.
+# The letters of Latin-1, which no Unicode normal form composes with one another.
+SMALL_LETTERS = ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+LETTERS = SMALL_LETTERS + SMALL_LETTERS.upper()
 PROBE = " It's 12 34\tnew\n\nlines ,  of the e \u0301 ΟΔΟΣ 日本 語 ! ?\r\n\x0b\x0cend "
 
 
@@ -42,22 +48,51 @@ def document_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> E
 
 
 class Encoder:
-    """Encodes texts, asking the tokenizer only once for each word if its ids do not depend on what lies around it."""
+    """Encodes texts by the quickest way that gives a probe text the very ids that the tokenizer gives it.
+
+    Where ids do not depend on white space, each word is encoded only once. Where neither case nor punctuation
+    behind a word changes its ids, each stem is, and by the tokenizer's model without the steps before it.
+    """
 
     def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.memory_bytes = memory_bytes
+        parts = WordMemory(self._ask_model, memory_bytes)
+        ways = [WordMemory(lambda words: parts(_stems_apart(words)), memory_bytes), WordMemory(self._ask, memory_bytes)]
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([" ".join([PROBE, *added, *(f"{a}b{a} {a}{b}" for a, b in zip(LETTERS, cycle(punctuation)))])])
+        self.encode = next((way for way in ways if np.array_equal(way(probe)[0], self._ask(probe)[0])), self._ask)
+        self.by_word = self.encode in ways
+
+    def _ask(self, texts: pa.Array) -> Ragged:
+        calls = (texts[rows].to_pylist() for rows in text_slices(texts, CALL_BYTES))
+        encodings = (self.tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
+        return _ragged(encoding.ids for encoding in chain.from_iterable(encodings))
+
+    def _ask_model(self, parts: pa.Array) -> Ragged:
+        """Stems of small letters go straight to the model, spelt as the tokenizer spells each letter for it."""
+        tokenizer, tokenize = self.tokenizer, self.tokenizer.model.tokenize
+        if tokenizer.pre_tokenizer is None:
+            return self._ask(parts)
+        spelling = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in SMALL_LETTERS}
+        are_stems = pc.match_substring_regex(parts, f"^[{SMALL_LETTERS}]+$")
+        return _ragged(
+            [token.id for token in tokenize(part if part.isascii() else part.translate(spelling))]
+            if is_stem
+            else tokenizer.encode(part, add_special_tokens=False).ids
+            for part, is_stem in zip(np.asarray(parts), np.asarray(are_stems))
+        )
+
+
+class WordMemory:
+    """Encodes texts word by word, and asks only for the words that it does not remember."""
+
+    def __init__(self, ask: Callable[[pa.Array], Ragged], memory_bytes: int):
+        self.ask, self.memory_bytes = ask, memory_bytes
         self.words, self.ids, self.bounds = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        probe = PROBE + " ".join(token.content for token in added)
-        self.by_word = np.array_equal(self._ask(pa.array([probe]))[0], self._ask(pa.array(probe.split()))[0])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the non-null texts, and the bounds between the texts."""
-        if not self.by_word:
-            return self._ask(texts)
+
+    def __call__(self, texts: pa.Array) -> Ragged:
         words, word_bounds = split_words(texts.cast(pa.string()))
         words = words.dictionary_encode()
         places = self._learn(words.dictionary)
@@ -77,17 +112,23 @@ class Encoder:
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self.words) + np.arange(len(new))
-        ids, bounds = self._ask(words.take(new))
+        ids, bounds = self.ask(words.take(new))
         self.words = pa.concat_arrays([self.words, words.take(new)])
         self.bounds = np.concatenate([self.bounds, len(self.ids) + bounds[1:]])
         self.ids = np.concatenate([self.ids, ids])
         return places
 
-    def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.zeros(0, np.uint32)], []
-        for rows in text_slices(texts, CALL_BYTES):
-            encodings = self.tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-            lengths.extend(map(len, lists))
-        return np.concatenate(ids), bounds_of(np.array(lengths, np.int64))
+
+def _stems_apart(words: pa.Array) -> pa.Array:
+    """Each word of letters and final punctuation as its stem in lower case, a space and the rest."""
+    plain = pc.extract_regex(words, f"^(?P<stem>[{LETTERS}]+)(?P<rest>[[:punct:]]*)$")
+    stem, rest = plain.flatten()
+    return pc.coalesce(pc.binary_join_element_wise(pc.utf8_lower(stem), rest, " "), words)
+
+
+def _ragged(lists: Iterable[list[int]]) -> Ragged:
+    ids, bounds = array("I"), [0]
+    for own in lists:
+        ids.fromlist(own)
+        bounds.append(len(ids))
+    return np.array(ids, np.uint32), np.array(bounds, np.int64)

@@ -19,9 +19,9 @@ Ragged = tuple[np.ndarray, np.ndarray]
 # From batches with a non-null ``text``: slices of their rows, each with its ids and the bounds between its rows.
 Encode = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]]
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
 CALL_BYTES = 64 << 10
-MEMORY_BYTES = 64 << 20
+MEMORY_BYTES = 24 << 20
 
 # The letters of Latin-1, which no Unicode normal form composes with one another.
 SMALL_LETTERS = ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
@@ -42,6 +42,8 @@ def document_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> E
             shared.value["encoder"] = Encoder(shared.value["definition"])
         for rows in sliced(batches, "text", SLICE_BYTES):
             ids, bounds = shared.value["encoder"].encode(rows["text"])
+            # Arrow's pool would otherwise keep the largest hash tables that the worker has ever built.
+            pa.default_memory_pool().release_unused()
             yield rows, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     return encode

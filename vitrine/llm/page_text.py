@@ -23,10 +23,12 @@ from xxhash import xxh3_128_digest, xxh32_intdigest
 from vitrine.llm.arrays import sliced
 from vitrine.llm.corpus import sound_text
 from vitrine.llm.page_patterns import (
+    BLOCK_TAGS,
     FURNITURE_MARK,
     FURNITURE_TAGS,
     HEADINGS,
     PROSE_TAGS,
+    SLOT,
     Node,
     aligned,
     merge,
@@ -256,17 +258,24 @@ def _is_prose(slot: Node, parent: Node) -> bool:
 
 def _prose(node: Node) -> Iterator[Node]:
     """The slots of prose under a node. A thread of records that follows its paragraphs is the readers' comments."""
-    last_paragraph = max((at for at, child in enumerate(node.children) if child.tag == "p"), default=math.inf)
+    last_paragraphs = max((at for at, child in enumerate(node.children) if _is_body(child)), default=math.inf)
     for at, child in enumerate(node.children):
         if child.content is not None:
-            yield from [child] * _is_prose(child, node)
-        elif not (_is_furniture(child) or at > last_paragraph and any(map(_is_record, child.walk()))):
+            yield from [child] if _is_prose(child, node) else []
+        elif not (_is_furniture(child) or at > last_paragraphs and _is_thread(child)):
             yield from _prose(child)
 
 
-def _is_record(node: Node) -> bool:
-    """Whether a part repeats and opens with a bare line, such as a name and date, before its text."""
-    return node.repeated and node.tag in RECORDS and len(node.children) > 1 and node.children[0].tag not in PROSE_TAGS
+def _is_body(node: Node) -> bool:
+    """Whether a part is, or directly encloses, a paragraph or a run of plain blocks."""
+    parts = [] if _is_furniture(node) or _is_thread(node) else [node, *node.children]
+    return node.tag == "p" or any(part.repeated and part.tag in ("p", "div", SLOT) for part in parts)
+
+
+def _is_thread(node: Node) -> bool:
+    """Whether a part has repeated records that open with a bare line, such as a name and date, before their text."""
+    records = (part for part in node.walk() if part.repeated and part.tag in RECORDS and len(part.children) > 1)
+    return any(record.children[0].tag not in PROSE_TAGS for record in records)
 
 
 def _headlines(node: Node) -> Iterator[Node]:
@@ -291,4 +300,4 @@ def _weight(node: Node, parent: Node = Node("page")) -> float:
     weight = sum(_weight(child, node) for child in node.children)
     if node.tag in ("article", "main") or any(child.tag == "h1" and _starts_article(child) for child in node.children):
         weight *= LANDMARK_WEIGHT
-    return weight * (RECORD_WEIGHT if node.repeated and len(node.children) > 1 else 1)
+    return weight * (RECORD_WEIGHT if node.repeated and node.tag in BLOCK_TAGS and len(node.children) > 1 else 1)

@@ -71,6 +71,7 @@ def test_random_strings_after_a_sensitive_word_are_novel(scanner, context):
     [
         "key = getDefaultConfigurationProvider()",
         "auth = settings.default_authentication_handler",
+        "key: ColumnOrName",
         "session: 2024-01-01-12-30-45",
         "key = AbAbAbAbAbAbAb1AbAbAbAbAb",
         "def quxZorbleFrobnitz(): pass\ndef wibbleGronkSplat(): pass\nkey = quxZorbleFrobnitzGronkSplat()",

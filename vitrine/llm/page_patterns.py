@@ -68,6 +68,10 @@ class Node:
     def tag(self) -> str:
         return self.label.partition(".")[0]
 
+    @property
+    def is_group(self) -> bool:
+        return self.label[0] == "("
+
     def walk(self) -> Iterator["Node"]:
         waiting = [self]
         while waiting:
@@ -89,7 +93,7 @@ class Node:
 
     def __str__(self) -> str:
         inner = " ".join(map(str, self.children))
-        text = f"({inner})" if self.label[0] == "(" else f"<{self.label}>{inner}</>" if inner else self.label
+        text = f"({inner})" if self.is_group else f"<{self.label}>{inner}</>" if inner else self.label
         return text + ["", "?", "+", "*"][self.optional + 2 * self.repeated]
 
 
@@ -219,7 +223,7 @@ def _folded(nodes: list[Node]) -> list[Node]:
 
 def _regrouped(nodes: list[Node], others: list[Node]) -> list[Node]:
     """Group the runs that occur once here but are a group among the others."""
-    groups = {node.label for node in others if node.label[0] == "("}
+    groups = {node.label for node in others if node.is_group}
     regrouped, start = [], 0
     while groups and start < len(nodes):
         runs = (nodes[start : start + period] for period in range(LONGEST_PERIOD, 1, -1))

@@ -288,7 +288,9 @@ def _headlines(node: Node) -> Iterator[Node]:
 
 
 def _starts_article(node: Node) -> bool:
-    return (node.tag == "h1" or node.tag == "p" and node.repeated) and not _is_furniture(node) and any(_prose(node))
+    """Whether a part is a headline or a run of paragraphs, so that the article cannot lie deeper."""
+    has_paragraphs = node.repeated and "p" in {part.tag for part in (node.children if node.is_group else [node])}
+    return (node.tag == "h1" or has_paragraphs) and not _is_furniture(node) and any(_prose(node))
 
 
 def _weight(node: Node, parent: Node = Node("page")) -> float:

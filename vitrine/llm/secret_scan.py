@@ -31,7 +31,8 @@ KINDS = [*PATTERNS, NOVEL]
 # Words that make what follows them sensitive, and a user name in a url.
 SENSITIVE = r"(?i)pass|pwd|secret|token|key|auth|bearer|credential|signature|session|://[^/:@ ]{1,40}:"
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_~-][A-Za-z0-9+/_.~-]{10,}[A-Za-z0-9+/_~-]={0,2}")
-PLAIN_WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]{1,4}+)?+(?:[+/_.~=-]|\Z))++|[0-9._-]+")
+# Separated words, numbers and dates, and names too short for their words to compress.
+PLAIN_WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]{1,4}+)?+(?:[+/_.~=-]|\Z))++|[0-9._-]+|[A-Za-z]{1,15}")
 IDENTIFIER = re.compile(r"\b(?=\w*?(?:_|[a-z][A-Z]))[A-Za-z_]{5,64}\b", re.ASCII)
 
 # Words common in the names around credentials, for corpora too small to teach their own.

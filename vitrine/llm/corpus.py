@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from vitrine.operators.joins import lookup
 from vitrine.operators.staging import Measured
 from vitrine.schemas import INT, LONG, STRING, TABLES, record
+from vitrine.session import DEFAULT_SETTINGS
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SCHEMAS = {
     "documents": record(doc_id=LONG, text=STRING, lang=STRING, source=STRING, n_chars=LONG),
@@ -17,6 +20,8 @@ SCHEMAS = {
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A corpus table. Its rows are long, so a session without a bound on Arrow batches gets the recommended one."""
+    spark.conf.set(BATCH_BYTES, spark.conf.get(BATCH_BYTES, DEFAULT_SETTINGS[BATCH_BYTES]))
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 

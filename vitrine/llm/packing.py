@@ -19,6 +19,7 @@ from vitrine.llm.corpus import texts
 from vitrine.llm.tokenizing import document_encoder
 from vitrine.operators.staging import measure
 from vitrine.schemas import LONG, record
+from vitrine.session import shuffle_partitions
 
 RUNS_PER_SHARD = 2
 
@@ -80,9 +81,9 @@ def pack(pieces: DataFrame, capacity: int = 4096, open_bins: int = 2048) -> Data
                 yield pa.record_batch({"row": rows["row"], "sequence_id": sequence_ids, "offset": offsets})
 
     schema = record(row=dealt.schema["row"].dataType, sequence_id=LONG, offset=LONG)
-    arriving = dealt.repartition(runs, "shard").sortWithinPartitions(
-        "shard", "run", F.desc("length"), "row.doc_id", "row.piece"
-    )
+    tasks = min(math.ceil(runs / RUNS_PER_SHARD), shuffle_partitions(pieces.sparkSession))
+    order = ["shard", "run", F.desc("length"), "row.doc_id", "row.piece"]
+    arriving = dealt.repartitionById(tasks, F.col("shard").cast("int")).sortWithinPartitions(*order)
     return arriving.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
 
 

@@ -1,10 +1,11 @@
 """Removing repeated passages by relative Lempel-Ziv parsing.
 
-Every document is factored against all the text before it. That reference is cut into blocks by content, so that
-a stretch of text need only visit the one block in which it can match:
+Every document is factored against all the text before it. A whole copy of an earlier document is one factor. For
+all others the reference text is cut into blocks by content, so that a stretch of text need only visit the one
+block in which it can match:
 
 1. A window's *anchor* is the least hash among its runs of a few words, so equal windows have equal anchors.
-   A *passage* is a stretch of windows with one anchor. Anchors that occur once are counted out, unseen.
+   A *passage* is a stretch of windows with one anchor. An anchor that occurs only once has no match.
 2. The other passages are dealt into blocks by anchor. A block indexes its windows by their very words, and
    factors each passage greedily against the passages before it.
 3. Where a factor ends, the windows across its boundary are looked up again. Factors may therefore overlap, and
@@ -22,19 +23,24 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from vitrine.llm.arrays import bounds_of, owners, ranges, sliced, sliding, split_words, string_bytes
 from vitrine.llm.corpus import texts
+from vitrine.operators.joins import lookup
 from vitrine.operators.staging import measure, stage
 
 ANCHOR_WORDS = 8
 PASSAGE_WINDOWS = 64
+# One anchor may fill only this part of a block, as anchors reach blocks by their hash.
+SHARES_PER_BLOCK = 8
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 PLACE = ["doc_id", "version", "start"]
 FACTOR = [*PLACE, "length", "source_doc_id", "source_start"]
+PASSAGES = "doc_id long, version long, start long, words string, anchor long, shares long"
 # A parsed row is a factor, or the ``words`` of a window whose source may lie in another block.
 PARSED = pa.schema([*((name, pa.int64()) for name in FACTOR), ("words", pa.string())])
 
@@ -50,15 +56,14 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_passages: int = 8192
     and get the same result; different texts under one id are ordered by their hash. Rows with a null id have no
     place in the order: they lose nothing and cause no loss. Other columns are ignored; no rows give no rows.
     """
-    rows = _versioned(docs)
-    found = F.collect_list(F.struct("version", "start", "length")).alias("factors")
-    factors = duplicate_factors(docs, window, block_passages).groupBy("doc_id").agg(found)
+    found = F.collect_set(F.struct("version", "start", "length")).alias("factors")
+    factors = duplicate_factors(docs, window, block_passages).groupBy(_row_hash()).agg(found)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_cut, sliced(batches, "text"))
 
     schema = "doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, text string"
-    return rows.join(factors, "doc_id", "left").mapInArrow(cut, schema)
+    return _identified(docs).join(factors, "row_hash", "left").mapInArrow(cut, schema)
 
 
 def duplicate_factors(docs: DataFrame, window: int = 20, block_passages: int = 8192) -> DataFrame:
@@ -67,25 +72,10 @@ def duplicate_factors(docs: DataFrame, window: int = 20, block_passages: int = 8
     The columns are ``doc_id``, ``version`` (the text's hash), ``start``, ``length``, ``source_doc_id`` and
     ``source_start``, counted in words. A block holds about ``block_passages`` passages.
     """
-    rows = _versioned(docs)
-
-    def list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "anchors": Windows(batch["text"], window).occurrences()})
-
-    def list_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = (batch.filter(batch["marks"].is_valid()) for batch in sliced(batches, "text"))
-        return (_marked_passages(batch, window) for batch in marked if len(batch))
-
-    def parse(passages: DataFrame, route: Column, count: int) -> DataFrame:
-        blocks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(count / block_passages))
-        schema = ", ".join([*(f"{name} long" for name in FACTOR), "words string"])
-        dealt = passages.withColumn("block", F.pmod(route, F.lit(blocks))).drop("anchor").groupBy("block")
-        return dealt.applyInArrow(lambda block: _parse_block(block, window), schema)
-
-    anchored = stage(rows.dropna(subset="doc_id").mapInArrow(list_anchors, "doc_id long, anchors array<long>"))
-    anchors = anchored.select("doc_id", F.explode("anchors").alias("anchor"))
-    shares = F.ceil(F.col("count") / max(1, block_passages // 8))
+    rows = _identified(docs)
+    originals, copies = _part_copies(_anchored(rows, window))
+    anchors = originals.select(_row_hash(), F.explode("anchors").alias("anchor"))
+    shares = F.ceil(F.col("count") / max(1, block_passages // SHARES_PER_BLOCK))
     repeated = measure(
         anchors.groupBy("anchor").count().where("count > 1").withColumn("shares", shares),
         passages=F.sum("count"),
@@ -93,15 +83,24 @@ def duplicate_factors(docs: DataFrame, window: int = 20, block_passages: int = 8
     )
     total, crowded = (repeated.figures[name] or 0 for name in ("passages", "crowded"))
     # Both sides are read straight from their shuffles, so adaptive execution splits the task of a crowded anchor.
-    marks = anchors.join(repeated.rows.hint("merge"), "anchor").groupBy("doc_id")
-    marked = rows.join(marks.agg(F.collect_set(F.struct("anchor", "shares")).alias("marks")), "doc_id", "left")
-    schema = "doc_id long, version long, start long, words string, anchor long, shares long"
-    share = F.pmod(F.xxhash64("doc_id", "start"), "shares")
-    parsed = parse(marked.mapInArrow(list_passages, schema), F.xxhash64("anchor", share), total)
+    by_row = anchors.join(repeated.rows.hint("merge"), "anchor").groupBy("row_hash")
+    marked = rows.join(by_row.agg(F.collect_set(F.struct("anchor", "shares")).alias("marks")), "row_hash", "left")
+
+    def list_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with_marks = (batch.filter(batch["marks"].is_valid()) for batch in sliced(batches, "text"))
+        return (_marked_passages(batch, window) for batch in with_marks if len(batch))
+
+    def parse(passages: DataFrame, route: Column, count: int) -> DataFrame:
+        blocks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(count / block_passages))
+        dealt = passages.withColumn("block", F.pmod(route, F.lit(blocks))).drop("anchor").groupBy("block")
+        return dealt.applyInArrow(lambda block: _parse_block(block, window), from_arrow_schema(PARSED))
+
+    share = F.pmod(F.xxhash64(*PLACE), "shares")
+    parsed = parse(marked.mapInArrow(list_passages, PASSAGES), F.xxhash64("anchor", share), total)
     if crowded:
-        route = F.when(F.isnull("words"), F.xxhash64("doc_id", "start")).otherwise(F.xxhash64("words"))
+        route = F.when(F.isnull("words"), F.xxhash64(*PLACE)).otherwise(F.xxhash64("words"))
         parsed = parse(parsed.withColumn("shares", F.lit(1)), route, total + crowded * window // 2)
-    return parsed.select(FACTOR)
+    return parsed.select(FACTOR).unionByName(copies)
 
 
 class Windows:
@@ -136,8 +135,37 @@ class Windows:
         return heads, np.diff(heads, append=len(changes))
 
 
-def _versioned(docs: DataFrame) -> DataFrame:
-    return texts(docs).withColumn("version", F.xxhash64("text"))
+def _identified(docs: DataFrame) -> DataFrame:
+    return texts(docs).withColumn("version", F.xxhash64("text")).select("*", _row_hash())
+
+
+def _row_hash() -> Column:
+    """What findings are gathered by. Unlike the id, it spreads the rows even if many share an id or have none."""
+    return F.xxhash64("doc_id", "version").alias("row_hash")
+
+
+def _anchored(rows: DataFrame, window: int) -> DataFrame:
+    """The staged ``digest``, ``length`` and ``anchors`` of each document that has an id and a window."""
+
+    def list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            windows = Windows(batch["text"], window)
+            sized = batch.drop_columns("text").append_column("length", pa.array(np.diff(windows.bounds)))
+            yield sized.append_column("anchors", windows.occurrences())
+
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    named = rows.dropna(subset="doc_id").select("doc_id", "version", digest, "text")
+    schema = "doc_id long, version long, digest binary, length long, anchors array<long>"
+    return stage(named.mapInArrow(list_anchors, schema).where(F.col("length") >= window))
+
+
+def _part_copies(anchored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that come first among those with their text, and one factor for each of the others."""
+    firsts = anchored.groupBy("digest").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"))
+    traced = lookup(anchored, firsts.where("source_doc_id < last"), ["digest"], "left", spread_by=["doc_id"])
+    is_copy = F.coalesce(F.col("source_doc_id") < F.col("doc_id"), F.lit(False))
+    whole = traced.where(is_copy).withColumns({"start": F.lit(0), "source_start": F.lit(0)})
+    return traced.where(~is_copy), whole.select(FACTOR)
 
 
 def _marked_passages(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:

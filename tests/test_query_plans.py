@@ -14,7 +14,7 @@ from vitrine.plans.batch import batch_cluster_images
 from vitrine.plans.features import import_feature_vectors
 from vitrine.plans.serving import cluster_picture, serve_keyword_index
 from vitrine.plans.steps import read_points_and_centres
-from vitrine.schemas import TABLES
+from vitrine.schemas import STRING, TABLES, record
 from vitrine.session import BROADCAST_BYTES
 from vitrine.sinks import upserts
 from vitrine.sinks.image_table import stamp_images
@@ -74,8 +74,9 @@ def test_the_image_table_is_read_once(spark, sample_dir, job):
 
 
 @pytest.fixture
-def used_store(spark, out):
-    """A store whose tables each have a compacted commit and a later one."""
+def used_store(spark, out, configure):
+    """A store whose tables each have a compacted commit and a later one. Plans show their filters in full."""
+    configure({"spark.sql.maxMetadataStringLength": 1000})
     store = Store(spark, out)
     for hours in range(3):
         files = [(f"/{number}", at(hours), bytes([number, hours])) for number in range(9)]
@@ -100,6 +101,15 @@ def test_pictures_are_filtered_by_key_before_any_shuffle(spark, used_store, monk
         assert sorted(row.content for row in found.collect()) == [bytes([1, 2]), bytes([2, 2])]
 
 
+def test_a_lookup_reads_about_one_page_for_each_key(spark, out):
+    table = Store(spark, out).stream_table("ids", record(id=STRING), ["id"])
+    table.revise(spark.range(400_000, numPartitions=1).selectExpr("lpad(id, 6, '0') AS id"), 0)
+    found = table.read_matching([f"{number:06}" for number in range(0, 400_000, 20_000)])
+    assert len(found.collect()) == 20
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20 * 2 * upserts.PAGE_ROWS
+
+
 def test_one_picture_is_found_by_partition_and_key_in_each_table(spark, used_store, monkeypatch):
     monkeypatch.setattr(serving, "first_value", watched := Mock(wraps=serving.first_value))
     assert cluster_picture(spark, used_store.as_source(), "cat", 0) == bytes([1, 2])

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.vitrine.broadcastBytes"
 ROWS_PER_TASK = "spark.vitrine.rowsPerTask"
 RETENTION_SECONDS = "spark.vitrine.retentionSeconds"
+PUSHED_LIST_LENGTH = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,6 +22,8 @@ DEFAULT_SETTINGS = {
     # Rows hold vectors and pictures, so batches of the usual row counts would be very large.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Lets a lookup of thousands of keys skip the Parquet pages between them.
+    PUSHED_LIST_LENGTH: "200",
     # A task whose link to its Python worker has stalled fails and is retried, instead of waiting for ever.
     "spark.python.worker.idleTimeoutSeconds": "900",
     "spark.python.worker.killOnIdleTimeout": "true",

@@ -28,6 +28,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or new_folder(spark)
+        self.is_named = bool(root)
         self.images = ImageTable(spark, self.path("images"))
         self.files = UpsertTable(spark, self.path("image_files"), TABLES["image_files"], _latest_files)
         self.clusters = ClusterTable(spark, self.path("clusters"))
@@ -62,11 +63,14 @@ class Store:
         """Write a new version of an output and return it as stored."""
         return self.log(name).write(rows)
 
-    def progress_dir(self, output: CommitLog, settings: object) -> str:
+    def progress_dir(self, output: CommitLog, settings: object) -> str | None:
         """Where a run saves its progress towards the next version of ``output``.
 
         It is the same folder after a stop, and a new one once that version is written or the settings change.
+        A store without a name has none, as no later run could find it.
         """
+        if not self.is_named:
+            return None
         label = hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
         return self.path(f"progress{output.path.removeprefix(self.root)}/{output.next_number()}-{label}")
 

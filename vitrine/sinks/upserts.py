@@ -1,30 +1,34 @@
 """Keyed tables whose upserts and lookups cost only their own rows.
 
-An upsert is appended as a commit, sorted by key, and commits are merged when read. A compaction also partitions
-its rows by a hash bucket of the key and gives each file a range of keys. A lookup hands its keys to the Parquet
-scan, which then skips the other buckets, files and pages, and merges only the rows that were found.
+An upsert is appended as a commit, sorted by key, and commits are merged when read. A compaction orders its rows
+by a hash of the key, in a partition for each bucket of hashes. A lookup hands its keys to the Parquet scan, which
+then skips the other buckets, files and pages, and merges only the rows that were found.
 """
 
+import math
 import zlib
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from vitrine.operators.joins import restrict
 from vitrine.operators.ranking import first_per_key, highest_per_key
 from vitrine.operators.staging import Measured
-from vitrine.schemas import INT, LONG
+from vitrine.schemas import LONG, record
+from vitrine.session import PUSHED_LIST_LENGTH
 from vitrine.sinks.commits import Commit, CommitLog
 from vitrine.sources.tables import Wanted
 
-BUCKETS = 16
+# A key's slot is its 32-bit checksum, and the leading bits of that give one of 16 buckets.
+BUCKET_SHIFT = 28
 # The rows of a Parquet page, which is the least that a lookup reads for a key.
 PAGE_ROWS = 1024
-# More keys than this would touch most pages anyway, and are joined with the table instead.
+# More keys than this make too long a filter, and are joined with the table instead.
 PUSHED_KEYS = 5000
+MOST_LISTS = 25
 
 
 class UpsertTable:
@@ -97,27 +101,37 @@ class UpsertTable:
         values = wanted if isinstance(wanted, Sequence) else self._some_keys(wanted)
         if len(values) > PUSHED_KEYS and values is not wanted:
             return restrict(self._scan(commits), wanted, [self.key])
-        spelt = [str(value).encode() for value in values if value is not None]
-        listed = ", ".join(f"string(X'{value.hex()}')" for value in spelt)
-        rows = self._scan(commits, {zlib.crc32(value) % BUCKETS for value in spelt})
-        return rows.where(f"{self.key} IN ({listed})" if spelt else "false")
+        return self._scan(commits, [str(value).encode() for value in values if value is not None])
 
     def _some_keys(self, wanted: DataFrame | Measured) -> list:
         """All the wanted keys, or one more than may be pushed down."""
         rows = wanted.rows if isinstance(wanted, Measured) else wanted
         return [value for (value,) in rows.select(self.key).distinct().limit(PUSHED_KEYS + 1).collect()]
 
-    def _scan(self, commits: Sequence[Commit], buckets: set[int] | None = None) -> DataFrame:
-        parts = [self.log.read([commit for commit in commits if not commit.level])]
-        reader = self.log.spark.read.schema(StructType([*self.log.schema, StructField("bucket", INT)]))
-        for rows in (reader.parquet(commit.path) for commit in commits if commit.level):
-            parts.append((rows if buckets is None else rows.where(F.col("bucket").isin(buckets))).drop("bucket"))
-        return reduce(DataFrame.union, parts)
+    def _scan(self, commits: Sequence[Commit], keys: Sequence[bytes] | None = None) -> DataFrame:
+        reader = self.log.spark.read.schema(StructType([*self.log.schema, *record(slot=LONG, bucket=LONG)]))
+        recent = self.log.read([commit for commit in commits if not commit.level])
+        compacted = [reader.parquet(commit.path) for commit in commits if commit.level]
+        if keys is None:
+            return reduce(DataFrame.union, (rows.drop("slot", "bucket") for rows in compacted), recent)
+        slots = set(map(zlib.crc32, keys))
+        in_slots = self._is_any("slot", slots) & self._is_any("bucket", {slot >> BUCKET_SHIFT for slot in slots})
+        found = reduce(DataFrame.union, (rows.where(in_slots).drop("slot", "bucket") for rows in compacted), recent)
+        return found.where(self._is_any(self.key, {f"string(X'{key.hex()}')" for key in keys}))
+
+    def _is_any(self, column: str, values: set) -> Column:
+        """The values in several lists, as Parquet skips pages value by value only for lists within a threshold."""
+        size = max(1, int(self.log.spark.conf.get(PUSHED_LIST_LENGTH)), math.ceil(len(values) / MOST_LISTS))
+        literals = list(map(str, sorted(values)))
+        lists = (", ".join(literals[at : at + size]) for at in range(0, len(literals), size))
+        return F.expr(" OR ".join(f"{column} IN ({listed})" for listed in lists) or "false")
 
     def _replace(self, commits: Sequence[Commit], rows: DataFrame) -> None:
-        bucketed = rows.withColumn("bucket", F.crc32(F.col(self.key).cast("string")) % BUCKETS)
-        ordered = bucketed.repartitionByRange("bucket", self.key).sortWithinPartitions("bucket", self.key)
-        self.log.replace(commits, _paged(ordered).partitionBy("bucket"))
+        slotted = rows.withColumn("slot", F.crc32(F.col(self.key).cast("string")))
+        bucketed = slotted.withColumn("bucket", F.shiftright("slot", BUCKET_SHIFT))
+        # The row's hash lets a range end within a busy key.
+        ranged = bucketed.repartitionByRange("slot", F.xxhash64(*rows.columns))
+        self.log.replace(commits, _paged(ranged.sortWithinPartitions("bucket", "slot")).partitionBy("bucket"))
 
 
 class StreamTable(UpsertTable):

@@ -60,7 +60,7 @@ class Intake:
         is_asked = is_well_formed("image_url") | self.asks_for_malformed
         # The bytes are staged here, once. Only the file table reads them again; all else needs just their number.
         responses = self._staged(responses_to(photos.where(is_asked), downloader))
-        attempts = with_response(photos, responses.drop("content"))
+        attempts = stage(with_response(photos, responses.drop("content")))
         stored = attempts.where(F.isnull("reason"))
 
         undecodable = F.when(F.isnull("vector") & bool(self.extractor), "undecodable")

@@ -55,6 +55,22 @@ def test_neighbouring_and_repeated_statements_are_each_reported(find):
     assert [match[0] for match in found] == [*["LicenseRef-All-Rights-Reserved"] * 3, "MIT", "CC-BY-NC-SA-4.0"]
 
 
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        ("This file is licensed under the terms of the MIT license.", ["MIT"]),
+        ("   Apache License\n   Version 2.0, January 2004\n\nTERMS AND CONDITIONS FOR USE", ["Apache-2.0"]),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", ["LGPL-3.0"]),
+        ("Text is available under the Creative Commons Attribution-ShareAlike 3.0 License.", ["CC-BY-SA-3.0"]),
+        ("See https://creativecommons.org/licenses/by-nc/4.0/ for more.", ["CC-BY-NC-4.0"]),
+        ("a newer version than version 2 of the ordinary GNU General Public License", []),
+        ('"Secondary License" means either the GNU General Public License, Version 2.0, or another', []),
+    ],
+)
+def test_headings_addresses_and_statements_count_but_mentions_do_not(find, text, names):
+    assert [match[0] for match in find(text)] == names
+
+
 @pytest.mark.parametrize("text", ["Released under the Foo License.", "All rights are wrong.", MIT[:400], "", "a"])
 def test_lookalikes_and_fragments_are_no_match(find, text):
     assert find(text) == []

@@ -13,7 +13,7 @@ class Template(NamedTuple):
 
 
 # Ways to introduce a license's name.
-OPENINGS = ["licensed under", "released under", "distributed under", "available under"]
+OPENINGS = ["licensed [under]", "released [under]", "distributed [under]", "available [under]", "[under the terms of]"]
 
 # The names by which short statements refer to each license.
 NAMES = {
@@ -41,9 +41,35 @@ CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+# Their versions, each with the word for its reach.
+CREATIVE_COMMONS_VERSIONS = {3: "Unported", 4: "International"}
 NAMES |= {
-    f"CC-{short}-4.0": [f"[CC {short} 4].0", f"a Creative Commons [{spelt} 4].0 International License"]
+    f"CC-{short}-{major}.0": [f"[CC {short} {major}].0", f"a Creative Commons [{spelt} {major}].0 {reach} License"]
     for short, spelt in CREATIVE_COMMONS.items()
+    for major, reach in CREATIVE_COMMONS_VERSIONS.items()
+}
+DEED_ADDRESSES = {
+    f"CC-{short}-{version}.0": f"[creativecommons.org/licenses/{short.lower()}/{version}.0]"
+    for short in CREATIVE_COMMONS
+    for version in CREATIVE_COMMONS_VERSIONS
+}
+
+# The headings with which the full texts of the long licenses begin.
+HEADINGS = {
+    "Apache-2.0": "[Apache] License, Version [2].0, January [2004]",
+    "MPL-1.1": "[MOZILLA] PUBLIC LICENSE Version [1.1] 1. [Definitions]",
+    "MPL-2.0": "[Mozilla] Public License Version [2].0 1. [Definitions]",
+    "EPL-2.0": "[Eclipse] Public License - v [2].0 THE [ACCOMPANYING] PROGRAM IS PROVIDED",
+    "GPL-2.0": "GNU [GENERAL PUBLIC] LICENSE Version [2], June [1991]",
+    "GPL-3.0": "GNU [GENERAL PUBLIC] LICENSE Version [3], 29 June [2007]",
+    "LGPL-2.0": "GNU [LIBRARY] GENERAL PUBLIC LICENSE Version [2], June [1991]",
+    "LGPL-2.1": "GNU [LESSER] GENERAL PUBLIC LICENSE Version [2.1], February [1999]",
+    "LGPL-3.0": "GNU [LESSER] GENERAL PUBLIC LICENSE Version [3], 29 June [2007]",
+    "AGPL-3.0": "GNU [AFFERO] GENERAL PUBLIC LICENSE Version [3], 19 November [2007]",
+    "GFDL-1.2": "GNU Free [Documentation] License Version [1.2], November [2002]",
+    "GFDL-1.3": "GNU Free [Documentation] License Version [1.3], 3 November [2008]",
+    "CC0-1.0": "Creative Commons Legal Code [CC0] 1.0 Universal",
+    "BSL-1.0": "[Boost] Software License - Version 1.0 - August 17th, [2003]",
 }
 
 MIT = """
@@ -115,6 +141,7 @@ version.
 GNU_LICENSES = {
     "GPL-2.0": ("General", "2"),
     "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
     "LGPL-2.1": ("Lesser General", "2.1"),
     "LGPL-3.0": ("Lesser General", "3"),
     "AGPL-3.0": ("Affero General", "3"),
@@ -130,6 +157,7 @@ TEMPLATES = (
     Template("Unlicense", "This is free and [unencumbered] software released into the [public domain]."),
     Template("LicenseRef-All-Rights-Reserved", "[All rights reserved]."),
     *(Template(spdx, GNU_NOTICE.format(name=name, version=version)) for spdx, (name, version) in GNU_LICENSES.items()),
+    *(Template(spdx, text) for spdx, text in [*HEADINGS.items(), *DEED_ADDRESSES.items()]),
     *(Template(spdx, f"[SPDX-License-Identifier: {spdx}]") for spdx in NAMES),
     *(Template(spdx, f"{opening} {name}") for spdx, names in NAMES.items() for name in names for opening in OPENINGS),
 )

@@ -27,6 +27,11 @@ SITES = {
     "flat": """<div class="k">{notice}</div><div class="l"><h2>{title}</h2>{body}<div>{comments}</div></div>
         <div class="m"><p>{advert} {advert} {advert} {advert} {advert} {advert}</p></div>""",
     "split": """<div>{menu}</div><div class="a"><h1>{title}</h1></div><div class="b">{body}</div><div>{advert}</div>""",
+    "ruled": """{menu}<h1>{title}</h1>{body}<hr><p>{notice}</p>""",
+    "listed": """<div><h1>{title}</h1>{body}<h3>Your words</h3><ol>{listed_comments}</ol></div>""",
+    "onward": """<div><h1>{title}</h1>{body}<div class="m"><h3>Read next</h3>{headlines}</div></div>""",
+    "veiled": """<article><h1>{title}</h1>{body}<div aria-hidden="true">{advert}</div>
+        <p style="VISIBILITY: hidden">{advert}</p></article>""",
 }
 
 
@@ -36,15 +41,18 @@ def made_up_page(site: str, number: int) -> tuple[str, str]:
     body = "".join(f"<p>{block}</p>" for block in blocks)
     if number % 3 == 0:
         blocks += [prose(-number - 1, 3), prose(-number - 2, 6), prose(-number - 3, 6)]
-        body += "<h2>{}</h2><ul><li>{}<li>{}</ul>".format(*blocks[-3:])
+        body += "<h2 id=related-work>{}</h2><ul><li>{}<li>{}</ul>".format(*blocks[-3:])
     comment = '<div class="p"><div class="s">{}</div><p>{}</p></div>'
+    remarks = [(prose(number + n, 1), prose(8000 + number + n, 30)) for n in range(number % 5)]
     source = SITES[site].format(
         menu="<ul>" + "".join(f'<li><a href="/{n}">{prose(number + n, 2)}</a></li>' for n in range(4)) + "</ul>",
         notice=prose(5000, 120),
         advert=prose(6000 + number, 12),
         title=(title := prose(7000 + number, 6)),
         body=body,
-        comments="".join(comment.format(prose(number + n, 1), prose(8000 + number + n, 30)) for n in range(number % 5)),
+        comments="".join(comment.format(*remark) for remark in remarks),
+        listed_comments="".join("<li><div>{}</div><p>{}</li>".format(*remark) for remark in remarks),
+        headlines="".join(f'<h4><a href="/{n}">{prose(9000 + number + n, 6)}</a></h4>' for n in range(3)),
     )
     return f"<title>{title} - Site</title>{source}", "\n\n".join([title, *blocks])
 

@@ -51,6 +51,7 @@ MARKUP = re.compile(
 # Python refuses numbers of thousands of digits, and no character has more than seven.
 LONG_NUMBER = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
 ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 NAME_WORD = re.compile(r"\b(?:has|no|with|without)[-_]\S*|([A-Z]+(?![a-z])|[A-Z]?[a-z]+)")
 
 
@@ -101,7 +102,8 @@ def read_page(source: str) -> tuple[Node, list[tuple[str, int]], str]:
     """A page's expression, its blocks of text with their characters inside links, and its title.
 
     Each slot holds the numbers of its blocks. Missing end tags are supplied, stray ones are passed over, and
-    tags without text are left out. Two line breaks end a block. A heading that repeats the title counts as ``h1``.
+    tags without text are left out, except for a rule, which keeps what follows it out of the run before it.
+    Two line breaks end a block. A heading that repeats the title counts as ``h1``.
     """
     stack, blocks, pieces, title = [Node("page")], [], [], ""
     linked, in_link, muted, muted_depth = 0, False, None, 0
@@ -144,7 +146,12 @@ def read_page(source: str) -> tuple[Node, list[tuple[str, int]], str]:
                 close(len(stack) - 1)
             if len(stack) < MOST_DEPTH:
                 stack.append(Node(_label(tag, attributes)))
-        elif tag == "hr" or tag == "br" and last_tag == "br" and not text.strip():
+        elif tag == "hr":
+            end_block()
+            close(len(stack) - (stack[-1].tag == "p"))
+            if stack[-1].children:
+                stack[-1].children.append(Node(tag))
+        elif tag == "br" and last_tag == "br" and not text.strip():
             end_block()
         elif tag == "br":
             pieces.append(" ")
@@ -250,12 +257,15 @@ def _decoded(text: str) -> str:
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The tag with its first class or id, less any digits, and a mark if its names or style give it away."""
+    """The tag with its first class or id, less any digits, and a mark if its names or style give it away.
+
+    A heading's id is an anchor made of its words, and so tells nothing about the template.
+    """
     if not attributes:
         return tag
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role") if name != "id" or tag not in HEADINGS)
+    hidden = "hidden" in values or values.get("aria-hidden") == "true" or bool(HIDING.search(values.get("style", "")))
     furniture = hidden or not FURNITURE_WORDS.isdisjoint(map(str.lower, NAME_WORD.findall(names)))
     name = re.sub(r"[^A-Za-z_-]", "", next(iter(names.split()), "")) + FURNITURE_MARK * furniture
     return f"{tag}.{name}" if name else tag

@@ -252,7 +252,7 @@ def _is_furniture(node: Node) -> bool:
 
 def _is_prose(slot: Node, parent: Node) -> bool:
     figures = slot.content
-    in_sentences = parent.tag == "p" or parent.tag in HEADINGS
+    in_sentences = parent.tag == "p" or parent.tag in HEADINGS and not parent.repeated
     return not figures.fixed and (in_sentences or figures.link_chars < LINK_SHARE * figures.chars)
 
 
@@ -274,8 +274,14 @@ def _is_body(node: Node) -> bool:
 
 def _is_thread(node: Node) -> bool:
     """Whether a part has repeated records that open with a bare line, such as a name and date, before their text."""
-    records = (part for part in node.walk() if part.repeated and part.tag in RECORDS and len(part.children) > 1)
-    return any(record.children[0].tag not in PROSE_TAGS for record in records)
+    return any(record.children[0].tag not in PROSE_TAGS for record in filter(_is_record, node.walk()))
+
+
+def _is_record(node: Node) -> bool:
+    """Whether a part is repeated and has several blocks. A list item that only opens a further list has not."""
+    blocks = [child for child in node.children if child.tag != "hr"]
+    is_box = node.tag in RECORDS or node.tag == "li" and any(block.tag in RECORDS for block in blocks)
+    return node.repeated and is_box and len(blocks) > 1
 
 
 def _headlines(node: Node) -> Iterator[Node]:

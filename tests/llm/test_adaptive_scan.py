@@ -67,6 +67,15 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, -1.0)]
 
 
+def test_each_query_is_answered_among_the_vectors_of_its_length(spark):
+    short, long = [[1.0, 0.0], [2.0, 0.0], [0.0, 1.0]], [[0.0, 0.0, 1.0], [0.0, 0.0, -3.0]]
+    rows = table(spark, enumerate(short + long))
+    queries = table(spark, [(0, short[0]), (3, long[0]), (9, [1.0])])
+    assert sorted(nearest_neighbours(rows, queries).collect()) == [(0, 1, 1, 1.0), (0, 2, 2, 0.0), (3, 1, 4, -1.0)]
+    with pytest.raises(ValueError, match="one length"):
+        build_index(rows)
+
+
 @pytest.mark.parametrize("vectors, queries", [([], []), ([(1, [1.0])], []), ([(1, [1.0])], [(1, [1.0])])])
 def test_nothing_to_search_gives_no_rows(spark, vectors, queries):
     assert nearest_neighbours(table(spark, vectors), table(spark, queries)).isEmpty()

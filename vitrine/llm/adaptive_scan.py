@@ -8,6 +8,7 @@ estimate exceeds the query's k-th best distance by more than chance allows. Thos
 import logging
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,8 +22,10 @@ from vitrine.llm.vector_index import (
     VectorIndex,
     build_index,
     cosines,
+    count_lengths,
     directions,
     in_parts,
+    of_length,
     pack_arrays,
     to_rows,
     unpack_arrays,
@@ -44,9 +47,13 @@ PAIRS_AT_ONCE = 8192
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.97) -> DataFrame:
-    """Index ``vectors`` and ``search`` them. Both frames have ``vec_id`` and ``embedding``; others are ignored."""
-    if index := build_index(vectors):
-        return search(index, queries, k, recall)
+    """Index ``vectors`` and ``search`` them. Both frames have ``vec_id`` and ``embedding``; others are ignored.
+
+    Only vectors of one length have a cosine, so each length among the queries gets an index of its own.
+    """
+    indexes = (build_index(of_length(vectors, dimension)) for dimension in count_lengths(queries))
+    if answers := [search(index, queries, k, recall) for index in indexes if index]:
+        return reduce(DataFrame.union, answers)
     return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
 
@@ -68,8 +75,7 @@ def search(
     asked once, with its least vector; a repeated row of the index is a candidate as often as it occurs.
     No queries give no rows.
     """
-    fitting = usable(queries).where(F.array_size("embedding") == index.dimension)
-    asked = measure(first_per_key(fitting, ["vec_id"], ["embedding"]))
+    asked = measure(first_per_key(usable(of_length(queries, index.dimension)), ["vec_id"], ["embedding"]))
     probes = _probes_needed(index, asked.rows.orderBy(lot("vec_id")).limit(trial_queries).toArrow(), k, recall)
     geometry, list_bounds, cell_rows = index.geometry, index.list_bounds, index.cell_rows
 

@@ -52,20 +52,29 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
 
 
+def of_length(vectors: DataFrame, dimension: int) -> DataFrame:
+    return vectors.where(F.array_size("embedding") == dimension)
+
+
+def count_lengths(vectors: DataFrame) -> dict[int, int]:
+    """The number of ``usable`` vectors of each length. It has no more entries than the longest vector has."""
+    return dict(sorted(usable(vectors).groupBy(F.array_size("embedding")).count().collect()))
+
+
 def build_index(
     vectors: DataFrame, block_columns: int = 16, sample_values: int = 1 << 22, cell_values: int = 1 << 21, seed: int = 0
 ) -> VectorIndex | None:
-    """Index every ``usable`` vector of the most common length, or return None if there is none.
+    """Index every ``usable`` vector, or return None if there is none. They must all have one length.
 
     The centres of the lists are fitted on a uniform sample of at most ``sample_values`` numbers. A cell holds
     about ``cell_values`` numbers at most.
     """
     spark = vectors.sparkSession
-    lengths = usable(vectors).groupBy(F.array_size("embedding").alias("length")).count()
-    if not (commonest := lengths.orderBy(F.desc("count"), "length").first()):
+    if not (lengths := count_lengths(vectors)):
         return None
-    dimension, count = commonest
-    rows = usable(vectors).where(F.array_size("embedding") == dimension)
+    if len(lengths) > 1:
+        raise ValueError(f"an index holds vectors of one length, but these have {len(lengths)} different ones")
+    [(dimension, count)], rows = lengths.items(), usable(vectors)
 
     size = max(1, sample_values // dimension)
     sample = rows.where(lot("vec_id", seed) * count <= size).limit(size).toArrow()

@@ -66,6 +66,14 @@ def test_random_strings_after_a_sensitive_word_are_novel(scanner, context):
         assert scanner.scan(text) == [(NOVEL, text.index(key), text.index(key) + len(key))]
 
 
+@pytest.mark.parametrize("length", [16, 24, 40])
+def test_a_key_is_found_however_little_text_surrounds_it(scanner, length):
+    for words in range(60):
+        key = random_key(words, length)
+        text = f'{prose(words, words)} headers = {{"Authorization": "Bearer {key}"}}'
+        assert scanner.scan(text) == [(NOVEL, text.index(key), text.index(key) + length)]
+
+
 @pytest.mark.parametrize(
     "text",
     [

@@ -8,6 +8,7 @@ key adds about one for each character, and is reported as *novel*.
 import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from hashlib import shake_128
 from itertools import accumulate
 
 import pyarrow as pa
@@ -44,8 +45,10 @@ insert invalid key load local manager name options parameter password path place
 public read refresh replace request required response secret server service session settings signature storage
 store string system test token update user username validate value variable with your
 """
-# Surroundings that teach nothing, but pay for the headers of the compressed block.
-BLANK = " " * 64
+# Every text is measured between these two. The noise keeps Huffman coding from paying off, which would make the
+# surroundings cheaper once a candidate joins them. The blank keeps the block worth compressing, and takes its last
+# few bytes, in which no match is looked for.
+NOISE, BLANK = shake_128().digest(8192), b" " * 1024
 
 SENSITIVE_REACH = 48
 CONTEXT_CHARS = 512
@@ -153,10 +156,10 @@ class Scanner:
         candidate, reach = text[start:end], CONTEXT_CHARS + end - start
         after = text[end : end + reach].replace(candidate, " " * len(candidate))[:CONTEXT_CHARS]
         before = text[max(0, start - reach) : start].replace(candidate, " " * len(candidate))[-CONTEXT_CHARS:]
-        return min(self._size(context + candidate) - self._size(context) for context in (after + before, BLANK))
+        return min(self._size(context + candidate) - self._size(context) for context in (after + before, "\n"))
 
     def _size(self, text: str) -> int:
-        return len(self.compressor.compress(text.encode()))
+        return len(self.compressor.compress(NOISE + text.encode() + BLANK))
 
     def _novel_spans(self, text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
         starts, reach = [start for _, start, _ in known], [0, *accumulate((end for _, _, end in known), max)]

@@ -7,7 +7,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import prose, unordered, with_clashing_columns
-from vitrine.llm import page_text
 from vitrine.llm.corpus import read
 from vitrine.llm.page_patterns import merge, read_page
 from vitrine.llm.page_text import extract_main_text, infer_wrappers
@@ -57,6 +56,17 @@ def made_up_page(site: str, number: int) -> tuple[str, str]:
     return f"<title>{title} - Site</title>{source}", "\n\n".join([title, *blocks])
 
 
+def made_up_section_page(number: int) -> tuple[str, str]:
+    """A page and its article. Every four pages share a template, and no three of them a layout."""
+    name = "".join(chr(ord("q") + int(digit)) for digit in f"{number // 4:03}")
+    blocks = [prose(100 * number + block, 25 if block else 6) for block in range(8)]
+    story = "<h1>{}</h1><p>{}<p>{}<h2>{}</h2><pre>{}</pre><h3>{}</h3><ul><li>{}</ul><h4>{}</h4>".format(*blocks)
+    comment = '<div class="p"><div class="s">{}</div><p>{}</p></div>'
+    comments = "".join(comment.format(prose(number + n, 2), prose(-number - n, 9)) for n in range(number % 4))
+    notice = f'<div class="u">{prose(5000, 20)}</div>'
+    return f'<div class="{name}">{story}{notice}<div>{comments}</div></div>', "\n\n".join(blocks)
+
+
 def pages(spark, rows):
     return with_clashing_columns(spark.createDataFrame(list(rows), "page_id long, url string, html string"))
 
@@ -83,9 +93,16 @@ def test_a_hosts_only_page_is_judged_by_itself(spark, site):
     assert extract_main_text(pages(spark, [(1, "//only.example", source)])).first().text == text
 
 
-def test_a_full_wrapper_loses_no_article(spark, monkeypatch):
-    monkeypatch.setattr(page_text, "WRAPPER_NODES", 1)
+def test_a_large_wrapper_loses_no_article(spark):
     made = [(number, "//named.example", *made_up_page("named", number)) for number in range(12)]
+    made += [(number, "//named.example", *made_up_section_page(number)) for number in range(12, 1212)]
+    found = extract_main_text(pages(spark, (row[:3] for row in made)))
+    assert unordered(found) == unordered((number, url, text) for number, url, _, text in made)
+
+
+@pytest.mark.parametrize("sections", [1, 300])
+def test_notices_and_lone_comments_are_left_out_however_many_templates_a_host_has(spark, sections):
+    made = [(number, "//large.example", *made_up_section_page(number)) for number in range(4 * sections)]
     found = extract_main_text(pages(spark, (row[:3] for row in made)))
     assert unordered(found) == unordered((number, url, text) for number, url, _, text in made)
 

@@ -5,6 +5,7 @@ it is kept as a tree. A page starts as an expression that matches only itself, a
 expression until it also matches another.
 """
 
+import heapq
 import html
 import re
 from collections.abc import Callable, Iterator
@@ -64,6 +65,7 @@ class Node:
     optional: bool = False
     repeated: bool = False
     content: object = None
+    _places: dict[str, list[int]] | None = field(default=None, init=False, repr=False, compare=False)
 
     @property
     def tag(self) -> str:
@@ -82,6 +84,16 @@ class Node:
     def slots(self) -> list["Node"]:
         return [node for node in self.walk() if node.content is not None]
 
+    def children_like(self, others: list["Node"]) -> list["Node"]:
+        """The children that could pair with the others, found without going through those of every other template."""
+        if self._places is None:
+            self._places = {}
+            for place, child in enumerate(self.children):
+                for label in _member_labels([child]):
+                    self._places.setdefault(label, []).append(place)
+        places = {place for label in _member_labels(others) for place in self._places.get(label, ())}
+        return [self.children[place] for place in sorted(places)]
+
     def to_lists(self, convert: Callable) -> list:
         content = None if self.content is None else convert(self.content)
         return [self.label, [child.to_lists(convert) for child in self.children], self.optional, self.repeated, content]
@@ -167,11 +179,10 @@ def read_page(source: str) -> tuple[Node, list[tuple[str, int]], str]:
     return Node("page", _folded(stack[0].children)), blocks, title
 
 
-def merge(ours: Node, theirs: Node, grow: bool = True) -> Node:
+def merge(ours: Node, theirs: Node) -> Node:
     """Generalise ``ours``, in place, to match whatever ``theirs`` matches.
 
-    What only one of them has becomes optional, and what either repeats stays repeated. Without ``grow``, parts
-    that only ``theirs`` has are left out.
+    What only one of them has becomes optional, and what either repeats stays repeated.
     """
     ours.optional |= theirs.optional
     ours.repeated |= theirs.repeated
@@ -181,11 +192,11 @@ def merge(ours: Node, theirs: Node, grow: bool = True) -> Node:
     children = []
     for our_child, their_child in aligned(ours.children, theirs.children):
         if our_child and their_child:
-            children.append(merge(our_child, their_child, grow))
-        elif our_child or grow:
+            children.append(merge(our_child, their_child))
+        else:
             children.append(our_child or their_child)
             children[-1].optional = True
-    ours.children = children
+    ours.children, ours._places = children, None
     return ours
 
 
@@ -197,11 +208,15 @@ def aligned(ours: list[Node], theirs: list[Node]) -> Iterator[tuple[Node | None,
 
 
 def _aligned_by(ours: list[Node], theirs: list[Node], keys: list[Callable]) -> Iterator[tuple]:
-    """Pair nodes by the first key, and those between such pairs by the further keys."""
+    """Pair nodes by the first key, and those between such pairs by the further keys.
+
+    The rest is interleaved by label, so that expressions that met the same templates in another order still align.
+    """
     if not (keys and ours and theirs):
-        yield from [*((node, None) for node in ours), *((None, node) for node in theirs)]
+        unpaired = [(node, None) for node in ours], [(None, node) for node in theirs]
+        yield from heapq.merge(*unpaired, key=lambda pair: (pair[0] or pair[1]).label)
         return
-    matcher = SequenceMatcher(None, list(map(keys[0], ours)), list(map(keys[0], theirs)))
+    matcher = SequenceMatcher(None, list(map(keys[0], ours)), list(map(keys[0], theirs)), autojunk=False)
     for verdict, start, end, their_start, their_end in matcher.get_opcodes():
         parts = ours[start:end], theirs[their_start:their_end]
         yield from zip(*parts) if verdict == "equal" else _aligned_by(*parts, keys[1:])
@@ -248,6 +263,10 @@ def _labels(nodes: list[Node]) -> list[str]:
     return [node.label for node in nodes]
 
 
+def _member_labels(nodes: list[Node]) -> set[str]:
+    return {label for node in nodes for label in (_member_labels(node.children) if node.is_group else [node.label])}
+
+
 def _outline(node: Node) -> tuple:
     return node.label, frozenset(_labels(node.children))
 

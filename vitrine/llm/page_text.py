@@ -36,12 +36,11 @@ from vitrine.llm.page_patterns import (
 )
 from vitrine.operators.joins import lookup
 from vitrine.operators.staging import stage
+from vitrine.session import shuffle_partitions
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 # The shares of a host's layouts at each level of merging.
 SHARES = (4096, 64, 1)
-# A wrapper stops growing at this size. Slots that it lacks are judged by the pages of their own layout.
-WRAPPER_NODES = 4096
 # Text is part of the template once it has stayed the same on this many pages that tell different stories.
 TEMPLATE_PAGES = 3
 ROWS_PER_BATCH = 256
@@ -87,19 +86,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     is repeated or its id is null. Other columns are ignored, and an empty table gives no rows.
     """
     hosted = _hosted(pages)
-    layouts = stage(_layouts(hosted))
-
-    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "wrapper"):
-            distinct = batch["wrapper"].dictionary_encode()
-            loaded = list(map(_loaded, distinct.dictionary.to_pylist()))
-            pairs = zip(batch["pattern"].to_pylist(), distinct.indices.to_pylist())
-            kept = [article_slots(_loaded(pattern), loaded[number]) for pattern, number in pairs]
-            yield pa.record_batch({"layout": batch["layout"], "kept": pa.array(kept, pa.list_(pa.bool_()))})
-
-    wrappers = _wrappers(layouts).withColumnRenamed("pattern", "wrapper")
-    wrapped = lookup(layouts, wrappers, ["host"], spread_by=["layout"])
-    choices = wrapped.mapInArrow(choose, "layout binary, kept array<boolean>")
+    choices = _choices(stage(_layouts(hosted)))
     schema = "page_id long, url string, layout binary, blocks array<string>, slots array<int>"
     chosen = lookup(hosted.mapInArrow(_blocks, schema), choices, ["layout"], "left", spread_by=["page_id"])
     article = F.filter("blocks", lambda _, place: F.get("kept", F.get("slots", place)))
@@ -179,16 +166,36 @@ def _layouts(hosted: DataFrame) -> DataFrame:
 
 
 def _wrappers(layouts: DataFrame) -> DataFrame:
-    def generalise(wrapper: Node, pattern: Node) -> Node:
-        return merge(wrapper, pattern, grow=sum(1 for _ in wrapper.walk()) < WRAPPER_NODES)
-
     wrappers = layouts.select("host", F.xxhash64("layout").alias("share"), "pattern")
     for shares in SHARES:
         dealt = wrappers.withColumns({"order": F.col("share"), "share": F.pmod("share", F.lit(shares))})
-        wrappers = _combined(dealt, "share", generalise, "order")
+        wrappers = _combined(dealt, "share", merge, "order")
     return wrappers.drop("share")
 
 
+def _choices(layouts: DataFrame) -> DataFrame:
+    """Which slots of each ``layout`` are ``kept``. A wrapper may be large, so it goes once to each share of them."""
+
+    def judged(rows: Iterable[tuple]) -> Iterator[tuple[bytes, list[bool]]]:
+        for layout, pattern in rows:
+            if layout is None:
+                wrapper = _loaded(pattern)
+            else:
+                yield layout, article_slots(_loaded(pattern), wrapper)
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        choices = judged(_rows(batches))
+        while done := list(islice(choices, ROWS_PER_BATCH)):
+            ids, kept = zip(*done)
+            yield pa.record_batch({"layout": ids, "kept": pa.array(kept, pa.list_(pa.bool_()))})
+
+    dealt = layouts.withColumn("share", F.pmod(F.xxhash64("layout"), F.lit(shuffle_partitions(layouts.sparkSession))))
+    wrappers = lookup(dealt.select("host", "share").distinct(), _wrappers(layouts), ["host"])
+    together = dealt.unionByName(wrappers, allowMissingColumns=True).repartition("host", "share")
+    ordered = together.sortWithinPartitions("host", "share", F.asc_nulls_first("layout"))
+    return ordered.select("layout", "pattern").mapInArrow(choose, "layout binary, kept array<boolean>")
+
+
 def _combined(patterns: DataFrame, key: str, combine: Callable[[Node, Node], Node], *order: str) -> DataFrame:
     """Fold the patterns of each host and key in order, holding only two at a time."""
 
@@ -237,7 +244,7 @@ def _adopt_figures(ours: Node, wrapper: Node) -> None:
     ours.repeated |= wrapper.repeated
     if ours.content is not None:
         ours.content = wrapper.content
-    for our_child, their_child in aligned(ours.children, wrapper.children):
+    for our_child, their_child in aligned(ours.children, wrapper.children_like(ours.children)):
         if our_child and their_child:
             _adopt_figures(our_child, their_child)
 

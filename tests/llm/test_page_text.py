@@ -141,6 +141,23 @@ def test_folding_keeps_every_block_in_one_slot(tokens):
     assert "".join(text for text, _ in blocks) == "x" * tokens.count("x")
 
 
+@pytest.mark.parametrize("depth", [50, 70, 2000])
+def test_tags_pair_and_furniture_is_left_out_at_any_depth(spark, depth):
+    title, *blocks = (prose(block, 12) for block in range(depth))
+    opened, closed = "<div>" * depth, "</div>" * depth
+    furniture = f"<div class=ad>buy</div><aside>{opened}see also{closed}</aside><footer>imprint</footer>"
+    furniture += "<div class=comment>nice" * depth
+    whole, short = "\n\n".join([title, *blocks]), "\n\n".join([title, *blocks[:2]])
+    made = [
+        (1, "//unclosed.example", f"<h1>{title}</h1><div>{'<div>'.join(blocks)}{furniture}", whole),
+        (2, "//nested.example", f"{opened}<h1>{title}</h1><p>{blocks[0]}<p>{blocks[1]}{furniture}", short),
+        (3, "//paired.example", f"<h1>{title}</h1><p>{blocks[0]}<div id=ad>{opened}a{closed}b</div>{blocks[1]}", short),
+        (4, "//wrapped.example", f"{opened}<form>{'<main>' * depth}<p>{blocks[0]}{furniture}", blocks[0]),
+    ]
+    found = extract_main_text(pages(spark, (row[:3] for row in made)))
+    assert unordered(found) == unordered((number, url, text) for number, url, _, text in made)
+
+
 def test_odd_pages_each_get_a_result(spark):
     long = [prose(block, 20) for block in range(5000)]
     copy, story = made_up_page("named", 1)

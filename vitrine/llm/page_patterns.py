@@ -8,15 +8,17 @@ expression until it also matches another.
 import heapq
 import html
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from functools import reduce
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 SLOT, LINK_SLOT = "#text", "#links"
 FURNITURE_MARK = "!"
-MOST_DEPTH = 48
+# An expression nests a page's outermost and innermost levels. Any levels between them lie side by side.
+OUTER_LEVELS, INNER_LEVELS = 48, 16
 LONGEST_PERIOD = 4
 
 # The tags that end a block of text. All others dissolve into the text.
@@ -65,6 +67,7 @@ class Node:
     optional: bool = False
     repeated: bool = False
     content: object = None
+    levels: int = field(default=0, repr=False, compare=False)
     _places: dict[str, list[int]] | None = field(default=None, init=False, repr=False, compare=False)
 
     @property
@@ -115,10 +118,12 @@ def read_page(source: str) -> tuple[Node, list[tuple[str, int]], str]:
 
     Each slot holds the numbers of its blocks. Missing end tags are supplied, stray ones are passed over, and
     tags without text are left out, except for a rule, which keeps what follows it out of the run before it.
-    Two line breaks end a block. A heading that repeats the title counts as ``h1``.
+    Two line breaks end a block. A heading that repeats the title counts as ``h1``. Tags pair, and furniture
+    encloses its text, at any depth.
     """
     stack, blocks, pieces, title = [Node("page")], [], [], ""
     linked, in_link, muted, muted_depth = 0, False, None, 0
+    open_tags = Counter()
 
     def end_block() -> None:
         nonlocal linked
@@ -131,11 +136,16 @@ def read_page(source: str) -> tuple[Node, list[tuple[str, int]], str]:
 
     def close(depth: int) -> None:
         while len(stack) > depth:
+            open_tags[stack[-1].tag] -= 1
             if (node := stack.pop()).children:
                 if node.tag in HEADINGS and blocks[-1][0] in title and 2 * len(blocks[-1][0]) > len(title):
                     node.label = "h1" + node.label[2:]
-                node.children = _folded(node.children)
-                stack[-1].children.append(node)
+                stack[-1].levels = max(stack[-1].levels, node.levels + 1)
+                if len(stack) >= OUTER_LEVELS and node.levels >= INNER_LEVELS:
+                    stack[-1].children += _unnested(node)
+                else:
+                    node.children = _folded(node.children)
+                    stack[-1].children.append(node)
 
     parts = MARKUP.split(source) + [None] * 5
     tags = [tag and tag.lower() for tag in parts[4::6]]
@@ -151,13 +161,14 @@ def read_page(source: str) -> tuple[Node, list[tuple[str, int]], str]:
             end_block()
             muted = None
             if closing:
-                close(next((at for at in range(len(stack) - 1, 0, -1) if stack[at].tag == tag), len(stack)))
+                if open_tags[tag]:
+                    close(next(at for at in range(len(stack) - 1, 0, -1) if stack[at].tag == tag))
                 in_link = False
                 continue
             while (above := stack[-1].tag) == "p" or above in HEADINGS or above in CLOSES.get(tag, ()):
                 close(len(stack) - 1)
-            if len(stack) < MOST_DEPTH:
-                stack.append(Node(_label(tag, attributes)))
+            stack.append(Node(_label(tag, attributes)))
+            open_tags[tag] += 1
         elif tag == "hr":
             end_block()
             close(len(stack) - (stack[-1].tag == "p"))
@@ -207,6 +218,31 @@ def aligned(ours: list[Node], theirs: list[Node]) -> Iterator[tuple[Node | None,
     return _aligned_by(_regrouped(ours, theirs), _regrouped(theirs, ours), [_outline, lambda node: node.label])
 
 
+def is_furniture(node: Node) -> bool:
+    """Whether tag or names rule a part out. Names and forms do not if it encloses what is plainly the article."""
+    if node.tag == "form" or node.label.endswith(FURNITURE_MARK):
+        inside = {part.tag for part in node.walk()}
+        return node.tag in FURNITURE_TAGS or not ("main" in inside or {"h1", "p"} <= inside)
+    return node.tag in FURNITURE_TAGS
+
+
+def _unnested(node: Node) -> list[Node]:
+    """What takes the place of a tag between the outer and inner levels. Furniture and ``main`` keep their text."""
+    if is_furniture(node):
+        parts = [part for child in node.children for part in (child.children if _is_tall(child) else [child])]
+        return [Node(node.label, _folded(parts), levels=node.levels)]
+    if node.tag != "main":
+        return node.children
+    parts = []
+    for tall, run in groupby(node.children, _is_tall):
+        parts += run if tall else [Node(node.label, _folded(list(run)), levels=node.levels)]
+    return parts
+
+
+def _is_tall(node: Node) -> bool:
+    return node.levels >= INNER_LEVELS
+
+
 def _aligned_by(ours: list[Node], theirs: list[Node], keys: list[Callable]) -> Iterator[tuple]:
     """Pair nodes by the first key, and those between such pairs by the further keys.
 

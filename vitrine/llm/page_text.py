@@ -24,13 +24,12 @@ from vitrine.llm.arrays import sliced
 from vitrine.llm.corpus import sound_text
 from vitrine.llm.page_patterns import (
     BLOCK_TAGS,
-    FURNITURE_MARK,
-    FURNITURE_TAGS,
     HEADINGS,
     PROSE_TAGS,
     SLOT,
     Node,
     aligned,
+    is_furniture,
     merge,
     read_page,
 )
@@ -249,14 +248,6 @@ def _adopt_figures(ours: Node, wrapper: Node) -> None:
             _adopt_figures(our_child, their_child)
 
 
-def _is_furniture(node: Node) -> bool:
-    """Whether tag or names rule a part out. Names and forms do not if it encloses what is plainly the article."""
-    if node.tag == "form" or node.label.endswith(FURNITURE_MARK):
-        inside = {part.tag for part in node.walk()}
-        return node.tag in FURNITURE_TAGS or not ("main" in inside or {"h1", "p"} <= inside)
-    return node.tag in FURNITURE_TAGS
-
-
 def _is_prose(slot: Node, parent: Node) -> bool:
     figures = slot.content
     in_sentences = parent.tag == "p" or parent.tag in HEADINGS and not parent.repeated
@@ -269,13 +260,13 @@ def _prose(node: Node) -> Iterator[Node]:
     for at, child in enumerate(node.children):
         if child.content is not None:
             yield from [child] if _is_prose(child, node) else []
-        elif not (_is_furniture(child) or at > last_paragraphs and _is_thread(child)):
+        elif not (is_furniture(child) or at > last_paragraphs and _is_thread(child)):
             yield from _prose(child)
 
 
 def _is_body(node: Node) -> bool:
     """Whether a part is, or directly encloses, a paragraph or a run of plain blocks."""
-    parts = [] if _is_furniture(node) or _is_thread(node) else [node, *node.children]
+    parts = [] if is_furniture(node) or _is_thread(node) else [node, *node.children]
     return node.tag == "p" or any(part.repeated and part.tag in ("p", "div", SLOT) for part in parts)
 
 
@@ -296,21 +287,21 @@ def _headlines(node: Node) -> Iterator[Node]:
     for child in node.children:
         if child.tag == "h1":
             yield from (slot for slot in child.slots() if not slot.content.fixed)
-        elif not _is_furniture(child) or "header" in child.label.lower():
+        elif not is_furniture(child) or "header" in child.label.lower():
             yield from _headlines(child)
 
 
 def _starts_article(node: Node) -> bool:
     """Whether a part is a headline or a run of paragraphs, so that the article cannot lie deeper."""
     has_paragraphs = node.repeated and "p" in {part.tag for part in (node.children if node.is_group else [node])}
-    return (node.tag == "h1" or has_paragraphs) and not _is_furniture(node) and any(_prose(node))
+    return (node.tag == "h1" or has_paragraphs) and not is_furniture(node) and any(_prose(node))
 
 
 def _weight(node: Node, parent: Node = Node("page")) -> float:
     """The prose under a node on an average page of the host."""
     if node.content is not None:
         return _is_prose(node, parent) * node.content.chars / node.content.pages
-    if _is_furniture(node):
+    if is_furniture(node):
         return 0
     weight = sum(_weight(child, node) for child in node.children)
     if node.tag in ("article", "main") or any(child.tag == "h1" and _starts_article(child) for child in node.children):

@@ -1,6 +1,7 @@
 """Every credential in this file is made up for the test."""
 
 import hashlib
+import json
 import random
 import re
 import string
@@ -95,6 +96,35 @@ def test_every_line_of_a_key_block_is_found(scanner):
     assert [end - start for _, start, end in scanner.scan(text)] == [64] * 5
 
 
+KEY_LAYOUTS = {
+    "indented": lambda lines: "tls: |\n    " + "\n    ".join(lines),
+    "tabbed": lambda lines: "\r\n\t\t".join(lines),
+    "escaped": lambda lines: json.dumps({"pem": "\n".join(lines)}),
+    "escaped twice": lambda lines: json.dumps(json.dumps("\r\n".join(lines))),
+    "joined": lambda lines: " +\n    ".join(f'"{line}\\n"' for line in lines),
+    "bytes": lambda lines: "\n    ".join(f"b'{line}\\n'" for line in lines),
+    "commented": lambda lines: "\n// ".join(lines),
+}
+
+
+@pytest.mark.parametrize("layout", KEY_LAYOUTS)
+@pytest.mark.parametrize("ending", [[], ["A" * 64, "x7Q=", "-----END MADE-UP KEY-----"]])
+def test_a_key_block_goes_on_across_indentation_quotes_and_escapes(scanner, layout, ending):
+    body = [first + random_key(line, 63) for line, first in enumerate("Mn+/b")]
+    text = KEY_LAYOUTS[layout](["-----BEGIN MADE-UP KEY-----", *body, *ending])
+    assert [text[start:end] for _, start, end in scanner.scan(text)] == body + ending[:-1]
+
+
+def test_an_escaped_key_is_redacted_whole(spark):
+    def escaped(body):
+        lines = ["-----BEGIN MADE-UP KEY-----", *body, "-----END MADE-UP KEY-----", "kept"]
+        return json.dumps("\n".join(lines)).replace("/", "\\/")
+
+    body = [random_key(1, 64), f"ab/{random_key(2, 58)}/cd", f"xy{'0a' * 16}z{random_key(3, 29)}", "x7Q="]
+    redacted = redact_secrets(documents(spark, [(1, escaped(body))])).first().text
+    assert redacted == escaped("[REDACTED]" * spans for spans in (1, 1, 3, 1))
+
+
 def test_the_corpus_teaches_its_own_identifiers_but_not_a_pasted_key(spark):
     key = "vexQuorbThulmZyxWap"
     pasted = f"key = {random_key(3, 24)}"

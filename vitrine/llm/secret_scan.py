@@ -34,6 +34,14 @@ SENSITIVE = r"(?i)pass|pwd|secret|token|key|auth|bearer|credential|signature|ses
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_~-][A-Za-z0-9+/_.~-]{10,}[A-Za-z0-9+/_~-]={0,2}")
 # Separated words, numbers and dates, and names too short for their words to compress.
 PLAIN_WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]{1,4}+)?+(?:[+/_.~=-]|\Z))++|[0-9._-]+|[A-Za-z]{1,15}")
+# What parts two lines of a key block: line breaks, plain or escaped, amid indentation, quotes, the signs that join
+# string literals, and comment marks. A sign that a key may also hold counts only before a blank or a quote.
+LINE_BREAK = r"(?:[\r\n]|\\++[rn])"
+MARGIN = r"""(?:[ \t"'`,;&#*>]|\\++(?:t|(?![rn]))|(?:[+.-]|//++)(?=[\s"'`])|(?<=\s)[bru](?=["']))"""
+LINE_GAP = re.compile(rf"{MARGIN}*+(?:{LINE_BREAK}{MARGIN}*+)++")
+KEY_HEADING = re.compile(rf"-----BEGIN [A-Z0-9 -]{{0,40}}KEY(?: BLOCK)?-----{LINE_GAP.pattern}")
+# JSON may escape the slashes within a line.
+KEY_LINE = re.compile(r"(?:[A-Za-z0-9+/=]|\\++/)++")
 IDENTIFIER = re.compile(r"\b(?=\w*?(?:_|[a-z][A-Z]))[A-Za-z_]{5,64}\b", re.ASCII)
 
 # Words common in the names around credentials, for corpora too small to teach their own.
@@ -163,19 +171,41 @@ class Scanner:
 
     def _novel_spans(self, text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
         starts, reach = [start for _, start, _ in known], [0, *accumulate((end for _, _, end in known), max)]
-        previous_end = None
-        for match in CANDIDATE.finditer(text):
-            start, end = match.span()
-            # A key block goes on from line to line, beyond the reach of its heading.
-            continued = previous_end and text[previous_end : min(start, previous_end + 3)] in ("\n", "\r\n")
-            if (
-                (continued or self.sensitive.search(text, max(0, start - SENSITIVE_REACH), start))
-                and reach[bisect_left(starts, end)] <= start
-                and not PLAIN_WORDS.fullmatch(match[0])
-                and self.marginal_bytes(text, start, end) >= self.novelty * min(end - start, FULL_KEY_CHARS)
-            ):
-                previous_end = end
-                yield NOVEL, start, end
+
+        def is_free(start: int, end: int) -> bool:
+            return reach[bisect_left(starts, end)] <= start
+
+        done, line_starts = 0, {heading.end() for heading in KEY_HEADING.finditer(text)}
+        for lines in [*self._key_blocks(text), []]:
+            for match in CANDIDATE.finditer(text, done, lines[0][0] if lines else len(text)):
+                start, end = match.span()
+                # A key goes on from line to line, beyond the reach of its name. The letter of an escaped line break
+                # is no part of it.
+                start += start + 1 in line_starts
+                continued = start in line_starts
+                if continued or self.sensitive.search(text, max(0, start - SENSITIVE_REACH), start):
+                    if found := is_free(start, end) and self._is_novel(text, start, end):
+                        yield NOVEL, start, end
+                    if (found or continued and not is_free(start, end)) and (gap := LINE_GAP.match(text, end)):
+                        line_starts.add(gap.end())
+            for start, done in lines:
+                for at in range(bisect_left(starts, start), bisect_left(starts, done) + 1):
+                    first, last = max(start, reach[at]), min([done, *starts[at : at + 1]])
+                    yield from [(NOVEL, first, last)] if first < last else []
+
+    def _key_blocks(self, text: str) -> Iterator[list[tuple[int, int]]]:
+        """The lines between each key's heading and its end. One novel line vouches for the short or regular ones."""
+        for heading in KEY_HEADING.finditer(text):
+            lines, at = [], heading.end()
+            while (line := KEY_LINE.match(text, at)) and (gap := LINE_GAP.match(text, line.end())):
+                lines.append(line.span())
+                at = gap.end()
+            if text.startswith("-----END", at) and any(self._is_novel(text, *span) for span in lines):
+                yield lines
+
+    def _is_novel(self, text: str, start: int, end: int) -> bool:
+        least = self.novelty * min(end - start, FULL_KEY_CHARS)
+        return not PLAIN_WORDS.fullmatch(text[start:end]) and self.marginal_bytes(text, start, end) >= least
 
 
 def _redact(text: str, spans: list[tuple[str, int, int]]) -> str:

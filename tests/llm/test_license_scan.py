@@ -9,7 +9,7 @@ from tests.llm.support import documents, odd_documents, prose, unordered
 from vitrine.llm.__main__ import main
 from vitrine.llm.corpus import read
 from vitrine.llm.license_scan import GAP, MATCH, MISMATCH, Fingerprinted, TemplateIndex, align, scan_licenses
-from vitrine.llm.license_templates import MIT, TEMPLATES, Template
+from vitrine.llm.license_templates import BSD, BSD_THIRD_CLAUSE, MIT, TEMPLATES, Template
 
 STATEMENTS = {
     "gnu general public license, version 3": "GPL-3.0",
@@ -50,6 +50,30 @@ def test_a_reworded_and_commented_license_keeps_its_span(find):
     assert (name, start, end) == ("MIT", 3, len(text) - 1) and 0.95 < coverage < 0.98
 
 
+@pytest.mark.parametrize("inserted", [25, 60, 3000])
+@pytest.mark.parametrize("cuts", [[80], [130, 100, 65, 30]])
+def test_a_license_is_found_across_insertions_of_any_length(find, cuts, inserted):
+    words = MIT.split()
+    for cut in cuts:
+        words.insert(cut, prose(cut, inserted))
+    text = " ".join(words)
+    assert find(f"{text} {text}") == [("MIT", 1.0, 0, len(text) - 1), ("MIT", 1.0, len(text) + 1, 2 * len(text))]
+
+
+def test_an_added_clause_hides_neither_the_license_nor_a_statement_within_it(find):
+    added = """All advertising materials mentioning features or use of this software must display the following
+        acknowledgement: This product includes software developed by the Made-Up Company and its contributors."""
+    text = BSD.format(third_clause=added + BSD_THIRD_CLAUSE).strip()
+    assert find(text) == [("BSD-3-Clause", 1.0, 0, len(text) - 1)]
+    found = find(text.replace(added, f"{added} All rights reserved."))
+    assert [match[0] for match in found] == ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"]
+
+
+def test_parts_that_are_swapped_or_repeated_do_not_add_up(find):
+    head, tail = MIT[: len(MIT) // 2], MIT[len(MIT) // 2 :]
+    assert find(f"{tail} {prose(1, 40)} {head}") == find(f"{head} {prose(1, 40)} {head}") == []
+
+
 def test_neighbouring_and_repeated_statements_are_each_reported(find):
     found = find("All rights reserved. " * 3 + "Released under the MIT License. Licensed under CC BY-NC-SA 4.0.")
     assert [match[0] for match in found] == [*["LicenseRef-All-Rights-Reserved"] * 3, "MIT", "CC-BY-NC-SA-4.0"]

@@ -3,11 +3,14 @@
 Texts are reduced to their letters and digits in lower case, so wrapping, punctuation and comment marks do not
 matter. Winnowing keeps the least hash of every few consecutive 8-byte runs. An inverted index from the templates'
 fingerprints picks the templates worth a look and says where they would lie. A local alignment of the words, in a
-band around that place, then gives the coverage and the span.
+band around that place, then gives the coverage and the span. Where inserted or missing words part a license over
+several bands, their alignments are chained.
 """
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +28,8 @@ HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 CANDIDATE_SHARE = 0.25
 BAND_WORDS = 24
 MATCH, MISMATCH, GAP = 2, -1, -1
+# The score of going on in another band, however far away: that of a gap as wide as a band.
+JUMP = GAP * BAND_WORDS
 MOST_TEMPLATE_CHARS = 16 << 20
 SLICE_BYTES = 256 << 10
 
@@ -34,12 +39,11 @@ MATCH_TYPE = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start
 
 
 class Match(NamedTuple):
-    """An alignment: its score, the template's words that it matched, and its first and last word in the text."""
+    """An alignment: its score, the template's words that it matched, and their places in the text, both in order."""
 
     score: int
-    matched: frozenset[int]
-    first: int
-    last: int
+    matched: tuple[int, ...]
+    places: tuple[int, ...]
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.75) -> DataFrame:
@@ -47,7 +51,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     A match has its ``license``, the ``coverage`` of the template's words, and its ``start`` and ``end`` in code
     points, end exclusive. Of overlapping matches the best aligned is kept, then the best covered, then the first
-    template. The templates travel with the tasks, and may hold 16 million characters; nothing is shuffled.
+    template. A span includes whatever was inserted into the license. The templates travel with the tasks, and may
+    hold 16 million characters; nothing is shuffled.
 
     Null and empty texts have no matches, and long ones are scanned whole. Every row gets a result, also if it is
     repeated or its id is null. Other columns are ignored, and an empty table gives no rows.
@@ -140,10 +145,11 @@ class TemplateIndex:
         found = [[] for _ in range(len(strings))]
         for at in np.flatnonzero(counts >= self.needed[pairs % len(self.words)]):
             row, template = divmod(int(pairs[at]), len(self.words))
-            for match in self._aligned(scanned, row, template, diagonal[order[starts[at] : starts[at] + counts[at]]]):
+            pieces = list(self._aligned(scanned, row, template, diagonal[order[starts[at] : starts[at] + counts[at]]]))
+            for match in [*pieces, *_chained(pieces)]:
                 coverage = len(match.matched) / len(self.words[template])
-                if coverage >= min_coverage and self.required[template] <= match.matched:
-                    found[row].append((-match.score, -coverage, template, match.first, match.last))
+                if coverage >= min_coverage and self.required[template].issubset(match.matched):
+                    found[row].append((-match.score, -coverage, template, match.places))
         return [self._reported(scanned, row, matches) if matches else [] for row, matches in enumerate(found)]
 
     def _aligned(self, scanned: Fingerprinted, row: int, template: int, diagonals: np.ndarray) -> Iterator[Match]:
@@ -152,22 +158,24 @@ class TemplateIndex:
         band = min(BAND_WORDS, len(words) // 2)
         places, votes = np.unique(diagonals, return_counts=True)
         support = np.searchsorted(diagonals, places + band, side="right") - np.searchsorted(diagonals, places - band)
-        tried, key_words = set(), {words[place] for place in self.required[template]}
-        strong = np.flatnonzero(support >= self.needed[template])
+        tried, key_words, needed = set(), {words[place] for place in self.required[template]}, self.needed[template]
+        if len(words) > BAND_WORDS:
+            # A band may hold just one piece of a chain, with a piece's share of the fingerprints and no key word.
+            key_words, needed = set(), needed * -JUMP / (MATCH * len(words))
+        strong = np.flatnonzero(support >= needed)
         for place in places[strong[np.argsort(-votes[strong], kind="stable")]].tolist():
             if place not in tried:
                 tried.update(range(place - band, place + band + 1))
                 start = max(0, place - band)
                 nearby = scanned.words(row, start, max(0, place + len(words) + band))
                 if key_words.issubset(nearby) and (match := align(words, nearby, place - start, band)):
-                    yield match._replace(first=start + match.first, last=start + match.last)
+                    yield match._replace(places=tuple(start + word for word in match.places))
 
     def _reported(self, scanned: Fingerprinted, row: int, matches: list[tuple]) -> list[tuple[str, float, int, int]]:
         kept, claimed = [], set()
-        for _, coverage, template, first, last in sorted(matches):
-            if 2 * len(claimed.intersection(range(first, last + 1))) < last + 1 - first:
-                claimed.update(range(first, last + 1))
-                kept.append((first, last, self.licenses[template], -coverage))
+        for _, coverage, template, places in sorted(matches):
+            if _claim(places, claimed):
+                kept.append((places[0], places[-1], self.licenses[template], -coverage))
         kept.sort()
         spans = scanned.code_points(row, [match[:2] for match in kept])
         return [(*match[2:], *span) for match, span in zip(kept, spans)]
@@ -195,7 +203,35 @@ def align(template: Sequence[bytes], text: Sequence[bytes], diagonal: int, band:
     while pairs:
         *pair, pairs = pairs
         matched.append(pair)
-    return Match(score, frozenset(i for i, _ in matched), matched[-1][1], matched[0][1]) if matched else None
+    return Match(score, *zip(*reversed(matched))) if matched else None
+
+
+def _chained(pieces: list[Match]) -> Iterator[Match]:
+    """The chains of one template's alignments that follow each other both in the template and in the text."""
+    claimed, chains = set(), []
+    apart = [piece for piece in sorted(pieces, reverse=True) if piece.score > -JUMP and _claim(piece.places, claimed)]
+    for piece in sorted(apart, key=lambda piece: piece.places):
+        longer = [joined for chain in reversed(chains) if (joined := _joined(chain, piece)).score > chain.score]
+        best = max([piece, *longer], key=lambda match: match.score)
+        if best is not piece:
+            yield best
+        # A chain stays open until a later one does as well, so a phrase quoted in an insertion does not end it.
+        chains = [chain for chain in chains if chain.score + JUMP > best.score] + [best]
+
+
+def _joined(head: Match, tail: Match) -> Match:
+    """One alignment continued by the part of another that lies beyond it."""
+    cut = max(bisect_right(tail.matched, head.matched[-1]), bisect_right(tail.places, head.places[-1]))
+    score = head.score + JUMP + tail.score - MATCH * cut
+    return Match(score, head.matched + tail.matched[cut:], head.places + tail.places[cut:])
+
+
+def _claim(places: tuple[int, ...], claimed: set[int]) -> bool:
+    """Claim an alignment's words unless half are taken. A long insertion stays free, as it may state a license."""
+    words = {*places, *(word for at, to in pairwise(places) if to - at <= BAND_WORDS for word in range(at, to))}
+    if free := 2 * len(claimed & words) < len(words):
+        claimed.update(words)
+    return free
 
 
 def _letters(data: np.ndarray) -> np.ndarray:

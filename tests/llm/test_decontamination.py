@@ -49,15 +49,30 @@ def test_no_match_is_missed_at_any_size_or_behind_a_stock_phrase(spark, either_l
     assert unordered(found.drop("containment")) == unordered(expected)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark, either_limits):
+    items = [(size, " ".join(f"w{size}x{word}" for word in range(size))) for size in range(1, 7)]
+    frames = ["{}", f"{{}} {prose(1, 30)}", f"{prose(2, 30)} {{}}", "a {0} b {0} c"]
+    dirty = [(10 * size + number, frame.format(text)) for size, text in items for number, frame in enumerate(frames)]
+    clean = [(-size, f"{prose(size, 9)} {text}s {prose(-size, 9)}") for size, text in items]
+    expected = [(doc_id, doc_id // 10, 1.0, *[max(doc_id // 10 - 4, 1)] * 2) for doc_id, _ in dirty]
+    docs, wanted = documents(spark, dirty + clean), benchmark(spark, items)
+    assert unordered(find_contamination(docs, wanted)) == unordered(expected)
+    with duckdb.connect() as database:
+        database.register("documents", docs.select("doc_id", "text").toArrow())
+        database.register("benchmark", wanted.select("item_id", "text").toArrow())
+        assert unordered(database.sql(BENCHMARK_CONTAMINATION_SQL).fetchall()) == unordered(expected)
+
+
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
     item = prose(1, 20)
     hidden = f"{prose(2, 50_000)} «{item.upper().replace(' ', ',\n')}»%%% {prose(3, 9)}"
     dirty = [(908, hidden), (None, item), (5, item), (5, item), (6, "just these")]
-    clean = [*odd_documents(), (7, "not just these words in a row")]
+    dirty += [(7, "not just these words in a row")]
+    clean = [*odd_documents(), (8, "just not these words in a row")]
     docs = documents(spark, clean + dirty)
     items = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "?!"), (None, "Just these.")])
     found = find_contamination(docs, items).select("doc_id", "item_id", "containment")
-    assert unordered(found) == unordered([(908, 1, 1.0), (None, 1, 1.0), (5, 1, 1.0), (6, None, 1.0)])
+    assert unordered(found) == unordered([(908, 1, 1.0), (None, 1, 1.0), (5, 1, 1.0), (6, None, 1.0), (7, None, 1.0)])
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and unordered(kept.select("doc_id", "text")) == unordered(clean)
 

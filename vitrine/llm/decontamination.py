@@ -9,16 +9,21 @@ it when the document is thousands of times longer, so the search uses bottom-k M
 3. An item is a candidate if no more of its indexed hashes are absent than it may lack. No match can fail that.
 4. Candidates are verified on the shingles' very words.
 
+Items of fewer words than a shingle form one partition for each number of words, which the documents search with
+shingles of that width.
+
 Only built-in DataFrame functions are used. While the benchmark's measured size allows a broadcast, the corpus is
 not shuffled at all.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.corpus import row_key, sound_text, without
 from vitrine.operators.joins import lookup, restrict
-from vitrine.operators.staging import measure, stage
+from vitrine.operators.staging import Measured, measure, stage
 
 NOT_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
@@ -32,7 +37,7 @@ def find_contamination(
     case, so neither case nor punctuation hides an item. A hash in the sketches of more than ``common_items``
     items, as from a stock phrase, is indexed only where an item cannot do without it.
 
-    A text of fewer words than a shingle is one shingle, so such an item matches only a text of just its words.
+    An item of fewer words than a shingle is one shingle, and matches every text that has those words in a row.
     Null and empty texts match nothing, and long ones are searched whole. Repeated rows count once. Rows with a
     null or repeated id are each judged by their own text. Other columns are ignored; an empty table gives no rows.
     """
@@ -59,12 +64,16 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, threshold: float, co
     corpus = docs.select(row_key().alias("key"), sound_text().alias("text"))
     benchmark = items.select(row_key("item_id").alias("key"), sound_text().alias("text"))
     distinct = _shingles(benchmark, width).select(F.col("key").alias("item"), "shingle", "hash").distinct()
-    item_shingles = stage(distinct.withColumn("size", F.count("*").over(Window.partitionBy("item"))))
-    candidates = stage(_candidates(corpus, _index(item_shingles, threshold, common_items), width))
-
-    suspects = _shingles(restrict(corpus, candidates, ["key"]), width).select("key", "shingle")
-    present = restrict(suspects, item_shingles, ["shingle"])
-    wanted = lookup(candidates, item_shingles.drop("hash"), ["item"])
+    sizes = {"size": F.count("*").over(Window.partitionBy("item")), "width": F.array_size(F.split("shingle", " "))}
+    item_shingles = stage(distinct.withColumns(sizes))
+    entries = measure(_index(item_shingles, threshold, common_items))
+    searches = _searches(entries.rows) or {width: F.lit(False)}
+    candidates = stage(_candidates(corpus, entries, searches))
+
+    suspects = restrict(corpus, candidates, ["key"])
+    shingled = reduce(DataFrame.union, (_shingles(suspects, words).select("key", "shingle") for words in searches))
+    present = restrict(shingled, item_shingles, ["shingle"])
+    wanted = lookup(candidates, item_shingles.drop("hash", "width"), ["item"])
     shared = wanted.join(present.distinct(), ["key", "shingle"], "left_semi")
     counted = shared.groupBy("key", "item", "size").agg(F.count("*").alias("n_shared"))
     return counted.where(F.col("n_shared") >= _needed(F.col("size"), threshold))
@@ -91,7 +100,7 @@ def _shingles(rows: DataFrame, width: int) -> DataFrame:
 
 
 def _index(item_shingles: DataFrame, threshold: float, common_items: int) -> DataFrame:
-    """The indexed hashes of each item's sketch, with its ``partition``, and the ``hits`` and shingles ``needed``."""
+    """The indexed hashes of each item's sketch, its ``width`` and ``partition``, and the ``hits`` and ``needed``."""
     by_item = Window.partitionBy("item")
     size = F.col("size")
     sized = item_shingles.withColumns({"partition": F.length(F.bin(size)), "needed": _needed(size, threshold)})
@@ -103,22 +112,28 @@ def _index(item_shingles: DataFrame, threshold: float, common_items: int) -> Dat
     may_lack = size - F.col("needed")
     common = sketches.groupBy("hash").count().where(F.col("count") > common_items)
     rarest_first = F.row_number().over(by_item.orderBy(F.asc_nulls_first("count"), "rank"))
+    hits = F.count("*").over(by_item) - may_lack
     return (
         lookup(sketches, common, ["hash"], "left")
         .withColumn("rank", rarest_first)
         .where(F.isnull("count") | (F.col("rank") <= may_lack + 1))
-        .select("hash", "item", "partition", "needed", (F.count("*").over(by_item) - may_lack).alias("hits"), "rank")
+        .select("hash", "item", "width", "partition", "needed", hits.alias("hits"), "rank")
     )
 
 
-def _candidates(corpus: DataFrame, index: DataFrame, width: int) -> DataFrame:
-    entries = measure(index)
-    # There is one row for each power of two.
-    partitions = entries.rows.groupBy("partition").agg(F.min("needed"), F.max("hash")).collect()
-    searched = F.lit(False)
-    for _, needed, ceiling in sorted(partitions):
-        searched |= (F.col("length") >= needed) & (F.col("hash") <= ceiling)
-    sketched = _shingles(corpus, width).where(searched).select("key", "length", "hash")
+def _searches(index: DataFrame) -> dict[int, Column]:
+    """For each width of the items' shingles, which of a document's shingles of that width are looked up."""
+    # There is one row for each power of two, and one for each width of short items.
+    partitions = index.groupBy("width", "partition").agg(F.min("needed"), F.max("hash")).collect()
+    searches = {}
+    for width, _, needed, ceiling in sorted(partitions):
+        searches[width] = searches.get(width, F.lit(False)) | (F.col("length") >= needed) & (F.col("hash") <= ceiling)
+    return searches
+
+
+def _candidates(corpus: DataFrame, entries: Measured, searches: dict[int, Column]) -> DataFrame:
+    sketches = (_shingles(corpus, width).where(searched) for width, searched in searches.items())
+    sketched = reduce(DataFrame.union, sketches).select("key", "length", "hash")
     return (
         lookup(sketched, entries, ["hash"])
         .where(F.col("length") >= F.col("needed"))

@@ -67,11 +67,16 @@ WITH worded AS (
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION SELECT true, item_id, text FROM benchmark)
 ), placed AS (
     SELECT is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM worded
-), shingles AS (
-    SELECT DISTINCT is_item, id, string_agg(word, ' ') OVER ahead AS shingle
+), runs AS (
+    SELECT is_item, id, n_words, list(word) OVER ahead AS run
     FROM placed
     WINDOW ahead AS (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-    QUALIFY place <= greatest(n_words - 4, 1)
+), widths AS (
+    SELECT DISTINCT least(n_words, 5) AS width FROM placed WHERE is_item
+), shingles AS (
+    SELECT DISTINCT is_item, id, array_to_string(run[:width], ' ') AS shingle
+    FROM runs, widths
+    WHERE len(run) >= width AND (NOT is_item OR width = least(n_words, 5))
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n_shingles FROM shingles WHERE is_item
 )

@@ -40,7 +40,18 @@ def lookup(
         dimension = measure(dimension)
     if dimension.broadcastable:
         return facts.join(F.broadcast(dimension.rows), list(keys), how)
-    salted_facts, copies = salt(facts, dimension.rows, keys, spread_by)
+    return shuffled_lookup(facts, dimension.rows, keys, how, spread_by)
+
+
+def shuffled_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """``lookup`` for a dimension that is known to grow with the facts, and so is not worth measuring."""
+    salted_facts, copies = salt(facts, dimension, keys, spread_by)
     return salted_facts.join(copies.hint("merge"), [*keys, SHARD], how).drop(SHARD)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 WORKING_NAMES = [
     "_key", "_shard", "anchor", "block", "count", "fingerprint", "hash", "host", "ids", "key", "layout", "length",
     "list", "offset", "piece", "place", "quality", "rank", "root", "row", "score", "spans", "start", "version", "words",
+    "core", "cost", "digest", "dimension", "found", "leaf", "node", "partition", "position", "size", "tree",
 ]
 
 

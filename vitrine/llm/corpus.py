@@ -15,6 +15,7 @@ SCHEMAS = {
     "labels": record(doc_id=LONG, quality=INT, toxic=INT),
     "benchmark": record(item_id=LONG, text=STRING),
     "pages": record(page_id=LONG, url=STRING, html=STRING),
+    "conversations": record(conv_id=LONG, turn=LONG, role=STRING, text=STRING),
     "embeddings": TABLES["embeddings"],
 }
 

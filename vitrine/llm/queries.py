@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.adaptive_scan import nearest_neighbours
+from vitrine.llm.conversations import repair_conversations, repair_report, repaired_turns
 from vitrine.llm.corpus import read
 from vitrine.llm.decontamination import find_contamination
+from vitrine.llm.embedding_dedup import embedding_classes
 from vitrine.llm.license_scan import scan_licenses
+from vitrine.llm.manifest import build_manifest
 from vitrine.llm.packing import cut_pieces, pack
 from vitrine.llm.page_text import extract_main_text
 from vitrine.llm.quality import fit_quality_model, score_quality
@@ -32,6 +35,10 @@ __all__ = [
     "repeated_passages",
     "benchmark_contamination",
     "quality_scores",
+    "manifest_proofs",
+    "embedding_components",
+    "conversation_faults",
+    "repaired_conversations",
 ]
 
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -173,3 +180,23 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     scored = score_quality(docs, fit_quality_model(docs, training_labels(spark, folder)))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle root of the documents, with each one's leaf and its proof of belonging."""
+    return build_manifest(read(spark, folder, "documents")).proofs()
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of near duplicates, at a cosine of 0.95, and the smallest id that they lead to."""
+    return embedding_classes(read(spark, folder, "embeddings"))
+
+
+def conversation_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """What is wrong with each conversation, and the cheapest edits that mend it."""
+    return repair_report(repair_conversations(read(spark, folder, "conversations")))
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The turns of all conversations after their cheapest repair."""
+    return repaired_turns(repair_conversations(read(spark, folder, "conversations")))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.arrays import bounds_of
@@ -45,11 +45,15 @@ class Cell(NamedTuple):
     blocks: np.ndarray
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` of the rows with an id and a vector that is finite, complete and not zero."""
+def is_usable() -> Column:
+    """Whether a row has an id, and a vector that is finite, complete and not zero."""
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
+    return F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
+
+
+def usable(vectors: DataFrame) -> DataFrame:
+    """``vec_id`` and ``embedding`` of the rows that ``is_usable`` accepts."""
+    return vectors.select(F.col("vec_id").cast("long"), "embedding").where(is_usable())
 
 
 def of_length(vectors: DataFrame, dimension: int) -> DataFrame:
@@ -119,9 +123,9 @@ def to_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
 
 
-def directions(vectors: np.ndarray) -> np.ndarray:
+def directions(vectors: np.ndarray, precision: type = np.float32) -> np.ndarray:
     scaled = _scaled(vectors)
-    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(precision)
 
 
 def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:

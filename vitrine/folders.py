@@ -1,5 +1,6 @@
 """The few file system calls that Spark's readers and writers do not offer. They work on any Hadoop URI."""
 
+import uuid
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -29,6 +30,34 @@ def touch(spark: SparkSession, location: str) -> None:
     files.createNewFile(path)
 
 
+def put(spark: SparkSession, location: str, content: bytes) -> bool:
+    """Create a small file, which appears whole or not at all. Tells whether it did, and not another writer."""
+    draft = f"{location.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    (path, files), (draft_path, _) = _open(spark, location), _open(spark, draft)
+    stream = files.create(draft_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if not files.exists(path) and files.rename(draft_path, path):
+        return True
+    remove_own(spark, draft)
+    if not files.exists(path):
+        raise OSError(f"could not create {location}")
+    return False
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    path, files = _open(spark, location)
+    files.mkdirs(path)
+
+
+def modified_at(spark: SparkSession, location: str) -> float:
+    """When a file or folder last changed, in seconds since the epoch."""
+    path, files = _open(spark, location)
+    return files.getFileStatus(path).getModificationTime() / 1000
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     path, files = _open(spark, location)
     return files.exists(path)

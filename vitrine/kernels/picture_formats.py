@@ -5,7 +5,9 @@ import struct
 
 from vitrine.kernels.png import SIGNATURE, is_whole
 
-FORMATS = ("jpeg", "gif", "bmp", "png")
+# The bytes that each format begins with.
+BEGINNINGS = {"jpeg": b"\xff\xd8\xff", "gif": b"GIF8", "bmp": b"BM", "png": SIGNATURE}
+FORMATS = tuple(BEGINNINGS)
 
 # Within coded JPEG data, 0xFF is followed by zero or by the number of a restart.
 JPEG_MARKER = re.compile(rb"\xff[^\x00\x01\xd0-\xd8\xff]")
@@ -14,16 +16,16 @@ JPEG_END, GIF_PICTURE, GIF_EXTENSION, GIF_END = b"\xff\xd9", 0x2C, 0x21, 0x3B
 
 def picture_format(content: bytes | None) -> str | None:
     """One of ``FORMATS`` if the file begins as such a picture and runs to its proper end, else None."""
-    kinds = {
-        "jpeg": (b"\xff\xd8\xff", _is_whole_jpeg),
-        "gif": ((b"GIF87a", b"GIF89a"), _is_whole_gif),
-        "bmp": (b"BM", lambda data: struct.unpack_from("<I", data, 2)[0] <= len(data)),
-        "png": (SIGNATURE, is_whole),
+    checks = {
+        "jpeg": _is_whole_jpeg,
+        "gif": _is_whole_gif,
+        "bmp": lambda data: struct.unpack_from("<I", data, 2)[0] <= len(data),
+        "png": is_whole,
     }
-    for name, (beginning, is_complete) in kinds.items():
+    for name, beginning in BEGINNINGS.items():
         if content and content.startswith(beginning):
             try:
-                return name if is_complete(content) else None
+                return name if checks[name](content) else None
             except (IndexError, struct.error):
                 return None
     return None

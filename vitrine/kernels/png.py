@@ -43,9 +43,9 @@ def inflate(content: bytes | None) -> tuple[Shape, bytes] | None:
 
 
 def is_whole(content: bytes) -> bool:
-    """Whether a PNG file of any kind has all its chunks, each with the right checksum."""
+    """Whether a PNG file of any kind has all its chunks, in order and each with the right checksum."""
     try:
-        return any([kind == b"IDAT" for kind, _ in _chunks(content)])
+        return _in_order(list(_chunks(content)), colour_type=content[25])
     except (ValueError, struct.error):
         return False
 

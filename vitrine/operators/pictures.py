@@ -1,9 +1,8 @@
-"""Checking and describing pictures in bulk. A broken file gives nulls and never fails a task."""
+"""Checking and describing pictures in bulk, where they lie. A broken file gives nulls and never fails a task."""
 
-import math
+import struct
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from vitrine.folders import in_task, qualified, remove_own
+from vitrine.functions.pixels import pixels
 from vitrine.kernels.batches import PACKED
 from vitrine.kernels.block_colours import block_colour_histogram
-from vitrine.kernels.picture_formats import FORMATS, picture_format
-from vitrine.kernels.png import inflate, to_rgb
-from vitrine.operators.joins import lookup
-from vitrine.operators.ranking import first_per_key
-from vitrine.operators.staging import measure, stage
+from vitrine.kernels.picture_formats import BEGINNINGS, FORMATS, picture_format
+from vitrine.kernels.png import Shape, inflate, to_rgb
 from vitrine.schemas import BINARY, INT, STRING, record
-from vitrine.session import new_folder
 from vitrine.sources.tables import Source, follow
 
 # Takes pictures of one size, as bytes indexed by picture, y, x and channel; returns a row of numbers for each.
@@ -29,132 +24,106 @@ Extractor = Callable[[np.ndarray], np.ndarray]
 
 # Decoded bytes that a task gathers before it runs the extractor.
 GATHERED_BYTES = 8 << 20
-# Spark lists a folder in one place before it reads it, so pictures are decoded in folders of at most about this many.
-FILES_PER_FOLDER = 200_000
 
 PHOTO = record(format=STRING, width=INT, height=INT, vector=BINARY)
 
 
 def with_shape(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by the struct ``shape`` (width, height, channels), null if it is no picture."""
-    return _map_content(files, StructField("shape", record(width=INT, height=INT, channels=INT)), _shapes)
+    """Replace ``content`` by the struct ``shape`` (width, height, channels), null unless it is a plain 8-bit PNG."""
 
+    def shapes(batch: pa.RecordBatch) -> list:
+        return [picture and picture[0] for picture in map(inflate, batch["content"].to_pylist())]
 
-def describe(files: DataFrame, extractor: Extractor = block_colour_histogram) -> DataFrame:
-    """Replace ``content`` by its packed descriptor ``vector``, null unless it is a plain 8-bit PNG."""
-    return _map_content(files, StructField("vector", BINARY), partial(_descriptors, extractor=extractor))
+    return _replace(files, "content", StructField("shape", record(width=INT, height=INT, channels=INT)), shapes)
 
 
-def describe_stored(images: DataFrame, source: Source, extractor: Extractor = block_colour_histogram) -> DataFrame:
+def describe(
+    files: DataFrame, extractor: Extractor = block_colour_histogram, formats: Sequence[str] | None = None
+) -> DataFrame:
+    """Replace ``content`` by its packed descriptor ``vector``. Without ``formats``, only plain 8-bit PNGs have one."""
+    if formats:
+        return describe_photos(files, extractor, formats).select(*files.drop("content").columns, "vector")
+
+    def vectors(batch: pa.RecordBatch) -> list:
+        found = dict(_extracted(map(inflate, batch["content"].to_pylist()), to_rgb, extractor))
+        return [found.get(row) for row in range(len(batch))]
+
+    return _replace(files, "content", StructField("vector", BINARY), vectors)
+
+
+def describe_stored(
+    images: DataFrame,
+    source: Source,
+    extractor: Extractor = block_colour_histogram,
+    formats: Sequence[str] | None = None,
+) -> DataFrame:
     """Add the ``vector`` of the file at each row's ``image_path``, or the ``reason`` why there is none.
 
     A file is decoded once, however many rows name it.
     """
 
     def prepare(files: DataFrame) -> DataFrame:
-        return describe(files.select("image_path", F.lit(True).alias("is_stored"), "content"), extractor)
+        return describe(files.select("image_path", F.lit(True).alias("is_stored"), "content"), extractor, formats)
 
     reason = F.when(F.isnull("is_stored"), "no_file").when(F.isnull("vector"), "undecodable")
     return follow(images, "image_path", source, "image_files", prepare).withColumn("reason", reason).drop("is_stored")
 
 
 def describe_photos(
-    files: DataFrame, extractor: Extractor = block_colour_histogram, formats: Sequence[str] = FORMATS
+    files: DataFrame, extractor: Extractor | None = block_colour_histogram, formats: Sequence[str] = FORMATS
 ) -> DataFrame:
-    """The staged rows with the ``PHOTO`` columns, which are null unless the content is whole and of a given format.
+    """Add the ``PHOTO`` columns, which are null unless the content is a whole picture of one of the formats.
 
-    Plain PNGs are decoded where they lie. All other pictures go through Spark's image source, which reads only
-    files, so each different one is put into the shared folder for the time being.
+    The first frame counts. Grey fills all three channels, alpha is ignored, and samples of any depth are brought to
+    eight bits. Without an extractor the pictures are only checked. Nothing is shuffled or written on the way.
     """
 
-    def examine(contents: list[bytes]) -> list[dict | None]:
-        photos = [{"format": kind} if (kind := picture_format(content)) in formats else None for content in contents]
-        for rows, pixels in _stacks([content if photo else None for content, photo in zip(contents, photos)]):
-            for row, vector in zip(rows, np.asarray(extractor(pixels), PACKED), strict=True):
-                photos[row] |= {"height": pixels.shape[1], "width": pixels.shape[2], "vector": vector.tobytes()}
+    def examine(batch: pa.RecordBatch) -> list[dict | None]:
+        photos, pictures = [None] * len(batch), [None] * len(batch)
+        for row in np.flatnonzero(batch["_pixels"].is_valid()):
+            if kind := picture_format(batch["content"][row].as_py()):
+                decoded = batch["_pixels"][row].as_buffer()
+                width, height = struct.unpack_from(">II", decoded)
+                photos[row] = {"format": kind, "width": width, "height": height}
+                pictures[row] = Shape(width, height, 3), decoded[8:]
+        for row, vector in _extracted(pictures, _stacked, extractor) if extractor else ():
+            photos[row]["vector"] = vector
         return photos
 
-    is_pending = F.col("photo").isNotNull() & F.isnull("photo.vector")
-    examined = _map_content(files, StructField("photo", PHOTO), examine, keep_content=True)
-    digest = F.when(is_pending, F.sha2("content", 256))
-    staged = measure(examined.withColumn("digest", digest), pending=F.count("digest"))
-    rows = staged.rows
-    if staged.figures["pending"]:
-        decoded = _decode_as_files(rows.dropna(subset="digest"), staged.figures["pending"], extractor)
-        completed = F.when(F.col("decoded").isNotNull(), F.col("decoded").withField("format", F.col("photo.format")))
-        rows = lookup(rows, decoded, ["digest"], "left", spread_by=files.drop("content").columns)
-        rows = rows.withColumn("photo", F.when(is_pending, completed).otherwise(F.col("photo")))
-    return rows.select(*files.columns, "photo.*")
-
-
-def _decode_as_files(pending: DataFrame, count: int, extractor: Extractor) -> DataFrame:
-    """The ``digest`` and the ``decoded`` photo of each content that Spark's image source can read."""
-    spark = pending.sparkSession
-    folder, shelves = qualified(spark, new_folder(spark)), math.ceil(count / FILES_PER_FOLDER)
-
-    def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = in_task(folder)
-        for batch in batches:
-            for shelf in set(batch["shelf"].to_pylist()):
-                files.create_dir(f"{path}/{shelf}")
-            for shelf, digest, content in zip(*batch.to_pydict().values()):
-                with files.open_output_stream(f"{path}/{shelf}/{digest}") as file:
-                    file.write(content)
-            yield batch.select(["shelf"])
-
-    def convert(images: list[dict]) -> list[dict]:
-        return [image | {"vector": np.asarray(extractor(_from_bgr(image)), PACKED).tobytes()} for image in images]
-
-    shelved = pending.select(F.pmod(F.xxhash64("digest"), F.lit(shelves)).alias("shelf"), "digest", "content")
-    written, decoded = first_per_key(shelved, ["digest"], ["shelf"]).mapInArrow(put, "shelf long"), []
-    try:
-        for (shelf,) in written.distinct().collect():
-            images = spark.read.format("image").option("dropInvalid", True).load(f"{folder}/{shelf}")
-            named = images.select(F.col("_metadata.file_name").alias("digest"), F.col("image").alias("content"))
-            decoded.append(stage(_map_content(named, StructField("decoded", PHOTO), convert)))
-        return reduce(DataFrame.union, decoded)
-    finally:
-        remove_own(spark, folder)
-
-
-def _from_bgr(image: dict) -> np.ndarray:
-    pixels = np.frombuffer(image["data"], np.uint8).reshape(1, image["height"], image["width"], -1)
-    return pixels.repeat(3, axis=3) if image["nChannels"] == 1 else pixels[..., 2::-1]
-
-
-def _map_content(
-    files: DataFrame, result: StructField, convert: Callable[[list], list], keep_content: bool = False
-) -> DataFrame:
-    kept = (files if keep_content else files.drop("content")).schema
+    is_wanted = F.substring("content", 1, 2).isin([BEGINNINGS[name][:2] for name in formats])
+    decoded = files.withColumn("_pixels", pixels(files.sparkSession, F.when(is_wanted, F.col("content"))))
+    return _replace(decoded, "_pixels", StructField("photo", PHOTO), examine).select(*files.columns, "photo.*")
+
+
+def _replace(rows: DataFrame, column: str, result: StructField, compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
+    kept = rows.drop(column).schema
     names, field = kept.names, pa.field(result.name, to_arrow_type(result.dataType))
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.select(names).append_column(field, pa.array(convert(batch["content"].to_pylist()), field.type))
-
-    return files.mapInArrow(convert_batches, StructType([*kept, result]))
+            yield batch.select(names).append_column(field, pa.array(compute(batch), field.type))
 
+    return rows.mapInArrow(convert_batches, StructType([*kept, result]))
 
-def _shapes(contents: list[bytes]) -> list:
-    return [picture and picture[0] for picture in map(inflate, contents)]
 
+def _extracted(pictures: Iterable[tuple | None], stack: Callable, extractor: Extractor) -> Iterator[tuple[int, bytes]]:
+    """The row number and packed vector of each picture. The extractor gets those of one shape together."""
+    for shape, by_row in _by_shape(pictures):
+        vectors = np.asarray(extractor(stack(shape, list(by_row.values()))), PACKED)
+        yield from zip(by_row, map(np.ndarray.tobytes, vectors), strict=True)
 
-def _descriptors(contents: list[bytes], extractor: Extractor) -> list:
-    vectors = [None] * len(contents)
-    for rows, pixels in _stacks(contents):
-        for row, vector in zip(rows, np.asarray(extractor(pixels), PACKED), strict=True):
-            vectors[row] = vector.tobytes()
-    return vectors
 
-
-def _stacks(contents: list[bytes]) -> Iterator[tuple[list[int], np.ndarray]]:
-    """The row numbers and pixels of the readable files, in stacks of one shape."""
+def _by_shape(pictures: Iterable[tuple | None]) -> Iterator[tuple[Shape, dict]]:
     by_shape, gathered = defaultdict(dict), 0
-    for row, picture in enumerate(map(inflate, contents)):
+    for row, picture in enumerate(pictures):
         if picture:
             shape, by_shape[picture[0]][row] = picture
             gathered += 3 * shape.width * shape.height
-        if gathered > GATHERED_BYTES or row == len(contents) - 1:
-            for shape, pictures in by_shape.items():
-                yield list(pictures), to_rgb(shape, list(pictures.values()))
+        if gathered > GATHERED_BYTES:
+            yield from by_shape.items()
             by_shape, gathered = defaultdict(dict), 0
+    yield from by_shape.items()
+
+
+def _stacked(shape: Shape, pictures: Sequence[pa.Buffer]) -> np.ndarray:
+    return np.frombuffer(b"".join(pictures), np.uint8).reshape(-1, shape.height, shape.width, shape.channels)

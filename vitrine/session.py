@@ -53,7 +53,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def retention_seconds(spark: SparkSession) -> float:
-    """How long a compacted commit stays for the jobs that may still be reading it."""
+    """How long a superseded commit stays for the jobs that may still be reading it."""
     return float(spark.conf.get(RETENTION_SECONDS, str(6 * 3600)))
 
 
@@ -61,6 +61,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partition_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that one task should read."""
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return sizes.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """Partitions for compute-heavy work on ``rows`` rows: all cores, and more once tasks grow large."""
     cores = spark.sparkContext.defaultParallelism

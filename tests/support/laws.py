@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import re
 import uuid
 from collections import Counter
 from itertools import pairwise
@@ -66,19 +67,66 @@ def assert_clustering(rows, groups: dict, key="keyword", size="image_count", rep
 def downloaded_images(tables: Tables, keyword: str) -> dict:
     """The content of each image that the intake makes for a keyword, by id."""
     prefix = f"{len(keyword.encode())}:{keyword}:"
-    urls = tables.photos(keyword) & tables.downloads.keys()
+    urls = [url for url in tables.photos(keyword) & tables.downloads.keys() if re.match("(?i)https?://[^/?#]", url)]
     return {str(uuid.UUID(hashlib.sha256(f"{prefix}{u}".encode()).hexdigest()[:32])): tables.downloads[u] for u in urls}
 
 
+def whole_formats(content: bytes) -> list[str]:
+    """The formats whose first and last bytes a file has."""
+    marks = {"jpeg": (b"\xff\xd8", b"\xff\xd9"), "gif": (b"GIF", b"\0;"), "png": (b"\x89PNG", b"IEND\xaeB`\x82")}
+    marks["bmp"] = b"BM" + len(content).to_bytes(4, "little"), b""
+    return [name for name, (first, last) in marks.items() if content.startswith(first) and content.endswith(last)]
+
+
+def folder_keyword(path: str) -> str | None:
+    root, folder, keyword, *below = [*path.split("/"), ""]
+    return keyword if (root, folder) == ("", "images") and keyword and len(below) > 1 else None
+
+
+def repair_gallery_tiles(rows, tables: Tables):
+    pictures = {path: content for path, _, content in tables.rows("image_files") if whole_formats(content)}
+    paths = {image_id: path for image_id, _, path, *_ in tables.rows("images") if path in pictures}
+    latest = {write[:2]: write for write in sorted(tables.rows("speed_writes"), key=lambda write: write[2])}
+    assert sorted((row["keyword"], row["cluster_index"]) for row in rows) == sorted(latest)
+    for row in rows:
+        *_, centroid, _, member = latest[row["keyword"], row["cluster_index"]]
+        centre, own = read_descriptor(centroid), tables.images.get(row["keyword"], {})
+        showable, found = {i: vector for i, vector in own.items() if i in paths}, list(row.values())[2:]
+        if not showable:
+            assert found == ["unmendable", None, None, None, None]
+            continue
+        action, shown = ("kept", member) if member in showable else ("replaced", nearest(centre, showable))
+        digest = hashlib.sha256(pictures[paths[shown]]).hexdigest()
+        assert found == [action, shown, close(math.dist(centre, own[shown])), paths[shown], digest]
+
+
+def stream_photo_representatives(rows, tables: Tables):
+    photos = {path: (time, content) for path, time, content in tables.rows("photo_files") if whole_formats(content)}
+    assert sorted(row["file_path"] for row in rows) == sorted(filter(folder_keyword, photos))
+    rivals = {(keyword, name): [] for keyword, name, *_ in tables.current_batches}
+    for row in rows:
+        (time, content), centres = photos[row["file_path"]], tables.centres.get(row["keyword"])
+        assert row["keyword"] == folder_keyword(row["file_path"])
+        assert row["cluster_id"] == (centres and nearest(row["features"], centres))
+        if whole_formats(content) == ["png"] and content[24] == 8 and content[25] in (0, 2, 6) and not content[28]:
+            assert tuple(row["features"]) == colour_descriptor(content)
+        if centres:
+            distance = squared(row["features"], centres[row["cluster_id"]])
+            rivals[row["keyword"], row["cluster_id"]].append((distance, time, row["file_path"].encode()))
+        assert row["distance"] == (centres and close(math.sqrt(distance)))
+    members = set()
+    for keyword, name, *_, first in tables.current_batches:
+        held = squared(tables.vectors[first], tables.centres[keyword][name]) if tables.vectors.get(first) else math.inf
+        members |= {path.decode() for distance, _, path in sorted(rivals[keyword, name])[:1] if distance < held}
+    assert {row["file_path"] for row in rows if row["is_member"]} == members
+
+
 def import_photo_folder(rows, tables: Tables):
     contents = {path: content for path, _, content in tables.rows("photo_files")}
-    marks = {"jpeg": (b"\xff\xd8", b"\xff\xd9"), "gif": (b"GIF", b"\0;"), "png": (b"\x89PNG", b"IEND\xaeB`\x82")}
     assert sorted(row["file_path"] for row in rows) == sorted(contents)
     for row in rows:
-        content, (root, folder, keyword, *below) = contents[row["file_path"]], [*row["file_path"].split("/"), ""]
-        assert row["keyword"] == (keyword if (root, folder) == ("", "images") and keyword and len(below) > 1 else None)
-        marks["bmp"] = b"BM" + len(content).to_bytes(4, "little"), b""
-        whole = [name for name, (first, last) in marks.items() if content.startswith(first) and content.endswith(last)]
+        whole = whole_formats(content := contents[row["file_path"]])
+        assert row["keyword"] == folder_keyword(row["file_path"])
         assert [row["format"]] == (whole or [None])
         assert {row[name] is None for name in ("width", "height", "features")} == {not whole}
         if whole == ["png"] and content[24] == 8 and content[25] in (0, 2, 6) and not content[28]:

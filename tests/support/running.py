@@ -60,3 +60,15 @@ def file_by_file(job: Callable) -> dict:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the scans under a frame deliver, after all the files and pages that they can skip."""
+    settings = rows.sparkSession.conf
+    settings.set("spark.sql.adaptive.enabled", False)
+    try:
+        (rows := rows.select("*")).collect()
+    finally:
+        settings.unset("spark.sql.adaptive.enabled")
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))

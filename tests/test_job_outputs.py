@@ -1,5 +1,7 @@
 """The tables and files that the batch and serving jobs write besides their result."""
 
+import bz2
+import gzip
 import logging
 from pathlib import Path
 
@@ -175,6 +177,17 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path,
     assert tuples_of(read_point_folder(spark, str(tmp_path / "z"))) == [("z", 1, "3 4")]
 
 
+def test_point_files_of_any_name_length_of_line_and_compression_are_read(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 7})
+    lines = ["123456", "", "1 2", "9" * 9000, "", "last"]
+    text = "\n".join(lines).encode()
+    files = {"a:b": text, "c.bz2": bz2.compress(text), "d.gz": gzip.compress(text), "gz": text}
+    for name, content in (files | {"empty": b""}).items():
+        (tmp_path / name).write_bytes(content)
+    expected = [(name, number, line) for name in files for number, line in enumerate(lines, 1)]
+    assert tuples_of(read_point_folder(spark, str(tmp_path))) == expected
+
+
 def test_a_utf16_file_is_parsed_and_its_bad_lines_are_counted(spark, tmp_path, caplog):
     (tmp_path / "points").write_text("1 2.5;tag\nx y\n3", encoding="utf-16-be")
     with caplog.at_level(logging.INFO, "vitrine"):

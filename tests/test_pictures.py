@@ -1,7 +1,9 @@
 """All pictures here, and the damage done to them, are made up for the tests."""
 
+import os
 import struct
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -9,14 +11,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from tests.support.building import add_rows, at, bmp, chunk, gif, palette_png, plain_png, png, tuples_of
+from tests.support.building import add_rows, at, bmp, cell, chunk, frame, gif, palette_png, plain_png, png, tuples_of
+from tests.support.running import plan_of
 from vitrine.kernels.block_colours import block_colour_histogram
 from vitrine.kernels.edge_colours import edge_colour_histogram
 from vitrine.kernels.picture_formats import picture_format
 from vitrine.kernels.png import SIGNATURE, inflate, to_rgb
+from vitrine.operators.pictures import describe_photos
 from vitrine.plans.batch import rebuild_from_image_files
-from vitrine.plans.features import describe_picture_folder, extract_colour_descriptors, scan_picture_folder
+from vitrine.plans.features import (
+    backfill_missing_features,
+    describe_picture_folder,
+    extract_colour_descriptors,
+    scan_picture_folder,
+)
 from vitrine.sinks.store import Store
+from vitrine.streaming.descriptors import stream_describe_downloads
 
 PIXELS = [[(1, 2, 3), (4, 5, 6)], [(7, 8, 9), (250, 251, 252)]]
 shapes = st.tuples(st.integers(1, 3), st.integers(1, 7), st.integers(1, 7), st.sampled_from([1, 3, 4]))
@@ -31,6 +41,12 @@ def data(rows: bytes) -> bytes:
     return chunk(b"IDAT", zlib.compress(rows))
 
 
+def as_jpeg(spark, content: bytes) -> bytes:
+    written, codecs = spark._jvm.java.io.ByteArrayOutputStream(), spark._jvm.javax.imageio.ImageIO
+    codecs.write(codecs.read(spark._jvm.java.io.ByteArrayInputStream(content)), "jpeg", written)
+    return written.toByteArray()
+
+
 def filled_bins(picture) -> set[tuple[int, int]]:
     """The (texture, colour) pairs that the edge and colour descriptor finds."""
     return {divmod(int(bin), 24) for bin in np.flatnonzero(edge_colour_histogram(np.array([picture], np.uint8)))}
@@ -141,15 +157,68 @@ def test_a_custom_extractor_is_used_and_broken_files_are_set_aside(spark, tmp_pa
 def test_every_file_of_a_folder_is_scanned(spark, tmp_path):
     files = {"cat/a%20b +c.txt": png(PIXELS), "broken.png": png(PIXELS)[:-20], "empty.png": b""}
     files |= {"_Ab3 %41.png": png(PIXELS), ".hidden/deep/é.png": png(PIXELS), "cat/.a": b""}
+    files |= {"a:b/c.jpg:large": png(PIXELS), "[x]{y}*?#\\\n.gz": png(PIXELS), "k=v/a._COPYING_": b"", ".b.crc": b""}
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
-    scanned = tuples_of(scan_picture_folder(spark, str(tmp_path)), "file_path", "size_bytes", "decodable")
-    assert scanned == sorted((f"/images/{name}", len(data), data == png(PIXELS)) for name, data in files.items())
-
-
-def test_a_folder_of_other_formats_can_be_described(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("vitrine.operators.pictures.FILES_PER_FOLDER", 2)
+    (tmp_path / os.fsdecode(b"caf\xe9")).write_bytes(files.setdefault("caf\\xe9", png(PIXELS)))
+    scanned = scan_picture_folder(spark, str(tmp_path))
+    expected = sorted((f"/images/{name}", len(data), data == png(PIXELS)) for name, data in files.items())
+    assert tuples_of(scanned, "file_path", "size_bytes", "decodable") == expected
+    assert scanned.inputFiles() == []
+
+
+def any_png(samples: np.ndarray, colour_type: int, depth: int, interlaced: bool, extra: bytes) -> bytes:
+    passes = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
+    rows = [row for x, y, dx, dy in (passes if interlaced else [(0, 0, 1, 1)]) for row in samples[y::dy, x::dx]]
+    bits = (row.reshape(-1, 1) >> np.arange(depth)[::-1] & 1 for row in rows if row.size)
+    header = struct.pack(">IIBBBBB", samples.shape[1], len(samples), depth, colour_type, 0, 0, interlaced)
+    body = data(b"".join(b"\0" + np.packbits(row).tobytes() for row in bits))
+    return SIGNATURE + chunk(b"IHDR", header) + extra + body + chunk(b"IEND", b"")
+
+
+def decoded(spark, contents: dict) -> dict:
+    """Each picture's red, green and blue values, or None."""
+    files = frame(spark, contents.items(), "name string, content binary")
+    described = describe_photos(files, lambda stack: stack.reshape(len(stack), -1))
+    assert "Exchange" not in plan_of(described)
+    vectors = tuples_of(described, "name", "vector")
+    return {name: vector and np.frombuffer(vector, ">f8").tolist() for name, vector in vectors}
+
+
+def test_every_kind_of_png_gives_its_samples_in_eight_bits(spark):
+    depths = {0: [1, 2, 4, 8, 16], 2: [8, 16], 3: [1, 2, 4, 8], 4: [8, 16], 6: [8, 16]}
+    random, contents, expected = np.random.default_rng(0), {}, {}
+    for colour_type, interlaced, see_through in product(depths, (False, True), (False, True)):
+        for depth in depths[colour_type]:
+            samples = random.integers(0, 2**depth, (11, 13, {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}[colour_type]))
+            extra, clear = chunk(b"gAMA", struct.pack(">I", 100_000)), samples[0, 0].astype(">u2").tobytes()
+            if colour_type == 3:
+                palette = random.integers(0, 256, (2**depth, 3), np.uint8)
+                extra, clear, rgb = extra + chunk(b"PLTE", palette.tobytes()), b"\0\x80", palette[samples[..., 0]]
+            else:
+                levels = samples >> 8 if depth == 16 else samples * 255 // (2**depth - 1)
+                rgb = levels[..., [0, 1, 2] if colour_type & 2 else [0, 0, 0]]
+            extra += chunk(b"tRNS", clear) * (see_through and colour_type < 4)
+            name = repr((colour_type, depth, interlaced, see_through))
+            contents[name] = any_png(samples, colour_type, depth, interlaced, extra)
+            expected[name] = rgb.ravel().tolist()
+    found = decoded(spark, contents)
+    assert [name for name in expected if found[name] != expected[name]] == []
+
+
+def test_damaged_photos_are_not_described(spark):
+    noise = png(np.random.default_rng(0).integers(0, 256, (48, 48, 3)))
+    whole = as_jpeg(spark, noise)
+    faults = ["unknown critical chunk", "no data", "no width", "too few rows", "unknown filter", "data in two runs"]
+    contents = {fault: FAULTY[fault] for fault in faults} | {"nothing": None}
+    contents["false size"] = grey_png(40_000, 40_000, data(b"\0"))
+    contents["cut off and closed again"] = whole[: len(whole) * 3 // 4] + whole[-2:]
+    found = decoded(spark, contents | {"whole": whole})
+    assert [name for name, pixels in found.items() if pixels] == ["whole"]
+
+
+def test_a_folder_of_other_formats_can_be_described(spark, tmp_path):
     files = {"a": bmp(1, 2, 3), "b": bmp(1, 2, 3), "c": gif(4, 5, 6), "d": palette_png(7, 8, 9)}
     files["e"] = plain_png(9, 8, 7, 255)
     for name, content in (files | {"page": b"<html>", "sham": b"BM" + bytes(60)}).items():
@@ -159,11 +228,21 @@ def test_a_folder_of_other_formats_can_be_described(spark, tmp_path, monkeypatch
     assert tuples_of(described) == [(f"/images/{name}", colour) for name, colour in zip(files, expected)]
 
 
+@pytest.mark.parametrize("job", [stream_describe_downloads, backfill_missing_features])
+def test_stored_photos_are_described_if_their_format_is_named(spark, tmp_path, job):
+    source = add_rows(
+        tmp_path,
+        image_files=[("/a", at(0), as_jpeg(spark, plain_png(200, 100, 30)))],
+        images=[("a", "cat", "/a", None, at(0))],
+        image_cells=[cell("a", "image_path", 0, "/a")],
+    )
+    assert job(spark, source).dropna().isEmpty()
+    assert tuples_of(job(spark, source, formats=["jpeg"]), "features[10]") == [(7,)]
+
+
 def test_a_jpeg_is_described_and_no_cut_off_picture_is(spark, tmp_path, out):
-    written = spark._jvm.java.io.ByteArrayOutputStream()
-    original = spark._jvm.javax.imageio.ImageIO.read(spark._jvm.java.io.ByteArrayInputStream(plain_png(200, 100, 30)))
-    spark._jvm.javax.imageio.ImageIO.write(original, "jpeg", written)
-    whole = {"jpeg": written.toByteArray(), "gif": gif(1, 2, 3), "bmp": bmp(1, 2, 3), "png": palette_png(1, 2, 3)}
+    whole = {"jpeg": as_jpeg(spark, plain_png(200, 100, 30)), "gif": gif(1, 2, 3), "bmp": bmp(1, 2, 3)}
+    whole["png"] = palette_png(1, 2, 3)
     for name, content in whole.items():
         assert picture_format(content) == name
         assert {picture_format(content[:end]) for end in range(len(content))} == {None}

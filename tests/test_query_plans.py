@@ -96,8 +96,8 @@ def test_pictures_are_filtered_by_key_before_any_shuffle(spark, used_store, monk
     for pushed_keys, sign in ((5000, "In(file_path"), (1, "LeftSemi")):
         monkeypatch.setattr(upserts, "PUSHED_KEYS", pushed_keys)
         found = find_rows(spark, used_store.as_source(), "image_files", wanted)
-        above, below = re.split(r"\bExchange", plan_of(found))
-        assert sign in below and "Join" not in above
+        above, _, below = re.split(r"\bExchange", plan_of(found))[:3]
+        assert sign in below and "Join" not in above and "content" not in below
         assert sorted(row.content for row in found.collect()) == [bytes([1, 2]), bytes([2, 2])]
 
 

@@ -21,6 +21,7 @@ RESTARTABLE = [name for name, job in JOBS.items() if ".streaming." in job.__modu
     "resume_point_file_clustering",
     "incremental_centre_updates",
     "import_photo_folder",
+    "reclaim_store_space",
 ]
 
 

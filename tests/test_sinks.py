@@ -79,11 +79,13 @@ def test_a_stream_table_stays_compact_and_ignores_replays(spark, out):
     assert tuples_of(table.read(), "key", "total") == [(0, 6), (1, 5)]
 
 
-def test_a_writer_deletes_only_its_own_superseded_commits_after_the_retention_time(spark, out, configure):
-    earlier, table = (Store(spark, out).stream_table("totals", record(key=LONG), ["key"]) for _ in range(2))
+def test_a_run_deletes_only_its_own_superseded_commits_after_the_retention_time(spark, out, configure, monkeypatch):
+    table = Store(spark, out).stream_table("totals", record(key=LONG), ["key"])
     table.compact_after = 2
-    for batch_id, writer in enumerate([earlier, table, table]):
-        writer.revise(frame(spark, [(batch_id,)], "key long"), batch_id)
+    for batch_id in range(3):
+        table.revise(frame(spark, [(batch_id,)], "key long"), batch_id)
+        if not batch_id:
+            monkeypatch.setattr("vitrine.sinks.commits._made_here", {})
     assert len(table.log.superseded()) == 2
     configure({RETENTION_SECONDS: 0})
     table.compact()

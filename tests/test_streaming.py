@@ -156,7 +156,7 @@ def test_events_that_cannot_be_used_are_set_aside_with_a_reason(spark, source, s
     events = [event("good", "cat", 1), event("early", "cat", -1), event("unnamed", None, 1), ("bad", "cat", [], at(1))]
     add_rows(source, feature_events=events, image_cells=[])
     history.stream_assign_events(spark, source, store.root)
-    assert tuples_of(store.log("event_assignments").read(), "id") == [("good",)]
+    assert tuples_of(store.stream_output("event_assignments").read(), "id") == [("good",)]
     assert tuples_of(store.rejected("event_assignments").read(), "id", "outcome", "reason") == [
         ("bad", "invalid", "wrong_dimension"),
         ("early", "no_snapshot", None),

@@ -1,5 +1,7 @@
 """Jobs that run into a folder that an earlier run, finished or stopped, has used, on input that has since changed."""
 
+import os
+
 import pytest
 
 from tests.support.building import (
@@ -120,7 +122,7 @@ def test_a_photo_import_adds_new_files_updates_changed_ones_and_doubles_none(spa
         for name, content in files.items():
             (folder / name).write_bytes(content)
         assert main(["import_photo_folder", "--data", source, "--photo-folder", str(folder), "--out", store.root]) == 0
-        placed = store.images.read().join(store.log("assignments").read_latest(), "id", "left")
+        placed = store.images.read().join(store.assignments.read(), "id", "left")
         return tuples_of(placed, "substr(image_path, 13)", "features IS NOT NULL", "cluster_id")
 
     first = {"cat/_a": BLACK, "cat/b": BLACK, "cat/c": BLACK, "cat/empty": b"", "loose": BLACK}
@@ -134,6 +136,16 @@ def test_a_photo_import_adds_new_files_updates_changed_ones_and_doubles_none(spa
     assert serving.first_value(store.files.read_matching(["/images/cat/b"]), "content") == WHITE
     assert store.log(f"results/{photo_import.import_photo_folder.__name__}").read_latest().count() == 6
 
+    # A file of the same size and time is not opened, so this made-up damage goes unnoticed.
+    before = (folder / "cat/_a").stat()
+    (folder / "cat/_a").write_bytes(bytes(before.st_size))
+    os.utime(folder / "cat/_a", ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert run({"cat/d": BLACK}) == [("_a", True, 1), ("b", True, 2), ("c", False, None), ("d", True, 1)]
+    assert [table.log.read_latest().count() for table in (store.assignments, store.files)] == [1, 1]
+
+    add_rows(source, batch_clusters=[cluster("cat", 4, 1, "x")])
+    assert run({}) == [("_a", True, 4), ("b", True, 4), ("c", False, None), ("d", True, 4)]
+
 
 def test_the_serving_history_answers_by_key_also_after_a_late_event(spark, tmp_path, store):
     source = add_rows(

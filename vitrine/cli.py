@@ -22,7 +22,7 @@ from vitrine.plans.serving import cluster_picture
 from vitrine.schemas import TABLES
 from vitrine.session import build_session
 from vitrine.sinks.store import Store
-from vitrine.sources.files import read_picture_folder, read_point_folder
+from vitrine.sources.files import PictureFolder, read_point_folder
 from vitrine.sources.tables import Source, with_tables
 from vitrine.streaming.runner import Pace
 
@@ -95,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_inputs(command)
 
     add_command("compact", _compact, _compact).add_argument("store")
+    add_command("expired", _list_expired, _list_expired).add_argument("store")
     return parser
 
 
@@ -125,13 +126,10 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     locations = dict(options.table)
-    folders = {
-        "point_lines": (read_point_folder, options.point_folder),
-        "centroid_lines": (read_point_folder, options.centroid_folder),
-        "image_files": (read_picture_folder, options.picture_folder),
-        "photo_files": (read_picture_folder, options.photo_folder),
-    }
-    locations |= {name: partial(read, spark, path) for name, (read, path) in folders.items() if path}
+    text_folders = {"point_lines": options.point_folder, "centroid_lines": options.centroid_folder}
+    picture_folders = {"image_files": options.picture_folder, "photo_files": options.photo_folder}
+    locations |= {name: partial(read_point_folder, spark, path) for name, path in text_folders.items() if path}
+    locations |= {name: PictureFolder(spark, path) for name, path in picture_folders.items() if path}
     if unknown := locations.keys() - TABLES.keys():
         raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
     source = Store(spark, options.store).as_source(options.data) if options.store else options.data
@@ -174,7 +172,13 @@ def _save_picture(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fold the upserts of an output folder's image, file and speed tables, so that they read faster."""
+    """Fold the upserts of an output folder's keyed tables, so that they read faster."""
     store = Store(spark, options.store)
-    for table in (store.images, store.files, store.speed):
+    for table in (store.images, store.files, store.speed, store.assignments):
         table.compact()
+
+
+def _list_expired(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the paths in an output folder that no reader needs any more, one on each line. Nothing is deleted."""
+    for path in Store(spark, options.store).expired():
+        print(path)

@@ -1,17 +1,23 @@
 """Reading the history of batches: the current one, the one in force at a time, and those not yet loaded."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.codec import decode_descriptor
 from vitrine.operators.joins import lookup
 from vitrine.operators.ranking import highest_per_key
-from vitrine.sources.tables import Source, follow
+from vitrine.sources.tables import Source, follow, locate, read_table
 
 BY_BATCH = ("keyword", "batch_version")
 DAY_MILLIS = 86_400_000
 
 
+def recent_batches(spark: SparkSession, source: Source) -> DataFrame:
+    """Rows of the clusters table among which is each keyword's newest batch. A store leaves its history unread."""
+    location = locate(source, "batch_clusters")
+    return read_table(spark, {"batch_clusters": getattr(location, "read_recent", location)}, "batch_clusters")
+
+
 def current_clusters(batches: DataFrame) -> DataFrame:
     """The rows of each keyword's highest batch version."""
     return highest_per_key(batches, ["keyword"], "batch_version")

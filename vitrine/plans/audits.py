@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.codec import decode_descriptor
 from vitrine.operators.joins import fetch
-from vitrine.operators.snapshots import current_clusters, with_cluster_index
+from vitrine.operators.snapshots import current_clusters, recent_batches, with_cluster_index
 from vitrine.sinks.image_table import data_cells
 from vitrine.sinks.speed_table import KEY, latest_speed_rows
 from vitrine.sources.tables import Source, read_table
@@ -33,7 +33,7 @@ def audit_image_store(spark: SparkSession, source: Source) -> DataFrame:
 
 def audit_representatives(spark: SparkSession, source: Source) -> DataFrame:
     """Tell whether each representative of the batch and speed layers leads to a sound image of its keyword."""
-    batch = with_cluster_index(current_clusters(read_table(spark, source, "batch_clusters")))
+    batch = with_cluster_index(current_clusters(recent_batches(spark, source)))
     speed = latest_speed_rows(read_table(spark, source, "speed_writes"))
     members = batch.selectExpr("'batch' AS layer", *KEY, "nearest_point AS member_id").union(
         speed.selectExpr("'speed'", *KEY, "cluster_nearest_member_id")

@@ -13,7 +13,7 @@ from vitrine.kernels.lloyd import DEFAULT_FACTOR, KMeans
 from vitrine.operators import kmeans
 from vitrine.operators.joins import restrict
 from vitrine.operators.nearest import assign
-from vitrine.operators.pictures import Extractor, describe, describe_photos
+from vitrine.operators.pictures import Extractor, describe
 from vitrine.operators.points import decode_images, image_points
 from vitrine.operators.snapshots import current_centres
 from vitrine.operators.staging import stage
@@ -105,8 +105,7 @@ def rebuild_from_image_files(
     store = Store(spark, out_dir)
     files = read_table(spark, source, "image_files").withColumn("keyword", path_keyword("file_path"))
     files = files.where(F.col("keyword").isNotNull()).withColumn("id", image_id("keyword", "file_path"))
-    described = describe_photos(files, extractor, formats) if formats else describe(files, extractor)
-    described = stage(described.drop("content"))
+    described = stage(describe(files, extractor, formats))
     store.set_aside("pictures", described.where(F.isnull("vector")).selectExpr("file_path", "'undecodable' AS reason"))
 
     pictures = described.where(F.col("vector").isNotNull())
@@ -130,7 +129,7 @@ def run_batch(
     version = store.clusters.next_version()
     if with_assignments:
         assigned = assign(points, clusters).withColumn("distance", F.sqrt("squared_distance"))
-        store.publish("assignments", assigned.drop("squared_distance").withColumn("batch_version", F.lit(version)))
+        store.assignments.assign_all(assigned.withColumn("batch_version", F.lit(version)))
     store.clusters.publish(clusters, version)
     logger.info("published batch %d in %s", version, store.clusters.log.path)
     return clusters.select(

@@ -1,5 +1,7 @@
 """Getting descriptors: from pictures, from and to their encoded form, and checks before clustering."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,21 +45,27 @@ def scan_picture_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def extract_colour_descriptors(
-    spark: SparkSession, source: Source, out_dir: str | None = None, extractor: Extractor = block_colour_histogram
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    extractor: Extractor = block_colour_histogram,
+    formats: Sequence[str] | None = None,
 ) -> DataFrame:
     """Describe every stored picture, by default with the block colour histogram.
 
-    Files that cannot be decoded are counted and set aside.
+    Files that cannot be decoded are counted and set aside. Only plain 8-bit PNGs count, unless ``formats`` are named.
     """
     store, files = Store(spark, out_dir), read_table(spark, source, "image_files")
-    described = store.publish("descriptors", describe(files.select("file_path", "content"), extractor))
+    described = store.publish("descriptors", describe(files.select("file_path", "content"), extractor, formats))
     store.set_aside("pictures", described.where(F.isnull("vector")).selectExpr("file_path", "'undecodable' AS reason"))
     return described.where(F.col("vector").isNotNull()).select("file_path", unpack("vector").alias("features"))
 
 
-def extract_edge_colour_descriptors(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def extract_edge_colour_descriptors(
+    spark: SparkSession, source: Source, out_dir: str | None = None, formats: Sequence[str] | None = None
+) -> DataFrame:
     """Describe every stored picture by the 144 bins of its colours and edge directions (CEDD)."""
-    return extract_colour_descriptors(spark, source, out_dir, edge_colour_histogram)
+    return extract_colour_descriptors(spark, source, out_dir, edge_colour_histogram, formats)
 
 
 def describe_picture_folder(spark: SparkSession, path: str, extractor: Extractor = block_colour_histogram) -> DataFrame:
@@ -67,16 +75,20 @@ def describe_picture_folder(spark: SparkSession, path: str, extractor: Extractor
 
 
 def backfill_missing_features(
-    spark: SparkSession, source: Source, out_dir: str | None = None, extractor: Extractor = block_colour_histogram
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    extractor: Extractor = block_colour_histogram,
+    formats: Sequence[str] | None = None,
 ) -> DataFrame:
     """Describe the files of images without a sound descriptor, and set only those images' features.
 
-    The store's image table first takes in the source's rows.
+    The store's image table first takes in the source's rows. Only plain 8-bit PNGs count, unless ``formats`` are named.
     """
     store, images = Store(spark, out_dir), read_table(spark, source, "images")
     checked = with_column_once(images, "is_sound", decode_descriptor("features").isNotNull())
     lacking = checked.where(~F.col("is_sound")).select("id", "image_path", "updated_at")
-    described = describe_stored(lacking, source, extractor)
+    described = describe_stored(lacking, source, extractor, formats)
 
     store.images.take_in(images)
     filled = described.where(F.isnull("reason")).select("id", "updated_at", encode("vector").alias("features"))

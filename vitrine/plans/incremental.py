@@ -10,7 +10,7 @@ from vitrine.functions.times import utc_day
 from vitrine.functions.vectors import divide, squared_distance
 from vitrine.operators.nearest import assign
 from vitrine.operators.points import event_points
-from vitrine.operators.snapshots import current_centres
+from vitrine.operators.snapshots import current_centres, recent_batches
 from vitrine.operators.staging import measure
 from vitrine.operators.vector_sums import sum_vectors
 from vitrine.schemas import BINARY, INT, LONG, STRING, record
@@ -32,7 +32,7 @@ def incremental_centre_updates(spark: SparkSession, source: Source, out_dir: str
     reuses the saved days, and redoes only those from the first day that has gained a late event.
     """
     store = Store(spark, out_dir)
-    start = measure(current_centres(read_table(spark, source, "batch_clusters")), digest=F.expr("bit_xor(xxhash64(*))"))
+    start = measure(current_centres(recent_batches(spark, source)), digest=F.expr("bit_xor(xxhash64(*))"))
     state = start.rows.selectExpr(*BY_CLUSTER, "0L AS event_count", "centre AS vector", "centre")
 
     events = event_points(read_table(spark, source, "feature_events")).withColumn("day", utc_day("emitted_at"))

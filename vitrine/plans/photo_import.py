@@ -7,20 +7,21 @@ from pyspark.sql.types import StructType
 from vitrine.functions.codec import encode, unpack
 from vitrine.functions.text import image_id, path_keyword
 from vitrine.kernels.block_colours import block_colour_histogram
-from vitrine.operators.joins import restrict
+from vitrine.operators.joins import lookup
 from vitrine.operators.nearest import assign
 from vitrine.operators.pictures import PHOTO, Extractor, describe_photos
-from vitrine.operators.snapshots import current_centres
-from vitrine.operators.staging import stage
+from vitrine.operators.snapshots import current_centres, recent_batches
+from vitrine.operators.staging import measure, stage
 from vitrine.schemas import LONG, STRING, record
 from vitrine.session import together
 from vitrine.sinks.store import Store
 from vitrine.sinks.upserts import StreamTable
-from vitrine.sources.tables import Source, read_table
+from vitrine.sources.files import PictureFolder
+from vitrine.sources.tables import Source, find_rows, locate, read_table
 
 __all__ = ["import_photo_folder"]
 
-IMPORTED = StructType([*record(file_path=STRING, checksum=LONG), *PHOTO])
+IMPORTED = StructType([*record(file_path=STRING, version=LONG), *PHOTO])
 
 
 def import_photo_folder(
@@ -29,48 +30,74 @@ def import_photo_folder(
     """Describe JPEG, GIF, BMP and PNG photos, store them as images, and place each in its keyword's clusters.
 
     Returns every file of ``photo_files``. Its format is told from its content, and its keyword from its folder.
-    Files that cannot be decoded or have no keyword are set aside. The others' clusters are merged into
+    Files that cannot be decoded or have no keyword are set aside. The others' clusters are upserted into
     ``assignments``. A later run decodes and stores only the files that are new or have changed, so give it the
-    same extractor.
+    same extractor, and assigns only those and the photos whose keyword has new centres. In a ``PictureFolder`` a
+    change shows in a file's size or time, so the other files are not even opened.
     """
-    store = Store(spark, out_dir)
+    store, location = Store(spark, out_dir), locate(source, "photo_files")
     ledger = store.stream_table("imported_photos", IMPORTED, ["file_path"])
-    files = read_table(spark, source, "photo_files").withColumn("checksum", F.xxhash64("content"))
-    changed = files
-    if not ledger.is_empty():
-        versions = files.select("file_path", "checksum").subtract(ledger.read().select("file_path", "checksum"))
-        changed = restrict(files, versions, ["file_path"])
-    _register(_as_images(describe_photos(changed, extractor)), store, ledger)
-
-    photos = _as_images(ledger.read().join(files.select("file_path"), "file_path", "left_semi"))
-    centres = current_centres(read_table(spark, source, "batch_clusters"))
-    versioned = centres.withColumn("cluster_id", F.struct("cluster_id", "batch_version"))
-    assigned = stage(
-        assign(photos.select("keyword", "id", "vector"), versioned).selectExpr(
-            "keyword", "id", "cluster_id.*", "cluster_index", "sqrt(squared_distance) AS distance"
-        )
+    if isinstance(location, PictureFolder):
+        version = F.xxhash64("modified_at", F.octet_length("content").cast(LONG))
+        listed = location.manifest.select("file_path", F.xxhash64("modified_at", "size").alias("version"))
+    else:
+        version = F.xxhash64("content")
+        listed = read_table(spark, source, "photo_files").select("file_path", version.alias("version"))
+
+    if ledger.is_empty():
+        _import(read_table(spark, source, "photo_files").withColumn("version", version), extractor, store, ledger)
+    elif (changed := measure(listed.subtract(ledger.read().select(listed.columns)))).count:
+        files = find_rows(spark, source, "photo_files", changed)
+        _import(files.withColumn("version", version), extractor, store, ledger)
+
+    photos = as_images(ledger.read().join(listed.select("file_path"), "file_path", "left_semi"))
+    together(
+        lambda: store.set_aside("photos", photos.select("file_path", "reason").dropna()),
+        lambda: _assign_outdated(photos, current_centres(recent_batches(spark, source)), store, ledger),
     )
-    assignments = store.log("assignments", assigned.schema)
-    assignments.write(assignments.read_latest().join(photos, "id", "left_anti").unionByName(assigned))
-    return photos.join(assigned.select("id", "cluster_id"), "id", "left").select(
+    return photos.join(store.assignments.read().select("id", "cluster_id"), "id", "left").select(
         "file_path", "keyword", "format", "width", "height", unpack("vector").alias("features"), "cluster_id"
     )
 
 
-def _as_images(photos: DataFrame) -> DataFrame:
-    return photos.withColumn("keyword", path_keyword("file_path")).withColumn("id", image_id("keyword", "file_path"))
+def as_images(photos: DataFrame) -> DataFrame:
+    """Add to described photos their ``keyword``, their ``id``, and the ``reason`` why they are no image, if any."""
+    reason = F.when(F.isnull("format"), "undecodable").when(F.isnull("keyword"), "no_keyword")
+    named = photos.withColumn("keyword", path_keyword("file_path"))
+    return named.withColumns({"id": image_id("keyword", "file_path"), "reason": reason})
 
 
-def _register(photos: DataFrame, store: Store, ledger: StreamTable) -> None:
-    """Upsert described photos into the store. They enter the ledger last, so a stopped run is simply done again."""
-    reason = F.when(F.isnull("vector"), "undecodable").when(F.isnull("keyword"), "no_keyword")
-    now, accepted = F.current_timestamp(), photos.where(reason.isNull())
-    images = accepted.withColumns({"image_path": F.col("file_path"), "features": encode("vector")})
-    together(
-        lambda: store.set_aside("photos", photos.select("file_path", reason.alias("reason")).dropna()),
-        lambda: store.files.upsert_merged(accepted.withColumn("modified_at", now)),
-        lambda: store.images.set_columns(images, now),
-    )
+def register(photos: DataFrame, files: DataFrame, store: Store) -> None:
+    """Upsert photos, one per id, as of their ``modified_at``. Their files come second, and so never seem unnamed."""
+    images = photos.withColumns({"image_path": F.col("file_path"), "features": encode("vector")})
+    store.images.set_columns(images, "modified_at")
+    store.files.upsert(files)
+
+
+def _import(files: DataFrame, extractor: Extractor, store: Store, ledger: StreamTable) -> None:
+    """The photos enter the ledger last, so a stopped run is simply done again."""
+    now = F.current_timestamp()
+    photos = stage(as_images(describe_photos(files, extractor)).withColumn("modified_at", now))
+    usable = photos.where(F.isnull("reason"))
+    register(usable, usable, store)
     if not ledger.is_empty():
         store.images.set_features(photos.where(F.isnull("vector")).withColumn("features", encode("vector")), now)
     ledger.revise(photos, ledger.log.next_number())
+
+
+def _assign_outdated(photos: DataFrame, centres: DataFrame, store: Store, ledger: StreamTable) -> None:
+    """Assign the photos whose file or centres are not the ``basis`` of their row. Only their vectors are read."""
+    centres = stage(centres)
+    batches = centres.groupBy("keyword").agg(F.expr("bit_xor(xxhash64(batch_version, cluster_id, centre)) AS batch"))
+    basis = F.when(F.isnull("reason") & F.col("batch").isNotNull(), F.xxhash64("version", "batch"))
+    due = lookup(photos.drop("vector"), batches, ["keyword"], "left", spread_by=["id"])
+    stored = store.assignments.read().selectExpr("id", "basis AS stored", "true AS is_stored")
+    compared = due.select("file_path", "id", basis.alias("basis")).join(stored, "id", "left")
+    outdated = measure(compared.where("if(basis IS NULL, is_stored, NOT basis <=> stored)"))
+    if outdated.count:
+        points = as_images(ledger.read_matching(outdated)).select("keyword", "id", "vector")
+        versioned = centres.withColumn("cluster_id", F.struct("cluster_id", "batch_version"))
+        assigned = assign(points, versioned).selectExpr(
+            "keyword", "id", "cluster_id.*", "cluster_index", "sqrt(squared_distance) AS distance"
+        )
+        store.assignments.assign_some(outdated.rows.join(assigned, "id", "left"))

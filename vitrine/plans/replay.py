@@ -58,8 +58,7 @@ def replay_serving_history(spark: SparkSession, source: Source, out_dir: str | N
         return store.publish("replayed_responses", responses).drop("content")
 
     def keep() -> None:
-        stored = store.files.read_matching(files).select("file_path", "modified_at")
-        store.files.upsert_merged(lookup(files, stored, ["file_path", "modified_at"], "left_anti", ["file_path"]))
+        store.files.take_in(files)
         for table, rows in ((_path_table(store), paths), (_member_table(store), members)):
             table.revise(rows, table.log.next_number())
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.joins import lookup
-from vitrine.operators.snapshots import BY_BATCH
+from vitrine.operators.snapshots import BY_BATCH, recent_batches
 from vitrine.sinks.speed_table import KEY, latest_speed_rows
 from vitrine.sinks.store import Store
 from vitrine.sources.tables import Source, find_rows, follow, read_table
@@ -16,7 +16,7 @@ PICTURE = ["member_id", "image_path", "size_bytes", "sha256"]
 
 def serve_keyword_index(spark: SparkSession, source: Source) -> DataFrame:
     """List the keywords that have clusters, with the version and size of their newest batch."""
-    batches = read_table(spark, source, "batch_clusters").groupBy(*BY_BATCH).count()
+    batches = recent_batches(spark, source).groupBy(*BY_BATCH).count()
     return batches.groupBy("keyword").agg(
         F.max("batch_version").alias("batch_version"),
         F.max_by("count", "batch_version").cast("int").alias("cluster_count"),

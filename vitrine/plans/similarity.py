@@ -9,7 +9,7 @@ from vitrine.operators.nearest import assign, to_every_centre
 from vitrine.operators.neighbours import Search, nearest_neighbours
 from vitrine.operators.points import as_one_group, described_images, event_points, image_points
 from vitrine.operators.ranking import top_per_key
-from vitrine.operators.snapshots import current_centres, current_clusters, with_representative
+from vitrine.operators.snapshots import current_centres, current_clusters, recent_batches, with_representative
 from vitrine.operators.staging import stage
 from vitrine.plans.steps import BY_CLUSTER, read_points_and_centres
 from vitrine.sources.tables import Source, read_table
@@ -41,7 +41,7 @@ def top_images_per_cluster(spark: SparkSession, source: Source, count: int = 5)
 def similar_images_to_representatives(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
     """More like this: the keyword's other images nearest to each current representative."""
     images = read_table(spark, source, "images")
-    clusters = current_clusters(read_table(spark, source, "batch_clusters")).drop("cluster_center")
+    clusters = current_clusters(recent_batches(spark, source)).drop("cluster_center")
     examples = (
         with_representative(clusters, source)
         .where("member IS NOT NULL AND member_keyword = keyword")
@@ -67,7 +67,7 @@ def approx_keyword_suggestions(spark: SparkSession, source: Source, search: Sear
     unnamed = described_images(read_table(spark, source, "images").where(F.isnull("keyword")))
     images = stage(unnamed.select("id", "vector", fingerprint("vector").alias("digest")))
     vectors = stage(images.selectExpr("digest AS id", "vector").dropDuplicates(["id"]))
-    centres = current_centres(read_table(spark, source, "batch_clusters")).selectExpr(
+    centres = current_centres(recent_batches(spark, source)).selectExpr(
         "concat(cluster_id, ':', keyword) AS id", "centre AS vector"
     )
     suggestions = nearest_neighbours(as_one_group(vectors), as_one_group(centres), "group", 1, search).selectExpr(

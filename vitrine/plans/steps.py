@@ -12,7 +12,7 @@ from vitrine.operators import kmeans
 from vitrine.operators.nearest import assign, to_every_centre
 from vitrine.operators.points import image_points
 from vitrine.operators.ranking import running_sum
-from vitrine.operators.snapshots import centres_of, current_centres, current_clusters
+from vitrine.operators.snapshots import centres_of, current_centres, current_clusters, recent_batches
 from vitrine.operators.staging import stage
 from vitrine.operators.vector_sums import sum_vectors
 from vitrine.sinks.store import Store
@@ -37,7 +37,7 @@ BY_CLUSTER = ["keyword", "cluster_id"]
 def read_points_and_centres(spark: SparkSession, source: Source, *carried: str) -> tuple[DataFrame, DataFrame]:
     """The stored images as points, and each keyword's current centres."""
     points = image_points(read_table(spark, source, "images"), *carried)
-    return points, current_centres(read_table(spark, source, "batch_clusters"))
+    return points, current_centres(recent_batches(spark, source))
 
 
 def assign_images(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
@@ -45,12 +45,14 @@ def assign_images(spark: SparkSession, source: Source, out_dir: str | None = Non
     assigned = assign(*read_points_and_centres(spark, source)).select(
         "id", "keyword", "cluster_id", "cluster_index", F.sqrt("squared_distance").alias("distance")
     )
-    return Store(spark, out_dir).publish("assignments", assigned)
+    table = Store(spark, out_dir).assignments
+    table.assign_all(assigned)
+    return table.read().select(assigned.columns)
 
 
 def nearest_image_per_centre(spark: SparkSession, source: Source) -> DataFrame:
     """Find fresh representatives: each current centre's nearest image overall and among its own members."""
-    clusters = current_clusters(read_table(spark, source, "batch_clusters"))
+    clusters = current_clusters(recent_batches(spark, source))
     candidate = F.struct("squared_distance", "id")
     nearest = (
         to_every_centre(image_points(read_table(spark, source, "images")), centres_of(clusters))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.codec import unpack, unpack_each
 from vitrine.operators.joins import lookup
-from vitrine.operators.snapshots import BY_BATCH, current_clusters, due_keywords, with_representative
+from vitrine.operators.snapshots import BY_BATCH, current_clusters, due_keywords, recent_batches, with_representative
 from vitrine.operators.staging import measure, stage
 from vitrine.session import together
 from vitrine.sinks.image_table import COLUMNS, data_cells, effects, stamp_cells
@@ -65,7 +65,7 @@ def upsert_speed_table(spark: SparkSession, source: Source, out_dir: str | None
 
 def build_cluster_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     """Pack each keyword's newest batch into one record: its centres, representatives and their vectors."""
-    clusters = current_clusters(read_table(spark, source, "batch_clusters"))
+    clusters = current_clusters(recent_batches(spark, source))
     entries = F.sort_array(F.collect_list(F.struct("cluster_id", "cluster_center", "nearest_point", "member")))
     return (
         with_representative(clusters, source)

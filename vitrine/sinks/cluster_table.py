@@ -1,53 +1,90 @@
-"""The clusters table: one commit for each published batch."""
+"""The clusters table: the history of batches, with the current ones kept apart."""
 
 import time
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from vitrine.folders import in_task, make_folder, matching, put, qualified, remove_own
+from vitrine.operators.joins import lookup
+from vitrine.operators.snapshots import current_clusters
 from vitrine.operators.staging import measure
 from vitrine.schemas import LONG, TABLES
-from vitrine.sinks.commits import CommitLog
+from vitrine.session import task_count
+from vitrine.sinks.commits import COMMIT_NAMES, Commit, CommitLog
 from vitrine.sources.tables import Wanted, matching_rows
 
 CLUSTER_ROWS = StructType([*TABLES["batch_clusters"], StructField("cardinality", LONG)])
+KEY = ["keyword", "cluster_id", "batch_version"]
+
+# The pointers that this run has written, by the name of their commit.
+_pointers_made_here: dict[str, str] = {}
 
 
 class ClusterTable:
-    """Batches are only added, so a keyword that a batch leaves out keeps its last one."""
+    """Batches are only added, so a keyword that a batch leaves out keeps its last one. It has three folders:
+
+    - ``log`` has a commit for each published version.
+    - ``current`` has each keyword's newest batch as of one such commit, whose number it bears. Readers add the
+      commits after it, so it may lag behind after a stop.
+    - ``pointers`` has a small file for each finished commit, which names its files. Streams follow these, and so
+      get a batch whole or not at all.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.log = CommitLog(spark, path, CLUSTER_ROWS)
+        self.current = CommitLog(spark, f"{path}_current", CLUSTER_ROWS)
+        self.pointers = f"{path}_published"
 
     def is_empty(self) -> bool:
-        return not self.log.commits()
+        return not self.log.latest()
 
     def read(self) -> DataFrame:
-        return self.log.read()
+        return self._rows(self.log.commits())
 
     def read_matching(self, wanted: Wanted) -> DataFrame:
         return matching_rows(self.read(), wanted, "keyword")
 
-    def added_files(self) -> str:
-        return f"{self.log.path}/*"
+    def read_recent(self) -> DataFrame:
+        """Rows among which is each keyword's newest batch. Their number does not grow with the history."""
+        if not (kept := self.current.latest()):
+            return self.read()
+        return self.log.read([kept]).union(self._rows(self.log.commits(after=kept.number)))
+
+    def stream(self, options: dict) -> DataFrame:
+        """The batches as they are published. A limit on files counts whole commits."""
+        self._announce()
+        parts = self.spark.readStream.options(**options, ignoreMissingFiles=True).text(self.pointers)
+        read = partial(_read_parts, folder=qualified(self.spark, self.log.path))
+        return parts.repartition(task_count(self.spark, 0), "value").mapInArrow(read, TABLES["batch_clusters"])
 
     def take_in(self, batches: DataFrame) -> None:
-        """Add the rows of another clusters table that this one lacks."""
+        """Add the rows of another clusters table that this one lacks, unless it has a newer batch of their keyword."""
         if not self.is_empty():
-            lacking = measure(batches.join(self.read(), ["keyword", "cluster_id", "batch_version"], "left_anti"))
+            stored = self.read_recent().select(KEY)
+            newest = stored.groupBy("keyword").agg(F.max("batch_version").alias("newest"))
+            timely = lookup(batches, newest, ["keyword"], "left").where("newest IS NULL OR batch_version >= newest")
+            lacking = measure(timely.join(stored, KEY, "left_anti"))
             if not lacking.count:
-                return
+                return self._catch_up()
             batches = lacking.rows
-        self.log.write(batches.to(CLUSTER_ROWS))
+        self._add(batches)
 
     def next_version(self) -> int:
         """The time in epoch milliseconds, or the first number above all stored versions if that is greater."""
-        highest = None if self.is_empty() else self.read().agg(F.max("batch_version")).first()[0]
+        highest = None if self.is_empty() else self.read_recent().agg(F.max("batch_version")).first()[0]
         return max(time.time_ns() // 1_000_000, (highest or 0) + 1)
 
     def publish(self, clusters: DataFrame, version: int | None = None) -> None:
-        """Add the rows of ``kmeans.cluster_rows`` as one batch. Readers see all of it or none."""
+        """Add the rows of ``kmeans.cluster_rows`` as one batch. Readers and streams see all of it or none."""
         batch = clusters.select(
             "keyword",
             "cluster_id",
@@ -56,4 +93,62 @@ class ClusterTable:
             F.col("nearest_id").alias("nearest_point"),
             "cardinality",
         )
-        self.log.write(batch)
+        self._add(batch)
+
+    def forget_history(self) -> None:
+        """Keep only each keyword's newest batch. A table that holds nothing else is left as it is."""
+        self._catch_up()
+        commits = self.log.commits()
+        newest = current_clusters(self.read_recent())
+        if len(commits) > 1 or commits and newest.count() < self.read().count():
+            self.log.replace(commits, _sorted(newest))
+            self._announce()
+
+    def stale_pointers(self) -> list[str]:
+        """The pointers to commits that are superseded or gone. No stream needs them."""
+        pointers, live = self._pointers(), {commit.name for commit in self.log.commits()}
+        return [pointer.path for pointer in pointers if pointer.name not in live]
+
+    def _add(self, batches: DataFrame) -> None:
+        self.log.save(_sorted(batches))
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        """Bring the pointers and the current batches up to the last commit. A table of one commit needs no copy."""
+        self._announce()
+        if (last := self.log.latest()) and last.number >= max(1, self.current.next_number()):
+            self.current.save(_sorted(current_clusters(self.read_recent())), last.number)
+        self.current.keep_latest()
+
+    def _announce(self) -> None:
+        make_folder(self.spark, self.pointers)
+        announced, commits = {pointer.name for pointer in self._pointers()}, self.log.commits()
+        for commit in commits:
+            if commit.name not in announced:
+                names = (path.rpartition("/")[2] for path in matching(self.spark, f"{commit.path}/*.parquet"))
+                pointer = f"{self.pointers}/{commit.name}"
+                if put(self.spark, pointer, "".join(f"{commit.name}/{name}\n" for name in names).encode()):
+                    _pointers_made_here[commit.name] = pointer
+        for name in announced - {commit.name for commit in commits}:
+            if pointer := _pointers_made_here.pop(name, None):
+                remove_own(self.spark, pointer)
+
+    def _pointers(self) -> list[Commit]:
+        return list(map(Commit.at, matching(self.spark, f"{self.pointers}/{COMMIT_NAMES}")))
+
+    def _rows(self, commits: Sequence[Commit]) -> DataFrame:
+        """A commit without history repeats rows of those before it, until they are marked as superseded."""
+        rows = self.log.read(commits)
+        return rows.dropDuplicates(KEY) if any(commit.level for commit in commits[1:]) else rows
+
+
+def _sorted(batches: DataFrame) -> DataFrameWriter:
+    return batches.to(CLUSTER_ROWS).sortWithinPartitions("batch_version", "keyword").write.format("parquet")
+
+
+def _read_parts(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """The rows of the named files. One that has expired is passed over, as a later commit stands for it."""
+    (files, path), schema = in_task(folder), to_arrow_schema(TABLES["batch_clusters"])
+    for name in (name for batch in batches for name in batch["value"].to_pylist()):
+        with suppress(FileNotFoundError), files.open_input_file(f"{path}/{name}") as file:
+            yield from (rows.cast(schema) for rows in pq.ParquetFile(file).iter_batches(4096, columns=schema.names))

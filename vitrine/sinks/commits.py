@@ -3,6 +3,9 @@
 Each write goes to a new sub-folder, a *commit*, which counts once Spark has put ``_SUCCESS`` into it.
 A stopped write is never read and a finished one is never changed or renamed, so this also holds on
 object stores.
+
+A commit that is no longer needed gets the marker ``_SUPERSEDED``, and *expires* once that marker is older than the
+retention time. A run deletes the expired commits that it wrote itself. Those of earlier runs it only lists.
 """
 
 import time
@@ -13,11 +16,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from vitrine.folders import matching, remove_own, touch
+from vitrine.folders import exists, matching, modified_at, remove_own, touch
 from vitrine.session import retention_seconds
 
 FINISHED = "_SUCCESS"
 SUPERSEDED = "_SUPERSEDED"
+COMMIT_NAMES = "[0-9]" * 8 + "*-*-*"
+
+# The commits that this run has written and not yet deleted: their unique names, with their paths.
+_made_here: dict[str, str] = {}
 
 
 class Commit(NamedTuple):
@@ -27,6 +34,15 @@ class Commit(NamedTuple):
     level: int
     path: str
 
+    @classmethod
+    def at(cls, path: str) -> "Commit":
+        number, level, _ = path.rpartition("/")[2].split("-")
+        return cls(int(number), int(level), path)
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 class CommitLog:
     """A folder of numbered commits, read either all together or as versions that replace one another."""
@@ -35,37 +51,46 @@ class CommitLog:
         self.spark = spark
         self.path = path
         self.schema = schema
-        # The folders that this object has written, by name, each with the time at which it was superseded.
-        self._own: dict[str, float | None] = {}
 
-    def commits(self) -> list[Commit]:
-        """The commits that hold the data, oldest first."""
-        superseded = set(self.superseded())
-        return [commit for commit in self._marked(FINISHED) if commit not in superseded]
+    def folders(self) -> list[Commit]:
+        """All commits, finished or not, oldest first. This is one listing, and looks into none of them."""
+        return sorted(map(Commit.at, matching(self.spark, f"{self.path}/{COMMIT_NAMES}")))
+
+    def commits(self, after: int | None = None) -> list[Commit]:
+        """The commits that hold the data, oldest first. With ``after``, no commit up to that number is looked into."""
+        names = ["*"] if after is None else [commit.name for commit in self.folders() if commit.number > after]
+        if not names:
+            return []
+        folders = "{" + ",".join(names) + "}"
+        superseded = set(self._marked(SUPERSEDED, folders))
+        return [commit for commit in self._marked(FINISHED, folders) if commit not in superseded]
+
+    def latest(self) -> Commit | None:
+        """The last finished commit, whether or not it is superseded."""
+        finished = (commit for commit in reversed(self.folders()) if exists(self.spark, f"{commit.path}/{FINISHED}"))
+        return next(finished, None)
 
     def superseded(self) -> list[Commit]:
-        """The commits that a compaction has replaced, and that a retention job may delete."""
         return self._marked(SUPERSEDED)
 
     def find(self, number: int) -> Commit | None:
         return next(iter(self._marked(FINISHED, f"{number:08}-*")), None)
 
     def next_number(self) -> int:
-        return max((commit.number + 1 for commit in self._marked(FINISHED)), default=0)
+        return latest.number + 1 if (latest := self.latest()) else 0
 
-    def save(self, writer: DataFrameWriter, number: int | None = None) -> str:
-        """Run a writer as a commit and return its folder.
+    def save(self, writer: DataFrameWriter, number: int | None = None, suffix: str = "") -> Commit:
+        """Run a writer as a commit, whose name ends in ``suffix``.
 
         A number that is taken is not written again, so a replayed micro-batch or a resumed step is a no-op.
         """
         if number is None:
-            return self._save(writer, self.next_number(), 0)
-        done = self.find(number)
-        return done.path if done else self._save(writer, number, 0)
+            return self._save(writer, self.next_number(), 0, suffix)
+        return self.find(number) or self._save(writer, number, 0, suffix)
 
     def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Commit rows as Parquet and return them as stored."""
-        return self.spark.read.schema(rows.schema).parquet(self.save(rows.write.format("parquet"), number))
+        return self.spark.read.schema(rows.schema).parquet(self.save(rows.write.format("parquet"), number).path)
 
     def write_and_count(self, rows: DataFrame, number: int | None = None, **figures: Column) -> tuple[DataFrame, dict]:
         """``write`` that also returns the given aggregates of the rows, taken during the same pass."""
@@ -77,21 +102,32 @@ class CommitLog:
         return self.write(rows.observe(observation, *aggregates), number), observation.get
 
     def replace(self, commits: Sequence[Commit], writer: DataFrameWriter) -> None:
-        """Run a writer as a commit that stands for the given ones, and then mark those as superseded.
+        """Run a writer as a commit that stands for the given ones, and then mark those as superseded."""
+        self._save(writer, commits[-1].number, 1 + max(commit.level for commit in commits), "")
+        self.supersede(commits)
 
-        Superseded commits that this object wrote are deleted once readers have had the retention time to
-        finish. That keeps the listing short however long a stream runs.
-        """
-        self._save(writer, commits[-1].number, 1 + max(commit.level for commit in commits))
+    def keep_latest(self) -> None:
+        self.supersede(self.commits()[:-1])
+
+    def supersede(self, commits: Sequence[Commit]) -> None:
+        """Mark commits as no longer needed. Jobs that are reading them have the retention time to finish."""
         for commit in commits:
             touch(self.spark, f"{commit.path}/{SUPERSEDED}")
-            if (name := commit.path.rpartition("/")[2]) in self._own:
-                self._own[name] = time.monotonic()
-        expired = time.monotonic() - retention_seconds(self.spark)
-        for name in [name for name, since in self._own.items() if since is not None and since <= expired]:
-            remove_own(self.spark, f"{self.path}/{name}/{FINISHED}")
-            remove_own(self.spark, f"{self.path}/{name}")
-            del self._own[name]
+        if commits:
+            self.retire()
+
+    def retire(self) -> None:
+        """Delete the expired commits that this run wrote."""
+        for commit in self.superseded():
+            if commit.name in _made_here and has_expired(self.spark, f"{commit.path}/{SUPERSEDED}"):
+                self.discard(commit)
+
+    def discard(self, commit: Commit) -> bool:
+        """Delete a commit at once if this run wrote it, and tell whether it did."""
+        if path := _made_here.pop(commit.name, None):
+            remove_own(self.spark, f"{path}/{FINISHED}")
+            remove_own(self.spark, path)
+        return bool(path)
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given commits, or of all. Reading none needs the log's schema."""
@@ -103,18 +139,19 @@ class CommitLog:
         return rows if paths else rows.where("false")
 
     def read_latest(self) -> DataFrame:
-        return self.read(self.commits()[-1:])
+        return self.read([latest] if (latest := self.latest()) else [])
 
-    def _save(self, writer: DataFrameWriter, number: int, level: int) -> str:
-        path = f"{self.path}/{number:08}-{level}-{uuid.uuid4().hex[:12]}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-        self._own[path.rpartition("/")[2]] = None
-        return path
+    def _save(self, writer: DataFrameWriter, number: int, level: int, suffix: str) -> Commit:
+        commit = Commit(number, level, f"{self.path}/{number:08}-{level}-{uuid.uuid4().hex[:12]}{suffix}")
+        _made_here[commit.name] = commit.path
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(commit.path)
+        return commit
 
     def _marked(self, marker: str, folders: str = "*") -> list[Commit]:
-        commits = []
-        for found in matching(self.spark, f"{self.path}/{folders}/{marker}"):
-            path = found.removesuffix(f"/{marker}")
-            number, level, _ = path.rpartition("/")[2].split("-")
-            commits.append(Commit(int(number), int(level), path))
-        return sorted(commits)
+        found = matching(self.spark, f"{self.path}/{folders}/{marker}")
+        return sorted(Commit.at(path.removesuffix(f"/{marker}")) for path in found)
+
+
+def has_expired(spark: SparkSession, path: str) -> bool:
+    """Whether the retention time has passed since a marker was set or a folder last changed."""
+    return modified_at(spark, path) + retention_seconds(spark) <= time.time()

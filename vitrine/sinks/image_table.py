@@ -52,9 +52,13 @@ def stamp_images(images: DataFrame) -> DataFrame:
 
 def stamp_cells(cells: DataFrame, qualifiers: Sequence[str] = ("id", *COLUMNS)) -> DataFrame:
     """One stamped row for each row key, from its cells with the given qualifiers."""
+    return newest_stamps(stamp_each_cell(cells, qualifiers))
+
+
+def stamp_each_cell(cells: DataFrame, qualifiers: Sequence[str] = ("id", *COLUMNS)) -> DataFrame:
     values = (F.when(F.col("qualifier") == name, F.col("cell_value")).alias(name) for name in COLUMNS)
     known = data_cells(cells).where(F.col("qualifier").isin(*qualifiers))
-    return newest_stamps(stamp_rows(known.select(F.col("row_key").alias("id"), "written_at", *values), "written_at"))
+    return stamp_rows(known.select(F.col("row_key").alias("id"), "written_at", *values), "written_at")
 
 
 def newest_stamps(stamped: DataFrame) -> DataFrame:
@@ -86,15 +90,14 @@ class ImageTable(UpsertTable):
         super().__init__(spark, path, STAMPED, newest_stamps)
 
     def take_in(self, images: DataFrame) -> None:
-        """Upsert the rows of another image table, but for those that are stored as they are already."""
-        stamped, commits = stamp_images(images), self.log.commits()
-        if commits:
-            digest = F.xxhash64(*COLUMNS, "updated_at").alias("digest")
-            lacking = measure(stamped.select("id", digest).subtract(self.unmerged(commits).select("id", digest)))
-            if not lacking.count:
-                return
-            stamped = restrict(stamped, lacking, ["id"])
-        self.upsert_merged(stamped)
+        """Upsert the rows of another image table, but for those that would change nothing."""
+        if (news := self._news(stamp_images(images))) is not None:
+            self.upsert_merged(news)
+
+    def take_in_cells(self, cells: DataFrame) -> None:
+        """Store a log of cells with all their versions, but for those that would change nothing."""
+        if (news := self._news(stamp_each_cell(cells))) is not None:
+            self.append(news)
 
     def set_columns(self, rows: DataFrame, at: Column | str) -> None:
         """Write the columns that the rows have, as of ``at``. Ids must not repeat."""
@@ -108,7 +111,7 @@ class ImageTable(UpsertTable):
     def read(self) -> DataFrame:
         """The plain rows. The oldest commit holds most of them, and is not shuffled while later writes are few."""
         commits = self.log.commits()
-        rows = self.unmerged(commits[:1])
+        rows = self.merged(commits[:1])
         if later := commits[1:]:
             touched = measure(self.unmerged(later).select("id").distinct())
             if touched.broadcastable:
@@ -121,3 +124,17 @@ class ImageTable(UpsertTable):
     def present(self, merged: DataFrame) -> DataFrame:
         only_withdrawn = "keyword IS NULL AND image_path IS NULL AND features IS NOT NULL AND features.value IS NULL"
         return unstamp(merged.where(f"NOT ({only_withdrawn})")).select(TABLES["images"].names)
+
+    def _news(self, stamped: DataFrame) -> DataFrame | None:
+        """The stamped rows that would change the table, if any. Digests spare most rows the full comparison."""
+        if not (commits := self.log.commits()):
+            return stamped
+        digest = F.xxhash64(*COLUMNS, "updated_at").alias("digest")
+        lacking = measure(stamped.select("id", digest).subtract(self.unmerged(commits).select("id", digest)))
+        if not lacking.count:
+            return None
+        stored = self.merged(commits, lacking).select("id", F.struct("*").alias("stored"))
+        is_newer = (f"coalesce({name} > stored.{name}, {name} IS NOT NULL)" for name in (*COLUMNS, "updated_at"))
+        compared = lookup(restrict(stamped, lacking, ["id"]), stored, ["id"], "left")
+        news = measure(compared.where(" OR ".join(is_newer)).drop("stored"))
+        return news.rows if news.count else None

@@ -1,14 +1,13 @@
 """Text point files, kept apart by name."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.folders import exists, move
+from vitrine.folders import make_folder, move, touch
 from vitrine.operators.joins import lookup, spread
 from vitrine.schemas import STRING, record
 from vitrine.session import rows_per_task, task_count
+from vitrine.sinks.commits import SUPERSEDED, Commit, CommitLog
 
 # The sets are spread over this many folders, which keeps each short and lets one task list it.
 SHELVES = 64
@@ -17,9 +16,10 @@ NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 
 
 class PointFiles:
-    """A folder ``lines/shelf=<n>/set=<folder>`` of text files for each name, which holds only the last write.
+    """Text files under ``lines``, which holds only the last write, as ``<commit>/shelf=<n>/set=<folder>``.
 
-    A write is made beside the path and then takes its place. What it replaces is moved to ``<path>.earlier``.
+    A write is committed in place by Spark, so the one before it stays readable until it is complete. That one is then
+    deleted if this run made it, and else moved to ``earlier``, where it expires like any superseded commit.
     A name may be any text, so its folder is a readable stem plus a digest, which is safe on file systems
     that fold case or limit length and alphabet. The small table ``names`` leads back from the folders.
     """
@@ -27,17 +27,18 @@ class PointFiles:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.lines = CommitLog(spark, f"{path}/lines")
+        self.names = CommitLog(spark, f"{path}/names", record(set=STRING, name=STRING))
 
     def write(self, rows: DataFrame, name: str, line: Column, order: str, counted: DataFrame | None = None) -> None:
         """Write the non-null lines under their name. A very large set gets several files, each in order.
 
         ``counted`` may give the same names as the rows at less cost, as they are read once more to size the sets.
         """
-        draft = f"{self.path}.earlier/{uuid.uuid4().hex}"
         names = (counted or rows).groupBy(F.col(name).alias("name")).count().withColumn("set", _folder("name"))
         sizes = Observation()
         figures = F.max("count").alias("largest"), F.sum("count").alias("total")
-        names.observe(sizes, *figures).write.parquet(f"{draft}/names")
+        number = self.names.save(names.observe(sizes, *figures).write.format("parquet")).number
         tasks = task_count(self.spark, sizes.get["total"] or 0)
         is_skewed = (sizes.get["largest"] or 0) > rows_per_task(self.spark)
         lines = (
@@ -48,17 +49,26 @@ class PointFiles:
             .sortWithinPartitions("shelf", "set", order)
             .drop(order)
         )
-        lines.write.partitionBy("shelf", "set").options(**NO_LOCAL_CHECKSUMS).text(f"{draft}/lines")
-        if exists(self.spark, self.path):
-            move(self.spark, self.path, f"{draft}-replaced")
-        move(self.spark, draft, self.path)
+        writer = lines.write.format("text").partitionBy("shelf", "set").options(**NO_LOCAL_CHECKSUMS)
+        self._keep_only(self.lines.save(writer, number))
+        self.names.keep_latest()
 
     def read(self) -> DataFrame:
-        """The ``name`` and ``line`` of everything in the last write."""
-        lines = self.spark.read.schema(record(value=STRING, shelf=STRING, set=STRING)).text(f"{self.path}/lines")
-        names = self.spark.read.schema(record(set=STRING, name=STRING)).parquet(f"{self.path}/names")
+        """The ``name`` and ``line`` of everything in the last complete write."""
+        if not (last := self.lines.latest()):
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        lines = self.spark.read.schema(record(value=STRING, shelf=STRING, set=STRING)).text(last.path)
+        names = self.names.read([self.names.find(last.number)])
         return lookup(lines, names, ["set"]).select("name", F.col("value").alias("line"))
 
+    def _keep_only(self, written: Commit) -> None:
+        """Clear away earlier writes, stopped ones included, as readers of plain text know nothing of commits."""
+        for commit in self.lines.folders():
+            if commit.name != written.name and not self.lines.discard(commit):
+                touch(self.spark, f"{commit.path}/{SUPERSEDED}")
+                make_folder(self.spark, f"{self.path}/earlier")
+                move(self.spark, commit.path, f"{self.path}/earlier/{commit.name}")
+
 
 def _folder(name: str) -> Column:
     stem = F.substring(F.regexp_replace(name, "[^A-Za-z0-9_]+", "_"), 1, 40)

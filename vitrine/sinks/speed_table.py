@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from vitrine.functions.codec import encode
-from vitrine.operators.joins import restrict
+from vitrine.operators.joins import lookup, restrict
 from vitrine.operators.ranking import first_per_key
-from vitrine.operators.snapshots import BY_BATCH, current_clusters, due_keywords, snapshot_state
+from vitrine.operators.snapshots import BY_BATCH, current_clusters, due_keywords, recent_batches, snapshot_state
 from vitrine.operators.staging import Measured, measure, stage
 from vitrine.schemas import TABLES, TIMESTAMP
 from vitrine.sinks.upserts import UpsertTable
-from vitrine.sources.tables import Source, Wanted, read_table
+from vitrine.sources.tables import Source, Wanted
 
 KEY = ["keyword", "cluster_index"]
 SPEED_ROWS = StructType([*TABLES["speed_writes"], StructField("member_emitted_at", TIMESTAMP)])
@@ -42,6 +42,16 @@ class SpeedTable(UpsertTable):
         """The decoded rows of the given keywords, or of all."""
         return decode_state(self.read() if keywords is None else self.read_matching(keywords))
 
+    def take_in(self, writes: DataFrame) -> None:
+        """Store a log of writes, but for those that are no later than the stored row of their cluster."""
+        if commits := self.log.commits():
+            stored = self.merged(commits).select(*KEY, F.col("written_at").alias("stored_at"))
+            later = measure(lookup(writes, stored, KEY, "left").where("stored_at IS NULL OR stored_at < written_at"))
+            if not later.count:
+                return
+            writes = later.rows
+        self.append(writes)
+
     def write_state(self, state: DataFrame) -> None:
         """Store changed rows of ``state()``, dated later than the rows they replace whatever the clock says."""
         stored = {
@@ -67,7 +77,7 @@ class SpeedTable(UpsertTable):
 
     def load_due_batches(self, source: Source) -> Measured:
         """Let the source's newer batches override the table, and return the keywords that were due."""
-        batches = read_table(self.log.spark, source, "batch_clusters")
+        batches = recent_batches(self.log.spark, source)
         due = measure(due_keywords(batches, self.read()).select(*BY_BATCH))
         if due.count:
             self.replace_keywords(snapshot_state(restrict(batches, due, BY_BATCH), source))
@@ -78,5 +88,5 @@ class SpeedTable(UpsertTable):
         newest = arrived.groupBy("keyword").agg(F.max("batch_version").alias("batch_version"))
         newest = measure(newest, oldest=F.min("batch_version"))
         is_recent = F.col("batch_version") >= newest.figures["oldest"]
-        recent = read_table(self.log.spark, source, "batch_clusters").where(is_recent)
+        recent = recent_batches(self.log.spark, source).where(is_recent)
         self.replace_keywords(snapshot_state(self.ahead_of_table(stage(restrict(recent, newest, BY_BATCH))), source))

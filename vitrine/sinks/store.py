@@ -8,31 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitrine.operators.ranking import first_per_key
-from vitrine.schemas import TABLES
+from vitrine.folders import matching, touch
 from vitrine.session import new_folder
+from vitrine.sinks.assignment_table import AssignmentTable
 from vitrine.sinks.cluster_table import ClusterTable
-from vitrine.sinks.commits import CommitLog
+from vitrine.sinks.commits import COMMIT_NAMES, FINISHED, SUPERSEDED, CommitLog, has_expired
+from vitrine.sinks.file_table import FileTable
 from vitrine.sinks.image_table import ImageTable
 from vitrine.sinks.point_files import PointFiles
 from vitrine.sinks.speed_table import SpeedTable
-from vitrine.sinks.upserts import StreamTable, UpsertTable
+from vitrine.sinks.stream_output import StreamOutput
+from vitrine.sinks.upserts import DatedTable, StreamTable
 from vitrine.sources.tables import Source, UnlessEmpty, with_tables
 
 logger = logging.getLogger(__name__)
 
 
 class Store:
-    """The four tables of the system, and any job's own outputs, under one root."""
+    """The tables of the system, and any job's own outputs, under one root."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or new_folder(spark)
         self.is_named = bool(root)
         self.images = ImageTable(spark, self.path("images"))
-        self.files = UpsertTable(spark, self.path("image_files"), TABLES["image_files"], _latest_files)
+        self.files = FileTable(spark, self.path("image_files"))
         self.clusters = ClusterTable(spark, self.path("clusters"))
         self.speed = SpeedTable(spark, self.path("speed"))
+        self.assignments = AssignmentTable(spark, self.path("assignments"))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -56,12 +59,20 @@ class Store:
     ) -> StreamTable:
         return StreamTable(self.spark, self.path(name), schema, keys, replace_by)
 
+    def dated_table(self, name: str, schema: StructType, keys: Sequence[str], dated_by: str) -> DatedTable:
+        return DatedTable(self.spark, self.path(name), schema, keys, dated_by)
+
+    def stream_output(self, name: str, schema: StructType | None = None) -> StreamOutput:
+        return StreamOutput(self.spark, self.path(name), schema)
+
     def point_files(self, name: str) -> PointFiles:
         return PointFiles(self.spark, self.path(name))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a new version of an output and return it as stored."""
-        return self.log(name).write(rows)
+        """Write a new version of an output, which supersedes the earlier ones, and return it as stored."""
+        stored = self.log(name).write(rows)
+        self.log(name).keep_latest()
+        return stored
 
     def progress_dir(self, output: CommitLog, settings: object) -> str | None:
         """Where a run saves its progress towards the next version of ``output``.
@@ -74,15 +85,43 @@ class Store:
         label = hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
         return self.path(f"progress{output.path.removeprefix(self.root)}/{output.next_number()}-{label}")
 
-    def rejected(self, name: str, schema: StructType | None = None) -> CommitLog:
-        return self.log(f"rejected/{name}", schema)
-
-    def set_aside(self, name: str, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Keep rows that could not be used, once per run or micro-batch. Logs their number and returns them."""
-        stored, figures = self.rejected(name).write_and_count(rows, batch_id, count=F.count("*"))
-        logger.info("%d rows set aside in %s", figures["count"], self.rejected(name).path)
+    def rejected(self, name: str, schema: StructType | None = None) -> CommitLog | StreamOutput:
+        """The rows that a job or a stream has set aside."""
+        streamed = self.stream_output(f"rejected/{name}", schema)
+        return streamed if streamed.exists() else self.log(f"rejected/{name}", schema)
+
+    def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
+        """Keep the rows that a run could not use, in place of the last run's. Logs their number and returns them."""
+        log = self.log(f"rejected/{name}")
+        stored, figures = log.write_and_count(rows, count=F.count("*"))
+        log.keep_latest()
+        logger.info("%d rows set aside in %s", figures["count"], log.path)
         return stored
 
+    def set_aside_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows that a micro-batch could not use, once. Call it for every micro-batch."""
+        self.stream_output(f"rejected/{name}").append(rows, batch_id)
 
-def _latest_files(files: DataFrame) -> DataFrame:
-    return first_per_key(files, ["file_path"], [F.desc("modified_at"), F.xxhash64("content")])
+    def retire(self) -> None:
+        """Mark the saved progress of finished runs as superseded, and delete the expired commits of this run."""
+        for folder in matching(self.spark, self.path("progress/*/*")):
+            *_, output, name = folder.split("/")
+            if int(name.partition("-")[0]) < self.log(output).next_number():
+                touch(self.spark, f"{folder}/{SUPERSEDED}")
+        for log in {marker.rsplit("/", 2)[0] for marker in self._in_outputs(f"{COMMIT_NAMES}/{SUPERSEDED}")}:
+            CommitLog(self.spark, log).retire()
+
+    def expired(self) -> list[str]:
+        """The folders and pointers that no reader needs any more, whichever run left them. They are safe to delete.
+
+        These are what was superseded, and writes that were stopped, longer ago than the retention time.
+        """
+        markers = self._in_outputs(f"*/{SUPERSEDED}")
+        ended = {marker.rpartition("/")[0] for marker in markers + self._in_outputs(f"{COMMIT_NAMES}/{FINISHED}")}
+        pointers = matching(self.spark, f"{self.clusters.pointers}/*")
+        stopped = set(self._in_outputs(COMMIT_NAMES)).difference(ended, pointers)
+        old = (path.removesuffix(f"/{SUPERSEDED}") for path in (*markers, *stopped) if has_expired(self.spark, path))
+        return sorted([*old, *self.clusters.stale_pointers()])
+
+    def _in_outputs(self, pattern: str) -> list[str]:
+        return matching(self.spark, self.path(f"{{*,*/*}}/{pattern}"))

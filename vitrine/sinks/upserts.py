@@ -16,6 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from vitrine.operators.joins import restrict
 from vitrine.operators.ranking import first_per_key, highest_per_key
+from vitrine.operators.snapshots import DAY_MILLIS
 from vitrine.operators.staging import Measured
 from vitrine.schemas import LONG, record
 from vitrine.session import PUSHED_LIST_LENGTH
@@ -29,6 +30,8 @@ PAGE_ROWS = 1024
 # More keys than this make too long a filter, and are joined with the table instead.
 PUSHED_KEYS = 5000
 MOST_LISTS = 25
+# The name of a commit ends in this if a key may have several rows in it.
+UNMERGED = "_unmerged"
 
 
 class UpsertTable:
@@ -41,6 +44,7 @@ class UpsertTable:
     # This many commits of one level are folded into one of the next. The commits stay few however long
     # a stream runs, and a row is rewritten only once per level.
     compact_after = 32
+    partitioned_by = "bucket"
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]):
         self.log = CommitLog(spark, path, schema)
@@ -56,25 +60,32 @@ class UpsertTable:
 
     def upsert_merged(self, rows: DataFrame, number: int | None = None) -> None:
         """``upsert`` without a shuffle, for rows that ``merge`` would leave as they are."""
-        self.log.save(_paged(rows.to(self.log.schema).sortWithinPartitions(self.key)), number)
-        commits = self.log.commits()
-        for level in {commit.level for commit in commits}:
-            peers = [commit for commit in commits if commit.level == level]
-            if len(peers) >= self.compact_after:
-                self._replace(peers, self.merged(peers))
+        self._add(rows, number)
+
+    def append(self, writes: DataFrame) -> None:
+        """``upsert`` without a shuffle, for any rows. They are stored as they are, and merged when read."""
+        self._add(writes, suffix=UNMERGED)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make merged rows the whole table. If this is stopped, earlier rows may show until it is done again."""
-        if commits := self.log.commits():
-            self._replace(commits, rows.to(self.log.schema))
-        else:
-            self.upsert_merged(rows)
+        earlier = self.log.commits()
+        self.log.save(self._sorted(rows))
+        self.log.supersede(earlier)
+
+    def replace(self, commits: Sequence[Commit], rows: DataFrame) -> None:
+        """Put merged rows in the place of some commits, laid out for lookups."""
+        if not commits:
+            return self.upsert_merged(rows)
+        slotted = rows.withColumn("slot", F.crc32(F.col(self.key).cast("string")))
+        order = self.partitioned_by, "slot"
+        # The row's hash lets a range end within a busy key.
+        ranged = slotted.withColumn(order[0], self._partition()).repartitionByRange(*order, F.xxhash64(*rows.columns))
+        self.log.replace(commits, _paged(ranged.sortWithinPartitions(*order)).partitionBy(self.partitioned_by))
 
     def compact(self) -> None:
-        """Rewrite the table as one commit, which is then read without a shuffle."""
-        commits = self.log.commits()
-        if len(commits) > 1:
-            self._replace(commits, self.merged(commits))
+        """Rewrite the table as one commit without overwritten rows, which is then read without a shuffle."""
+        if _need_merging(commits := self.log.commits()):
+            self.replace(commits, self.merged(commits))
 
     def read(self) -> DataFrame:
         return self.present(self.merged(self.log.commits()))
@@ -83,7 +94,7 @@ class UpsertTable:
         """The rows whose leading key is wanted."""
         return self.present(self.merged(self.log.commits(), wanted))
 
-    def added_files(self) -> str:
+    def stream(self, options: dict) -> DataFrame:
         raise ValueError(f"{self.log.path} is changed by upserts, and cannot be read as a stream")
 
     def present(self, merged: DataFrame) -> DataFrame:
@@ -92,31 +103,42 @@ class UpsertTable:
 
     def merged(self, commits: Sequence[Commit], wanted: Wanted | None = None) -> DataFrame:
         rows = self.unmerged(commits, wanted)
-        return self.merge(rows) if len(commits) > 1 else rows
+        return self.merge(rows) if _need_merging(commits) else rows
 
-    def unmerged(self, commits: Sequence[Commit], wanted: Wanted | None = None) -> DataFrame:
+    def unmerged(self, commits: Sequence[Commit], wanted: Wanted | None = None, partitions: str = "true") -> DataFrame:
         """The rows of the commits as they were written: those with a wanted key, or all."""
         if wanted is None or not commits:
-            return self._scan(commits)
+            return self._scan(commits, partitions)
         values = wanted if isinstance(wanted, Sequence) else self._some_keys(wanted)
         if len(values) > PUSHED_KEYS and values is not wanted:
-            return restrict(self._scan(commits), wanted, [self.key])
-        return self._scan(commits, [str(value).encode() for value in values if value is not None])
+            return restrict(self._scan(commits, partitions), wanted, [self.key])
+        return self._scan(commits, partitions, [str(value).encode() for value in values if value is not None])
+
+    def _add(self, rows: DataFrame, number: int | None = None, suffix: str = "") -> None:
+        self.log.save(self._sorted(rows), number, suffix)
+        commits = self.log.commits()
+        for level in {commit.level for commit in commits}:
+            peers = [commit for commit in commits if commit.level == level]
+            if len(peers) >= self.compact_after:
+                self.replace(peers, self.merged(peers))
+
+    def _sorted(self, rows: DataFrame) -> DataFrameWriter:
+        return _paged(rows.to(self.log.schema).sortWithinPartitions(self.key))
 
     def _some_keys(self, wanted: DataFrame | Measured) -> list:
         """All the wanted keys, or one more than may be pushed down."""
         rows = wanted.rows if isinstance(wanted, Measured) else wanted
         return [value for (value,) in rows.select(self.key).distinct().limit(PUSHED_KEYS + 1).collect()]
 
-    def _scan(self, commits: Sequence[Commit], keys: Sequence[bytes] | None = None) -> DataFrame:
-        reader = self.log.spark.read.schema(StructType([*self.log.schema, *record(slot=LONG, bucket=LONG)]))
+    def _scan(self, commits: Sequence[Commit], partitions: str, keys: Sequence[bytes] | None = None) -> DataFrame:
+        names, layout = self.log.schema.names, record(slot=LONG, **{self.partitioned_by: LONG})
+        reader = self.log.spark.read.schema(StructType([*self.log.schema, *layout]))
         recent = self.log.read([commit for commit in commits if not commit.level])
-        compacted = [reader.parquet(commit.path) for commit in commits if commit.level]
+        compacted = [reader.parquet(commit.path).where(partitions) for commit in commits if commit.level]
         if keys is None:
-            return reduce(DataFrame.union, (rows.drop("slot", "bucket") for rows in compacted), recent)
-        slots = set(map(zlib.crc32, keys))
-        in_slots = self._is_any("slot", slots) & self._is_any("bucket", {slot >> BUCKET_SHIFT for slot in slots})
-        found = reduce(DataFrame.union, (rows.where(in_slots).drop("slot", "bucket") for rows in compacted), recent)
+            return reduce(DataFrame.union, (rows.select(names) for rows in compacted), recent)
+        in_slots = self._in_slots(set(map(zlib.crc32, keys)))
+        found = reduce(DataFrame.union, (rows.where(in_slots).select(names) for rows in compacted), recent)
         return found.where(self._is_any(self.key, {f"string(X'{key.hex()}')" for key in keys}))
 
     def _is_any(self, column: str, values: set) -> Column:
@@ -126,12 +148,11 @@ class UpsertTable:
         lists = (", ".join(literals[at : at + size]) for at in range(0, len(literals), size))
         return F.expr(" OR ".join(f"{column} IN ({listed})" for listed in lists) or "false")
 
-    def _replace(self, commits: Sequence[Commit], rows: DataFrame) -> None:
-        slotted = rows.withColumn("slot", F.crc32(F.col(self.key).cast("string")))
-        bucketed = slotted.withColumn("bucket", F.shiftright("slot", BUCKET_SHIFT))
-        # The row's hash lets a range end within a busy key.
-        ranged = bucketed.repartitionByRange("slot", F.xxhash64(*rows.columns))
-        self.log.replace(commits, _paged(ranged.sortWithinPartitions("bucket", "slot")).partitionBy("bucket"))
+    def _partition(self) -> Column:
+        return F.shiftright("slot", BUCKET_SHIFT)
+
+    def _in_slots(self, slots: set[int]) -> Column:
+        return self._is_any("slot", slots) & self._is_any("bucket", {slot >> BUCKET_SHIFT for slot in slots})
 
 
 class StreamTable(UpsertTable):
@@ -154,6 +175,38 @@ class StreamTable(UpsertTable):
         self.upsert_merged(rows.withColumn("revision", F.lit(batch_id)), batch_id)
 
 
+class DatedTable(StreamTable):
+    """A history of which mostly the recent part is read. Once compacted it has a partition for each day.
+
+    ``dated_by`` names a column of epoch milliseconds, which all revisions of a key share.
+    """
+
+    partitioned_by = "day"
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], dated_by: str):
+        super().__init__(spark, path, schema, keys)
+        self.dated_by = dated_by
+
+    def read_since(self, start: int | None, wanted: Wanted, before_revision: int | None = None) -> DataFrame:
+        """The wanted rows from ``start`` on, or none without a start. Earlier days and commits are skipped."""
+        commits = [] if start is None else self.log.commits()
+        rows = self.unmerged(commits, wanted, f"day >= {(start or 0) // DAY_MILLIS}")
+        rows = rows.where(F.col(self.dated_by) >= start)
+        if before_revision is not None:
+            rows = rows.where(F.col("revision") < before_revision)
+        return self.merge(rows) if _need_merging(commits) else rows
+
+    def _partition(self) -> Column:
+        return F.floor(F.col(self.dated_by) / DAY_MILLIS)
+
+    def _in_slots(self, slots: set[int]) -> Column:
+        return self._is_any("slot", slots)
+
+
+def _need_merging(commits: Sequence[Commit]) -> bool:
+    return len(commits) > 1 or any(commit.name.endswith(UNMERGED) for commit in commits)
+
+
 def _paged(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").option("parquet.page.row.count.limit", PAGE_ROWS)
 

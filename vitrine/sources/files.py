@@ -1,17 +1,20 @@
 """Folders of text point files and of pictures, read into the shape of their tables.
 
-Spark's file sources pass over empty files, and over names that begin with '.' or '_'. So the folder is also
-listed, by tasks, and the files that Spark has not delivered are read by tasks too.
+Spark's file sources list a folder on the driver, pass over empty files and names that begin with '.' or '_', and
+fail on some other names. So tasks list the folder into a *manifest*, and further tasks read what that names.
 """
 
-import io
+import math
+import os
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from datetime import UTC, datetime
+from functools import cached_property, partial, reduce
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileType
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -19,110 +22,174 @@ from vitrine.folders import in_task, qualified
 from vitrine.functions.text import IMAGE_ROOT
 from vitrine.operators.joins import lookup
 from vitrine.operators.staging import measure, stage
-from vitrine.schemas import LONG, STRING, TABLES, TIMESTAMP, record
-from vitrine.session import task_count
+from vitrine.schemas import BINARY, LONG, STRING, TABLES, TIMESTAMP, record
+from vitrine.session import partition_bytes, task_count
+from vitrine.sources.tables import Wanted, matching_rows
 
-# An entry's path below the folder and its location. Folders have no size.
-ENTRIES = record(name=STRING, location=STRING, size=LONG, modified_at=TIMESTAMP)
-LINES_PER_BATCH = 10_000
+# An entry's readable path below the folder, and the exact bytes of its whole path. Folders have no size.
+ENTRIES = record(name=STRING, location=BINARY, size=LONG, modified_at=TIMESTAMP)
+ENTRIES_PER_BATCH = 10_000
+BYTES_PER_BATCH = 4 << 20
+# The endings of compressed text files, with their codecs.
+CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+
+
+class PictureFolder:
+    """A folder that stands for ``/images``, as a table of files. It is listed once, when it is first used."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = qualified(spark, path)
+
+    @cached_property
+    def manifest(self) -> DataFrame:
+        """The ``ENTRIES`` with their ``file_path``."""
+        return list_files(self.spark, self.path).withColumn("file_path", F.concat(F.lit(IMAGE_ROOT), "name"))
+
+    def is_empty(self) -> bool:
+        return self.manifest.isEmpty()
+
+    def read(self) -> DataFrame:
+        return self._contents(self.manifest)
+
+    def read_matching(self, wanted: Wanted) -> DataFrame:
+        """The wanted files. No other is opened."""
+        return self._contents(matching_rows(self.manifest, wanted, "file_path"))
+
+    def stream(self, options: dict) -> DataFrame:
+        raise ValueError(f"{self.path} is a folder of pictures, and cannot be read as a stream")
+
+    def _contents(self, entries: DataFrame) -> DataFrame:
+        return _dealt(entries, "location").mapInArrow(partial(_read_contents, root=self.path), TABLES["image_files"])
+
+
+def read_picture_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path``, ``modified_at`` and ``content`` of every file under a folder that stands for ``/images``."""
+    return PictureFolder(spark, path).read()
 
 
 def read_point_folder(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name``, ``line_no`` and ``line`` of a text file, or of all under a folder.
 
-    A large file is read in splits. Lines are numbered within their split and then moved up by the
-    line counts of the splits before it, so no task sees a whole file.
+    A large file is read in splits, unless it is compressed. Lines are numbered within their split and then moved up
+    by the line counts of the splits before it, so no task sees a whole file.
     """
-    lines = stage(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            _relative(spark, path).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
+    is_compressed = F.col("name").rlike(rf"\.({'|'.join(CODECS)})\z")
+    splits = (
+        list_files(spark, path)
+        .where("size > 0")
+        .withColumn("step", F.when(is_compressed, F.col("size")).otherwise(partition_bytes(spark)))
+        .withColumn("split", F.expr("explode(sequence(0L, size - 1, step))"))
+        .selectExpr("name", "location", "split", "least(step, size - split) AS size")
     )
-    lines_through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = (
-        lines.groupBy("file_name", "split")
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-        .select("file_name", "split", (lines_through - F.col("last")).alias("shift"))
+    read = partial(_read_lines, root=qualified(spark, path))
+    schema = "file_name string, split long, place long, line binary"
+    lines = stage(_dealt(splits, "location", "split").mapInArrow(read, schema))
+    lines_through = F.sum("count").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = lines.groupBy("file_name", "split").count().withColumn("shift", lines_through - F.col("count"))
+    return lookup(lines, shifts, ["file_name", "split"], spread_by=["place"]).selectExpr(
+        "file_name", "shift + place AS line_no", "make_valid_utf8(string(line)) AS line"
     )
-    numbered = lookup(lines, shifts, ["file_name", "split"], spread_by=["position"])
-    delivered = numbered.select("file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line")
-    others = _other_files(spark, path, shifts.selectExpr("file_name AS name"))
-    return delivered.unionByName(others.mapInArrow(_read_lines, TABLES["point_lines"]))
-
-
-def read_picture_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path``, ``modified_at`` and ``content`` of every file under a folder that stands for ``/images``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    name = _relative(spark, path).alias("name")
-    delivered = files.select(name, F.col("modificationTime").alias("modified_at"), "content")
-    others = _other_files(spark, path, delivered.select("name")).mapInArrow(_read_contents, delivered.schema)
-    file_path = F.concat(F.lit(IMAGE_ROOT), "name").alias("file_path")
-    return delivered.unionByName(others).select(file_path, "modified_at", "content")
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``ENTRIES`` of the files under a folder, without Hadoop's checksums. Each level is listed in parallel."""
-    top = F.lit("").alias("name"), F.lit(qualified(spark, path)).alias("location")
-    folders, levels = spark.range(1, numPartitions=1).select(*top), []
+    list_level = partial(_list_folders, root=qualified(spark, path))
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit(None).cast(BINARY).alias("location")), []
     while True:
-        level = measure(folders.mapInArrow(_list_folders, ENTRIES), folders=F.count_if(F.isnull("size")))
+        level = measure(folders.mapInArrow(list_level, ENTRIES), folders=F.count_if(F.isnull("size")))
         levels.append(level.rows.where("size IS NOT NULL"))
-        if not level.figures["folders"]:
+        if not (count := level.figures["folders"]):
             return reduce(DataFrame.union, levels)
-        folders = level.rows.where("size IS NULL").select("name", "location").repartition(task_count(spark, 0), "name")
+        tasks = min(count, task_count(spark, count))
+        folders = level.rows.where("size IS NULL").select("location").repartition(tasks, "location")
 
 
-def _other_files(spark: SparkSession, path: str, delivered: DataFrame) -> DataFrame:
-    return list_files(spark, path).join(delivered, "name", "left_anti").repartition(task_count(spark, 0), "name")
+def _dealt(entries: DataFrame, *key: str) -> DataFrame:
+    """The entries in as many tasks as their bytes call for."""
+    spark, measured = entries.sparkSession, measure(entries, size=F.sum("size"))
+    by_size = math.ceil((measured.figures["size"] or 0) / partition_bytes(spark))
+    return measured.rows.repartition(max(1, min(measured.count, max(by_size, task_count(spark, measured.count)))), *key)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def entry(info: FileInfo, name: str, location: str) -> dict:
-        return {"name": name, "location": location, "size": info.size, "modified_at": info.mtime}
+def _list_folders(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    files, top = in_task(root)
+    if (own := files.get_file_info(top)).type == FileType.NotFound:
+        raise FileNotFoundError(root)
 
-    for folder in _rows(batches):
-        files, path = in_task(folder["location"])
-        if (own := files.get_file_info(path)).type == FileType.File:
-            entries = [entry(own, own.base_name, folder["location"])]
-        else:
-            found = {info.base_name: info for info in files.get_file_info(FileSelector(path, allow_not_found=True))}
-            checksums = {f".{name}.crc" for name in found}
-            entries = [
-                entry(info, f"{folder['name']}/{name}".removeprefix("/"), f"{folder['location']}/{name}")
-                for name, info in found.items()
-                if name not in checksums and info.type in (FileType.File, FileType.Directory)
-            ]
-        yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(ENTRIES))
+    def entry(path: str, size: int | None, modified_at: datetime | None) -> dict:
+        name = os.fsencode(own.base_name if own.is_file else path.removeprefix(top).lstrip("/"))
+        return dict(zip(ENTRIES.names, (name.decode(errors="backslashreplace"), os.fsencode(path), size, modified_at)))
 
+    folders = (os.fsdecode(folder["location"] or top) for folder in _rows(batches))
+    children = (child for path in folders for child in _children(files, path))
+    entries = (entry(*found) for found in ([(top, own.size, own.mtime)] if own.is_file else children))
+    while listed := list(islice(entries, ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(listed, to_arrow_schema(ENTRIES))
 
-def _read_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for entry in _rows(batches):
-        files, path = in_task(entry["location"])
-        with files.open_input_file(path) as file:
-            content = file.read()
-        yield pa.record_batch({"name": [entry["name"]], "modified_at": [entry["modified_at"]], "content": [content]})
+
+def _children(files: FileSystem, folder: str) -> Iterator[tuple[str, int | None, datetime | None]]:
+    """The path, size and time of each file or folder in a folder. A mounted one is never held whole."""
+    if not isinstance(files, LocalFileSystem):
+        found = files.get_file_info(FileSelector(folder, allow_not_found=True))
+        yield from ((info.path, info.size, info.mtime) for info in found)
+        return
+    with os.scandir(folder) as found:
+        for child in found:
+            is_checksum = child.name[0] + child.name[-4:] == "..crc" and os.path.isfile(f"{folder}/{child.name[1:-4]}")
+            if child.is_dir():
+                yield child.path, None, None
+            elif child.is_file() and not is_checksum:
+                yield child.path, child.stat().st_size, datetime.fromtimestamp(child.stat().st_mtime, UTC)
+
+
+def _open(files: FileSystem, location: bytes) -> pa.NativeFile:
+    """Arrow takes only paths that are valid text, which those on a mounted disk need not be."""
+    if isinstance(files, LocalFileSystem):
+        return pa.PythonFile(open(location, "rb"), "r")
+    return files.open_input_file(os.fsdecode(location))
 
 
-def _read_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_contents(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    (files, _), schema, held, size = in_task(root), to_arrow_schema(TABLES["image_files"]), [], 0
     for entry in _rows(batches):
-        files, path = in_task(entry["location"])
-        with io.BufferedReader(files.open_input_stream(path)) as file:
-            numbered = enumerate((line.removesuffix(b"\n").decode(errors="replace") for line in file), 1)
-            while lines := dict(islice(numbered, LINES_PER_BATCH)):
-                columns = [[entry["name"]] * len(lines), list(lines), list(lines.values())]
-                yield pa.record_batch(columns, TABLES["point_lines"].names)
-
-
-def _relative(spark: SparkSession, folder: str) -> Column:
-    """The path of a row's file below the folder, or just its name if ``folder`` is the file itself."""
-    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    prefix = qualified(spark, folder) + "/"
-    below = F.when(file_path.startswith(prefix), F.substr(file_path, F.lit(len(prefix) + 1)))
-    return below.when(file_path == prefix[:-1], F.substring_index(file_path, "/", -1)).otherwise(file_path)
+        with _open(files, entry["location"]) as file:
+            held.append(entry | {"content": file.read()})
+        if (size := size + entry["size"]) > BYTES_PER_BATCH or len(held) == ENTRIES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def _read_lines(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    files, _ = in_task(root)
+    for name, location, start, size in map(dict.values, _rows(batches)):
+        with _open(files, location) as file:
+            codec, count = "." in name and CODECS.get(name.rpartition(".")[2]), 0
+            split = (pa.CompressedInputStream(file, codec), 0, math.inf) if codec else (file, start, start + size)
+            for lines in filter(None, _lines_between(*split)):
+                places, count = count + 1 + np.arange(len(lines)), count + len(lines)
+                constant = {"file_name": pa.repeat(name, len(lines)), "split": pa.repeat(start, len(lines))}
+                yield pa.record_batch(constant | {"place": places, "line": pa.array(lines, pa.binary())})
+
+
+def _lines_between(file: pa.NativeFile, start: int, end: float) -> Iterator[list[bytes]]:
+    """In blocks, the lines that begin at or after ``start`` and before ``end``."""
+    at, rest, skipped = max(start - 1, 0), b"", int(start > 0)
+    if at:
+        file.seek(at)
+    while at < end:
+        block = file.read(min(max(end - at, len(rest), 4096), BYTES_PER_BATCH))
+        if not block:
+            yield [rest][skipped:] if rest else []
+            return
+        data = rest + block
+        last = data.find(b"\n", end - at - 1) if end - at <= len(data) else -1
+        if cut := 1 + (last if last >= 0 else data.rfind(b"\n")):
+            yield data[: cut - 1].split(b"\n")[skipped:]
+            skipped = 0
+        at, rest = at + cut, data[cut:]

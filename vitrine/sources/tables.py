@@ -23,8 +23,8 @@ class StoredTable(Protocol):
 
     def read_matching(self, wanted: Wanted) -> DataFrame: ...
 
-    def added_files(self) -> str:
-        """A pattern for the folders in which new rows appear."""
+    def stream(self, options: dict) -> DataFrame:
+        """Its rows as they are added, under the options of Spark's file streams."""
 
 
 class UnlessEmpty(NamedTuple):
@@ -49,6 +49,10 @@ def locate(source: Source, name: str) -> Location:
     return location
 
 
+def is_stored(location: Location) -> bool:
+    return not isinstance(location, str) and not callable(location)
+
+
 def with_tables(source: Source, **locations: Location) -> Source:
     """The source with some of its tables taken from elsewhere."""
     known = source if isinstance(source, Mapping) else {name: locate(source, name) for name in TABLES}
@@ -65,7 +69,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 def find_rows(spark: SparkSession, source: Source, name: str, wanted: Wanted) -> DataFrame:
     """The rows of a table whose first column, its key, is wanted."""
     location, key = locate(source, name), TABLES[name].names[0]
-    if not isinstance(location, str) and not callable(location):
+    if is_stored(location):
         return location.read_matching(wanted).to(TABLES[name])
     return matching_rows(read_table(spark, source, name), wanted, key)
 
@@ -98,11 +102,9 @@ def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch
         if not stream.isStreaming:
             raise ValueError(f"the table {name} is read as a stream, but its location gives a batch")
         return stream
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     if not isinstance(location, str):
-        return reader.parquet(location.added_files())
+        return location.stream(options)
     # A file stream refuses the path of a single file, but takes a pattern that matches only that file.
     parent, slash, leaf = location.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{leaf}}}")
+    return spark.readStream.schema(TABLES[name]).options(**options).parquet(f"{parent}{slash}{{{leaf}}}")

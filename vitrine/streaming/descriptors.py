@@ -1,5 +1,7 @@
 """The feature stage: describing registered downloads, and writing descriptors to the image table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +27,13 @@ def stream_describe_downloads(
     out_dir: str | None = None,
     pace: Pace = Pace(),
     extractor: Extractor = block_colour_histogram,
+    formats: Sequence[str] | None = None,
 ) -> DataFrame:
     """As path cells arrive, describe each image's file and set its features in the image table.
 
     A cell no newer than the one already handled is passed over. Missing and broken files are set aside,
-    and leave their image without features, whatever an earlier path gave.
+    and leave their image without features, whatever an earlier path gave. Only plain 8-bit PNGs count,
+    unless ``formats`` are named.
     """
     store = Store(spark, out_dir)
     handled = store.stream_table("descriptions", DESCRIPTIONS, ["id"])
@@ -38,10 +42,11 @@ def stream_describe_downloads(
         paths = latest_paths(cells)
         known = handled.read_matching(paths).selectExpr("id", "struct(written_at, image_path) AS known")
         newer = paths.join(known, "id", "left").where("known IS NULL OR known < struct(written_at, image_path)")
-        described = describe_stored(newer.drop("known"), source, extractor)
+        described = describe_stored(newer.drop("known"), source, extractor, formats)
         features = described.select("id", encode("vector").alias("features"))
+        failed = described.select("id", "image_path", "reason").dropna()
         together(
-            lambda: store.set_aside("descriptions", described.select("id", "image_path", "reason").dropna(), batch_id),
+            lambda: store.set_aside_batch("descriptions", failed, batch_id),
             lambda: store.images.set_features(features, F.current_timestamp()),
         )
         handled.revise(described, batch_id)
@@ -62,7 +67,7 @@ def stream_feature_writer(
 
     def write_features(events: DataFrame, batch_id: int) -> None:
         checked = events.withColumn("reason", feature_fault())
-        store.set_aside("feature_writes", checked.where(F.col("reason").isNotNull()), batch_id)
+        store.set_aside_batch("feature_writes", checked.where(F.col("reason").isNotNull()), batch_id)
         sound = checked.where(F.isnull("reason")).select("id", "emitted_at", encode(pack("features")).alias("features"))
         store.images.upsert(stamp_rows(sound, "emitted_at"))
 

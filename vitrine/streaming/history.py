@@ -1,6 +1,6 @@
 """Streams that match each event with the batch that was in force when the event was emitted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.codec import pack
@@ -9,17 +9,19 @@ from vitrine.operators.members import STATE_KEY, label_events, take_nearer_membe
 from vitrine.operators.nearest import assign
 from vitrine.operators.points import event_fault, event_points
 from vitrine.operators.snapshots import BY_BATCH, centres_of, current_clusters, snapshot_state, with_batch_in_force
-from vitrine.operators.staging import measure, stage
+from vitrine.operators.staging import Measured, measure, stage
 from vitrine.schemas import BINARY, DOUBLE, INT, LONG, STRING, TABLES, TIMESTAMP, record
 from vitrine.session import together
 from vitrine.sinks.store import Store
+from vitrine.sinks.upserts import DatedTable, UpsertTable
 from vitrine.sources.tables import Source, read_table
 from vitrine.streaming.runner import Pace, drop_repeats, run_stream
 
 __all__ = ["stream_assign_events", "stream_snapshot_override"]
 
 OUTCOMES = record(id=STRING, keyword=STRING, outcome=STRING, batch_version=LONG, cluster_index=INT, distance=DOUBLE)
-EVENTS = record(keyword=STRING, id=STRING, emitted_at=TIMESTAMP, vector=BINARY)
+EVENTS = record(keyword=STRING, id=STRING, emitted_at=TIMESTAMP, emitted_ms=LONG, vector=BINARY)
+NEWEST = record(keyword=STRING, newest=LONG)
 STATES = record(
     keyword=STRING,
     batch_version=LONG,
@@ -37,17 +39,17 @@ def stream_assign_events(
 ) -> DataFrame:
     """Write each event's cluster to ``event_assignments``; set aside those that are invalid or have no batch."""
     store = Store(spark, out_dir)
-    assignments = store.log("event_assignments", OUTCOMES)
+    assignments = store.stream_output("event_assignments", OUTCOMES)
 
     def assign_batch(events: DataFrame, batch_id: int) -> None:
         batches = read_table(spark, source, "batch_clusters")
         outcome = F.when(F.col("reason").isNotNull(), "invalid").when(F.isnull("batch_version"), "no_snapshot")
         dated = with_batch_in_force(stage(events), batches).withColumn("outcome", outcome.otherwise("assigned"))
         skipped = dated.where("outcome != 'assigned'").select("id", "keyword", "emitted_at", "outcome", "reason")
-        store.set_aside("event_assignments", skipped, batch_id)
+        store.set_aside_batch("event_assignments", skipped, batch_id)
         points = dated.where("outcome = 'assigned'").withColumnRenamed("features", "vector")
         assigned = assign(points, centres_of(restrict(batches, points, BY_BATCH)), BY_BATCH)
-        assignments.write(assigned.withColumn("distance", F.sqrt("squared_distance")).to(OUTCOMES), batch_id)
+        assignments.append(assigned.withColumn("distance", F.sqrt("squared_distance")).to(OUTCOMES), batch_id)
 
     events = pace.read(spark, source, "feature_events").withColumn("reason", event_fault())
     run_stream("event_assignments", drop_repeats(events, "id"), assign_batch, store, pace)
@@ -67,8 +69,8 @@ def stream_snapshot_override(
     feed = drop_repeats(events, "id").unionByName(pace.read(spark, source, "batch_clusters"), allowMissingColumns=True)
     run_stream("batch_history", feed, history, store, pace)
 
-    newest = history.batches.read().groupBy("keyword").agg(F.max("batch_version").alias("newest"))
-    return lookup(with_member_distance(history.states.read()), newest, ["keyword"], spread_by=STATE_KEY).selectExpr(
+    states = with_member_distance(history.states.read())
+    return lookup(states, history.newest.read(), ["keyword"], spread_by=STATE_KEY).selectExpr(
         *STATE_KEY, "event_count", "member_id", "distance", "batch_version = newest AS is_current"
     )
 
@@ -76,28 +78,37 @@ def stream_snapshot_override(
 class BatchHistory:
     """The state of every batch's clusters, kept from a stream of cluster rows and events in any order.
 
-    Events normally just add to the state. A batch that arrives after events from its time takes those
-    over from the batch before it, so events are logged, and the two batches' share of them is replayed.
+    Events normally just add to the state. A batch that arrives after events from its time takes those over from the
+    batch before it, so events are logged, and the two batches' share of them is replayed. Events, batches and states
+    are kept by day, and a micro-batch reads none from before the batch that was in force when its rows begin.
     """
 
     def __init__(self, source: Source, store: Store):
         self.source = source
         self.store = store
-        self.batches = store.stream_table("history/batches", TABLES["batch_clusters"], [*BY_BATCH, "cluster_id"])
-        self.events = store.stream_table("history/events", EVENTS, ["id"])
-        self.states = store.stream_table("history/states", STATES, STATE_KEY)
+        by_cluster = [*BY_BATCH, "cluster_id"]
+        self.batches = store.dated_table("history/batches", TABLES["batch_clusters"], by_cluster, "batch_version")
+        self.events = store.dated_table("history/events", EVENTS, ["id"], "emitted_ms")
+        self.states = store.dated_table("history/states", STATES, STATE_KEY, "batch_version")
+        self.newest = UpsertTable(store.spark, store.path("history/newest"), NEWEST, _newest)
 
     def __call__(self, arrivals: DataFrame, batch_id: int) -> None:
-        arrived = measure(arrivals, clusters=F.count("cluster_id"))
+        dated = arrivals.withColumn("emitted_ms", F.unix_millis("emitted_at"))
+        arrived = measure(dated, clusters=F.count("cluster_id"))
         if self.states.has(batch_id):
             return
         events = arrived.rows.where("id IS NOT NULL").select(EVENTS.names)
         clusters = arrived.rows.where("id IS NULL").select(TABLES["batch_clusters"].names).distinct()
-        together(lambda: self.events.revise(events, batch_id), lambda: self.batches.revise(clusters, batch_id))
+        in_force = self._in_force_before(arrived.rows)
+        together(
+            lambda: self.events.revise(events, batch_id),
+            lambda: self.batches.revise(clusters, batch_id),
+            lambda: self.newest.upsert(clusters.withColumnRenamed("batch_version", "newest")),
+        )
 
-        state = self.states.read_matching(arrived.rows)
+        state = _read_since(self.states, in_force)
         if arrived.figures["clusters"]:
-            fresh, replayed = self._start_over(clusters, batch_id)
+            fresh, replayed = self._start_over(clusters, in_force, batch_id)
             state, events = self.states.merge(state.unionByName(fresh)), events.unionByName(replayed)
         state = stage(state)
 
@@ -110,21 +121,48 @@ class BatchHistory:
         self.store.speed.replace_keywords(current_clusters(revised))
         self.states.revise(revised, batch_id)
 
-    def _start_over(self, clusters: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The first state of the batches that new cluster rows affect, and the logged events from their time."""
-        known = self.batches.read_matching(clusters)
-        first_new = clusters.groupBy("keyword").agg(F.min("batch_version").alias("first_new"))
-        cut_short = F.max(F.when(F.col("batch_version") < F.col("first_new"), F.col("batch_version")))
-        since = measure(
-            lookup(known.select(*BY_BATCH), first_new, ["keyword"])
-            .groupBy("keyword")
-            .agg(F.coalesce(cut_short, F.min("first_new")).alias("since"))
-        )
-        affected = lookup(known, since, ["keyword"]).where("batch_version >= since")
-        fresh = snapshot_state(affected, self.source)
-        earlier = self.events.unmerged(self.events.log.commits(), since).where(f"revision < {batch_id}")
-        logged = lookup(earlier, since, ["keyword"], spread_by=["id"])
+    def _in_force_before(self, arrivals: DataFrame) -> Measured:
+        """For each keyword: ``since`` when the batch before its earliest new row has been in force, if there is one.
+
+        That is nearly always its newest batch. Only for keywords with late rows are the earlier versions looked up.
+        """
+        time = F.coalesce("emitted_ms", F.try_subtract("batch_version", F.lit(1)), "batch_version")
+        earliest = arrivals.groupBy("keyword").agg(F.min(time).alias("earliest"))
+        is_late = F.col("newest") > F.col("earliest")
+        compared = earliest.join(self.newest.read_matching(arrivals), "keyword", "left")
+        keywords = measure(compared, late=F.count_if(is_late))
+        rows = keywords.rows
+        if keywords.figures["late"]:
+            versions = self.batches.read_matching(rows.where(is_late)).selectExpr("keyword", "batch_version AS newest")
+            rows = rows.unionByName(lookup(versions, rows.drop("newest"), ["keyword"]))
+        return _starts(rows, F.coalesce(F.max(F.when(~is_late, F.col("newest"))), F.min("earliest")))
+
+    def _start_over(self, clusters: DataFrame, in_force: Measured, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The first state of the batches that new cluster rows affect, and the logged events from their time.
+
+        The batch before a keyword's first new one is affected only if it has to give up events.
+        """
+        known, first_new = stage(_read_since(self.batches, in_force)), _starts(clusters, F.min("batch_version"))
+        taken_over = _read_since(self.events, first_new, batch_id).selectExpr("keyword", "true AS gives_up").distinct()
+        dated = lookup(lookup(known.select(*BY_BATCH), first_new, ["keyword"]), taken_over, ["keyword"], "left")
+        cut_short = F.max(F.when(F.col("gives_up") & (F.col("batch_version") < F.col("since")), F.col("batch_version")))
+        affected = _starts(dated, F.coalesce(cut_short, F.min("since")))
+        fresh = snapshot_state(lookup(known, affected, ["keyword"]).where("batch_version >= since"), self.source)
         return (
             fresh.withColumns({"event_count": F.lit(0), "revision": F.lit(batch_id)}),
-            self.events.merge(logged.where("unix_millis(emitted_at) >= since")).select(EVENTS.names),
+            _read_since(self.events, affected, batch_id).select(EVENTS.names),
         )
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("keyword").agg(F.max("newest").alias("newest"))
+
+
+def _starts(rows: DataFrame, since: Column) -> Measured:
+    return measure(rows.groupBy("keyword").agg(since.alias("since")), least=F.min("since"))
+
+
+def _read_since(table: DatedTable, starts: Measured, before_revision: int | None = None) -> DataFrame:
+    """Each keyword's rows from its own start on. The least start goes down into the scan."""
+    rows = table.read_since(starts.figures["least"], starts, before_revision)
+    return lookup(rows, starts, ["keyword"]).where(F.col(table.dated_by) >= F.col("since")).drop("since")

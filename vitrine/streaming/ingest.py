@@ -38,7 +38,6 @@ class Intake:
 
     Attributes:
         extractor: If given, pictures of the ``formats`` are described, and go to ``on_described`` as event points.
-        asks_for_malformed: Whether the downloader also gets the urls that lack a web scheme or a host.
     """
 
     source: Source
@@ -47,7 +46,6 @@ class Intake:
     extractor: Extractor | None = None
     formats: Sequence[str] = FORMATS
     on_described: Handler = field(default=lambda events, batch_id: None)
-    asks_for_malformed: bool = True
 
     def __post_init__(self):
         self.ledger = self.store.stream_table("downloads", LEDGER, ["id"])
@@ -57,7 +55,7 @@ class Intake:
             return
         downloader = self.downloader or recorded_downloads(read_table(self.store.spark, self.source, "remote_media"))
         photos = stage(self._new_photos(statuses))
-        is_asked = is_well_formed("image_url") | self.asks_for_malformed
+        is_asked = is_well_formed("image_url")
         # The bytes are staged here, once. Only the file table reads them again; all else needs just their number.
         responses = self._staged(responses_to(photos.where(is_asked), downloader))
         attempts = stage(with_response(photos, responses.drop("content")))
@@ -67,9 +65,8 @@ class Intake:
         reason = F.coalesce(F.when(~is_asked, "malformed_url"), "reason", undecodable)
         failed = attempts.select("keyword", "image_url", reason.alias("reason")).dropna()
         together(
-            lambda: self.store.set_aside("downloads", failed, batch_id),
-            lambda: self._store_files(stored, responses),
-            lambda: self.store.images.set_columns(stored.withColumn("features", encode("vector")), "emitted_at"),
+            lambda: self.store.set_aside_batch("downloads", failed, batch_id),
+            lambda: self._register(stored, responses),
             lambda: self.on_described(stored.select("keyword", "id", "emitted_at", "vector").dropna(), batch_id),
         )
         self.ledger.revise(stored.withColumn("is_described", F.col("vector").isNotNull()), batch_id)
@@ -90,13 +87,16 @@ class Intake:
         sized = responses.withColumn("size_bytes", F.octet_length("content"))
         if self.extractor is None:
             return stage(sized.withColumn("vector", F.lit(None).cast("binary")))
-        return describe_photos(sized, self.extractor, self.formats)
+        return stage(describe_photos(sized, self.extractor, self.formats))
 
-    def _store_files(self, stored: DataFrame, responses: DataFrame) -> None:
-        """Of the urls that share a path, the latest is chosen before any bytes are moved."""
+    def _register(self, stored: DataFrame, responses: DataFrame) -> None:
+        """Write the images and then their files, which so never seem unnamed. A shared path gets its latest url's."""
         latest = first_per_key(stored, ["image_path"], [F.desc("emitted_at"), "image_url"])
-        paths = latest.selectExpr("image_url", "image_path AS file_path", "emitted_at AS modified_at")
-        self.store.files.upsert_merged(lookup(responses.select("image_url", "content"), paths, ["image_url"]))
+        paths, _ = together(
+            lambda: measure(latest.selectExpr("image_url", "image_path AS file_path", "emitted_at AS modified_at")),
+            lambda: self.store.images.set_columns(stored.withColumn("features", encode("vector")), "emitted_at"),
+        )
+        self.store.files.upsert(lookup(responses.select("image_url", "content"), paths, ["image_url"]))
 
 
 def stream_photo_ingest(
@@ -111,6 +111,6 @@ def stream_photo_ingest(
     Downloads are answered from ``remote_media`` unless another downloader is given. Malformed urls are set aside.
     """
     store = Store(spark, out_dir)
-    intake = Intake(source, store, downloader, asks_for_malformed=False)
+    intake = Intake(source, store, downloader)
     run_stream("intake", pace.read(spark, source, "statuses"), intake, store, pace)
     return intake.ledger.read().select("keyword", "image_url", "id", "image_path", "size_bytes")

@@ -9,7 +9,7 @@ from vitrine.functions.vectors import distance, divide
 from vitrine.operators.nearest import assign
 from vitrine.operators.photos import keyword_photos, match_keywords, photo_urls
 from vitrine.operators.points import event_points
-from vitrine.operators.snapshots import BY_BATCH, current_centres
+from vitrine.operators.snapshots import BY_BATCH, current_centres, recent_batches
 from vitrine.operators.staging import stage
 from vitrine.operators.vector_sums import sum_vectors
 from vitrine.schemas import DOUBLE, INT, LONG, STRING, VECTOR, record
@@ -71,7 +71,7 @@ def stream_cluster_drift(
     sums = store.stream_table("event_sums", EVENT_SUMS, keys)
 
     def sum_batch(events: DataFrame, batch_id: int) -> None:
-        current = current_centres(read_table(spark, source, "batch_clusters"))
+        current = current_centres(recent_batches(spark, source))
         centres = current.withColumn("cluster_id", F.struct("batch_version", "cluster_id"))
         events = stage(events)
         assigned = assign(events, centres, keep_vector=True).selectExpr(
@@ -83,7 +83,7 @@ def stream_cluster_drift(
     events = event_points(pace.read(spark, source, "feature_events"))
     run_stream("event_sums", drop_repeats(events, "id"), sum_batch, store, pace)
     return (
-        current_centres(read_table(spark, source, "batch_clusters"))
+        current_centres(recent_batches(spark, source))
         .join(sums.read(), keys, "left")
         .withColumn("stream_mean", divide("vector", F.col("event_count")))
         .select(

@@ -28,18 +28,19 @@ def stream_snapshot_feed(
     Returns the clusters of all such batches, which are kept in the table ``snapshot_feed``. A batch whose rows
     arrive apart is renumbered as it grows. One that arrives after a newer batch enters the feed but not the speed
     table, and rows that arrive again change nothing. Of the earlier batches only the growing ones are read.
+    A store's batches arrive whole, and only once they are published.
     """
     store, writes = Store(spark, out_dir), read_table(spark, source, "speed_writes")
-    feed = store.stream_table("snapshot_feed", FEED, BY_CLUSTER)
+    feed = store.dated_table("snapshot_feed", FEED, BY_CLUSTER, "batch_version")
     seen = measure(writes.groupBy("keyword").agg(F.max("batch_version").alias("seen")))
-    store.speed.upsert(writes)
+    store.speed.take_in(writes)
 
     def pass_on(arrivals: DataFrame, batch_id: int) -> None:
         if feed.has(batch_id):
             return
         newer = lookup(arrivals.distinct(), seen, ["keyword"], "left").where("seen IS NULL OR batch_version > seen")
         arrived = measure(newer.drop("seen"), oldest=F.min("batch_version"))
-        recent = feed.read_matching(arrived).where(F.col("batch_version") >= arrived.figures["oldest"])
+        recent = feed.read_since(arrived.figures["oldest"], arrived)
         earlier = stage(restrict(recent, arrived, BY_BATCH).drop("revision", "cluster_index"))
         added = with_representative(arrived.rows.join(earlier, BY_CLUSTER, "left_anti"), source).drop("member_keyword")
         batches = stage(with_cluster_index(added.unionByName(earlier.join(added, list(BY_BATCH), "left_semi"))))

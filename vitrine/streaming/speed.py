@@ -22,10 +22,11 @@ from vitrine.operators.photos import Downloader
 from vitrine.operators.pictures import Extractor
 from vitrine.operators.points import event_points, faulty_events
 from vitrine.operators.ranking import highest_per_key
-from vitrine.operators.snapshots import BY_BATCH, current_clusters, with_cluster_index
+from vitrine.operators.snapshots import BY_BATCH, current_clusters, recent_batches, with_cluster_index
 from vitrine.operators.staging import measure, stage
 from vitrine.schemas import DOUBLE, INT, LONG, STRING, TABLES, TIMESTAMP, record
 from vitrine.session import together
+from vitrine.sinks.cluster_table import ClusterTable
 from vitrine.sinks.speed_table import KEY, latest_speed_rows
 from vitrine.sinks.store import Store
 from vitrine.sources.tables import Source, locate, read_table, with_tables
@@ -57,49 +58,58 @@ class SpeedLayer:
     """Keeps the store's speed table current. That table is its only state, so it can stop at any time.
 
     With a ``source``, newer batches in it are loaded before each micro-batch, and also while no input arrives.
-    After the first time only the files that are new to its clusters table are read. An observer sees each
-    micro-batch before the table changes.
+    After the first time only what is new to its clusters table is read: a store's later commits, or a folder's
+    further files. An observer sees each micro-batch before the table changes.
     """
 
     def __init__(self, store: Store, source: Source | None, observe: Observer | None = None):
         self.store = store
         self.source = source
         self.observe = observe
-        self._seen_files: set[str] | None = None
+        # The number of the last commit of the clusters table that was loaded, or the files that were.
+        self._seen: int | set[str] | None = None
         self._writing = threading.RLock()
 
     def run(self, name: str, stream: DataFrame, handle: Handler, pace: Pace) -> None:
         """Run a stream whose handler calls ``absorb``."""
         run_streams({name: (stream, handle)}, self.store, pace, each_interval=self.load_batches)
-        if self._seen_files is None:
+        if self._seen is None:
             self.load_batches()
 
     def load_batches(self) -> None:
         if self.source is None:
             return
         with self._writing:
-            spark, files = self.store.spark, set()
-            # Only the caller knows what a function makes of its files, so its table is checked whole each time.
-            if not callable(locate(self.source, "batch_clusters")):
-                files = set(read_table(spark, self.source, "batch_clusters").inputFiles())
-            if not self._seen_files:
-                self.store.speed.load_due_batches(self.source)
-            elif new := files - self._seen_files:
-                arrived = spark.read.schema(TABLES["batch_clusters"]).parquet(*map(unquote, new))
+            seen, arrived = self._look_for_batches()
+            if arrived is not None:
                 self.store.speed.load_arrivals(self.source, arrived)
-            self._seen_files = files
+            elif seen != self._seen or seen == set():
+                self.store.speed.load_due_batches(self.source)
+            else:
+                return
+            self.after_loading()
+            self._seen = seen
+
+    def after_loading(self) -> None:
+        """Called whenever new batches may have replaced rows of the table."""
 
     def absorb(self, events: DataFrame, batch_id: int) -> None:
-        """Offer event points to their clusters, and write all clusters of the keywords that they touch."""
         with self._writing:
             self.load_batches()
-            state = measure(self.store.speed.state(events))
-            if state.count:
-                labelled = label_events(events, state.rows)
-                if self.observe:
-                    labelled = stage(labelled)
-                    self.observe(state.rows, labelled, batch_id)
-                self.store.speed.write_state(take_nearer_members(state.rows, labelled))
+            self.offer(events, batch_id)
+
+    def offer(self, events: DataFrame, batch_id: int | None = None) -> None:
+        """Offer event points to their clusters, and write all clusters of the keywords that they touch."""
+        state = measure(self.store.speed.state(events))
+        if state.count:
+            labelled = label_events(events, state.rows)
+            if self.observe:
+                labelled = stage(labelled)
+                self.observe(state.rows, labelled, batch_id)
+            self.store.speed.write_state(self.improved(state.rows, labelled))
+
+    def improved(self, state: DataFrame, labelled: DataFrame) -> DataFrame:
+        return take_nearer_members(state, labelled)
 
     def follow_events(self, source: Source, pace: Pace, reading: str = "") -> DataFrame:
         """Absorb the stream of feature events, and return the resulting state with its distances.
@@ -109,13 +119,26 @@ class SpeedLayer:
 
         def absorb_batch(events: DataFrame, batch_id: int) -> None:
             together(
-                lambda: self.store.set_aside(f"events{reading}", faulty_events(events), batch_id),
+                lambda: self.store.set_aside_batch(f"events{reading}", faulty_events(events), batch_id),
                 lambda: self.absorb(event_points(events), batch_id),
             )
 
         self.run(f"speed{reading}", pace.read(self.store.spark, source, "feature_events"), absorb_batch, pace)
         return with_member_distance(self.store.speed.state())
 
+    def _look_for_batches(self) -> tuple[int | set[str], DataFrame | None]:
+        """How far the clusters table now goes, and its new rows if there are any and they can be told apart."""
+        spark, location = self.store.spark, locate(self.source, "batch_clusters")
+        if isinstance(location, ClusterTable):
+            if not isinstance(self._seen, int):
+                return location.log.next_number() - 1, None
+            commits = location.log.commits(after=self._seen)
+            return (commits[-1].number, location.log.read(commits)) if commits else (self._seen, None)
+        # Only the caller knows what a function makes of its files, so its table is checked whole each time.
+        files = set() if callable(location) else set(read_table(spark, self.source, "batch_clusters").inputFiles())
+        new = files - self._seen if self._seen else None
+        return files, spark.read.schema(TABLES["batch_clusters"]).parquet(*map(unquote, new)) if new else None
+
 
 def stream_speed_clusters(
     spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = Pace()
@@ -189,7 +212,7 @@ def speed_layer_end_to_end(
     )
     member = F.struct("cluster_index", F.coalesce("cluster_nearest_member_id", "nearest_point").alias("id"))
     members = (
-        with_cluster_index(current_clusters(read_table(spark, source, "batch_clusters")))
+        with_cluster_index(current_clusters(recent_batches(spark, source)))
         .join(store.speed.read(), [*KEY, "batch_version"], "left")
         .groupBy("keyword")
         .agg(F.sort_array(F.collect_list(member))["id"].alias("member_ids"))

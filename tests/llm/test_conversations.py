@@ -46,7 +46,8 @@ def cheapest(turns: list[tuple], faults: list[str | None]) -> tuple:
     def extended(scripts: list[tuple], edits: list[tuple]) -> list[tuple]:
         return best([tuple(old + new for old, new in zip(script, edit)) for script in scripts for edit in edits])
 
-    insertions = [(2 * n, "I" * n, [(role, "", None) for role in new]) for n in range(3) for new in product(ROLES, repeat=n)]
+    inserted = [roles for count in range(3) for roles in product(ROLES, repeat=count)]
+    insertions = [(2 * len(roles), "I" * len(roles), [(role, "", None) for role in roles]) for roles in inserted]
     scripts = best(insertions)
     for (turn, role, text), fault in zip(turns, faults):
         edits, extra = [(3, "D", [])], int(fault == "truncated")
@@ -125,7 +126,8 @@ def test_the_agenda_finds_the_least_of_all_scripts(kinds, costs):
         extra = costs.truncated * kind.isupper()
         kept = [(extra, "K", kind.lower()), *((costs.rerole + extra, "R", new) for new in "ua")]
         choices += [[(costs.delete, "D", ""), *kept * (kind != "-")], insertions]
-    scripts = ((sum(cost), "".join(audit), "".join(roles)) for parts in product(*choices) for cost, audit, roles in [zip(*parts)])
+    columns = (zip(*parts) for parts in product(*choices))
+    scripts = ((sum(cost), "".join(audit), "".join(roles)) for cost, audit, roles in columns)
     least = min(script[:2] for script in scripts if re.fullmatch("(s?(ua)+)?", script[2]))
     assert turn_edits.repair(kinds + END, START, DONE, costs)[:2] == least
 

@@ -26,8 +26,8 @@ def tree_of(nodes: list[str], fanout: int) -> tuple[str, list[list[tuple]]]:
         return nodes[0], [[]]
     runs = [nodes[at : at + fanout] for at in range(0, len(nodes), fanout)]
     root, above = tree_of([digest(*run) for run in runs], fanout)
-    steps = [[("".join(run[:at]), "".join(run[at + 1 :])), *up] for run, up in zip(runs, above) for at in range(len(run))]
-    return root, steps
+    places = ((run, at, up) for run, up in zip(runs, above) for at in range(len(run)))
+    return root, [[("".join(run[:at]), "".join(run[at + 1 :])), *up] for run, at, up in places]
 
 
 def brute_force(rows: list[tuple], fanout: int = 8) -> list[tuple]:
@@ -62,7 +62,7 @@ def test_the_sample_equals_brute_force(spark, sample_dir):
 
 
 @pytest.mark.parametrize("fanout, partition_levels", [(8, 1), (3, 0), (2, 2)])
-def test_ragged_trees_equal_brute_force_however_they_are_cut(spark, tight_limits, monkeypatch, fanout, partition_levels):
+def test_ragged_trees_equal_brute_force_in_any_partitions(spark, tight_limits, monkeypatch, fanout, partition_levels):
     monkeypatch.setattr(merkle, "LANES_AT_ONCE", 3)
     sizes = {None: 9, "": 1, "Z": 64, "en": 521, "de": 65, "é": 8, "￿": 2, "😀": 27, "fr": 1, "es": 73}
     rows = made_up(sizes)
@@ -90,7 +90,7 @@ def test_a_stored_manifest_tells_which_rows_changed_or_went_missing(spark, out):
     built = build_manifest(corpus(spark, rows), partition_levels=1)
     built.leaves.write.parquet(f"{out}/leaves")
     built.partitions.write.parquet(f"{out}/partitions")
-    manifest = Manifest(spark.read.parquet(f"{out}/leaves"), spark.read.parquet(f"{out}/partitions"), partition_levels=1)
+    manifest = Manifest(*(spark.read.parquet(f"{out}/{name}") for name in ("leaves", "partitions")), partition_levels=1)
 
     # Made-up tampering: another text, a character moved from one field to the next, a null, and a lost row.
     changed = [(*rows[0][:4], "other"), (rows[1][0], "we", "ben", *rows[1][3:]), (*rows[2][:4], None)]

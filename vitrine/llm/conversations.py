@@ -53,12 +53,11 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), piece_turns:
     key = F.struct(F.col("conv_id").cast("long").alias("id")).alias("key")
     rows = turns.select(key, F.col("turn").cast("long"), *(sound_text(name).alias(name) for name in ("role", "text")))
     long = measure(rows.groupBy("key").count().where(F.col("count") > piece_turns), most=F.max("count"))
-    whole = (lookup(rows, long, ["key"], "left_anti") if long.count else rows).selectExpr(
-        "*", "0L AS piece", "false AS came_earlier", "true AS is_last"
-    )
-    pieces = _gathered(whole).withColumns({"entry": F.lit(START), "exit": F.lit(DONE)})
+    short = lookup(rows, long, ["key"], "left_anti") if long.count else rows
+    whole = _gathered(short.selectExpr("*", "false AS came_earlier", "true AS is_last"), ["key"])
+    pieces = whole.withColumns({"piece": F.lit(0).cast("long"), "entry": F.lit(START), "exit": F.lit(DONE)})
     if long.count:
-        parts = stage(_gathered(_cut(lookup(rows, long, ["key"], "left_semi"), piece_turns)))
+        parts = stage(_gathered(_cut(lookup(rows, long, ["key"], "left_semi"), piece_turns), BY_PIECE))
         ways = _each(lambda kinds: turn_edits.ways_through(turn_edits.edits(kinds, costs), len(kinds)), WAYS, "kinds")
         ends = _ends(parts.select(*BY_PIECE, ways.alias("ways")), -(-long.figures["most"] // piece_turns), piece_turns)
         pieces = pieces.unionByName(lookup(parts, ends, BY_PIECE, spread_by=["piece"]))
@@ -139,18 +138,19 @@ def _cut(rows: DataFrame, piece_turns: int) -> DataFrame:
     """Give the turns of long conversations their piece, and tell whether their words came in an earlier one."""
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
     words = F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)).alias("words")
-    placed = running_sum(numbered, ["key"], [*ORDER, "row"], F.lit(1)).select(
-        *rows.columns, words, F.expr(f"(through - 1) div {piece_turns} AS piece"), F.expr("through = overall AS is_last")
-    )
+    ranked = running_sum(numbered, ["key"], [*ORDER, "row"], F.lit(1))
+    piece, is_last = F.expr(f"(through - 1) div {piece_turns} AS piece"), F.expr("through = overall AS is_last")
+    placed = ranked.select(*rows.columns, words, piece, is_last)
     firsts = placed.groupBy("key", "words").agg(F.min("piece").alias("first"))
-    return lookup(placed, firsts, ["key", "words"], spread_by=["piece"]).selectExpr("*", "first < piece AS came_earlier")
+    compared = lookup(placed, firsts, ["key", "words"], spread_by=["piece"])
+    return compared.withColumn("came_earlier", F.col("first") < F.col("piece"))
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    """One row for each piece, with its ``found`` turns in order and their ``kinds``."""
-    repeat = F.row_number().over(Window.partitionBy(*BY_PIECE, "role", "text").orderBy("turn"))
+def _gathered(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each value of the keys, with its ``found`` turns in order and their ``kinds``. It shuffles once."""
+    repeat = F.row_number().over(Window.partitionBy(*keys, "role", "text").orderBy("turn"))
     last_character = F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1))
-    marked = rows.repartition(*BY_PIECE).withColumns({"repeat": repeat, "last_character": last_character})
+    marked = rows.repartition(*keys).withColumns({"repeat": repeat, "last_character": last_character})
     fault = (
         F.when(F.col("last_character") == "", "blank")
         .when(F.col("came_earlier") | (F.col("repeat") > 1), "duplicate")
@@ -163,10 +163,11 @@ def _gathered(rows: DataFrame) -> DataFrame:
         return F.when(turn["fault"].isNull(), letter).when(turn["fault"] == "truncated", F.upper(letter))
 
     turns = F.sort_array(F.collect_list(F.struct(*ORDER, "repeat", fault.alias("fault"))))
-    pieces = marked.groupBy(*BY_PIECE).agg(turns.alias("found"), F.max("is_last").alias("is_last"))
-    kinds = F.concat(F.array_join(F.transform("found", kind), "", UNUSABLE), F.when(F.col("is_last"), END).otherwise(""))
+    pieces = marked.groupBy(*keys).agg(turns.alias("found"), F.max("is_last").alias("is_last"))
+    end = F.when(F.col("is_last"), END).otherwise("")
+    kinds = F.concat(F.array_join(F.transform("found", kind), "", UNUSABLE), end)
     found = F.transform("found", lambda turn: turn.dropFields("repeat"))
-    return pieces.select(*BY_PIECE, found.alias("found"), kinds.alias("kinds"))
+    return pieces.select(*keys, found.alias("found"), kinds.alias("kinds"))
 
 
 def _ends(pieces: DataFrame, most: int, fan_in: int) -> DataFrame:

@@ -1,6 +1,9 @@
 import html
+import random
 import re
 from functools import reduce
+from itertools import groupby
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +11,8 @@ from hypothesis import strategies as st
 
 from tests.llm.support import prose, unordered, with_clashing_columns
 from vitrine.llm.corpus import read
-from vitrine.llm.page_patterns import merge, read_page
+from vitrine.llm.page_patterns import Node, merge
+from vitrine.llm.page_reading import read_page
 from vitrine.llm.page_text import extract_main_text, infer_wrappers
 from vitrine.llm.queries import page_main_text
 
@@ -67,6 +71,74 @@ def made_up_section_page(number: int) -> tuple[str, str]:
     return f'<div class="{name}">{story}{notice}<div>{comments}</div></div>', "\n\n".join(blocks)
 
 
+def awkward_articles(number: int) -> dict[str, tuple[str, list[str]]]:
+    """Made-up pages whose markup could mislead, each with the blocks of its article."""
+    title, first, second, third, fourth, fifth = blocks = [prose(100 * number + n, 25 if n else 5) for n in range(6)]
+    body, head = f"<p>{first}</p><p>{second}</p>", f"<h1>{title}</h1>"
+    steps = [text for n in range(3) for text in (f"Step {n + 1}", blocks[3 + n])]
+    links = [prose(-number - n, 3) for n in range(3)]
+    link_list = "<ul>" + "".join(f'<li><a href="/x">{link}</a></li>' for link in links) + "</ul>"
+    widget = '<div class="elementor-widget-container">{}</div>'.format
+
+    def comments(record: str) -> str:
+        seeds = range(99 * number, 99 * number + 6 + 9 * number % 40)
+        return "".join(record.format(prose(seed, 2), f"May {seed}", prose(-seed, 40)) for seed in seeds)
+
+    remark = '<span class="hljs-comment">#</span> <span class="token comment">b</span>'
+    step = '<div class="step"><div>{}</div><p>{}</p></div>'
+    parts = "<div class=a>{}</div><div class=b>{}</div><div class=c>{}</div><div class=d>Answer</div>"
+    return {
+        "category": (f'<article class="post category-social-media"><h2>{title}</h2>{body}</article>', blocks[:3]),
+        "widget": (head + widget(body), blocks[:3]),
+        "widgets": (widget(head) + widget(body) + widget(f"<h2>{third}</h2>") + widget(f"<p>{fourth}"), blocks[:5]),
+        "shared": (f'{head}<div class="entry-content share-enabled">{body}</div>', blocks[:3]),
+        "misnamed": (f'{head}<div class="sidebar">{body}</div><div class=ad>{prose(number, 9)}</div>', blocks[:3]),
+        "section": (f'<article>{head}{body}<section id="related-work"><h2>{third}</h2><p>{fourth}', blocks[:5]),
+        "code": (f"{head}{body}<pre><code>{third} {remark}</code></pre>", [*blocks[:3], f"{third} # b"]),
+        "steps": (f"<div>{head}{body}" + (3 * step).format(*steps), blocks[:3] + steps),
+        "links": (f"{link_list}{head}{body}{link_list}<p>{third}", [*blocks[:3], *links, third]),
+        "sources": (f"<div>{link_list}</div><article>{head}{body}{link_list}</article>", blocks[:3] + links),
+        "grouped": (f"<div><h2>{title}</h2>{body}</div><div class=x>{comments(parts)}</div>", blocks[:3]),
+        "boxed": (f"<div><h2>{title}</h2>{body}</div>{comments(f'<div class=x>{parts}</div>')}", blocks[:3]),
+        "recipe": (
+            f"<article>{head}<h2>Ingredients</h2><ul><li>{third}<li>{fourth}</ul><h2>Method</h2>{body}<div>Share</div>",
+            [title, "Ingredients", third, fourth, "Method", first, second],
+        ),
+        "table": (
+            f"{head}{body}<table><tr><th>Kind<th>Use<tr><td>{third}<td>{fourth}</table><p>{fifth}",
+            [*blocks[:3], "Kind", "Use", *blocks[3:]],
+        ),
+    }
+
+
+def matches(expression: Node, page: Node) -> bool:
+    """Whether an expression matches a page, by following every way through it."""
+
+    def repeatedly(step, places: set[int]) -> set[int]:
+        reached = step(places)
+        while not (further := step(reached)) <= reached:
+            reached |= further
+        return reached
+
+    def through(nodes: list[Node], places: set[int]) -> set[int]:
+        for node in nodes:
+            fitting = {at for at, child in enumerate(page.children) if matches(node, child)}
+
+            def once(starts: set[int], fitting=fitting) -> set[int]:
+                return {at + 1 for at in starts & fitting}
+
+            reached = repeatedly(once, places) if node.repeated else once(places)
+            places = reached | places if node.optional else reached
+        return places
+
+    if expression.label != page.label:
+        return False
+    places = {0}
+    for group, run in ((group, list(run)) for group, run in groupby(expression.children, lambda node: node.group)):
+        places = repeatedly(lambda starts, run=run: through(run, starts), places) if group else through(run, places)
+    return len(page.children) in places
+
+
 def pages(spark, rows):
     return with_clashing_columns(spark.createDataFrame(list(rows), "page_id long, url string, html string"))
 
@@ -107,6 +179,56 @@ def test_notices_and_lone_comments_are_left_out_however_many_templates_a_host_ha
     assert unordered(found) == unordered((number, url, text) for number, url, _, text in made)
 
 
+def test_misleading_markup_loses_no_article_at_any_depth_or_number_of_pages(spark):
+    made = [
+        (number, f"//{name}-{count}-{depth}.example", "<div>" * depth + source, "\n\n".join(blocks))
+        for count, depth in [(2, 0), (6, 0), (200, 0), (3, 10), (3, 50), (2, 2000)]
+        for number in range(count)
+        for name, (source, blocks) in awkward_articles(number).items()
+    ]
+    found = {row[:2]: row.text for row in extract_main_text(pages(spark, (row[:3] for row in made))).collect()}
+    assert sorted({url for number, url, _, text in made if found[number, url] != text}) == []
+
+
+def test_of_equally_heavy_parts_the_first_is_the_article(spark):
+    source = "".join(f"<div class={name}><h1>{name}</h1><p>{name} one<p>{name} two</div>" for name in "ab")
+    assert extract_main_text(pages(spark, [(1, "//tie.example", source)])).first().text == "a\n\na one\n\na two"
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_every_page_matches_the_wrapper_of_its_host(seed):
+    draw = random.Random(seed)
+    parts = ["<p>x", "<h2>x", "<hr>", "x<br><br>", "<ul><li>x</ul>", "<div>", "<div class=a>", "</div>", "</div>"]
+    runs = ["".join(draw.choices(parts, k=draw.randint(1, 7))) * draw.randint(1, 3) for _ in range(40)]
+    sources = ["".join(draw.choices(runs, k=draw.randint(0, 6))) for _ in range(12)]
+    wrapper = reduce(merge, (read_page(source)[0] for source in sources))
+    for source in sources:
+        own = read_page(source)[0]
+        with patch("vitrine.llm.page_reading.folded", list):
+            page = read_page(source)[0]
+        assert matches(own, page) and matches(wrapper, page)
+    assert not matches(wrapper, read_page("<h3>x</h3>")[0])
+
+
+@pytest.mark.parametrize("period, copies", [(2, 2), (5, 2), (5, 9), (40, 3)])
+def test_records_of_any_number_of_parts_fold(period, copies):
+    names = ["x" * (part + 1) for part in range(period)]
+    pattern = read_page("".join(f"<div class={name}>a</div>" for name in names) * copies)[0]
+    assert str(pattern) == "<page>(" + " ".join(f"<div.{name}>#text</>" for name in names) + ")+</>"
+
+
+def test_a_wrapper_grows_neither_with_mixed_blocks_nor_with_ids_of_single_pages(spark):
+    draw, tags = random.Random(0), ["p", "h2", "pre", "blockquote", "h3"]
+
+    def source(number: int, blocks: int) -> str:
+        body = "".join(f"<{tag}>{number} {at}</{tag}>" for at, tag in enumerate(draw.choices(tags, k=blocks)))
+        return f'<div class=t><div id="{"".join(draw.choices("qxzjkv", k=12))}"><h1>{number}</h1>{body}</div></div>'
+
+    rows = [(number, "//long.example", source(number, 8000)) for number in range(4)]
+    rows += [(number, "//many.example", source(number, 5 + number % 40)) for number in range(2000)]
+    assert max(len(wrapper) for _, wrapper in infer_wrappers(pages(spark, rows)).collect()) < 400
+
+
 def test_mismatches_become_optional_and_repeated_groups(spark):
     sources = [
         "<h1>a</h1><dl><dt>b<dd>c</dl><p>d",

@@ -1,82 +1,49 @@
 """Union-free regular expressions over the tokens of web pages (Crescenzi, Mecca and Merialdo, 2001).
 
-An expression is a sequence of tags and text slots, any run of which may be optional or repeated. As tags nest,
-it is kept as a tree. A page starts as an expression that matches only itself, and ``merge`` generalises one
-expression until it also matches another.
+An expression is a sequence of tags and text slots, any of which may be optional or repeated, and any run of which
+may be a repeated group. As tags nest, it is kept as a tree. A page starts as an expression that matches only itself.
+``folded`` resolves its repeats, and ``merge`` generalises one expression until it also matches another. Nothing here
+recurses, so a page may nest to any depth.
 """
 
 import heapq
-import html
-import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from difflib import SequenceMatcher
-from functools import reduce
 from itertools import groupby, pairwise
+from operator import attrgetter
 
 SLOT, LINK_SLOT = "#text", "#links"
-FURNITURE_MARK = "!"
-# An expression nests a page's outermost and innermost levels. Any levels between them lie side by side.
-OUTER_LEVELS, INNER_LEVELS = 48, 16
-LONGEST_PERIOD = 4
-
-# The tags that end a block of text. All others dissolve into the text.
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-PROSE_TAGS = {"p", "li", "dt", "dd", "pre", "blockquote", "caption", "figcaption", *HEADINGS}
-FURNITURE_TAGS = {"nav", "menu", "header", "footer", "aside", "dialog"}
-BLOCK_TAGS = PROSE_TAGS | FURNITURE_TAGS | {
-    "address", "article", "center", "details", "div", "dl", "fieldset", "figure", "form", "hgroup", "main", "ol",
-    "section", "summary", "table", "td", "th", "tr", "ul",
-}
-CONTROL_TAGS = {"button", "label", "select", "object", "audio", "video", "canvas"}
-VOID_TAGS = {"area", "base", "col", "embed", "img", "input", "link", "meta", "source", "track", "wbr"}
-# The open tags that a start tag closes, besides a paragraph or heading.
-CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-CLOSES["tr"] = {"td", "th", "tr"}
-
-# Words in a class, id or role that name something other than the article.
-FURNITURE_WORDS = {
-    "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "footer", "header", "masthead", "menu",
-    "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pager", "pagination", "popup", "promo",
-    "related", "replies", "reply", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
-}
-
-ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|noscript|template|iframe|svg)(?=[\s>])[^>]*+(?<!/)>?(.*?)(?:</\1\s*>|\Z)"
-    rf"|(/?)([a-z][^\s/>]*+)({ATTRIBUTES})>?"
-    r"|[!?][^>]*+>?)",
-    re.DOTALL | re.IGNORECASE | re.ASCII,
-)
-# Python refuses numbers of thousands of digits, and no character has more than seven.
-LONG_NUMBER = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
-ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-NAME_WORD = re.compile(r"\b(?:has|no|with|without)[-_]\S*|([A-Z]+(?![a-z])|[A-Z]?[a-z]+)")
-
-
-@dataclass
+# Siblings that each recur this often are a repeated group even if they follow no strict order, like the paragraphs,
+# headings and lists of a long article.
+RECURRENCES = 4
+# In an alignment, the n-th of equal siblings may pair with the others' n-th, give or take this many.
+BAND = 16
+
+
+@dataclass(eq=False, slots=True)
 class Node:
-    """A tag with what it encloses, a group of such, or a slot. The ``content`` of slots that merge is added up."""
+    """A tag with what it encloses, or a slot. The ``content`` of slots that merge is added up.
+
+    Neighbours that share a ``group`` other than 0 repeat together.
+    """
 
     label: str
     children: list["Node"] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
+    group: int = 0
     content: object = None
-    levels: int = field(default=0, repr=False, compare=False)
-    _places: dict[str, list[int]] | None = field(default=None, init=False, repr=False, compare=False)
+    _places: dict[str, list[int]] | None = field(default=None, init=False, repr=False)
 
     @property
     def tag(self) -> str:
         return self.label.partition(".")[0]
 
     @property
-    def is_group(self) -> bool:
-        return self.label[0] == "("
+    def recurs(self) -> bool:
+        return self.repeated or bool(self.group)
 
     def walk(self) -> Iterator["Node"]:
         waiting = [self]
@@ -90,104 +57,47 @@ class Node:
     def children_like(self, others: list["Node"]) -> list["Node"]:
         """The children that could pair with the others, found without going through those of every other template."""
         if self._places is None:
-            self._places = {}
-            for place, child in enumerate(self.children):
-                for label in _member_labels([child]):
-                    self._places.setdefault(label, []).append(place)
-        places = {place for label in _member_labels(others) for place in self._places.get(label, ())}
+            self._places = _places(child.label for child in self.children)
+        places = (place for label in {other.label for other in others} for place in self._places.get(label, ()))
         return [self.children[place] for place in sorted(places)]
 
-    def to_lists(self, convert: Callable) -> list:
-        content = None if self.content is None else convert(self.content)
-        return [self.label, [child.to_lists(convert) for child in self.children], self.optional, self.repeated, content]
+    def to_rows(self) -> list[tuple]:
+        """A row for each node in page order, with its content last."""
+        return [(n.label, len(n.children), n.optional, n.repeated, n.group, n.content) for n in self.walk()]
 
     @classmethod
-    def from_lists(cls, lists: list, convert: Callable) -> "Node":
-        label, children, optional, repeated, content = lists
-        nodes = [cls.from_lists(child, convert) for child in children]
-        return cls(label, nodes, optional, repeated, None if content is None else convert(content))
+    def from_rows(cls, rows: Sequence[Sequence], convert: Callable) -> "Node":
+        built = []
+        for label, count, *marks, content in reversed(rows):
+            children = [built.pop() for _ in range(count)]
+            built.append(cls(label, children, *marks, None if content is None else convert(content)))
+        return built[0]
 
     def __str__(self) -> str:
-        inner = " ".join(map(str, self.children))
-        text = f"({inner})" if self.is_group else f"<{self.label}>{inner}</>" if inner else self.label
-        return text + ["", "?", "+", "*"][self.optional + 2 * self.repeated]
-
-
-def read_page(source: str) -> tuple[Node, list[tuple[str, int]], str]:
-    """A page's expression, its blocks of text with their characters inside links, and its title.
-
-    Each slot holds the numbers of its blocks. Missing end tags are supplied, stray ones are passed over, and
-    tags without text are left out, except for a rule, which keeps what follows it out of the run before it.
-    Two line breaks end a block. A heading that repeats the title counts as ``h1``. Tags pair, and furniture
-    encloses its text, at any depth.
-    """
-    stack, blocks, pieces, title = [Node("page")], [], [], ""
-    linked, in_link, muted, muted_depth = 0, False, None, 0
-    open_tags = Counter()
-
-    def end_block() -> None:
-        nonlocal linked
-        if pieces and (text := " ".join("".join(pieces).split())):
-            label = LINK_SLOT if 2 * linked > len(text) and stack[-1].tag not in PROSE_TAGS else SLOT
-            stack[-1].children.append(Node(label, content=[len(blocks)]))
-            blocks.append((text, min(linked, len(text))))
-        pieces.clear()
-        linked = 0
-
-    def close(depth: int) -> None:
-        while len(stack) > depth:
-            open_tags[stack[-1].tag] -= 1
-            if (node := stack.pop()).children:
-                if node.tag in HEADINGS and blocks[-1][0] in title and 2 * len(blocks[-1][0]) > len(title):
-                    node.label = "h1" + node.label[2:]
-                stack[-1].levels = max(stack[-1].levels, node.levels + 1)
-                if len(stack) >= OUTER_LEVELS and node.levels >= INNER_LEVELS:
-                    stack[-1].children += _unnested(node)
-                else:
-                    node.children = _folded(node.children)
-                    stack[-1].children.append(node)
-
-    parts = MARKUP.split(source) + [None] * 5
-    tags = [tag and tag.lower() for tag in parts[4::6]]
-    for at, (last_tag, tag) in enumerate(pairwise([None, *tags])):
-        text, raw_tag, raw_text, closing, _, attributes = parts[6 * at : 6 * at + 6]
-        if text and not muted:
-            pieces.append(_decoded(text))
-            linked += in_link * len(pieces[-1].strip())
-        if not tag:
-            if not title and raw_tag and raw_tag.lower() == "title":
-                title = " ".join(_decoded(raw_text).split())
-        elif tag in BLOCK_TAGS:
-            end_block()
-            muted = None
-            if closing:
-                if open_tags[tag]:
-                    close(next(at for at in range(len(stack) - 1, 0, -1) if stack[at].tag == tag))
-                in_link = False
-                continue
-            while (above := stack[-1].tag) == "p" or above in HEADINGS or above in CLOSES.get(tag, ()):
-                close(len(stack) - 1)
-            stack.append(Node(_label(tag, attributes)))
-            open_tags[tag] += 1
-        elif tag == "hr":
-            end_block()
-            close(len(stack) - (stack[-1].tag == "p"))
-            if stack[-1].children:
-                stack[-1].children.append(Node(tag))
-        elif tag == "br" and last_tag == "br" and not text.strip():
-            end_block()
-        elif tag == "br":
-            pieces.append(" ")
-        elif muted:
-            muted_depth += (tag == muted) * (-1 if closing else 1)
-            muted = muted if muted_depth else None
-        elif not closing and _is_silent(tag, attributes):
-            muted, muted_depth = tag, 1
-        elif tag == "a":
-            in_link = not closing and "href" in attributes.lower()
-    end_block()
-    close(1)
-    return Node("page", _folded(stack[0].children)), blocks, title
+        texts = {}
+        for node in reversed(list(self.walk())):
+            runs = groupby(node.children, attrgetter("group"))
+            inner = " ".join(("({})+" if group else "{}").format(" ".join(map(texts.pop, run))) for group, run in runs)
+            texts[node] = f"<{node.label}>{inner}</>" if inner else node.label
+            texts[node] += ["", "?", "+", "*"][node.optional + 2 * node.repeated]
+        return texts[self]
+
+
+def folded(nodes: list[Node]) -> list[Node]:
+    """Turn siblings that repeat themselves, with a period of any length, into repeated nodes and groups."""
+    if len(nodes) < 2:
+        return nodes
+    singles, outlines = [], []
+    for (own, _), (first, *others) in groupby(nodes, lambda node: (outline(node), node.group)):
+        first.repeated |= bool(others)
+        _merge_all([(first, other) for other in others])
+        singles.append(first)
+        outlines.append(own)
+    if len(set(outlines)) < len(outlines):
+        for find_links in (_recurring, _repeating):
+            singles = _regrouped(singles, find_links(singles), pairs := [])
+            _merge_all(pairs)
+    return singles
 
 
 def merge(ours: Node, theirs: Node) -> Node:
@@ -195,52 +105,39 @@ def merge(ours: Node, theirs: Node) -> Node:
 
     What only one of them has becomes optional, and what either repeats stays repeated.
     """
-    ours.optional |= theirs.optional
-    ours.repeated |= theirs.repeated
-    if ours.content is not None:
-        ours.content += theirs.content
-        return ours
-    children = []
-    for our_child, their_child in aligned(ours.children, theirs.children):
-        if our_child and their_child:
-            children.append(merge(our_child, their_child))
-        else:
-            children.append(our_child or their_child)
-            children[-1].optional = True
-    ours.children, ours._places = children, None
+    _merge_all([(ours, theirs)])
     return ours
 
 
-def aligned(ours: list[Node], theirs: list[Node]) -> Iterator[tuple[Node | None, Node | None]]:
+def aligned(ours: list[Node], theirs: list[Node]) -> Iterable[tuple[Node | None, Node | None]]:
     """Two sequences side by side, in order, with None across from each node that finds no partner."""
-    if _labels(ours) == _labels(theirs):
+    if [node.label for node in ours] == [node.label for node in theirs]:
         return zip(ours, theirs)
-    return _aligned_by(_regrouped(ours, theirs), _regrouped(theirs, ours), [_outline, lambda node: node.label])
-
+    return _aligned_by(ours, theirs, [outline, attrgetter("label")])
 
-def is_furniture(node: Node) -> bool:
-    """Whether tag or names rule a part out. Names and forms do not if it encloses what is plainly the article."""
-    if node.tag == "form" or node.label.endswith(FURNITURE_MARK):
-        inside = {part.tag for part in node.walk()}
-        return node.tag in FURNITURE_TAGS or not ("main" in inside or {"h1", "p"} <= inside)
-    return node.tag in FURNITURE_TAGS
 
+def outline(node: Node) -> tuple:
+    return node.label, frozenset([child.label for child in node.children])
 
-def _unnested(node: Node) -> list[Node]:
-    """What takes the place of a tag between the outer and inner levels. Furniture and ``main`` keep their text."""
-    if is_furniture(node):
-        parts = [part for child in node.children for part in (child.children if _is_tall(child) else [child])]
-        return [Node(node.label, _folded(parts), levels=node.levels)]
-    if node.tag != "main":
-        return node.children
-    parts = []
-    for tall, run in groupby(node.children, _is_tall):
-        parts += run if tall else [Node(node.label, _folded(list(run)), levels=node.levels)]
-    return parts
 
-
-def _is_tall(node: Node) -> bool:
-    return node.levels >= INNER_LEVELS
+def _merge_all(pairs: list[tuple[Node, Node]]) -> None:
+    while pairs:
+        ours, theirs = pairs.pop()
+        ours.optional |= theirs.optional
+        ours.repeated |= theirs.repeated
+        if ours.content is not None:
+            ours.content += theirs.content
+            continue
+        rows = list(aligned(ours.children, theirs.children))
+        children = [our_child or their_child for our_child, their_child in rows]
+        for child, row in zip(children, rows):
+            child.optional |= None in row
+        if any(None in row or row[0].group != row[1].group for row in rows):
+            _unite_groups(children, [[node.group if node else 0 for node in side] for side in zip(*rows)])
+            children = _regrouped(children, _recurring(children), pairs)
+        # Pushed last, so a child has taken in its partner before it is itself folded into a sibling.
+        pairs += [row for row in rows if None not in row]
+        ours.children, ours._places = children, None
 
 
 def _aligned_by(ours: list[Node], theirs: list[Node], keys: list[Callable]) -> Iterator[tuple]:
@@ -252,83 +149,112 @@ def _aligned_by(ours: list[Node], theirs: list[Node], keys: list[Callable]) -> I
         unpaired = [(node, None) for node in ours], [(None, node) for node in theirs]
         yield from heapq.merge(*unpaired, key=lambda pair: (pair[0] or pair[1]).label)
         return
-    matcher = SequenceMatcher(None, list(map(keys[0], ours)), list(map(keys[0], theirs)), autojunk=False)
-    for verdict, start, end, their_start, their_end in matcher.get_opcodes():
-        parts = ours[start:end], theirs[their_start:their_end]
-        yield from zip(*parts) if verdict == "equal" else _aligned_by(*parts, keys[1:])
-
-
-def _folded(nodes: list[Node]) -> list[Node]:
-    """Turn each run that follows itself, shortest first, into one repeated node or group."""
-    for period in range(1, LONGEST_PERIOD + 1):
-        if len(nodes) < 2 * period:
-            break
-        outlines, folded, start = list(map(_outline, nodes)), [], 0
-        while start < len(nodes):
-            end = start + period
-            while end < len(nodes) and outlines[end : end + period] == outlines[start : start + period]:
-                end += period
-            if end > start + period:
-                folded.append(reduce(merge, (_group(nodes[at : at + period]) for at in range(start, end, period))))
-                folded[-1].repeated = True
-                start = end
-            else:
-                folded.append(nodes[start])
-                start += 1
-        nodes = folded
-    return nodes
-
-
-def _regrouped(nodes: list[Node], others: list[Node]) -> list[Node]:
-    """Group the runs that occur once here but are a group among the others."""
-    groups = {node.label for node in others if node.is_group}
-    regrouped, start = [], 0
-    while groups and start < len(nodes):
-        runs = (nodes[start : start + period] for period in range(LONGEST_PERIOD, 1, -1))
-        run = next((run for run in runs if _group(run).label in groups), nodes[start : start + 1])
-        regrouped.append(_group(run))
-        start += len(run)
-    return regrouped or nodes
-
-
-def _group(run: list[Node]) -> Node:
-    return run[0] if len(run) == 1 else Node(f"({' '.join(_labels(run))})", run)
-
-
-def _labels(nodes: list[Node]) -> list[str]:
-    return [node.label for node in nodes]
-
-
-def _member_labels(nodes: list[Node]) -> set[str]:
-    return {label for node in nodes for label in (_member_labels(node.children) if node.is_group else [node.label])}
-
-
-def _outline(node: Node) -> tuple:
-    return node.label, frozenset(_labels(node.children))
-
-
-def _decoded(text: str) -> str:
-    return html.unescape(LONG_NUMBER.sub(r"\1", text) if "&#" in text else text)
-
-
-def _label(tag: str, attributes: str) -> str:
-    """The tag with its first class or id, less any digits, and a mark if its names or style give it away.
-
-    A heading's id is an anchor made of its words, and so tells nothing about the template.
-    """
-    if not attributes:
-        return tag
-    values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role") if name != "id" or tag not in HEADINGS)
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or bool(HIDING.search(values.get("style", "")))
-    furniture = hidden or not FURNITURE_WORDS.isdisjoint(map(str.lower, NAME_WORD.findall(names)))
-    name = re.sub(r"[^A-Za-z_-]", "", next(iter(names.split()), "")) + FURNITURE_MARK * furniture
-    return f"{tag}.{name}" if name else tag
-
-
-def _is_silent(tag: str, attributes: str) -> bool:
-    """Whether an inline tag's text is a control or furniture."""
-    if tag in VOID_TAGS or tag in ("html", "body") or attributes.endswith("/"):
-        return False
-    named = "class" in attributes or "hidden" in attributes or "style" in attributes
-    return tag in CONTROL_TAGS or named and _label(tag, attributes).endswith(FURNITURE_MARK)
+    anchors = _common(list(map(keys[0], ours)), list(map(keys[0], theirs)))
+    for (start, their_start), (end, their_end) in pairwise([(-1, -1), *anchors, (len(ours), len(theirs))]):
+        yield from _aligned_by(ours[start + 1 : end], theirs[their_start + 1 : their_end], keys[1:])
+        yield from zip(ours[end : end + 1], theirs[their_end : their_end + 1])
+
+
+def _common(ours: list[Hashable], theirs: list[Hashable]) -> list[tuple[int, int]]:
+    """The places of a longest common subsequence within the ``BAND`` (Hunt and Szymanski, 1977)."""
+    places, seen, ends, trails = _places(theirs), Counter(), [], [None]
+    for at, symbol in enumerate(ours):
+        seen[symbol] += 1
+        for place in reversed(places[symbol][max(0, seen[symbol] - 1 - BAND) : seen[symbol] + BAND]):
+            length = bisect_left(ends, place)
+            if ends[length : length + 1] != [place]:
+                ends[length : length + 1] = [place]
+                trails[length + 1 : length + 2] = [((at, place), trails[length])]
+    pairs, trail = [], trails[-1]
+    while trail:
+        pair, trail = trail
+        pairs.append(pair)
+    return pairs[::-1]
+
+
+def _places(symbols: Iterable[Hashable]) -> dict[Hashable, list[int]]:
+    places = defaultdict(list)
+    for place, symbol in enumerate(symbols):
+        places[symbol].append(place)
+    return places
+
+
+def _recurring(nodes: list[Node]) -> set[int]:
+    """The places of the nodes that recur often, or are like one in a group, and follow another such."""
+    if len(nodes) < RECURRENCES:
+        return set()
+    outlines = list(map(outline, nodes))
+    counts, in_groups = Counter(outlines), {own for own, node in zip(outlines, nodes) if node.group}
+    often = [counts[own] >= RECURRENCES or own in in_groups for own in outlines]
+    is_new = [counts[own] > 1 for own in outlines]
+    return {at for at in range(1, len(nodes)) if often[at - 1] and often[at] and (is_new[at - 1] or is_new[at])}
+
+
+def _repeating(nodes: list[Node]) -> set[int]:
+    """The places within runs that follow themselves. It is enough to try one place in every period."""
+    outlines, links = list(map(outline, nodes)), set()
+    for period in range(2, len(nodes) // 2 + 1):
+        done = 0
+        for at in range(period - 1, len(nodes) - period, period):
+            if at >= done and outlines[at] == outlines[at + period]:
+                start, end = at, at + 1
+                while start > done and outlines[start - 1] == outlines[start - 1 + period]:
+                    start -= 1
+                while end + period < len(nodes) and outlines[end] == outlines[end + period]:
+                    end += 1
+                if end - start >= period:
+                    done = end + period - (end - start) % period
+                    links.update(range(start + 1, done))
+    return links
+
+
+def _runs(count: int, links: set[int]) -> Iterator[slice]:
+    """The runs of places in which each but the first is among the links."""
+    return (slice(*ends) for ends in pairwise(at for at in range(count + 1) if at not in links))
+
+
+def _group_links(groups: list[int]) -> set[int]:
+    spans = (places for group, places in _places(groups).items() if group)
+    return {at for places in spans for at in range(places[0] + 1, places[-1] + 1)}
+
+
+def _loosen(nodes: list[Node], groups: list[int]) -> None:
+    """Before nodes repeat as one group: whatever lies outside a group that they had must become optional."""
+    had = set(groups) - {0}
+    for node, group in zip(nodes, groups):
+        node.optional |= len(had) > (group in had)
+
+
+def _unite_groups(nodes: list[Node], sides: list[list[int]]) -> None:
+    """Give aligned nodes the groups of both sides. Groups that overlap become one."""
+    for number, run in enumerate(_runs(len(nodes), set().union(*map(_group_links, sides))), 1):
+        for groups in sides:
+            _loosen(nodes[run], groups[run])
+        for node in nodes[run]:
+            node.group = number * (run.stop - run.start > 1)
+
+
+def _regrouped(nodes: list[Node], links: set[int], pairs: list[tuple[Node, Node]]) -> list[Node]:
+    """Make each linked run one group of its different outlines. The repeats join the ``pairs`` to be merged."""
+    result, number = [], 0
+    for run in _runs(len(nodes), links | _group_links([node.group for node in nodes])):
+        if len(run := nodes[run]) > 1:
+            _loosen(run, [node.group for node in run])
+            run = _one_period(run, pairs)
+        number += len(run) > 1
+        for node in run:
+            node.group = number * (len(run) > 1)
+        result += run
+    return result
+
+
+def _one_period(run: list[Node], pairs: list[tuple[Node, Node]]) -> list[Node]:
+    """The first node of each outline. A new period begins wherever their order does not go on."""
+    outlines = list(map(outline, run))
+    places = _places(outlines)
+    periods = 1 + sum(places[later][0] <= places[earlier][0] for earlier, later in pairwise(outlines))
+    for first, *others in places.values():
+        run[first].optional |= 1 + len(others) < periods
+        run[first].repeated |= len(places) == 1
+        pairs += [(run[first], run[other]) for other in others]
+    return [run[own[0]] for own in places.values()]

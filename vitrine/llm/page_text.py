@@ -2,78 +2,43 @@
 
 1. Every page becomes an expression of ``page_patterns``. Pages of a host with the same expression share a
    *layout*, and the figures of their slots are added up before anything is shuffled.
-2. A host's layouts are aligned one after another into its *wrapper*: first in many shares, then the shares.
+2. Names that are rare on a host, such as a page's own id, are dropped. Its layouts are then aligned one after
+   another into its *wrapper*: first in many shares, then the shares.
 3. Each layout is aligned with the wrapper, whose figures over all the host's pages tell which slots are the
-   article: not those that never change, not lists of links, and not those outside the part with most prose.
+   article (see ``page_article``).
 4. The pages are joined with their layout's slots, and keep the text of those.
 """
 
 import json
-import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import groupby, islice
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from vitrine.llm.arrays import sliced
 from vitrine.llm.corpus import sound_text
-from vitrine.llm.page_patterns import (
-    BLOCK_TAGS,
-    HEADINGS,
-    PROSE_TAGS,
-    SLOT,
-    Node,
-    aligned,
-    is_furniture,
-    merge,
-    read_page,
-)
+from vitrine.llm.page_article import Figures, article_slots
+from vitrine.llm.page_patterns import Node, folded, merge
+from vitrine.llm.page_reading import MARKS, read_page
 from vitrine.operators.joins import lookup
 from vitrine.operators.staging import stage
+from vitrine.schemas import BINARY, LONG, STRING, record
 from vitrine.session import shuffle_partitions
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 # The shares of a host's layouts at each level of merging.
 SHARES = (4096, 64, 1)
-# Text is part of the template once it has stayed the same on this many pages that tell different stories.
-TEMPLATE_PAGES = 3
+# A name is part of a host's templates if pages of different stories have it, and one page in this many.
+PAGES_PER_NAME = 1000
 ROWS_PER_BATCH = 256
-# A slot with this share of its text in links is a menu.
-LINK_SHARE = 0.8
-# The share of the prose that makes a part the article, and the share if it has the headline and paragraphs.
-MAIN_SHARE, TITLED_SHARE = 0.6, 0.3
-# How much more or less prose counts under a headline or landmark, and in repeated records such as comments.
-LANDMARK_WEIGHT, RECORD_WEIGHT = 4.0, 0.25
-CONTAINERS = {"article", "center", "div", "form", "main", "section", "table", "td", "tr"}
-RECORDS = {"article", "div"}
-
-
-class Figures(NamedTuple):
-    """What is known of a slot: sums over its pages, and the range of the hashes of its text and of their stories."""
-
-    pages: int
-    chars: int
-    link_chars: int
-    least_text: int
-    most_text: int
-    least_story: int
-    most_story: int
-
-    def __add__(self, other: "Figures") -> "Figures":
-        return Figures(*(add(pair) for add, pair in zip((sum, sum, sum, min, max, min, max), zip(self, other))))
-
-    @property
-    def varies(self) -> bool:
-        return self.least_text != self.most_text
-
-    @property
-    def fixed(self) -> bool:
-        return not self.varies and self.pages >= TEMPLATE_PAGES and self.least_story != self.most_story
+NAMES = record(host=STRING, layout=BINARY, labels=ArrayType(STRING), pages=LONG, least_story=LONG, most_story=LONG)
+CHOICES = record(layout=BINARY, kept=ArrayType(BooleanType()))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -85,7 +50,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     is repeated or its id is null. Other columns are ignored, and an empty table gives no rows.
     """
     hosted = _hosted(pages)
-    choices = _choices(stage(_layouts(hosted)))
+    choices = _choices(stage(_generalised(_layouts(hosted))))
     schema = "page_id long, url string, layout binary, blocks array<string>, slots array<int>"
     chosen = lookup(hosted.mapInArrow(_blocks, schema), choices, ["layout"], "left", spread_by=["page_id"])
     article = F.filter("blocks", lambda _, place: F.get("kept", F.get("slots", place)))
@@ -99,24 +64,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def readable(patterns: pa.Array) -> pa.Array:
         return pa.array([str(_loaded(pattern)) for pattern in patterns.to_pylist()], pa.string())
 
-    return _wrappers(_layouts(_hosted(pages))).select("host", readable("pattern").alias("wrapper"))
-
-
-def article_slots(layout: Node, wrapper: Node) -> list[bool]:
-    """For each slot of a layout, whether it belongs to the article."""
-    _adopt_figures(layout, wrapper)
-    main = layout
-    while main.tag != "article" and main.children and not any(map(_starts_article, main.children)):
-        weights = list(map(_weight, main.children))
-        heaviest = main.children[weights.index(max(weights))]
-        is_titled = any(_headlines(heaviest)) and any(part.tag == "p" and part.repeated for part in heaviest.walk())
-        if heaviest.tag not in CONTAINERS or max(weights) <= (TITLED_SHARE if is_titled else MAIN_SHARE) * sum(weights):
-            break
-        main = heaviest
-    prose = set(map(id, _prose(layout)))
-    outer_headlines = [slot for slot in _headlines(layout) if slot.content.varies or id(slot) in prose]
-    chosen = set(map(id, [*_prose(main), *[*_headlines(main), *outer_headlines][:1]]))
-    return [id(slot) in chosen for slot in layout.slots()]
+    return _wrappers(_generalised(_layouts(_hosted(pages)))).select("host", readable("pattern").alias("wrapper"))
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
@@ -125,15 +73,15 @@ def _hosted(pages: DataFrame) -> DataFrame:
 
 
 def _layout_id(host: str, pattern: Node) -> bytes:
-    return xxh3_128_digest(f"{host} {pattern}".encode())
+    return xxh3_128_digest(repr([host, *(row[:-1] for row in pattern.to_rows())]).encode())
 
 
 def _dumped(pattern: Node) -> str:
-    return json.dumps(pattern.to_lists(list), separators=(",", ":"))
+    return json.dumps(pattern.to_rows(), separators=(",", ":"))
 
 
 def _loaded(pattern: str) -> Node:
-    return Node.from_lists(json.loads(pattern), Figures._make)
+    return Node.from_rows(json.loads(pattern), Figures._make)
 
 
 def _added(ours: Node, theirs: Node) -> Node:
@@ -164,6 +112,49 @@ def _layouts(hosted: DataFrame) -> DataFrame:
     return _combined(partial, "layout", _added)
 
 
+def _generalised(layouts: DataFrame) -> DataFrame:
+    """The layouts without the names that are rare on their host, so that a wrapper does not grow with its pages."""
+
+    def named(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for host, layout, pattern in rows:
+            nodes = list(_loaded(pattern).walk())
+            if figures := next((node.content for node in nodes if node.content), None):
+                labels = {node.label for node in nodes if "." in node.label and not node.label.endswith(MARKS)}
+                yield host, layout, list(labels), figures.pages, figures.least_story, figures.most_story
+
+    def list_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(named(_rows(batches)), NAMES)
+
+    @F.arrow_udf("string")
+    def without(patterns: pa.Array, rare: pa.Array) -> pa.Array:
+        return pa.array(map(_without_names, patterns.to_pylist(), rare.to_pylist()), pa.string())
+
+    layouts = stage(layouts)
+    names = stage(layouts.mapInArrow(list_names, NAMES))
+    uses, by_name = names.withColumn("label", F.explode("labels")), ["host", "label"]
+    is_shared = F.min("least_story") != F.max("most_story")
+    counts = uses.groupBy(*by_name).agg(F.sum("pages").alias("pages"), is_shared.alias("is_shared"))
+    hosts = names.groupBy("host").agg(F.sum("pages").alias("host_pages"))
+    common = lookup(counts, hosts, ["host"]).where(f"is_shared AND pages * {PAGES_PER_NAME} >= host_pages")
+    rare = lookup(uses.select("layout", *by_name), common.select(by_name), by_name, "left_anti")
+    listed = layouts.join(rare.groupBy("layout").agg(F.collect_list("label").alias("rare")), "layout", "left")
+    return listed.select("host", "layout", without("pattern", "rare").alias("pattern"))
+
+
+def _without_names(pattern: str, labels: list[str] | None) -> str:
+    if not labels:
+        return pattern
+    nodes, rare = list(_loaded(pattern).walk()), set(labels)
+    for node in reversed(nodes):
+        node.label, node.children = node.tag if node.label in rare else node.label, folded(node.children)
+    return _dumped(nodes[0])
+
+
+def _batches(rows: Iterator[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+    while done := list(islice(rows, ROWS_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*done))), schema=to_arrow_schema(schema))
+
+
 def _wrappers(layouts: DataFrame) -> DataFrame:
     wrappers = layouts.select("host", F.xxhash64("layout").alias("share"), "pattern")
     for shares in SHARES:
@@ -183,16 +174,13 @@ def _choices(layouts: DataFrame) -> DataFrame:
                 yield layout, article_slots(_loaded(pattern), wrapper)
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        choices = judged(_rows(batches))
-        while done := list(islice(choices, ROWS_PER_BATCH)):
-            ids, kept = zip(*done)
-            yield pa.record_batch({"layout": ids, "kept": pa.array(kept, pa.list_(pa.bool_()))})
+        return _batches(judged(_rows(batches)), CHOICES)
 
     dealt = layouts.withColumn("share", F.pmod(F.xxhash64("layout"), F.lit(shuffle_partitions(layouts.sparkSession))))
     wrappers = lookup(dealt.select("host", "share").distinct(), _wrappers(layouts), ["host"])
     together = dealt.unionByName(wrappers, allowMissingColumns=True).repartition("host", "share")
     ordered = together.sortWithinPartitions("host", "share", F.asc_nulls_first("layout"))
-    return ordered.select("layout", "pattern").mapInArrow(choose, "layout binary, kept array<boolean>")
+    return ordered.select("layout", "pattern").mapInArrow(choose, CHOICES)
 
 
 def _combined(patterns: DataFrame, key: str, combine: Callable[[Node, Node], Node], *order: str) -> DataFrame:
@@ -200,22 +188,19 @@ def _combined(patterns: DataFrame, key: str, combine: Callable[[Node, Node], Nod
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = groupby(_rows(batches), key=lambda row: row[:2])
-        folded = ((*group, _dumped(reduce(combine, (_loaded(row[2]) for row in rows)))) for group, rows in groups)
-        while done := list(islice(folded, ROWS_PER_BATCH)):
-            yield pa.record_batch(list(map(list, zip(*done))), ["host", key, "pattern"])
+        combined = ((*group, _dumped(reduce(combine, (_loaded(row[2]) for row in rows)))) for group, rows in groups)
+        return _batches(combined, schema)
 
     ordered = patterns.repartition("host", key).sortWithinPartitions("host", key, *order).select("host", key, "pattern")
-    return ordered.mapInArrow(fold, ordered.schema)
+    schema = ordered.schema
+    return ordered.mapInArrow(fold, schema)
 
 
 def _measured(pattern: Node, blocks: list[tuple[str, int]], title: str) -> Node:
     """The expression of one page with figures in its slots. Title and longest block stand for the page's story."""
     story = xxh32_intdigest((title + max((text for text, _ in blocks), key=len, default="")).encode())
     for slot in pattern.slots():
-        text = "\n".join(blocks[number][0] for number in slot.content)
-        digest = xxh32_intdigest(text.encode())
-        linked = sum(blocks[number][1] + 1 for number in slot.content) - 1
-        slot.content = Figures(1, len(text), linked, digest, digest, story, story)
+        slot.content = Figures.of([blocks[number] for number in sorted(slot.content)], story)
     return pattern
 
 
@@ -237,73 +222,3 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "slots": pa.array(slots, pa.list_(pa.int32())),
         }
         yield pa.record_batch(columns)
-
-
-def _adopt_figures(ours: Node, wrapper: Node) -> None:
-    ours.repeated |= wrapper.repeated
-    if ours.content is not None:
-        ours.content = wrapper.content
-    for our_child, their_child in aligned(ours.children, wrapper.children_like(ours.children)):
-        if our_child and their_child:
-            _adopt_figures(our_child, their_child)
-
-
-def _is_prose(slot: Node, parent: Node) -> bool:
-    figures = slot.content
-    in_sentences = parent.tag == "p" or parent.tag in HEADINGS and not parent.repeated
-    return not figures.fixed and (in_sentences or figures.link_chars < LINK_SHARE * figures.chars)
-
-
-def _prose(node: Node) -> Iterator[Node]:
-    """The slots of prose under a node. A thread of records that follows its paragraphs is the readers' comments."""
-    last_paragraphs = max((at for at, child in enumerate(node.children) if _is_body(child)), default=math.inf)
-    for at, child in enumerate(node.children):
-        if child.content is not None:
-            yield from [child] if _is_prose(child, node) else []
-        elif not (is_furniture(child) or at > last_paragraphs and _is_thread(child)):
-            yield from _prose(child)
-
-
-def _is_body(node: Node) -> bool:
-    """Whether a part is, or directly encloses, a paragraph or a run of plain blocks."""
-    parts = [] if is_furniture(node) or _is_thread(node) else [node, *node.children]
-    return node.tag == "p" or any(part.repeated and part.tag in ("p", "div", SLOT) for part in parts)
-
-
-def _is_thread(node: Node) -> bool:
-    """Whether a part has repeated records that open with a bare line, such as a name and date, before their text."""
-    return any(record.children[0].tag not in PROSE_TAGS for record in filter(_is_record, node.walk()))
-
-
-def _is_record(node: Node) -> bool:
-    """Whether a part is repeated and has several blocks. A list item that only opens a further list has not."""
-    blocks = [child for child in node.children if child.tag != "hr"]
-    is_box = node.tag in RECORDS or node.tag == "li" and any(block.tag in RECORDS for block in blocks)
-    return node.repeated and is_box and len(blocks) > 1
-
-
-def _headlines(node: Node) -> Iterator[Node]:
-    """The slots of first-rank headings that are not the same on every page, also within a header."""
-    for child in node.children:
-        if child.tag == "h1":
-            yield from (slot for slot in child.slots() if not slot.content.fixed)
-        elif not is_furniture(child) or "header" in child.label.lower():
-            yield from _headlines(child)
-
-
-def _starts_article(node: Node) -> bool:
-    """Whether a part is a headline or a run of paragraphs, so that the article cannot lie deeper."""
-    has_paragraphs = node.repeated and "p" in {part.tag for part in (node.children if node.is_group else [node])}
-    return (node.tag == "h1" or has_paragraphs) and not is_furniture(node) and any(_prose(node))
-
-
-def _weight(node: Node, parent: Node = Node("page")) -> float:
-    """The prose under a node on an average page of the host."""
-    if node.content is not None:
-        return _is_prose(node, parent) * node.content.chars / node.content.pages
-    if is_furniture(node):
-        return 0
-    weight = sum(_weight(child, node) for child in node.children)
-    if node.tag in ("article", "main") or any(child.tag == "h1" and _starts_article(child) for child in node.children):
-        weight *= LANDMARK_WEIGHT
-    return weight * (RECORD_WEIGHT if node.repeated and node.tag in BLOCK_TAGS and len(node.children) > 1 else 1)

@@ -1,5 +1,8 @@
+import random
+import re
 import textwrap
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -7,9 +10,10 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents, odd_documents, prose, unordered
 from vitrine.llm.__main__ import main
+from vitrine.llm.alignment import GAP, MATCH, MISMATCH, Band, align
 from vitrine.llm.corpus import read
-from vitrine.llm.license_scan import GAP, MATCH, MISMATCH, Fingerprinted, TemplateIndex, align, scan_licenses
-from vitrine.llm.license_templates import BSD, BSD_THIRD_CLAUSE, MIT, TEMPLATES, Template
+from vitrine.llm.license_scan import Fingerprinted, TemplateIndex, scan_licenses
+from vitrine.llm.license_templates import BSD, BSD_THIRD_CLAUSE, MIT, TEMPLATES, WHOLE_TEXTS, Template
 
 STATEMENTS = {
     "gnu general public license, version 3": "GPL-3.0",
@@ -21,9 +25,25 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def find():
-    index = TemplateIndex(TEMPLATES)
-    return lambda text: index.find(pa.array([prose(0, 9), text, ""]), 0.75)[1]
+def index():
+    return TemplateIndex(TEMPLATES)
+
+
+@pytest.fixture
+def find(index):
+    return lambda text: [match[:4] for match in index.find(pa.array([prose(0, 9), text, ""]), 0.75)[1]]
+
+
+def full_table(template: list[str], text: list[str]) -> tuple[int, int]:
+    """The score of the best local alignment and its number of matched words, without any index or band."""
+    unit, words = len(template) + 1, np.array(text)
+    slope, above, best = GAP * unit * np.arange(len(text)), np.zeros(len(text) + 1, int), 0
+    for word in template:
+        paired = above[:-1] + np.where(words == word, MATCH * unit + 1, MISMATCH * unit)
+        cells = np.maximum.accumulate(np.maximum(paired, above[1:] + GAP * unit) - slope) + slope
+        above[1:] = np.where(cells < unit, 0, cells)
+        best = max(best, above.max())
+    return divmod(best, unit)
 
 
 def test_sample_documents_have_the_licenses_that_they_state(spark, sample_dir, out):
@@ -38,11 +58,51 @@ def test_sample_documents_have_the_licenses_that_they_state(spark, sample_dir, o
 
 def test_every_template_is_found_whole_and_told_from_its_relatives(find):
     for number, template in enumerate(TEMPLATES):
-        wording, before = template.text.replace("[", "").replace("]", "").strip("\n./"), f"😀 {prose(number, 30)} "
+        wording = re.sub(r"\A\W+|(?<=\w)\W+\Z|[\[\]]", "", template.text)
+        before = f"😀 {prose(number, 30)} "
         found = find(f"{before}{wording}. {prose(-number, 30)}")
         assert found == [(template.license, 1.0, len(before), len(before) + len(wording))]
 
 
+@pytest.mark.parametrize("name", ["GPL-2.0", "GPL-3.0", "LGPL-2.1", "Apache-2.0", "MPL-2.0", "GFDL-1.3", "BSL-1.0"])
+def test_edited_parts_of_licenses_give_what_aligning_every_template_gives(find, name):
+    draw, words = random.Random(name), re.findall("[a-z0-9]+", WHOLE_TEXTS[name].lower())
+    words = words[draw.randrange(max(1, len(words) - 500)) :][:500]
+    for _ in range(len(words) // 25):
+        at = draw.randrange(len(words))
+        words[at : at + draw.randint(0, 2)] = ["changed"] * draw.randint(0, 2)
+    aligned = []
+    for template in TEMPLATES:
+        own = re.findall("[a-z0-9]+", template.text.lower())
+        score, matched = full_table(own, words)
+        aligned.append((score, matched / len(own), template.license))
+    [(found, coverage, *_)] = find(" ".join(words))
+    assert (coverage, found) == (pytest.approx(max(aligned)[1], rel=0.01), max(aligned)[2])
+
+
+def test_coverage_is_that_of_the_whole_license_and_a_heading_is_only_a_mention(index):
+    whole = WHOLE_TEXTS["GPL-3.0"]
+    texts = [whole, whole[whole.index("TERMS AND CONDITIONS") :], whole[: len(whole) // 2], whole[:100]]
+    found = [(name, round(coverage, 1), kind) for [(name, coverage, *_, kind)] in index.find(pa.array(texts), 0.75)]
+    assert found == [("GPL-3.0", *rest) for rest in [(1, "text"), (0.9, "text"), (0.5, "text"), (1, "mention")]]
+
+
+@pytest.mark.parametrize(
+    "expression, names",
+    [
+        ("Unlicense", ["Unlicense"]),
+        ("MIT-0 */", ["MIT-0"]),
+        ("MIT OR GPL-3.0+\nOR else", ["MIT", "GPL-3.0+"]),
+        ("(BSL-1.0 AND (ISC or 0BSD))", ["BSL-1.0", "ISC", "0BSD"]),
+        ("Apache-2.0 WITH LLVM-exception-->", ["Apache-2.0", "LLVM-exception"]),
+        ("", []),
+    ],
+)
+def test_every_identifier_of_a_tag_is_reported(find, expression, names):
+    text = f"é /* SPDX-License-Identifier: {expression}"
+    assert [(name, text[start:end]) for name, _, start, end in find(text)] == [(name, name) for name in names]
+
+
 def test_a_reworded_and_commented_license_keeps_its_span(find):
     edited = MIT.replace("AUTHORS OR COPYRIGHT HOLDERS", "MAKERS OF THIS MADE-UP PRODUCT").replace('"', "”")
     text = textwrap.indent(textwrap.fill(edited.strip().replace("merge, publish, ", ""), 50), " * ")
@@ -106,14 +166,14 @@ def test_texts_that_share_fifteen_letters_share_a_fingerprint(before, shared, af
     assert ours and ours <= theirs
 
 
-@given(st.text("abc", max_size=12), st.text("abc", max_size=12))
+@given(st.text("abc", min_size=1, max_size=12), st.text("abc", max_size=12))
 def test_a_wide_band_gives_the_score_of_the_full_table(template, text):
     table = [[0] * (len(text) + 1) for _ in range(len(template) + 1)]
     for i, ours in enumerate(template):
         for j, theirs in enumerate(text):
             paired = table[i][j] + (MATCH if ours == theirs else MISMATCH)
             table[i + 1][j + 1] = max(0, paired, table[i][j + 1] + GAP, table[i + 1][j] + GAP)
-    match = align(template, text, 0, 12)
+    _, match = align([Band([1] * 7, [1] * 9, 1, 2), Band(list(template.encode()), list(text.encode()), 0, 12)])
     assert (match.score if match else 0) == max(map(max, table))
 
 

@@ -4,55 +4,75 @@ Texts are reduced to their letters and digits in lower case, so wrapping, punctu
 matter. Winnowing keeps the least hash of every few consecutive 8-byte runs. An inverted index from the templates'
 fingerprints picks the templates worth a look and says where they would lie. A local alignment of the words, in a
 band around that place, then gives the coverage and the span. Where inserted or missing words part a license over
-several bands, their alignments are chained.
+several bands, their alignments are chained. SPDX tags name their licenses themselves, and are simply read.
 """
 
 import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
-from typing import NamedTuple
+from dataclasses import dataclass
+from itertools import groupby, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
+from vitrine.llm.alignment import GAP, MATCH, Band, Match, align
 from vitrine.llm.arrays import owners, ranges, sliced, sliding, string_bytes
 from vitrine.llm.corpus import texts
-from vitrine.llm.license_templates import TEMPLATES, Template
+from vitrine.llm.license_templates import TAG, TEMPLATES, Template
+from vitrine.schemas import DOUBLE, LONG, STRING, record
 
 RUN_BYTES = 8
 WINNOW_WIDTH = 8
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# The share of a template's fingerprints that must turn up near one place for it to be aligned there.
+# The share of the fingerprints of the least match that must turn up for a template to be aligned.
 CANDIDATE_SHARE = 0.25
 BAND_WORDS = 24
-MATCH, MISMATCH, GAP = 2, -1, -1
+# A longer template is aligned only around seeds: so many fingerprints in a row on one diagonal. A band needs those
+# of about a dozen words in all.
+SEED_HITS, BAND_HITS = 3, 10
 # The score of going on in another band, however far away: that of a gap as wide as a band.
 JUMP = GAP * BAND_WORDS
 MOST_TEMPLATE_CHARS = 16 << 20
 SLICE_BYTES = 256 << 10
+HITS_AT_ONCE = 1 << 13
 
 # ASCII letters in lower case, digits, and the bytes of other scripts; zero for everything else.
 LETTERS = np.array([byte if byte > 127 or chr(byte).isalnum() else 0 for byte in bytes(range(256)).lower()], np.uint8)
-MATCH_TYPE = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
+MATCH_TYPE = record(license=STRING, coverage=DOUBLE, start=LONG, end=LONG, kind=STRING)
 
+SPDX_TAG = "SPDX-License-Identifier:"
+SPDX_NAME = re.compile(r"\b(?!(?:AND|OR|WITH)[ \t(])[A-Z0-9](?:[A-Z0-9.:-]*[A-Z0-9])?\+?", re.IGNORECASE | re.ASCII)
+SPDX_TERM = rf"[ \t(]*+{SPDX_NAME.pattern}[ \t)]*+"
+SPDX_EXPRESSION = re.compile(rf"{SPDX_TAG}({SPDX_TERM}(?:(?:AND|OR|WITH)\b{SPDX_TERM})*)", SPDX_NAME.flags)
 
-class Match(NamedTuple):
-    """An alignment: its score, the template's words that it matched, and their places in the text, both in order."""
 
-    score: int
-    matched: tuple[int, ...]
-    places: tuple[int, ...]
+@dataclass
+class Seed:
+    """Fingerprints that a text shares with a template: the words of the first and last, and their diagonal."""
 
+    first: int
+    last: int
+    diagonal: int
+    hits: int
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.75) -> DataFrame:
+
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.75, min_words: int = 200
+) -> DataFrame:
     """For each row: ``doc_id``, its distinct ``licenses`` in order, and the ``matches`` in text order.
 
-    A match has its ``license``, the ``coverage`` of the template's words, and its ``start`` and ``end`` in code
-    points, end exclusive. Of overlapping matches the best aligned is kept, then the best covered, then the first
-    template. A span includes whatever was inserted into the license. The templates travel with the tasks, and may
-    hold 16 million characters; nothing is shuffled.
+    A match has its ``license``, the ``coverage`` of the template's words, its ``start`` and ``end`` in code points,
+    end exclusive, and the ``kind`` of template: only for a ``text`` is the coverage that of the license itself. It
+    needs ``min_coverage``, or as part of a long license ``min_words``. Each identifier of an SPDX tag is a match.
+
+    Of overlapping matches the best aligned is kept, then the best covered, then the first template. A span includes
+    whatever was inserted into the license. The templates travel with the tasks, and may hold 16 million characters;
+    nothing is shuffled.
 
     Null and empty texts have no matches, and long ones are scanned whole. Every row gets a result, also if it is
     repeated or its id is null. Other columns are ignored, and an empty table gives no rows.
@@ -63,16 +83,15 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", SLICE_BYTES):
-            matches = index.find(batch["text"], min_coverage)
+            matches = index.find(batch["text"], min_coverage, min_words)
             columns = {
                 "doc_id": batch["doc_id"],
                 "licenses": pa.array([sorted({match[0] for match in own}) for own in matches], pa.list_(pa.string())),
-                "matches": pa.array(matches, pa.list_(MATCH_TYPE)),
+                "matches": pa.array(matches, pa.list_(to_arrow_type(MATCH_TYPE))),
             }
             yield pa.record_batch(columns)
 
-    match_type = "struct<license: string, coverage: double, start: long, end: long>"
-    return texts(docs).mapInArrow(scan, f"doc_id long, licenses array<string>, matches array<{match_type}>")
+    return texts(docs).mapInArrow(scan, record(doc_id=LONG, licenses=ArrayType(STRING), matches=ArrayType(MATCH_TYPE)))
 
 
 class Fingerprinted:
@@ -118,10 +137,12 @@ class TemplateIndex:
 
     def __init__(self, templates: Sequence[Template]):
         own = Fingerprinted(pa.array([template.text for template in templates]))
-        self.licenses = [template.license for template in templates]
-        self.words = [own.words(row) for row in range(len(templates))]
+        self.names = [(template.license, template.kind) for template in templates]
+        self.numbers: dict[bytes, int] = {}
+        spelt = [own.words(row) for row in range(len(templates))]
+        self.words = [[self.numbers.setdefault(word, len(self.numbers)) for word in words] for words in spelt]
         self.required = [_required_words(template.text) for template in templates]
-        if min(len(b"".join(words)) for words in self.words) < RUN_BYTES + WINNOW_WIDTH - 1:
+        if min(len(b"".join(words)) for words in spelt) < RUN_BYTES + WINNOW_WIDTH - 1:
             raise ValueError(f"a template needs at least {RUN_BYTES + WINNOW_WIDTH - 1} letters or digits")
         singly = [Fingerprinted(pa.array([template.text])) for template in templates]
         hashes = np.concatenate([template.hashes for template in singly])
@@ -130,86 +151,133 @@ class TemplateIndex:
         self.hashes, self.starts, self.lengths = np.unique(hashes[order], return_index=True, return_counts=True)
         self.template = owners(counts)[order]
         self.word = np.concatenate([template.locate(slice(None))[1] for template in singly])[order]
-        self.needed = np.ceil(CANDIDATE_SHARE * counts)
-
-    def find(self, strings: pa.Array, min_coverage: float) -> list[list[tuple[str, float, int, int]]]:
-        scanned = Fingerprinted(strings)
-        entry = np.minimum(np.searchsorted(self.hashes, scanned.hashes), len(self.hashes) - 1)
-        hits = np.flatnonzero(self.hashes[entry] == scanned.hashes)
-        postings = ranges(self.starts[entry[hits]], self.lengths[entry[hits]])
-        row, word = scanned.locate(np.repeat(hits, self.lengths[entry[hits]]))
-        pair, diagonal = row * len(self.words) + self.template[postings], word - self.word[postings]
-        order = np.lexsort([diagonal, pair])
-        pairs, starts, counts = np.unique(pair[order], return_index=True, return_counts=True)
+        self.sizes = np.array(list(map(len, self.words)))
+        self.needed = CANDIDATE_SHARE * counts
 
-        found = [[] for _ in range(len(strings))]
-        for at in np.flatnonzero(counts >= self.needed[pairs % len(self.words)]):
-            row, template = divmod(int(pairs[at]), len(self.words))
-            pieces = list(self._aligned(scanned, row, template, diagonal[order[starts[at] : starts[at] + counts[at]]]))
+    def find(self, strings: pa.Array, min_coverage: float, min_words: int = 200) -> list[list[tuple]]:
+        """For each text, its matches as the fields of ``MATCH_TYPE``."""
+        scanned, found = Fingerprinted(strings), [[] for _ in range(len(strings))]
+        for (row, template), pieces in self._aligned(scanned, min_words):
             for match in [*pieces, *_chained(pieces)]:
                 coverage = len(match.matched) / len(self.words[template])
-                if coverage >= min_coverage and self.required[template].issubset(match.matched):
+                is_enough = coverage >= min_coverage or len(match.matched) >= min_words
+                if is_enough and self.required[template].issubset(match.matched):
                     found[row].append((-match.score, -coverage, template, match.places))
-        return [self._reported(scanned, row, matches) if matches else [] for row, matches in enumerate(found)]
-
-    def _aligned(self, scanned: Fingerprinted, row: int, template: int, diagonals: np.ndarray) -> Iterator[Match]:
-        """Align the template wherever enough of the ascending diagonals, the words it would start at, lie in a band."""
-        words = self.words[template]
-        band = min(BAND_WORDS, len(words) // 2)
-        places, votes = np.unique(diagonals, return_counts=True)
-        support = np.searchsorted(diagonals, places + band, side="right") - np.searchsorted(diagonals, places - band)
-        tried, key_words, needed = set(), {words[place] for place in self.required[template]}, self.needed[template]
-        if len(words) > BAND_WORDS:
-            # A band may hold just one piece of a chain, with a piece's share of the fingerprints and no key word.
-            key_words, needed = set(), needed * -JUMP / (MATCH * len(words))
-        strong = np.flatnonzero(support >= needed)
-        for place in places[strong[np.argsort(-votes[strong], kind="stable")]].tolist():
-            if place not in tried:
-                tried.update(range(place - band, place + band + 1))
-                start = max(0, place - band)
-                nearby = scanned.words(row, start, max(0, place + len(words) + band))
-                if key_words.issubset(nearby) and (match := align(words, nearby, place - start, band)):
-                    yield match._replace(places=tuple(start + word for word in match.places))
-
-    def _reported(self, scanned: Fingerprinted, row: int, matches: list[tuple]) -> list[tuple[str, float, int, int]]:
+        reported = [self._reported(scanned, row, matches) if matches else [] for row, matches in enumerate(found)]
+        for row in np.flatnonzero(pc.match_substring(strings, SPDX_TAG, ignore_case=True)):
+            reported[row] = sorted([*reported[row], *_tagged(strings[row].as_py())], key=lambda match: match[2])
+        return reported
+
+    def _aligned(self, scanned: Fingerprinted, min_words: int) -> Iterator[tuple[tuple[int, int], list[Match]]]:
+        """The alignments of each text and template that the index pairs."""
+        places, bands = [], []
+        for row, template, diagonals, words in self._candidates(scanned, min_words):
+            own = self.words[template]
+            reach = min(BAND_WORDS, len(own) // 2)
+            if len(own) > BAND_WORDS:
+                # A band may hold just one piece of a chain, and so no key word.
+                stretches, key_words = _around_seeds(diagonals, words, reach), set()
+            else:
+                stretches = ((at, 0, len(own)) for at in _best_supported(diagonals, reach, self.needed[template]))
+                key_words = {own[place] for place in self.required[template]}
+            for diagonal, first, last in stretches:
+                start, end = max(0, diagonal + first - reach), max(0, diagonal + last + reach)
+                nearby = [self.numbers.get(word, -1) for word in scanned.words(row, start, end)]
+                if key_words.issubset(nearby):
+                    places.append((row, template, first, start))
+                    bands.append(Band(own[first:last], nearby, diagonal + first - start, reach))
+        matches = ((place, match) for place, match in zip(places, align(bands)) if match)
+        for pair, own in groupby(matches, lambda found: found[0][:2]):
+            yield pair, [_shifted(match, *place[2:]) for place, match in own]
+
+    def _candidates(self, scanned: Fingerprinted, min_words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Each text and template that share enough fingerprints, with those hits in the order of their diagonals.
+
+        A hit has its word in the template and its diagonal, the word of the text at which the template would start.
+        """
+        entry = np.minimum(np.searchsorted(self.hashes, scanned.hashes), len(self.hashes) - 1)
+        hits = np.flatnonzero(self.hashes[entry] == scanned.hashes)
+        parts = np.array_split(hits, len(hits) // HITS_AT_ONCE + 1)
+        pair, diagonal, word = np.concatenate([self._postings(scanned, part, entry[part]) for part in parts], axis=1)
+        order = np.lexsort([word, diagonal, pair])
+        pairs, starts, counts = np.unique(pair[order], return_index=True, return_counts=True)
+        needed = self.needed * np.minimum(1, min_words / self.sizes)
+        for at in np.flatnonzero(counts >= needed[pairs % len(self.words)]):
+            own = order[starts[at] : starts[at] + counts[at]]
+            yield *divmod(int(pairs[at]), len(self.words)), diagonal[own], word[own]
+
+    def _postings(self, scanned: Fingerprinted, hits: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """Pair, diagonal and word of each posting of the hits, but for the stray ones of longer templates."""
+        postings = ranges(self.starts[entries], self.lengths[entries])
+        row, place = (np.repeat(values, self.lengths[entries]) for values in scanned.locate(hits))
+        word = self.word[postings]
+        found = np.stack([row * len(self.words) + self.template[postings], place - word, word])
+        found = found[:, np.lexsort(found[::-1])]
+        sizes = np.diff(_seed_bounds(found[:2], found[2]))
+        return found[:, (np.repeat(sizes, sizes) >= SEED_HITS) | (self.sizes[found[0] % len(self.words)] <= BAND_WORDS)]
+
+    def _reported(self, scanned: Fingerprinted, row: int, matches: list[tuple]) -> list[tuple]:
         kept, claimed = [], set()
         for _, coverage, template, places in sorted(matches):
             if _claim(places, claimed):
-                kept.append((places[0], places[-1], self.licenses[template], -coverage))
+                kept.append((places[0], places[-1], -coverage, *self.names[template]))
         kept.sort()
         spans = scanned.code_points(row, [match[:2] for match in kept])
-        return [(*match[2:], *span) for match, span in zip(kept, spans)]
-
-
-def align(template: Sequence[bytes], text: Sequence[bytes], diagonal: int, band: int) -> Match | None:
-    """The best local alignment in which template word i meets a text word within ``band`` of ``i + diagonal``."""
-    # A cell holds its score and its matched pairs as a linked list.
-    best = nothing = (0, None)
-    above = {}
-    for i, word in enumerate(template):
-        cells, left = {}, nothing
-        for j in range(max(0, i + diagonal - band), min(len(text), i + diagonal + band + 1)):
-            score, pairs = above.get(j - 1, nothing)
-            score, pairs = (score + MATCH, (i, j, pairs)) if word == text[j] else (score + MISMATCH, pairs)
-            for neighbour in (above.get(j, nothing), left):
-                if neighbour[0] + GAP > score:
-                    score, pairs = neighbour[0] + GAP, neighbour[1]
-            left = cells[j] = (score, pairs) if score > 0 else nothing
-            if score > best[0]:
-                best = left
-        above = cells
-    score, pairs = best
-    matched = []
-    while pairs:
-        *pair, pairs = pairs
-        matched.append(pair)
-    return Match(score, *zip(*reversed(matched))) if matched else None
+        return [(name, coverage, *span, kind) for (_, _, coverage, name, kind), span in zip(kept, spans)]
+
+
+def _seed_bounds(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of ordered hits that share their keys and lie close together."""
+    breaks = np.diff(keys, axis=1).any(axis=0) | (np.diff(words) > BAND_WORDS)
+    return np.concatenate([[0], np.flatnonzero(breaks) + 1, [len(words)]])
+
+
+def _around_seeds(diagonals: np.ndarray, words: np.ndarray, reach: int) -> Iterator[tuple[int, int, int]]:
+    """Gather seeds into bands. Each has its diagonal, and the template's words from and to which it is aligned."""
+    bounds = _seed_bounds(diagonals[None], words)
+    seeds = np.stack([words[bounds[:-1]], words[bounds[1:] - 1], diagonals[bounds[:-1]], np.diff(bounds)], axis=1)
+    bands, latest, drift = [], {}, reach // 2
+    for seed in starmap(Seed, sorted(seeds.tolist())):
+        lane = seed.diagonal // drift
+        for band in (latest[at] for at in (lane, lane - 1, lane + 1) if at in latest):
+            if abs(band.diagonal - seed.diagonal) <= drift and seed.first <= band.last + 2 * reach:
+                band.last, band.hits = max(band.last, seed.last), band.hits + seed.hits
+                break
+        else:
+            bands.append(seed)
+            latest[lane] = seed
+    return ((band.diagonal, max(0, band.first - reach), band.last + reach) for band in bands if band.hits >= BAND_HITS)
+
+
+def _best_supported(diagonals: np.ndarray, reach: int, needed: float) -> Iterator[int]:
+    """Those of the ascending diagonals that have enough others within reach, without any that a better one reaches."""
+    places, votes = np.unique(diagonals, return_counts=True)
+    support = np.searchsorted(diagonals, places + reach, side="right") - np.searchsorted(diagonals, places - reach)
+    strong, tried = np.flatnonzero(support >= needed), set()
+    for place in places[strong[np.argsort(-votes[strong], kind="stable")]].tolist():
+        if place not in tried:
+            tried.update(range(place - reach, place + reach + 1))
+            yield place
+
+
+def _shifted(match: Match, first_word: int, first_place: int) -> Match:
+    matched, places = (first_word + word for word in match.matched), (first_place + at for at in match.places)
+    return Match(match.score, tuple(matched), tuple(places))
+
+
+def _tagged(text: str) -> Iterator[tuple]:
+    for expression in SPDX_EXPRESSION.finditer(text):
+        yield from ((name[0], 1.0, *name.span(), TAG) for name in SPDX_NAME.finditer(text, *expression.span(1)))
 
 
 def _chained(pieces: list[Match]) -> Iterator[Match]:
     """The chains of one template's alignments that follow each other both in the template and in the text."""
     claimed, chains = set(), []
-    apart = [piece for piece in sorted(pieces, reverse=True) if piece.score > -JUMP and _claim(piece.places, claimed)]
+
+    def adds_words(piece: Match) -> bool:
+        return _claim(piece.places, claimed) or not claimed >= {piece.places[0], piece.places[-1]}
+
+    apart = [piece for piece in sorted(pieces, reverse=True) if piece.score > -JUMP and adds_words(piece)]
     for piece in sorted(apart, key=lambda piece: piece.places):
         longer = [joined for chain in reversed(chains) if (joined := _joined(chain, piece)).score > chain.score]
         best = max([piece, *longer], key=lambda match: match.score)
@@ -222,7 +290,10 @@ def _chained(pieces: list[Match]) -> Iterator[Match]:
 def _joined(head: Match, tail: Match) -> Match:
     """One alignment continued by the part of another that lies beyond it."""
     cut = max(bisect_right(tail.matched, head.matched[-1]), bisect_right(tail.places, head.places[-1]))
-    score = head.score + JUMP + tail.score - MATCH * cut
+    if cut == len(tail.matched):
+        return head
+    skipped = max(tail.matched[cut] - head.matched[-1], tail.places[cut] - head.places[-1]) - 1
+    score = head.score + max(JUMP, GAP * skipped) + tail.score - MATCH * cut
     return Match(score, head.matched + tail.matched[cut:], head.places + tail.places[cut:])
 
 

@@ -1,15 +1,23 @@
 """The wordings that the license scan looks for, under their SPDX identifiers.
 
-They are the licenses' own published texts and notices, and the short statements in common use. Words in square
-brackets tell a license from its near relatives, and a match must have every one of them.
+They are the licenses' own published texts and notices, and the short statements in common use. The long texts are
+in the folder ``license_texts``. Words in square brackets tell a license from its near relatives, and a match must
+have every one of them.
 """
 
+import re
+from importlib.resources import files
 from typing import NamedTuple
 
+# What a template is: a license's whole text, the notice that it asks for, a statement that a work is under it, or
+# only its heading or address. An SPDX tag needs no template.
+TEXT, NOTICE, STATEMENT, MENTION, TAG = "text", "notice", "statement", "mention", "tag"
+
 
 class Template(NamedTuple):
     license: str
     text: str
+    kind: str = TEXT
 
 
 # Ways to introduce a license's name.
@@ -147,17 +155,30 @@ GNU_LICENSES = {
     "AGPL-3.0": ("Affero General", "3"),
 }
 
+WHOLE_TEXTS = {
+    file.name.removesuffix(".txt"): re.sub(r"[\[\]]", " ", file.read_text(encoding="utf-8"))
+    for file in sorted((files("vitrine.llm") / "license_texts").iterdir(), key=str)
+}
+
 TEMPLATES = (
     Template("MIT", MIT),
     Template("ISC", ISC),
     Template("BSD-2-Clause", BSD.format(third_clause="")),
     Template("BSD-3-Clause", BSD.format(third_clause=BSD_THIRD_CLAUSE)),
-    Template("Apache-2.0", APACHE_NOTICE),
-    Template("MPL-2.0", MOZILLA_NOTICE),
-    Template("Unlicense", "This is free and [unencumbered] software released into the [public domain]."),
-    Template("LicenseRef-All-Rights-Reserved", "[All rights reserved]."),
-    *(Template(spdx, GNU_NOTICE.format(name=name, version=version)) for spdx, (name, version) in GNU_LICENSES.items()),
-    *(Template(spdx, text) for spdx, text in [*HEADINGS.items(), *DEED_ADDRESSES.items()]),
-    *(Template(spdx, f"[SPDX-License-Identifier: {spdx}]") for spdx in NAMES),
-    *(Template(spdx, f"{opening} {name}") for spdx, names in NAMES.items() for name in names for opening in OPENINGS),
+    *(Template(spdx, text) for spdx, text in WHOLE_TEXTS.items()),
+    Template("Apache-2.0", APACHE_NOTICE, NOTICE),
+    Template("MPL-2.0", MOZILLA_NOTICE, NOTICE),
+    *(
+        Template(spdx, GNU_NOTICE.format(name=name, version=version), NOTICE)
+        for spdx, (name, version) in GNU_LICENSES.items()
+    ),
+    Template("Unlicense", "This is free and [unencumbered] software released into the [public domain].", STATEMENT),
+    Template("LicenseRef-All-Rights-Reserved", "[All rights reserved].", STATEMENT),
+    *(Template(spdx, text, MENTION) for spdx, text in [*HEADINGS.items(), *DEED_ADDRESSES.items()]),
+    *(
+        Template(spdx, f"{opening} {name}", STATEMENT)
+        for spdx, names in NAMES.items()
+        for name in names
+        for opening in OPENINGS
+    ),
 )

@@ -8,6 +8,7 @@ import string
 
 import pyarrow as pa
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -15,7 +16,16 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents, odd_documents, prose, unordered
 from vitrine.llm.corpus import read
 from vitrine.llm.queries import secret_findings
-from vitrine.llm.secret_scan import NOVEL, Scanner, identifier_dictionary, redact_secrets, scan_secrets
+from vitrine.llm.secret_scan import (
+    BLANK,
+    COMMON_NAMES,
+    NOISE,
+    NOVEL,
+    Scanner,
+    identifier_dictionary,
+    redact_secrets,
+    scan_secrets,
+)
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -85,12 +95,36 @@ def test_a_key_is_found_however_little_text_surrounds_it(scanner, length):
         "key = AbAbAbAbAbAbAb1AbAbAbAbAb",
         "def quxZorbleFrobnitz(): pass\ndef wibbleGronkSplat(): pass\nkey = quxZorbleFrobnitzGronkSplat()",
         f"the picture is called {random_key(1, 30)}",
+        f"The author wrote https://wiki.example/{random_key(2, 30)}",
+        f"this passage is in {random_key(3, 30)}, and the monkey in {random_key(4, 30)}",
+        "key: " + "org.example.DefaultConfigurationProviderFactory2Handler." * 12 + "getAccount",
     ],
 )
 def test_names_repeats_and_strings_without_context_are_left_alone(scanner, text):
     assert scanner.scan(text) == []
 
 
+@pytest.mark.parametrize("name", ["myApiKey", "AWSKey", "DB_PASS", "x-auth", "sessionid", "OAuth2", "a\\nkeys"])
+def test_a_sensitive_word_may_be_part_of_an_identifier(scanner, name):
+    assert scanner.scan(f"{name} {random_key(5, 30)}") == [(NOVEL, len(name) + 1, len(name) + 31)]
+
+
+def test_novel_spans_equal_a_plain_recomputation(spark, scanner):
+    primer = zstandard.ZstdCompressionDict(identifier_dictionary(documents(spark, [])), zstandard.DICT_TYPE_RAWCONTENT)
+    compress, draw = zstandard.ZstdCompressor(13, primer).compress, random.Random(0)
+
+    def added(context: str, part: str) -> int:
+        before, after = (len(compress(NOISE + own.encode() + BLANK)) for own in (context, context + part))
+        return after - before
+
+    for seed in range(120):
+        names = "".join(map(str.title, draw.choices(COMMON_NAMES.split(), k=draw.choice([0, 0, 3, 9, 60]))))
+        part, before = names + random_key(seed, draw.choice([14, 20, 45, 400])), f"{prose(seed, 30)} key is "
+        share = min(added(before, part), added("\n", part)) / min(len(part), added("\n", random_key(-1, len(part))))
+        if abs(share - 0.8) > 0.03:
+            assert scanner.scan(before + part) == [(NOVEL, len(before), len(before + part))] * (share > 0.8)
+
+
 def test_every_line_of_a_key_block_is_found(scanner):
     text = "\n".join(["-----BEGIN MADE-UP KEY-----", *(random_key(line, 64) for line in range(5)), "-----END-----"])
     assert [end - start for _, start, end in scanner.scan(text)] == [64] * 5
@@ -115,6 +149,14 @@ def test_a_key_block_goes_on_across_indentation_quotes_and_escapes(scanner, layo
     assert [text[start:end] for _, start, end in scanner.scan(text)] == body + ending[:-1]
 
 
+@pytest.mark.parametrize("layout", KEY_LAYOUTS)
+def test_the_fields_before_a_key_do_not_hide_it(scanner, layout):
+    fields = ["Version: Made-Up 2.0", "Comment: a long remark, with words enough to lead far away", "DEK-Info: X,1", ""]
+    body = [random_key(1, 64), "x7Q="]
+    text = KEY_LAYOUTS[layout](["-----BEGIN MADE-UP KEY BLOCK-----", *fields, *body, "-----END MADE-UP KEY BLOCK-----"])
+    assert [text[start:end] for _, start, end in scanner.scan(text)] == body
+
+
 def test_an_escaped_key_is_redacted_whole(spark):
     def escaped(body):
         lines = ["-----BEGIN MADE-UP KEY-----", *body, "-----END MADE-UP KEY-----", "kept"]

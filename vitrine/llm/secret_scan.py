@@ -1,15 +1,17 @@
 """Finding credentials by fixed patterns, and by how little a string has in common with the text around it.
 
 A string that follows a sensitive word is compressed after its surroundings, with a zstandard dictionary of the
-words that the corpus builds identifiers from. A name such as ``load_default_settings`` adds a few bytes. A random
-key adds about one for each character, and is reported as *novel*.
+words that the corpus builds identifiers from. A name such as ``load_default_settings`` adds a few bytes. A key
+adds about as many as a random string of its length and alphabet, and is reported as *novel*.
 """
 
 import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from hashlib import shake_128
 from itertools import accumulate
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,8 +31,20 @@ PATTERNS = {
 NOVEL = "novel"
 KINDS = [*PATTERNS, NOVEL]
 
-# Words that make what follows them sensitive, and a user name in a url.
-SENSITIVE = r"(?i)pass|pwd|secret|token|key|auth|bearer|credential|signature|session|://[^/:@ ]{1,40}:"
+# What every sensitive text has somewhere. It serves as a quick first test.
+SENSITIVE_STEMS = r"(?i)pass|pwd|secret|token|key|auth|bearer|credential|signature|session|://[^/:@ ]{1,40}:"
+# The words that make what follows them sensitive, with those that are often run together with them.
+SENSITIVE_WORD = (
+    "(?i:(?:access|api|app|auth|client|db|o|private|refresh|secret|session|ssh)?"
+    "(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|auth(?:ori[sz]ation|entication)?|bearer|credential"
+    "|signature|session)(?:s|id)?)"
+)
+# Such a word, whole or as a part of an identifier, or the user name in a url.
+SENSITIVE = re.compile(
+    rf"(?:(?<![A-Za-z])|(?<=\\[nrt])|(?<=[a-z])(?=[A-Z])|(?=[A-Z][a-z])){SENSITIVE_WORD}"
+    r"(?:(?![A-Za-z])|(?<=[a-z])(?=[A-Z]))|://[^/:@ ]{1,40}:",
+    re.ASCII,
+)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_~-][A-Za-z0-9+/_.~-]{10,}[A-Za-z0-9+/_~-]={0,2}")
 # Separated words, numbers and dates, and names too short for their words to compress.
 PLAIN_WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]{1,4}+)?+(?:[+/_.~=-]|\Z))++|[0-9._-]+|[A-Za-z]{1,15}")
@@ -39,7 +53,8 @@ PLAIN_WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]{1,4}+)?+(?:[+/_.~=-
 LINE_BREAK = r"(?:[\r\n]|\\++[rn])"
 MARGIN = r"""(?:[ \t"'`,;&#*>]|\\++(?:t|(?![rn]))|(?:[+.-]|//++)(?=[\s"'`])|(?<=\s)[bru](?=["']))"""
 LINE_GAP = re.compile(rf"{MARGIN}*+(?:{LINE_BREAK}{MARGIN}*+)++")
-KEY_HEADING = re.compile(rf"-----BEGIN [A-Z0-9 -]{{0,40}}KEY(?: BLOCK)?-----{LINE_GAP.pattern}")
+KEY_FIELD = rf"[A-Za-z-]++:(?:(?!{LINE_BREAK}).)*+{LINE_GAP.pattern}"
+KEY_HEADING = re.compile(rf"-----BEGIN [A-Z0-9 -]{{0,40}}KEY(?: BLOCK)?-----{LINE_GAP.pattern}(?:{KEY_FIELD})*+")
 # JSON may escape the slashes within a line.
 KEY_LINE = re.compile(r"(?:[A-Za-z0-9+/=]|\\++/)++")
 IDENTIFIER = re.compile(r"\b(?=\w*?(?:_|[a-z][A-Z]))[A-Za-z_]{5,64}\b", re.ASCII)
@@ -60,8 +75,8 @@ NOISE, BLANK = shake_128().digest(8192), b" " * 1024
 
 SENSITIVE_REACH = 48
 CONTEXT_CHARS = 512
-# Long strings compress somewhat by their narrow alphabet alone, so none must cost more than one of this length.
-FULL_KEY_CHARS = 40
+# A string is taken to be drawn from the first of these alphabets that has all its letters and digits.
+ALPHABETS = [digits + letters for letters in ("abcdef", "ABCDEF", ascii_lowercase, ascii_uppercase, ascii_letters)]
 LEVEL = 13
 REDACTION = "[REDACTED]"
 SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -72,7 +87,8 @@ def scan_secrets(docs: DataFrame, novelty: float = 0.8, dictionary_words: int =
 
     Spans cover the secret without the name that it is assigned to. They count code points, end exclusive, and are
     ordered by start and then as in ``KINDS``. Those of different patterns may overlap; a novel one overlaps no
-    other. A candidate is novel if it costs at least ``novelty`` compressed bytes per character.
+    other. A candidate is novel if it costs at least the share ``novelty`` of the compressed bytes of a random string
+    of its length and alphabet.
 
     Null and empty texts have no spans, and long ones are scanned whole. Every row gets a result, also if it is
     repeated or its id is null. Other columns are ignored, and an empty table gives no rows.
@@ -99,7 +115,11 @@ def redacted_text(dictionary: bytes, novelty: float = 0.8, column: str = "text")
 
 
 def redact_secrets(docs: DataFrame, novelty: float = 0.8, dictionary_words: int = 2000) -> DataFrame:
-    """The documents with their secrets replaced by a mark, and ``n_chars``, if present, brought up to date."""
+    """The documents with their secrets replaced by a mark, and ``n_chars``, if present, brought up to date.
+
+    Overlapping secrets share one mark. Every row stays, repeated or not, and with all its other columns. Null and
+    empty texts are unchanged, long ones are scanned whole, and an empty table gives no rows.
+    """
     redacted = redacted_text(identifier_dictionary(docs, dictionary_words), novelty)
     changes = {"text": F.coalesce(redacted, "text"), "n_chars": F.coalesce(F.length(redacted), "n_chars")}
     return docs.withColumns({name: change for name, change in changes.items() if name in docs.columns})
@@ -113,7 +133,7 @@ def identifier_dictionary(docs: DataFrame, size: int = 2000) -> bytes:
 
     def identifiers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
-            sensitive = batch["text"].filter(pc.match_substring_regex(batch["text"], SENSITIVE))
+            sensitive = batch["text"].filter(pc.match_substring_regex(batch["text"], SENSITIVE_STEMS))
             names = {name for text in sensitive.to_pylist() for name in IDENTIFIER.findall(text)}
             yield pa.record_batch({"name": pa.array(list(names), pa.string())})
 
@@ -137,12 +157,12 @@ class Scanner:
     def __init__(self, dictionary: bytes, novelty: float):
         primer = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor, self.novelty = zstandard.ZstdCompressor(LEVEL, primer, write_content_size=False), novelty
-        self.sensitive = re.compile(SENSITIVE, re.ASCII)
+        self.random_bytes = lru_cache(maxsize=1024)(self._random_bytes)
         self.patterns = {kind: (re.compile(pattern, re.ASCII), least) for kind, (pattern, least) in PATTERNS.items()}
 
     def scan_all(self, strings: pa.Array) -> Iterator[tuple[str | None, list[tuple[str, int, int]]]]:
         """Each string with its spans. Those that one quick pass shows to be harmless are not even decoded."""
-        suspect = "|".join(f"(?:{pattern})" for pattern in [SENSITIVE, *(pattern for pattern, _ in PATTERNS.values())])
+        suspect = "|".join(f"(?:{pattern})" for pattern in [SENSITIVE_STEMS, *(own for own, _ in PATTERNS.values())])
         for string, wanted in zip(strings, pc.match_substring_regex(strings, suspect).to_pylist()):
             yield (text := string.as_py(), self.scan(text)) if wanted else (None, [])
 
@@ -183,7 +203,7 @@ class Scanner:
                 # is no part of it.
                 start += start + 1 in line_starts
                 continued = start in line_starts
-                if continued or self.sensitive.search(text, max(0, start - SENSITIVE_REACH), start):
+                if continued or SENSITIVE.search(text, max(0, start - SENSITIVE_REACH), start):
                     if found := is_free(start, end) and self._is_novel(text, start, end):
                         yield NOVEL, start, end
                     if (found or continued and not is_free(start, end)) and (gap := LINE_GAP.match(text, end)):
@@ -204,8 +224,15 @@ class Scanner:
                 yield lines
 
     def _is_novel(self, text: str, start: int, end: int) -> bool:
-        least = self.novelty * min(end - start, FULL_KEY_CHARS)
-        return not PLAIN_WORDS.fullmatch(text[start:end]) and self.marginal_bytes(text, start, end) >= least
+        if PLAIN_WORDS.fullmatch(candidate := text[start:end]):
+            return False
+        alphabet = next(filter(set(filter(str.isalnum, candidate)).issubset, ALPHABETS))
+        return self.marginal_bytes(text, start, end) >= self.novelty * self.random_bytes(alphabet, end - start)
+
+    def _random_bytes(self, alphabet: str, length: int) -> int:
+        """What a random string adds. A long one costs less than its length, by its narrow alphabet alone."""
+        drawn = "".join(alphabet[byte % len(alphabet)] for byte in shake_128(alphabet.encode()).digest(length))
+        return min(length, self.marginal_bytes(drawn, 0, length))
 
 
 def _redact(text: str, spans: list[tuple[str, int, int]]) -> str:

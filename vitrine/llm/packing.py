@@ -88,7 +88,10 @@ def pack(pieces: DataFrame, capacity: int = 4096, open_bins: int = 2048) -> Data
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    A null or repeated id is listed like any other. Other columns are ignored, and no pieces give no rows.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")

@@ -11,7 +11,6 @@ is thus measured with a dictionary made from itself, and the probabilities hold
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,13 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from vitrine.llm.arrays import sliced
 from vitrine.llm.corpus import sound_text, texts
 from vitrine.operators.ranking import first_per_key, lot
 from vitrine.operators.staging import measure, stage
 
 CHUNK_BYTES = 512
-CHUNKS_PER_EXAMPLE = 6
 DICTIONARY_BYTES = 32 << 10
 LEVEL = 3
 FOLDS = 4
@@ -53,25 +50,19 @@ class QualityModel:
         return quality_score(sound_text(column))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 8000) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, sample_size: int = 8000, sample_bytes: int = 4 << 20
+) -> QualityModel:
     """Learn from at most ``sample_size`` documents whose ``doc_id`` has a ``quality`` of 0 or 1 in the labels.
 
-    Only a few chunks and two numbers of each leave the executors. Null ids, other label values and labels without
-    a document are passed over, and of conflicting labels the lower counts. Without labels every score is one half.
-    With only one kind, every score is that kind's smoothed share.
+    All of them calibrate the score. Each kind's dictionaries are built from as many of them, whole, as fit into
+    ``sample_bytes``; no other text leaves the executors. Null ids, other label values and labels without a document
+    are passed over, and of conflicting labels the lower counts. Without labels every score is one half. With only
+    one kind, every score is that kind's smoothed share.
     """
     examples = stage(_sample(docs, labels, sample_size))
-
-    def excerpt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            whole = batch["text"].cast(pa.large_binary()).to_pylist()
-            chunks = pa.array([_spaced(_chunks(text)) for text in whole], pa.list_(pa.binary()))
-            folded = batch.drop_columns("text").append_column("fold", pa.array(map(_fold, whole)))
-            yield folded.append_column("chunks", chunks)
-
-    excerpts = examples.mapInArrow(excerpt, "doc_id long, quality int, fold long, chunks array<binary>")
-    excerpts = _without_shared_lines(excerpts.withColumn("lot", lot("doc_id")).toArrow().sort_by("lot").to_pylist())
-    dictionaries = [_dictionaries([row for row in excerpts if row["fold"] != fold]) for fold in range(FOLDS)]
+    lessons = _without_shared_lines(_within_budget(examples, sample_bytes))
+    dictionaries = [_dictionaries([row for row in lessons if row["fold"] != fold]) for fold in range(FOLDS)]
 
     @F.arrow_udf("array<double>")
     def measures(strings: pa.Array) -> pa.Array:
@@ -93,7 +84,10 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
-    """The documents, with all their columns, that score at least ``threshold``."""
+    """The documents, with all their columns whatever their names, that score at least ``threshold``.
+
+    Texts are scored whole, and null as empty. Repeated rows stay or go together, and an empty table gives no rows.
+    """
     return docs.where(model.score() >= threshold)
 
 
@@ -112,8 +106,19 @@ def _chunks(text: bytes) -> list[bytes]:
     return [text[start : start + step] for start in range(0, len(text), step)]
 
 
-def _spaced(chunks: list[bytes]) -> list[bytes]:
-    return chunks[:: max(1, math.ceil(len(chunks) / CHUNKS_PER_EXAMPLE))]
+def _within_budget(examples: DataFrame, budget: int) -> list[dict]:
+    """Whole examples in random order, each if its kind's budget still has room for it."""
+    sizes = examples.select(lot("doc_id"), "doc_id", "quality", F.octet_length("text")).collect()
+    room, chosen = [budget, budget], []
+    for _, doc_id, quality, size in sorted(sizes):
+        if size <= room[quality]:
+            room[quality] -= size
+            chosen.append(doc_id)
+    ids = examples.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(chosen, pa.int64())}))
+    whole = examples.join(F.broadcast(ids), "doc_id").select(
+        lot("doc_id").alias("lot"), "quality", F.col("text").cast("binary")
+    )
+    return whole.toArrow().sort_by("lot").to_pylist()
 
 
 def _fold(text: bytes) -> int:
@@ -122,13 +127,12 @@ def _fold(text: bytes) -> int:
 
 def _without_shared_lines(examples: list[dict]) -> list[dict]:
     """A dictionary would learn boilerplate first, and then claim every short text that has it."""
-    own_lines = ({line for chunk in row["chunks"] for line in chunk.split(b"\n")} for row in examples)
-    holders = Counter(line for lines in own_lines for line in lines)
+    holders = Counter(line for row in examples for line in set(row["text"].split(b"\n")))
 
-    def unshared(chunk: bytes) -> bytes:
-        return b"\n".join(line for line in chunk.split(b"\n") if holders[line] == 1)
+    def unshared(text: bytes) -> bytes:
+        return b"\n".join(line for line in text.split(b"\n") if holders[line] == 1)
 
-    return [row | {"chunks": list(filter(None, map(unshared, row["chunks"])))} for row in examples]
+    return [row | {"fold": _fold(row["text"]), "chunks": _chunks(unshared(row["text"]))} for row in examples]
 
 
 def _dictionaries(examples: list[dict]) -> tuple[bytes, bytes]:
@@ -138,7 +142,7 @@ def _dictionaries(examples: list[dict]) -> tuple[bytes, bytes]:
             trained = zstandard.train_dictionary(DICTIONARY_BYTES, chunks, k=256, d=8, level=LEVEL, split_point=1.0)
         except zstandard.ZstdError:
             # Too little text to choose from: all of it is the dictionary.
-            return b"".join(chunks)[:DICTIONARY_BYTES]
+            return b"".join(chunks)
         return trained.as_bytes()
 
     return build(0), build(1)

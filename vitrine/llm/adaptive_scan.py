@@ -3,6 +3,7 @@
 After a random rotation, the first d of D columns give an unbiased estimate of a squared distance. Within each
 probed list the columns are read block by block. After each block a hypothesis test abandons the candidates whose
 estimate exceeds the query's k-th best distance by more than chance allows. Those that remain are scored exactly.
+A query's nearest lists are scanned first, and it takes the distance found there along to all its other lists.
 """
 
 import logging
@@ -31,12 +32,14 @@ from vitrine.llm.vector_index import (
     unpack_arrays,
     usable,
 )
+from vitrine.operators.joins import restrict
 from vitrine.operators.ranking import first_per_key, lot, top_per_key
-from vitrine.operators.staging import measure
+from vitrine.operators.staging import measure, stage
 
 logger = logging.getLogger(__name__)
 
 FOUND = "query_id long, vec_id long, list int, score double"
+ADDRESSED = "cell long, queries binary"
 # Covers the rounding of single-precision distances between unit vectors.
 SLACK = 1e-5
 # Below this share of pairs alive, gathering them costs less than multiplying the whole blocks.
@@ -77,32 +80,50 @@ def search(
     """
     asked = measure(first_per_key(usable(of_length(queries, index.dimension)), ["vec_id"], ["embedding"]))
     probes = _probes_needed(index, asked.rows.orderBy(lot("vec_id")).limit(trial_queries).toArrow(), k, recall)
+    unbounded = asked.rows.withColumn("radius", F.lit(math.inf))
+    nearest = stage(_ranked(_scan(index, unbounded, asked.count, range(0, 1), k, confidence), k))
+    radii = nearest.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "greatest(2 - 2 * score, 0) AS radius")
+    bounded = asked.rows.join(radii, "vec_id", "left").fillna({"radius": math.inf})
+    further = _scan(index, bounded, asked.count, range(1, probes), k, confidence)
+    return _ranked(nearest.drop("rank").union(further), k).select("query_id", "rank", "vec_id", "score")
+
+
+def _scan(index: VectorIndex, queries: DataFrame, count: int, probes: range, k: int, confidence: float) -> DataFrame:
+    """From each cell, the k best rows within a query's ``radius`` in the lists that the further ``probes`` add.
+
+    Queries travel in bounded blocks, and only to the cells that they probe. A cell travels once, ahead of its blocks.
+    """
     geometry, list_bounds, cell_rows = index.geometry, index.list_bounds, index.cell_rows
+    cell_starts = range(0, list_bounds[-1], cell_rows)
 
     def address(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
-            ids, originals = batch["vec_id"].to_numpy(), to_rows(batch["embedding"])
-            probed = _probed(originals, geometry.value[1], np.diff(list_bounds), probes, LEAST_CANDIDATES * k)
-            for cell, start in enumerate(range(0, list_bounds[-1], cell_rows)):
+            ids, radii, originals = batch["vec_id"].to_numpy(), batch["radius"].to_numpy(), to_rows(batch["embedding"])
+            ranks = _probe_ranks(originals, geometry.value[1], np.diff(list_bounds), LEAST_CANDIDATES * k)
+            probed = (probes.start <= ranks) & (ranks < probes.stop)
+            for cell, start in enumerate(cell_starts):
                 lists = np.flatnonzero((list_bounds[:-1] < start + cell_rows) & (list_bounds[1:] > start))
                 if (asking := probed[:, lists].any(axis=1)).any():
-                    block = pack_arrays([ids[asking], originals[asking], lists, probed[:, lists][asking]])
-                    yield pa.record_batch({"cell": [cell], "queries": [block]})
+                    block = [lists, *(values[asking] for values in (ids, radii, originals, probed[:, lists]))]
+                    yield pa.record_batch({"cell": [cell], "queries": [pack_arrays(block)]})
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for members, block in zip(batch["members"], batch["queries"]):
-                cell, (ids, originals, lists, probed) = Cell(*unpack_arrays(members)), unpack_arrays(block)
-                best, rotated = Best(cell, ids, originals, k), directions(originals) @ geometry.value[0]
-                for number, rows in _list_chunks(cell):
-                    asking = np.flatnonzero(probed[:, np.searchsorted(lists, number)])
+        for members, block in (row for batch in batches for row in zip(batch["members"], batch["queries"])):
+            if members.is_valid:
+                cell = Cell(*unpack_arrays(members))
+                continue
+            lists, ids, radii, originals, probed = unpack_arrays(block)
+            best, rotated = Best(cell, ids, originals, k, radii), directions(originals) @ geometry.value[0]
+            for number, rows in _list_chunks(cell):
+                if len(asking := np.flatnonzero(probed[:, np.searchsorted(lists, number)])):
                     limits = best.radius[asking] * _thresholds(rotated.shape, originals.shape[1], confidence)[:, None]
                     best.offer(asking, rows, partial_scan(rotated[:, asking], cell.blocks[:, rows], limits))
-                yield best.found()
+            yield best.found()
 
-    blocks = asked.rows.repartition(max(1, math.ceil(asked.count / VECTORS_AT_ONCE)))
-    work = blocks.mapInArrow(address, "cell long, queries binary").join(index.cells.hint("merge"), "cell")
-    return _ranked(work.mapInArrow(scan, FOUND), k).select("query_id", "rank", "vec_id", "score")
+    blocks = queries.repartition(max(1, math.ceil(count / VECTORS_AT_ONCE))).mapInArrow(address, ADDRESSED)
+    work = index.cells.unionByName(restrict(blocks, index.cells, ["cell"]), allowMissingColumns=True)
+    by_cell = work.repartitionById(len(cell_starts), F.col("cell").cast("int"))
+    return by_cell.sortWithinPartitions("cell", F.isnull("members")).mapInArrow(scan, FOUND)
 
 
 def partial_scan(queries: np.ndarray, candidates: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -124,13 +145,15 @@ def partial_scan(queries: np.ndarray, candidates: np.ndarray, limits: np.ndarray
 class Best:
     """The k best rows of a cell for each query so far, and the squared distance ``radius`` that a better one has."""
 
-    def __init__(self, cell: Cell, ids: np.ndarray, originals: np.ndarray, k: int):
+    def __init__(self, cell: Cell, ids: np.ndarray, originals: np.ndarray, k: int, radius: np.ndarray | float = np.inf):
         self.cell, self.ids, self.originals, self.k = cell, ids, originals, k
-        self.radius = np.full(len(ids), np.inf)
+        self.radius = np.full(len(ids), radius)
         self.query, self.row, self.score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
 
     def offer(self, asking: np.ndarray, rows: slice, distances: np.ndarray) -> None:
         """Score exactly the rows that their rough ``distances`` may put among the best."""
+        hopeful = distances.min(axis=1) < np.inf
+        asking, distances = asking[hopeful], distances[hopeful]
         distances[self.ids[asking, None] == self.cell.ids[rows]] = np.inf
         last = min(self.k, distances.shape[1]) - 1
         cut = np.minimum(np.partition(distances, last, axis=1)[:, last], self.radius[asking]) + SLACK
@@ -148,7 +171,7 @@ class Best:
         order = np.lexsort([self.cell.ids[row], -score, query])
         rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
         kth, kept = order[rank == self.k - 1], order[rank < self.k]
-        self.radius[query[kth]] = np.maximum(2 - 2 * score[kth], 0)
+        self.radius[query[kth]] = np.clip(2 - 2 * score[kth], 0, self.radius[query[kth]])
         self.query, self.row, self.score = query[kept], row[kept], score[kept]
 
 
@@ -168,13 +191,13 @@ def _list_order(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argsort(-(directions(queries).astype(np.float64) @ centres.T), axis=1, kind="stable")
 
 
-def _probed(queries: np.ndarray, centres: np.ndarray, sizes: np.ndarray, probes: int, least_rows: int) -> np.ndarray:
-    """Whether each query probes each list."""
+def _probe_ranks(queries: np.ndarray, centres: np.ndarray, sizes: np.ndarray, least_rows: int) -> np.ndarray:
+    """Each list's place in each query's order of lists. Those that it takes to reach ``least_rows`` all come first."""
     order = _list_order(queries, centres)
-    wanted = (np.arange(len(centres)) < probes) | (np.cumsum(sizes[order], axis=1) - sizes[order] < least_rows)
-    probed = np.zeros(order.shape, bool)
-    np.put_along_axis(probed, order, wanted, axis=1)
-    return probed
+    is_first = np.cumsum(sizes[order], axis=1) - sizes[order] < least_rows
+    ranks = np.zeros(order.shape, np.int32)
+    np.put_along_axis(ranks, order, np.where(is_first, 0, np.arange(len(centres))), axis=1)
+    return ranks
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

@@ -79,7 +79,7 @@ def fit_pivots(sample: np.ndarray, count: int, threshold: float, recall: float)
     signatures = pivots.signatures(trial)
     pairs = np.argwhere(np.triu(trial @ trial.T >= threshold, 1))
     found = signatures[pairs[:: len(pairs) // (4 * TRIAL_VECTORS) + 1].T]
-    ours = np.resize(trial, (TRIAL_VECTORS, trial.shape[1]))
+    ours = trial.repeat(max(1, min(TRIAL_VECTORS // len(trial), BLOCK_VALUES // trial.size)), axis=0)
     made = pivots.signatures(ours), pivots.signatures(_turned(ours, threshold))
     lists, shared = zip(*(_demands(*kind, recall) for kind in (found, made) if len(kind[0])))
     return Pivots(pivots.points, max(lists), min(shared))

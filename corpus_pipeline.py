@@ -19,27 +19,47 @@ from vitrine.session import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. Null scores as empty text; without usable labels every row stays."""
+    """Drop what the classifier rejects; a score right at the threshold stays.
+
+    Texts are scored whole, and null as empty. Repeated rows stay or go together, and without usable labels every row
+    stays. Other columns pass through, whatever their names, and an empty table gives no rows.
+    """
     return drop_low_quality(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Null and empty texts are one group, as are repeats."""
+    """Keep one document of each group of near duplicates: that with the smallest id, once, however often it repeats.
+
+    Fingerprints cover whole texts, and null and empty texts are one group. Other columns pass through, whatever their
+    names, and an empty table gives no rows.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text contains a benchmark item. Null and empty texts stay."""
+    """Drop every row whose text contains a benchmark item, anywhere in a text of any length.
+
+    Null and empty texts stay, and repeated rows stay or go together. Other columns pass through, whatever their
+    names, and an empty table gives no rows.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a mark. Every row stays, and one without a secret, null text included, is unchanged."""
+    """Replace each secret by a mark, anywhere in a text of any length. Overlapping secrets share one mark.
+
+    Every row stays, repeated or not, and one without a secret is unchanged, as are null and empty texts. Other
+    columns pass through, whatever their names, and an empty table gives no rows.
+    """
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids, their checksum and its place. A null text is the end id alone."""
+    """One row per piece, with its token ids, their checksum and its place.
+
+    A long text is cut into pieces and loses none, and a null or empty one is the end id alone. A repeated row is
+    packed each time. Other columns are left out, whatever their names, and an empty table gives no rows.
+    """
     return pack(cut_pieces(docs, default_tokenizer()).withColumn("ids_crc32", F.crc32("ids")))
 
 

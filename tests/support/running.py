@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from vitrine.session import BROADCAST_BYTES, ROWS_PER_TASK
 from vitrine.sinks.commits import CommitLog
+from vitrine.sinks.stream_output import StreamOutput
 from vitrine.streaming.runner import Pace
 
 # Limits under which a few dozen rows take the paths meant for large data.
@@ -27,15 +28,19 @@ class Stopped(Exception):
 @contextmanager
 def stopping(after_write: Callable[[str], bool]) -> Iterator[None]:
     """Stop a job right after it has written to a table for whose path ``after_write`` is true."""
-    save = CommitLog._save
 
-    def save_and_stop(log: CommitLog, *arguments) -> str:
-        path = save(log, *arguments)
-        if after_write(log.path):
-            raise Stopped(f"stopped after {path}")
-        return path
+    def followed_by_a_stop(kind: type, method: str):
+        write = getattr(kind, method)
 
-    with patch.object(CommitLog, "_save", save_and_stop):
+        def write_and_stop(table, *arguments):
+            written = write(table, *arguments)
+            if after_write(table.path):
+                raise Stopped(f"stopped after {table.path}")
+            return written
+
+        return patch.object(kind, method, write_and_stop)
+
+    with followed_by_a_stop(CommitLog, "_save"), followed_by_a_stop(StreamOutput, "append"):
         yield
 
 

@@ -99,7 +99,7 @@ def test_the_current_centres_cost_the_same_however_long_the_history(spark, store
     publish(store, 1, "a", "b")
     first_cost = rows_scanned(recent_batches(spark, store.as_source()))
     for number in range(2, 200):
-        (folder := Path(store.clusters.log.path) / f"{number:08}-0-made").mkdir()
+        (folder := Path(store.clusters.log.path) / f"{number:08}-0-{number:012}").mkdir()
         pq.write_table(to_table([cluster("cat", 1, number, "x")], TABLES["batch_clusters"]), folder / "part.parquet")
         (folder / commits.FINISHED).touch()
     publish(store, 200, "y", "z")
@@ -126,7 +126,7 @@ def test_a_half_published_batch_reaches_no_stream(spark, tmp_path, store, job):
     images = [image(name, "cat") for name in "abc"]
     source = add_rows(tmp_path / "in", images=images, speed_writes=[], feature_events=[])
     publish(store, 1, "a", "b", "c")
-    (folder := Path(store.clusters.log.path) / "00000001-0-stopped").mkdir()
+    (folder := Path(store.clusters.log.path) / "00000001-0-0123456789ab").mkdir()
     pq.write_table(to_table([cluster("cat", 1, 2, "a")], TABLES["batch_clusters"]), folder / "part.parquet")
     result = job(spark, store.as_source(source), store.root, Pace(files_per_batch=1))
     for rows in (result, store.speed.log.read()):
@@ -198,7 +198,7 @@ def test_a_run_retires_its_commits_through_any_store_object(spark, out, configur
 def test_what_an_earlier_run_left_expires_by_its_marker_and_is_only_listed(spark, store, start_another_run, capsys):
     for size in (1, 2):
         store.publish("results/report", spark.range(size, numPartitions=1))
-    (stopped := Path(store.path("results/report/00000002-0-stopped"))).mkdir()
+    (stopped := Path(store.path("results/report/00000002-0-0123456789ab"))).mkdir()
     (old,) = local(commit.path for commit in store.log("results/report").superseded())
     start_another_run()
     assert store.expired() == []

@@ -116,3 +116,8 @@ def test_one_picture_is_found_by_partition_and_key_in_each_table(spark, used_sto
     for call, key in zip(watched.call_args_list, ["keyword", "id", "file_path"], strict=True):
         plan = plan_of(call.args[0])
         assert re.search(r"PartitionFilters: \[[^\]]*bucket", plan) and plan.count(f"EqualTo({key},") == 2
+
+
+def test_the_paths_of_members_are_found_without_reading_features(spark, used_store):
+    images = used_store.images.read_matching(["a"]).withColumnRenamed("id", "member_id")
+    assert "features" not in plan_of(serving._paths(images))

@@ -66,7 +66,11 @@ def _members(spark: SparkSession, source: Source) -> DataFrame:
 
 def _with_pictures(members: DataFrame, source: Source) -> DataFrame:
     """Follow ``member_id`` to its image row and on to its file. What is not found stays null."""
-    paths = follow(members, "member_id", source, "images", lambda found: found.select("member_id", "image_path"))
+    paths = follow(members, "member_id", source, "images", _paths)
     digests = {"size_bytes": F.octet_length("content").cast("long"), "sha256": F.sha2("content", 256)}
     pictures = follow(paths, "image_path", source, "image_files", lambda found: found.withColumns(digests))
     return pictures.drop("modified_at")
+
+
+def _paths(images: DataFrame) -> DataFrame:
+    return images.where(F.col("image_path").isNotNull()).select("member_id", "image_path")

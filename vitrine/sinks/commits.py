@@ -21,7 +21,7 @@ from vitrine.session import retention_seconds
 
 FINISHED = "_SUCCESS"
 SUPERSEDED = "_SUPERSEDED"
-COMMIT_NAMES = "[0-9]" * 8 + "*-*-*"
+COMMIT_NAMES = "[0-9]" * 8 + "*-[0-9]*-" + "[0-9a-f]" * 12 + "*"
 
 # The commits that this run has written and not yet deleted: their unique names, with their paths.
 _made_here: dict[str, str] = {}

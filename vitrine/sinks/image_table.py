@@ -122,8 +122,9 @@ class ImageTable(UpsertTable):
         return self.present(rows)
 
     def present(self, merged: DataFrame) -> DataFrame:
-        only_withdrawn = "keyword IS NULL AND image_path IS NULL AND features IS NOT NULL AND features.value IS NULL"
-        return unstamp(merged.where(f"NOT ({only_withdrawn})")).select(TABLES["images"].names)
+        """A row that only withdraws features is no image. Readers that ask for a path or keyword skip that column."""
+        has_a_value = " OR ".join(f"{name}.value IS NOT NULL" for name in COLUMNS)
+        return unstamp(merged.where(f"{has_a_value} OR features IS NULL")).select(TABLES["images"].names)
 
     def _news(self, stamped: DataFrame) -> DataFrame | None:
         """The stamped rows that would change the table, if any. Digests spare most rows the full comparison."""

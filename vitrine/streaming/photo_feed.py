@@ -73,7 +73,7 @@ class PhotoLayer(SpeedLayer):
 
     def take_in(self, files: DataFrame, batch_id: int) -> None:
         # The bytes are staged here, once. Only the file table reads them again.
-        described = stage(as_images(describe_photos(files, self.extractor)))
+        described, _ = together(lambda: stage(as_images(describe_photos(files, self.extractor))), self.load_batches)
         usable = described.where(F.isnull("reason"))
         latest = stage(first_per_key(usable.drop("content"), ["file_path"], [F.desc("modified_at"), "vector"]))
         together(

@@ -238,6 +238,9 @@ def test_mismatches_become_optional_and_repeated_groups(spark):
     wrapper = "<page><h1>#text</> <div.tip>#text</>? <dl>(<dt>#text</> <dd>#text</>)+</> <p>#text</>*</>"
     assert str(reduce(merge, (read_page(source)[0] for source in sources))) == wrapper
     rows = [(number, "HTTP://user@One.Example:80/", source) for number, source in enumerate(sources)]
+    assert infer_wrappers(pages(spark, rows)).first().wrapper == wrapper.replace("div.tip", "div")
+    # A name belongs to the template once a second story has it.
+    rows.append((3, "//one.example", "<h1>p</h1><div class=tip8>q</div><dl><dt>r<dd>s</dl>"))
     assert unordered(infer_wrappers(pages(spark, rows))) == [("one.example", wrapper)]
 
 

@@ -186,8 +186,8 @@ def _recurring(nodes: list[Node]) -> set[int]:
     outlines = list(map(outline, nodes))
     counts, in_groups = Counter(outlines), {own for own, node in zip(outlines, nodes) if node.group}
     often = [counts[own] >= RECURRENCES or own in in_groups for own in outlines]
-    is_new = [counts[own] > 1 for own in outlines]
-    return {at for at in range(1, len(nodes)) if often[at - 1] and often[at] and (is_new[at - 1] or is_new[at])}
+    has_twin = [counts[own] > 1 for own in outlines]
+    return {at for at in range(1, len(nodes)) if often[at - 1] and often[at] and (has_twin[at - 1] or has_twin[at])}
 
 
 def _repeating(nodes: list[Node]) -> set[int]:

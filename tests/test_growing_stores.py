@@ -27,6 +27,7 @@ from tests.support.running import Stopped, rows_scanned, stopping
 from vitrine.cli import main
 from vitrine.operators.snapshots import current_clusters, recent_batches
 from vitrine.plans import point_files
+from vitrine.plans.audits import audit_image_store
 from vitrine.plans.reclaim import reclaim_store_space
 from vitrine.schemas import LONG, STRING, TABLES, record
 from vitrine.session import RETENTION_SECONDS
@@ -88,6 +89,16 @@ def test_picture_bytes_read_follow_the_keys_and_not_the_store(spark, store, monk
     assert store.files.read_matching(wanted).where("content = unhex(md5(file_path))").count() == keys
 
 
+def test_audits_and_intakes_of_known_files_open_no_picture(spark, tmp_path, store):
+    source = add_rows(tmp_path / "in", image_files=[("/a", at(0), b"abc")], images=[], image_cells=[])
+    store.files.take_in(source)
+    # Made-up damage, which fails any job that reads a picture.
+    for part in Path(store.files.log.path).glob("*/*.parquet"):
+        part.write_bytes(b"spoilt")
+    store.files.take_in(store.as_source(source))
+    assert tuples_of(audit_image_store(spark, store.as_source(source))) == [("/a", "orphan_file", 0, 3)]
+
+
 def test_large_pictures_each_have_a_row_group(spark, store):
     store.files.upsert(frame(spark, [(str(n), at(0), os.urandom(300_000)) for n in range(5)], TABLES["image_files"]))
     parts = Path(store.files.log.path).glob("*/*.parquet")
@@ -242,8 +253,7 @@ def history_tables(tmp_path):
     )
 
 
-def test_reclaiming_leaves_no_dead_row_on_disk_and_a_second_run_writes_nothing(spark, history_tables, store, configure):
-    configure({RETENTION_SECONDS: 0})
+def test_reclaiming_leaves_no_dead_row_on_disk_and_a_second_run_writes_nothing(spark, history_tables, store):
     left = tuples_of(reclaim_store_space(spark, history_tables, store.root))
     stored = files_under(store.root)
     assert not any("dead" in str(pq.read_table(path).to_pylist()) for path in stored if path.suffix == ".parquet")

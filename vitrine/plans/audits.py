@@ -8,7 +8,7 @@ from vitrine.operators.joins import fetch
 from vitrine.operators.snapshots import current_clusters, recent_batches, with_cluster_index
 from vitrine.sinks.image_table import data_cells
 from vitrine.sinks.speed_table import KEY, latest_speed_rows
-from vitrine.sources.tables import Source, read_table
+from vitrine.sources.tables import Source, file_listing, read_table
 
 __all__ = ["audit_image_store", "audit_representatives"]
 
@@ -18,7 +18,7 @@ def audit_image_store(spark: SparkSession, source: Source) -> DataFrame:
     stored = read_table(spark, source, "images").selectExpr("image_path AS file_path", "id").dropna()
     cells = data_cells(read_table(spark, source, "image_cells")).where(F.col("qualifier") == "image_path")
     named = stored.union(cells.select("cell_value", "row_key")).distinct().groupBy("file_path").count()
-    files = read_table(spark, source, "image_files").selectExpr("file_path", "octet_length(content) AS size")
+    files = file_listing(spark, source).selectExpr("file_path", "size_bytes AS size")
     return (
         named.join(files, "file_path", "full")
         .where("count IS NULL OR size IS NULL")
@@ -41,7 +41,7 @@ def audit_representatives(spark: SparkSession, source: Source) -> DataFrame:
     images = read_table(spark, source, "images").selectExpr(
         "id AS member_id", "keyword AS image_keyword", "image_path", "features"
     )
-    files = read_table(spark, source, "image_files").selectExpr("file_path AS image_path", "true AS is_stored")
+    files = file_listing(spark, source).selectExpr("file_path AS image_path", "true AS is_stored")
 
     def check_features(found: DataFrame) -> DataFrame:
         return found.withColumn("is_sound", decode_descriptor("features").isNotNull()).drop("features")

@@ -4,7 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators.joins import restrict
 from vitrine.session import together
 from vitrine.sinks.store import Store
 from vitrine.sources.tables import Source, read_table, with_tables
@@ -15,7 +14,7 @@ logger = logging.getLogger(__name__)
 
 
 def reclaim_store_space(
-    spark: SparkSession, source: Source, out_dir: str | None = None, spare_share: float = 0.0
+    spark: SparkSession, source: Source, out_dir: str | None = None, spare_share: float = 0.0, at_once: bool = False
 ) -> DataFrame:
     """Rid a store of superseded batches, overwritten rows and pictures that no image names, and list what is left.
 
@@ -24,9 +23,11 @@ def reclaim_store_space(
     finishes a stopped run, and a store without dead rows is not written to.
 
     The commits that held dead rows are marked as superseded, and expire after the retention time. Those that this
-    run wrote are then deleted. Those of earlier runs are left to your retention job: ``Store.expired`` lists them.
+    run wrote are then deleted, or ``at_once`` if you know that nothing else is reading the store, or it was empty.
+    Those of earlier runs are never deleted: ``Store.expired`` lists them for your retention job.
     """
     store, given = Store(spark, out_dir), with_tables(source).keys()
+    was_empty = all(table.is_empty() for table in store.as_source().values())
 
     def tidy_clusters() -> None:
         if "batch_clusters" in given:
@@ -45,14 +46,13 @@ def reclaim_store_space(
             store.images.take_in_cells(read_table(spark, source, "image_cells"))
         store.images.compact()
         if "image_files" in given:
-            files = read_table(spark, source, "image_files")
             named = store.images.read().selectExpr("image_path AS file_path")
             # Unnamed files that an earlier run has dropped must not come back.
-            store.files.take_in(files if store.files.is_empty() else restrict(files, named, ["file_path"]))
+            store.files.take_in(source, None if store.files.is_empty() else named)
         store.files.keep_only(store.images, spare_share)
 
     together(tidy_clusters, tidy_speed_table, tidy_images_and_files, store.assignments.compact)
-    store.retire()
+    store.retire(at_once or was_empty)
     logger.info("%d expired paths are left in %s", len(store.expired()), store.root)
     return (
         store.clusters.read()

@@ -58,7 +58,7 @@ def replay_serving_history(spark: SparkSession, source: Source, out_dir: str | N
         return store.publish("replayed_responses", responses).drop("content")
 
     def keep() -> None:
-        store.files.take_in(files)
+        store.files.take_in({"image_files": lambda: files})
         for table, rows in ((_path_table(store), paths), (_member_table(store), members)):
             table.revise(rows, table.log.next_number())
 

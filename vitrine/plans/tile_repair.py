@@ -39,7 +39,7 @@ def repair_gallery_tiles(spark: SparkSession, source: Source, out_dir: str | Non
     store = Store(spark, out_dir)
     intakes = [lambda: store.speed.take_in(read_table(spark, source, "speed_writes"))]
     if not is_stored(files := locate(source, "image_files")):
-        intakes.append(lambda: store.files.take_in(read_table(spark, source, "image_files")))
+        intakes.append(lambda: store.files.take_in(source))
     together(*intakes)
     source = with_tables(source, image_files=files if is_stored(files) else store.files)
 

@@ -116,10 +116,10 @@ class CommitLog:
         if commits:
             self.retire()
 
-    def retire(self) -> None:
-        """Delete the expired commits that this run wrote."""
+    def retire(self, at_once: bool = False) -> None:
+        """Delete the superseded commits that this run wrote, if they have expired or nobody can be reading them."""
         for commit in self.superseded():
-            if commit.name in _made_here and has_expired(self.spark, f"{commit.path}/{SUPERSEDED}"):
+            if commit.name in _made_here and (at_once or has_expired(self.spark, f"{commit.path}/{SUPERSEDED}")):
                 self.discard(commit)
 
     def discard(self, commit: Commit) -> bool:

@@ -26,7 +26,7 @@ from vitrine.schemas import BINARY, LONG, STRING, TABLES, TIMESTAMP, record
 from vitrine.session import partition_bytes, shuffle_partitions
 from vitrine.sinks.commits import Commit, CommitLog
 from vitrine.sinks.upserts import UpsertTable
-from vitrine.sources.tables import Wanted
+from vitrine.sources.tables import Source, Wanted, file_listing, find_rows, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -61,6 +61,9 @@ class FileTable:
     def is_empty(self) -> bool:
         return self.index.is_empty()
 
+    def listing(self) -> DataFrame:
+        return self.index.read().select("file_path", "modified_at", "size_bytes")
+
     def read(self) -> DataFrame:
         return self._fetch(self.index.read())
 
@@ -74,16 +77,17 @@ class FileTable:
         """Store the files where they lie, without a shuffle. They count once the index has them."""
         self.index.append(self._entries([self._pack(files)]))
 
-    def take_in(self, files: DataFrame) -> None:
-        """Store the files of another table that are new or later than the stored ones."""
-        if not self.is_empty():
-            stored = self.index.read().selectExpr("file_path", "modified_at AS stored_at")
-            dated = files.select("file_path", "modified_at").join(stored, "file_path", "left")
-            lacking = measure(dated.where("stored_at IS NULL OR stored_at < modified_at").select("file_path"))
-            if not lacking.count:
-                return
-            files = restrict(files, lacking, ["file_path"])
-        self.upsert(files)
+    def take_in(self, source: Source, wanted: DataFrame | None = None) -> None:
+        """Store the source's files, or the wanted ones, that are new or later than the stored ones."""
+        if self.is_empty() and wanted is None:
+            return self.upsert(read_table(self.spark, source, "image_files"))
+        offered = file_listing(self.spark, source)
+        stored = self.listing().selectExpr("file_path", "modified_at AS stored_at")
+        if wanted is not None:
+            offered = restrict(offered, wanted, ["file_path"])
+        later = offered.join(stored, "file_path", "left").where("stored_at IS NULL OR stored_at < modified_at")
+        if (lacking := measure(later.select("file_path"))).count:
+            self.upsert(find_rows(self.spark, source, "image_files", lacking))
 
     def compact(self) -> None:
         self.index.compact()

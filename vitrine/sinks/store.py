@@ -102,14 +102,14 @@ class Store:
         """Add the rows that a micro-batch could not use, once. Call it for every micro-batch."""
         self.stream_output(f"rejected/{name}").append(rows, batch_id)
 
-    def retire(self) -> None:
-        """Mark the saved progress of finished runs as superseded, and delete the expired commits of this run."""
+    def retire(self, at_once: bool = False) -> None:
+        """Mark the saved progress of finished runs as superseded, and ``CommitLog.retire`` in every output."""
         for folder in matching(self.spark, self.path("progress/*/*")):
             *_, output, name = folder.split("/")
             if int(name.partition("-")[0]) < self.log(output).next_number():
                 touch(self.spark, f"{folder}/{SUPERSEDED}")
         for log in {marker.rsplit("/", 2)[0] for marker in self._in_outputs(f"{COMMIT_NAMES}/{SUPERSEDED}")}:
-            CommitLog(self.spark, log).retire()
+            CommitLog(self.spark, log).retire(at_once)
 
     def expired(self) -> list[str]:
         """The folders and pointers that no reader needs any more, whichever run left them. They are safe to delete.

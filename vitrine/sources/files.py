@@ -49,6 +49,9 @@ class PictureFolder:
     def is_empty(self) -> bool:
         return self.manifest.isEmpty()
 
+    def listing(self) -> DataFrame:
+        return self.manifest.selectExpr("file_path", "modified_at", "size AS size_bytes")
+
     def read(self) -> DataFrame:
         return self._contents(self.manifest)
 

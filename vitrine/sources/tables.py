@@ -74,6 +74,14 @@ def find_rows(spark: SparkSession, source: Source, name: str, wanted: Wanted) ->
     return matching_rows(read_table(spark, source, name), wanted, key)
 
 
+def file_listing(spark: SparkSession, source: Source) -> DataFrame:
+    """Each picture's ``file_path``, ``modified_at`` and ``size_bytes``. A store or folder opens no picture for this."""
+    if hasattr(location := locate(source, "image_files"), "listing"):
+        return location.listing()
+    size = F.octet_length("content").cast("long").alias("size_bytes")
+    return read_table(spark, source, "image_files").select("file_path", "modified_at", size)
+
+
 def matching_rows(rows: DataFrame, wanted: Wanted, key: str) -> DataFrame:
     return rows.where(F.col(key).isin(*wanted)) if isinstance(wanted, Sequence) else restrict(rows, wanted, [key])
 

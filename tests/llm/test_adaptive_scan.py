@@ -38,7 +38,7 @@ def test_recall_on_the_sample_embeddings(spark, sample_dir):
 
 
 @pytest.mark.parametrize("pull", [0, 3])
-def test_recall_holds_for_queries_outside_the_trial_and_with_a_crowded_list(spark, pull):
+def test_recall_holds_for_queries_outside_the_trial_and_with_a_crowded_list(spark, either_limits, pull):
     random = np.random.default_rng(pull)
     vectors = random.normal(size=(3000, 40)) + pull * random.normal(size=(30, 40))[random.integers(30, size=3000)]
     vectors[::3] = vectors[0]

@@ -10,7 +10,7 @@ import logging
 import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +32,13 @@ from vitrine.llm.vector_index import (
     unpack_arrays,
     usable,
 )
-from vitrine.operators.joins import restrict
 from vitrine.operators.ranking import first_per_key, lot, top_per_key
 from vitrine.operators.staging import measure, stage
 
 logger = logging.getLogger(__name__)
 
 FOUND = "query_id long, vec_id long, list int, score double"
-ADDRESSED = "cell long, queries binary"
+ADDRESSED = "cell long, queries array<binary>"
 # Covers the rounding of single-precision distances between unit vectors.
 SLACK = 1e-5
 # Below this share of pairs alive, gathering them costs less than multiplying the whole blocks.
@@ -91,7 +90,8 @@ def search(
 def _scan(index: VectorIndex, queries: DataFrame, count: int, probes: range, k: int, confidence: float) -> DataFrame:
     """From each cell, the k best rows within a query's ``radius`` in the lists that the further ``probes`` add.
 
-    Queries travel in bounded blocks, and only to the cells that they probe. A cell travels once, ahead of its blocks.
+    Queries travel in bounded blocks, and only to the cells that they probe. While all blocks can be broadcast the
+    cells stay where they are. Otherwise each cell is shuffled once, ahead of its blocks.
     """
     geometry, list_bounds, cell_rows = index.geometry, index.list_bounds, index.cell_rows
     cell_starts = range(0, list_bounds[-1], cell_rows)
@@ -105,23 +105,32 @@ def _scan(index: VectorIndex, queries: DataFrame, count: int, probes: range, k:
                 lists = np.flatnonzero((list_bounds[:-1] < start + cell_rows) & (list_bounds[1:] > start))
                 if (asking := probed[:, lists].any(axis=1)).any():
                     block = [lists, *(values[asking] for values in (ids, radii, originals, probed[:, lists]))]
-                    yield pa.record_batch({"cell": [cell], "queries": [pack_arrays(block)]})
+                    yield pa.record_batch({"cell": [cell], "queries": [[pack_arrays(block)]]})
 
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members, block in (row for batch in batches for row in zip(batch["members"], batch["queries"])):
-            if members.is_valid:
-                cell = Cell(*unpack_arrays(members))
-                continue
-            lists, ids, radii, originals, probed = unpack_arrays(block)
-            best, rotated = Best(cell, ids, originals, k, radii), directions(originals) @ geometry.value[0]
-            for number, rows in _list_chunks(cell):
-                if len(asking := np.flatnonzero(probed[:, np.searchsorted(lists, number)])):
-                    limits = best.radius[asking] * _thresholds(rotated.shape, originals.shape[1], confidence)[:, None]
-                    best.offer(asking, rows, partial_scan(rotated[:, asking], cell.blocks[:, rows], limits))
-            yield best.found()
+    def answer(cell: Cell, block: pa.Scalar) -> pa.RecordBatch:
+        lists, ids, radii, originals, probed = unpack_arrays(block)
+        best, rotated = Best(cell, ids, originals, k, radii), directions(originals) @ geometry.value[0]
+        for number, rows in _list_chunks(cell):
+            if len(asking := np.flatnonzero(probed[:, np.searchsorted(lists, number)])):
+                limits = best.radius[asking] * _thresholds(rotated.shape, originals.shape[1], confidence)[:, None]
+                best.offer(asking, rows, partial_scan(rotated[:, asking], cell.blocks[:, rows], limits))
+        return best.found()
 
-    blocks = queries.repartition(max(1, math.ceil(count / VECTORS_AT_ONCE))).mapInArrow(address, ADDRESSED)
-    work = index.cells.unionByName(restrict(blocks, index.cells, ["cell"]), allowMissingColumns=True)
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["cell"], batch["members"], batch["queries"]))
+        for _, own in groupby(rows, lambda row: row[0]):
+            cell = None
+            for _, members, blocks in own:
+                cell = Cell(*unpack_arrays(members)) if members.is_valid else cell
+                if cell and blocks.is_valid:
+                    yield from (answer(cell, block) for block in blocks)
+
+    dealt = queries.repartition(max(1, math.ceil(count / VECTORS_AT_ONCE)))
+    addressed = measure(dealt.mapInArrow(address, ADDRESSED))
+    if addressed.broadcastable:
+        by_cell = addressed.rows.groupBy("cell").agg(F.flatten(F.collect_list("queries")).alias("queries"))
+        return index.cells.join(F.broadcast(by_cell), "cell").mapInArrow(scan, FOUND)
+    work = index.cells.unionByName(addressed.rows, allowMissingColumns=True)
     by_cell = work.repartitionById(len(cell_starts), F.col("cell").cast("int"))
     return by_cell.sortWithinPartitions("cell", F.isnull("members")).mapInArrow(scan, FOUND)
 

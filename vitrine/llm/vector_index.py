@@ -106,8 +106,9 @@ def build_index(
     cell_rows = max(1, min(cell_values // dimension, math.ceil(count / (2 * spark.sparkContext.defaultParallelism))))
     table = F.split(F.lit(" ".join(map(str, bounds))), " ").cast("array<long>")
     start, end = F.get(table, "list"), F.get(table, F.col("list") + 1)
-    placed = listed.withColumn("cell", F.floor((start + F.pmod(F.xxhash64("vec_id"), end - start)) / cell_rows))
-    cells = stage(placed.groupBy("cell").applyInArrow(fill, "cell long, members binary"))
+    placed = listed.withColumn("cell", ((start + F.pmod(F.xxhash64("vec_id"), end - start)) / cell_rows).cast("int"))
+    dealt = placed.repartitionById(math.ceil(count / cell_rows), "cell")
+    cells = stage(dealt.groupBy("cell").applyInArrow(fill, "cell int, members binary"))
     return VectorIndex(cells, geometry, dimension, bounds, cell_rows)
 
 

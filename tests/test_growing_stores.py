@@ -84,7 +84,7 @@ def test_picture_bytes_read_follow_the_keys_and_not_the_store(spark, store, monk
         keys, entries = wanted.count(), store.files.index.read_matching(wanted).orderBy("part", "row").toArrow()
         groups.clear()
         assert sum(map(len, file_table.read_pictures(entries.to_batches(), store.files.log.path))) == keys
-        assert sum(map(len, groups)) <= 32 * keys < 200_000
+        assert sum(map(len, groups)) <= 16 * keys < 100_000
     assert keys > upserts.PUSHED_KEYS
     assert store.files.read_matching(wanted).where("content = unhex(md5(file_path))").count() == keys
 
@@ -100,7 +100,7 @@ def test_audits_and_intakes_of_known_files_open_no_picture(spark, tmp_path, stor
 
 
 def test_large_pictures_each_have_a_row_group(spark, store):
-    store.files.upsert(frame(spark, [(str(n), at(0), os.urandom(300_000)) for n in range(5)], TABLES["image_files"]))
+    store.files.upsert(frame(spark, [(str(n), at(0), os.urandom(40_000)) for n in range(5)], TABLES["image_files"]))
     parts = Path(store.files.log.path).glob("*/*.parquet")
     assert sum(pq.ParquetFile(part).num_row_groups for part in parts) == 5
 

@@ -34,19 +34,17 @@ VERSION = record(file_path=STRING, modified_at=TIMESTAMP, checksum=LONG, size_by
 INDEX = StructType([*VERSION, *record(pack=STRING, part=STRING, row=LONG)])
 PACKED = StructType([*VERSION, *record(content=BINARY)])
 
-# A row group ends at 256 KiB or 32 pictures, and is the least that is read for a key. Nothing is looked up by
-# statistics, so leaving them out keeps the footers short.
+# A row group is the least that is read for a key. It ends at 32 KiB or 16 pictures, so an ordinary photo has its own.
+# Few rows to a file, and no statistics, keep the footers short.
 PACK_LAYOUT = {
-    "parquet.block.size": 256 << 10,
-    "parquet.block.row.count.limit": 32,
+    "parquet.block.size": 32 << 10,
+    "parquet.block.row.count.limit": 16,
     "parquet.page.size.row.check.min": 1,
     "parquet.column.statistics.enabled": False,
     "parquet.size.statistics.enabled": False,
     "parquet.enable.dictionary": False,
-    "maxRecordsPerFile": 1 << 15,
+    "maxRecordsPerFile": 2048,
 }
-# The rows of a file that go to one task, which then reads the file's footer once for them all.
-ROWS_PER_VISIT = 4096
 BYTES_PER_BATCH = 4 << 20
 
 
@@ -132,7 +130,7 @@ class FileTable:
 
     def _fetch(self, entries: DataFrame, most: int | None = None) -> DataFrame:
         tasks = shuffle_partitions(self.spark)
-        dealt = entries.repartition(min(tasks, most or tasks), "part", F.expr(f"row div {ROWS_PER_VISIT}"))
+        dealt = entries.repartition(min(tasks, most or tasks), "part")
         read = partial(read_pictures, folder=qualified(self.spark, self.log.path))
         return dealt.sortWithinPartitions("pack", "part", "row").mapInArrow(read, TABLES["image_files"])
 

@@ -189,10 +189,10 @@ def test_a_new_batch_replays_only_the_events_since_the_batch_before_it(spark, tm
 
 def test_a_stream_output_is_read_from_its_log_and_takes_each_micro_batch_once(spark, store):
     output = store.stream_output("grown")
-    for batch_id in [*range(11), 10, 3]:
+    for batch_id in [*range(2, 11), 10, 3]:
         output.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
     pq.write_table(pa.table({"id": [99]}), f"{output.path}/part-of-a-stopped-write.parquet")
-    assert tuples_of(output.read()) == [(number,) for number in range(11)]
+    assert tuples_of(output.read()) == [(number,) for number in range(2, 11)]
     assert [path.name for path in Path(output.path).iterdir() if path.is_dir()] == ["_spark_metadata"]
 
 

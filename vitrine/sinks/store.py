@@ -99,7 +99,7 @@ class Store:
         return stored
 
     def set_aside_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows that a micro-batch could not use, once. Call it for every micro-batch."""
+        """Add the rows that a micro-batch could not use, once."""
         self.stream_output(f"rejected/{name}").append(rows, batch_id)
 
     def retire(self, at_once: bool = False) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vitrine.folders import exists
+from vitrine.folders import exists, matching
 
 FILE_SINK = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
 PARQUET = "org.apache.spark.sql.execution.datasources.parquet.ParquetFileFormat"
@@ -26,11 +26,16 @@ class StreamOutput:
         return exists(self.spark, f"{self.path}/_spark_metadata")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch unless it is there already. None may be left out, even if it has no rows."""
+        """Add a micro-batch unless it, or a later one, is there already."""
         jvm = self.spark._jvm
         partition_columns, options = jvm.PythonUtils.toSeq([]), jvm.PythonUtils.toScalaMap({})
         session, parquet = rows._jdf.sparkSession(), getattr(jvm, PARQUET)()
-        getattr(jvm, FILE_SINK)(session, self.path, parquet, partition_columns, options).addBatch(batch_id, rows._jdf)
+        sink = getattr(jvm, FILE_SINK)(session, self.path, parquet, partition_columns, options)
+        # The sink's log must have no gap, so micro-batches that were left out are entered as empty.
+        if batch_id and not matching(self.spark, f"{self.path}/_spark_metadata/{batch_id - 1}{{,.compact}}"):
+            for earlier in range(batch_id):
+                sink.addBatch(earlier, rows.limit(0)._jdf)
+        sink.addBatch(batch_id, rows._jdf)
 
     def read(self) -> DataFrame:
         """The rows of all finished micro-batches. Reading before the first needs the schema."""

@@ -10,9 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
 from tests.support.building import add_rows, at, bmp, cell, chunk, frame, gif, palette_png, plain_png, png, tuples_of
 from tests.support.running import plan_of
+from vitrine.functions.pixels import in_strips
+from vitrine.kernels import block_colours
 from vitrine.kernels.block_colours import block_colour_histogram
 from vitrine.kernels.edge_colours import edge_colour_histogram
 from vitrine.kernels.picture_formats import picture_format
@@ -25,7 +28,9 @@ from vitrine.plans.features import (
     extract_colour_descriptors,
     scan_picture_folder,
 )
+from vitrine.session import STRIP_PIXELS
 from vitrine.sinks.store import Store
+from vitrine.sources.tables import read_table
 from vitrine.streaming.descriptors import stream_describe_downloads
 
 PIXELS = [[(1, 2, 3), (4, 5, 6)], [(7, 8, 9), (250, 251, 252)]]
@@ -186,7 +191,14 @@ def decoded(spark, contents: dict) -> dict:
     return {name: vector and np.frombuffer(vector, ">f8").tolist() for name, vector in vectors}
 
 
-def test_every_kind_of_png_gives_its_samples_in_eight_bits(spark):
+@pytest.fixture(params=[None, 200, 40, 5], ids=["whole", "many rows", "few rows", "parts of rows"])
+def any_strips(request, configure):
+    """Strips of several sizes, in batches so short that a picture spans many."""
+    if request.param:
+        configure({STRIP_PIXELS: request.param, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+
+
+def test_every_kind_of_png_gives_its_samples_in_eight_bits(spark, any_strips):
     depths = {0: [1, 2, 4, 8, 16], 2: [8, 16], 3: [1, 2, 4, 8], 4: [8, 16], 6: [8, 16]}
     random, contents, expected = np.random.default_rng(0), {}, {}
     for colour_type, interlaced, see_through in product(depths, (False, True), (False, True)):
@@ -207,7 +219,7 @@ def test_every_kind_of_png_gives_its_samples_in_eight_bits(spark):
     assert [name for name in expected if found[name] != expected[name]] == []
 
 
-def test_damaged_photos_are_not_described(spark):
+def test_damaged_photos_are_not_described(spark, any_strips):
     noise = png(np.random.default_rng(0).integers(0, 256, (48, 48, 3)))
     whole = as_jpeg(spark, noise)
     faults = ["unknown critical chunk", "no data", "no width", "too few rows", "unknown filter", "data in two runs"]
@@ -218,6 +230,40 @@ def test_damaged_photos_are_not_described(spark):
     assert [name for name, pixels in found.items() if pixels] == ["whole"]
 
 
+@pytest.mark.parametrize(
+    "extractor", [None, block_colour_histogram, lambda stack: [[zlib.crc32(picture.tobytes())] for picture in stack]]
+)
+def test_strips_change_nothing_about_the_sample_photos(spark, sample_dir, configure, extractor):
+    files = read_table(spark, f"{sample_dir}/../sf0.1", "photo_files")
+    whole = tuples_of(describe_photos(files, extractor))
+    configure({STRIP_PIXELS: 1500})
+    assert tuples_of(describe_photos(files, extractor)) == whole
+
+
+def test_a_small_file_of_very_many_pixels_is_never_held_whole(spark):
+    side = 9000
+    header = chunk(b"IHDR", struct.pack(">IIBBBBB", side, side, 1, 0, 0, 0, 0))
+    white_third = b"\0" + b"\xff" * (side // 24) + bytes(side // 12)
+    content = SIGNATURE + header + data(white_third * side) + chunk(b"IEND", b"")
+    files = frame(spark, [("large", content)], "name string, content binary")
+    sizes = [size for (size,) in tuples_of(in_strips(files, F.lit(True)), "length(_pixels)")]
+    assert len(content) < 100_000 and max(sizes) < 51_000_000 and sum(sizes) > 3 * side**2
+    ((width, vector),) = tuples_of(describe_photos(files), "width", "vector")
+    expected = [7.0 * (colour == (0 if block % 3 else 15)) for block in range(9) for colour in range(16)]
+    assert width == side and np.frombuffer(vector, ">f8").tolist() == expected
+
+
+@pytest.mark.parametrize("at_once", [3, 50, 10_000])
+def test_colours_counted_in_parts_equal_a_count_pixel_by_pixel(monkeypatch, at_once):
+    monkeypatch.setattr(block_colours, "PIXELS_AT_ONCE", at_once)
+    pictures, counts = np.random.default_rng(0).integers(0, 256, (2, 7, 8, 3), np.uint8), np.zeros((2, 9, 16), int)
+    for number, y, x in np.ndindex(2, 7, 8):
+        red, green, blue = pictures[number, y, x]
+        counts[number, 3 * (3 * y // 7) + 3 * x // 8, 8 * (red // 128) + 2 * (green // 64) + blue // 128] += 1
+    expected = 7 * counts // counts.sum(axis=2, keepdims=True)
+    assert np.array_equal(block_colour_histogram(pictures), expected.reshape(2, -1))
+
+
 def test_a_folder_of_other_formats_can_be_described(spark, tmp_path):
     files = {"a": bmp(1, 2, 3), "b": bmp(1, 2, 3), "c": gif(4, 5, 6), "d": palette_png(7, 8, 9)}
     files["e"] = plain_png(9, 8, 7, 255)

@@ -1,33 +1,73 @@
 """Decoding pictures in the JVM, straight from a column of bytes.
 
 Spark's image source uses the same decoders but reads only files, so they are called through a small Java function.
+A file of a few kilobytes may hold a billion pixels, so a picture comes in *strips* of bounded size. Most are one strip.
 """
 
 import io
+import struct
 import threading
 import zipfile
 from functools import lru_cache
 from importlib.resources import files
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.folders import put
-from vitrine.session import new_folder
+from vitrine.session import new_folder, strip_pixels
 
 FUNCTION = "vitrine_pixels"
+# The number of strips, which only Spark reads, and then the numbers of a ``Strip``.
+HEADER = ">4x5I"
 
 _compiling = threading.Lock()
 
 
-def pixels(spark: SparkSession, content: Column) -> Column:
-    """Width and height as big-endian integers, then red, green and blue row by row; null unless it is a picture."""
+class Strip(NamedTuple):
+    """Part of a picture of ``width`` by ``height``: rows of ``columns`` pixels, each red, green and blue."""
+
+    width: int
+    height: int
+    left: int
+    top: int
+    columns: int
+    rgb: pa.Buffer
+
+    @classmethod
+    def of(cls, pixels: pa.Buffer) -> "Strip":
+        return cls(*struct.unpack_from(HEADER, pixels), pixels[struct.calcsize(HEADER) :])
+
+
+def in_strips(rows: DataFrame, is_wanted: Column) -> DataFrame:
+    """Each row once for every strip of its ``content``, in order and in the task where it lies.
+
+    ``_pixels`` is the ``Strip``, or null if the row is not wanted or cannot be decoded that far. Only the row for
+    which ``_is_last`` holds keeps the content. The decoders cannot resume, so each strip reads the file from its start.
+    """
+    _register(rows.sparkSession)
+    size, number = F.lit(strip_pixels(rows.sparkSession)), F.col("_strip")
+    first, later = (F.call_function(FUNCTION, F.col("content"), strip, size) for strip in (F.lit(0), number))
+    count = F.coalesce(F.conv(F.hex(F.substring("_pixels", 1, 4)), 16, 10).cast("int"), F.lit(1))
+    is_last = number == F.col("_strips") - 1
+    return (
+        rows.withColumn("_pixels", F.when(is_wanted, first))
+        .withColumn("_strips", count)
+        .withColumn("_strip", F.expr("explode(sequence(0, _strips - 1))"))
+        .withColumn("_pixels", F.when(number == 0, F.col("_pixels")).otherwise(later))
+        .withColumns({"_is_last": is_last, "content": F.when(is_last, F.col("content"))})
+        .drop("_strip", "_strips")
+    )
+
+
+def _register(spark: SparkSession) -> None:
     with _compiling:
         decoder = _decoder(spark.sparkContext)
     binary = getattr(spark._jvm, "org.apache.spark.sql.types.DataTypes").BinaryType
     spark._jsparkSession.udf().register(FUNCTION, decoder, binary)
-    return F.call_function(FUNCTION, content)
 
 
 @lru_cache(maxsize=1)

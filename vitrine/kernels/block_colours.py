@@ -1,10 +1,14 @@
 """The default descriptor: a coarse colour histogram for each ninth of a picture."""
 
+from itertools import product
+
 import numpy as np
 
 GRID = 3
 COLOURS = 16
 TOP_LEVEL = 7
+# Counting takes some thirty bytes for each pixel, so it goes through this many at a time.
+PIXELS_AT_ONCE = 1 << 19
 
 
 def block_colour_histogram(pictures: np.ndarray) -> np.ndarray:
@@ -13,8 +17,34 @@ def block_colour_histogram(pictures: np.ndarray) -> np.ndarray:
     A colour has two levels of red, four of green and two of blue.
     """
     count, height, width, _ = pictures.shape
-    blocks = GRID * (GRID * np.arange(height) // height)[:, None] + GRID * np.arange(width) // width
-    colours = 8 * (pictures[..., 0] >> 7) + 2 * (pictures[..., 1] >> 6) + (pictures[..., 2] >> 7)
-    bins = COLOURS * (GRID**2 * np.arange(count)[:, None, None] + blocks) + colours
-    pixels = np.bincount(bins.ravel(), minlength=count * GRID**2 * COLOURS).reshape(count, -1, COLOURS)
-    return (TOP_LEVEL * pixels // np.maximum(pixels.sum(axis=2, keepdims=True), 1)).reshape(count, -1)
+    tally = ColourTally(width, height, count)
+    tally.add(pictures, 0, 0)
+    return tally.descriptors()
+
+
+class ColourTally:
+    """``block_colour_histogram`` for pictures that come in parts. It holds only their counts."""
+
+    def __init__(self, width: int, height: int, count: int = 1):
+        self.width, self.height = width, height
+        self.pixels = np.zeros((count, GRID**2, COLOURS), np.int64)
+
+    def add(self, parts: np.ndarray, left: int, top: int) -> None:
+        """Count the same rectangle of each picture."""
+        count, rows, columns, _ = parts.shape
+        across = min(columns, PIXELS_AT_ONCE)
+        down = max(1, PIXELS_AT_ONCE // (count * across))
+        for y, x in product(range(0, rows, down), range(0, columns, across)):
+            self._count(parts[:, y : y + down, x : x + across], left + x, top + y)
+
+    def descriptors(self) -> np.ndarray:
+        in_block = np.maximum(self.pixels.sum(axis=2, keepdims=True), 1)
+        return (TOP_LEVEL * self.pixels // in_block).reshape(len(self.pixels), -1)
+
+    def _count(self, parts: np.ndarray, left: int, top: int) -> None:
+        count, rows, columns, _ = parts.shape
+        ys, xs = np.arange(top, top + rows), np.arange(left, left + columns)
+        blocks = GRID * (GRID * ys // self.height)[:, None] + GRID * xs // self.width
+        colours = 8 * (parts[..., 0] >> 7) + 2 * (parts[..., 1] >> 6) + (parts[..., 2] >> 7)
+        bins = COLOURS * (GRID**2 * np.arange(count)[:, None, None] + blocks) + colours
+        self.pixels += np.bincount(bins.ravel(), minlength=self.pixels.size).reshape(self.pixels.shape)

@@ -1,8 +1,8 @@
 """Checking and describing pictures in bulk, where they lie. A broken file gives nulls and never fails a task."""
 
-import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from vitrine.functions.pixels import pixels
+from vitrine.functions.pixels import Strip, in_strips
 from vitrine.kernels.batches import PACKED
-from vitrine.kernels.block_colours import block_colour_histogram
+from vitrine.kernels.block_colours import ColourTally, block_colour_histogram
 from vitrine.kernels.picture_formats import BEGINNINGS, FORMATS, picture_format
 from vitrine.kernels.png import Shape, inflate, to_rgb
 from vitrine.schemas import BINARY, INT, STRING, record
@@ -76,23 +76,65 @@ def describe_photos(
 
     The first frame counts. Grey fills all three channels, alpha is ignored, and samples of any depth are brought to
     eight bits. Without an extractor the pictures are only checked. Nothing is shuffled or written on the way.
+
+    A large picture is decoded in strips. Checking it and the default descriptor take no more memory than a strip,
+    whatever its size. Any other extractor gets the strips put together, at three bytes a pixel.
     """
+    new_tally = ColourTally if extractor is block_colour_histogram else extractor and partial(_Canvas, extractor)
+    names, field = files.columns, pa.field("photo", to_arrow_type(PHOTO))
 
-    def examine(batch: pa.RecordBatch) -> list[dict | None]:
-        photos, pictures = [None] * len(batch), [None] * len(batch)
-        for row in np.flatnonzero(batch["_pixels"].is_valid()):
-            if kind := picture_format(batch["content"][row].as_py()):
-                decoded = batch["_pixels"][row].as_buffer()
-                width, height = struct.unpack_from(">II", decoded)
-                photos[row] = {"format": kind, "width": width, "height": height}
-                pictures[row] = Shape(width, height, 3), decoded[8:]
-        for row, vector in _extracted(pictures, _stacked, extractor) if extractor else ():
-            photos[row]["vector"] = vector
-        return photos
-
-    is_wanted = F.substring("content", 1, 2).isin([BEGINNINGS[name][:2] for name in formats])
-    decoded = files.withColumn("_pixels", pixels(files.sparkSession, F.when(is_wanted, F.col("content"))))
-    return _replace(decoded, "_pixels", StructField("photo", PHOTO), examine).select(*files.columns, "photo.*")
+    def examine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        large = None
+        for batch in batches:
+            photos, pictures = [], []
+            for content, pixels, is_last in zip(batch["content"], batch["_pixels"], batch["_is_last"].to_pylist()):
+                strip, photo, picture = Strip.of(pixels.as_buffer()) if pixels.is_valid else None, None, None
+                if large or not is_last:
+                    large = large or _LargePicture(new_tally and new_tally(strip.width, strip.height))
+                    large.add(strip)
+                if not is_last:
+                    continue
+                if strip and (not large or large.is_sound) and (kind := picture_format(content.as_py())):
+                    photo = dict(format=kind, width=strip.width, height=strip.height, vector=large and large.vector())
+                    picture = None if large else (Shape(strip.width, strip.height, 3), strip.rgb)
+                photos.append(photo)
+                pictures.append(picture)
+                large = None
+            for row, vector in _extracted(pictures, _stacked, extractor) if extractor else ():
+                photos[row]["vector"] = vector
+            yield batch.select(names).filter(batch["_is_last"]).append_column(field, pa.array(photos, field.type))
+
+    strips = in_strips(files, F.substring("content", 1, 2).isin([BEGINNINGS[name][:2] for name in formats]))
+    schema = StructType([*strips.select(names).schema, StructField("photo", PHOTO)])
+    return strips.mapInArrow(examine, schema).select(*names, "photo.*")
+
+
+class _Canvas:
+    """Puts a picture together, for an extractor that needs it whole."""
+
+    def __init__(self, extractor: Extractor, width: int, height: int):
+        self.extractor, self.picture = extractor, np.zeros((1, height, width, 3), np.uint8)
+
+    def add(self, part: np.ndarray, left: int, top: int) -> None:
+        self.picture[:, top : top + part.shape[1], left : left + part.shape[2]] = part
+
+    def descriptors(self) -> np.ndarray:
+        return self.extractor(self.picture)
+
+
+class _LargePicture:
+    """A picture of several strips, which may come in different batches. One broken strip spoils it."""
+
+    def __init__(self, tally: ColourTally | _Canvas | None):
+        self.tally, self.is_sound = tally, True
+
+    def add(self, strip: Strip | None) -> None:
+        self.is_sound &= strip is not None
+        if self.is_sound and self.tally:
+            self.tally.add(np.frombuffer(strip.rgb, np.uint8).reshape(1, -1, strip.columns, 3), strip.left, strip.top)
+
+    def vector(self) -> bytes | None:
+        return self.tally and np.asarray(self.tally.descriptors(), PACKED).tobytes()
 
 
 def _replace(rows: DataFrame, column: str, result: StructField, compute: Callable[[pa.RecordBatch], list]) -> DataFrame:

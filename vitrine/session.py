@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.vitrine.broadcastBytes"
 ROWS_PER_TASK = "spark.vitrine.rowsPerTask"
 RETENTION_SECONDS = "spark.vitrine.retentionSeconds"
+STRIP_PIXELS = "spark.vitrine.stripPixels"
 PUSHED_LIST_LENGTH = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 DEFAULT_SETTINGS = {
@@ -57,6 +58,13 @@ def retention_seconds(spark: SparkSession) -> float:
     return float(spark.conf.get(RETENTION_SECONDS, str(6 * 3600)))
 
 
+def strip_pixels(spark: SparkSession) -> int:
+    """The most pixels of one picture that are decoded at once. Larger pictures are decoded in strips."""
+    if (pixels := int(spark.conf.get(STRIP_PIXELS, str(1 << 24)))) not in range(1, 1 << 29):
+        raise ValueError(f"{STRIP_PIXELS} must be positive and below {1 << 29}")
+    return pixels
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

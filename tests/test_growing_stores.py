@@ -34,6 +34,7 @@ from vitrine.session import RETENTION_SECONDS
 from vitrine.sinks import cluster_table, commits, file_table, upserts
 from vitrine.sinks.image_table import stamp_images
 from vitrine.sinks.store import Store
+from vitrine.sources import tables
 from vitrine.sources.files import read_point_folder
 from vitrine.streaming import history, snapshot_feed, speed
 from vitrine.streaming.runner import Pace
@@ -89,6 +90,33 @@ def test_picture_bytes_read_follow_the_keys_and_not_the_store(spark, store, monk
     assert store.files.read_matching(wanted).where("content = unhex(md5(file_path))").count() == keys
 
 
+def test_a_plain_table_gives_pictures_only_from_the_files_that_hold_a_key(spark, tmp_path, monkeypatch):
+    source = tmp_path / "é 100%"
+    for part in range(12):
+        source = add_rows(source, image_files=[(f"/{n}", at(0), b"%d" % n) for n in range(part, 24_000, 12)])
+    numbers = [n for n in range(24_000) if n % 12 < 3]
+    keys = frame(spark, [(None,), ("/absent",), *((f"/{n}",) for n in 2 * numbers)], "file_path string")
+    expected = sorted((f"/{n}", b"%d" % n) for n in numbers)
+
+    def found(wanted) -> list[tuple]:
+        return tuples_of(tables.find_rows(spark, source, "image_files", wanted), "file_path", "content")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "CHOSEN_FILES", 2)
+        assert found(keys) == expected
+    # Made-up damage to the pictures of the other files, which fails any job that reads one.
+    for path in Path(source).glob("*/*.parquet"):
+        if int(pq.read_table(path)["content"][0].as_py()) >= 3:
+            column = pq.read_metadata(path).row_group(0).column(2)
+            with path.open("r+b") as file:
+                file.seek(column.dictionary_page_offset or column.data_page_offset)
+                file.write(b"\xff" * column.total_compressed_size)
+    assert len(numbers) > upserts.PUSHED_KEYS and found(keys) == expected
+    assert found(["/13"]) == [("/13", b"13")] and found(["/absent"]) == found([]) == []
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        found(["/5"])
+
+
 def test_audits_and_intakes_of_known_files_open_no_picture(spark, tmp_path, store):
     source = add_rows(tmp_path / "in", image_files=[("/a", at(0), b"abc")], images=[], image_cells=[])
     store.files.take_in(source)
@@ -196,6 +224,14 @@ def test_a_stream_output_is_read_from_its_log_and_takes_each_micro_batch_once(sp
     assert [path.name for path in Path(output.path).iterdir() if path.is_dir()] == ["_spark_metadata"]
 
 
+def test_a_stream_output_fills_only_the_gap_since_its_last_micro_batch(spark, store, monkeypatch):
+    output, rows, fillers = store.stream_output("grown"), spark.range(1, numPartitions=1), []
+    output.append(rows, 9)
+    monkeypatch.setattr(rows, "limit", lambda count: fillers.append(count) or spark.range(count))
+    output.append(rows, 12)
+    assert len(fillers) == 2 and output.read().count() == 2
+
+
 def test_a_run_retires_its_commits_through_any_store_object(spark, out, configure, monkeypatch):
     configure({RETENTION_SECONDS: 0})
     monkeypatch.setattr(upserts.UpsertTable, "compact_after", 3)

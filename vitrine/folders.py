@@ -63,6 +63,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    path, files = _open(spark, location)
+    return files.isFile(path)
+
+
 def move(spark: SparkSession, location: str, target: str) -> None:
     """Give a folder a name that nothing has yet."""
     (path, files), (new_path, _) = _open(spark, location), _open(spark, target)

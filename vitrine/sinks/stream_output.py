@@ -33,7 +33,7 @@ class StreamOutput:
         sink = getattr(jvm, FILE_SINK)(session, self.path, parquet, partition_columns, options)
         # The sink's log must have no gap, so micro-batches that were left out are entered as empty.
         if batch_id and not matching(self.spark, f"{self.path}/_spark_metadata/{batch_id - 1}{{,.compact}}"):
-            for earlier in range(batch_id):
+            for earlier in range(self._next_batch(), batch_id):
                 sink.addBatch(earlier, rows.limit(0)._jdf)
         sink.addBatch(batch_id, rows._jdf)
 
@@ -42,3 +42,7 @@ class StreamOutput:
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
         return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(self.path)
+
+    def _next_batch(self) -> int:
+        entries = matching(self.spark, f"{self.path}/_spark_metadata/[0-9]*")
+        return 1 + max((int(path.rpartition("/")[2].removesuffix(".compact")) for path in entries), default=-1)

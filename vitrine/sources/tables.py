@@ -6,12 +6,15 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.folders import is_file
 from vitrine.operators.joins import lookup, restrict
 from vitrine.operators.staging import Measured, measure
 from vitrine.schemas import TABLES
 
 # The keys to look for: a frame that has their column, or a few values.
 Wanted = DataFrame | Measured | Sequence[str]
+# The most Parquet files that a scan is narrowed to. Keys that lie in more are joined with the whole table.
+CHOSEN_FILES = 50_000
 
 
 class StoredTable(Protocol):
@@ -67,11 +70,29 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 
 def find_rows(spark: SparkSession, source: Source, name: str, wanted: Wanted) -> DataFrame:
-    """The rows of a table whose first column, its key, is wanted."""
+    """The rows of a table whose first column, its key, is wanted.
+
+    In a plain folder of Parquet files that hold pictures, the keys are first joined with the key column alone.
+    Pictures are then read only from the files in which a key was found.
+    """
     location, key = locate(source, name), TABLES[name].names[0]
     if is_stored(location):
         return location.read_matching(wanted).to(TABLES[name])
-    return matching_rows(read_table(spark, source, name), wanted, key)
+    rows = read_table(spark, source, name)
+    if isinstance(location, str) and "content" in rows.columns and not is_file(spark, location):
+        wanted = measure(wanted.select(key).distinct()) if isinstance(wanted, DataFrame) else wanted
+        rows = _in_files_with(rows, wanted, key)
+    return matching_rows(rows, wanted, key)
+
+
+def _in_files_with(scan: DataFrame, wanted: Wanted, key: str) -> DataFrame:
+    """Narrow a scan to the files that hold a wanted key. Spark applies a filter on the path before it opens any."""
+    file = "xxhash64(_metadata.file_path)"
+    found = matching_rows(scan.selectExpr(key, f"{file} AS file"), wanted, key).select("file").distinct()
+    chosen = [f"{number}L" for (number,) in found.limit(CHOSEN_FILES + 1).collect()]
+    if len(chosen) > CHOSEN_FILES:
+        return scan
+    return scan.where(f"{file} IN ({', '.join(chosen)})" if chosen else "false")
 
 
 def file_listing(spark: SparkSession, source: Source) -> DataFrame:

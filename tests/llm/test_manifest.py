@@ -1,12 +1,14 @@
+from dataclasses import replace
 from hashlib import sha256
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.llm.support import odd_documents, prose, unordered, with_clashing_columns
 from vitrine.llm import manifest as merkle
 from vitrine.llm.corpus import read
-from vitrine.llm.manifest import FIELDS, Manifest, build_manifest, fold_proof
+from vitrine.llm.manifest import FIELDS, Manifest, build_manifest, fold_proof, read_manifest
 from vitrine.llm.queries import manifest_proofs
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
@@ -97,3 +99,45 @@ def test_a_stored_manifest_tells_which_rows_changed_or_went_missing(spark, out):
     failed = manifest.verify(corpus(spark, changed + rows[4:])).where("NOT verified")
     expected = [(row[0], row is rows[3]) for row in rows[:4]]
     assert unordered(failed.select("doc_id", F.isnull("folded_root"))) == unordered(expected)
+
+
+def test_a_written_manifest_comes_back_with_its_settings(spark, out):
+    rows = made_up({"en": 30, None: 4})
+    built = build_manifest(corpus(spark, rows), fanout=3, partition_levels=1)
+    built.write(out)
+    assert plain(read_manifest(spark, out, built.root()).proofs()) == unordered(brute_force(rows, 3))
+    with pytest.raises(ValueError, match="has the root"):
+        read_manifest(spark, out, digest("another corpus"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        built.write(out)
+    build_manifest(corpus(spark, [])).write(f"{out}-empty")
+    empty = read_manifest(spark, f"{out}-empty")
+    assert empty.root() is None and unordered(empty.changes(corpus(spark, rows[:1]))) == [(rows[0][0], "added", 0, 1)]
+
+
+def test_a_forged_part_of_a_stored_manifest_does_not_verify(spark, out, monkeypatch):
+    rows = made_up({"de": 3, "en": 3})
+    # Made-up forgery: one language's texts are changed, and its leaves, proof and root with them.
+    forged_rows = [(*row[:4], "other") if row[2] == "en" else row for row in rows]
+    true, false = (build_manifest(corpus(spark, own)) for own in (rows, forged_rows))
+    root, is_forged = true.root(), F.col("tree") == b"=en"
+    parts = {
+        name: getattr(true, name).where(~is_forged).union(getattr(false, name).where(is_forged))
+        for name in ("leaves", "partitions")
+    }
+    monkeypatch.setattr(Manifest, "root", lambda _: root)
+    replace(true, **parts).write(out)
+    checked = read_manifest(spark, out, root).verify(corpus(spark, forged_rows))
+    assert unordered(checked.select("doc_id", "verified")) == unordered((row[0], row[2] == "de") for row in rows)
+
+
+def test_changes_name_added_removed_changed_and_doubled_rows(spark):
+    odd = [(doc_id, None, "en", None, text) for doc_id, text in odd_documents()]
+    first, second, third, fourth = ((number, "web", "de", 1, "x") for number in range(1, 5))
+    manifest = build_manifest(corpus(spark, [*odd, first, second, third]))
+    assert manifest.changes(corpus(spark, [third, second, first, *odd])).isEmpty()
+    later = [*dict.fromkeys(odd), (2, "web", "fr", 1, "x"), third, third, fourth, (None, None, None, None, None)]
+    expected = [(1, "removed", 1, 0), (2, "changed", 1, 1), (3, "changed", 0, 1), (4, "added", 0, 1)]
+    expected += [(907, "changed", 1, 0), (None, "changed", 0, 1)]
+    assert unordered(manifest.changes(corpus(spark, later))) == unordered(expected)
+    assert {row.change for row in manifest.changes(corpus(spark, [])).collect()} == {"removed"}

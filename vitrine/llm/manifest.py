@@ -17,7 +17,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
@@ -31,11 +31,12 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # For each level from the leaf up: the siblings on either side, as digests written end to end.
 PROOF = ArrayType(record(left=STRING, right=STRING))
 LANES_AT_ONCE = 1 << 16
+HEADER = "root string, fields array<string>, fanout int, partition_levels int"
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """The compact form, from which any row's proof follows. Store both frames to keep it.
+    """The compact form, from which any row's proof follows. ``write`` keeps it for ``read_manifest``.
 
     Attributes:
         leaves: Each row's ``doc_id`` and ``leaf``, with its ``position`` among the ``size`` leaves of its ``tree``.
@@ -61,7 +62,7 @@ class Manifest:
 
         Null ids match one another. Of several documents with a row's id, an unchanged one is taken, or else the one
         with the least leaf. Without any, ``folded_root`` is null and ``verified`` false. Documents with other ids
-        are not reported.
+        are reported only by ``changes``.
         """
         key = F.struct(F.col("doc_id").cast("long").alias("id")).alias("key")
         shown = stage(docs.select(key, leaf_digest(self.fields).alias("leaf")).distinct())
@@ -72,6 +73,29 @@ class Manifest:
         folded = proven.withColumn("folded_root", fold_proof("shown", "proof")).drop("shown")
         return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
 
+    def changes(self, docs: DataFrame) -> DataFrame:
+        """Each ``doc_id`` whose rows are not the manifest's, with its ``change``: added, removed or changed.
+
+        ``missing`` counts its leaves that no row gives, and ``unexpected`` its rows that have no leaf, so a lost or
+        doubled copy shows too. Null ids count as one id. Other columns are ignored, and against an empty table
+        everything is removed. This takes the leaves on trust; ``verify`` checks them against the root.
+        """
+        listed = self.leaves.selectExpr("doc_id", "leaf", "1 AS listed", "0 AS shown")
+        shown = docs.select(F.col("doc_id").cast("long"), leaf_digest(self.fields), F.lit(0), F.lit(1))
+        counts = (F.sum(name).alias(name) for name in ("listed", "shown"))
+        change = F.when(F.sum("listed") == 0, "added").when(F.sum("shown") == 0, "removed").otherwise("changed")
+        missing = F.expr("sum(greatest(listed - shown, 0)) AS missing")
+        unexpected = F.expr("sum(greatest(shown - listed, 0)) AS unexpected")
+        by_id = listed.union(shown).groupBy("doc_id", "leaf").agg(*counts).groupBy("doc_id")
+        return by_id.agg(change.alias("change"), missing, unexpected).where("missing + unexpected > 0")
+
+    def write(self, path: str) -> None:
+        """Store the manifest in a new folder. Its header comes last, so a stopped write cannot be read."""
+        self.leaves.write.parquet(f"{path}/leaves")
+        self.partitions.drop("root").write.parquet(f"{path}/partitions")
+        header = self.root(), list(self.fields), self.fanout, self.partition_levels
+        self.leaves.sparkSession.createDataFrame([header], HEADER).repartition(1).write.json(f"{path}/header")
+
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         fanout, height = self.fanout, self.partition_levels
         carried = leaves.drop("tree", "partition", "position", "size").schema
@@ -119,6 +143,21 @@ def build_manifest(
     return Manifest(leaves, _exchange(counted.drop("size"), fanout), tuple(fields), fanout, partition_levels)
 
 
+def read_manifest(spark: SparkSession, path: str, trusted_root: str | None = None) -> Manifest:
+    """A stored manifest, which is refused if it has another root than the trusted one.
+
+    All proofs are checked against that one root, so no row verifies through leaves or proofs that were forged.
+    """
+    header = spark.read.schema(HEADER).json(f"{path}/header", mode="FAILFAST").first()
+    if header is None:
+        raise ValueError(f"the manifest at {path} was not written to its end")
+    if trusted_root is not None and header.root != trusted_root:
+        raise ValueError(f"the manifest at {path} has the root {header.root}, not {trusted_root}")
+    leaves, partitions = (spark.read.parquet(f"{path}/{name}") for name in ("leaves", "partitions"))
+    rooted = partitions.withColumn("root", F.lit(header.root).cast("string"))
+    return Manifest(leaves, rooted, tuple(header.fields), header.fanout, header.partition_levels)
+
+
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
     """The SHA-256 of the fields in turn, each as ``<bytes>:<value>``, or ``-`` if it is null."""
     values = [F.col(name).cast("string") for name in fields]

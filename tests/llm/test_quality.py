@@ -1,8 +1,11 @@
+import math
 import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.support import documents, odd_documents, prose, unordered
 from vitrine.llm.corpus import read
@@ -54,6 +57,33 @@ def test_new_junk_goes_and_new_prose_stays(spark, model):
     assert sorted(row.doc_id for row in kept.collect()) == [number for number in range(1000, 1150) if number % 3]
 
 
+def plain_score(model, text: str | None) -> float:
+    """One text's score, with a new compressor for each chunk."""
+    content = (text or "").encode()
+    step = max(1, math.ceil(len(content) / max(1, round(len(content) / 512))))
+    bare = {"format": zstandard.FORMAT_ZSTD1_MAGICLESS, "write_content_size": 0, "write_dict_id": 0}
+    settings = zstandard.ZstdCompressionParameters.from_level(3, source_size=512, dict_size=32 << 10, **bare)
+
+    def size(dictionary: bytes, start: int) -> int:
+        primed = zstandard.ZstdCompressionDict(dictionary)
+        compressor = zstandard.ZstdCompressor(dict_data=primed, compression_params=settings)
+        return len(compressor.compress(content[start : start + step]))
+
+    pair = model.dictionaries[xxh3_64_intdigest(content) % len(model.dictionaries)]
+    bad, good = (sum(size(dictionary, start) for start in range(0, len(content), step)) for dictionary in pair)
+    (lead, ratio, constant), length = model.weights, len(content) + 32
+    return 1 / (1 + math.exp(-lead * (bad - good) / length - ratio * math.log((bad + 16) / length) - constant))
+
+
+def test_scores_equal_a_plain_recomputation(spark, model):
+    blends = [(n, f"{prose(n, 200 - n)} {prose(-n, n).replace(' ', ' | ')}") for n in range(0, 200, 2)]
+    rows = [*odd_documents(), *blends]
+    expected = [plain_score(model, text) for _, text in rows]
+    assert sum(0.1 < score < 0.9 for score in expected) > 5
+    found = [row.score for row in score_quality(documents(spark, rows), model).collect()]
+    assert found == pytest.approx(expected, abs=1e-12)
+
+
 def test_odd_rows_are_scored_by_their_whole_text(spark, model):
     rows = [*odd_documents(), (1, f"{prose(1, 300)} {made_up_text(3) * 200}")]
     scores = score_quality(documents(spark, rows), model).collect()

@@ -16,10 +16,11 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.llm.support import documents, odd_documents, prose, unordered
+from tests.support.running import plan_of
 from vitrine.llm import tokenizing
 from vitrine.llm.corpus import read
 from vitrine.llm.elias_fano import EliasFano
-from vitrine.llm.packing import OpenBins, cut_pieces, pack, sequences
+from vitrine.llm.packing import OpenBins, cut_pieces, pack, pack_documents, sequences
 from vitrine.llm.queries import default_tokenizer, packed_pieces, token_file_round_trip
 from vitrine.llm.token_files import TokenFile, read_token_files, write_token_files
 
@@ -109,6 +110,24 @@ def test_odd_documents_come_back_from_their_sequences(spark, plain_ids):
     )
 
 
+@pytest.mark.parametrize("run_tokens", [1, 500, 1 << 21])
+def test_packing_without_a_shuffle_places_the_same_pieces(spark, configure, run_tokens):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 9})
+    docs = documents(spark, [*odd_documents(), *((n, prose(n, n % 40)) for n in range(400))])
+    packed = pack_documents(docs, default_tokenizer(), capacity=64, open_bins=5, run_tokens=run_tokens)
+    placed = packed.collect()
+    assert_gapless(placed, 64)
+    assert unordered(row[:5] for row in placed) == unordered(cut_pieces(docs, default_tokenizer(), capacity=64))
+    assert "Exchange" not in plan_of(packed)
+    assert pack_documents(docs.limit(0), default_tokenizer()).isEmpty()
+
+
+def test_packing_without_a_shuffle_wastes_at_most_a_sequence_for_each_task(spark, sample_dir):
+    docs = read(spark, f"{sample_dir}/../sf0.1", "documents").repartition(4, "doc_id")
+    placed = pack_documents(docs, default_tokenizer()).drop("ids").collect()
+    assert assert_gapless(placed, 4096) <= sum(row.length for row in placed) / 4096 + 4
+
+
 @pytest.mark.parametrize("length", [0, 11, None])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="between 1 and 10"):

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from vitrine.schemas import LONG, record
 from vitrine.session import shuffle_partitions
 
 RUNS_PER_SHARD = 2
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -32,22 +34,36 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_i
     is a document, even if it is repeated or its id is null. Other columns are ignored.
     """
     encode = document_encoder(docs.sparkSession, tokenizer_file, end_id)
+    return texts(docs).mapInArrow(lambda batches: _cut(encode(batches), capacity), PIECES)
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 4096,
+    end_id: int = 1,
+    open_bins: int = 2048,
+    run_tokens: int = 1 << 21,
+) -> DataFrame:
+    """The pieces of ``cut_pieces``, each with a ``sequence_id`` and its ``offset`` there, in one pass and no shuffle.
+
+    Each task packs the documents that it encodes, with its own open bins. It holds back a run of about ``run_tokens``
+    tokens and places that longest piece first; pieces of equal length go by their order in the input. Every task ends
+    with a sequence or so that is only partly filled. ``pack`` avoids that, and also mixes partitions whose documents
+    differ in length, but it moves whatever ids it is given.
+    """
+    encode = document_encoder(docs.sparkSession, tokenizer_file, end_id)
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, ids, bounds in encode(batches):
-            counts = -(-np.diff(bounds) // capacity)
-            owner, piece = owners(counts), ranges(0, counts)
-            cuts = np.append(bounds[owner] + piece * capacity, bounds[-1])
-            columns = {
-                "doc_id": rows["doc_id"].take(owner),
-                "piece": piece.astype(np.int32),
-                "start": piece * capacity,
-                "length": np.diff(cuts),
-                "ids": id_strings(ids, cuts),
-            }
-            yield pa.record_batch(columns)
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bins, shard = OpenBins(capacity, open_bins), TaskContext.get().partitionId()
+        for run in _runs(_cut(encode(batches), capacity), run_tokens):
+            lengths, places = run["length"].to_numpy(), np.empty((len(run), 2), np.int64)
+            order = np.argsort(-lengths, kind="stable")
+            places[order] = [bins.place(length) for length in lengths[order].tolist()]
+            run = run.append_column("sequence_id", [shard << 32 | places[:, 0]]).append_column("offset", [places[:, 1]])
+            yield from run.to_batches()
 
-    return texts(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts(docs).mapInArrow(place, f"{PIECES}, sequence_id long, offset long")
 
 
 def pack(pieces: DataFrame, capacity: int = 4096, open_bins: int = 2048) -> DataFrame:
@@ -137,5 +153,31 @@ class OpenBins:
         return number
 
 
+def _cut(encoded: Iterable[tuple[pa.RecordBatch, np.ndarray, np.ndarray]], capacity: int) -> Iterator[pa.RecordBatch]:
+    for rows, ids, bounds in encoded:
+        counts = -(-np.diff(bounds) // capacity)
+        owner, piece = owners(counts), ranges(0, counts)
+        cuts = np.append(bounds[owner] + piece * capacity, bounds[-1])
+        columns = {
+            "doc_id": rows["doc_id"].take(owner),
+            "piece": piece.astype(np.int32),
+            "start": piece * capacity,
+            "length": np.diff(cuts),
+            "ids": id_strings(ids, cuts),
+        }
+        yield pa.record_batch(columns)
+
+
+def _runs(pieces: Iterable[pa.RecordBatch], tokens: int) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in pieces:
+        held.append(batch)
+        if (size := size + batch["length"].to_numpy().sum()) >= tokens:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1

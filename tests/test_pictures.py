@@ -30,6 +30,7 @@ from vitrine.plans.features import (
 )
 from vitrine.session import STRIP_PIXELS
 from vitrine.sinks.store import Store
+from vitrine.sources.files import PictureFolder
 from vitrine.sources.tables import read_table
 from vitrine.streaming.descriptors import stream_describe_downloads
 
@@ -173,6 +174,29 @@ def test_every_file_of_a_folder_is_scanned(spark, tmp_path):
     assert scanned.inputFiles() == []
 
 
+def test_links_are_followed_unless_they_lead_nowhere_or_in_a_circle(spark, tmp_path):
+    for name in ("top/cat/a", "elsewhere/b"):
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_bytes(name.encode())
+    links = {"top/owl": "elsewhere", "top/c": "top/cat/a", "top/cat/up": "top", "elsewhere/back": "top"}
+    for name, target in (links | {"top/itself": "top/itself", "top/lost": "nowhere"}).items():
+        (tmp_path / name).symlink_to(tmp_path / target)
+    found = tuples_of(PictureFolder(spark, str(tmp_path / "top")).read(), "file_path", "content")
+    assert found == [("/images/c", b"top/cat/a"), ("/images/cat/a", b"top/cat/a"), ("/images/owl/b", b"elsewhere/b")]
+
+
+def test_a_file_that_is_gone_since_the_listing_is_skipped_only_on_request(spark, tmp_path, configure):
+    for name in "ab":
+        (tmp_path / name).write_bytes(b"x")
+    folder = PictureFolder(spark, str(tmp_path))
+    assert folder.listing().count() == 2
+    (tmp_path / "a").unlink()
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        folder.read().collect()
+    configure({"spark.sql.files.ignoreMissingFiles": "true"})
+    assert tuples_of(folder.read(), "file_path") == [("/images/b",)]
+
+
 def any_png(samples: np.ndarray, colour_type: int, depth: int, interlaced: bool, extra: bytes) -> bytes:
     passes = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
     rows = [row for x, y, dx, dy in (passes if interlaced else [(0, 0, 1, 1)]) for row in samples[y::dy, x::dx]]

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import cached_property, partial, reduce
 from itertools import islice
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,10 @@ CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 
 
 class PictureFolder:
-    """A folder that stands for ``/images``, as a table of files. It is listed once, when it is first used."""
+    """A folder that stands for ``/images``, as a table of files. It is listed once, when it is first used.
+
+    A file that is gone when it is read fails the job, unless ``spark.sql.files.ignoreMissingFiles`` is set.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -63,7 +67,9 @@ class PictureFolder:
         raise ValueError(f"{self.path} is a folder of pictures, and cannot be read as a stream")
 
     def _contents(self, entries: DataFrame) -> DataFrame:
-        return _dealt(entries, "location").mapInArrow(partial(_read_contents, root=self.path), TABLES["image_files"])
+        skip_missing = self.spark.conf.get("spark.sql.files.ignoreMissingFiles").lower() == "true"
+        read = partial(_read_contents, root=self.path, skip_missing=skip_missing)
+        return _dealt(entries, "location").mapInArrow(read, TABLES["image_files"])
 
 
 def read_picture_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -143,6 +149,8 @@ def _children(files: FileSystem, folder: str) -> Iterator[tuple[str, int | None,
         return
     with os.scandir(folder) as found:
         for child in found:
+            if child.is_symlink() and _is_dead_end(child.path):
+                continue
             is_checksum = child.name[0] + child.name[-4:] == "..crc" and os.path.isfile(f"{folder}/{child.name[1:-4]}")
             if child.is_dir():
                 yield child.path, None, None
@@ -150,6 +158,11 @@ def _children(files: FileSystem, folder: str) -> Iterator[tuple[str, int | None,
                 yield child.path, child.stat().st_size, datetime.fromtimestamp(child.stat().st_mtime, UTC)
 
 
+def _is_dead_end(link: str) -> bool:
+    """Whether a link leads nowhere, or back to a folder on its own path, below which the walk would never end."""
+    return not os.path.exists(link) or any(os.path.samefile(link, above) for above in Path(link).parents)
+
+
 def _open(files: FileSystem, location: bytes) -> pa.NativeFile:
     """Arrow takes only paths that are valid text, which those on a mounted disk need not be."""
     if isinstance(files, LocalFileSystem):
@@ -157,11 +170,15 @@ def _open(files: FileSystem, location: bytes) -> pa.NativeFile:
     return files.open_input_file(os.fsdecode(location))
 
 
-def _read_contents(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+def _read_contents(batches: Iterable[pa.RecordBatch], root: str, skip_missing: bool) -> Iterator[pa.RecordBatch]:
     (files, _), schema, held, size = in_task(root), to_arrow_schema(TABLES["image_files"]), [], 0
     for entry in _rows(batches):
-        with _open(files, entry["location"]) as file:
-            held.append(entry | {"content": file.read()})
+        try:
+            with _open(files, entry["location"]) as file:
+                held.append(entry | {"content": file.read()})
+        except FileNotFoundError:
+            if not skip_missing:
+                raise
         if (size := size + entry["size"]) > BYTES_PER_BATCH or len(held) == ENTRIES_PER_BATCH:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.corpus import read
 from vitrine.llm.decontamination import drop_contaminated
-from vitrine.llm.packing import cut_pieces, pack
+from vitrine.llm.packing import pack_documents
 from vitrine.llm.quality import drop_low_quality, fit_quality_model
 from vitrine.llm.queries import default_tokenizer, training_labels
 from vitrine.llm.secret_scan import redact_secrets
@@ -55,12 +55,12 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids, their checksum and its place.
+    """One row per piece, with its token ids, their checksum and its place. No id leaves the task that made it.
 
     A long text is cut into pieces and loses none, and a null or empty one is the end id alone. A repeated row is
     packed each time. Other columns are left out, whatever their names, and an empty table gives no rows.
     """
-    return pack(cut_pieces(docs, default_tokenizer()).withColumn("ids_crc32", F.crc32("ids")))
+    return pack_documents(docs, default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

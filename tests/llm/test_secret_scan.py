@@ -28,10 +28,10 @@ from vitrine.llm.secret_scan import (
 )
 
 
-def plain_spans(text: str) -> list[tuple]:
+def plain_spans(text: str, assign_group: int = 2) -> list[tuple]:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text)
     assigned = re.finditer(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", lowered)
-    spans = [("assign", *match.span(2)) for match in assigned if len(match[2]) >= 8]
+    spans = [("assign", *match.span(assign_group)) for match in assigned if len(match[2]) >= 8]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -49,13 +49,37 @@ def scanner(spark):
 def test_sample_documents_match_plain_patterns(spark, sample_dir):
     expected = []
     for row in read(spark, sample_dir, "documents").collect():
-        spans = plain_spans(row.text or "")
+        spans = plain_spans(row.text or "", assign_group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         expected.append((row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert unordered(secret_findings(spark, sample_dir)) == unordered(expected)
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, out):
+    cases = [
+        ("password=abcdefgh", (1, 0, 0), "assign:0:17"),
+        ("password=abcdefg", (0, 0, 0), ""),
+        ('é😀 {"my_API_Key" : "made-up-1"}', (1, 0, 0), "assign:8:29"),
+        (f"token = {'0a' * 16} secret:AKIA{'Q7' * 6}", (2, 1, 1), "assign:0:40,hex:8:40,assign:41:64,access:48:64"),
+        (f"{'0' * 31}apikey=abcdefgh", (1, 0, 1), "hex:0:32,assign:31:46"),
+        (None, (0, 0, 0), ""),
+    ]
+    documents(spark, enumerate(text for text, _, _ in cases)).write.parquet(f"{out}/documents.parquet")
+    assert unordered(secret_findings(spark, out)) == [
+        (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, (_, counts, listed) in enumerate(cases)
+    ]
+
+
+def test_a_key_that_runs_into_the_name_of_an_assignment_is_still_reported(spark, out):
+    documents(spark, [(1, f"Bearer {random_key(1, 60)}token: abcdefgh")]).write.parquet(f"{out}/documents.parquet")
+    base = "assign:67:82"
+    assert unordered(secret_findings(spark, out)) == [
+        (1, 1, 0, 0, hashlib.sha256(base.encode()).hexdigest(), f"novel:7:72,{base}")
+    ]
+
+
 def test_pattern_spans_stay_whatever_is_added(scanner):
     parts = ["ToKeN", "api_key", "ſecret", "toKen", "passwd", " ", "=", ":", '"', "\n", "é😀"]
     parts += ["AKIA", "ABCD1234", "a1" * 8, "x"]

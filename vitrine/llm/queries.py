@@ -135,7 +135,10 @@ def license_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the secrets found by each pattern, a digest of their spans, and all spans as ``kind:start:end``."""
+    """Per document: the secrets found by each pattern, a digest of their spans, and all spans as ``kind:start:end``.
+
+    A pattern's span is its whole match, so that of an assignment starts at the name.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -143,7 +146,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     def counted(kind: str) -> Column:
         return F.array_size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    return scan_secrets(read(spark, folder, "documents")).select(
+    return scan_secrets(read(spark, folder, "documents"), with_names=True).select(
         "doc_id",
         *map(counted, PATTERNS),
         F.sha2(listed(F.filter("spans", lambda span: span.kind != NOVEL)), 256).alias("base_sha256"),

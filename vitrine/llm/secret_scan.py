@@ -82,13 +82,15 @@ REDACTION = "[REDACTED]"
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
-def scan_secrets(docs: DataFrame, novelty: float = 0.8, dictionary_words: int = 2000) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, novelty: float = 0.8, dictionary_words: int = 2000, with_names: bool = False
+) -> DataFrame:
     """For each row, its ``doc_id`` and the ``spans`` of its secrets: ``kind``, ``start`` and ``end``.
 
-    Spans cover the secret without the name that it is assigned to. They count code points, end exclusive, and are
-    ordered by start and then as in ``KINDS``. Those of different patterns may overlap; a novel one overlaps no
-    other. A candidate is novel if it costs at least the share ``novelty`` of the compressed bytes of a random string
-    of its length and alphabet.
+    Spans cover the secret alone. ``with_names`` finds the same secrets, but widens an assignment's span to its whole
+    match, from the name on. Spans count code points, end exclusive, and are ordered by start and then as in
+    ``KINDS``. Secrets of different patterns may overlap; a novel one overlaps no other. A candidate is novel if it
+    costs at least the share ``novelty`` of the compressed bytes of a random string of its length and alphabet.
 
     Null and empty texts have no spans, and long ones are scanned whole. Every row gets a result, also if it is
     repeated or its id is null. Other columns are ignored, and an empty table gives no rows.
@@ -98,7 +100,7 @@ def scan_secrets(docs: DataFrame, novelty: float = 0.8, dictionary_words: int =
 
     @F.arrow_udf(SPANS)
     def secret_spans(strings: pa.Array) -> pa.Array:
-        return pa.array([spans for _, spans in Scanner(dictionary, novelty).scan_all(strings)], span_type)
+        return pa.array([spans for _, spans in Scanner(dictionary, novelty, with_names).scan_all(strings)], span_type)
 
     return docs.select("doc_id", secret_spans(sound_text()).alias("spans"))
 
@@ -154,11 +156,12 @@ def identifier_dictionary(docs: DataFrame, size: int = 2000) -> bytes:
 
 
 class Scanner:
-    def __init__(self, dictionary: bytes, novelty: float):
+    def __init__(self, dictionary: bytes, novelty: float, with_names: bool = False):
         primer = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor, self.novelty = zstandard.ZstdCompressor(LEVEL, primer, write_content_size=False), novelty
         self.random_bytes = lru_cache(maxsize=1024)(self._random_bytes)
         self.patterns = {kind: (re.compile(pattern, re.ASCII), least) for kind, (pattern, least) in PATTERNS.items()}
+        self.with_names = with_names
 
     def scan_all(self, strings: pa.Array) -> Iterator[tuple[str | None, list[tuple[str, int, int]]]]:
         """Each string with its spans. Those that one quick pass shows to be harmless are not even decoded."""
@@ -167,14 +170,15 @@ class Scanner:
             yield (text := string.as_py(), self.scan(text)) if wanted else (None, [])
 
     def scan(self, text: str) -> list[tuple[str, int, int]]:
-        spans = [
-            (kind, *match.span(match.lastindex))
+        matches = [
+            (kind, match)
             for kind, (pattern, least) in self.patterns.items()
             for match in pattern.finditer(text)
             if len(match[match.lastindex]) >= least
         ]
-        spans.sort(key=lambda span: span[1])
-        return sorted([*spans, *self._novel_spans(text, spans)], key=lambda span: span[1])
+        secrets = sorted([(kind, *match.span(match.lastindex)) for kind, match in matches], key=lambda span: span[1])
+        spans = [(kind, *match.span()) for kind, match in matches] if self.with_names else secrets
+        return sorted([*spans, *self._novel_spans(text, secrets)], key=lambda span: span[1])
 
     def marginal_bytes(self, text: str, start: int, end: int) -> int:
         """The least that a part of the text adds to its surroundings, or to the dictionary alone, once compressed.

@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.session import BROADCAST_BYTES, ROWS_PER_TASK
 from vitrine.sinks.commits import CommitLog
@@ -77,3 +77,20 @@ def rows_scanned(rows: DataFrame) -> int:
         settings.unset("spark.sql.adaptive.enabled")
     scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
     return sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
+
+
+class RowCounter:
+    """Counts the rows that Spark takes from the watched frames, each time it computes them."""
+
+    def __init__(self, spark: SparkSession):
+        self.total = spark.sparkContext.accumulator(0)
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        total = self.total
+
+        def count(batches):
+            for batch in batches:
+                total.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema)

reclaim_store_space: skip comparing cells when a merge follows anyway

Symptom: Taking in the cell log read the cells and the image table twice each and staged three results, only to drop outdated cells that the compaction right after it drops as well.
Evidence: On 0.04 GB the job read 2,897,653 rows in 24 Parquet scans, with 24 exchanges, 9 reads of staged rows and 162 MB of shuffle written.
Fix: Append the cells in one pass if the table already has several commits, or if a cell is later than all of its first load. Otherwise compare as before, so a table that would not change is still not written to.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1415 -> 1229 s, shuffle 1.76 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.32 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 4559 -> 3674 s, shuffle 15.67 -> 9.41 GB, spill 0.11 -> 0.11 GB, read 21.64 -> 14.12 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 889 -> 889 MB; with hot keys, at 1 GB of input CPU 1356 -> 1236 s, shuffle 1.70 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.31 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 344 -> 310 MB.

@@ -95,8 +95,16 @@ class ImageTable(UpsertTable):
             self.upsert_merged(news)
 
     def take_in_cells(self, cells: DataFrame) -> None:
-        """Store a log of cells with all their versions, but for those that would change nothing."""
-        if (news := self._news(stamp_each_cell(cells))) is not None:
+        """Store a log of cells with all their versions. A compact table that they would not change is left as it is.
+
+        They are compared with the stored rows only if that may spare a merge, which drops the outdated ones anyway.
+        """
+        stamped = stamp_each_cell(cells)
+        sets_something = " OR ".join(f"{name} IS NOT NULL" for name in (*COLUMNS, "updated_at"))
+        writes = stamped.where(f"id IS NOT NULL AND ({sets_something})")
+        if self._is_sure_to_merge(writes):
+            self.append(writes)
+        elif (news := self._news(stamped)) is not None:
             self.append(news)
 
     def set_columns(self, rows: DataFrame, at: Column | str) -> None:
@@ -126,6 +134,14 @@ class ImageTable(UpsertTable):
         has_a_value = " OR ".join(f"{name}.value IS NOT NULL" for name in COLUMNS)
         return unstamp(merged.where(f"{has_a_value} OR features IS NULL")).select(TABLES["images"].names)
 
+    def _is_sure_to_merge(self, writes: DataFrame) -> bool:
+        """Whether the table has several commits, or only its first load, and a write is later than all of that."""
+        commits = self.log.commits()
+        if len(commits) != 1 or commits[0].level:
+            return len(commits) > 1
+        (newest,) = self.unmerged(commits).agg(F.unix_micros(F.max("updated_at"))).first()
+        return not writes.where(F.col("updated_at") > F.timestamp_micros(F.lit(newest))).isEmpty()
+
     def _news(self, stamped: DataFrame) -> DataFrame | None:
         """The stamped rows that would change the table, if any. Digests spare most rows the full comparison."""
         if not (commits := self.log.commits()):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.building import cell, frame, image, tuples_of
+from tests.support.building import at, cell, frame, image, tuples_of
 from tests.support.running import RowCounter
 from vitrine.schemas import TABLES
 from vitrine.sinks.store import Store
@@ -66,3 +66,43 @@ def test_cells_that_change_nothing_leave_a_first_load_as_it_is(store, cells):
 def test_cells_fill_a_table_that_was_loaded_without_rows(store):
     load_images(store, [])
     assert paths_after(store, [cell("a", "image_path", 1, "/new")]) == [("a", "/new")]
+
+
+def store_files(store: Store, paths: list) -> None:
+    store.files.upsert(frame(store.spark, [(path, at(0), b"picture") for path in paths], TABLES["image_files"]))
+
+
+def test_only_the_new_pack_is_listed_when_pictures_move_and_only_once(spark, store, monkeypatch):
+    load_images(store, [image(path, "cat", path=path) for path in "abc"])
+    store_files(store, list("abcde"))
+    listed = watch(monkeypatch, spark, store.files, "_entries")
+    store.files.keep_only(store.images)
+    assert listed.total.value == 3
+    assert tuples_of(store.files.read(), "file_path") == [("a",), ("b",), ("c",)]
+
+
+def test_a_tidy_index_is_read_twice_and_not_written_to(spark, store, monkeypatch):
+    load_images(store, [image(path, "cat", path=path) for path in "abc"])
+    store_files(store, list("abc"))
+    before = store.files.index.log.commits()
+    indexed = watch(monkeypatch, spark, store.files.index, "unmerged")
+    store.files.keep_only(store.images)
+    assert indexed.total.value == 2 * 3
+    assert store.files.index.log.commits() == before
+
+
+def test_dead_rows_that_the_index_no_longer_lists_still_count(store):
+    load_images(store, [image(path, "cat", path=path) for path in "abc"])
+    store_files(store, ["a", "a", "b", "c", "unnamed", None])
+    packs = store.files.log.commits()
+    store.files.keep_only(store.images, spare_share=0.6)
+    assert store.files.log.commits() == packs
+    assert tuples_of(store.files.listing(), "file_path") == [("a",), ("b",), ("c",)]
+    store.files.keep_only(store.images)
+    assert tuples_of(store.files.log.read(), "file_path") == [("a",), ("b",), ("c",)]
+
+
+def test_a_pack_without_rows_is_dropped(store):
+    store_files(store, [])
+    store.files.keep_only(store.images)
+    assert store.files.log.commits() == [] and tuples_of(store.files.read()) == []

reclaim_store_space: stop rescanning picture packs to list their rows

Symptom: Dropping unnamed pictures scanned every pack to count rows that the index had already listed, scanned a rewritten pack twice while writing the index, and read an unchanged index a third time to count it.
Evidence: On 0.04 GB the job read 2,557,044 rows in 22 Parquet scans; one scan of the old pack is 128,349 rows and one of the new pack 124,919.
Fix: Count the index by pack once and take a pack's size from the commit that appended it, opening only the other packs. Stage the narrow entries of a rewritten pack, so that it is scanned once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1415 -> 1229 s, shuffle 1.76 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.32 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 4559 -> 3674 s, shuffle 15.67 -> 9.41 GB, spill 0.11 -> 0.11 GB, read 21.64 -> 14.12 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 889 -> 889 MB; with hot keys, at 1 GB of input CPU 1356 -> 1236 s, shuffle 1.70 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.31 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 344 -> 310 MB.

@@ -6,6 +6,7 @@ they are, and neither merging nor compacting the table moves a picture.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
@@ -25,7 +26,7 @@ from vitrine.operators.staging import measure, stage
 from vitrine.schemas import BINARY, LONG, STRING, TABLES, TIMESTAMP, record
 from vitrine.session import partition_bytes, shuffle_partitions
 from vitrine.sinks.commits import Commit, CommitLog
-from vitrine.sinks.upserts import UpsertTable
+from vitrine.sinks.upserts import UNMERGED, UpsertTable
 from vitrine.sources.tables import Source, Wanted, file_listing, find_rows, read_table
 
 logger = logging.getLogger(__name__)
@@ -97,22 +98,27 @@ class FileTable:
         The images are read last, so a file that is being stored for an image is safe if the image was written first.
         """
         commits, packs = self.index.log.commits(), self.log.commits()
-        indexed = self.index.unmerged(commits)
-        known = {name for (name,) in indexed.select("pack").distinct().collect()}
-        entries = indexed.union(self._entries([pack for pack in packs if pack.name not in known]))
+        appended = [commit for commit in commits if commit.name.endswith(UNMERGED)]
+        whole = _rows_per_pack(self.index.unmerged(appended))
+        known = whole + _rows_per_pack(self.index.unmerged([commit for commit in commits if commit not in appended]))
+        entries = self.index.unmerged(commits).union(self._entries([pack for pack in packs if pack.name not in known]))
         named = images.read().selectExpr("image_path AS file_path")
         live = stage(restrict(_latest_versions(entries), named, ["file_path"]))
 
-        sizes = dict(self._entries(packs).groupBy("pack").count().collect())
+        # An appended commit of the index lists every row of its pack, so only the other packs have to be opened.
+        sizes = _rows_per_pack(self._entries([pack for pack in packs if pack.name not in whole]))
+        sizes += Counter({pack.name: whole[pack.name] for pack in packs})
         used = {row[0]: row[1:] for row in live.groupBy("pack").agg(F.count("*"), F.sum("size_bytes")).collect()}
-        sound = {name: size for name, (count, size) in used.items() if count >= (1 - spare_share) * sizes.get(name, 0)}
+        sound = {name: size for name, (count, size) in used.items() if count >= (1 - spare_share) * sizes[name]}
         small = {name for name, size in sound.items() if size < partition_bytes(self.spark)}
         if len(moved := used.keys() - sound.keys()) + len(small) > 1:
             moved |= small
         if moved:
             is_moved = F.col("pack").isin(*moved)
-            live = live.where(~is_moved).union(self._entries([self._pack(self._fetch(live.where(is_moved)))]))
-        if moved or len(commits) > 1 or used.keys() != known or indexed.count() > sum(n for n, _ in used.values()):
+            # Writing the index takes two passes, and a pack's many small row groups are slow to scan.
+            repacked = stage(self._entries([self._pack(self._fetch(live.where(is_moved)))]))
+            live = live.where(~is_moved).union(repacked)
+        if moved or len(commits) > 1 or known != {name: count for name, (count, _) in used.items()}:
             self.index.replace(commits, live)
         emptied = [pack for pack in packs if pack.name in moved or pack.name not in used]
         self.log.supersede(emptied)
@@ -154,5 +160,9 @@ def read_pictures(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa
     yield pa.RecordBatch.from_pylist(held, schema)
 
 
+def _rows_per_pack(entries: DataFrame) -> Counter[str]:
+    return Counter(dict(entries.groupBy("pack").count().collect()))
+
+
 def _latest_versions(entries: DataFrame) -> DataFrame:
     return first_per_key(entries, ["file_path"], [F.desc("modified_at"), "checksum", F.desc("pack"), "part", "row"])

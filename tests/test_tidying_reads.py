@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.building import at, cell, frame, image, tuples_of
+from tests.support.building import at, cell, cluster, frame, image, tuples_of
 from tests.support.running import RowCounter
 from vitrine.schemas import TABLES
 from vitrine.sinks.store import Store
@@ -106,3 +106,21 @@ def test_a_pack_without_rows_is_dropped(store):
     store_files(store, [])
     store.files.keep_only(store.images)
     assert store.files.log.commits() == [] and tuples_of(store.files.read()) == []
+
+
+def test_clusters_without_history_are_read_once_and_not_written_to(spark, store, monkeypatch):
+    rows = [*[cluster("cat", 1, 0, "a")] * 2, cluster("owl", 1, 5, "b"), ("fox", 1, None, b"", "c")]
+    store.clusters.take_in(frame(spark, rows, TABLES["batch_clusters"]))
+    before = store.clusters.log.commits()
+    stored = watch(monkeypatch, spark, store.clusters.log, "read")
+    store.clusters.forget_history()
+    assert stored.total.value == len(rows)
+    assert store.clusters.log.commits() == before
+
+
+@pytest.mark.parametrize("keyword, earlier_version", [("cat", 1), (None, 1), ("cat", None)])
+def test_history_is_found_under_a_null_keyword_or_version(spark, store, keyword, earlier_version):
+    rows = [(keyword, 1, earlier_version, b"", "dead"), (keyword, 1, 2, b"", "live")]
+    store.clusters.take_in(frame(spark, rows, TABLES["batch_clusters"]))
+    store.clusters.forget_history()
+    assert tuples_of(store.clusters.read(), "nearest_point") == [("live",)]

@@ -100,7 +100,7 @@ class ClusterTable:
         self._catch_up()
         commits = self.log.commits()
         newest = current_clusters(self.read_recent())
-        if len(commits) > 1 or commits and newest.count() < self.read().count():
+        if len(commits) > 1 or commits and _has_history(self.read()):
             self.log.replace(commits, _sorted(newest))
             self._announce()
 
@@ -142,6 +142,12 @@ class ClusterTable:
         return rows.dropDuplicates(KEY) if any(commit.level for commit in commits[1:]) else rows
 
 
+def _has_history(batches: DataFrame) -> bool:
+    """Whether any keyword has more than one batch. Rows without a version count as a batch of their own."""
+    several = F.expr("min(batch_version) < max(batch_version) OR count(batch_version) BETWEEN 1 AND count(*) - 1")
+    return not batches.groupBy("keyword").agg(several.alias("several")).where("several").isEmpty()
+
+
 def _sorted(batches: DataFrame) -> DataFrameWriter:
     return batches.to(CLUSTER_ROWS).sortWithinPartitions("batch_version", "keyword").write.format("parquet")
 
